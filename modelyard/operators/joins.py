@@ -1,0 +1,17 @@
+"""Joins whose left side may repeat one key very often."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that was grouped on the join key, splitting hot keys.
+
+    Adaptive execution broadcasts the table if it measures small, and otherwise spreads a hot key
+    over many tasks. It can do the latter only when both sides come straight out of a shuffle, so
+    the table's own partitioning is given up first.
+    """
+    return rows.join(table.hint("rebalance"), list(on), how)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.sources.stored import CommitFolder, KeyedTable, StoredTable
+from modelyard.sources.tables import Inputs, fingerprint
 from modelyard.workspace import work_folder
 
 log = logging.getLogger("modelyard")
@@ -20,8 +21,13 @@ class Outputs:
     def __init__(self, spark: SparkSession, path: str | None, job: str = "job"):
         self.spark = spark
         self.job = job
+        self.is_new = not path
         self.path = str(path) if path else work_folder(spark, job)
 
+    def label(self, data: Inputs, *tables: str, settings: object = "") -> str:
+        """A label by which a restarted job knows work that it finished on these same inputs."""
+        return "" if self.is_new else fingerprint(self.spark, data, *tables, settings=settings)
+
     def folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 

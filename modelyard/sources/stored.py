@@ -22,6 +22,7 @@ from modelyard.sources.files import Files
 
 MARKER = "_SUCCESS"
 BUCKETS = 16
+_SMALL_FILE = "part-0.parquet"
 _COMMIT = re.compile(r"/commit=(\d+)-(full|part)-(\w*)$")
 
 
@@ -102,7 +103,13 @@ class CommitFolder:
 
     def get(self, name: str) -> bytes:
         """One file of the newest commit."""
-        return self.files.read(f"{self._require_live()[-1].path}/{name}")
+        return self.files.read(f"{self.newest().path}/{name}")
+
+    def newest(self) -> Commit:
+        return self._require_live()[-1]
+
+    def has_label(self, label: str) -> bool:
+        return bool(label) and any(commit.label == label for commit in self.commits())
 
     def _require_live(self) -> list[Commit]:
         live = self.live()
@@ -132,25 +139,39 @@ class StoredTable(CommitFolder):
         self.cluster_by = cluster_by
         self.file_format = file_format
 
+    def declare(self, schema: StructType | str) -> None:
+        """Set the schema if none is known. A declared table reads as empty before any commit."""
+        self.schema = self.schema or schema
+
     def replace(self, df: DataFrame, label: str = "") -> StoredTable:
         """Make ``df`` the table's content, unless the current content has this ``label``."""
-        self.schema = self.schema or df.schema
+        self.declare(df.schema)
         if not label or [commit.label for commit in self.live()] != [label]:
             self.commit(lambda folder: self._write(df, folder), is_full=True, label=label)
         return self
 
     def append(self, df: DataFrame, label: str = "") -> StoredTable:
         """Add ``df``, unless a commit with this ``label`` was made before."""
-        self.schema = self.schema or df.schema
-        if not label or all(commit.label != label for commit in self.commits()):
+        self.declare(df.schema)
+        if not self.has_label(label):
             self.commit(lambda folder: self._write(df, folder), is_full=False, label=label)
         return self
 
     def replace_small(self, table: pa.Table, label: str = "") -> StoredTable:
         """Like ``replace``, for a few rows that are already in memory."""
-        self.put({"part-0.parquet": parquet_bytes(table)}, label=label)
+        self.put({_SMALL_FILE: parquet_bytes(table)}, label=label)
         return self
 
+    def append_small(self, table: pa.Table, label: str = "") -> StoredTable:
+        """Like ``append``, for a few rows that are already in memory."""
+        if not self.has_label(label):
+            self.put({_SMALL_FILE: parquet_bytes(table)}, is_full=False, label=label)
+        return self
+
+    def read_small(self) -> pa.Table:
+        """What ``replace_small`` wrote last."""
+        return pq.read_table(pa.BufferReader(self.get(_SMALL_FILE)))
+
     def read(self) -> DataFrame:
         return self._resolve(self._scan())
 
@@ -168,9 +189,12 @@ class StoredTable(CommitFolder):
         return self.replace(self.read())
 
     def _scan(self) -> DataFrame:
+        live = self.live() if self.schema else self._require_live()
+        if not live:
+            return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.format(self.file_format.name)
         reader = reader.options(basePath=self.path, **self.file_format.read_options)
-        return reader.load([commit.path for commit in self._require_live()], schema=self.schema)
+        return reader.load([commit.path for commit in live], schema=self.schema)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return rows.drop("commit", "bucket")
@@ -194,15 +218,15 @@ class KeyedTable(StoredTable):
     """A table with one row per key, kept current by upserts.
 
     An upsert writes only its own rows, whatever the table's size. Reading picks each key's row
-    with the highest ``newest``, which by default is the row from the latest commit.
+    with the highest ``version``, which by default is the row from the latest commit.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], newest: str = "commit", **layout
+        self, spark: SparkSession, path: str, key: Sequence[str], version: str = "commit", **layout
     ):
         super().__init__(spark, path, **layout)
         self.key = list(key)
-        self.newest = newest
+        self.version = version
 
     def upsert(self, df: DataFrame, label: str = "") -> KeyedTable:
         self.append(df, label)
@@ -213,7 +237,7 @@ class KeyedTable(StoredTable):
         if "commit" not in rows.columns:
             return rows
         rows = rows.withColumn("commit", F.expr("CAST(substring_index(commit, '-', 1) AS INT)"))
-        values = [f"max_by({c}, {self.newest}) AS {c}" for c in columns if c not in self.key]
+        values = [f"max_by({c}, {self.version}) AS {c}" for c in columns if c not in self.key]
         return rows.groupBy(*self.key).agg(*map(F.expr, values)).select(*columns)
 
 

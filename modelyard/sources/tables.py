@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.sources.files import Files, escape_glob
+from modelyard.workspace import materialize
 
 Inputs = str | Mapping[str, str]
 """A folder that holds ``<table>.parquet`` for each table, or a mapping from table to location."""
@@ -71,16 +72,20 @@ def stream_table(
     return reader.parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *, keep: bool = False) -> DataFrame:
     """Deal a small scan out over the cores ahead of costly per-row work.
 
-    A few row groups are read by a few tasks, however many cores wait. A scan that is large enough
-    to occupy all cores is returned as it is, so big tables are never shuffled for this.
+    A few row groups are read by a few tasks, however many cores wait. ``keep`` stores the result
+    for a job that makes several passes. A scan that is large enough to occupy all cores is
+    returned as it is, so big tables are neither shuffled nor copied for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    files = scan._jdf.queryExecution().analyzed().collectLeaves().head()
+    n_bytes = int(str(files.stats().sizeInBytes()))
     tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 1 and n_bytes < cores * _SPLIT_BYTES else scan
+    if tasks <= 1 or n_bytes >= cores * _SPLIT_BYTES:
+        return scan
+    return materialize(scan.repartition(tasks)) if keep else scan.repartition(tasks)
 
 
 def fingerprint(spark: SparkSession, data: Inputs, *names: str, settings: object = "") -> str:
