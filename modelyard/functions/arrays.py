@@ -6,7 +6,7 @@ Spark orders NaN above infinity, so one comparison with infinity rules out both.
 from __future__ import annotations
 
 INFINITY = "double('Infinity')"
-MIN_NORM = 1e-12
+MIN_NORM = 1e-300
 """The smallest length that a vector is divided by, so that a zero vector stays zero."""
 
 

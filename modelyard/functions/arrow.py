@@ -101,7 +101,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1, in double precision. A zero row stays zero."""
     matrix = np.asarray(matrix, dtype=np.float64)
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(norms > 0, norms, MIN_NORM)[:, None]
+    return matrix / np.maximum(norms, MIN_NORM)[:, None]
 
 
 def positions_within(lengths: np.ndarray) -> np.ndarray:

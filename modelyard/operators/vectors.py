@@ -29,9 +29,11 @@ _SLICE = 16
 _PAIRS_PER_BATCH = 4096
 
 
-def l2_normalize(df: DataFrame, column: str, name: str = "unit", norm: str = "norm") -> DataFrame:
-    """Add each vector's Euclidean length, and the vector scaled to length 1. Zero stays zero."""
-    scaled = f"transform({column}, x -> float(x / greatest(length, {MIN_NORM}D)))"
+def l2_normalize(
+    df: DataFrame, column: str, name: str = "unit", norm: str = "norm", min_norm: float = MIN_NORM
+) -> DataFrame:
+    """Add each vector's Euclidean length, and the vector divided by ``max(length, min_norm)``."""
+    scaled = f"transform({column}, x -> float(x / greatest(length, {min_norm!r}D)))"
     both = bind("length", l2_norm(column), f"struct(length AS {norm}, {scaled} AS {name})")
     return df.selectExpr("*", f"inline(array({both}))")
 

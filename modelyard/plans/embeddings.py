@@ -76,7 +76,7 @@ def normalize_embeddings(spark: SparkSession, data: Inputs) -> DataFrame:
         "vec_id", "emb", f"coalesce({vector_problem('emb', VECTOR_WIDTH)}, 'ok') AS status"
     )
     sound = judged.selectExpr("vec_id", "status", "IF(status = 'ok', emb, NULL) AS emb")
-    return l2_normalize(spread(sound), "emb", "unit_emb").drop("emb")
+    return l2_normalize(spread(sound), "emb", "unit_emb", min_norm=1e-12).drop("emb")
 
 
 def random_project_embeddings(spark: SparkSession, data: Inputs, *, seed: int = 42) -> DataFrame:
