@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import batch_udf, to_matrix, to_struct
-from modelyard.operators.joins import lookup
+from modelyard.operators.skew import lookup
 from modelyard.operators.ordering import top_k
 
 N_MEMBERS = 3

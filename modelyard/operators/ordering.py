@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import lookup
+from modelyard.operators.skew import lookup
 from modelyard.workspace import materialize
 
 BLOCK_BITS = 16

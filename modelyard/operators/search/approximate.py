@@ -14,7 +14,7 @@ from modelyard.operators.ordering import top_k
 from modelyard.operators.search.blocks import SCORE_SCALE
 from modelyard.operators.search.exact import ExactSearch, knn_join
 from modelyard.operators.search.ivf import IvfIndex
-from modelyard.operators.search.kmeans import ivf_train, max_lists
+from modelyard.operators.search.kmeans import ROUGH_CLUSTERING, ivf_train, max_lists
 from modelyard.operators.search.lists import SearchLimits, VectorSet
 from modelyard.operators.sums import second_moments
 from modelyard.operators.vectors import linear_project
@@ -54,7 +54,7 @@ def approximate_knn(
     """
     queries, base = VectorSet.of(queries), VectorSet.of(base)
     n_lists = min(1 + math.isqrt(base.n_rows), max_lists(base.width))
-    index = IvfIndex.build(base, ivf_train(base, n_lists, seed=seed, tolerance=0.02), limits)
+    index = IvfIndex.build(base, ivf_train(base, n_lists, seed=seed, **ROUGH_CLUSTERING), limits)
 
     sample = queries.sample(_TUNING_QUERIES, seed + 1).select("id", "vector")
     depths = probe_depths(index, sample, k, _MAX_PROBE, skip_self=skip_self).where("rank > 0")

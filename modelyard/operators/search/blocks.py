@@ -7,6 +7,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from modelyard.functions.arrow import list_lengths, positions_within, to_matrix, unit_rows
 
@@ -17,6 +19,16 @@ ROUTING_COLUMNS = ("vector", "list_id", "lists", "floor")
 _QUERIES_PER_PRODUCT = 128
 
 
+def result_schema(queries: DataFrame, members: DataFrame) -> StructType:
+    """The columns that ``Members.match`` gives for these two sides."""
+    schema = StructType()
+    for prefix, side in (("", queries), ("neighbor_", members)):
+        for column in side.schema:
+            if column.name not in ROUTING_COLUMNS:
+                schema.add(prefix + column.name, column.dataType)
+    return schema.add("rank", IntegerType()).add("score", DoubleType())
+
+
 def finite_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = to_matrix(vectors)
     if not np.isfinite(matrix).all():
@@ -29,6 +41,7 @@ class Block:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
+        self._rough_error = (vectors.shape[1] + 4) * np.finfo(np.float32).eps
 
     @cached_property
     def _single_precision(self) -> np.ndarray:
@@ -65,8 +78,13 @@ class Block:
         peaks = rough[:, :whole].reshape(len(queries), -1, n_stripes).max(axis=1)
         # k different stripes reach this score, so the k-th best row does too.
         reached = -_smallest(-peaks, k).max(axis=1, keepdims=True)
-        rounding = (queries.shape[1] + 4) * np.finfo(np.float32).eps
-        return np.flatnonzero((rough >= reached - rounding).any(axis=0))
+        return np.flatnonzero((rough >= reached - self._rough_error).any(axis=0))
+
+    def may_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """False for the unit-length queries to which no row has a cosine as high as their floor."""
+        parts = np.array_split(queries, 1 + len(queries) // (2 * _QUERIES_PER_PRODUCT))
+        best = np.concatenate([(part @ self._single_precision.T).max(axis=1) for part in parts])
+        return best >= floors - self._rough_error
 
 
 def _smallest(matrix: np.ndarray, k: int) -> np.ndarray:
@@ -128,12 +146,17 @@ class Members:
         askers = np.repeat(np.arange(len(queries)), list_lengths(queries["lists"]))[by_list]
         ids, starts = np.unique(probed[by_list], return_index=True)
 
+        floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else None
+        rough_units = units.astype(np.float32)
         parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for list_id, rows in zip(ids, np.split(askers, starts[1:])):
-            if list_id in self._lists:
-                start, block = self._lists[list_id]
-                found, scores = block.nearest(units[rows], k)
-                parts.append((np.repeat(rows, found.shape[1]), start + found.ravel(), scores.ravel()))
+            if list_id not in self._lists:
+                continue
+            start, block = self._lists[list_id]
+            if floors is not None:
+                rows = rows[block.may_reach(rough_units[rows], floors[rows])]
+            found, scores = block.nearest(units[rows], k)
+            parts.append((np.repeat(rows, found.shape[1]), start + found.ravel(), scores.ravel()))
         return tuple(map(np.concatenate, zip(*parts)))
 
 

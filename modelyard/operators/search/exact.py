@@ -12,16 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import batch_udf, map_batches, to_lists, unit_rows
-from modelyard.operators.search.blocks import Members, finite_matrix
+from modelyard.operators.search.blocks import Members, finite_matrix, result_schema
 from modelyard.operators.search.ivf import IvfIndex
-from modelyard.operators.search.kmeans import ivf_train, max_lists
-from modelyard.operators.search.lists import (
-    ListJoin,
-    SearchLimits,
-    VectorSet,
-    merge_partial_results,
-    result_schema,
-)
+from modelyard.operators.search.kmeans import ROUGH_CLUSTERING, ivf_train, max_lists
+from modelyard.operators.search.lists import ListJoin, SearchLimits, VectorSet
+from modelyard.operators.search.tiles import merge_partial_results
 
 _BOUND_SLACK = 1e-4
 """Covers what rounding cosines to nine decimals can do to the angles in a bound."""
@@ -63,17 +58,20 @@ class ExactSearch:
         self.base = VectorSet.of(base)
         self.limits = limits
         as_one_list = self.base.rows.selectExpr("*", "0 AS list_id")
-        self._flat = ListJoin(as_one_list, 1, self.base.n_bytes, limits)
+        self._flat = ListJoin(as_one_list, np.zeros((1, 0)), self.base.n_bytes, limits)
 
     def search(
         self, queries: DataFrame | VectorSet, k: int = 1, *, skip_self: bool = False
     ) -> DataFrame:
         """``skip_self`` keeps a query from matching the base row that has its own id."""
         queries, limits = VectorSet.of(queries), self.limits
-        if self._flat.fits_broadcast:
-            return self._flat.search(queries.rows.selectExpr("*", "array(0) AS lists"), k, skip_self)
-        if queries.n_rows <= limits.few_queries and queries.n_bytes <= limits.broadcast_bytes:
-            return self._scan_base(queries.rows, k, skip_self)
+        if not self._flat.fits_broadcast and queries.n_rows <= limits.few_queries:
+            if queries.n_bytes <= limits.broadcast_bytes:
+                return self._scan_base(queries.rows, k, skip_self)
+        n_base = self.base.n_rows
+        if n_base <= limits.tile_rows or n_base * queries.n_rows <= limits.flat_pairs:
+            asking = queries.rows.selectExpr("*", "array(0) AS lists")
+            return self._flat.search(asking, k, skip_self)
         return self._search_clusters(queries.rows, k, skip_self)
 
     def _scan_base(self, queries: DataFrame, k: int, skip_self: bool) -> DataFrame:
@@ -102,8 +100,8 @@ class ExactSearch:
     @cached_property
     def _index(self) -> IvfIndex:
         n_lists = math.ceil(self.base.n_rows / self.limits.list_rows)
-        n_lists = min(n_lists, max_lists(self.base.width))
-        return IvfIndex.build(self.base, ivf_train(self.base, n_lists, tolerance=0.02), self.limits)
+        trained = ivf_train(self.base, min(n_lists, max_lists(self.base.width)), **ROUGH_CLUSTERING)
+        return IvfIndex.build(self.base, trained, self.limits)
 
     @cached_property
     def _lists_within_reach(self) -> Column:
@@ -117,7 +115,7 @@ class ExactSearch:
             units, floors = unit_rows(finite_matrix(vectors)), np.asarray(floors)[:, None]
             step, parts = max(1, _BOUNDS_PER_CHUNK // len(centroids)), []
             for start in range(0, len(units), step):
-                bounds = _best_possible_cosines(units[start : start + step], centroids, rim_cosines)
+                bounds = best_possible_cosines(units[start : start + step], centroids, rim_cosines)
                 reached = bounds + _BOUND_SLACK >= floors[start : start + step]
                 lists = pa.array(np.nonzero(reached)[1], pa.int32())
                 parts.append(to_lists(reached.sum(axis=1), lists))
@@ -126,7 +124,7 @@ class ExactSearch:
         return batch_udf(within_reach, "array<int>")("vector", "floor")
 
 
-def _best_possible_cosines(
+def best_possible_cosines(
     queries: np.ndarray, centroids: np.ndarray, rim_cosines: np.ndarray
 ) -> np.ndarray:
     """For each query and cluster, a cosine that no member of the cluster can exceed.

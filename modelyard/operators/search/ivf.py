@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from modelyard.functions.arrow import batch_udf, to_lists, to_struct, unit_rows
 from modelyard.operators.search.blocks import Block, finite_matrix
 from modelyard.operators.search.kmeans import Centroids
-from modelyard.operators.search.lists import ListJoin, SearchLimits, VectorSet, count_by_list
+from modelyard.operators.search.lists import ListJoin, SearchLimits, VectorSet
+from modelyard.operators.sums import count_by
 from modelyard.operators.vectors import l2_normalize
 from modelyard.workspace import materialize
 
@@ -37,10 +38,11 @@ def index_members(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
 class IvfIndex:
     """Centroids, which every task holds, and members, which stay a DataFrame."""
 
-    def __init__(self, centroids: np.ndarray, sizes: np.ndarray, join: ListJoin):
-        self.centroids = centroids
-        self.sizes = sizes
+    def __init__(self, join: ListJoin, sizes: np.ndarray):
         self.join = join
+        self.centroids = join.centroids
+        self.members = join.members
+        self.sizes = sizes
 
     @classmethod
     def build(
@@ -51,20 +53,15 @@ class IvfIndex:
         members = ivf_add(base.rows, trained.vectors)
         if base.n_bytes > limits.broadcast_bytes:
             members = materialize(members)
-        join = ListJoin(members, len(trained.sizes), base.n_bytes, limits)
-        return cls(trained.vectors, trained.sizes, join)
+        return cls(ListJoin(members, trained.vectors, base.n_bytes, limits), trained.sizes)
 
     @classmethod
     def of_members(
         cls, centroids: np.ndarray, members: DataFrame, limits: SearchLimits = SearchLimits()
     ) -> IvfIndex:
         """An index whose members are filed already, such as a stored one."""
-        join = ListJoin(members, len(centroids), VectorSet(members).n_bytes, limits)
-        return cls(centroids, count_by_list(members, len(centroids)), join)
-
-    @property
-    def members(self) -> DataFrame:
-        return self.join.members
+        join = ListJoin(members, centroids, VectorSet(members).n_bytes, limits)
+        return cls(join, count_by(members, "list_id", len(centroids)))
 
     def probe(self, queries: DataFrame, n_probe: int, min_candidates: int = 0) -> DataFrame:
         """Add ``lists``, each query's best non-empty lists in order, and their ``n_candidates``.

@@ -19,6 +19,9 @@ from modelyard.workspace import materialize
 MAX_CENTROID_BYTES = 128 << 20
 """Every task gets all centroids, which bounds their number."""
 
+ROUGH_CLUSTERING = {"tolerance": 0.01, "max_passes": 3}
+"""Options for an index that serves one search, where finer lists would not repay their cost."""
+
 _WARM_UP_ROWS = 50_000
 _WARM_UP_ROWS_PER_LIST = 128
 

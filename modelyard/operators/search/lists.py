@@ -10,14 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
+from pyspark.sql.types import DoubleType
 
 from modelyard.functions.arrow import map_batches
-from modelyard.functions.hashing import hash_bucket, hash_sample
+from modelyard.functions.hashing import hash_sample
 from modelyard.operators.ordering import top_k
-from modelyard.operators.search.blocks import ROUTING_COLUMNS, Members
-from modelyard.workspace import materialize, ship_package
+from modelyard.operators.search.blocks import Members, result_schema
+from modelyard.operators.search.tiles import Shelves, packed_vector, search_tiles
+from modelyard.operators.sums import count_by
+from modelyard.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,11 @@ class SearchLimits:
     tile_rows: int = 32_768
     """About the most queries, and the most base rows, that one task holds together."""
 
-    list_rows: int = 4096
-    """The mean size of the clusters by which an exact search prunes a large base."""
+    flat_pairs: int = 50_000_000_000
+    """An exact search with at most this many comparisons is not worth pruning."""
+
+    list_rows: int = 1024
+    """The mean size of the clusters by which an exact search prunes its base."""
 
     few_queries: int = 2048
     """Up to this many exact queries scan a large base instead of clustering it."""
@@ -75,52 +79,31 @@ class VectorSet:
         return self.rows.where(hash_sample(n / max(1, self.n_rows), str(seed), "id"))
 
 
-def result_schema(queries: DataFrame, members: DataFrame) -> StructType:
-    schema = StructType()
-    for prefix, side in (("", queries), ("neighbor_", members)):
-        for column in side.schema:
-            if column.name not in ROUTING_COLUMNS:
-                schema.add(prefix + column.name, column.dataType)
-    return schema.add("rank", IntegerType()).add("score", DoubleType())
-
-
-def merge_partial_results(queries: DataFrame, partial: DataFrame, k: int) -> DataFrame:
-    """Keep the best ``k`` of what many tasks found, and put the queries' own columns back."""
-    found = partial.where("score IS NOT NULL").drop("rank")
-    best = top_k(found, ["id"], ["score DESC", "neighbor_id"], k).select(*partial.columns)
-    asked = queries.drop(*ROUTING_COLUMNS)
-    return asked.join(best, "id", "left").select(*asked.columns, *partial.columns[1:])
-
-
-def count_by_list(rows: DataFrame, n_lists: int) -> np.ndarray:
-    counted = rows.groupBy("list_id").count().toArrow()
-    sizes = np.zeros(n_lists, np.int64)
-    sizes[counted["list_id"].to_numpy()] = counted["count"].to_numpy()
-    return sizes
-
-
 class ListJoin:
     """Searches ``members``, which have a ``list_id``, for queries that have ``lists``.
 
     Members that measure small are broadcast, and the queries stay where they are. Otherwise both
-    sides are shuffled into tiles of bounded size: small lists share a tile, and a hot list is cut
-    both ways. A tile gives at most ``k`` rows per query, so pairs are never shuffled.
+    sides are shuffled into the bounded tiles of ``search_tiles``.
     """
 
-    def __init__(self, members: DataFrame, n_lists: int, n_bytes: int, limits: SearchLimits):
+    def __init__(
+        self, members: DataFrame, centroids: np.ndarray, n_bytes: int, limits: SearchLimits
+    ):
         self.members = members
-        self.n_lists = n_lists
+        self.centroids = centroids
         self.limits = limits
         self.fits_broadcast = n_bytes <= limits.broadcast_bytes
         self._thinned: dict[int, tuple[DataFrame, np.ndarray]] = {}
 
     def search(self, queries: DataFrame, k: int, skip_self: bool = False) -> DataFrame:
         if not self.fits_broadcast:
-            return self._search_tiles(materialize(queries), k, skip_self)
-        members = self._broadcast
+            members, sizes = self._without_surplus_copies(k + skip_self)
+            shelves = Shelves(self.centroids, sizes, self.limits.tile_rows)
+            return search_tiles(queries, members, shelves, k, skip_self)
+        shared = self._broadcast
 
         def search_batch(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
-            return members.value.match(pa.table(batch), k, skip_self).to_batches()
+            return shared.value.match(pa.table(batch), k, skip_self).to_batches()
 
         return map_batches(queries, search_batch, result_schema(queries, self.members))
 
@@ -128,45 +111,6 @@ class ListJoin:
     def _broadcast(self) -> Broadcast:
         return self.members.sparkSession.sparkContext.broadcast(Members(self.members.toArrow()))
 
-    def _search_tiles(self, queries: DataFrame, k: int, skip_self: bool) -> DataFrame:
-        spark = queries.sparkSession
-        ship_package(spark)
-        members, n_members = self._without_surplus_copies(k + skip_self)
-        routed = [column for column in ("id", "vector", "floor") if column in queries.columns]
-        probes = queries.selectExpr(*routed, "explode(lists) AS list_id")
-        tiles, n_tiles = _plan_tiles(
-            n_members,
-            count_by_list(probes, self.n_lists),
-            self.limits.tile_rows,
-            spark.sparkContext.defaultParallelism,
-        )
-        # One row per list, and the number of lists is bounded by the centroids' size limit.
-        tiles = F.broadcast(spark.createDataFrame(tiles))
-
-        def place(side: DataFrame, own: str, other: str, columns: list[str]) -> DataFrame:
-            parts = side.join(tiles, "list_id").selectExpr(
-                "*",
-                f"{hash_bucket(f'{own}_parts', 'id')} AS {own}_part",
-                f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
-            )
-            tile = "first_tile + member_part * probe_parts + probe_part AS tile"
-            # A fixed count, because adaptive coalescing weighs bytes and a tile's cost is quadratic.
-            tasks = min(2 * n_tiles, 16 * spark.sparkContext.defaultParallelism)
-            return parts.selectExpr(*columns, tile).repartition(max(1, tasks), "tile")
-
-        def search_tile(asking: pa.Table, listed: pa.Table) -> pa.Table:
-            found = Members(listed.drop_columns("tile"))
-            return found.match(asking.drop_columns("tile"), k, skip_self)
-
-        asking = place(probes, "probe", "member", [*routed, "array(list_id) AS lists"])
-        listed = place(members, "member", "probe", members.columns)
-        partial = (
-            asking.groupBy("tile")
-            .cogroup(listed.groupBy("tile"))
-            .applyInArrow(search_tile, result_schema(probes, members))
-        )
-        return merge_partial_results(queries, partial, k)
-
     def _without_surplus_copies(self, k: int) -> tuple[DataFrame, np.ndarray]:
         """The members that can be among any query's best ``k``, and their number per list.
 
@@ -174,35 +118,15 @@ class ListJoin:
         Leaving out the others turns a list that copies made hot into an ordinary one.
         """
         if k not in self._thinned:
-            members, sizes = self.members, count_by_list(self.members, self.n_lists)
+            members, n_lists = self.members, len(self.centroids)
+            sizes = count_by(members, "list_id", n_lists)
             hot = np.flatnonzero(sizes > max(self.limits.tile_rows, 4 * np.median(sizes)))
             if len(hot):
                 is_hot = f"list_id IN ({', '.join(map(str, hot))})"
-                needed = top_k(members.where(is_hot), ["xxhash64(vector)", "vector"], ["id"], k)
-                needed = materialize(needed.drop("rank"))
+                copies = members.where(is_hot).withColumn("bytes", packed_vector())
+                needed = top_k(copies, ["xxhash64(bytes)", "bytes"], ["id"], k)
+                needed = materialize(needed.drop("bytes", "rank"))
                 members = members.where(f"NOT {is_hot}").unionByName(needed)
-                sizes[hot] = count_by_list(needed, self.n_lists)[hot]
+                sizes[hot] = count_by(needed, "list_id", n_lists)[hot]
             self._thinned[k] = members, sizes
         return self._thinned[k]
-
-
-def _plan_tiles(
-    n_members: np.ndarray, n_probes: np.ndarray, tile_rows: int, cores: int
-) -> tuple[pa.Table, int]:
-    """Each searched list's first tile and the parts it is cut into, and the number of tiles."""
-    lists = np.flatnonzero((n_members > 0) & (n_probes > 0))
-    n_members, n_probes = n_members[lists], n_probes[lists]
-    member_parts, probe_parts = -(-n_members // tile_rows), -(-n_probes // tile_rows)
-    is_cut = member_parts * probe_parts > 1
-
-    load = np.where(is_cut, 0, n_members + n_probes)
-    shared_tile = (np.cumsum(load) - load) // np.clip(load.sum() // (4 * cores), 1, tile_rows)
-    n_shared = int(shared_tile.max(initial=0)) + 1
-    own_tiles = np.where(is_cut, member_parts * probe_parts, 0)
-    plan = {
-        "list_id": lists.astype(np.int32),
-        "first_tile": np.where(is_cut, n_shared + np.cumsum(own_tiles) - own_tiles, shared_tile),
-        "member_parts": member_parts,
-        "probe_parts": probe_parts,
-    }
-    return pa.table(plan), n_shared + int(own_tiles.sum())

@@ -1,4 +1,4 @@
-"""Joins whose left side may repeat one key very often."""
+"""Keeping work even when one key, file or request is much larger than the rest."""
 
 from __future__ import annotations
 
@@ -15,3 +15,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     the table's own partitioning is given up first.
     """
     return rows.join(table.hint("rebalance"), list(on), how)
+
+
+def deal_out(df: DataFrame, *key: str) -> DataFrame:
+    """Spread rows by ``key`` ahead of a step whose cost or output far exceeds its input.
+
+    The number of tasks is fixed, because adaptive coalescing sees only the small input.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

@@ -48,6 +48,14 @@ class BatchSums:
         return result
 
 
+def count_by(df: DataFrame, number: str, n: int) -> np.ndarray:
+    """How many rows have each ``number`` below ``n``, such as each list id."""
+    counted = df.groupBy(number).count().toArrow()
+    counts = np.zeros(n, np.int64)
+    counts[counted[number].to_numpy()] = counted["count"].to_numpy()
+    return counts
+
+
 def second_moments(
     df: DataFrame, vector: str, width: int, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray
 ) -> np.ndarray:

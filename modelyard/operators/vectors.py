@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import MIN_NORM, bind, is_finite_vector, l2_norm
+from modelyard.functions.arrays import MIN_NORM, is_finite_vector
 from modelyard.functions.arrow import (
     batch_udf,
     from_matrix,
@@ -23,6 +23,7 @@ from modelyard.functions.arrow import (
 )
 from modelyard.functions.hashing import hash_bucket
 from modelyard.models.layers import Linear
+from modelyard.operators.skew import deal_out
 
 PROJECTION_WIDTHS = (128, 64, 32, 16, 8)
 _SLICE = 16
@@ -33,9 +34,16 @@ def l2_normalize(
     df: DataFrame, column: str, name: str = "unit", norm: str = "norm", min_norm: float = MIN_NORM
 ) -> DataFrame:
     """Add each vector's Euclidean length, and the vector divided by ``max(length, min_norm)``."""
-    scaled = f"transform({column}, x -> float(x / greatest(length, {min_norm!r}D)))"
-    both = bind("length", l2_norm(column), f"struct(length AS {norm}, {scaled} AS {name})")
-    return df.selectExpr("*", f"inline(array({both}))")
+
+    def normalize(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors, np.float64)
+        lengths = np.linalg.norm(matrix, axis=1)
+        scaled = matrix / np.maximum(lengths, min_norm)[:, None]
+        return to_struct(**{norm: lengths, name: scaled.astype(np.float32)})
+
+    # Spark interprets array lambdas element by element, which is slower than the trip to NumPy.
+    both = batch_udf(skipping_nulls(normalize), f"struct<{norm}: double, {name}: array<float>>")
+    return df.withColumn("_scaled", both(F.expr(column))).select(*df.columns, "_scaled.*")
 
 
 def linear_project(df: DataFrame, column: str, layers: Sequence[Linear], name: str) -> DataFrame:
@@ -125,7 +133,12 @@ def average_vectors(
 
 def mean_directions(df: DataFrame, by: Sequence[str], column: str, width: int) -> DataFrame:
     """Each group's ``n_rows`` and the ``mean`` of its non-zero vectors, each scaled to length 1."""
-    means = average_vectors(df, by, column, width, weight=f"1 / {l2_norm(column)}")
+
+    def length(vectors: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(to_matrix(vectors, np.float64), axis=1))
+
+    measured = df.withColumn("_length", batch_udf(length, "double")(F.expr(column)))
+    means = average_vectors(measured, by, column, width, weight="1 / _length")
     rescaled = "transform(mean, x -> x * total_weight / n_rows) AS mean"
     return means.selectExpr(*by, "n_rows", rescaled)
 
@@ -147,21 +160,15 @@ def pairwise_distances(
     """
     n_blocks = f"int(ceil({group_size} / {block_rows}))"
     tile = [*by, "low", "high"]
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = (
-        df.selectExpr(
-            *by,
-            f"{key} AS key",
-            f"{vector} AS vector",
-            f"int({hash_bucket(n_blocks, key)}) AS block",
-            f"explode(sequence(0, {n_blocks} - 1)) AS partner",
-        )
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        # A fixed count, because adaptive coalescing sees the small input and not the output.
-        .repartition(partitions, *tile)
-        .groupBy(*tile)
-        .agg(F.expr("collect_list(struct(key, block, vector)) AS items"))
-    )
+    placed = df.selectExpr(
+        *by,
+        f"{key} AS key",
+        f"{vector} AS vector",
+        f"int({hash_bucket(n_blocks, key)}) AS block",
+        f"explode(sequence(0, {n_blocks} - 1)) AS partner",
+    ).selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    items = F.expr("collect_list(struct(key, block, vector)) AS items")
+    tiles = deal_out(placed, *tile).groupBy(*tile).agg(items)
 
     def expand(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes = list_lengths(batch["items"])

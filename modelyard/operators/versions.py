@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import lookup
+from modelyard.operators.skew import lookup
 from modelyard.operators.ordering import running
 
 IS_INTACT = "md5(content) <=> object_hash"

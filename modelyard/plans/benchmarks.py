@@ -21,11 +21,12 @@ from modelyard.operators.search import (
     nn_classify,
     probe_depths,
 )
+from modelyard.operators.search.kmeans import ROUGH_CLUSTERING
 from modelyard.operators.vectors import PROJECTION_WIDTHS, projection_name, random_project
 from modelyard.plans.inputs import VECTOR_WIDTH, searchable, vector_hold_out
 from modelyard.sources.corpus import read_embeddings
 from modelyard.sources.outputs import Outputs
-from modelyard.sources.tables import Inputs, small_table, spread, table_path
+from modelyard.sources.tables import Inputs, small_table, table_path
 from modelyard.workspace import materialize
 
 # How many queries the load test asks at each list count; 0 lists means exact search.
@@ -48,8 +49,7 @@ def _hold_out(
     outputs: Outputs, data: Inputs, column: str, width: int, key: Sequence[str], test_size: float
 ) -> Split:
     rows = read_embeddings(outputs.spark, table_path(data, "intent_vectors"), column, key)
-    usable = searchable(spread(rows.drop("intent"), keep=True), width, outputs)
-    return train_test_split(usable, ["id"], test_size)
+    return train_test_split(searchable(rows.drop("intent"), width, outputs), ["id"], test_size)
 
 
 def nn_accuracy_benchmark(
@@ -128,7 +128,7 @@ def ann_load_benchmark(
         if n_lists == 0:
             index, n_candidates = ExactSearch(base), split.n_train
         else:
-            trained = ivf_train(base, n_lists, tolerance=0.02)
+            trained = ivf_train(base, n_lists, **ROUGH_CLUSTERING)
             index, n_candidates = IvfIndex.build(base, trained), "n_candidates"
         built = perf_counter()
         found = index.search(queries[budget])

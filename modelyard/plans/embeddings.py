@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.functions.arrays import vector_problem
 from modelyard.operators.corpus import parse_splits
 from modelyard.operators.inference import embed_texts
+from modelyard.operators.skew import deal_out
 from modelyard.operators.tensors import half_precision_errors
 from modelyard.operators.vectors import (
     PROJECTION_WIDTHS,
@@ -51,9 +52,9 @@ def embed_intent_corpus(
     outputs.quarantine(corpus.rejected, "corpus", label)
 
     # Files differ widely in size, so their pairs are dealt out evenly before the costly part.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = corpus.pairs.drop("split_name", "entry_no").repartition(tasks, "file_id", "row_no")
-    return write_embeddings(_embed_utterances(spark, data, pairs), outputs.folder("embeddings"), label)
+    pairs = deal_out(corpus.pairs.drop("split_name", "entry_no"), "file_id", "row_no")
+    embedded = _embed_utterances(spark, data, pairs)
+    return write_embeddings(embedded, outputs.folder("embeddings"), label)
 
 
 def embed_synthetic_corpus(

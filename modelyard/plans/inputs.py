@@ -28,19 +28,19 @@ def finite_vectors(spark: SparkSession, data: Inputs) -> DataFrame:
     return read_table(spark, data, "intent_vectors").where(is_finite_vector("emb", VECTOR_WIDTH))
 
 
-def searchable(rows: DataFrame, width: int, outputs: Outputs | None = None) -> DataFrame:
+def searchable(scan: DataFrame, width: int, outputs: Outputs | None = None) -> DataFrame:
     """The rows whose ``vector`` has a direction. With ``outputs``, the others are quarantined."""
     problem = vector_problem("vector", width, allow_zero=False)
+    judged = spread(scan.selectExpr("*", f"{problem} AS problem"), keep=True)
     if outputs is not None:
-        judged = rows.selectExpr("*", f"{problem} AS problem")
         outputs.quarantine(judged.where("problem IS NOT NULL"), "vectors")
-    return rows.where(f"{problem} IS NULL")
+    return judged.where("problem IS NULL").drop("problem")
 
 
 def search_vectors(spark: SparkSession, data: Inputs, outputs: Outputs | None = None) -> DataFrame:
     """The searchable rows of ``intent_vectors`` as ``id, vector, target``."""
     rows = read_table(spark, data, "intent_vectors").selectExpr(*VECTOR_COLUMNS)
-    return searchable(spread(rows, keep=True), VECTOR_WIDTH, outputs)
+    return searchable(rows, VECTOR_WIDTH, outputs)
 
 
 def vector_hold_out(spark: SparkSession, data: Inputs, outputs: Outputs | None = None) -> Split:
@@ -67,10 +67,8 @@ def requests_to(requests: DataFrame, endpoint: str, payload: str) -> DataFrame:
 def texts_to_embed(spark: SparkSession, data: Inputs, outputs: Outputs) -> DataFrame:
     """``request_id, n_texts, text_no, text`` of the accepted ``embed`` requests, each once."""
     requests = requests_to(read_table(spark, data, "serving_requests"), "embed", "texts")
-    rejected = decode_texts(requests).where("error IS NOT NULL")
-    outputs.quarantine(rejected.select("request_id", "error").distinct(), "requests")
-    texts = decode_texts(requests).selectExpr(
+    decoded = decode_texts(requests.distinct())
+    outputs.quarantine(decoded.where("error IS NOT NULL").select("request_id", "error"), "requests")
+    return decoded.selectExpr(
         "request_id", "size(texts) AS n_texts", "posexplode(texts) AS (text_no, text)"
     )
-    # Removing repeats text by text also spreads a very long request over many tasks.
-    return texts.distinct()

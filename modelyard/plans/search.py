@@ -9,6 +9,7 @@ from modelyard.functions.arrow import to_matrix, unit_rows
 from modelyard.operators.corpus import parse_splits
 from modelyard.operators.datasets import train_test_split
 from modelyard.operators.inference import embed_texts
+from modelyard.operators.skew import deal_out, lookup
 from modelyard.operators.metrics import accuracy, accuracy_by_class
 from modelyard.operators.search import (
     IvfIndex,
@@ -29,7 +30,6 @@ from modelyard.plans.inputs import (
     VECTOR_COLUMNS,
     VECTOR_WIDTH,
     search_vectors,
-    searchable,
     texts_to_embed,
     vector_hold_out,
 )
@@ -142,16 +142,15 @@ def classify_request_intents(
     corpus = parse_splits(spread(read_table(spark, data, "intent_files")))
     outputs.quarantine(corpus.rejected, "corpus")
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    utterances = corpus.pairs.groupBy(F.col("intent").alias("id")).agg(F.min("target").alias("target"))
-    base = materialize(
-        embed_texts(utterances.repartition(tasks, "id"), "id", encoder, REQUEST_TOKENS, "vector")
-    )
-    texts = texts_to_embed(spark, data, outputs).selectExpr(
-        "concat(request_id, ':', text_no) AS id", "request_id", "text_no", "text"
-    )
-    queries = embed_texts(texts.repartition(tasks, "id"), "text", encoder, REQUEST_TOKENS, "vector")
-    return knn_join(materialize(queries.drop("text")), base, 1).selectExpr(
+    def embedded(distinct_texts: DataFrame) -> DataFrame:
+        dealt = deal_out(distinct_texts, "id")
+        return materialize(embed_texts(dealt, "id", encoder, REQUEST_TOKENS, "vector"))
+
+    # Both sides repeat texts a lot, so each distinct text is embedded and searched once.
+    texts = texts_to_embed(spark, data, outputs).withColumnRenamed("text", "id")
+    utterances = corpus.pairs.groupBy(F.expr("intent AS id")).agg(F.expr("min(target) AS target"))
+    nearest = knn_join(embedded(texts.select("id").distinct()), embedded(utterances), 1)
+    return lookup(texts, nearest, ["id"]).selectExpr(
         "request_id", "text_no", "neighbor_id AS intent", "neighbor_target AS target", "score"
     )
 
@@ -195,6 +194,6 @@ def stream_nn_classify(
     base, answers = outputs.table("base"), outputs.table("answers")
     if not base.exists():
         base.replace(vector_hold_out(spark, data).train)
-    arriving = searchable(_vector_stream(spark, data, files_per_batch), VECTOR_WIDTH)
-    classify_arrivals(arriving, base.read(), answers, outputs.folder("checkpoint")).awaitTermination()
+    arriving, checkpoint = _vector_stream(spark, data, files_per_batch), outputs.folder("checkpoint")
+    classify_arrivals(arriving, VECTOR_WIDTH, base.read(), answers, checkpoint).awaitTermination()
     return answers.read().withColumnRenamed("id", "vec_id")

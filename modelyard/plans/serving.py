@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.models.examples import SumModel
 from modelyard.operators.inference import embed_texts, onnx_predict, predict, text_states, tokenize
+from modelyard.operators.skew import deal_out
 from modelyard.operators.requests import answer_records, decode_texts, parse_records
 from modelyard.operators.vectors import pairwise_distances
 from modelyard.plans.inputs import ESSAY_TOKENS, REQUEST_TOKENS, requests_to, texts_to_embed
@@ -143,6 +144,7 @@ def request_distance_matrices(
 ) -> DataFrame:
     """Give the Euclidean distances between the embeddings of each request's texts."""
     texts = texts_to_embed(spark, data, Outputs(spark, out, "request_distance_matrices"))
+    texts = deal_out(texts, "request_id", "text_no")
     embedded = embed_texts(texts, "text", load_text_encoder(spark, data), REQUEST_TOKENS)
     matrices = pairwise_distances(embedded, "text_no", "embedding", "n_texts", by=["request_id"])
     return matrices.withColumnsRenamed({"left": "left_no", "right": "right_no"})

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import lookup
+from modelyard.operators.skew import lookup
 from modelyard.operators.versions import (
     HISTORY_KEY,
     IS_INTACT,

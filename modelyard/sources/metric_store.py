@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.operators.runs import STEP_KEY, latest_values
 from modelyard.sources.csv_files import NUMBERS_CSV
 from modelyard.sources.stored import PARQUET, KeyedTable, StoredTable
 
@@ -21,17 +22,12 @@ class MetricStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(
-            spark,
-            path,
-            key=["run_id", "metric", "step"],
-            version="logged_at",
-            schema=_SCHEMA,
-            cluster_by="experiment",
+            spark, path, STEP_KEY, version="logged_at", schema=_SCHEMA, cluster_by="experiment"
         )
 
     def load(self, delivery: DataFrame, runs: DataFrame, label: str = "") -> None:
         """Upsert log rows under their run's experiment. A ``label`` seen before is skipped."""
-        filed = delivery.join(runs.select("run_id", "experiment"), "run_id", "left")
+        filed = latest_values(delivery).join(runs.select("run_id", "experiment"), "run_id", "left")
         self.table.upsert(filed, label)
 
     def read(self) -> DataFrame:

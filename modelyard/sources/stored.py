@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -146,12 +146,15 @@ class StoredTable(CommitFolder):
     def replace(self, df: DataFrame, label: str = "") -> StoredTable:
         """Make ``df`` the table's content, unless the current content has this ``label``."""
         self.declare(df.schema)
+        if self.cluster_by:
+            # Rebalancing gathers each value's rows, yet splits a hot value over many tasks.
+            df = df.hint("rebalance", self.cluster_by)
         if not label or [commit.label for commit in self.live()] != [label]:
             self.commit(lambda folder: self._write(df, folder), is_full=True, label=label)
         return self
 
     def append(self, df: DataFrame, label: str = "") -> StoredTable:
-        """Add ``df``, unless a commit with this ``label`` was made before."""
+        """Add ``df``, with no shuffle, unless a commit with this ``label`` was made before."""
         self.declare(df.schema)
         if not self.has_label(label):
             self.commit(lambda folder: self._write(df, folder), is_full=False, label=label)
@@ -173,42 +176,40 @@ class StoredTable(CommitFolder):
         return pq.read_table(pa.BufferReader(self.get(_SMALL_FILE)))
 
     def read(self) -> DataFrame:
-        return self._resolve(self._scan())
+        live = self.live()
+        return self._resolve(self._scan(live), len(live))
 
     def read_cluster(self, value: object) -> DataFrame:
         """The rows whose ``cluster_by`` column is ``value``, from that value's folder only."""
-        rows = self._scan()
+        live = self.live()
+        rows = self._scan(live)
         wanted = F.lit(value).cast(rows.schema[self.cluster_by].dataType)
         rows = rows.where(F.col(self.cluster_by).eqNullSafe(wanted))
         if "bucket" in rows.columns:
             rows = rows.where(F.col("bucket") == _bucket(wanted))
-        return self._resolve(rows)
+        return self._resolve(rows, len(live))
 
     def compact(self) -> StoredTable:
         """Rewrite the live commits as one, which makes later reads cheaper."""
         return self.replace(self.read())
 
-    def _scan(self) -> DataFrame:
-        live = self.live() if self.schema else self._require_live()
-        if not live:
+    def _scan(self, live: list[Commit]) -> DataFrame:
+        if not live and self.schema:
             return self.spark.createDataFrame([], self.schema)
+        live = live or self._require_live()
         reader = self.spark.read.format(self.file_format.name)
         reader = reader.options(basePath=self.path, **self.file_format.read_options)
         return reader.load([commit.path for commit in live], schema=self.schema)
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame, n_commits: int) -> DataFrame:
         return rows.drop("commit", "bucket")
 
     def _write(self, df: DataFrame, folder: str) -> None:
         folders = []
         if self.cluster_by:
             folders = ["bucket"]
-            # Rebalancing splits a hot value over many tasks, which repartitioning would not.
-            df = (
-                df.hint("rebalance", self.cluster_by)
-                .withColumn("bucket", _bucket(F.col(self.cluster_by)))
-                .sortWithinPartitions("bucket", self.cluster_by)
-            )
+            df = df.withColumn("bucket", _bucket(F.col(self.cluster_by)))
+            df = df.sortWithinPartitions("bucket", self.cluster_by)
         writer = df.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*folders).save(folder)
@@ -229,16 +230,17 @@ class KeyedTable(StoredTable):
         self.version = version
 
     def upsert(self, df: DataFrame, label: str = "") -> KeyedTable:
+        """Add rows whose keys are distinct from each other."""
         self.append(df, label)
         return self
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        columns = super()._resolve(rows).columns
-        if "commit" not in rows.columns:
-            return rows
-        rows = rows.withColumn("commit", F.expr("CAST(substring_index(commit, '-', 1) AS INT)"))
-        values = [f"max_by({c}, {self.version}) AS {c}" for c in columns if c not in self.key]
-        return rows.groupBy(*self.key).agg(*map(F.expr, values)).select(*columns)
+    def _resolve(self, rows: DataFrame, n_commits: int) -> DataFrame:
+        if n_commits > 1:
+            # A key has at most one row per commit. Sorting is far faster behind a leading hash.
+            rows = rows.withColumn("_hash", F.xxhash64(*self.key)).repartition("_hash")
+            versions = Window.partitionBy("_hash", *self.key).orderBy(F.desc(self.version))
+            rows = rows.withColumn("_age", F.row_number().over(versions)).where("_age = 1")
+        return rows.drop("_hash", "_age", "commit", "bucket")
 
 
 def _bucket(value: Column) -> Column:

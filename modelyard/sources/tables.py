@@ -45,7 +45,7 @@ SCHEMAS = {
 }
 
 _SPLIT_BYTES = 128 << 20
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 512 << 10
 
 
 def table_path(data: Inputs, name: str) -> str:
@@ -82,10 +82,11 @@ def spread(scan: DataFrame, *, keep: bool = False) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     files = scan._jdf.queryExecution().analyzed().collectLeaves().head()
     n_bytes = int(str(files.stats().sizeInBytes()))
-    tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
-    if tasks <= 1 or n_bytes >= cores * _SPLIT_BYTES:
+    if n_bytes >= cores * _SPLIT_BYTES:
         return scan
-    return materialize(scan.repartition(tasks)) if keep else scan.repartition(tasks)
+    tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
+    rows = scan.repartition(tasks) if tasks > 1 else scan
+    return materialize(rows) if keep else rows
 
 
 def fingerprint(spark: SparkSession, data: Inputs, *names: str, settings: object = "") -> str:

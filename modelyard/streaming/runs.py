@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from modelyard.operators.runs import STEP_KEY, best_epochs, epoch_losses
+from modelyard.operators.runs import STEP_KEY, best_epochs, epoch_losses, latest_values
 from modelyard.sources.stored import KeyedTable
 from modelyard.streaming.sinks import for_each_batch, upsert_batch, upsert_stream
 
@@ -36,7 +36,7 @@ def track_best_epochs(
     best.declare(BEST_EPOCH_SCHEMA)
 
     def write(batch: DataFrame, label: str) -> None:
-        upsert_batch(steps, batch, label)
+        upsert_batch(steps, latest_values(batch), label)
         low, high = batch.selectExpr("min(run_id)", "max(run_id)").collect()[0]
         touched = batch.select("run_id").distinct()
         # Runs are numbered as they start, so the range alone skips most stored row groups.

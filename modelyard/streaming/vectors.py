@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.functions.arrays import vector_problem
 from modelyard.operators.search import ExactSearch, index_members, nn_classify
+from modelyard.operators.skew import deal_out
 from modelyard.sources.index_store import IndexStore
 from modelyard.sources.stored import StoredTable
 from modelyard.streaming.sinks import for_each_batch
@@ -36,6 +37,7 @@ def append_to_index(
 
 def classify_arrivals(
     vectors: DataFrame,
+    width: int,
     base: DataFrame,
     answers: StoredTable,
     checkpoint: str,
@@ -47,12 +49,12 @@ def classify_arrivals(
     """
     search = ExactSearch(base)
     answers.declare(ANSWER_SCHEMA)
-    cores = base.sparkSession.sparkContext.defaultParallelism
+    usable = vectors.where(f"{vector_problem('vector', width, allow_zero=False)} IS NULL")
 
     def write(batch: DataFrame, label: str) -> None:
-        # A batch may be a single file, and searching costs far more than dealing it out.
-        queries = batch.join(base.select("id"), "id", "left_anti").repartition(cores, "id")
+        queries = deal_out(batch.join(base.select("id"), "id", "left_anti"), "id")
         classified = nn_classify(search.search(queries), "target")
-        answers.append(classified.select("id", "neighbor_id", "score", "predicted", "is_correct"), label)
+        columns = ("id", "neighbor_id", "score", "predicted", "is_correct")
+        answers.append(classified.select(*columns), label)
 
-    return for_each_batch(vectors, write, checkpoint, interval)
+    return for_each_batch(usable, write, checkpoint, interval)
