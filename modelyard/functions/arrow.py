@@ -26,6 +26,18 @@ def batch_udf(function: Callable[..., pa.Array], returns: DataType | str) -> Cal
     return F.arrow_udf(on_batch, returns)
 
 
+def with_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of ``struct`` as a column, in place of any column of that name.
+
+    For a list of structs, each new column is the list of that field's values.
+    """
+    result = df.withColumn("_fields", struct)
+    data_type = result.schema["_fields"].dataType
+    names = getattr(data_type, "elementType", data_type).names
+    kept = [name for name in df.columns if name not in names]
+    return result.selectExpr(*kept, *(f"_fields.{name} AS {name}" for name in names))
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],

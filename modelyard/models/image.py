@@ -12,7 +12,6 @@ from modelyard.models.layers import Linear
 from modelyard.models.onnx import OnnxModel
 
 _PIXELS_PER_RUN = 1 << 14
-_PIXELS_PER_CHUNK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -36,21 +35,20 @@ class ImageClassifier:
 
     def logits(self, heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> np.ndarray:
         """Class scores for frames of mixed sizes. Nothing is resized and no softmax is applied."""
-        sizes, size_no = np.unique(np.column_stack([heights, widths]), axis=0, return_inverse=True)
+        sizes = (np.asarray(heights, np.int64) << 32) + np.asarray(widths, np.int64)
         scores = np.empty((len(pixels), len(self.classes)))
-        for number, (height, width) in enumerate(sizes.tolist()):
-            alike = np.flatnonzero(size_no == number)
-            step = max(1, _PIXELS_PER_CHUNK // (height * width))
+        for size in np.unique(sizes).tolist():
+            (height, width), alike = divmod(size, 1 << 32), np.flatnonzero(sizes == size)
+            step = max(1, _PIXELS_PER_RUN // (height * width))
             for rows in np.split(alike, range(step, len(alike), step)):
                 content = np.frombuffer(b"".join(pixels.take(rows).to_pylist()), np.uint8)
-                scores[rows] = self._run(content.reshape(len(rows), height, width, 3))
+                scores[rows] = self._run(content.reshape(len(rows), height, width, 3), step)
         return scores
 
-    def _run(self, images: np.ndarray) -> np.ndarray:
+    def _run(self, images: np.ndarray, batch_size: int) -> np.ndarray:
         n, height, width, _ = images.shape
         if self.exported is not None:
             channels_first = images.transpose(0, 3, 1, 2) / np.float32(255)
-            batch_size = max(1, _PIXELS_PER_RUN // (height * width))
             return self.exported.run({"IMAGES": channels_first}, "CLASS_PROBS", batch_size)
         hidden = np.maximum(self.layers["conv"](images.reshape(-1, 3) / 255), 0)
         return self.layers["fc"](hidden.reshape(n, height * width, -1).mean(axis=1))

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from modelyard.functions.arrays import bind
 from modelyard.functions.json import as_list, as_string, json_members
 
 
-@dataclass(frozen=True)
-class ParsedCorpus:
-    pairs: DataFrame
-    """``file_id, row_no, split_name, entry_no, intent, target``; ``row_no`` counts a file's pairs
-    in written order, and ``entry_no`` is the position in the split's list."""
-
-    rejected: DataFrame
-    """``file_id, path, split_name, entry_no, problem`` for unreadable files and bad entries."""
+def parse_splits(files: DataFrame) -> DataFrame:
+    """One row per entry of each ``file_id, path, body``, and one per file that cannot be read.
 
-
-def parse_splits(files: DataFrame) -> ParsedCorpus:
-    """Take ``file_id, path, body`` rows apart. Numbering happens inside a row, with no shuffle."""
+    Gives ``split_name``, the ``entry_no`` in that split, ``intent``, ``target`` and a ``problem``,
+    which is null for a proper pair. ``row_no`` counts a file's proper pairs in written order. All
+    numbering happens inside the file's row, with no shuffle.
+    """
     splits = bind(
         "lists",
         f"transform_values({json_members('body')}, (name, value) -> {as_list('value')})",
@@ -37,16 +30,16 @@ def parse_splits(files: DataFrame) -> ParsedCorpus:
             'target', {as_string("get(members, 1)")})""",
     )
     per_split = f"split -> transform(split.value, (entry, entry_no) -> {entry})"
-    entries = f"flatten(transform({splits}, {per_split}))"
     is_pair = "e.intent IS NOT NULL AND e.target IS NOT NULL"
-
-    pairs = files.selectExpr(
-        "file_id", f"posexplode(filter({entries}, e -> {is_pair})) AS (row_no, pair)"
-    ).select("file_id", "row_no", "pair.*")
-
-    bad_entries = f"""transform(filter({entries}, e -> NOT ({is_pair})),
-        e -> struct(e.split_name AS split_name, e.entry_no AS entry_no, 'bad_entry' AS problem))"""
-    bad_file = """array(struct(
-        string(NULL) AS split_name, int(NULL) AS entry_no, 'unreadable_file' AS problem))"""
-    rejected = files.selectExpr("file_id", "path", f"inline(coalesce({bad_entries}, {bad_file}))")
-    return ParsedCorpus(pairs, rejected)
+    pairs_first = bind(
+        "entries",
+        f"flatten(transform({splits}, {per_split}))",
+        f"concat(filter(entries, e -> {is_pair}), filter(entries, e -> NOT ({is_pair})))",
+    )
+    rows = files.selectExpr(
+        "file_id", "path", f"posexplode(coalesce({pairs_first}, array(NULL))) AS (place, e)"
+    )
+    problem = f"IF(e IS NULL, 'unreadable_file', IF({is_pair}, NULL, 'bad_entry'))"
+    return rows.selectExpr(
+        "file_id", "path", f"IF({is_pair}, place, NULL) AS row_no", "e.*", f"{problem} AS problem"
+    )

@@ -26,6 +26,7 @@ from modelyard.functions.arrow import (
     to_matrix,
     to_struct,
     unit_rows,
+    with_fields,
 )
 from modelyard.models.image import ImageClassifier
 from modelyard.models.onnx import OnnxModel
@@ -51,7 +52,7 @@ def tokenize(df: DataFrame, column: str, tokenizer: Tokenizer, max_length: int)
         return to_struct(n_pieces=pieces.value_lengths(), input_ids=ids, attention_mask=mask)
 
     fields = {"n_pieces": "int", "input_ids": "array<bigint>", "attention_mask": "array<bigint>"}
-    return _with_fields(df, column, _in_chunks(encode, max_length), fields)
+    return _apply(df, column, _in_chunks(encode, max_length), fields)
 
 
 def embed_texts(
@@ -76,7 +77,7 @@ def embed_texts(
         return to_struct(**{name: embedding}, **project_batch(raw, widths, seed))
 
     fields = dict.fromkeys([name, *map(projection_name, widths)], "array<float>")
-    return _with_fields(df, column, _in_chunks(embed, max_length), fields)
+    return _apply(df, column, _in_chunks(embed, max_length), fields)
 
 
 def text_states(df: DataFrame, column: str, encoder: TextEncoder, max_length: int) -> DataFrame:
@@ -86,7 +87,7 @@ def text_states(df: DataFrame, column: str, encoder: TextEncoder, max_length: in
         state = encoder.run(*encoder.tokenizer.encode(texts, max_length), STATE)
         return to_struct(state=state.astype(np.float64))
 
-    return _with_fields(df, column, _in_chunks(encode, max_length), {"state": "array<double>"})
+    return _apply(df, column, _in_chunks(encode, max_length), {"state": "array<double>"})
 
 
 def classify_frames(frames: DataFrame, classifier: ImageClassifier) -> DataFrame:
@@ -95,7 +96,7 @@ def classify_frames(frames: DataFrame, classifier: ImageClassifier) -> DataFrame
     def classify(images: pa.Array) -> pa.Array:
         return to_struct(logits=classifier.logits(*images.flatten()).astype(np.float32))
 
-    return _with_fields(frames, _FRAME, classify, {"logits": "array<float>"})
+    return _apply(frames, _FRAME, classify, {"logits": "array<float>"})
 
 
 def check_text_export(
@@ -109,7 +110,7 @@ def check_text_export(
         original = encoder.from_layers().run(ids, mask, EMBEDDINGS)
         return _parity("embedding", original, encoder.run(ids, mask, EMBEDDINGS))
 
-    return _with_fields(df, column, _in_chunks(compare, max_length), _parity_fields("embedding"))
+    return _apply(df, column, _in_chunks(compare, max_length), _parity_fields("embedding"))
 
 
 def check_image_export(frames: DataFrame, classifier: ImageClassifier) -> DataFrame:
@@ -120,7 +121,7 @@ def check_image_export(frames: DataFrame, classifier: ImageClassifier) -> DataFr
         original = classifier.from_layers().logits(*images.flatten())
         return _parity("logits", original, classifier.logits(*images.flatten()))
 
-    return _with_fields(frames, _FRAME, compare, _parity_fields("logits"))
+    return _apply(frames, _FRAME, compare, _parity_fields("logits"))
 
 
 def onnx_predict(
@@ -156,7 +157,7 @@ def onnx_predict(
 
     complete = " AND ".join(f"{column} IS NOT NULL" for column in inputs.values())
     tensors = ", ".join(f"{column} AS `{tensor}`" for tensor, column in inputs.items())
-    return _with_fields(df, f"IF({complete}, struct({tensors}), NULL)", run, {name: "array<float>"})
+    return _apply(df, f"IF({complete}, struct({tensors}), NULL)", run, {name: "array<float>"})
 
 
 def predict(
@@ -176,10 +177,10 @@ def predict(
             raise ValueError(f"the model gave {len(answers)} answers for {len(frame)} rows")
         return to_struct(**{name: pa.chunked_array([answers]).cast(arrow_type).combine_chunks()})
 
-    return _with_fields(df, inputs, score, {name: returns})
+    return _apply(df, inputs, score, {name: returns})
 
 
-def _with_fields(
+def _apply(
     df: DataFrame, column: str, function: Callable[[pa.Array], pa.Array], fields: Mapping[str, str]
 ) -> DataFrame:
     """Add the fields of the struct that ``function`` makes from each non-null input."""
@@ -190,9 +191,7 @@ def _with_fields(
         function, returns = over_lists(function), f"array<{returns}>"
     elif isinstance(input_type, BinaryType):
         column = f"try_validate_utf8(string({column}))"
-    result = df.withColumn("_result", batch_udf(function, returns)(F.expr(column)))
-    kept = [name for name in df.columns if name not in fields]
-    return result.selectExpr(*kept, *(f"_result.{name} AS {name}" for name in fields))
+    return with_fields(df, batch_udf(function, returns)(F.expr(column)))
 
 
 def _in_chunks(

@@ -76,7 +76,11 @@ def epoch_losses(log: DataFrame) -> DataFrame:
 def running_mean(log: DataFrame) -> DataFrame:
     """Add ``running_mean``: the mean of the epoch's finite values up to and including this step."""
     steps = running(
-        _in_epochs(log), ["run_id", "metric", "epoch"], "step", total=("sum", "value"), n=("sum", "1L")
+        _in_epochs(log),
+        ["run_id", "metric", "epoch"],
+        "step",
+        total=("sum", "value"),
+        n=("sum", "1L"),
     )
     mean = "(coalesce(total, 0) + value) / (coalesce(n, 0) + 1) AS running_mean"
     return steps.selectExpr(*log.columns, mean)

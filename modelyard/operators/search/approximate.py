@@ -62,7 +62,9 @@ def approximate_knn(
     n_probe = depths.selectExpr(needed).collect()[0][0] or 1
     if n_probe > _MAX_PROBE:
         return ExactSearch(base, limits).search(queries, k, skip_self=skip_self)
-    found = index.search(queries.rows, k, n_probe, min_candidates=k + skip_self, skip_self=skip_self)
+    found = index.search(
+        queries.rows, k, n_probe, min_candidates=k + skip_self, skip_self=skip_self
+    )
     return found.drop("n_candidates", "neighbor_centroid_cosine")
 
 

@@ -135,7 +135,8 @@ class Members:
         return pa.table(
             dict(zip(asked.column_names, asked.columns))
             | {f"neighbor_{name}": found[name] for name in found.column_names}
-            | {"rank": then_nulls(rank[rank <= k].astype(np.int32)), "score": then_nulls(score[best])}
+            | {"rank": then_nulls(rank[rank <= k].astype(np.int32))}
+            | {"score": then_nulls(score[best])}
         )
 
     def _candidates(self, queries: pa.Table, k: int) -> tuple[np.ndarray, ...]:

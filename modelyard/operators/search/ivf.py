@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelyard.functions.arrow import batch_udf, to_lists, to_struct, unit_rows
+from modelyard.functions.arrow import batch_udf, to_lists, to_struct, unit_rows, with_fields
 from modelyard.operators.search.blocks import Block, finite_matrix
 from modelyard.operators.search.kmeans import Centroids
 from modelyard.operators.search.lists import ListJoin, SearchLimits, VectorSet
@@ -26,7 +26,7 @@ def ivf_add(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
         return to_struct(list_id=lists[:, 0].astype(np.int32), centroid_cosine=cosines[:, 0])
 
     assigned = batch_udf(assign, "struct<list_id: int, centroid_cosine: double>")("vector")
-    return rows.withColumn("_assigned", assigned).select(*rows.columns, "_assigned.*")
+    return with_fields(rows, assigned)
 
 
 def index_members(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -81,7 +81,7 @@ class IvfIndex:
             return to_struct(lists=lists, n_candidates=(sizes[ranked] * chosen).sum(axis=1))
 
         probed = batch_udf(choose_lists, "struct<lists: array<int>, n_candidates: bigint>")
-        return queries.withColumn("_probed", probed("vector")).select(*queries.columns, "_probed.*")
+        return with_fields(queries, probed("vector"))
 
     def search(
         self,

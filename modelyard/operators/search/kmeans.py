@@ -72,7 +72,9 @@ def ivf_train_all(
     if base.n_rows == 0:
         return [Centroids(np.zeros((0, 0)), np.zeros(0, np.int64), np.zeros(0)) for _ in settings]
     if min(settings) < 1 or sum(settings) > max_lists(base.width):
-        raise ValueError(f"list counts must be positive and add up to {max_lists(base.width)} at most")
+        raise ValueError(
+            f"list counts must be positive and add up to {max_lists(base.width)} at most"
+        )
 
     current = _starting_points(base, settings, seed)
     warm_up_rows = max(_WARM_UP_ROWS, _WARM_UP_ROWS_PER_LIST * max(settings))

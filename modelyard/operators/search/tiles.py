@@ -17,12 +17,7 @@ from pyspark.sql.types import DoubleType
 from modelyard.functions.arrow import batch_udf, from_matrix, list_lengths, to_lists, to_struct
 from modelyard.functions.hashing import hash_bucket
 from modelyard.operators.ordering import top_k
-from modelyard.operators.search.blocks import (
-    ROUTING_COLUMNS,
-    Members,
-    finite_matrix,
-    result_schema,
-)
+from modelyard.operators.search.blocks import ROUTING_COLUMNS, Members, finite_matrix, result_schema
 from modelyard.operators.sums import count_by
 from modelyard.workspace import materialize
 
@@ -31,7 +26,7 @@ _MAX_TASKS_PER_CORE = 32
 
 
 class Shelves:
-    """Which shelf each list is on. A shelf holds about ``tile_rows`` members, or one larger list."""
+    """Which shelf each list is on. A shelf has at most ``tile_rows`` members, or one list."""
 
     def __init__(self, centroids: np.ndarray, list_sizes: np.ndarray, tile_rows: int):
         self.tile_rows = tile_rows

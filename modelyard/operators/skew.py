@@ -6,6 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from modelyard.workspace import materialize
+
+_SPLIT_BYTES = 128 << 20
+_MIN_TASK_BYTES = 512 << 10
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that was grouped on the join key, splitting hot keys.
@@ -22,4 +27,27 @@ def deal_out(df: DataFrame, *key: str) -> DataFrame:
 
     The number of tasks is fixed, because adaptive coalescing sees only the small input.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    spark = df.sparkSession
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _source_bytes(df) >> 20)
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)
+
+
+def spread(scan: DataFrame, *, keep: bool = False) -> DataFrame:
+    """Share a small scan out over the cores ahead of costly per-row work.
+
+    A few row groups are read by a few tasks, however many cores wait. ``keep`` stores the result
+    for a job that makes several passes. A scan that is large enough to occupy all cores is
+    returned as it is, so big tables are neither shuffled nor copied for this.
+    """
+    cores, n_bytes = scan.sparkSession.sparkContext.defaultParallelism, _source_bytes(scan)
+    if n_bytes >= cores * _SPLIT_BYTES:
+        return scan
+    tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
+    rows = scan.repartition(tasks) if tasks > 1 else scan
+    return materialize(rows) if keep else rows
+
+
+def _source_bytes(df: DataFrame) -> int:
+    """The size of the first source that ``df`` reads, as Spark knows it without running a job."""
+    source = df._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(str(source.stats().sizeInBytes()))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from modelyard.functions.arrow import to_matrix
 from modelyard.workspace import ship_package
 
-MAX_FAN_IN = 256
-MAX_FAN_IN_BYTES = 256 << 20
+MAX_FAN_IN = 64
+MAX_GATHERED_BYTES = 256 << 20
 
 
 class BatchSums:
@@ -37,11 +37,11 @@ class BatchSums:
     ) -> np.ndarray:
         """The sum of ``function``, an array of ``shape``, over the rows that meet ``where``."""
         result = np.zeros(shape)
-        fan_in = max(2, min(self.max_fan_in, MAX_FAN_IN_BYTES // max(1, result.nbytes)))
+        n_gathered = min(self.max_fan_in, 1 + MAX_GATHERED_BYTES // max(1, result.nbytes))
         rows = self.df.where(where) if where else self.df
         sums, count = _sum_partitions(rows, function), self.partitions
-        while count > fan_in:
-            count = math.ceil(count / fan_in)
+        while count > n_gathered:
+            count = math.ceil(count / self.max_fan_in)
             sums = _sum_partitions(sums.repartition(count), _add_partial_sums)
         for (partial,) in sums.collect():
             result += np.frombuffer(partial).reshape(result.shape)

@@ -22,6 +22,7 @@ from modelyard.functions.arrow import (
     skipping_nulls,
     to_matrix,
     to_struct,
+    with_fields,
 )
 
 ATOL = 1e-5
@@ -113,7 +114,7 @@ def half_precision_errors(df: DataFrame, column: str, name: str) -> DataFrame:
 
     returns = f"struct<{name}: array<float>, n_mismatch: int, max_abs_diff: double>"
     measured = batch_udf(skipping_nulls(drift), returns)(F.expr(column))
-    return df.withColumn("_drift", measured).select(*df.columns, "_drift.*")
+    return with_fields(df, measured)
 
 
 def _nearest_half(values: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from modelyard.functions.arrow import (
     to_matrix,
     to_struct,
     unit_rows,
+    with_fields,
 )
 from modelyard.functions.hashing import hash_bucket
 from modelyard.models.layers import Linear
@@ -43,7 +44,7 @@ def l2_normalize(
 
     # Spark interprets array lambdas element by element, which is slower than the trip to NumPy.
     both = batch_udf(skipping_nulls(normalize), f"struct<{norm}: double, {name}: array<float>>")
-    return df.withColumn("_scaled", both(F.expr(column))).select(*df.columns, "_scaled.*")
+    return with_fields(df, both(F.expr(column)))
 
 
 def linear_project(df: DataFrame, column: str, layers: Sequence[Linear], name: str) -> DataFrame:
@@ -86,7 +87,7 @@ def random_project(
 
     fields = ", ".join(f"{projection_name(width)}: array<float>" for width in widths)
     projected = batch_udf(skipping_nulls(project), f"struct<{fields}>")(F.expr(column))
-    return df.withColumn("_projected", projected).select(*df.columns, "_projected.*")
+    return with_fields(df, projected)
 
 
 def pool_first_token(

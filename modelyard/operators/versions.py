@@ -8,12 +8,14 @@ read, and only hashes are shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.skew import lookup
 from modelyard.operators.ordering import running
+from modelyard.operators.skew import lookup
+from modelyard.workspace import materialize
 
 IS_INTACT = "md5(content) <=> object_hash"
 HISTORY_KEY = ("dataset", "path", "from_version")
@@ -74,42 +76,42 @@ def history_updates(manifests: DataFrame, history: DataFrame | None = None) -> D
     ``until_version``, in which a path keeps one ``object_hash``. Versions at or below a dataset's
     last recorded change are already in it and are skipped.
     """
-    columns = ["dataset", "version_no", "path", "object_hash"]
-    if history is None:
-        return _stretches(_changes(manifests.select(*columns)).withColumn("is_new", F.lit(True)))
-
-    heads = history.groupBy("dataset").agg(
-        F.expr("max(coalesce(until_version, from_version)) AS head_no")
+    content = ["dataset", "path", "object_hash"]
+    spans = manifests.selectExpr(
+        *content, "version_no", "version_no AS from_version", "true AS is_new"
     )
-    incoming = lookup(manifests, heads, ["dataset"], "left")
-    incoming = incoming.where("(version_no <= head_no) IS NOT TRUE").select(*columns)
-    still_open = history.where("until_version IS NULL")
-    head_files = lookup(still_open, heads, ["dataset"]).withColumnRenamed("head_no", "version_no")
-
-    changes = _changes(incoming.unionByName(head_files.select(*columns)))
-    changes = lookup(changes, heads, ["dataset"], "left").where("NOT version_no <=> head_no")
-    opened = still_open.withColumnRenamed("from_version", "version_no")
-    return _stretches(
-        changes.selectExpr(*columns, "true AS is_new").unionByName(
-            opened.selectExpr(*columns, "false AS is_new")
+    if history is not None:
+        # An open row of the history takes part as a file of its dataset's last recorded version.
+        heads = history.groupBy("dataset").agg(
+            F.expr("max(coalesce(until_version, from_version)) AS head_no")
+        )
+        still_open = history.where("until_version IS NULL").selectExpr(
+            *content, "int(NULL) AS version_no", "from_version", "false AS is_new"
+        )
+        spans = materialize(
+            lookup(spans.unionByName(still_open), heads, ["dataset"], "left")
+            .where("(version_no <= head_no) IS NOT TRUE")
+            .withColumn("version_no", F.coalesce("version_no", "head_no"))
         )
-    )
-
-
-def _changes(manifests: DataFrame) -> DataFrame:
-    """Where a path gets another hash; a null hash means that it is removed."""
-    changed = diff_versions(manifests).where("status != 'unchanged'")
-    return changed.selectExpr("dataset", "version_no", "path", "new_hash AS object_hash")
-
 
-def _stretches(changes: DataFrame) -> DataFrame:
-    """End each change at the path's next one. Old rows that stay open need no update."""
-    ended = running(
-        changes, ["dataset", "path"], "-bigint(version_no)", until_version=("min", "version_no")
+    versions = spans.select("dataset", "version_no").distinct()
+    successors = running(
+        versions, ["dataset"], "-bigint(version_no)", next_no=("min", "version_no")
     )
-    updates = ended.where("object_hash IS NOT NULL AND (is_new OR until_version IS NOT NULL)")
+    # Where one span ends and the next begins with the same content, the two edges cancel.
+    both_edges = "array(struct(from_version AS at, 1 AS opens), struct(next_no AS at, -1 AS opens))"
+    edges = materialize(
+        spans.join(successors, ["dataset", "version_no"])
+        .selectExpr(*content, "is_new", f"inline({both_edges})")
+        .where("at IS NOT NULL")
+        .groupBy(*content, "at")
+        .agg(F.expr("sum(opens) AS opens"), F.expr("bool_or(is_new) AS is_new"))
+        .where("opens != 0")
+    )
+    stretches = running(edges, content, "-bigint(at)", until_version=("min", "at"))
+    updates = stretches.where("opens > 0 AND (is_new OR until_version IS NOT NULL)")
     return updates.selectExpr(
-        "dataset", "path", "version_no AS from_version", "until_version", "object_hash"
+        "dataset", "path", "at AS from_version", "until_version", "object_hash"
     )
 
 
@@ -148,11 +150,7 @@ def reconcile_objects(
             "n_files",
         )
 
-    passes = map(problems, _store_names(listings, stores_per_pass))
-    result = next(passes)
-    for more in passes:
-        result = result.unionByName(more)
-    return result
+    return reduce(DataFrame.union, map(problems, _store_names(listings, stores_per_pass)))
 
 
 def _store_names(listings: DataFrame, page_size: int) -> Iterator[list[str]]:
@@ -169,14 +167,11 @@ def _store_names(listings: DataFrame, page_size: int) -> Iterator[list[str]]:
 def verify_objects(listings: DataFrame) -> DataFrame:
     """The objects whose ``actual_hash`` is not their name, and a store to ``repair_from``."""
     hashed = listings.selectExpr("store_name", "object_hash", "md5(content) AS actual_hash")
-    # Both uses below read this one shuffle, so each content is hashed once.
-    hashed = hashed.groupBy("store_name", "object_hash").agg(
-        F.max("actual_hash").alias("actual_hash")
-    )
-    sources = (
-        hashed.where("actual_hash <=> object_hash")
-        .groupBy("object_hash")
-        .agg(F.min("store_name").alias("repair_from"))
+    is_intact = "actual_hash <=> object_hash"
+    objects = hashed.groupBy("object_hash").agg(
+        F.expr(f"min(IF({is_intact}, store_name, NULL)) AS repair_from"),
+        # At most one entry per store.
+        F.expr(f"collect_set(IF({is_intact}, NULL, struct(store_name, actual_hash))) AS damaged"),
     )
-    damaged = hashed.where("NOT actual_hash <=> object_hash")
-    return damaged.join(sources, "object_hash", "left").select(*damaged.columns, "repair_from")
+    damaged = objects.selectExpr("*", "inline(damaged)")
+    return damaged.select("store_name", "object_hash", "actual_hash", "repair_from")

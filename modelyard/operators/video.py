@@ -157,7 +157,8 @@ def extract_frames(layout: DataFrame, decoder: VideoDecoder | None = None) -> Da
         for clip_no in range(video["n_clips"]):
             first = clip_no * video["clip_step"]
             wanted = range(first, first + video["clip_length"] * video["stride"], video["stride"])
-            for position, (no, pixels) in enumerate(zip(wanted, read(content, wanted), strict=True)):
+            decoded = zip(wanted, read(content, wanted), strict=True)
+            for position, (no, pixels) in enumerate(decoded):
                 if len(pixels) != size:
                     raise ValueError(f"frame {no} has {len(pixels)} bytes, not {size}")
                 yield dict(video, clip_no=clip_no, position=position, frame_no=no, pixels=pixels)

@@ -159,7 +159,9 @@ def projection_accuracy_sweep(spark: SparkSession, data: Inputs) -> DataFrame:
         return answers.withColumn("vector_column", F.lit(column))
 
     answers = map(classified, ["emb", *map(projection_name, PROJECTION_WIDTHS)])
-    return accuracy(reduce(DataFrame.unionByName, answers), "predicted", "target", ["vector_column"])
+    return accuracy(
+        reduce(DataFrame.unionByName, answers), "predicted", "target", ["vector_column"]
+    )
 
 
 def ivf_probe_sweep(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.operators.corpus import parse_splits
 from modelyard.operators.datasets import (
     assign_batches,
     check_scores,
@@ -15,11 +14,12 @@ from modelyard.operators.datasets import (
 )
 from modelyard.operators.inference import tokenize
 from modelyard.operators.ordering import with_position
-from modelyard.plans.inputs import ESSAY_TOKENS, finite_vectors, graded_essays
-from modelyard.sources.csv_files import read_scored_csv, write_scored_csv
+from modelyard.operators.skew import spread
+from modelyard.plans.inputs import ESSAY_TOKENS, corpus_pairs, finite_vectors, graded_essays
+from modelyard.sources.csv_files import write_scored_csv
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import MEASURES, SCHEMAS, Inputs, read_table, spread
+from modelyard.sources.tables import MEASURES, Inputs, read_table
 
 
 def read_essay_csv(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
@@ -28,8 +28,7 @@ def read_essay_csv(spark: SparkSession, data: Inputs, *, out: str | None = None)
     Quotes, line ends and outer spaces survive. Only an empty text comes back as null.
     """
     outputs = Outputs(spark, out, "read_essay_csv")
-    folder = write_scored_csv(read_table(spark, data, "essays"), outputs.folder("essays_csv"))
-    return read_scored_csv(spark, folder, SCHEMAS["essays"])
+    return write_scored_csv(read_table(spark, data, "essays"), outputs.folder("essays_csv"))
 
 
 def read_intent_splits(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
@@ -37,9 +36,9 @@ def read_intent_splits(spark: SparkSession, data: Inputs, *, out: str | None = N
 
     Rows follow the files by id and each file's written order. What cannot be read is quarantined.
     """
-    corpus = parse_splits(spread(read_table(spark, data, "intent_files")))
-    Outputs(spark, out, "read_intent_splits").quarantine(corpus.rejected, "corpus")
-    numbered = with_position(corpus.pairs, ["file_id", "row_no"], name="row_id")
+    outputs = Outputs(spark, out, "read_intent_splits")
+    pairs = corpus_pairs(read_table(spark, data, "intent_files"), outputs)
+    numbered = with_position(pairs, ["file_id", "row_no"], name="row_id")
     return numbered.select("row_id", "file_id", "split_name", "entry_no", "intent", "target")
 
 
@@ -55,7 +54,9 @@ def tokenize_essay_examples(
     essays = spread(read_table(spark, data, "essays").where("full_text IS NOT NULL"))
     examples = to_examples(essays, "essay_id", "full_text", MEASURES)
     tokenized = tokenize(examples, "text", load_text_encoder(spark, data).tokenizer, max_length)
-    return tokenized.selectExpr("id AS essay_id", "n_pieces", "input_ids", "attention_mask", "labels")
+    return tokenized.selectExpr(
+        "id AS essay_id", "n_pieces", "input_ids", "attention_mask", "labels"
+    )
 
 
 def split_train_validation(
@@ -90,7 +91,9 @@ def collate_embedding_batches(
     vectors = finite_vectors(spark, data)
     # Only the ids are sorted; the vectors move once they know their batch.
     places = with_position(vectors.select("vec_id"), ["vec_id"])
-    batched = vectors.join(places.selectExpr("vec_id", f"position DIV {batch_size} AS batch_no"), "vec_id")
+    batched = vectors.join(
+        places.selectExpr("vec_id", f"position DIV {batch_size} AS batch_no"), "vec_id"
+    )
     batches = collate(batched, ["batch_no"], "vec_id", ["vec_id", "target", "emb"])
     return batches.selectExpr(
         "batch_no", "n_rows", "vec_id AS vec_ids", "target AS targets", "flatten(emb) AS stacked"

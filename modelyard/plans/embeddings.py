@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.functions.arrays import vector_problem
-from modelyard.operators.corpus import parse_splits
 from modelyard.operators.inference import embed_texts
-from modelyard.operators.skew import deal_out
+from modelyard.operators.skew import deal_out, spread
 from modelyard.operators.tensors import half_precision_errors
 from modelyard.operators.vectors import (
     PROJECTION_WIDTHS,
@@ -16,18 +15,24 @@ from modelyard.operators.vectors import (
     pairwise_distances,
     random_project,
 )
-from modelyard.plans.inputs import UTTERANCE_TOKENS, VECTOR_WIDTH, finite_vectors
+from modelyard.plans.inputs import UTTERANCE_TOKENS, VECTOR_WIDTH, corpus_pairs, finite_vectors
 from modelyard.sources.corpus import read_split_json, synthetic_corpus, write_embeddings
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import Inputs, read_table, spread, table_path
+from modelyard.sources.tables import Inputs, read_table, table_path
 from modelyard.workspace import materialize
 
 
 def _embed_utterances(spark: SparkSession, data: Inputs, utterances: DataFrame) -> DataFrame:
     encoder = load_text_encoder(spark, data)
     return embed_texts(
-        utterances, "intent", encoder, UTTERANCE_TOKENS, "emb", normalize=True, widths=PROJECTION_WIDTHS
+        utterances,
+        "intent",
+        encoder,
+        UTTERANCE_TOKENS,
+        "emb",
+        normalize=True,
+        widths=PROJECTION_WIDTHS,
     )
 
 
@@ -44,15 +49,17 @@ def embed_intent_corpus(
         "corpus": json_files or table_path(data, "intent_files"),
         "model": table_path(data, "model_registry"),
     }
-    label = outputs.label(sources, *sources)
+    stored, label = outputs.table("embeddings"), outputs.label(sources, *sources)
+    if stored.holds(label):
+        return stored.read()
+
     if json_files:
-        corpus = parse_splits(read_split_json(spark, json_files))
+        files = read_split_json(spark, json_files)
     else:
-        corpus = parse_splits(spread(read_table(spark, data, "intent_files")))
-    outputs.quarantine(corpus.rejected, "corpus", label)
-
+        files = read_table(spark, data, "intent_files")
+    pairs = corpus_pairs(files, outputs).drop("split_name", "entry_no")
     # Files differ widely in size, so their pairs are dealt out evenly before the costly part.
-    pairs = deal_out(corpus.pairs.drop("split_name", "entry_no"), "file_id", "row_no")
+    pairs = deal_out(pairs, "file_id", "row_no")
     embedded = _embed_utterances(spark, data, pairs)
     return write_embeddings(embedded, outputs.folder("embeddings"), label)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import is_finite_vector
 from modelyard.operators.checkpoints import (
@@ -14,11 +15,12 @@ from modelyard.operators.datasets import to_examples, train_test_split
 from modelyard.operators.ensembles import N_MEMBERS, best_blend, member_error_moments, mix_mcrmse
 from modelyard.operators.inference import text_states
 from modelyard.operators.metrics import batched_smooth_l1, mcrmse
+from modelyard.operators.skew import spread
 from modelyard.operators.vectors import average_vectors
 from modelyard.plans.inputs import ESSAY_TOKENS, HEAD_PARAMS, STATE_WIDTH, graded_essays
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import MEASURES, Inputs, read_table, spread
+from modelyard.sources.tables import MEASURES, Inputs, read_table
 
 _WIDTH = len(MEASURES)
 _EPOCH = ("run_id", "epoch")
@@ -88,14 +90,34 @@ def average_checkpoint_weights(
     return Outputs(spark, out, "average_checkpoint_weights").table("models").replace(models).read()
 
 
-def evaluate_saved_checkpoints(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Score every run's saved checkpoints on one common hold-out, so that runs compare fairly."""
+def _score_on_hold_out(spark: SparkSession, data: Inputs, heads: DataFrame) -> DataFrame:
     essays = graded_essays(read_table(spark, data, "essays"))
     held_out = train_test_split(to_examples(essays, "essay_id", "full_text", MEASURES), ["id"]).test
     encoder = load_text_encoder(spark, data).from_layers()
     examples = text_states(spread(held_out), "text", encoder, ESSAY_TOKENS)
+    return score_linear_heads(heads, examples, STATE_WIDTH, _WIDTH)
+
+
+def evaluate_saved_checkpoints(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Score every run's saved checkpoints on one common hold-out, so that runs compare fairly."""
     heads = read_table(spark, data, "train_runs").selectExpr(
         "run_id", f"inline({usable_checkpoints('checkpoints', HEAD_PARAMS)})"
     )
-    scored = score_linear_heads(heads, examples, STATE_WIDTH, _WIDTH)
+    scored = _score_on_hold_out(spark, data, heads)
     return scored.selectExpr("run_id", "epoch", "n_rows AS n_essays", "mcrmse")
+
+
+def weight_averaging_gain(spark: SparkSession, data: Inputs, *, n_last: int = 3) -> DataFrame:
+    """Show whether a run's averaged weights score better on the hold-out than its last ones."""
+    runs = read_table(spark, data, "train_runs")
+    last = average_last_checkpoints(runs, HEAD_PARAMS, 1).selectExpr("*", "true AS is_last")
+    averaged = average_last_checkpoints(runs, HEAD_PARAMS, n_last).selectExpr("*", "false")
+    return (
+        _score_on_hold_out(spark, data, last.union(averaged))
+        .groupBy("run_id")
+        .agg(
+            F.expr("max(size(epochs)) AS n_epochs"),
+            F.expr("max(IF(is_last, mcrmse, NULL)) AS last_mcrmse"),
+            F.expr("max(IF(is_last, NULL, mcrmse)) AS averaged_mcrmse"),
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import all_finite, argmax, has_null
 from modelyard.operators.datasets import unbatch
 from modelyard.operators.inference import check_image_export, check_text_export, onnx_predict
+from modelyard.operators.skew import spread
 from modelyard.operators.tensors import (
     TensorSpec,
     cast_tensor,
@@ -23,10 +24,12 @@ from modelyard.operators.video import clip_layout, extract_frames, probe_videos
 from modelyard.plans.inputs import REQUEST_TOKENS, STATE_WIDTH
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_image_classifier, load_registered, load_text_encoder
-from modelyard.sources.tables import Inputs, read_table, spread
+from modelyard.sources.tables import Inputs, read_table
 
 # The served models' declared tensors. The half-precision build takes 32-bit tokens.
-_TOKEN_SPEC = TensorSpec("INT64", (REQUEST_TOKENS,), max_batch=8, dtype_by_backend={"fp16": "INT32"})
+_TOKEN_SPEC = TensorSpec(
+    "INT64", (REQUEST_TOKENS,), max_batch=8, dtype_by_backend={"fp16": "INT32"}
+)
 SIGNATURES = {
     "INPUT_IDS": _TOKEN_SPEC,
     "ATTENTION_MASK": _TOKEN_SPEC,
@@ -44,7 +47,9 @@ def _tensors(spark: SparkSession, data: Inputs, names: Sequence[str]) -> DataFra
     return dumps.dropDuplicates([*_CALL, "tensor"])
 
 
-def _original_and_exported(spark: SparkSession, data: Inputs, names: Sequence[str]) -> list[DataFrame]:
+def _original_and_exported(
+    spark: SparkSession, data: Inputs, names: Sequence[str]
+) -> list[DataFrame]:
     dumps = read_table(spark, data, "tensor_dumps").where(F.col("tensor").isin(*names))
     return [
         dumps.where(F.col("backend") == backend).dropDuplicates(["call_id", "tensor"])
@@ -61,14 +66,13 @@ def _items(spark: SparkSession, data: Inputs, **tensors: str) -> DataFrame:
     is_named = {column: f"tensor = '{name}'" for column, name in tensors.items()}
     well_formed = " OR ".join(f"({is_named[c]} AND {specs[c].can_unbatch()})" for c in tensors)
     values = [f"any_value({specs[c].values}) FILTER (WHERE {is_named[c]}) AS {c}" for c in tensors]
-    counts = [f"size({column}) DIV {spec.item_size}" for column, spec in specs.items()]
-    complete = [f"{c} IS NOT NULL AND {n} = {counts[0]}" for c, n in zip(tensors, counts, strict=True)]
+    counts = [f"array_size({column}) DIV {spec.item_size}" for column, spec in specs.items()]
     calls = (
         read_table(spark, data, "tensor_dumps")
         .where(well_formed)
         .groupBy(*_CALL)
         .agg(*map(F.expr, values))
-        .where(" AND ".join(complete))
+        .where(" AND ".join(f"{count} = {counts[0]}" for count in counts))
     )
     return unbatch(calls, _CALL, f"int({counts[0]})", {c: s.item_size for c, s in specs.items()})
 
@@ -78,8 +82,12 @@ def verify_text_model_export(
 ) -> DataFrame:
     """Run the text encoder's exported file and its layers on every utterance, and compare them."""
     texts = read_table(spark, data, "intent_vectors").select("vec_id", "intent").dropna()
-    checks = check_text_export(spread(texts), "intent", load_text_encoder(spark, data), REQUEST_TOKENS)
-    return Outputs(spark, out, "verify_text_model_export").verdict(checks.drop("intent"), "is_close")
+    checks = check_text_export(
+        spread(texts), "intent", load_text_encoder(spark, data), REQUEST_TOKENS
+    )
+    return Outputs(spark, out, "verify_text_model_export").verdict(
+        checks.drop("intent"), "is_close"
+    )
 
 
 def verify_image_model_export(
@@ -107,7 +115,9 @@ def cast_token_tensors(spark: SparkSession, data: Inputs) -> DataFrame:
     status = f"""CASE WHEN ints IS NULL OR {has_null("ints")} THEN 'missing'
         WHEN {has_null("ints32")} THEN 'overflow' ELSE 'ok' END AS status"""
     judged = cast_tensor(wide, "ints", "int32", "ints32").selectExpr("*", status)
-    return judged.selectExpr(*_CALL, "tensor", "status", "IF(status = 'ok', ints32, NULL) AS ints32")
+    return judged.selectExpr(
+        *_CALL, "tensor", "status", "IF(status = 'ok', ints32, NULL) AS ints32"
+    )
 
 
 def unbatch_model_outputs(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -174,7 +184,9 @@ def top_class_agreement(spark: SparkSession, data: Inputs) -> DataFrame:
     """Measure how often each build of the image model picks the same class as the original."""
     images = _items(spark, data, logits="CLASS_PROBS").where(all_finite("logits"))
     picks = images.selectExpr(*_CALL, "item_no", f"{argmax('logits')} AS class")
-    original = picks.where("backend = 'original'").selectExpr("call_id", "item_no", "class AS wanted")
+    original = picks.where("backend = 'original'").selectExpr(
+        "call_id", "item_no", "class AS wanted"
+    )
     return (
         picks.where("backend != 'original'")
         .join(original, ["call_id", "item_no"])

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import is_finite_vector, vector_problem
+from modelyard.operators.corpus import parse_splits
 from modelyard.operators.datasets import Split, score_problem, train_test_split
 from modelyard.operators.requests import decode_texts
+from modelyard.operators.skew import spread
 from modelyard.sources.outputs import Outputs
-from modelyard.sources.tables import MEASURES, Inputs, read_table, spread
+from modelyard.sources.tables import MEASURES, Inputs, read_table
+from modelyard.workspace import materialize
 
 VECTOR_WIDTH = 128
 STATE_WIDTH = 32
@@ -59,6 +62,14 @@ def graded_essays(essays: DataFrame, outputs: Outputs | None = None) -> DataFram
     return essays.where(f"{problem} IS NULL")
 
 
+def corpus_pairs(files: DataFrame, outputs: Outputs) -> DataFrame:
+    """The proper pairs of the corpus files. One parse yields these and the quarantined rest."""
+    entries = materialize(parse_splits(spread(files)))
+    rejected = entries.where("problem IS NOT NULL").drop("row_no", "intent", "target")
+    outputs.quarantine(rejected, "corpus")
+    return entries.where("problem IS NULL").drop("path", "problem")
+
+
 def requests_to(requests: DataFrame, endpoint: str, payload: str) -> DataFrame:
     """``request_id`` and the ``payload`` column of one endpoint's requests, repeats included."""
     return requests.where(F.col("endpoint") == endpoint).select("request_id", payload)
@@ -67,7 +78,7 @@ def requests_to(requests: DataFrame, endpoint: str, payload: str) -> DataFrame:
 def texts_to_embed(spark: SparkSession, data: Inputs, outputs: Outputs) -> DataFrame:
     """``request_id, n_texts, text_no, text`` of the accepted ``embed`` requests, each once."""
     requests = requests_to(read_table(spark, data, "serving_requests"), "embed", "texts")
-    decoded = decode_texts(requests.distinct())
+    decoded = materialize(decode_texts(requests.distinct()))
     outputs.quarantine(decoded.where("error IS NOT NULL").select("request_id", "error"), "requests")
     return decoded.selectExpr(
         "request_id", "size(texts) AS n_texts", "posexplode(texts) AS (text_no, text)"

@@ -68,7 +68,9 @@ def epoch_metrics(spark: SparkSession, data: Inputs) -> DataFrame:
 def running_mean_loss(spark: SparkSession, data: Inputs) -> DataFrame:
     """Give the mean training loss so far at every step, starting anew in each epoch."""
     steps = logs.running_mean(_log(spark, data, "train_loss"))
-    return steps.selectExpr("run_id", "step", "epoch", "value AS loss", "running_mean AS running_loss")
+    return steps.selectExpr(
+        "run_id", "step", "epoch", "value AS loss", "running_mean AS running_loss"
+    )
 
 
 def best_so_far_epochs(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -121,7 +123,9 @@ def learning_rate_audit(spark: SparkSession, data: Inputs) -> DataFrame:
     return logs.audit_learning_rates(_log(spark, data, "lr"), read_table(spark, data, "train_runs"))
 
 
-def gradient_norm_profile(spark: SparkSession, data: Inputs, *, clip_norm: float = 1.0) -> DataFrame:
+def gradient_norm_profile(
+    spark: SparkSession, data: Inputs, *, clip_norm: float = 1.0
+) -> DataFrame:
     """Show each run's typical and extreme gradient norms, and how often clipping took effect."""
     norms = _log(spark, data, "grad_norm").where(is_finite("value"))
     profile = norms.groupBy("run_id").agg(
@@ -153,22 +157,32 @@ def diverged_runs(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def stream_latest_metrics(
-    spark: SparkSession, data: Inputs, *, files_per_batch: int | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep a live table of every run's latest value for each metric."""
     outputs = Outputs(spark, out, "stream_latest_metrics")
     latest = outputs.keyed_table("latest", ["run_id", "metric"])
     log = stream_table(spark, data, "metric_logs", files_per_batch)
-    track_latest_metrics(log, latest, outputs.folder("checkpoint")).awaitTermination()
+    track_latest_metrics(log, latest, outputs.folder("checkpoint"), interval).awaitTermination()
     return latest.read()
 
 
 def stream_best_checkpoint(
-    spark: SparkSession, data: Inputs, *, files_per_batch: int | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep each run's best epoch current while losses arrive late, twice or revised."""
     outputs = Outputs(spark, out, "stream_best_checkpoint")
     best, checkpoint = outputs.keyed_table("best", ["run_id"]), outputs.folder("checkpoint")
     log = stream_table(spark, data, "metric_logs", files_per_batch)
-    track_best_epochs(log, outputs.folder("steps"), best, checkpoint).awaitTermination()
+    track_best_epochs(log, outputs.folder("steps"), best, checkpoint, interval).awaitTermination()
     return best.read().where("n_epochs > 0")

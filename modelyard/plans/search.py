@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import to_matrix, unit_rows
-from modelyard.operators.corpus import parse_splits
 from modelyard.operators.datasets import train_test_split
 from modelyard.operators.inference import embed_texts
-from modelyard.operators.skew import deal_out, lookup
 from modelyard.operators.metrics import accuracy, accuracy_by_class
 from modelyard.operators.search import (
     IvfIndex,
@@ -23,12 +21,14 @@ from modelyard.operators.search import (
     projected_knn,
 )
 from modelyard.operators.search.kmeans import max_lists
+from modelyard.operators.skew import deal_out, lookup
 from modelyard.operators.vectors import mean_directions
 from modelyard.plans.embeddings import embed_intent_corpus
 from modelyard.plans.inputs import (
     REQUEST_TOKENS,
     VECTOR_COLUMNS,
     VECTOR_WIDTH,
+    corpus_pairs,
     search_vectors,
     texts_to_embed,
     vector_hold_out,
@@ -36,7 +36,7 @@ from modelyard.plans.inputs import (
 from modelyard.sources.index_store import IndexStore
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import Inputs, read_table, small_table, spread, stream_table
+from modelyard.sources.tables import Inputs, read_table, small_table, stream_table
 from modelyard.streaming.vectors import append_to_index, classify_arrivals
 from modelyard.workspace import materialize
 
@@ -114,6 +114,29 @@ def ivf_search_one_probe(spark: SparkSession, data: Inputs, *, n_lists: int = 64
     return answered.unionByName(filed, allowMissingColumns=True)
 
 
+def search_stored_index(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    k: int = 10,
+    n_probe: int = 4,
+    index_path: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Look every vector up in a stored index, which is first built from them if none is given.
+
+    ``index_path`` is the ``index`` folder of ``ivf_build_index`` or ``stream_index_append``.
+    """
+    if index_path is None:
+        outputs = Outputs(spark, out, "search_stored_index")
+        ivf_build_index(spark, data, out=outputs.path)
+        index_path = outputs.folder("index")
+    store = IndexStore(spark, index_path)
+    index = IvfIndex.of_members(store.centroids(), store.members().read())
+    found = index.search(search_vectors(spark, data).drop("target"), k, n_probe, min_candidates=k)
+    return _neighbor_list(found, "query_id")
+
+
 def embed_and_classify_corpus(
     spark: SparkSession, data: Inputs, *, out: str | None = None
 ) -> DataFrame:
@@ -127,7 +150,9 @@ def embed_and_classify_corpus(
     )
     split = train_test_split(stored, ["id"])
     neighbors = knn_join(split.test, split.train.drop("file_id", "row_no"), 1)
-    answers = nn_classify(neighbors, "target").select("file_id", "row_no", "target", "predicted", "score")
+    answers = nn_classify(neighbors, "target").select(
+        "file_id", "row_no", "target", "predicted", "score"
+    )
     answers = outputs.table("predictions").replace(answers).read()
     outputs.report(**accuracy(answers, "predicted", "target").first().asDict())
     return answers
@@ -139,8 +164,7 @@ def classify_request_intents(
     """Give each served text the most similar utterance of the corpus, and that one's class."""
     outputs = Outputs(spark, out, "classify_request_intents")
     encoder = load_text_encoder(spark, data)
-    corpus = parse_splits(spread(read_table(spark, data, "intent_files")))
-    outputs.quarantine(corpus.rejected, "corpus")
+    pairs = corpus_pairs(read_table(spark, data, "intent_files"), outputs)
 
     def embedded(distinct_texts: DataFrame) -> DataFrame:
         dealt = deal_out(distinct_texts, "id")
@@ -148,7 +172,7 @@ def classify_request_intents(
 
     # Both sides repeat texts a lot, so each distinct text is embedded and searched once.
     texts = texts_to_embed(spark, data, outputs).withColumnRenamed("text", "id")
-    utterances = corpus.pairs.groupBy(F.expr("intent AS id")).agg(F.expr("min(target) AS target"))
+    utterances = pairs.groupBy(F.expr("intent AS id")).agg(F.expr("min(target) AS target"))
     nearest = knn_join(embedded(texts.select("id").distinct()), embedded(utterances), 1)
     return lookup(texts, nearest, ["id"]).selectExpr(
         "request_id", "text_no", "neighbor_id AS intent", "neighbor_target AS target", "score"
@@ -160,7 +184,12 @@ def _vector_stream(spark: SparkSession, data: Inputs, files_per_batch: int | Non
 
 
 def stream_index_append(
-    spark: SparkSession, data: Inputs, *, files_per_batch: int | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Add arriving vectors to the index stored at ``out``, without retraining its centroids.
 
@@ -170,21 +199,27 @@ def stream_index_append(
     index = IndexStore(spark, outputs.folder("index"))
     if not index.exists():
         labelled = search_vectors(spark, data).where("target IS NOT NULL")
-        means = mean_directions(labelled, ["target"], "vector", VECTOR_WIDTH)
-        limit = max_lists(VECTOR_WIDTH)
-        means = means.where("exists(mean, x -> x != 0)").orderBy("target").limit(limit + 1).toArrow()
+        classes = mean_directions(labelled, ["target"], "vector", VECTOR_WIDTH)
+        classes, limit = classes.where("exists(mean, x -> x != 0)"), max_lists(VECTOR_WIDTH)
+        means = classes.orderBy("target").limit(limit + 1).toArrow()
         if len(means) > limit:
             raise ValueError(f"over {limit} classes: build the index with ivf_build_index first")
         index.rebuild(unit_rows(to_matrix(means["mean"])))
 
     arriving = _vector_stream(spark, data, files_per_batch)
     quarantine, checkpoint = outputs.table("quarantine/arrivals"), outputs.folder("checkpoint")
-    append_to_index(arriving, VECTOR_WIDTH, index, quarantine, checkpoint).awaitTermination()
+    query = append_to_index(arriving, VECTOR_WIDTH, index, quarantine, checkpoint, interval)
+    query.awaitTermination()
     return index.members().read().selectExpr("id AS vec_id", "list_id", "centroid_cosine")
 
 
 def stream_nn_classify(
-    spark: SparkSession, data: Inputs, *, files_per_batch: int | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Label arriving vectors with the class of their exact nearest neighbour in a stored base.
 
@@ -194,6 +229,8 @@ def stream_nn_classify(
     base, answers = outputs.table("base"), outputs.table("answers")
     if not base.exists():
         base.replace(vector_hold_out(spark, data).train)
-    arriving, checkpoint = _vector_stream(spark, data, files_per_batch), outputs.folder("checkpoint")
-    classify_arrivals(arriving, VECTOR_WIDTH, base.read(), answers, checkpoint).awaitTermination()
+    arriving = _vector_stream(spark, data, files_per_batch)
+    checkpoint = outputs.folder("checkpoint")
+    query = classify_arrivals(arriving, VECTOR_WIDTH, base.read(), answers, checkpoint, interval)
+    query.awaitTermination()
     return answers.read().withColumnRenamed("id", "vec_id")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.models.examples import SumModel
 from modelyard.operators.inference import embed_texts, onnx_predict, predict, text_states, tokenize
-from modelyard.operators.skew import deal_out
 from modelyard.operators.requests import answer_records, decode_texts, parse_records
+from modelyard.operators.skew import deal_out, spread
 from modelyard.operators.vectors import pairwise_distances
 from modelyard.plans.inputs import ESSAY_TOKENS, REQUEST_TOKENS, requests_to, texts_to_embed
 from modelyard.sources.csv_files import NUMBERS_CSV
@@ -21,7 +21,7 @@ from modelyard.sources.registry import (
     load_user_model,
     save_user_model,
 )
-from modelyard.sources.tables import MEASURES, Inputs, read_table, spread, stream_table
+from modelyard.sources.tables import MEASURES, Inputs, read_table, stream_table
 from modelyard.streaming.serving import count_requests, score_stream
 
 RECORD_FIELDS = {"a": "bigint", "b": "bigint"}
@@ -36,11 +36,14 @@ def _user_model(outputs: Outputs, model_path: str | None) -> UserModel:
 
 
 def _serve(
-    outputs: Outputs, requests: DataFrame, respond: Callable[[DataFrame], DataFrame]
+    outputs: Outputs,
+    requests: DataFrame,
+    respond: Callable[[DataFrame], DataFrame],
+    interval: str | None,
 ) -> DataFrame:
     """Answer the requests that have arrived since the last call, and return all responses."""
     sink = outputs.folder("responses")
-    score_stream(requests, respond, sink, outputs.folder("checkpoint")).awaitTermination()
+    score_stream(requests, respond, sink, outputs.folder("checkpoint"), interval).awaitTermination()
     return outputs.spark.read.schema(respond(requests).schema).parquet(sink)
 
 
@@ -76,7 +79,12 @@ def score_table_with_model(
 
 
 def serve_embedding_requests(
-    spark: SparkSession, data: Inputs, *, files_per_batch: int | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Answer the stream of ``embed`` requests, and list the embedding of each accepted text.
 
@@ -85,17 +93,24 @@ def serve_embedding_requests(
     encoder = load_text_encoder(spark, data)
 
     def respond(requests: DataFrame) -> DataFrame:
-        embedded = embed_texts(decode_texts(requests), "texts", encoder, REQUEST_TOKENS, "embeddings")
+        embedded = embed_texts(
+            decode_texts(requests), "texts", encoder, REQUEST_TOKENS, "embeddings"
+        )
         return embedded.selectExpr("request_id", _STATUS, "error", "embeddings")
 
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
     outputs = Outputs(spark, out, "serve_embedding_requests")
-    responses = _serve(outputs, requests_to(requests, "embed", "texts"), respond)
+    responses = _serve(outputs, requests_to(requests, "embed", "texts"), respond, interval)
     return responses.selectExpr("request_id", "posexplode(embeddings) AS (text_no, embedding)")
 
 
 def serve_tokenizer_requests(
-    spark: SparkSession, data: Inputs, *, files_per_batch: int | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Answer the stream of ``tokenize`` requests, and list the ids and mask of each accepted text.
 
@@ -109,7 +124,7 @@ def serve_tokenizer_requests(
 
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
     outputs = Outputs(spark, out, "serve_tokenizer_requests")
-    responses = _serve(outputs, requests_to(requests, "tokenize", "texts"), respond)
+    responses = _serve(outputs, requests_to(requests, "tokenize", "texts"), respond, interval)
     texts = "posexplode(arrays_zip(input_ids, attention_mask)) AS (text_no, tokens)"
     return responses.selectExpr("request_id", texts).select("request_id", "text_no", "tokens.*")
 
@@ -120,6 +135,7 @@ def serve_record_requests(
     *,
     model_path: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Score the stream of JSON record requests with a saved user model, one response each."""
@@ -130,7 +146,7 @@ def serve_record_requests(
         return answer_records(requests, model, RECORD_FIELDS, "bigint")
 
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
-    return _serve(outputs, requests_to(requests, "invocations", "body"), respond)
+    return _serve(outputs, requests_to(requests, "invocations", "body"), respond, interval)
 
 
 def parse_record_requests(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -151,11 +167,16 @@ def request_distance_matrices(
 
 
 def stream_request_counts(
-    spark: SparkSession, data: Inputs, *, files_per_batch: int | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep the hourly load on each endpoint current, revising an hour when late requests come."""
     outputs = Outputs(spark, out, "stream_request_counts")
     hours = outputs.keyed_table("hours", ["endpoint", "hour_start"])
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
-    count_requests(requests, hours, outputs.folder("checkpoint")).awaitTermination()
+    count_requests(requests, hours, outputs.folder("checkpoint"), interval).awaitTermination()
     return hours.read()

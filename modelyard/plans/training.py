@@ -12,19 +12,12 @@ from modelyard.models.text import TextEncoder
 from modelyard.operators.datasets import Split, to_examples, train_test_split
 from modelyard.operators.inference import text_states, tokenize
 from modelyard.operators.metrics import accuracy
+from modelyard.operators.skew import spread
 from modelyard.plans.inputs import ESSAY_TOKENS, VECTOR_WIDTH, graded_essays, vector_hold_out
 from modelyard.sources.csv_files import read_scored_csv, write_scored_csv
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import (
-    MEASURES,
-    SCHEMAS,
-    Inputs,
-    read_table,
-    small_table,
-    spread,
-    table_path,
-)
+from modelyard.sources.tables import MEASURES, SCHEMAS, Inputs, read_table, small_table, table_path
 from modelyard.training.classifier import classify, fit_classifier
 from modelyard.training.config import TrainConfig
 from modelyard.training.full_batch import fit_full_batch
@@ -58,10 +51,10 @@ class _EssayTraining:
 
     def from_csv(self) -> DataFrame:
         """The given CSV files, or else an export of the table that stays with the run."""
-        folder = self.essays_csv or write_scored_csv(
-            read_table(self.spark, self.data, "essays"), self.outputs.folder("essays_csv")
-        )
-        return read_scored_csv(self.spark, folder, SCHEMAS["essays"])
+        if self.essays_csv:
+            return spread(read_scored_csv(self.spark, self.essays_csv, SCHEMAS["essays"]))
+        essays = read_table(self.spark, self.data, "essays")
+        return write_scored_csv(essays, self.outputs.folder("essays_csv"))
 
     def frozen_examples(self, essays: DataFrame) -> Split:
         """The encoder does not change, so each text is encoded once for all epochs."""
@@ -116,7 +109,7 @@ def train_essay_scorer_keep_best(
     essays_csv: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Train the head and list each epoch's weights and losses, saving the model at each new best."""
+    """Train the head, saving it at each new best, and list each epoch's weights and losses."""
     job = _EssayTraining(Outputs(spark, out, "train_essay_scorer_keep_best"), data, essays_csv)
     run = job.run(config)
     history = fit(job.frozen_examples(job.from_csv()), job.head, run)

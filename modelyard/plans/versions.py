@@ -12,6 +12,7 @@ from modelyard.operators.skew import lookup
 from modelyard.operators.versions import (
     HISTORY_KEY,
     IS_INTACT,
+    diff_manifests,
     diff_versions,
     file_manifest,
     history_updates,
@@ -19,8 +20,10 @@ from modelyard.operators.versions import (
     reconcile_objects,
     verify_objects,
 )
-from modelyard.sources.object_store import WorkingStore, read_folder
+from modelyard.sources.folders import read_folder
+from modelyard.sources.object_store import WorkingStore
 from modelyard.sources.outputs import Outputs
+from modelyard.sources.stored import GroupedTable
 from modelyard.sources.tables import Inputs, read_table
 from modelyard.workspace import materialize
 
@@ -54,25 +57,29 @@ def track_dataset_versions(
     outputs = Outputs(spark, out, "track_dataset_versions")
     if folder is None:
         files = read_table(spark, data, "dataset_files").select(*_FILE, "content")
+        label = outputs.label(data, "dataset_files", "store_objects")
     else:
-        files = read_folder(spark, folder, dataset, version_no)
+        version = {"dataset": F.lit(dataset), "version_no": F.lit(version_no)}
+        files, label = read_folder(spark, folder).withColumns(version), ""
 
     # Contents go in first, so that a manifest never names an object that is not there.
     cache = _store(outputs, data, "cache")
     contents = files.selectExpr("md5(content) AS object_hash", "content")
-    cache.add(contents.dropDuplicates(["object_hash"]).join(cache.copies(), "object_hash", "left_anti"))
+    contents = contents.dropDuplicates(["object_hash"])
+    cache.add(contents.join(cache.copies(), "object_hash", "left_anti"))
 
     listed = cache.listed.selectExpr("object_hash", "true AS was_cached").distinct()
     tracked = lookup(file_manifest(files), listed, ["object_hash"], "left").selectExpr(
         *_FILE, "size_bytes", "object_hash", "was_cached IS NOT NULL AS was_cached"
     )
-    return outputs.keyed_table("manifests", _FILE).upsert(tracked).read()
+    manifests = GroupedTable(spark, outputs.folder("manifests"), ["dataset", "version_no"])
+    return manifests.append(tracked, label).read()
 
 
 def push_dataset_objects(
     spark: SparkSession, data: Inputs, *, remote: str = "remote", out: str | None = None
 ) -> DataFrame:
-    """Send a remote the objects that current versions need and it lacks, if the cache's are sound."""
+    """Send a remote the intact cached objects that current versions need and that it lacks."""
     outputs = Outputs(spark, out, "push_dataset_objects")
     cache, target = _store(outputs, data, "cache"), _store(outputs, data, remote)
     sendable = cache.copies().where(IS_INTACT)
@@ -125,7 +132,9 @@ def pull_and_checkout_datasets(
     return workspace
 
 
-def collect_cache_garbage(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
+def collect_cache_garbage(
+    spark: SparkSession, data: Inputs, *, out: str | None = None
+) -> DataFrame:
     """Write a new cache of only the objects that current versions use, and say what that drops.
 
     ``used_by_older`` marks the objects without which an earlier version cannot be restored.
@@ -163,6 +172,19 @@ def diff_dataset_versions(spark: SparkSession, data: Inputs) -> DataFrame:
     return diff_versions(_manifests(spark, data)).where("previous_no IS NOT NULL")
 
 
+def dataset_net_changes(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Show what differs between each dataset's first version and its current one."""
+    manifests = _manifests(spark, data)
+    ends = manifests.groupBy("dataset").agg(
+        F.expr("min(version_no) AS first_no"), F.expr("max(version_no) AS current_no")
+    )
+    marked = materialize(
+        lookup(manifests, ends, ["dataset"]).where("version_no IN (first_no, current_no)")
+    )
+    first, current = marked.where("version_no = first_no"), marked.where("version_no = current_no")
+    return diff_manifests(first, current, ["dataset", "path"]).where("status != 'unchanged'")
+
+
 def commit_manifest_history(
     spark: SparkSession, data: Inputs, *, out: str | None = None
 ) -> DataFrame:
@@ -177,7 +199,7 @@ def commit_manifest_history(
     if not history.exists():
         history.upsert(history_updates(manifests.where("NOT is_current")))
         manifests = manifests.where("is_current")
-    return history.upsert(history_updates(manifests, materialize(history.read()))).read()
+    return history.upsert(history_updates(manifests, history.read())).read()
 
 
 def reconcile_store_objects(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -68,6 +68,20 @@ JOIN (SELECT dataset, place + 1 AS place, version_no AS previous_no FROM version
     USING (dataset, place)
 """
 
+DATASET_NET_CHANGES = f"""
+WITH {_TABLES},
+ends AS (
+    SELECT dataset, path, first(object_hash) FILTER (place = 1) AS old_hash,
+        first(object_hash) FILTER (is_current) AS new_hash
+    FROM files GROUP BY ALL)
+SELECT dataset, path,
+    CASE WHEN old_hash IS NULL THEN 'added' WHEN new_hash IS NULL THEN 'removed'
+        ELSE 'modified' END AS status,
+    old_hash, new_hash
+FROM ends
+WHERE old_hash IS DISTINCT FROM new_hash
+"""
+
 COMMIT_MANIFEST_HISTORY = f"""
 WITH {_TABLES},
 islands AS (

@@ -15,26 +15,25 @@ NUMBERS_CSV = FileFormat("csv", _DIALECT | _STRICT, _DIALECT)
 
 TEXT_CSV = FileFormat(
     "csv",
-    # A fixed record separator keeps the parser from rewriting the line ends inside a field.
+    # A stated record separator keeps the parser from rewriting the line ends inside a field.
     _DIALECT | _KEEP_SPACES | _STRICT | {"multiLine": "true", "lineSep": "\n"},
     _DIALECT | _KEEP_SPACES | {"quoteAll": "true", "maxRecordsPerFile": "50000"},
 )
 """Fields may span lines. Such a file is read by one task, so the writer keeps files short."""
 
 
-def read_scored_csv(
-    spark: SparkSession, path: str, schema: str, line_end: str = "\n"
-) -> DataFrame:
+def read_scored_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Load CSV files of multi-line texts and scores; a wrong header or record is an error.
 
-    ``line_end`` is what separates records in the files. An empty text comes back as null.
+    Records end with LF or CRLF, as the first header does. An empty text comes back as null.
     """
-    options = {**TEXT_CSV.read_options, "lineSep": line_end}
-    return spark.read.options(**options).csv(path, schema=schema)
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return spark.read.options(**TEXT_CSV.read_options).csv(path, schema=schema, lineSep=line_end)
 
 
-def write_scored_csv(df: DataFrame, path: str, min_files: int = 4) -> str:
-    """Write at least ``min_files`` CSV files under ``path`` and return the folder they are in."""
+def write_scored_csv(df: DataFrame, path: str, min_files: int = 4) -> DataFrame:
+    """Store ``df`` as at least ``min_files`` CSV files, and return the rows as read from them."""
     if len(df.inputFiles()) < min_files:
         df = df.repartition(max(min_files, df.sparkSession.sparkContext.defaultParallelism))
-    return StoredTable(df.sparkSession, path, file_format=TEXT_CSV).replace(df).live()[0].path
+    return StoredTable(df.sparkSession, path, file_format=TEXT_CSV).replace(df).read()

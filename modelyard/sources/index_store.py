@@ -23,7 +23,7 @@ class IndexStore:
         self.spark = spark
         self.path = path
         self.centroid_table = StoredTable(spark, f"{path}/centroids")
-        self._member_schema = f"id {id_type}, list_id int, centroid_cosine double, vector array<float>"
+        self._schema = f"id {id_type}, list_id int, centroid_cosine double, vector array<float>"
 
     def exists(self) -> bool:
         return self.centroid_table.exists()
@@ -45,4 +45,4 @@ class IndexStore:
 
     def _members(self, build: str) -> StoredTable:
         path = f"{self.path}/members/{build}"
-        return StoredTable(self.spark, path, schema=self._member_schema, cluster_by="list_id")
+        return StoredTable(self.spark, path, schema=self._schema, cluster_by="list_id")

@@ -1,31 +1,15 @@
-"""Folders of files, and working copies of content-addressed stores."""
+"""Working copies of content-addressed stores."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.sources.files import Files
 from modelyard.sources.stored import StoredTable
 
 _OBJECT = ("object_hash", "content")
 
 
-def read_folder(spark: SparkSession, folder: str, dataset: str, version_no: int) -> DataFrame:
-    """The files under ``folder`` as one dataset version, with paths relative to the folder.
-
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
-    root = Files(spark).qualify(folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(
-        F.lit(dataset).alias("dataset"),
-        F.lit(version_no).alias("version_no"),
-        F.expr(f"substr(path, {len(root) + 2}) AS path"),
-        "content",
-    )
-
-
 class WorkingStore:
     """A store that can be added to without touching, or copying, its listing.
 

@@ -37,11 +37,11 @@ class Outputs:
     def keyed_table(self, name: str, key: Sequence[str], **layout) -> KeyedTable:
         return KeyedTable(self.spark, self.folder(name), key, **layout)
 
-    def quarantine(self, rejected: DataFrame, name: str = "rows", label: str = "") -> None:
+    def quarantine(self, rejected: DataFrame, name: str) -> None:
         """Keep the input rows that the job cannot use, so that their owner can repair them."""
-        self.table(f"quarantine/{name}").replace(rejected, label)
+        self.table(f"quarantine/{name}").replace(rejected)
 
-    def quarantined(self, name: str = "rows") -> DataFrame:
+    def quarantined(self, name: str) -> DataFrame:
         return self.table(f"quarantine/{name}").read()
 
     def report(self, **facts) -> None:

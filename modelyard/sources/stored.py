@@ -108,7 +108,12 @@ class CommitFolder:
     def newest(self) -> Commit:
         return self._require_live()[-1]
 
+    def holds(self, label: str) -> bool:
+        """Whether the current content is just one commit with this label."""
+        return bool(label) and [commit.label for commit in self.live()] == [label]
+
     def has_label(self, label: str) -> bool:
+        """Whether any commit, live or not, has this label."""
         return bool(label) and any(commit.label == label for commit in self.commits())
 
     def _require_live(self) -> list[Commit]:
@@ -149,7 +154,7 @@ class StoredTable(CommitFolder):
         if self.cluster_by:
             # Rebalancing gathers each value's rows, yet splits a hot value over many tasks.
             df = df.hint("rebalance", self.cluster_by)
-        if not label or [commit.label for commit in self.live()] != [label]:
+        if not self.holds(label):
             self.commit(lambda folder: self._write(df, folder), is_full=True, label=label)
         return self
 
@@ -243,5 +248,20 @@ class KeyedTable(StoredTable):
         return rows.drop("_hash", "_age", "commit", "bucket")
 
 
+class GroupedTable(StoredTable):
+    """A table in which an append replaces the whole groups that it has rows for."""
+
+    def __init__(self, spark: SparkSession, path: str, group: Sequence[str], **layout):
+        super().__init__(spark, path, **layout)
+        self.group = list(group)
+
+    def _resolve(self, rows: DataFrame, n_commits: int) -> DataFrame:
+        current = rows
+        if n_commits > 1:
+            newest = rows.groupBy(*self.group).agg(F.max("commit").alias("commit"))
+            current = rows.join(newest, [*self.group, "commit"], "left_semi")
+        return super()._resolve(current.select(*rows.columns), n_commits)
+
+
 def _bucket(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")

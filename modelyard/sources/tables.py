@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.sources.files import Files, escape_glob
-from modelyard.workspace import materialize
 
 Inputs = str | Mapping[str, str]
 """A folder that holds ``<table>.parquet`` for each table, or a mapping from table to location."""
@@ -44,9 +43,6 @@ SCHEMAS = {
     "videos": "path string, content binary",
 }
 
-_SPLIT_BYTES = 128 << 20
-_MIN_TASK_BYTES = 512 << 10
-
 
 def table_path(data: Inputs, name: str) -> str:
     return str(data[name]) if isinstance(data, Mapping) else f"{data}/{name}.parquet"
@@ -72,23 +68,6 @@ def stream_table(
     return reader.parquet(path)
 
 
-def spread(scan: DataFrame, *, keep: bool = False) -> DataFrame:
-    """Deal a small scan out over the cores ahead of costly per-row work.
-
-    A few row groups are read by a few tasks, however many cores wait. ``keep`` stores the result
-    for a job that makes several passes. A scan that is large enough to occupy all cores is
-    returned as it is, so big tables are neither shuffled nor copied for this.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    files = scan._jdf.queryExecution().analyzed().collectLeaves().head()
-    n_bytes = int(str(files.stats().sizeInBytes()))
-    if n_bytes >= cores * _SPLIT_BYTES:
-        return scan
-    tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
-    rows = scan.repartition(tasks) if tasks > 1 else scan
-    return materialize(rows) if keep else rows
-
-
 def fingerprint(spark: SparkSession, data: Inputs, *names: str, settings: object = "") -> str:
     """A label that changes whenever the files of the named tables, or ``settings``, do."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")

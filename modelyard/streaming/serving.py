@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from modelyard.functions.arrow import map_batches
 from modelyard.sources.stored import KeyedTable
 from modelyard.streaming.sinks import start, upsert_stream
 
@@ -19,10 +22,17 @@ def first_deliveries(requests: DataFrame, horizon: str | None = None) -> DataFra
     lateness has a known limit, a ``horizon`` such as ``"3 days"`` bounds that state; a request
     that arrives later than the horizon is then dropped.
     """
+    # The state store has no map-side step, so a flood of one request would all go to one task.
+    requests = map_batches(requests, _without_repeats, requests.schema)
     if horizon is None:
         return requests.dropDuplicates(["request_id"])
     timed = requests.withColumn("_time", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("_time", horizon).dropDuplicates(["request_id", "_time"]).drop("_time")
+    timely = timed.withWatermark("_time", horizon)
+    return timely.dropDuplicates(["request_id", "_time"]).drop("_time")
+
+
+def _without_repeats(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [batch.take(np.unique(batch["request_id"], return_index=True)[1])]
 
 
 def score_stream(

@@ -26,7 +26,7 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call ``write(batch, label)`` for each micro-batch.
 
-    A batch that is replayed after a stop has the same label, so a labelled commit happens once.
+    A batch that is replayed after a stop has the same label, so a stateless query can skip it.
     The label includes the query's id, because a new checkpoint numbers its batches from 0 again.
     """
 
@@ -37,7 +37,7 @@ def for_each_batch(
     return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint, interval)
 
 
-def upsert_batch(table: KeyedTable, rows: DataFrame, label: str) -> None:
+def upsert_batch(table: KeyedTable, rows: DataFrame, label: str = "") -> None:
     """Upsert, and now and then fold the upserts together so that reading stays cheap."""
     table.upsert(rows, label)
     if len(table.live()) > MAX_LIVE_COMMITS:
@@ -49,8 +49,9 @@ def upsert_stream(
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation, writing only the groups that changed."""
 
-    def write(changed: DataFrame, label: str) -> None:
-        upsert_batch(table, changed, label)
+    def write(changed: DataFrame, _label: str) -> None:
+        # A replayed batch must run again to rebuild its state. Upserting it twice changes nothing.
+        upsert_batch(table, changed)
 
     table.declare(aggregated.schema)
     return for_each_batch(aggregated, write, checkpoint, interval, mode="update")

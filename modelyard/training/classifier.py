@@ -14,7 +14,9 @@ from modelyard.operators.vectors import l2_normalize, mean_directions
 from modelyard.workspace import materialize
 
 
-def fit_classifier(labelled: DataFrame, label: str, width: int, shrinkage: float = 0.1) -> DataFrame:
+def fit_classifier(
+    labelled: DataFrame, label: str, width: int, shrinkage: float = 0.1
+) -> DataFrame:
     """One row of ``class, weights, bias`` per label, from two aggregations over ``vector``.
 
     The classes share one covariance, pulled towards the identity by ``shrinkage`` so that it stays
@@ -50,5 +52,7 @@ def classify(rows: DataFrame, head: DataFrame) -> DataFrame:
     padded = outputs.selectExpr("id", f"array_append(params, {padding}) AS vector")
 
     others = [column for column in rows.columns if column != "vector"]
-    inputs = l2_normalize(rows, "vector").selectExpr(*others, "concat(unit, array(1F, 0F)) AS vector")
+    inputs = l2_normalize(rows, "vector").selectExpr(
+        *others, "concat(unit, array(1F, 0F)) AS vector"
+    )
     return knn_join(inputs, padded, 1).selectExpr(*others, "neighbor_id AS predicted")

@@ -79,7 +79,8 @@ def _measure(
     shape = (len(fits), n_params + 2 + scorer.n_targets)
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
-        held_out, training = batch.filter(batch["is_test"]), batch.filter(pc.invert(batch["is_test"]))
+        held_out = batch.filter(batch["is_test"])
+        training = batch.filter(pc.invert(batch["is_test"]))
         sums = np.zeros(shape)
         for row, params in zip(sums, all_params, strict=True):
             if training.num_rows:

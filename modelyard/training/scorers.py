@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelyard.functions.arrow import batch_udf, list_lengths, to_matrix, to_struct
+from modelyard.functions.arrow import batch_udf, list_lengths, to_matrix, to_struct, with_fields
 from modelyard.models.layers import Linear
 from modelyard.models.text import mean_token_vectors
 
@@ -82,8 +82,7 @@ class LinearScorer:
             return to_struct(state=state, scores=scores)
 
         scored = batch_udf(score, "struct<state: array<double>, scores: array<double>>")
-        others = [column for column in examples.columns if column != "state"]
-        return examples.withColumn("_scored", scored(self.input_column)).select(*others, "_scored.*")
+        return with_fields(examples, scored(self.input_column))
 
 
 class EncoderScorer(LinearScorer):

@@ -74,8 +74,9 @@ def _intent_files() -> list[tuple]:
         '[{"train": [["ok", "c"]]}]',
         "{'train': [['single', 'quotes']]}",
         '{"train": [["cut", "off"], ["he',
-        ' \n{"t": [null, [], ["one"], [1, "c"], ["n", 2], [true, "c"], ["a", null], "ab", 7, {"a": "b"},'
-        ' [["x"], "c"], ["a", "b", "c"], "[\\"x\\", \\"y\\"]", ["kept", "c"], ["kept", "c"]]}\t ',
+        ' \n{"t": [null, [], ["one"], [1, "c"], ["n", 2], [true, "c"], ["a", null],'
+        ' "ab", 7, {"a": "b"}, [["x"], "c"], ["a", "b", "c"],'
+        ' "[\\"x\\", \\"y\\"]", ["kept", "c"], ["kept", "c"]]}\t ',
         json.dumps({"odd": [[text, "odd"] for text in TEXTS]}),
         json.dumps({"odd": [[text, "other"] for text in TEXTS]}, ensure_ascii=False),
     ]
@@ -146,7 +147,10 @@ def _serving_requests() -> list[tuple]:
         [],
         [b""],
         [b"ok", None],
-        *([b"ok", bad] for bad in (b"\xff", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xd0")),
+        *(
+            [b"ok", bad]
+            for bad in (b"\xff", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xd0")
+        ),
         [text.encode() for text in TEXTS + TEXTS[:3]],
         [f"ke {i}".encode() for i in range(300)],
     ]
@@ -191,12 +195,23 @@ def _tensor_dumps() -> list[tuple]:
         (-2, "fp16", "CLASS_PROBS", "FP32", None, None, None),
         (-2, "original", "EMBEDDINGS", "FP32", [-1, 96], None, None),
         (-2, "original", "Embeddings", "FP32", [1, 96], None, [0.0] * 96),
-        (-3, "original", "CLASS_PROBS", "FP32", [3, 10], None, [1.0] * 10 + [NAN] * 10 + [-0.0, 0.0] * 5),
+        (
+            -3,
+            "original",
+            "CLASS_PROBS",
+            "FP32",
+            [3, 10],
+            None,
+            [1.0] * 10 + [NAN] * 10 + [-0.0, 0.0] * 5,
+        ),
         (-3, "int8", "CLASS_PROBS", "FP32", [17, 10], None, [1.0] * 170),
         (-3, "exported", "CLASS_PROBS", "FP32", [1, 10], None, [0.0] * 9 + [1.0]),
     ]
     for backend in ("original", "exported"):
-        rows += [(-4, backend, name, "INT64", [0, 16], [], None) for name in ("INPUT_IDS", "ATTENTION_MASK")]
+        rows += [
+            (-4, backend, name, "INT64", [0, 16], [], None)
+            for name in ("INPUT_IDS", "ATTENTION_MASK")
+        ]
         rows += [(-4, backend, "EMBEDDINGS", "FP32", [0, 96], None, [])]
     return rows + rows[::2]
 
@@ -242,7 +257,9 @@ def _metric_logs() -> list[tuple]:
     ]
     steps = [-(2**63), -65_537, -1, 0, 65_535, 65_536, 2**40, MAX_LONG]
     rows += [(-1, "train_loss", i % 2, step, i / 4, 8, at(0)) for i, step in enumerate(steps)]
-    rows += [(run, "lr", None, s, 0.05, None, at(0)) for run in (-1, -2, -3, -6) for s in range(-1, 6)]
+    rows += [
+        (run, "lr", None, s, 0.05, None, at(0)) for run in (-1, -2, -3, -6) for s in range(-1, 6)
+    ]
     rows += [
         (-1, "train_loss", 3, 5, NAN, 8, at(0)),
         (-1, "train_loss", 1, 6, -INF, 8, at(0)),
@@ -275,7 +292,9 @@ def _essay_predictions() -> list[tuple]:
         return [draw.uniform(0, 6) for _ in range(6)]
 
     truth = [1.0, 5.0, 2.5, 3.0, 3.5, 4.0]
-    rows = [(-1, epoch, -essay, 0, guess()) for epoch in (-2, 0, 5, 9) for essay in range(1, 17 + epoch)]
+    rows = [
+        (-1, epoch, -essay, 0, guess()) for epoch in (-2, 0, 5, 9) for essay in range(1, 17 + epoch)
+    ]
     rows += [(-2, 0, -1, 0, guess()), (-2, 1, -2, 0, guess())]
     rows += [(-3, 0, -1, 0, truth), (-3, 1, -1, 0, guess()), (-4, 0, -103, 0, guess())]
     rows += [(-5, epoch, -1, 0, guess()) for epoch in range(3)]
@@ -292,7 +311,14 @@ _CONTENTS = {"a": b"alpha", "b": b"beta", "e": b"", "g": b"gamma", "d": b"delta"
 
 def _dataset_files() -> list[tuple]:
     versions = [-(2**31), -1, 3, 65_535, 65_536, 2**31 - 1]
-    lives = {"same": "aaaaaa", "Same": "ab-baa", "back": "e--e-e", "gone": "zzz---", "late": "-----g", "": "ababdd"}
+    lives = {
+        "same": "aaaaaa",
+        "Same": "ab-baa",
+        "back": "e--e-e",
+        "gone": "zzz---",
+        "late": "-----g",
+        "": "ababdd",
+    }
     rows = [
         ("odd", version, path, _CONTENTS[letter], None)
         for path, life in lives.items()
@@ -301,7 +327,9 @@ def _dataset_files() -> list[tuple]:
     ]
     rows += [("Odd", 1, "only", b"beta", START)]
     rows += [("quiet", version, "x", b"alpha", START) for version in (1, 2, 3)]
-    return rows + [("shrinks", version, path, b"", START) for version, path in ((1, "x"), (1, "y"), (2, "x"))]
+    return rows + [
+        ("shrinks", version, path, b"", START) for version, path in ((1, "x"), (1, "y"), (2, "x"))
+    ]
 
 
 def _store_objects() -> list[tuple]:
@@ -332,7 +360,10 @@ def _videos() -> list[tuple]:
         raw_video(2, 2, 1, 1, 0)[:11],
         raw_video(2, 2, 1, 1, 0),
         b"rgb8" + raw_video(2, 2, 1, 1, 3)[4:],
-        *(raw_video(*numbers, 3) for numbers in ((0, 2, 1, 1), (2, 0, 1, 1), (2, 2, 0, 1), (2, 2, 1, 0))),
+        *(
+            raw_video(*numbers, 3)
+            for numbers in ((0, 2, 1, 1), (2, 0, 1, 1), (2, 2, 0, 1), (2, 2, 1, 0))
+        ),
         raw_video(65535, 65535, 65535, 65535, 0) + b"x" * 100,
         raw_video(1, 1, 30000, 1001, 300.5),
         raw_video(1, 1, 49, 10, 49),
@@ -348,7 +379,10 @@ def _videos() -> list[tuple]:
 
 def _lineitem() -> list[dict]:
     pairs = [(None, 1.0), (NAN, 1.0), (INF, -INF), (INF, 1.0), (1.0, None), (0.1, 0.2), (0.1, 0.2)]
-    return [{"l_orderkey": -1 - min(i, 5), "l_quantity": a, "l_tax": b} for i, (a, b) in enumerate(pairs)]
+    return [
+        {"l_orderkey": -1 - min(i, 5), "l_quantity": a, "l_tax": b}
+        for i, (a, b) in enumerate(pairs)
+    ]
 
 
 ODD_ROWS = {

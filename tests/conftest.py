@@ -13,6 +13,9 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        # The queries are tiny, so the JVM's optimizing compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("modelyard tests", "local[*]", settings)

@@ -81,7 +81,9 @@ def test_corpus_is_embedded_pair_by_pair(spark, data_dir):
     for pair in pairs:
         row = result[pair["file_id"], pair["row_no"]]
         assert (row["intent"], row["target"]) == (pair["intent"], pair["target"])
-        assert_allclose(row["emb"], brute_force.unit(models.embedding(row["intent"], 77)), atol=1e-5)
+        assert_allclose(
+            row["emb"], brute_force.unit(models.embedding(row["intent"], 77)), atol=1e-5
+        )
         vectors = [row["emb"], *(row[f"proj{width}"] for width in WIDTHS)]
         assert tuple(map(len, vectors)) == (96, *WIDTHS)
         assert [np.linalg.norm(v) for v in vectors] == pytest.approx([1] * 6, abs=1e-6)

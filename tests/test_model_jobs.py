@@ -43,7 +43,9 @@ def test_every_essay_is_scored(spark, data_dir):
         if essay["full_text"] is None:
             assert scores == [None] * 6
         else:
-            assert_allclose(scores, models.apply("head", models.state(essay["full_text"])), atol=1e-4)
+            assert_allclose(
+                scores, models.apply("head", models.state(essay["full_text"])), atol=1e-4
+            )
 
 
 def test_embedding_requests_get_one_response_each(spark, data_dir, out):
@@ -76,7 +78,9 @@ def test_request_distance_matrices(spark, data_dir, out):
     for request_id, texts in requests.items():
         if texts:
             points, places = np.array([models.embedding(t, 16) for t in texts]), range(len(texts))
-            found = np.array([[result[request_id, i, j]["distance"] for j in places] for i in places])
+            found = np.array(
+                [[result[request_id, i, j]["distance"] for j in places] for i in places]
+            )
             assert_allclose(found, np.linalg.norm(points[:, None] - points, axis=2), atol=1e-4)
             assert (found == found.T).all() and not found.diagonal().any()
     rejected = keyed(Outputs(spark, out).quarantined("requests"), "request_id")
@@ -92,7 +96,9 @@ def test_text_export_is_verified_on_every_utterance(spark, data_dir, out):
         error = np.abs(checked["embedding"] - expected).max()
         assert error < 1e-5 and checked["is_close"]
         assert checked["max_abs_diff"] == pytest.approx(error, abs=1e-9)
-    assert Outputs(spark, out).last_report() == {"verdict": "pass", "n_rows": len(rows), "n_failed": 0}
+    assert Outputs(spark, out).last_report() == {
+        "verdict": "pass", "n_rows": len(rows), "n_failed": 0
+    }
 
 
 def test_a_stale_export_fails_the_verdict(spark, tiny_dir, tmp_path, out):

@@ -85,7 +85,9 @@ def test_a_few_queries_scan_a_large_base_where_it_lies(spark):
 def test_a_query_without_candidates_stays_and_counts_as_wrong(spark):
     query = frame(spark, np.array([[1.0, 0]]), label=["a"])
     answer = nn_classify(knn_join(query, query.where("id < 0"), 3), "label")
-    assert tuples(answer.select("id", "score", "predicted", "is_correct")) == [(0, None, None, False)]
+    assert tuples(answer.select("id", "score", "predicted", "is_correct")) == [
+        (0, None, None, False)
+    ]
 
 
 @pytest.mark.parametrize("vector", [None, [1.0], [1.0, float("nan")]])

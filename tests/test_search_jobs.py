@@ -36,7 +36,9 @@ def test_unusable_vectors_are_quarantined(spark, awkward_dir, out):
     search.knn_exact_top_k(spark, awkward_dir, out=out)
     usable = {row["vec_id"] for row in brute_force.usable_vectors(awkward_dir)}
     rejected = keyed(Outputs(spark, out).quarantined("vectors"), "id")
-    assert set(rejected) == {r["vec_id"] for r in table_rows(awkward_dir, "intent_vectors")} - usable
+    assert set(rejected) == {
+        r["vec_id"] for r in table_rows(awkward_dir, "intent_vectors")
+    } - usable
     problems = {row["problem"] for row in rejected.values()}
     assert problems == {"missing", "wrong_length", "not_finite", "zero"}
 
@@ -98,6 +100,13 @@ def test_stored_index_files_each_vector_under_its_nearest_centroid(spark, data_d
     assert [row["score"] for row in found] == pytest.approx([1] * len(found))
 
 
+def test_a_stored_index_answers_with_most_true_neighbours(spark, data_dir):
+    rows = brute_force.usable_vectors(data_dir)
+    cosines = brute_force.directions(rows) @ brute_force.directions(rows).T
+    result = keyed(search.search_stored_index(spark, data_dir, n_probe=8), "query_id", "rank")
+    assert share_of_true_neighbours(result, rows, rows, cosines) >= 0.9
+
+
 def test_one_probe_finds_the_best_row_of_the_own_list(spark, data_dir):
     queries, base, cosines = brute_force.vector_hold_out(data_dir)
     result = keyed(search.ivf_search_one_probe(spark, data_dir), "vec_id")
@@ -121,7 +130,9 @@ def test_accuracy_benchmark(spark, data_dir, out):
     queries, base, cosines = brute_force.vector_hold_out(data_dir)
     result = keyed(benchmarks.nn_accuracy_benchmark(spark, data_dir, out=out), "n_lists")
     correct, n = n_correct(queries, base, cosines), len(queries)
-    assert tuple(result.pop(0).values()) == pytest.approx((0, n, correct, correct / n, 1, len(base)))
+    assert tuple(result.pop(0).values()) == pytest.approx(
+        (0, n, correct, correct / n, 1, len(base))
+    )
     assert list(result) == [8, 16, 64, 128]
     for n_lists, row in result.items():
         assert (row["n_queries"], row["accuracy"]) == (n, pytest.approx(row["n_correct"] / n))
@@ -151,7 +162,9 @@ def test_load_benchmark(spark, data_dir, out):
         assert (row["n_indexed"], row["n_queries"]) == (len(base), len(best))
         assert row["mean_score"] <= best.mean() + 1e-8
         if n_lists == 0:
-            assert (row["mean_score"], row["mean_candidates"]) == (pytest.approx(best.mean()), len(base))
+            assert (row["mean_score"], row["mean_candidates"]) == (
+                pytest.approx(best.mean()), len(base)
+            )
         elif len(best) >= 90:
             assert row["mean_score"] >= best.mean() - 0.05
             assert row["mean_candidates"] < 20 + 3 * len(base) / n_lists
@@ -186,7 +199,9 @@ def test_recall_and_work_grow_with_the_probes(spark, data_dir):
 
 def test_corpus_hold_out_gets_its_nearest_neighbours_class(spark, data_dir, out):
     models = brute_force.models(data_dir)
-    pairs = [p | {"emb": models.embedding(p["intent"], 77)} for p in brute_force.corpus_pairs(data_dir)]
+    pairs = [
+        p | {"emb": models.embedding(p["intent"], 77)} for p in brute_force.corpus_pairs(data_dir)
+    ]
     queries, base = brute_force.hold_out(pairs, "file_id", "row_no")
     cosines = brute_force.directions(queries) @ brute_force.directions(base).T
     result = keyed(search.embed_and_classify_corpus(spark, data_dir, out=out), "file_id", "row_no")
@@ -195,7 +210,9 @@ def test_corpus_hold_out_gets_its_nearest_neighbours_class(spark, data_dir, out)
         row = result[query["file_id"], query["row_no"]]
         assert row["target"] == query["target"]
         assert row["score"] == pytest.approx(scores.max(), abs=1e-5)
-        assert row["predicted"] in {b["target"] for b, s in zip(base, scores - scores.max()) if s > -1e-5}
+        assert row["predicted"] in {
+            b["target"] for b, s in zip(base, scores - scores.max()) if s > -1e-5
+        }
     correct = sum(row["predicted"] == row["target"] for row in result.values())
     assert Outputs(spark, out).last_report()["accuracy"] == correct / len(queries)
 

@@ -33,8 +33,12 @@ def test_gradient_norm_profile(spark, data_dir):
     assert set(result) == set(norms)
     for run_id, values in norms.items():
         _, n_steps, n_clipped, max_norm, p50, p95 = result[run_id].values()
-        assert (n_steps, n_clipped, max_norm) == (len(values), sum(v > 1 for v in values), max(values))
-        assert is_near_quantile(p50, values, 0.5, 0.01) and is_near_quantile(p95, values, 0.95, 0.01)
+        assert (n_steps, n_clipped, max_norm) == (
+            len(values), sum(v > 1 for v in values), max(values)
+        )
+        assert is_near_quantile(p50, values, 0.5, 0.01) and is_near_quantile(
+            p95, values, 0.95, 0.01
+        )
 
 
 def test_backend_error_quantiles(spark, data_dir):

@@ -45,7 +45,9 @@ def test_scorer_learns_and_keeps_its_three_best_checkpoints(spark, data_dir, out
 
     run = outputs.last_report()["run"]
     log = StoredTable(spark, f"{run}/metrics").read()
-    assert {key[0] for key in keyed(log, "metric", "step")} == {"train_loss", "lr", "grad_norm", "val_loss"}
+    assert {key[0] for key in keyed(log, "metric", "step")} == {
+        "train_loss", "lr", "grad_norm", "val_loss"
+    }
     best = keyed(top_checkpoints(epoch_losses(log.where("metric = 'val_loss'"))), "rank")
     assert brute_force.smooth_l1(scores - essays.val_y) == pytest.approx(best[1]["val_loss"])
     kept = Path(CommitFolder(spark, f"{run}/checkpoints").newest().path.removeprefix("file:"))
@@ -58,7 +60,9 @@ def test_best_model_is_saved_only_on_improvement(spark, data_dir, out):
     losses = [row["val_loss"] for row in epochs]
     assert [row["epoch"] for row in epochs] == [0, 1, 2]
     for i, row in enumerate(epochs):
-        assert row["val_loss"] == pytest.approx(brute_force.smooth_l1(essays.val_errors(row["params"])))
+        assert row["val_loss"] == pytest.approx(
+            brute_force.smooth_l1(essays.val_errors(row["params"]))
+        )
         assert row["saved"] == all(row["val_loss"] < loss for loss in losses[:i])
         assert row["train_loss"] > 0
     if essays.is_large:
@@ -91,7 +95,9 @@ def test_finetuning_changes_the_encoder_and_stores_it(spark, data_dir, out):
 
     tuned = brute_force.Models(data_dir)
     layers = saved_layers(spark, Outputs(spark, out).last_report()["run"])
-    assert all(not np.allclose(layers[name][0], tuned.layers[name][0]) for name in ("tokens", "mix"))
+    assert all(
+        not np.allclose(layers[name][0], tuned.layers[name][0]) for name in ("tokens", "mix")
+    )
     tuned.layers |= layers
     assert_allclose(states, [tuned.state(e["full_text"]) for e in essays.validation], atol=1e-6)
     assert_allclose(scores, tuned.apply("head", states), atol=1e-9)
@@ -99,15 +105,21 @@ def test_finetuning_changes_the_encoder_and_stores_it(spark, data_dir, out):
 
 def test_full_batch_log_matches_plain_adamw(spark, data_dir):
     expected = brute_force.full_batch_log(brute_force.essays(data_dir), 0.05, "cosine")
-    assert_same_rows(tuples(training.fit_head_full_batch(spark, data_dir)), [s[:5] for s in expected])
+    assert_same_rows(
+        tuples(training.fit_head_full_batch(spark, data_dir)), [s[:5] for s in expected]
+    )
 
 
 def test_sweep_settings_do_not_affect_each_other(spark, sample_dir, out):
     essays = brute_force.essays(sample_dir)
     settings = [(2 * 10.0**-n, s) for n in (5, 4, 3, 2, 1) for s in ("cosine", "linear")]
     finals = [brute_force.full_batch_log(essays, *setting)[-1][4:] for setting in settings]
-    expected = [(*setting, *final, final == min(finals)) for setting, final in zip(settings, finals)]
-    assert_same_rows(tuples(training.head_learning_rate_sweep(spark, sample_dir, out=out)), expected)
+    expected = [
+        (*setting, *final, final == min(finals)) for setting, final in zip(settings, finals)
+    ]
+    assert_same_rows(
+        tuples(training.head_learning_rate_sweep(spark, sample_dir, out=out)), expected
+    )
     assert len(set(Outputs(spark, out).last_report()["runs"])) == 10
     best = np.column_stack(saved_layers(spark, out)["head"])
     assert brute_force.smooth_l1(essays.val_errors(best)) == pytest.approx(min(finals)[0])
@@ -118,7 +130,9 @@ def test_other_settings_start_a_new_run_in_the_same_folder(spark, tiny_dir, out)
 
     def train(seed: int) -> list[dict]:
         settings = replace(config, seed=seed)
-        return records(training.train_essay_scorer_keep_best(spark, tiny_dir, config=settings, out=out))
+        return records(
+            training.train_essay_scorer_keep_best(spark, tiny_dir, config=settings, out=out)
+        )
 
     first = train(1)
     assert train(2) != first and train(1) == first
@@ -148,21 +162,38 @@ def test_intent_head_rivals_the_nearest_class_mean(spark, data_dir, out):
     assert len(queries) < 150 or correct >= 0.8 * baseline
 
 
-def test_saved_checkpoints_are_scored_on_the_common_hold_out(spark, data_dir):
-    essays = brute_force.essays(data_dir)
-    heads = {
+def saved_heads(folder: str) -> dict[tuple[int, int], list[float]]:
+    return {
         (run["run_id"], saved["epoch"]): saved["params"]
-        for run in table_rows(data_dir, "train_runs")
+        for run in table_rows(folder, "train_runs")
         for saved in run["checkpoints"] or []
         if saved and saved["epoch"] is not None and brute_force.is_finite_list(saved["params"], 198)
     }
+
+
+def test_averaged_weights_are_compared_with_the_last(spark, data_dir):
+    essays, runs = brute_force.essays(data_dir), defaultdict(list)
+    for (run_id, _), params in sorted(saved_heads(data_dir).items()):
+        runs[run_id] = [*runs[run_id][-2:], params]
+
+    def score(heads: list) -> float:
+        return brute_force.mcrmse(essays.val_errors(np.mean(heads, axis=0)))
+
+    expected = [(i, len(heads), score(heads[-1:]), score(heads)) for i, heads in runs.items()]
+    assert_same_rows(tuples(evaluation.weight_averaging_gain(spark, data_dir)), expected)
+
+
+def test_saved_checkpoints_are_scored_on_the_common_hold_out(spark, data_dir):
+    essays, heads = brute_force.essays(data_dir), saved_heads(data_dir)
     n = len(essays.validation)
     expected = [(*key, n, brute_force.mcrmse(essays.val_errors(p))) for key, p in heads.items()]
     assert_same_rows(tuples(evaluation.evaluate_saved_checkpoints(spark, data_dir)), expected)
 
 
 def test_blend_is_as_good_as_any_on_a_fine_grid(spark, data_dir):
-    truth = {r["essay_id"]: [r[m] for m in brute_force.MEASURES] for r in table_rows(data_dir, "essays")}
+    truth = {
+        r["essay_id"]: [r[m] for m in brute_force.MEASURES] for r in table_rows(data_dir, "essays")
+    }
     truth = {i: t for i, t in truth.items() if None not in t and all(1 <= x <= 5 for x in t)}
     runs = defaultdict(lambda: defaultdict(dict))
     for row in table_rows(data_dir, "essay_predictions"):
@@ -182,7 +213,11 @@ def test_blend_is_as_good_as_any_on_a_fine_grid(spark, data_dir):
         weights = np.array([row["blend_weight"] for row in rows])
         assert (weights >= 0).all() and weights.sum() == pytest.approx(1)
         reached = brute_force.mcrmse(np.tensordot(weights, errors, 1))
-        assert [row["blend_mcrmse"] for row in rows] == pytest.approx([reached] * len(rows), abs=1e-7)
+        assert [row["blend_mcrmse"] for row in rows] == pytest.approx(
+            [reached] * len(rows), abs=1e-7
+        )
         mixes = grid[grid[:, len(members) :].sum(axis=1) == 0, : len(members)]
-        assert reached <= min(brute_force.mcrmse(np.tensordot(w, errors, 1)) for w in mixes) * 1.00001
+        assert reached <= min(
+            brute_force.mcrmse(np.tensordot(w, errors, 1)) for w in mixes
+        ) * 1.00001
     assert not result
