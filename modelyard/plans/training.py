@@ -27,9 +27,16 @@ from modelyard.training.trainer import fit
 from modelyard.workspace import materialize
 
 MIDDLE_SCORE = 3.0
-COSINE_RUN = TrainConfig(epochs=4, steps_per_epoch=4)
+COSINE_RUN = TrainConfig(epochs=4)
 LINEAR_RUN = TrainConfig(lr_schedule="linear", clip_norm=None)
-FULL_BATCH_RUN = TrainConfig(epochs=20, steps_per_epoch=1, warmup_steps=2, dropout=0.0)
+FULL_BATCH_RUN = TrainConfig(
+    epochs=20,
+    steps_per_epoch=1,
+    least_squares_start=False,
+    learning_rate=0.05,
+    warmup_steps=2,
+    dropout=0.0,
+)
 
 
 class _EssayTraining:

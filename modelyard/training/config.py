@@ -13,14 +13,17 @@ from pathlib import Path
 class TrainConfig:
     seed: int = 42
     epochs: int = 3
-    steps_per_epoch: int = 5
+    steps_per_epoch: int = 3
     """Each step is a Spark job, so by default batches grow with the data and steps stay few."""
 
     batch_size: int | None = None
     """If set, a step covers about ``batch_size * accum_steps`` rows instead."""
 
     accum_steps: int = 1
-    learning_rate: float = 0.05
+    least_squares_start: bool = True
+    """Start the head at its closed-form fit, which costs one pass and saves many steps."""
+
+    learning_rate: float = 0.005
     lr_schedule: str = "cosine"
     warmup_steps: int = 1
     weight_decay: float = 0.01

@@ -46,13 +46,13 @@ class _Measured(NamedTuple):
 def fit_full_batch(
     examples: Split, scorer: LinearScorer, runs: Sequence[RunFolder], n_steps: int
 ) -> list[Fit]:
-    """Make ``n_steps`` updates without dropout for each run, and store its log and model.
+    """From the scorer's own start, make ``n_steps`` updates without dropout, and store each run.
 
     One pass serves all runs, and yields both the next gradient and the validation of the last
     update. A sweep therefore reads the data no more often than a single run does.
     """
     require_both_sides(examples)
-    fits = [Fit(run, OptimizerState.start(scorer)) for run in runs]
+    fits = [Fit(run, OptimizerState.start(scorer.initial_params())) for run in runs]
     rows = examples.rows.select(scorer.input_column, "labels", "is_test")
     with cached_passes(rows, examples.n_train + examples.n_test) as passes:
         measured = _measure(passes, examples, scorer, fits)

@@ -21,8 +21,7 @@ class OptimizerState:
     n_updates: int = 0
 
     @classmethod
-    def start(cls, scorer: LinearScorer) -> OptimizerState:
-        params = scorer.initial_params()
+    def start(cls, params: np.ndarray) -> OptimizerState:
         return cls(params, np.zeros_like(params), np.zeros_like(params))
 
     def update(

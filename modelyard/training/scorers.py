@@ -1,7 +1,7 @@
 """The models that can be trained, as what they contribute for one Arrow batch of examples.
 
 Examples have an integer ``id`` and ``labels``. The loss is Smooth L1 with beta 1 (Girshick, 2015),
-averaged over rows and targets.
+averaged over rows and targets. Parameters are one flat vector that begins with the head's.
 """
 
 from __future__ import annotations

@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from modelyard.functions.arrow import to_matrix
 from modelyard.functions.hashing import hash_bucket
 from modelyard.operators.datasets import Split
 from modelyard.operators.sums import BatchSums
+from modelyard.training.config import TrainConfig
 from modelyard.training.optimizer import OptimizerState
 from modelyard.training.run_folder import Epoch, Metric, RunFolder, best_first
 from modelyard.training.scorers import LinearScorer, smooth_l1_sum
@@ -53,7 +55,7 @@ def fit(
     ):
         while len(history) < end and not _out_of_patience(history, config.patience):
             number, n_steps = len(history), config.steps_in_epoch(examples.n_train)
-            state = history[-1].state if history else OptimizerState.start(scorer)
+            state = history[-1].state if history else _first_state(training, scorer, config)
             first_step = history[-1].next_step if history else 0
             steps = range(first_step, first_step + n_steps)
 
@@ -69,6 +71,24 @@ def fit(
     return history
 
 
+def _first_state(training: BatchSums, scorer: LinearScorer, config: TrainConfig) -> OptimizerState:
+    params, n_inputs = scorer.initial_params(), scorer.n_features + 1
+    if not config.least_squares_start:
+        return OptimizerState.start(params)
+
+    def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
+        features = scorer.features(params, batch[scorer.input_column])
+        inputs = np.column_stack([features, np.ones(batch.num_rows)])
+        return inputs.T @ np.column_stack([inputs, to_matrix(batch["labels"])])
+
+    sums = training.total(normal_equations, (n_inputs, n_inputs + scorer.n_targets))
+    products, with_labels = sums[:, :n_inputs], sums[:, n_inputs:]
+    # On average, dropout acts on a squared loss as this ridge penalty (Wager et al., 2013).
+    penalty = np.append(products.diagonal()[:-1] * config.dropout / (1 - config.dropout), 0)
+    head = np.linalg.lstsq(products + np.diag(penalty), with_labels)[0].T.ravel()
+    return OptimizerState.start(np.concatenate([head, params[len(head) :]]))
+
+
 def _train_epoch(
     training: BatchSums,
     scorer: LinearScorer,

@@ -77,6 +77,16 @@ def test_a_crash_while_saving_loses_and_repeats_nothing(spark, out, monkeypatch)
     assert sorted(step for metric, step in logged if metric == "train_loss") == list(range(6))
 
 
+def test_gradient_steps_alone_learn_what_the_closed_form_finds(spark, out):
+    exact = TrainConfig(epochs=1, steps_per_epoch=1, dropout=0.0)
+    stepped = TrainConfig(
+        steps_per_epoch=8, dropout=0.0, least_squares_start=False, learning_rate=0.2
+    )
+    for config, tolerance in ((exact, 1e-9), (stepped, 0.3)):
+        history = trainer.fit(examples(spark), SCORER, RunFolder(spark, out, config))
+        assert_allclose(history[-1].state.params, [2, 0, 1], atol=tolerance)
+
+
 def test_patience_ends_a_run_that_does_not_improve(spark, out):
     run = RunFolder(spark, out, TrainConfig(epochs=9, batch_size=64, learning_rate=0.0, patience=2))
     assert [e.improved for e in trainer.fit(examples(spark), SCORER, run)] == [True, False, False]
