@@ -61,13 +61,15 @@ def _split_at(df: DataFrame, draw: str, n_first: Callable[[int], int]) -> Split:
     A histogram has at most 65,536 entries, and three of them resolve a trillion rows.
     """
 
-    def histogram(within: str) -> tuple[list[str], np.ndarray]:
-        prefix = F.expr(f"left({draw}, {len(within) + _DIGITS_PER_PASS}) AS prefix")
+    def histogram(within: str, n_rows: float) -> tuple[list[str], np.ndarray]:
+        is_few = n_rows <= 16**_DIGITS_PER_PASS
+        digits = _HASH_DIGITS if is_few else len(within) + _DIGITS_PER_PASS
+        prefix = F.expr(f"left({draw}, {digits}) AS prefix")
         rows = df.where(f"startswith({draw}, '{within}')") if within else df
         counted = rows.groupBy(prefix).count().toArrow().sort_by("prefix")
         return counted["prefix"].to_pylist(), counted["count"].to_numpy()
 
-    prefixes, counts = histogram("")
+    prefixes, counts = histogram("", math.inf)
     total = int(counts.sum())
     wanted, before = n_first(total), 0
     if wanted == 0:
@@ -80,7 +82,7 @@ def _split_at(df: DataFrame, draw: str, n_first: Callable[[int], int]) -> Split:
             is_test = f"left({draw}, {len(cutoff)}) <= '{cutoff}' AS is_test"
             return Split(df.selectExpr("*", is_test), n_test, total - n_test)
         before = n_test - counts[last]
-        prefixes, counts = histogram(cutoff)
+        prefixes, counts = histogram(cutoff, counts[last])
 
 
 def epoch_shuffle(

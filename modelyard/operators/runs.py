@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import is_finite
 from modelyard.functions.losses import scheduled_rate
 from modelyard.operators.ordering import running, top_k
+from modelyard.operators.skew import lookup
 
 Mode = Literal["min", "max"]
 STEP_KEY = ("run_id", "metric", "step")
@@ -151,8 +152,7 @@ def audit_learning_rates(rates: DataFrame, runs: DataFrame, tolerance: float = 1
     planned = scheduled_rate("step", *scheduled.columns[1:])
     off = f"abs(value - {planned}) > learning_rate * {tolerance!r}D"
     audited = (
-        rates.where(f"step >= 0 AND {is_finite('value')}")
-        .join(scheduled, "run_id")
+        lookup(rates.where(f"step >= 0 AND {is_finite('value')}"), scheduled, ["run_id"])
         .selectExpr("run_id", f"IF({off}, step, NULL) AS off_step")
         .groupBy("run_id")
         .agg(

@@ -5,21 +5,40 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.workspace import materialize
 
+MAX_BROADCAST_BYTES = 64 << 20
 _SPLIT_BYTES = 128 << 20
 _MIN_TASK_BYTES = 512 << 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that was grouped on the join key, splitting hot keys.
+    """Join ``rows``, in which one key may be very common, to a ``table`` with few rows per key.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise spreads a hot key
-    over many tasks. It can do the latter only when both sides come straight out of a shuffle, so
-    the table's own partitioning is given up first.
+    over many tasks. It does the latter only if the join has shuffles of its own on both sides and
+    no later step relies on them. So the table gives up its partitioning first, and the join runs
+    on copies of the keys that are then dropped.
     """
-    return rows.join(table.hint("rebalance"), list(on), how)
+    copies = {column: f"_key_{column}" for column in on}
+    left = rows.selectExpr("*", *(f"{column} AS {copy}" for column, copy in copies.items()))
+    right = table.withColumnsRenamed(copies).hint("rebalance")
+    return left.join(right, list(copies.values()), how).drop(*copies.values())
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The heavy ``rows`` whose string ``key`` is in ``wanted``, which is read twice.
+
+    Adaptive execution would shuffle the rows before it learns that the keys are few. Measuring the
+    keys first lets the rows stay where they are in that case.
+    """
+    keys = wanted.select(key)
+    n_bytes = keys.selectExpr(f"sum(16 + octet_length({key}))").collect()[0][0] or 0
+    return rows.join(
+        F.broadcast(keys) if n_bytes <= MAX_BROADCAST_BYTES else keys, key, "left_semi"
+    )
 
 
 def deal_out(df: DataFrame, *key: str) -> DataFrame:
@@ -32,7 +51,7 @@ def deal_out(df: DataFrame, *key: str) -> DataFrame:
     return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)
 
 
-def spread(scan: DataFrame, *, keep: bool = False) -> DataFrame:
+def spread(scan: DataFrame, *, keep: bool = False, min_tasks: int = 1) -> DataFrame:
     """Share a small scan out over the cores ahead of costly per-row work.
 
     A few row groups are read by a few tasks, however many cores wait. ``keep`` stores the result
@@ -42,7 +61,7 @@ def spread(scan: DataFrame, *, keep: bool = False) -> DataFrame:
     cores, n_bytes = scan.sparkSession.sparkContext.defaultParallelism, _source_bytes(scan)
     if n_bytes >= cores * _SPLIT_BYTES:
         return scan
-    tasks = min(cores, n_bytes // _MIN_TASK_BYTES)
+    tasks = max(min_tasks, min(cores, n_bytes // _MIN_TASK_BYTES))
     rows = scan.repartition(tasks) if tasks > 1 else scan
     return materialize(rows) if keep else rows
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.skew import lookup
+from modelyard.operators.skew import keep_matching, lookup
 from modelyard.operators.versions import (
     HISTORY_KEY,
     IS_INTACT,
@@ -62,14 +62,14 @@ def track_dataset_versions(
         version = {"dataset": F.lit(dataset), "version_no": F.lit(version_no)}
         files, label = read_folder(spark, folder).withColumns(version), ""
 
-    # Contents go in first, so that a manifest never names an object that is not there.
-    cache = _store(outputs, data, "cache")
+    cache, hashed = _store(outputs, data, "cache"), materialize(file_manifest(files))
+    new = hashed.select("object_hash").distinct().join(cache.copies(), "object_hash", "left_anti")
     contents = files.selectExpr("md5(content) AS object_hash", "content")
-    contents = contents.dropDuplicates(["object_hash"])
-    cache.add(contents.join(cache.copies(), "object_hash", "left_anti"))
+    # Contents go in first, so that a manifest never names an object that is not there.
+    cache.add(keep_matching(contents, materialize(new), "object_hash"))
 
     listed = cache.listed.selectExpr("object_hash", "true AS was_cached").distinct()
-    tracked = lookup(file_manifest(files), listed, ["object_hash"], "left").selectExpr(
+    tracked = lookup(hashed, listed, ["object_hash"], "left").selectExpr(
         *_FILE, "size_bytes", "object_hash", "was_cached IS NOT NULL AS was_cached"
     )
     manifests = GroupedTable(spark, outputs.folder("manifests"), ["dataset", "version_no"])
@@ -96,8 +96,7 @@ def push_dataset_objects(
         .selectExpr("object_hash", "n_files", outcome, "size")
     )
 
-    to_send = plan.where("outcome = 'pushed'")
-    target.add(sendable.join(to_send, "object_hash", "left_semi").dropDuplicates(["object_hash"]))
+    target.add(keep_matching(sendable, plan.where("outcome = 'pushed'"), "object_hash"))
     return plan.selectExpr("* EXCEPT (size)", "IF(outcome = 'pushed', size, 0L) AS bytes_sent")
 
 
@@ -110,23 +109,22 @@ def pull_and_checkout_datasets(
     """
     outputs = Outputs(spark, out, "pull_and_checkout_datasets")
     cache, source = _store(outputs, data, "cache"), _store(outputs, data, remote)
-    copies = cache.copies().selectExpr("*", "true AS in_cache").unionByName(
-        source.copies().selectExpr("*", "false AS in_cache")
-    )
+    wanted = materialize(mark_current(_manifests(spark, data)).where("is_current"))
+    cached = cache.copies().selectExpr("*", "true AS in_cache")
+    copies = cached.unionByName(source.copies().selectExpr("*", "false AS in_cache"))
     # All intact copies of an object have the same bytes, so any of them will do.
     intact = (
-        copies.where(IS_INTACT)
+        keep_matching(copies.where(IS_INTACT), wanted, "object_hash")
         .groupBy("object_hash")
         .agg(F.expr("bool_or(in_cache) AS in_cache"), F.expr("any_value(content) AS content"))
     )
-    wanted = mark_current(_manifests(spark, data)).where("is_current")
     origin = "CASE in_cache WHEN true THEN 'cache' WHEN false THEN 'remote' ELSE 'missing' END"
     files = lookup(wanted, intact, ["object_hash"], "left").selectExpr(
         "dataset", "path", "object_hash", f"{origin} AS restored_from", "content"
     )
     workspace = outputs.table("workspace").replace(files).read()
 
-    cache.add(workspace.where("restored_from = 'remote'").dropDuplicates(["object_hash"]))
+    cache.add(workspace.where("restored_from = 'remote'"))
     missing = workspace.where("restored_from = 'missing'")
     outputs.table("missing").replace(missing.select("dataset", "path", "object_hash"))
     return workspace
@@ -156,7 +154,7 @@ def collect_cache_garbage(
         )
     )
 
-    kept = cache.join(decisions.where("action = 'keep'"), "object_hash", "left_semi")
+    kept = keep_matching(cache, decisions.where("action = 'keep'"), "object_hash")
     outputs.table("cache").replace(kept.dropDuplicates(["object_hash"]))
     freed = decisions.where("action = 'drop'").selectExpr(
         "count(*) AS objects_freed",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.operators.skew import spread
 from modelyard.sources.stored import FileFormat, StoredTable
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
@@ -32,8 +33,7 @@ def read_scored_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**TEXT_CSV.read_options).csv(path, schema=schema, lineSep=line_end)
 
 
-def write_scored_csv(df: DataFrame, path: str, min_files: int = 4) -> DataFrame:
-    """Store ``df`` as at least ``min_files`` CSV files, and return the rows as read from them."""
-    if len(df.inputFiles()) < min_files:
-        df = df.repartition(max(min_files, df.sparkSession.sparkContext.defaultParallelism))
-    return StoredTable(df.sparkSession, path, file_format=TEXT_CSV).replace(df).read()
+def write_scored_csv(scan: DataFrame, path: str) -> DataFrame:
+    """Store a table as several CSV files, and return its rows as they read from those."""
+    table = StoredTable(scan.sparkSession, path, file_format=TEXT_CSV)
+    return table.replace(spread(scan, min_tasks=4)).read()

@@ -33,5 +33,5 @@ class WorkingStore:
         return listed.join(added, "object_hash", "left_anti").unionByName(added)
 
     def add(self, objects: DataFrame) -> None:
-        """Store distinct objects, all of them or none."""
-        self.added.append(objects.select(*_OBJECT))
+        """Store each of these objects once; either all of them go in or none."""
+        self.added.append(objects.select(*_OBJECT).dropDuplicates(["object_hash"]))

@@ -62,7 +62,8 @@ def stream_table(
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, file = escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{file}}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores a new file whose time stamp is over a week behind the newest one's.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

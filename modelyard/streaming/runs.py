@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.operators.runs import STEP_KEY, best_epochs, epoch_losses, latest_values
+from modelyard.operators.skew import lookup
 from modelyard.sources.stored import KeyedTable
 from modelyard.streaming.sinks import for_each_batch, upsert_batch, upsert_stream
 
@@ -41,7 +42,7 @@ def track_best_epochs(
         touched = batch.select("run_id").distinct()
         # Runs are numbered as they start, so the range alone skips most stored row groups.
         stored = steps.read().where(F.col("run_id").between(low, high))
-        current = best_epochs(epoch_losses(stored.join(touched, "run_id", "left_semi")))
+        current = best_epochs(epoch_losses(lookup(stored, touched, ["run_id"], "left_semi")))
         updates = touched.join(current.drop("last_loss"), "run_id", "left")
         upsert_batch(best, updates.fillna(0, ["n_epochs"]), label)
 

@@ -27,7 +27,9 @@ def fit_classifier(
     between = second_moments(classes, "transform(mean, x -> x * sqrt(n_rows))", width)
     # Unit vectors each add 1 to the trace.
     n_rows = max(1, round(np.trace(total)))
-    precision = np.linalg.inv((total - between) / n_rows + np.eye(width) * shrinkage / width)
+    covariance = (total - between) / n_rows + np.eye(width) * shrinkage / width
+    # Not inv: OpenBLAS 0.3.30 can deadlock in it once the process has forked to launch the JVM.
+    precision = np.linalg.pinv(covariance, hermitian=True)
 
     def discriminant(means: pa.Array, sizes: pa.Array) -> pa.Array:
         means = to_matrix(means)

@@ -8,16 +8,20 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
+import weakref
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.sources.files import Files
 
 _PACKAGE = Path(__file__).parent
-_shipped_to: set[str] = set()
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,14 +52,18 @@ def materialize(df: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
     context = spark.sparkContext
-    # A package that was imported from an archive came through --py-files and is there already.
-    if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
-        return
+    with _shipping:
+        # A package that was imported from an archive came through --py-files and is there already.
+        if context not in _shipped_to and _PACKAGE.is_dir():
+            path = f"{work_folder(spark, _PACKAGE.name)}.zip"
+            Files(spark).create(path, _package_archive())
+            context.addPyFile(path)
+            _shipped_to.add(context)
+
+
+def _package_archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{work_folder(spark, _PACKAGE.name)}.zip"
-    Files(spark).create(path, content.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context.applicationId)
+    return content.getvalue()

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from modelyard.cli import jobs
 from modelyard.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -49,6 +53,27 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def job_result(spark, request):
+    """Gives a job's collected result on a folder, for tests that are parametrized by job ``name``.
+
+    Small jobs mostly wait for planning, so all that the module's selected tests name run together.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected if hasattr(item, "callspec")]
+
+    with ThreadPoolExecutor(4) as pool:
+
+        @cache
+        def started(folder: str) -> dict[str, Future]:
+            def run(name: str) -> pa.Table:
+                return jobs()[name](spark, folder).toArrow()
+
+            return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+        yield lambda name, folder: started(folder)[name].result()
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

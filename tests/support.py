@@ -40,12 +40,12 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
     """Same column names, types and rows; floats may differ by rounding."""
-    expected = run_sql(folder, sql)
-    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert df.schema.simpleString() == schema.simpleString()
-    assert_same_rows(tuples(df), [tuple(row.values()) for row in expected.to_pylist()])
+    tables = (result.toArrow() if isinstance(result, DataFrame) else result), run_sql(folder, sql)
+    actual, expected = (from_arrow_schema(t.schema, prefer_timestamp_ntz=True) for t in tables)
+    assert actual.simpleString() == expected.simpleString()
+    assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in tables))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 2e-9) -> None:

@@ -15,9 +15,8 @@ NEEDS_EXAMPLES = {
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name not in NEEDS_EXAMPLES])
-def test_job_gives_no_rows_or_counts_none(spark, empty_dir, name):
-    rows = jobs()[name](spark, empty_dir).collect()
-    assert all(row["n_queries"] == 0 for row in rows)
+def test_job_gives_no_rows_or_counts_none(job_result, empty_dir, name):
+    assert all(row["n_queries"] == 0 for row in job_result(name, empty_dir).to_pylist())
 
 
 def test_training_says_that_it_has_no_examples(spark, empty_dir):

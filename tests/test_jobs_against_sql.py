@@ -22,5 +22,5 @@ STATED = {name: job for name, job in jobs().items() if _statement(job)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, _statement(STATED[name]))
+def test_job_matches_its_sql(job_result, data_dir, name):
+    assert_matches_sql(job_result(name, data_dir), data_dir, _statement(STATED[name]))

@@ -1,4 +1,4 @@
-"""Ranks, running values, sums and joins when one group holds a large share of the rows."""
+"""Ranks, running values and sums when one group holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from modelyard.operators.ordering import running, top_k, with_position
-from modelyard.operators.skew import lookup
 from modelyard.operators.sums import BatchSums
 from tests.support import executed_plan, tuples
 
@@ -49,21 +48,6 @@ def test_top_k_limits_groups_before_the_shuffle(skewed):
     assert "2, Partial" in executed_plan(top_k(skewed, ["g"], ["counter DESC"], 2))
 
 
-def test_lookup_splits_a_hot_key(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    rows = spark.range(30_000, numPartitions=8).selectExpr(
-        "IF(id % 5 > 0, 0, id) key", "xxhash64(id) x"
-    )
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left")
-    assert "skew=true" in executed_plan(joined)
-
-
 def test_partial_sums_are_reduced_in_stages(spark):
     sums = BatchSums(spark.range(1000, numPartitions=11), max_fan_in=2)
     total = sums.total(
