@@ -29,7 +29,8 @@ def member_error_moments(predictions: DataFrame, width: int) -> DataFrame:
     Gives ``epochs`` (highest first), ``n_essays`` that all of them predicted, and ``moments``: for
     each target, the mean products of the members' errors over those essays.
     """
-    last = top_k(predictions.select("run_id", "epoch").distinct(), ["run_id"], ["epoch DESC"], 3)
+    epochs = predictions.select("run_id", "epoch").distinct()
+    last = top_k(epochs, ["run_id"], ["epoch DESC"], N_MEMBERS)
     members = last.groupBy("run_id").agg(F.expr("sort_array(collect_list(epoch), false) AS epochs"))
     errors = (
         lookup(predictions, members, ["run_id"])

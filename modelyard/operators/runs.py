@@ -1,7 +1,7 @@
 """Metric logs of many training runs at once.
 
-A log has rows of ``run_id, metric, epoch, step, value, weight, logged_at``. Apart from
-``latest_values`` and ``wide_metrics``, the operators expect one row per run, metric and step.
+A log has rows of ``run_id, metric, epoch, step, value, weight, logged_at``. The analyses expect
+one row per run, metric and step, which is what ``latest_values`` makes of a raw log.
 *Epoch losses* are rows of ``run_id, epoch, val_loss``.
 """
 
@@ -32,6 +32,19 @@ def latest_values(log: DataFrame, metric: str | None = None) -> DataFrame:
     return log.groupBy(*STEP_KEY).agg(*map(F.expr, [*latest, "max(logged_at) AS logged_at"]))
 
 
+def split_by_time(log: DataFrame, n_periods: int) -> list[DataFrame]:
+    """The whole log as consecutive periods of equal length, each read through a pushed filter."""
+    first, last = log.selectExpr("min(logged_at)", "max(logged_at)").collect()[0]
+    if first is None:
+        return []
+    periods = []
+    for number in range(1, n_periods):
+        end = f"TIMESTAMP_NTZ '{first + (last - first) * number / n_periods}'"
+        periods.append(log.where(f"logged_at < {end}"))
+        log = log.where(f"logged_at >= {end}")
+    return [*periods, log]
+
+
 def wide_metrics(log: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per run and step, with each metric's last logged value in a column of its own."""
     latest = [

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
+from modelyard.functions.arrays import MIN_NORM
 from modelyard.functions.arrow import list_lengths, positions_within, to_matrix, unit_rows
 
 SCORE_SCALE = 1e9
@@ -17,6 +20,8 @@ ROUTING_COLUMNS = ("vector", "list_id", "lists", "floor")
 """Columns that steer a search and are left out of its result."""
 
 _QUERIES_PER_PRODUCT = 128
+_PRODUCTS_PER_GATHER = 32
+"""Scoring one picked pair costs about as much as this many in a full matrix product."""
 
 
 def result_schema(queries: DataFrame, members: DataFrame) -> StructType:
@@ -43,10 +48,20 @@ class Block:
         self.vectors = vectors
         self._rough_error = (vectors.shape[1] + 4) * np.finfo(np.float32).eps
 
+    @cached_property
+    def _norms(self) -> np.ndarray:
+        squares = np.einsum("ij,ij->i", self.vectors, self.vectors, dtype=np.float64)
+        return np.maximum(np.sqrt(squares), MIN_NORM)
+
     @cached_property
     def _single_precision(self) -> np.ndarray:
-        parts = np.array_split(self.vectors, 1 + len(self.vectors) // 4096)
-        return np.concatenate([unit_rows(part).astype(np.float32) for part in parts])
+        units = np.empty(self.vectors.shape, np.float32)
+        return np.divide(self.vectors, self._norms[:, None], out=units)
+
+    @cached_property
+    def _earlier_copies(self) -> np.ndarray:
+        seen = defaultdict(count)
+        return np.array([next(seen[vector.tobytes()]) for vector in self.vectors])
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and rounded cosines of each unit-length query's best ``k``, best first.
@@ -54,31 +69,41 @@ class Block:
         Single precision rules out most rows; the rest are ranked in double precision.
         """
         k = min(k, len(self.vectors))
-        n_stripes = max(256, 16 * k)
-        is_small = len(self.vectors) < 2 * n_stripes
-        if is_small:
-            rows, units = np.arange(len(self.vectors)), unit_rows(self.vectors)
-        found, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
+        rows, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
         for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
             part = slice(start, start + _QUERIES_PER_PRODUCT)
-            if not is_small:
-                rows = self._contenders(queries[part], k, n_stripes)
-                units = unit_rows(self.vectors[rows])
-            # One whole number orders by falling score and then by row.
-            keys = np.arange(len(rows)) - len(rows) * np.rint(queries[part] @ units.T * SCORE_SCALE)
-            best = np.sort(_smallest(keys, k), axis=1).astype(np.int64)
-            falling, place = np.divmod(best, len(rows))
-            found[part], scores[part] = rows[place], -falling / SCORE_SCALE
-        return found, scores
-
-    def _contenders(self, queries: np.ndarray, k: int, n_stripes: int) -> np.ndarray:
-        """All rows that can be among the best ``k`` of any of these queries."""
+            rows[part], scores[part] = self._rank(
+                queries[part], self._contenders(queries[part], k), k
+            )
+        return rows, scores
+
+    def _contenders(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query and row, whether the row can be among the query's best ``k``."""
         rough = queries.astype(np.float32) @ self._single_precision.T
-        whole = rough.shape[1] // n_stripes * n_stripes
+        n_stripes = 1 if k == 1 else min(len(self.vectors), 16 * k)
+        whole = len(self.vectors) // n_stripes * n_stripes
         peaks = rough[:, :whole].reshape(len(queries), -1, n_stripes).max(axis=1)
         # k different stripes reach this score, so the k-th best row does too.
-        reached = -_smallest(-peaks, k).max(axis=1, keepdims=True)
-        return np.flatnonzero((rough >= reached - self._rough_error).any(axis=0))
+        reached = np.partition(peaks, -k, axis=1)[:, [-k]]
+        contends = rough >= reached - self._rough_error
+        if np.count_nonzero(contends) > 4 * k * _QUERIES_PER_PRODUCT:
+            # So many ties suggest a repeated vector, of which only the first k copies can win.
+            contends &= self._earlier_copies < k
+        return contends
+
+    def _rank(
+        self, queries: np.ndarray, contends: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        query, row = np.divmod(np.flatnonzero(contends), len(self.vectors))
+        if len(row) * _PRODUCTS_PER_GATHER > contends.size:
+            products = (queries @ self.vectors.T)[query, row]
+        else:
+            products = np.einsum("ij,ij->i", queries[query], self.vectors[row].astype(np.float64))
+        rounded = np.rint(products / self._norms[row] * SCORE_SCALE)
+        # One whole number orders by query and then by falling score; rows are in order already.
+        order = np.argsort(query * 4 * SCORE_SCALE - rounded, stable=True)
+        best = order[np.searchsorted(query, np.arange(len(queries)))[:, None] + np.arange(k)]
+        return row[best], rounded[best] / SCORE_SCALE
 
     def may_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """False for the unit-length queries to which no row has a cosine as high as their floor."""
@@ -87,12 +112,6 @@ class Block:
         return best >= floors - self._rough_error
 
 
-def _smallest(matrix: np.ndarray, k: int) -> np.ndarray:
-    if k == 1:
-        return matrix.min(axis=1, keepdims=True)
-    return np.partition(matrix, k - 1, axis=1)[:, :k]
-
-
 class Members:
     """Base rows with a ``list_id``, matched against queries that name the ``lists`` to search."""
 

@@ -17,6 +17,7 @@ from modelyard.functions.hashing import hash_sample
 from modelyard.operators.ordering import top_k
 from modelyard.operators.search.blocks import Members, result_schema
 from modelyard.operators.search.tiles import Shelves, packed_vector, search_tiles
+from modelyard.operators.skew import MAX_BROADCAST_BYTES
 from modelyard.operators.sums import count_by
 from modelyard.workspace import materialize
 
@@ -25,13 +26,13 @@ from modelyard.workspace import materialize
 class SearchLimits:
     """Sizes at which a search changes strategy. They affect its cost and never its result."""
 
-    broadcast_bytes: int = 64 << 20
+    broadcast_bytes: int = MAX_BROADCAST_BYTES
     """A side that measures at most this much may be sent to every task."""
 
     tile_rows: int = 32_768
     """About the most queries, and the most base rows, that one task holds together."""
 
-    flat_pairs: int = 50_000_000_000
+    flat_pairs: int = 20_000_000_000
     """An exact search with at most this many comparisons is not worth pruning."""
 
     list_rows: int = 1024
@@ -93,6 +94,7 @@ class ListJoin:
         self.centroids = centroids
         self.limits = limits
         self.fits_broadcast = n_bytes <= limits.broadcast_bytes
+        self._shared: Broadcast | None = None
         self._thinned: dict[int, tuple[DataFrame, np.ndarray]] = {}
 
     def search(self, queries: DataFrame, k: int, skip_self: bool = False) -> DataFrame:
@@ -100,16 +102,21 @@ class ListJoin:
             members, sizes = self._without_surplus_copies(k + skip_self)
             shelves = Shelves(self.centroids, sizes, self.limits.tile_rows)
             return search_tiles(queries, members, shelves, k, skip_self)
-        shared = self._broadcast
+        self.prepare(k)
+        shared = self._shared
 
         def search_batch(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
             return shared.value.match(pa.table(batch), k, skip_self).to_batches()
 
         return map_batches(queries, search_batch, result_schema(queries, self.members))
 
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        return self.members.sparkSession.sparkContext.broadcast(Members(self.members.toArrow()))
+    def prepare(self, k: int) -> None:
+        """Do now the work on the members that all searches for ``k`` neighbours share."""
+        if not self.fits_broadcast:
+            self._without_surplus_copies(k)
+        elif self._shared is None:
+            context = self.members.sparkSession.sparkContext
+            self._shared = context.broadcast(Members(self.members.toArrow()))
 
     def _without_surplus_copies(self, k: int) -> tuple[DataFrame, np.ndarray]:
         """The members that can be among any query's best ``k``, and their number per list.
@@ -120,7 +127,7 @@ class ListJoin:
         if k not in self._thinned:
             members, n_lists = self.members, len(self.centroids)
             sizes = count_by(members, "list_id", n_lists)
-            hot = np.flatnonzero(sizes > max(self.limits.tile_rows, 4 * np.median(sizes)))
+            hot = np.flatnonzero(sizes > self.limits.tile_rows)
             if len(hot):
                 is_hot = f"list_id IN ({', '.join(map(str, hot))})"
                 copies = members.where(is_hot).withColumn("bytes", packed_vector())

@@ -90,7 +90,9 @@ def nn_accuracy_benchmark(
 
     queries = truth.selectExpr("id", "query AS vector", "target", "best_score")
     for n_lists, trained in zip(list_counts, ivf_train_all(base, list_counts), strict=True):
-        index, started = IvfIndex.build(base, trained), perf_counter()
+        index = IvfIndex.build(base, trained)
+        index.join.prepare(k=1)
+        started = perf_counter()
         record(n_lists, index.search(queries), started)
 
     outputs.report(queries_per_second=speeds)
@@ -130,6 +132,7 @@ def ann_load_benchmark(
         else:
             trained = ivf_train(base, n_lists, **ROUGH_CLUSTERING)
             index, n_candidates = IvfIndex.build(base, trained), "n_candidates"
+            index.join.prepare(k=1)
         built = perf_counter()
         found = index.search(queries[budget])
         summary = found.selectExpr("count(*)", "avg(score)", f"avg({n_candidates})").collect()[0]

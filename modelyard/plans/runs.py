@@ -37,15 +37,14 @@ def store_metric_logs(
 ) -> DataFrame:
     """Upsert the log into a store that is filed by experiment, and return the store's content.
 
-    The log's days are dealt into ``n_deliveries`` commits. After a stop, or when the same input is
-    loaded again, the deliveries that are in the store already are skipped.
+    The log goes in as ``n_deliveries`` consecutive periods, one commit each. After a stop, or when
+    the same input is loaded again, the deliveries that are in the store already are skipped.
     """
     outputs = Outputs(spark, out, "store_metric_logs")
     label = outputs.label(data, "metric_logs", settings=n_deliveries)
     log, runs = read_table(spark, data, "metric_logs"), read_table(spark, data, "train_runs")
     store = MetricStore(spark, outputs.folder("metrics"))
-    for number in range(n_deliveries):
-        delivery = log.where(f"pmod(unix_date(date(logged_at)), {n_deliveries}) = {number}")
+    for number, delivery in enumerate(logs.split_by_time(log, n_deliveries)):
         store.load(delivery, runs, f"{label}_{number}")
     return store.read()
 

@@ -210,6 +210,8 @@ class StoredTable(CommitFolder):
         return rows.drop("commit", "bucket")
 
     def _write(self, df: DataFrame, folder: str) -> None:
+        if {"commit", "bucket"} & set(df.columns):
+            raise ValueError("the column names commit and bucket are taken by the table's folders")
         folders = []
         if self.cluster_by:
             folders = ["bucket"]
@@ -255,6 +257,10 @@ class GroupedTable(StoredTable):
         super().__init__(spark, path, **layout)
         self.group = list(group)
 
+    def has_label(self, label: str) -> bool:
+        """Only the newest commit counts, as a later one may have replaced an older one's groups."""
+        return super().has_label(label) and self.newest().label == label
+
     def _resolve(self, rows: DataFrame, n_commits: int) -> DataFrame:
         current = rows
         if n_commits > 1:

@@ -139,6 +139,7 @@ def test_approximate_search_tunes_itself_to_data_without_clusters(spark, strateg
 def test_single_precision_screening_never_changes_the_result(seed, n, k, spread):
     random = np.random.default_rng(seed)
     base, queries = (1 + spread * random.normal(size=(m, 8)) for m in (n, 5))
+    base[::3] = queries[0]
     found, _ = Block(base).nearest(unit(queries), k)
     assert list(found.ravel()) == [row[1] for row in true_neighbours(queries, base, k)]
 
