@@ -98,7 +98,7 @@ class Block:
         if len(row) * _PRODUCTS_PER_GATHER > contends.size:
             products = (queries @ self.vectors.T)[query, row]
         else:
-            products = np.einsum("ij,ij->i", queries[query], self.vectors[row].astype(np.float64))
+            products = np.einsum("ij,ij->i", queries[query], self.vectors[row])
         rounded = np.rint(products / self._norms[row] * SCORE_SCALE)
         # One whole number orders by query and then by falling score; rows are in order already.
         order = np.argsort(query * 4 * SCORE_SCALE - rounded, stable=True)

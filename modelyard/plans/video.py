@@ -1,7 +1,7 @@
 """Video jobs: metadata, clips, sampled frames and labels.
 
 A path may be listed more than once. Repeats are removed from each job's results, which are far
-smaller than the videos, so whole videos are never shuffled.
+smaller than the videos, so a large table of videos is never shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import argmax
 from modelyard.operators import video
 from modelyard.operators.inference import classify_frames
+from modelyard.operators.skew import spread
 from modelyard.operators.vectors import average_vectors
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_image_classifier
@@ -102,7 +103,7 @@ def classify_videos(
 ) -> DataFrame:
     """Label every video by the image model's mean class scores over one frame per second."""
     classifier = load_image_classifier(spark, data)
-    frames = _frame_each_second(read_table(spark, data, "videos"), decoder)
+    frames = _frame_each_second(spread(read_table(spark, data, "videos")), decoder)
     scored = classify_frames(frames, classifier).select("path", "frame_no", "logits", "problem")
     scored = _without_problems(scored, Outputs(spark, out, "classify_videos"))
     means = average_vectors(scored, ["path"], "logits", len(classifier.classes))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.sources.stored import StoredTable
+from modelyard.sources.tables import read_parquet
 
 
 def read_split_json(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +42,6 @@ def read_embeddings(
     ``path`` is plain Parquet or a table from ``write_embeddings``. The parts of a composite key
     are joined with colons.
     """
-    stored = StoredTable(spark, path)
-    table = stored.read() if stored.exists() else spark.read.parquet(path)
+    table = read_parquet(spark, path)
     identity = key[0] if len(key) == 1 else f"concat_ws(':', {', '.join(key)})"
     return table.selectExpr(f"{identity} AS id", f"{column} AS vector", "intent", "target")

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.sources.files import Files, escape_glob
+from modelyard.sources.stored import StoredTable
 
 Inputs = str | Mapping[str, str]
 """A folder that holds ``<table>.parquet`` for each table, or a mapping from table to location."""
@@ -48,9 +49,15 @@ def table_path(data: Inputs, name: str) -> str:
     return str(data[name]) if isinstance(data, Mapping) else f"{data}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Scan plain Parquet files, or the current content of a table that a job has stored."""
+    stored = StoredTable(spark, path, schema=schema)
+    return stored.read() if stored.exists() else spark.read.load(path, "parquet", schema)
+
+
 def read_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
     """Scan one input table. A table with no declared schema uses the one in its files."""
-    return spark.read.load(table_path(data, name), format="parquet", schema=SCHEMAS.get(name))
+    return read_parquet(spark, table_path(data, name), SCHEMAS.get(name))
 
 
 def stream_table(

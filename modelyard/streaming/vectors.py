@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.functions.arrays import vector_problem
 from modelyard.operators.search import ExactSearch, index_members, nn_classify
-from modelyard.operators.skew import deal_out
+from modelyard.operators.skew import deal_out, spread
 from modelyard.sources.index_store import IndexStore
 from modelyard.sources.stored import StoredTable
 from modelyard.streaming.sinks import for_each_batch
@@ -28,7 +28,7 @@ def append_to_index(
     problem = vector_problem("vector", width, allow_zero=False)
 
     def write(batch: DataFrame, label: str) -> None:
-        judged = batch.selectExpr("id", "vector", f"{problem} AS problem")
+        judged = spread(batch.selectExpr("id", "vector", f"{problem} AS problem"))
         quarantine.append(judged.where("problem IS NOT NULL"), label)
         members.append(index_members(judged.where("problem IS NULL"), centroids), label)
 

@@ -11,7 +11,7 @@ from modelyard.sources.corpus import read_embeddings
 from modelyard.sources.csv_files import read_scored_csv
 from modelyard.sources.metric_store import MetricStore
 from modelyard.sources.stored import KeyedTable, StoredTable
-from modelyard.sources.tables import SCHEMAS
+from modelyard.sources.tables import SCHEMAS, read_table
 from modelyard.workspace import shared_folder, work_folder
 from tests.support import executed_plan, keyed, tuples
 
@@ -33,6 +33,13 @@ def test_a_labelled_append_happens_once_even_after_compaction(spark, out):
     assert len(table.live()) == 1
 
 
+def test_a_stored_table_serves_as_input_with_its_current_content(spark, out):
+    table = StoredTable(spark, out).replace(spark.range(5)).replace(spark.range(1))
+    assert tuples(read_table(spark, {"numbers": out}, "numbers")) == [(0,)]
+    with pytest.raises(ValueError, match="bucket"):
+        table.replace(spark.range(1).toDF("bucket"))
+
+
 def test_an_unwritten_table_is_empty_only_if_it_is_declared(spark, out):
     assert StoredTable(spark, out, schema="id int").read().isEmpty()
     with pytest.raises(FileNotFoundError):
