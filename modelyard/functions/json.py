@@ -11,17 +11,17 @@ from modelyard.functions.arrays import bind
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def json_members(text: str) -> str:
-    """A JSON object as ``map<string, variant>`` in written order; null for any other text.
+def json_members(text: str, values: str = "variant") -> str:
+    """A JSON object as a map to ``values``, in written order; null for any other text.
 
     The text is parsed inside a list that ends with its own hash. The parser reaches that end mark
     as the second entry only if nothing trails the object.
     """
     mark = f"string(xxhash64({text}))"
-    wrapped = f"""concat('[', {text}, ',{{"', {mark}, '":0}}]')"""
+    wrapped = f"""concat('[', {text}, ',{{"', {mark}, '":null}}]')"""
     return bind(
         "parsed",
-        f"from_json({wrapped}, 'array<map<string, variant>>', {_STANDARD_JSON})",
+        f"from_json({wrapped}, 'array<map<string, {values}>>', {_STANDARD_JSON})",
         f"IF(size(parsed) = 2 AND map_keys(get(parsed, 1)) = array({mark}), parsed[0], NULL)",
     )
 

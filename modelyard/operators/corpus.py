@@ -17,7 +17,7 @@ def parse_splits(files: DataFrame) -> DataFrame:
     """
     splits = bind(
         "lists",
-        f"transform_values({json_members('body')}, (name, value) -> {as_list('value')})",
+        json_members("body", "array<variant>"),
         "IF(exists(map_values(lists), list -> list IS NULL), NULL, map_entries(lists))",
     )
     entry = bind(

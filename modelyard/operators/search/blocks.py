@@ -20,6 +20,7 @@ ROUTING_COLUMNS = ("vector", "list_id", "lists", "floor")
 """Columns that steer a search and are left out of its result."""
 
 _QUERIES_PER_PRODUCT = 128
+_SCORES_PER_PRODUCT = 1 << 23
 _PRODUCTS_PER_GATHER = 32
 """Scoring one picked pair costs about as much as this many in a full matrix product."""
 
@@ -70,11 +71,11 @@ class Block:
         """
         k = min(k, len(self.vectors))
         rows, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-        for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-            part = slice(start, start + _QUERIES_PER_PRODUCT)
-            rows[part], scores[part] = self._rank(
-                queries[part], self._contenders(queries[part], k), k
-            )
+        step = np.clip(_SCORES_PER_PRODUCT // len(self.vectors), 1, _QUERIES_PER_PRODUCT)
+        for start in range(0, len(queries), step):
+            part = slice(start, start + step)
+            contends = self._contenders(queries[part], k)
+            rows[part], scores[part] = self._rank(queries[part], contends, k)
         return rows, scores
 
     def _contenders(self, queries: np.ndarray, k: int) -> np.ndarray:

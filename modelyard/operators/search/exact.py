@@ -8,10 +8,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrow import batch_udf, map_batches, to_lists, unit_rows
+from modelyard.functions.arrow import map_batches, to_lists, unit_rows
 from modelyard.operators.search.blocks import Members, finite_matrix, result_schema
 from modelyard.operators.search.ivf import IvfIndex
 from modelyard.operators.search.kmeans import ROUGH_CLUSTERING, ivf_train, max_lists
@@ -21,7 +21,7 @@ from modelyard.operators.search.tiles import merge_partial_results
 _BOUND_SLACK = 1e-4
 """Covers what rounding cosines to nine decimals can do to the angles in a bound."""
 
-_BOUNDS_PER_CHUNK = 1 << 20
+_BOUNDS_PER_BATCH = 1 << 20
 
 
 def knn_join(
@@ -50,8 +50,8 @@ class ExactSearch:
     """A base prepared once for any number of exact searches.
 
     A small base is broadcast, and so are a few queries against a large base. When both sides are
-    large the base is clustered, and a query is sent only to those clusters that can be shown to
-    have room for one of its best neighbours.
+    large the base is clustered, and a query skips the clusters that provably hold none of its best
+    neighbours.
     """
 
     def __init__(self, base: DataFrame | VectorSet, limits: SearchLimits = SearchLimits()):
@@ -65,15 +65,18 @@ class ExactSearch:
     ) -> DataFrame:
         """``skip_self`` keeps a query from matching the base row that has its own id."""
         queries, limits = VectorSet.of(queries), self.limits
-        if not self._flat.fits_broadcast and queries.n_rows <= limits.few_queries:
-            if queries.n_bytes <= limits.broadcast_bytes:
-                return self._scan_base(queries.rows, k, skip_self)
+        if not self._flat.fits_broadcast and self._are_few(queries):
+            return self._scan_base(queries.rows, k, skip_self)
         n_base = self.base.n_rows
         if n_base <= limits.tile_rows or n_base * queries.n_rows <= limits.flat_pairs:
             asking = queries.rows.selectExpr("*", "array(0) AS lists")
             return self._flat.search(asking, k, skip_self)
         return self._search_clusters(queries.rows, k, skip_self)
 
+    def _are_few(self, queries: VectorSet) -> bool:
+        limits = self.limits
+        return queries.n_rows <= limits.few_queries and queries.n_bytes <= limits.broadcast_bytes
+
     def _scan_base(self, queries: DataFrame, k: int, skip_self: bool) -> DataFrame:
         asking = queries.selectExpr("id", "vector", "array(0) AS lists")
         shared = queries.sparkSession.sparkContext.broadcast(asking.toArrow())
@@ -92,9 +95,7 @@ class ExactSearch:
         )
         floors = nearby.where(f"rank = {k}").selectExpr("id", "score AS floor")
         bounded = queries.join(floors, "id", "left").fillna(-1.0, ["floor"])
-        found = self._index.join.search(
-            bounded.withColumn("lists", self._lists_within_reach), k, skip_self
-        )
+        found = self._index.join.search(self._with_lists_in_reach(bounded), k, skip_self)
         return found.drop("neighbor_centroid_cosine")
 
     @cached_property
@@ -104,24 +105,30 @@ class ExactSearch:
         return IvfIndex.build(self.base, trained, self.limits)
 
     @cached_property
-    def _lists_within_reach(self) -> Column:
-        centroids = self._index.centroids
+    def _rim_cosines(self) -> np.ndarray:
+        """For each cluster, the cosine between its centroid and its farthest member."""
         rims = self._index.members.groupBy("list_id").agg(F.min("centroid_cosine").alias("rim"))
-        rims = rims.toArrow()
-        rim_cosines = np.ones(len(centroids))
-        rim_cosines[rims["list_id"].to_numpy()] = rims["rim"].to_numpy()
-
-        def within_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            units, floors = unit_rows(finite_matrix(vectors)), np.asarray(floors)[:, None]
-            step, parts = max(1, _BOUNDS_PER_CHUNK // len(centroids)), []
-            for start in range(0, len(units), step):
-                bounds = best_possible_cosines(units[start : start + step], centroids, rim_cosines)
-                reached = bounds + _BOUND_SLACK >= floors[start : start + step]
-                lists = pa.array(np.nonzero(reached)[1], pa.int32())
-                parts.append(to_lists(reached.sum(axis=1), lists))
-            return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-
-        return batch_udf(within_reach, "array<int>")("vector", "floor")
+        measured, cosines = rims.toArrow(), np.ones(len(self._index.centroids))
+        cosines[measured["list_id"].to_numpy()] = measured["rim"].to_numpy()
+        return cosines
+
+    def _with_lists_in_reach(self, queries: DataFrame) -> DataFrame:
+        """Add ``lists``: the clusters that may hold a row at or above each query's ``floor``."""
+        centroids, rim_cosines = self._index.centroids, self._rim_cosines
+        # A query far from all others reaches every cluster, so batches shrink as clusters multiply.
+        step = max(1, _BOUNDS_PER_BATCH // len(centroids))
+
+        def add_lists(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                units = unit_rows(finite_matrix(part["vector"]))
+                bounds = best_possible_cosines(units, centroids, rim_cosines)
+                reached = bounds + _BOUND_SLACK >= np.asarray(part["floor"])[:, None]
+                lists = to_lists(reached.sum(axis=1), pa.array(np.nonzero(reached)[1], pa.int32()))
+                yield part.append_column("lists", lists)
+
+        schema = queries.selectExpr("*", "CAST(NULL AS array<int>) AS lists").schema
+        return map_batches(queries, add_lists, schema)
 
 
 def best_possible_cosines(

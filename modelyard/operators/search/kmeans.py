@@ -102,6 +102,7 @@ def _iterate(
     max_moved: float | None,
     max_passes: int,
 ) -> list[Centroids]:
+    """Measure each setting's proposed centroids, and accept them until they bring too little."""
     sums = BatchSums(vectors)
     accepted: dict[int, Centroids] = {}
     proposed = dict(enumerate(starts))
@@ -113,10 +114,9 @@ def _iterate(
         for i, (totals, sizes, n_moved) in zip(list(proposed), outcomes, strict=True):
             points = proposed.pop(i)
             measured = Centroids(points, sizes, (totals * points).sum(axis=1))
-            is_stable = not max_moved or n_moved <= max_moved * sizes.sum()
-            if i in accepted and measured.mean_cosine - accepted[i].mean_cosine < tolerance:
-                if is_stable:
-                    continue
+            gain = measured.mean_cosine - accepted[i].mean_cosine if i in accepted else np.inf
+            if gain < tolerance and (not max_moved or n_moved <= max_moved * sizes.sum()):
+                continue
             accepted[i] = measured
             moved_points = np.where(totals.any(axis=1, keepdims=True), unit_rows(totals), points)
             if not np.allclose(moved_points, points, rtol=0, atol=1e-12):

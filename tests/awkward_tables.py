@@ -67,6 +67,9 @@ def _intent_files() -> list[tuple]:
         '{"train": [["ok", "c"]], "val": null}',
         '{"train": [["ok", "c"]], "val": "[]"}',
         '{"train": [["ok", "c"]], "val": {"x": []}}',
+        '{"version": 2, "train": [["ok", "c"]]}',
+        '{"note": "", "train": [["ok", "c"]], "done": true}',
+        '{"train": [["ok", "c"], [bare, "c"]], "val": []}',
         '{"train": [["ok", "c"]]} trailing',
         '{"train": [["ok", "c"]]}]',
         '{"train": [["ok", "c"]]}, {"val": []}',
