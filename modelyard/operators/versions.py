@@ -1,8 +1,8 @@
 """Versioned datasets: manifests, their differences and history, and content-addressed stores.
 
 A *manifest* lists ``path, size_bytes, object_hash`` for the files of a ``dataset, version_no``.
-A store *listing* has ``store_name, object_hash, content``. Contents are hashed where they are
-read, and only hashes are shuffled.
+A store *listing* has ``store_name, object_hash, content``. These operators hash contents where
+they are read, and shuffle only the hashes.
 """
 
 from __future__ import annotations

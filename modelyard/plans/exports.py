@@ -82,12 +82,9 @@ def verify_text_model_export(
 ) -> DataFrame:
     """Run the text encoder's exported file and its layers on every utterance, and compare them."""
     texts = read_table(spark, data, "intent_vectors").select("vec_id", "intent").dropna()
-    checks = check_text_export(
-        spread(texts), "intent", load_text_encoder(spark, data), REQUEST_TOKENS
-    )
-    return Outputs(spark, out, "verify_text_model_export").verdict(
-        checks.drop("intent"), "is_close"
-    )
+    encoder = load_text_encoder(spark, data)
+    checks = check_text_export(spread(texts), "intent", encoder, REQUEST_TOKENS).drop("intent")
+    return Outputs(spark, out, "verify_text_model_export").verdict(checks, "is_close")
 
 
 def verify_image_model_export(
