@@ -89,7 +89,7 @@ def attach(docs: DataFrame, found: DataFrame, *, once: bool = False) -> tuple[Da
     right = found.select(*KEY, values).toDF(*key, name)
     left = docs.withColumns(dict(zip(key, key_columns(), strict=True)))
     if once:
-        others = F.struct(*(docs[i] for i, column in enumerate(docs.columns) if column != "text"))
+        others = F.struct(*(f"`{c.replace('`', '``')}`" for c in docs.columns if c != "text"))
         copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(others.cast("string")))
         left = left.withColumn(name, copy_no).where(F.col(name) == 1).drop(name)
     return left.join(right, key, "left").drop(*key), name
