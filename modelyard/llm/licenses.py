@@ -153,15 +153,15 @@ def find_notices(
         .join(F.broadcast(details), "template_no")
         .selectExpr(
             *(*KEY, "license", "family", "terms", "may_lack"),
-            "greatest(start - offset, 0) AS word",
             "size(wanted) AS n_wanted",
-            """size(array_intersect(wanted, slice(
-                shingles, int(greatest(word - may_lack, 0)) + 1, int(span + 2 * may_lack)
-            ))) AS n_found""",
+            "int(greatest(start - offset - may_lack, 0)) AS origin",
+            f"slice(shingles, origin + 1, int(span + 2 * may_lack + {banding.window})) AS stretch",
+            "array_intersect(stretch, wanted) AS found",
         )
-        .where("n_wanted - n_found <= may_lack")
+        .where("n_wanted - size(found) <= may_lack")
+        .withColumn("word", F.expr("origin + array_position(stretch, get(found, 0)) - 1"))
     )
-    best = F.expr("min(struct(-n_found / n_wanted AS lack, word)) AS best")
+    best = F.expr("min(struct(-size(found) / n_wanted AS lack, word)) AS best")
     return (
         hits.groupBy(*KEY, "license", "family", "terms")
         .agg(best)
