@@ -25,17 +25,24 @@ MAX_BUCKETS = 1 << 20
 
 SYMBOLS = "#*$%&|<>"
 
+_PUNCTUATION = r"!-/:-@\[-`{-~"
+TOKEN = f"[^{documents.SPACE}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
+"""Punctuation is a token of its own, so that markup counts alike whatever word it clings to."""
 
-def _features(words: Column, n_buckets: int) -> Column:
-    """The bucket of each word, and of each word with the one before it or the text's start."""
+
+def _features(text: Column, n_buckets: int) -> Column:
+    """The bucket of each token, and of each token with the one before it or the text's start."""
 
     def bucket(*gram: Column) -> Column:
         return F.pmod(F.xxhash64(*gram), F.lit(n_buckets)).cast("int")
 
-    def bigram(word: Column, i: Column) -> Column:
-        return bucket(F.coalesce(F.get(words, i - 1), F.lit("")), word)
+    def hash_all(tokens: Column) -> Column:
+        def bigram(token: Column, i: Column) -> Column:
+            return bucket(F.coalesce(F.get(tokens, i - 1), F.lit("")), token)
+
+        return F.concat(F.transform(tokens, lambda t: bucket(t)), F.transform(tokens, bigram))
 
-    return F.concat(F.transform(words, lambda word: bucket(word)), F.transform(words, bigram))
+    return let(F.regexp_extract_all(text, F.lit(TOKEN), 0), hash_all)
 
 
 def fit_log_ratios(
@@ -50,15 +57,17 @@ def fit_log_ratios(
     if not 1 <= n_buckets <= MAX_BUCKETS or smoothing <= 0:
         raise ValueError(f"need 1 to {MAX_BUCKETS} buckets and a positive smoothing")
     ids = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
+    # For a plain explode, Spark would compute the features a second time to skip empty lists.
     counts = (
         docs.select("doc_id", documents.text().alias("text"))
         .join(broadcast_if_small(ids), "doc_id", "left")
-        .select("is_trusted", documents.words(F.col("text")).alias("words"))
-        .select("is_trusted", F.explode(_features(F.col("words"), n_buckets)).alias("bucket"))
+        .select("is_trusted", _features(F.col("text"), n_buckets).alias("buckets"))
+        .select("is_trusted", F.explode_outer("buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
         .collect()
     )
+    counts = [row for row in counts if row.bucket is not None]
     n_raw, n_target = sum(row.raw for row in counts), sum(row.target for row in counts)
     prior, ratios = smoothing * n_buckets, [0.0] * n_buckets
     for bucket, raw, target in counts:
@@ -66,12 +75,15 @@ def fit_log_ratios(
     return ratios
 
 
-def _mean_log_ratio(words: Column, log_ratios: Sequence[float]) -> Column:
+def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     # One string that folds to a constant array keeps the plan small.
     weights = F.split(F.lit(",".join(map(repr, log_ratios))), ",").cast("array<double>")
-    features = _features(words, len(log_ratios))
-    total = F.aggregate(features, F.lit(0.0), lambda so_far, i: so_far + F.get(weights, i))
-    return total / F.greatest(2 * F.size(words), F.lit(1))
+
+    def mean_weight(buckets: Column) -> Column:
+        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, i: so_far + F.get(weights, i))
+        return total / F.greatest(F.size(buckets), F.lit(1))
+
+    return let(_features(text, len(log_ratios)), mean_weight)
 
 
 def _count_repeat_words(words: Column) -> Column:
@@ -133,7 +145,7 @@ def judge(
         }
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            _mean_log_ratio(words, log_ratios).alias("log_ratio"),
+            _mean_log_ratio(text, log_ratios).alias("log_ratio"),
         )
 
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
