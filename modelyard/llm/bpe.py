@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import batch_udf, to_lists, to_struct
 from modelyard.llm import documents
-from modelyard.llm.piece_cache import TOKEN_ID, PieceCache, pack_ids, unpack_ids
+from modelyard.llm.piece_cache import (
+    TEXT_BYTES_PER_CALL,
+    TOKEN_ID,
+    PieceCache,
+    pack_ids,
+    unpack_ids,
+)
 from modelyard.llm.text_arrays import byte_lengths, in_slices, to_binaries, to_flat
 from modelyard.sources.files import Files
 
@@ -63,7 +69,7 @@ class Vocabulary:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(lambda pieces: [merge_pairs(piece, self.ranks) for piece in pieces])
+        return PieceCache(lambda piece: merge_pairs(piece, self.ranks))
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -110,7 +116,6 @@ def encode(
     """
     vocabulary = _broadcast_vocabulary(docs.sparkSession, rank_file)
 
-    @in_slices
     def encode_texts(texts: pa.Array) -> pa.Array:
         ids = vocabulary.value.encode(texts)
         return to_struct(
@@ -120,7 +125,8 @@ def encode(
         )
 
     fields = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    encoder = batch_udf(encode_texts, fields + (", offsets array<int>" if with_offsets else ""))
+    fields += ", offsets array<int>" if with_offsets else ""
+    encoder = batch_udf(in_slices(encode_texts, TEXT_BYTES_PER_CALL), fields)
     return documents.with_results(docs, encoder(F.make_valid_utf8(documents.text())))
 
 

@@ -77,41 +77,40 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
     """Replace pairs by rules until no pair occurs ``min_count`` times.
 
     A pass replaces all frequent pairs at once. Where two of them overlap, the more frequent wins.
-    A pair that is rare stays rare, so later passes count only around what is still in play.
+    A rare pair stays rare when either of its symbols grows, so its place is not looked at again.
     """
     n_terminals = int(ids.max(initial=0)) + 1
-    sequence, length_of = ids.astype(np.int32), np.ones(n_terminals, np.int32)
-    rules = [np.empty((0, 2), np.int32)]
-    places = np.arange(len(sequence) - 1)
+    sequence, length_of = ids.astype(np.int64), np.ones(n_terminals, np.int32)
+    following, stays = np.arange(1, len(ids) + 1), np.ones(len(ids), bool)
+    places, rules = np.arange(len(ids) - 1), [np.empty((0, 2), np.int64)]
     while len(places):
-        pairs, ranks = _rank_pairs(sequence, places, len(length_of), min_count)
-        frequent = np.flatnonzero(ranks)
-        places, ranks = places[frequent], ranks[frequent]
-        winners = np.flatnonzero(_beats_overlaps(places, ranks))
-        replaced, pair_no = places[winners], ranks[winners] - 1
+        codes = sequence.take(places) * len(length_of) + sequence.take(following.take(places))
+        pairs, ranks = _rank_codes(codes, min_count)
+        frequent = np.flatnonzero(ranks > 0)
+        places, ranks = places.take(frequent), ranks.take(frequent)
+        overlaps_next = np.append(following.take(places[:-1]) == places[1:], False)[: len(places)]
+        winners = np.flatnonzero(_beats_overlaps(ranks, overlaps_next))
+        replaced, pair_no = places.take(winners), ranks.take(winners) - 1
 
         is_used = np.bincount(pair_no, minlength=len(pairs)) > 0
-        sequence[replaced] = len(length_of) + offsets_of(is_used)[pair_no]
-        rules.append(pairs[is_used])
+        sequence[replaced] = len(length_of) + offsets_of(is_used).take(pair_no)
+        rules.append(np.stack(np.divmod(pairs[is_used], len(length_of)), axis=1))
         length_of = np.append(length_of, length_of[rules[-1]].sum(axis=1, dtype=np.int32))
 
-        stays, in_play = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
-        stays[replaced + 1], in_play[places] = False, True
-        sequence, in_play = sequence.compress(stays), in_play.compress(stays)
-        in_play[np.maximum(replaced - np.arange(len(replaced)) - 1, 0)] = True
-        places = np.flatnonzero(in_play[:-1])
-    return Grammar(n_terminals, np.concatenate(rules), length_of[n_terminals:], sequence)
-
-
-def _rank_pairs(
-    sequence: np.ndarray, places: np.ndarray, n_symbols: int, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent pairs at ``places``, rarest first, and each place's rank from 1, or else 0."""
-    codes = sequence[places] * np.int64(n_symbols) + sequence[1:][places]
-    bits = len(places).bit_length()
-    if n_symbols**2 << bits < 1 << 63:
+        absorbed = following.take(replaced)
+        stays[absorbed], following[replaced] = False, following.take(absorbed)
+        in_play = stays.take(places)
+        in_play[winners] = overlaps_next.take(winners)
+        places = places.compress(in_play)
+    return Grammar(n_terminals, np.concatenate(rules), length_of[n_terminals:], sequence[stays])
+
+
+def _rank_codes(codes: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent codes, rarest first, and each code's place among them from 1, or else 0."""
+    bits = len(codes).bit_length()
+    if int(codes.max()).bit_length() + bits < 64:
         # Sorting values that carry their own index is several times faster than an argsort.
-        tagged = np.sort(codes << bits | np.arange(len(places)))
+        tagged = np.sort(codes << bits | np.arange(len(codes)))
         codes, order = tagged >> bits, tagged & ((1 << bits) - 1)
     else:
         order = np.argsort(codes)
@@ -120,17 +119,18 @@ def _rank_pairs(
     counts = np.diff(firsts, append=len(codes))
     frequent = np.flatnonzero(counts >= min_count)
     frequent = frequent[np.argsort(counts[frequent], kind="stable")]
-    pair_ranks, ranks = np.zeros(len(firsts), np.int32), np.empty(len(places), np.int32)
-    pair_ranks[frequent] = np.arange(1, len(frequent) + 1)
-    ranks[order] = np.repeat(pair_ranks, counts)
-    return np.stack(np.divmod(codes[firsts[frequent]], n_symbols), axis=1), ranks
+    run_ranks, ranks = np.zeros(len(firsts), np.int32), np.empty(len(codes), np.int32)
+    run_ranks[frequent] = np.arange(1, len(frequent) + 1)
+    ranks[order] = np.repeat(run_ranks, counts)
+    return codes[firsts[frequent]], ranks
 
 
-def _beats_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+def _beats_overlaps(ranks: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
     """Which pairs outrank those they share a symbol with. In a run, every second one does."""
-    strength = 2 * ranks - (places & 1).astype(np.int32)
-    apart, rises = np.diff(places) > 1, strength[1:] > strength[:-1]
-    wins = np.ones(len(places), bool)
+    strength = 2 * ranks
+    strength[::2] += 1
+    apart, rises = ~overlaps_next[:-1], strength[1:] > strength[:-1]
+    wins = np.ones(len(ranks), bool)
     wins[1:] &= apart | rises
     wins[:-1] &= apart | ~rises
     return wins

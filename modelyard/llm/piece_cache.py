@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from modelyard.functions.arrow import list_lengths
 from modelyard.llm.pretokenize import split_pieces
-from modelyard.llm.text_arrays import offsets_of, to_binaries, to_flat
+from modelyard.llm.text_arrays import hash_values, offsets_of, to_binaries, to_flat
 
 TOKEN_ID = np.dtype("<u4")
 """Ids are *packed* as little-endian unsigned 32-bit integers in one binary value."""
 
-MAX_CACHED_PIECES = 1 << 19
-MAX_CACHED_LENGTH = 32
+MAX_CACHE_BYTES = 24 << 20
+
+TEXT_BYTES_PER_CALL = 2 << 20
+"""Each call copies the cache once, so it should bring about this much text."""
+
+_SLOTS = 1 << 22
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -26,35 +30,43 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class PieceCache:
-    """Encodes texts through a function from new pieces to their ids.
+    """Encodes texts through a function that gives the ids of one new piece.
 
-    When the cache is full it drops its younger half, as frequent pieces tend to turn up early.
+    Entries lie in two Arrow arrays, and a table of slots leads from a piece's hash to its entry.
+    The stored piece confirms each hit, so a shared slot costs only a miss. A full cache starts anew.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], list[list[int]]]):
-        self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_piece: Callable[[bytes], list[int]]):
+        self._encode_piece = encode_piece
+        self._clear()
+
+    def _clear(self) -> None:
+        self._pieces = self._packed = pa.array([b""])
+        self._entry_at = np.zeros(_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         pieces, first_piece = split_pieces(texts)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        missing = np.flatnonzero(~packed.astype(bool))
-        if len(missing):
-            new = distinct[missing].tolist()
-            lists = pa.array(self._encode_pieces(new), pa.list_(pa.int32()))
-            packed[missing] = pack_ids(lists).to_numpy(zero_copy_only=False)
-            self._remember(new, packed[missing])
-        ids, offsets = to_flat(pa.array(packed, pa.binary()).take(coded.indices), TOKEN_ID)
+        ids, offsets = to_flat(self._look_up(coded.dictionary).take(coded.indices), TOKEN_ID)
         return to_binaries(ids, offsets[first_piece])
 
-    def _remember(self, pieces: Sequence[bytes], packed: Sequence[bytes]) -> None:
-        if len(self._known) > MAX_CACHED_PIECES:
-            self._known = dict(islice(self._known.items(), MAX_CACHED_PIECES // 2))
-        entries = zip(pieces, packed, strict=True)
-        self._known.update(entry for entry in entries if len(entry[0]) <= MAX_CACHED_LENGTH)
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._pieces.nbytes + self._packed.nbytes > MAX_CACHE_BYTES:
+            self._clear()
+        slots = hash_values(distinct).view(np.int64) & (_SLOTS - 1)
+        entries = self._entry_at.take(slots)
+        missed = np.flatnonzero(pc.not_equal(self._pieces.take(entries), distinct))
+
+        new, ids, ends = distinct.take(missed), [], [0]
+        for piece in new.to_numpy(zero_copy_only=False):
+            ids += self._encode_piece(piece)
+            ends.append(len(ids))
+        self._entry_at[slots[missed]] = entries[missed] = len(self._pieces) + np.arange(len(new))
+        packed = to_binaries(np.array(ids, TOKEN_ID), np.array(ends))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._packed = pa.concat_arrays([self._packed, packed])
+        return self._packed.take(entries)
 
 
 def pack_ids(lists: pa.Array) -> pa.Array:

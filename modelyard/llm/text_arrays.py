@@ -43,12 +43,14 @@ def slices(weights: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(weights)]))
 
 
-def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+def in_slices(
+    function: Callable[..., pa.Array], limit: int = SLICE_BYTES
+) -> Callable[..., pa.Array]:
     """Show ``function`` its columns a slice at a time, by the bytes in the first of them."""
 
     @wraps(function)
     def on_batch(*columns: pa.Array) -> pa.Array:
-        parts = list(slices(byte_lengths(columns[0]))) or [slice(0, 0)]
+        parts = list(slices(byte_lengths(columns[0]), limit)) or [slice(0, 0)]
         return pa.concat_arrays([function(*(c[part] for c in columns)) for part in parts])
 
     return on_batch
@@ -80,13 +82,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), offsets_of(is_word)[offsets_of(list_lengths(parts))]
 
 
+def hash_values(binaries: pa.Array) -> np.ndarray:
+    hashes = map(xxhash.xxh3_64_intdigest, binaries.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(binaries))
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``split_words``, with a 64-bit hash in place of each word."""
     words, offsets = split_words(texts)
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[np.asarray(coded.indices)], offsets
+    return hash_values(coded.dictionary).take(np.asarray(coded.indices)), offsets
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -8,23 +8,23 @@ each part starts. It is written last, so a folder that has it is complete.
 
 from __future__ import annotations
 
+import codecs
 import json
 import math
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from modelyard.functions.arrow import map_batches
 from modelyard.llm import documents
 from modelyard.llm.grammar import Grammar, compress
-from modelyard.llm.piece_cache import TOKEN_ID, PieceCache, unpack_ids
+from modelyard.llm.piece_cache import TEXT_BYTES_PER_CALL, TOKEN_ID, PieceCache, unpack_ids
 from modelyard.llm.text_arrays import byte_lengths, offsets_of, slices, to_binaries, to_flat
 from modelyard.sources.files import Files
 from modelyard.workspace import ship_package
@@ -40,6 +40,10 @@ _SHARDS = """part long, start_in_part long, n_tokens long,
     doc_ids array<long>, doc_tokens array<long>, grammar binary"""
 _PARTS = "part long, part_start long"
 
+# Byte-level models spell a visible byte as itself, and the others in turn from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+
 
 class _Encoder:
     """Packed ids from a ``tokenizers`` model, which sees each distinct piece once if it can."""
@@ -65,13 +69,13 @@ class _Encoder:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_pieces)
+        tokenize = self._tokenizer.model.tokenize
+
+        def encode_piece(piece: bytes) -> list[int]:
+            spelled, _ = codecs.charmap_decode(piece, "strict", _SPELLING)
+            return [token.id for token in tokenize(spelled)]
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        # The model spells each byte as one printable character.
-        spelled = normalizers.ByteLevel().normalize_str(b"".join(pieces).decode())
-        tokenize, bounds = self._tokenizer.model.tokenize, accumulate(map(len, pieces), initial=0)
-        return [[token.id for token in tokenize(spelled[a:b])] for a, b in pairwise(bounds)]
+        return PieceCache(encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         content = to_flat(texts)[0].tobytes()
@@ -87,7 +91,7 @@ def _tokenized(
 ) -> Iterator[tuple[int | None, bytes]]:
     end = np.array([end_id], TOKEN_ID).tobytes()
     for batch in batches:
-        for part in slices(byte_lengths(batch["text"])):
+        for part in slices(byte_lengths(batch["text"]), TEXT_BYTES_PER_CALL):
             packed = encoder.encode(batch["text"][part]).to_pylist()
             yield from zip(batch["doc_id"][part].to_pylist(), (ids + end for ids in packed))
 

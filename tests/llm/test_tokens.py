@@ -70,7 +70,7 @@ def test_ids_equal_the_library(vocabulary, encoding, texts):
 
 
 def test_a_full_cache_changes_nothing(vocabulary, encoding, monkeypatch):
-    monkeypatch.setattr(piece_cache, "MAX_CACHED_PIECES", 20)
+    monkeypatch.setattr(piece_cache, "MAX_CACHE_BYTES", 400)
     for text in (prose(seed, 100, 200) for seed in range(4)):
         assert vocabulary.encode(pa.array([text]))[0].as_py() == packed(encoding.encode(text))
 
