@@ -10,6 +10,15 @@ from modelyard.functions.arrays import bind
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# The parser refuses a number of over 1,000 characters. No type tells more digits than these apart.
+_MAX_DIGITS = 320
+_STRING_OR_LONG_DIGITS = rf'("(?:[^"\\]++|\\.)*+")|(\d{{{_MAX_DIGITS}}})\d++'
+
+
+def _with_short_numbers(text: str) -> str:
+    shortened = f"regexp_replace({text}, r'{_STRING_OR_LONG_DIGITS}', '$1$2')"
+    return rf"IF({text} RLIKE r'\d{{{_MAX_DIGITS + 1}}}', {shortened}, {text})"
+
 
 def json_members(text: str, values: str = "variant") -> str:
     """A JSON object as a map to ``values``, in written order; null for any other text.
@@ -18,7 +27,7 @@ def json_members(text: str, values: str = "variant") -> str:
     as the second entry only if nothing trails the object.
     """
     mark = f"string(xxhash64({text}))"
-    wrapped = f"""concat('[', {text}, ',{{"', {mark}, '":null}}]')"""
+    wrapped = f"""concat('[', {_with_short_numbers(text)}, ',{{"', {mark}, '":null}}]')"""
     return bind(
         "parsed",
         f"from_json({wrapped}, 'array<map<string, {values}>>', {_STANDARD_JSON})",

@@ -28,17 +28,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return left.join(right, list(copies.values()), how).drop(*copies.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Measure a table of keys, which is so read twice, and have it broadcast if it is small.
+
+    Adaptive execution would shuffle the heavy side of a join before it learns that the keys are
+    few. Measuring them first lets the heavy rows stay where they are in that case.
+    """
+    row_bytes = " + ".join(f"16 + coalesce(octet_length(string({c})), 0)" for c in keys.columns)
+    n_bytes = keys.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
+    return F.broadcast(keys) if n_bytes <= MAX_BROADCAST_BYTES else keys
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The heavy ``rows`` whose string ``key`` is in ``wanted``, which is read twice.
+    """The heavy ``rows`` whose ``key`` is in ``wanted``, which is read twice."""
+    return rows.join(broadcast_if_few(wanted.select(key)), key, "left_semi")
+
+
+def first_listings(scan: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key`` of a Parquet scan, without moving the heavy columns.
 
-    Adaptive execution would shuffle the rows before it learns that the keys are few. Measuring the
-    keys first lets the rows stay where they are in that case.
+    The repeated keys, and the place of the first row of each, come from the key column alone.
     """
-    keys = wanted.select(key)
-    n_bytes = keys.selectExpr(f"sum(16 + octet_length({key}))").collect()[0][0] or 0
-    return rows.join(
-        F.broadcast(keys) if n_bytes <= MAX_BROADCAST_BYTES else keys, key, "left_semi"
-    )
+    rows = scan.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS _place")
+    places = rows.groupBy(key).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    repeated = broadcast_if_few(materialize(places.where("_n > 1").drop("_n")))
+    firsts = rows.join(repeated, key, "left").where("coalesce(_first, _place) = _place")
+    return firsts.select(*scan.columns)
 
 
 def deal_out(df: DataFrame, *key: str) -> DataFrame:
@@ -55,14 +70,12 @@ def spread(scan: DataFrame, *, keep: bool = False, min_tasks: int = 1) -> DataFr
     """Share a small scan out over the cores ahead of costly per-row work.
 
     A few row groups are read by a few tasks, however many cores wait. ``keep`` stores the result
-    for a job that makes several passes. A scan that is large enough to occupy all cores is
-    returned as it is, so big tables are neither shuffled nor copied for this.
+    for a job that makes several passes. A scan that is large enough to occupy all cores is not
+    shuffled.
     """
     cores, n_bytes = scan.sparkSession.sparkContext.defaultParallelism, _source_bytes(scan)
-    if n_bytes >= cores * _SPLIT_BYTES:
-        return scan
     tasks = max(min_tasks, min(cores, n_bytes // _MIN_TASK_BYTES))
-    rows = scan.repartition(tasks) if tasks > 1 else scan
+    rows = scan.repartition(tasks) if tasks > 1 and n_bytes < cores * _SPLIT_BYTES else scan
     return materialize(rows) if keep else rows
 
 

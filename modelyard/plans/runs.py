@@ -38,14 +38,16 @@ def store_metric_logs(
     """Upsert the log into a store that is filed by experiment, and return the store's content.
 
     The log goes in as ``n_deliveries`` consecutive periods, one commit each. After a stop, or when
-    the same input is loaded again, the deliveries that are in the store already are skipped.
+    the same input is loaded again, the deliveries that are in the store already are skipped. Runs
+    whose experiment has changed since are filed anew.
     """
     outputs = Outputs(spark, out, "store_metric_logs")
     label = outputs.label(data, "metric_logs", settings=n_deliveries)
     log, runs = read_table(spark, data, "metric_logs"), read_table(spark, data, "train_runs")
     store = MetricStore(spark, outputs.folder("metrics"))
-    for number, delivery in enumerate(logs.split_by_time(log, n_deliveries)):
-        store.load(delivery, runs, f"{label}_{number}")
+    periods = enumerate(logs.split_by_time(log, n_deliveries))
+    store.load({f"{label}_{number}": delivery for number, delivery in periods}, runs)
+    store.compact()
     return store.read()
 
 

@@ -2,33 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.operators.runs import STEP_KEY, latest_values
 from modelyard.sources.csv_files import NUMBERS_CSV
 from modelyard.sources.stored import PARQUET, KeyedTable, StoredTable
+from modelyard.workspace import materialize
 
 _FORMATS = {"csv": NUMBERS_CSV, "parquet": PARQUET}
 _SCHEMA = """run_id bigint, metric string, step bigint, experiment string, epoch int,
     value double, weight int, logged_at timestamp_ntz"""
+_FILING = "run_id bigint, experiment string"
 
 
 class MetricStore:
     """One row per run, metric and step, filed by experiment.
 
     The row with the latest ``logged_at`` wins, so deliveries can be loaded late, twice and in any
-    order. Loading one costs as much as the delivery, however large the store is.
+    order. Loading one costs as much as the delivery, however large the store is, unless a stored
+    run has changed its experiment: the store is then filed anew first.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(
-            spark, path, STEP_KEY, version="logged_at", schema=_SCHEMA, cluster_by="experiment"
-        )
-
-    def load(self, delivery: DataFrame, runs: DataFrame, label: str = "") -> None:
-        """Upsert log rows under their run's experiment. A ``label`` seen before is skipped."""
-        filed = latest_values(delivery).join(runs.select("run_id", "experiment"), "run_id", "left")
-        self.table.upsert(filed, label)
+        layout = {"schema": _SCHEMA, "cluster_by": "experiment", "keys_stay_in_cluster": True}
+        self.table = KeyedTable(spark, path, STEP_KEY, "logged_at", **layout)
+        self._filing = StoredTable(spark, f"{path}/_runs", schema=_FILING)
+
+    def load(self, deliveries: Mapping[str, DataFrame], runs: DataFrame) -> None:
+        """Upsert log rows under their run's experiment. Labels seen before are skipped."""
+        runs = materialize(runs.select("run_id", "experiment"))
+        if self.table.exists() and not self._moved_rows(runs).isEmpty():
+            self.table.replace(self.read().drop("experiment").join(runs, "run_id", "left"))
+        self._filing.replace(runs)
+        for label, delivery in deliveries.items():
+            self.table.upsert(latest_values(delivery).join(runs, "run_id", "left"), label)
+
+    def _moved_rows(self, runs: DataFrame) -> DataFrame:
+        before = self._filing.read().withColumnRenamed("experiment", "filed_under")
+        moved = runs.join(before, "run_id", "full").where("NOT experiment <=> filed_under")
+        return moved if moved.isEmpty() else self.table.read_history().join(moved, "run_id", "semi")
+
+    def compact(self) -> None:
+        """Fold the deliveries together, after which reading needs no shuffle."""
+        if len(self.table.live()) > 1:
+            self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read()

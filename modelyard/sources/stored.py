@@ -8,6 +8,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -22,6 +23,8 @@ from modelyard.sources.files import Files
 
 MARKER = "_SUCCESS"
 BUCKETS = 16
+MAX_LISTED_CLUSTERS = 1024
+_LAYOUT = "layout.json"
 _SMALL_FILE = "part-0.parquet"
 _COMMIT = re.compile(r"/commit=(\d+)-(full|part)-(\w*)$")
 
@@ -186,13 +189,34 @@ class StoredTable(CommitFolder):
 
     def read_cluster(self, value: object) -> DataFrame:
         """The rows whose ``cluster_by`` column is ``value``, from that value's folder only."""
+        return self.read_clusters([value])
+
+    def read_clusters(self, values: Sequence[str | int | None]) -> DataFrame:
+        """Like ``read_cluster`` for several values, which are pushed into the scan."""
+
+        def select(rows: DataFrame) -> DataFrame:
+            column, kind = F.col(self.cluster_by), rows.schema[self.cluster_by].dataType
+            if all(isinstance(value, int) for value in values):
+                rows = rows.where(f"{self.cluster_by} IN ({', '.join(map(str, values)) or 'NULL'})")
+            else:
+                rows = rows.where(column.isin(list(values)) | (column.isNull() & (None in values)))
+            if "bucket" not in rows.columns or len(values) > 4 * BUCKETS:
+                return rows
+            return rows.where(F.col("bucket").isin([_bucket(F.lit(v).cast(kind)) for v in values]))
+
+        return self._read_selected(select)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The clusters that a table of distinct values names. If few, only they are scanned."""
+        values = [value for (value,) in wanted.limit(MAX_LISTED_CLUSTERS + 1).collect()]
+        if len(values) <= MAX_LISTED_CLUSTERS:
+            return self.read_clusters(values)
+        keys = wanted.hint("rebalance")
+        return self._read_selected(lambda rows: rows.join(keys, self.cluster_by, "left_semi"))
+
+    def _read_selected(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
         live = self.live()
-        rows = self._scan(live)
-        wanted = F.lit(value).cast(rows.schema[self.cluster_by].dataType)
-        rows = rows.where(F.col(self.cluster_by).eqNullSafe(wanted))
-        if "bucket" in rows.columns:
-            rows = rows.where(F.col("bucket") == _bucket(wanted))
-        return self._resolve(rows, len(live))
+        return self._resolve(select(self._scan(live)), len(live))
 
     def compact(self) -> StoredTable:
         """Rewrite the live commits as one, which makes later reads cheaper."""
@@ -226,26 +250,48 @@ class KeyedTable(StoredTable):
     """A table with one row per key, kept current by upserts.
 
     An upsert writes only its own rows, whatever the table's size. Reading picks each key's row
-    with the highest ``version``, which by default is the row from the latest commit.
+    with the highest ``version``, and of equal versions the one from the latest commit.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], version: str = "commit", **layout
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        version: str = "commit",
+        keys_stay_in_cluster: bool = False,
+        **layout,
     ):
         super().__init__(spark, path, **layout)
         self.key = list(key)
         self.version = version
+        self.keys_stay_in_cluster = keys_stay_in_cluster
 
     def upsert(self, df: DataFrame, label: str = "") -> KeyedTable:
         """Add rows whose keys are distinct from each other."""
         self.append(df, label)
         return self
 
+    def read_history(self) -> DataFrame:
+        """All rows since the last compaction, superseded ones included, with no shuffle."""
+        return self._resolve(self._scan(self.live()), n_commits=1)
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        _record_layout(self, key=self.key, version=self.version)
+        super()._write(df, folder)
+
+    def _read_selected(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # An upsert may have moved a key to another cluster, which only a full read would show.
+        if self.cluster_by not in self.key and not self.keys_stay_in_cluster and self.live()[1:]:
+            return select(self.read())
+        return super()._read_selected(select)
+
     def _resolve(self, rows: DataFrame, n_commits: int) -> DataFrame:
         if n_commits > 1:
             # A key has at most one row per commit. Sorting is far faster behind a leading hash.
             rows = rows.withColumn("_hash", F.xxhash64(*self.key)).repartition("_hash")
-            versions = Window.partitionBy("_hash", *self.key).orderBy(F.desc(self.version))
+            newest_first = F.desc(self.version), F.desc("commit")
+            versions = Window.partitionBy("_hash", *self.key).orderBy(*newest_first)
             rows = rows.withColumn("_age", F.row_number().over(versions)).where("_age = 1")
         return rows.drop("_hash", "_age", "commit", "bucket")
 
@@ -261,6 +307,10 @@ class GroupedTable(StoredTable):
         """Only the newest commit counts, as a later one may have replaced an older one's groups."""
         return super().has_label(label) and self.newest().label == label
 
+    def _write(self, df: DataFrame, folder: str) -> None:
+        _record_layout(self, group=self.group)
+        super()._write(df, folder)
+
     def _resolve(self, rows: DataFrame, n_commits: int) -> DataFrame:
         current = rows
         if n_commits > 1:
@@ -269,5 +319,19 @@ class GroupedTable(StoredTable):
         return super()._resolve(current.select(*rows.columns), n_commits)
 
 
+def _record_layout(table: StoredTable, **layout) -> None:
+    record = CommitFolder(table.spark, f"{table.path}/_layout")
+    if not record.exists():
+        record.put({_LAYOUT: json.dumps(layout).encode()})
+
+
+def open_table(spark: SparkSession, path: str, schema: str | None = None) -> StoredTable:
+    """The table at ``path``, which leaves out superseded rows in the way that its writer meant."""
+    record = CommitFolder(spark, f"{path}/_layout")
+    layout = json.loads(record.get(_LAYOUT)) if record.exists() else {}
+    kind = KeyedTable if "key" in layout else GroupedTable if "group" in layout else StoredTable
+    return kind(spark, path, schema=schema, **layout)
+
+
 def _bucket(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.sources.files import Files, escape_glob
-from modelyard.sources.stored import StoredTable
+from modelyard.sources.stored import open_table
 
 Inputs = str | Mapping[str, str]
 """A folder that holds ``<table>.parquet`` for each table, or a mapping from table to location."""
@@ -42,6 +42,7 @@ SCHEMAS = {
     "store_objects": """object_hash string, store_name string, content binary,
         stored_at timestamp_ntz""",
     "videos": "path string, content binary",
+    "compressed_videos": "video_id bigint, path string, content binary",
 }
 
 
@@ -51,7 +52,7 @@ def table_path(data: Inputs, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Scan plain Parquet files, or the current content of a table that a job has stored."""
-    stored = StoredTable(spark, path, schema=schema)
+    stored = open_table(spark, path, schema)
     return stored.read() if stored.exists() else spark.read.load(path, "parquet", schema)
 
 
@@ -61,7 +62,11 @@ def read_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data: Inputs, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data: Inputs,
+    name: str,
+    files_per_batch: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Read a table's files as they arrive, at most ``files_per_batch`` in one micro-batch."""
     path = table_path(data, name)
@@ -70,7 +75,7 @@ def stream_table(
         folder, slash, file = escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{file}}}"
     # By default Spark ignores a new file whose time stamp is over a week behind the newest one's.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -87,5 +92,9 @@ def fingerprint(spark: SparkSession, data: Inputs, *names: str, settings: object
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few summary rows, such as one per setting or epoch, as a DataFrame."""
     fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(arrow_table(rows, fields), fields)
+
+
+def arrow_table(rows: list[tuple], fields: StructType) -> pa.Table:
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.operators.runs import STEP_KEY, best_epochs, epoch_losses, latest_values
-from modelyard.operators.skew import lookup
 from modelyard.sources.stored import KeyedTable
 from modelyard.streaming.sinks import for_each_batch, upsert_batch, upsert_stream
 
@@ -30,19 +29,17 @@ def track_best_epochs(
     """Keep each run's best validation epoch in ``best``.
 
     A step that is logged again withdraws its earlier value, so a running minimum would be wrong.
-    The steps are kept in a table at ``steps_path``, and the runs that a batch touches are worked
-    out from it anew. A run that is left with no epoch gets a row with ``n_epochs`` 0.
+    The steps are filed by run at ``steps_path``, and only the runs that a batch touches are read
+    and worked out anew. A run that is left with no epoch gets a row with ``n_epochs`` 0.
     """
-    steps = KeyedTable(log.sparkSession, steps_path, STEP_KEY, "logged_at", schema=log.schema)
+    layout = {"schema": log.schema, "cluster_by": "run_id"}
+    steps = KeyedTable(log.sparkSession, steps_path, STEP_KEY, "logged_at", **layout)
     best.declare(BEST_EPOCH_SCHEMA)
 
     def write(batch: DataFrame, label: str) -> None:
-        upsert_batch(steps, latest_values(batch), label)
-        low, high = batch.selectExpr("min(run_id)", "max(run_id)").collect()[0]
+        upsert_batch(steps, latest_values(batch).hint("rebalance", "run_id"), label)
         touched = batch.select("run_id").distinct()
-        # Runs are numbered as they start, so the range alone skips most stored row groups.
-        stored = steps.read().where(F.col("run_id").between(low, high))
-        current = best_epochs(epoch_losses(lookup(stored, touched, ["run_id"], "left_semi")))
+        current = best_epochs(epoch_losses(steps.read_matching(touched)))
         updates = touched.join(current.drop("last_loss"), "run_id", "left")
         upsert_batch(best, updates.fillna(0, ["n_epochs"]), label)
 

@@ -15,20 +15,10 @@ from modelyard.sources.stored import KeyedTable
 from modelyard.streaming.sinks import start, upsert_stream
 
 
-def first_deliveries(requests: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each ``request_id`` once.
-
-    By default no request is too late, and the state store keeps every id it has seen. Where
-    lateness has a known limit, a ``horizon`` such as ``"3 days"`` bounds that state; a request
-    that arrives later than the horizon is then dropped.
-    """
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each ``request_id`` once. No request is too late, so the state store keeps every id."""
     # The state store has no map-side step, so a flood of one request would all go to one task.
-    requests = map_batches(requests, _without_repeats, requests.schema)
-    if horizon is None:
-        return requests.dropDuplicates(["request_id"])
-    timed = requests.withColumn("_time", F.col("received_at").cast("timestamp"))
-    timely = timed.withWatermark("_time", horizon)
-    return timely.dropDuplicates(["request_id", "_time"]).drop("_time")
+    return map_batches(requests, _without_repeats, requests.schema).dropDuplicates(["request_id"])
 
 
 def _without_repeats(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
@@ -41,29 +31,24 @@ def score_stream(
     sink: str,
     checkpoint: str,
     interval: str | None = None,
-    horizon: str | None = None,
 ) -> StreamingQuery:
     """Append one response per request to the Parquet table ``sink``.
 
     ``respond`` is any row-by-row transformation, the same one that would score a batch.
     """
-    responses = respond(first_deliveries(requests, horizon))
-    return start(responses.writeStream.format("parquet").option("path", sink), checkpoint, interval)
+    responses = respond(first_deliveries(requests))
+    return start(responses, lambda w: w.format("parquet").options(path=sink), checkpoint, interval)
 
 
 def count_requests(
-    requests: DataFrame,
-    hours: KeyedTable,
-    checkpoint: str,
-    interval: str | None = None,
-    horizon: str | None = None,
+    requests: DataFrame, hours: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``n_requests`` and ``n_texts`` per ``endpoint`` and ``hour_start`` in ``hours``."""
     sized = requests.where("endpoint IS NOT NULL").selectExpr(
         "request_id", "endpoint", "received_at", "coalesce(array_size(texts), 0) AS n_texts"
     )
     counts = (
-        first_deliveries(sized, horizon)
+        first_deliveries(sized)
         .groupBy("endpoint", F.window("received_at", "1 hour"))
         .agg(F.count("*").alias("n_requests"), F.sum("n_texts").alias("n_texts"))
         .selectExpr("endpoint", "window.start AS hour_start", "n_requests", "n_texts")

@@ -2,19 +2,45 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from modelyard.sources.stored import KeyedTable
+from modelyard.session import STATE_ON_DISK
+from modelyard.sources.stored import KeyedTable, StoredTable
 
 MAX_LIVE_COMMITS = 32
 
+_starting = threading.Lock()
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+
+def start(
+    stream: DataFrame,
+    sink: Callable[[DataStreamWriter], DataStreamWriter],
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start a query whose state lies on disk, whatever the session would choose.
+
+    A query copies the settings as it starts, so the session gets its own back afterwards.
+    """
+    conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger)
+    with _starting:
+        before = {name: conf.get(name, None) for name in STATE_ON_DISK}
+        try:
+            for name, value in STATE_ON_DISK.items():
+                conf.set(name, value)
+            return writer.start()
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
 
 
 def for_each_batch(
@@ -34,14 +60,22 @@ def for_each_batch(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"batch{batch_id}_{query_id[:8]}")
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), checkpoint, interval)
+    return start(stream, lambda w: w.outputMode(mode).foreachBatch(on_batch), checkpoint, interval)
+
+
+def compact_now_and_then(table: StoredTable) -> None:
+    """Fold the batches together each time that their number has doubled.
+
+    A row is so rewritten a logarithmic number of times, however long the stream runs.
+    """
+    live = table.live()
+    if len(live) > MAX_LIVE_COMMITS and len(live) > live[0].number:
+        table.compact()
 
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, label: str = "") -> None:
-    """Upsert, and now and then fold the upserts together so that reading stays cheap."""
     table.upsert(rows, label)
-    if len(table.live()) > MAX_LIVE_COMMITS:
-        table.compact()
+    compact_now_and_then(table)
 
 
 def upsert_stream(

@@ -10,12 +10,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from modelyard.sources.tables import SCHEMAS, arrow_table
 
 
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Write input tables from rows that may leave out their last columns."""
+    for name, rows in tables.items():
+        fields = StructType.fromDDL(SCHEMAS[name])
+        padded = [(*row, *[None] * (len(fields) - len(row))) for row in rows]
+        pq.write_table(arrow_table(padded, fields), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 

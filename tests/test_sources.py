@@ -7,13 +7,14 @@ from types import SimpleNamespace
 import pytest
 
 from modelyard.plans.runs import store_metric_logs
+from modelyard.plans.runs_sql import STORE_METRIC_LOGS
 from modelyard.sources.corpus import read_embeddings
 from modelyard.sources.csv_files import read_scored_csv
 from modelyard.sources.metric_store import MetricStore
 from modelyard.sources.stored import KeyedTable, StoredTable
 from modelyard.sources.tables import SCHEMAS, read_table
 from modelyard.workspace import shared_folder, work_folder
-from tests.support import executed_plan, keyed, tuples
+from tests.support import assert_matches_sql, executed_plan, keyed, tuples, write_tables
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
@@ -64,7 +65,7 @@ def test_deliveries_load_in_any_order_and_an_experiment_reads_alone(spark, tmp_p
 
     store = MetricStore(spark, str(tmp_path))
     for day in (2, 3, 1, 2):
-        store.load(delivery(day), runs)
+        store.load({"": delivery(day)}, runs)
     assert tuples(store.read().select("run_id", "experiment", "value")) == [
         (run, name, 3.0) for run, name in enumerate(names)
     ]
@@ -76,7 +77,34 @@ def test_deliveries_load_in_any_order_and_an_experiment_reads_alone(spark, tmp_p
 def test_loading_the_same_log_again_adds_no_commit(spark, tiny_dir, out):
     first = store_metric_logs(spark, tiny_dir, out=out).count()
     assert store_metric_logs(spark, tiny_dir, out=out).count() == first
-    assert len(MetricStore(spark, f"{out}/metrics").table.commits()) == 2
+    commits = MetricStore(spark, f"{out}/metrics").table.commits()
+    assert [commit.is_full for commit in commits] == [False, False, True]
+
+
+def test_runs_that_become_known_are_filed_anew(spark, tiny_dir, tmp_path, out):
+    write_tables(tmp_path, train_runs=[])
+    tables = {"metric_logs": f"{tiny_dir}/metric_logs.parquet"}
+    store_metric_logs(spark, tables | {"train_runs": tmp_path / "train_runs.parquet"}, out=out)
+    refiled = store_metric_logs(spark, tiny_dir, out=out)
+    assert_matches_sql(refiled, tiny_dir, STORE_METRIC_LOGS)
+    assert "Exchange" not in executed_plan(refiled)
+    store = MetricStore(spark, f"{out}/metrics")
+    for name, n_rows in ({None: 0} | dict(refiled.groupBy("experiment").count().collect())).items():
+        assert store.read_experiment(name).count() == n_rows
+
+
+@pytest.mark.parametrize(("limit", "pushed_down"), [(9, True), (1, False)])
+def test_matching_clusters_are_picked_before_upserts_resolve(
+    spark, out, configure, monkeypatch, limit, pushed_down
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr("modelyard.sources.stored.MAX_LISTED_CLUSTERS", limit)
+    table = KeyedTable(spark, out, ["id"], cluster_by="id")
+    for value in ("old", "new"):
+        table.upsert(spark.range(50, numPartitions=1).selectExpr("id", f"'{value}' AS x"))
+    rows = table.read_matching(spark.range(0, 50, 49))
+    assert tuples(rows) == [(0, "new"), (49, "new")]
+    assert ("In(id, [0,49])" in executed_plan(rows)) == pushed_down
 
 
 def test_csv_with_windows_line_ends_and_a_wrong_header(spark, tmp_path):
