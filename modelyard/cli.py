@@ -10,7 +10,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ from modelyard.plans import (
     embeddings,
     evaluation,
     exports,
+    grading,
     runs,
     search,
     serving,
@@ -42,6 +43,7 @@ _MODULES = (
     search,
     benchmarks,
     training,
+    grading,
     evaluation,
     runs,
     serving,
@@ -77,12 +79,24 @@ class _Locations(dict):
         return table_path(self.folder, table)
 
 
+class _Named(argparse.Action):
+    """Gathers ``NAME=VALUE`` arguments into a mapping, with ``const`` applied to each value."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        pairs = (item.rsplit("=", 1) for item in values)
+        setattr(namespace, self.dest, {name: self.const(value) for name, value in pairs})
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, default: object) -> None:
     if type(None) in typing.get_args(hint):
         hint = typing.get_args(hint)[0]
     option = {"type": hint, "help": f"default: {default}"}
     if typing.get_origin(hint) is Sequence:
         option |= {"type": typing.get_args(hint)[0], "nargs": "+"}
+    elif typing.get_origin(hint) is Mapping:
+        kind = typing.get_args(hint)[1]
+        parse = TrainConfig().updated_from if kind is TrainConfig else kind
+        option = {"action": _Named, "const": parse, "nargs": "+", "metavar": "NAME=VALUE"}
     elif hint is TrainConfig:
         option = {"type": default.updated_from, "help": f"TOML or JSON file that amends {default}"}
     elif hint is VideoDecoder:

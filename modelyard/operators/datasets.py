@@ -9,11 +9,15 @@ from fractions import Fraction
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrow import batch_udf
 from modelyard.functions.hashing import hash_order
 from modelyard.operators.ordering import with_position
+from modelyard.operators.skew import MAX_BROADCAST_BYTES
+from modelyard.workspace import materialize
 
 _HASH_DIGITS = 32
 _DIGITS_PER_PASS = 4
@@ -21,11 +25,12 @@ _DIGITS_PER_PASS = 4
 
 @dataclass(frozen=True)
 class Split:
-    """A table whose ``is_test`` column marks the held-out rows."""
+    """A table whose ``is_test`` column marks the held-out rows, by the condition ``rule``."""
 
     rows: DataFrame
     n_test: int
     n_train: int
+    rule: str
 
     @property
     def test(self) -> DataFrame:
@@ -73,14 +78,14 @@ def _split_at(df: DataFrame, draw: str, n_first: Callable[[int], int]) -> Split:
     total = int(counts.sum())
     wanted, before = n_first(total), 0
     if wanted == 0:
-        return Split(df.selectExpr("*", "false AS is_test"), 0, total)
+        return Split(df.selectExpr("*", "false AS is_test"), 0, total, "false")
     while True:
         ends = before + np.cumsum(counts)
         last = np.searchsorted(ends, wanted)
         cutoff, n_test = prefixes[last], int(ends[last])
         if n_test == wanted or len(cutoff) == _HASH_DIGITS:
-            is_test = f"left({draw}, {len(cutoff)}) <= '{cutoff}' AS is_test"
-            return Split(df.selectExpr("*", is_test), n_test, total - n_test)
+            rule = f"left({draw}, {len(cutoff)}) <= '{cutoff}'"
+            return Split(df.selectExpr("*", f"{rule} AS is_test"), n_test, total - n_test, rule)
         before = n_test - counts[last]
         prefixes, counts = histogram(cutoff, counts[last])
 
@@ -113,6 +118,23 @@ def assign_batches(
     return numbered.selectExpr("*", f"int(count(*) OVER (PARTITION BY {batch})) AS batch_rows")
 
 
+def batch_in_id_order(df: DataFrame, key: str, batch_size: int) -> DataFrame:
+    """Add ``batch_no`` by the ascending order of a unique integer ``key``. Only keys are sorted.
+
+    While the batches' first keys fit a broadcast, each row looks its batch up and does not move.
+    """
+    places = with_position(materialize(df.select(key)), [key])
+    firsts = places.where(f"position % {batch_size} = 0").select(key)
+    if 8 * firsts.count() > MAX_BROADCAST_BYTES:
+        return df.join(places.selectExpr(key, f"position DIV {batch_size} AS batch_no"), key)
+    starts = df.sparkSession.sparkContext.broadcast(np.sort(firsts.toArrow()[key]))
+
+    def find_batch(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts.value, keys, "right") - 1)
+
+    return df.withColumn("batch_no", batch_udf(find_batch, "bigint")(key))
+
+
 def collate(df: DataFrame, batch: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """One row per batch, with each named column as the list of its rows' values in ``order``."""
     rows = f"sort_array(collect_list(struct({order} AS _order, {', '.join(columns)}))) AS _rows"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrow import batch_udf, to_matrix, to_struct
 from modelyard.operators.ordering import top_k
 from modelyard.operators.skew import lookup
+from modelyard.workspace import materialize
 
 N_MEMBERS = 3
 _PAIRS = list(combinations_with_replacement(range(N_MEMBERS), 2))
@@ -29,6 +30,7 @@ def member_error_moments(predictions: DataFrame, width: int) -> DataFrame:
     Gives ``epochs`` (highest first), ``n_essays`` that all of them predicted, and ``moments``: for
     each target, the mean products of the members' errors over those essays.
     """
+    predictions = materialize(predictions)
     epochs = predictions.select("run_id", "epoch").distinct()
     last = top_k(epochs, ["run_id"], ["epoch DESC"], N_MEMBERS)
     members = last.groupBy("run_id").agg(F.expr("sort_array(collect_list(epoch), false) AS epochs"))

@@ -6,12 +6,7 @@ has the query's other columns, the base row's other columns as ``neighbor_<name>
 does not depend on partitioning. A query with no candidate keeps one row of nulls.
 """
 
-from modelyard.operators.search.approximate import (
-    approximate_knn,
-    probe_depths,
-    projected_knn,
-    rerank,
-)
+from modelyard.operators.search.approximate import approximate_knn, probe_depths, projected_knn
 from modelyard.operators.search.exact import ExactSearch, knn_join, nn_classify
 from modelyard.operators.search.ivf import IvfIndex, index_members, ivf_add
 from modelyard.operators.search.kmeans import Centroids, ivf_train, ivf_train_all
@@ -32,5 +27,4 @@ __all__ = [
     "nn_classify",
     "probe_depths",
     "projected_knn",
-    "rerank",
 ]

@@ -1,26 +1,21 @@
-"""Approximate neighbours: a self-tuning inverted file, and search on narrow projections."""
+"""Cheaper neighbours: probing by each query's own need, and search on narrow projections."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelyard.functions.arrow import batch_udf, to_matrix, unit_rows
-from modelyard.models.layers import Linear
-from modelyard.operators.ordering import top_k
-from modelyard.operators.search.blocks import SCORE_SCALE
+from modelyard.functions.arrow import unit_rows
+from modelyard.operators.search.blocks import ProjectedBlock
 from modelyard.operators.search.exact import ExactSearch, knn_join
 from modelyard.operators.search.ivf import IvfIndex
-from modelyard.operators.search.kmeans import ROUGH_CLUSTERING, ivf_train, max_lists
 from modelyard.operators.search.lists import SearchLimits, VectorSet
+from modelyard.operators.search.rings import RingIndex
 from modelyard.operators.sums import second_moments
-from modelyard.operators.vectors import linear_project
-
-_TUNING_QUERIES = 1000
-_MAX_PROBE = 512
 
 
 def probe_depths(
@@ -42,46 +37,24 @@ def approximate_knn(
     base: DataFrame | VectorSet,
     k: int,
     *,
-    recall: float = 0.96,
+    reach: float = 0.4,
+    n_clusters: int | None = None,
     skip_self: bool = False,
     seed: int = 42,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """``k`` neighbours per query, of which about the share ``recall`` are among the true best.
+    """``k`` neighbours per query, most of which are among the true best.
 
-    The base goes into about sqrt(n) lists. How many of them to probe is measured, by answering a
-    bounded sample of the queries exactly. Data that no affordable number suits is searched exactly.
+    The base goes into ``n_clusters``, by default about sqrt(n). A query searches its own cluster,
+    and then those whose border lies within ``reach`` times the distance of its k-th neighbour
+    there. A query in a tight cluster so stays in it, and a stray one looks as far as it needs. A
+    neighbour within that share of the distance is never missed, and a ``reach`` of 1 is exact.
     """
-    queries, base = VectorSet.of(queries), VectorSet.of(base)
-    n_lists = min(1 + math.isqrt(base.n_rows), max_lists(base.width))
-    index = IvfIndex.build(base, ivf_train(base, n_lists, seed=seed, **ROUGH_CLUSTERING), limits)
-
-    sample = queries.sample(_TUNING_QUERIES, seed + 1).select("id", "vector")
-    depths = probe_depths(index, sample, k, _MAX_PROBE, skip_self=skip_self).where("rank > 0")
-    needed = f"ceil(percentile(coalesce(depth, {_MAX_PROBE + 1}), {recall}))"
-    n_probe = depths.selectExpr(needed).collect()[0][0] or 1
-    if n_probe > _MAX_PROBE:
-        return ExactSearch(base, limits).search(queries, k, skip_self=skip_self)
-    found = index.search(
-        queries.rows, k, n_probe, min_candidates=k + skip_self, skip_self=skip_self
-    )
-    return found.drop("n_candidates", "neighbor_centroid_cosine")
-
-
-def rerank(candidates: DataFrame, queries: DataFrame, base: DataFrame, k: int) -> DataFrame:
-    """Score ``id, neighbor_id`` pairs on their full vectors and keep each query's best ``k``."""
-
-    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-        products = np.einsum("ij,ij->i", unit_rows(to_matrix(left)), unit_rows(to_matrix(right)))
-        return pa.array(np.rint(products * SCORE_SCALE) / SCORE_SCALE)
-
-    pairs = (
-        candidates.select("id", "neighbor_id")
-        .join(base.selectExpr("id AS neighbor_id", "vector AS neighbor_vector"), "neighbor_id")
-        .join(queries.select("id", "vector"), "id")
-    )
-    score = batch_udf(cosine, "double")("vector", "neighbor_vector").alias("score")
-    return top_k(pairs.select("id", "neighbor_id", score), ["id"], ["score DESC", "neighbor_id"], k)
+    base = VectorSet.of(base)
+    if not base.n_rows:
+        return knn_join(queries, base, k, limits)
+    index = RingIndex(base, n_clusters or 1 + math.isqrt(base.n_rows), limits, seed)
+    return index.search(VectorSet.of(queries).rows, k, reach, skip_self=skip_self)
 
 
 def projected_knn(
@@ -90,17 +63,15 @@ def projected_knn(
     k: int,
     *,
     width: int = 32,
-    shortlist: int | None = None,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """Shortlist on the base's ``width`` principal directions, then ``rerank`` on full vectors."""
+    """Shortlist on a projection ``width`` wide, then rank the shortlist by the full vectors.
+
+    The projection is the base's principal directions and the length of the rest. Each shortlist
+    grows until that rules out all other rows, so the result is exact whatever the vectors' rank.
+    """
     base = VectorSet.of(base)
     moments = second_moments(base.rows, "vector", base.width, unit_rows)
-    directions = np.linalg.eigh(moments).eigenvectors[:, -width:].T
-    narrowing = [Linear(directions, np.zeros(len(directions)))]
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        return linear_project(rows.select("id", "vector"), "vector", narrowing, "vector")
-
-    candidates = knn_join(narrow(queries), narrow(base.rows), shortlist or 3 * k, limits)
-    return rerank(candidates, queries, base.rows, k)
+    directions = np.linalg.eigh(moments).eigenvectors.T[::-1][: width - 1].copy()
+    screening = partial(ProjectedBlock, directions=directions)
+    return knn_join(queries, base, k, replace(limits, make_block=screening))

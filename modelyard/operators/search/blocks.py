@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property
 from itertools import count
 
@@ -113,17 +114,52 @@ class Block:
         return best >= floors - self._rough_error
 
 
+class ProjectedBlock(Block):
+    """A block that finds its contenders on a few orthonormal ``directions``.
+
+    A narrow vector holds a unit vector's parts along them and the length of what is left over. The
+    product of two narrow vectors is then an upper bound on their cosine.
+    """
+
+    def __init__(self, vectors: np.ndarray, directions: np.ndarray):
+        super().__init__(vectors)
+        self.directions = directions
+
+    def _narrowed(self, units: np.ndarray) -> np.ndarray:
+        along = units @ self.directions.T
+        left_over = np.linalg.norm(units - along @ self.directions, axis=1)
+        return np.column_stack([along, left_over]).astype(np.float32)
+
+    @cached_property
+    def _narrow(self) -> np.ndarray:
+        return self._narrowed(self.vectors / self._norms[:, None])
+
+    def _contenders(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """Rank a first shortlist truly, then widen it to all rows whose bound reaches its k-th."""
+        bounds = self._narrowed(queries) @ self._narrow.T
+        n_first = min(3 * k, len(self.vectors))
+        first = np.argpartition(bounds, -n_first, axis=1)[:, -n_first:]
+        cosines = np.einsum("qd,qrd->qr", queries, self.vectors[first]) / self._norms[first]
+        reached = np.partition(cosines, -k, axis=1)[:, [-k]]
+        contends = bounds >= reached - 2 * self._rough_error
+        if np.count_nonzero(contends) * _PRODUCTS_PER_GATHER > contends.size:
+            # Such long shortlists are ranked fastest by a rough product of the full vectors.
+            contends &= super()._contenders(queries, k)
+        return contends
+
+
 class Members:
     """Base rows with a ``list_id``, matched against queries that name the ``lists`` to search."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, make_block: Callable[[np.ndarray], Block] = Block):
+        self.make_block = make_block
         self.table = table.sort_by([("list_id", "ascending"), ("id", "ascending")]).combine_chunks()
 
     @cached_property
     def _lists(self) -> dict[int, tuple[int, Block]]:
         vectors = finite_matrix(self.table["vector"])
         ids, starts = np.unique(self.table["list_id"], return_index=True)
-        blocks = map(Block, np.split(vectors, starts[1:]))
+        blocks = map(self.make_block, np.split(vectors, starts[1:]))
         return {list_id: (start, block) for list_id, start, block in zip(ids, starts, blocks)}
 
     @cached_property

@@ -9,20 +9,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from modelyard.functions.arrow import map_batches, to_lists, unit_rows
-from modelyard.operators.search.blocks import Members, finite_matrix, result_schema
-from modelyard.operators.search.ivf import IvfIndex
-from modelyard.operators.search.kmeans import ROUGH_CLUSTERING, ivf_train, max_lists
+from modelyard.functions.arrow import map_batches
+from modelyard.operators.search.blocks import Members, result_schema
+from modelyard.operators.search.kmeans import max_lists
 from modelyard.operators.search.lists import ListJoin, SearchLimits, VectorSet
+from modelyard.operators.search.rings import RingIndex
 from modelyard.operators.search.tiles import merge_partial_results
 
-_BOUND_SLACK = 1e-4
-"""Covers what rounding cosines to nine decimals can do to the angles in a bound."""
-
-_BOUNDS_PER_BATCH = 1 << 20
-
 
 def knn_join(
     queries: DataFrame | VectorSet,
@@ -50,11 +44,18 @@ class ExactSearch:
     """A base prepared once for any number of exact searches.
 
     A small base is broadcast, and so are a few queries against a large base. When both sides are
-    large the base is clustered, and a query skips the clusters that provably hold none of its best
-    neighbours.
+    large the base goes into a ``RingIndex``, of which a query skips what provably holds none of its
+    best neighbours. With ``many_searches`` a large base always does, and is never scanned again.
     """
 
-    def __init__(self, base: DataFrame | VectorSet, limits: SearchLimits = SearchLimits()):
+    def __init__(
+        self,
+        base: DataFrame | VectorSet,
+        limits: SearchLimits = SearchLimits(),
+        *,
+        many_searches: bool = False,
+    ):
+        self.many_searches = many_searches
         self.base = VectorSet.of(base)
         self.limits = limits
         as_one_list = self.base.rows.selectExpr("*", "0 AS list_id")
@@ -65,13 +66,15 @@ class ExactSearch:
     ) -> DataFrame:
         """``skip_self`` keeps a query from matching the base row that has its own id."""
         queries, limits = VectorSet.of(queries), self.limits
+        if not self._flat.fits_broadcast and self.many_searches:
+            return self._rings.search(queries.rows, k, skip_self=skip_self)
         if not self._flat.fits_broadcast and self._are_few(queries):
             return self._scan_base(queries.rows, k, skip_self)
         n_base = self.base.n_rows
         if n_base <= limits.tile_rows or n_base * queries.n_rows <= limits.flat_pairs:
             asking = queries.rows.selectExpr("*", "array(0) AS lists")
             return self._flat.search(asking, k, skip_self)
-        return self._search_clusters(queries.rows, k, skip_self)
+        return self._rings.search(queries.rows, k, skip_self=skip_self)
 
     def _are_few(self, queries: VectorSet) -> bool:
         limits = self.limits
@@ -80,74 +83,18 @@ class ExactSearch:
     def _scan_base(self, queries: DataFrame, k: int, skip_self: bool) -> DataFrame:
         asking = queries.selectExpr("id", "vector", "array(0) AS lists")
         shared = queries.sparkSession.sparkContext.broadcast(asking.toArrow())
+        make_block = self.limits.make_block
 
         def search_batch(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
-            return Members(pa.table(batch)).match(shared.value, k, skip_self).to_batches()
+            stored = Members(pa.table(batch), make_block)
+            return stored.match(shared.value, k, skip_self).to_batches()
 
         members = self._flat.members
         partial = map_batches(members, search_batch, result_schema(asking, members))
         return merge_partial_results(queries, partial, k)
 
-    def _search_clusters(self, queries: DataFrame, k: int, skip_self: bool) -> DataFrame:
-        # The k-th best score in a query's own cluster is a floor for its true k-th best.
-        nearby = self._index.search(
-            queries.select("id", "vector"), k, min_candidates=k + skip_self, skip_self=skip_self
-        )
-        floors = nearby.where(f"rank = {k}").selectExpr("id", "score AS floor")
-        bounded = queries.join(floors, "id", "left").fillna(-1.0, ["floor"])
-        found = self._index.join.search(self._with_lists_in_reach(bounded), k, skip_self)
-        return found.drop("neighbor_centroid_cosine")
-
-    @cached_property
-    def _index(self) -> IvfIndex:
-        n_lists = math.ceil(self.base.n_rows / self.limits.list_rows)
-        trained = ivf_train(self.base, min(n_lists, max_lists(self.base.width)), **ROUGH_CLUSTERING)
-        return IvfIndex.build(self.base, trained, self.limits)
-
     @cached_property
-    def _rim_cosines(self) -> np.ndarray:
-        """For each cluster, the cosine between its centroid and its farthest member."""
-        rims = self._index.members.groupBy("list_id").agg(F.min("centroid_cosine").alias("rim"))
-        measured, cosines = rims.toArrow(), np.ones(len(self._index.centroids))
-        cosines[measured["list_id"].to_numpy()] = measured["rim"].to_numpy()
-        return cosines
-
-    def _with_lists_in_reach(self, queries: DataFrame) -> DataFrame:
-        """Add ``lists``: the clusters that may hold a row at or above each query's ``floor``."""
-        centroids, rim_cosines = self._index.centroids, self._rim_cosines
-        # A query far from all others reaches every cluster, so batches shrink as clusters multiply.
-        step = max(1, _BOUNDS_PER_BATCH // len(centroids))
-
-        def add_lists(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
-                units = unit_rows(finite_matrix(part["vector"]))
-                bounds = best_possible_cosines(units, centroids, rim_cosines)
-                reached = bounds + _BOUND_SLACK >= np.asarray(part["floor"])[:, None]
-                lists = to_lists(reached.sum(axis=1), pa.array(np.nonzero(reached)[1], pa.int32()))
-                yield part.append_column("lists", lists)
-
-        schema = queries.selectExpr("*", "CAST(NULL AS array<int>) AS lists").schema
-        return map_batches(queries, add_lists, schema)
-
-
-def best_possible_cosines(
-    queries: np.ndarray, centroids: np.ndarray, rim_cosines: np.ndarray
-) -> np.ndarray:
-    """For each query and cluster, a cosine that no member of the cluster can exceed.
-
-    A member lies within the cluster's rim. It also lies on the cluster's side of the plane halfway
-    between that centroid and the query's own, or it would have been filed under the latter.
-    """
-
-    def sine(cosine: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(1 - cosine**2, 0))
-
-    cosines = queries @ centroids.T
-    to_rim = cosines * rim_cosines + sine(cosines) * sine(rim_cosines)
-    within_rim = np.where(cosines >= rim_cosines, 1, to_rim)
-
-    own = centroids[cosines.argmax(axis=1)]
-    spacing = np.sqrt(np.maximum(2 - 2 * own @ centroids.T, 1e-6))
-    to_plane = (cosines.max(axis=1, keepdims=True) - cosines) / spacing
-    return np.minimum(within_rim, sine(to_plane))
+    def _rings(self) -> RingIndex:
+        # Fewer clusters prune less but find the same, so their number may stop at its bound.
+        n_clusters = math.ceil(self.base.n_rows / self.limits.list_rows)
+        return RingIndex(self.base, min(n_clusters, max_lists(self.base.width)), self.limits)

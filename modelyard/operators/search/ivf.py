@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from modelyard.functions.arrow import batch_udf, to_lists, to_struct, unit_rows, with_fields
 from modelyard.operators.search.blocks import Block, finite_matrix
 from modelyard.operators.search.kmeans import Centroids
-from modelyard.operators.search.lists import ListJoin, SearchLimits, VectorSet
-from modelyard.operators.sums import count_by
+from modelyard.operators.search.lists import ListJoin, SearchLimits, StoredLists, VectorSet
 from modelyard.operators.vectors import l2_normalize
 from modelyard.workspace import materialize
 
@@ -38,7 +37,7 @@ def index_members(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
 class IvfIndex:
     """Centroids, which every task holds, and members, which stay a DataFrame."""
 
-    def __init__(self, join: ListJoin, sizes: np.ndarray):
+    def __init__(self, join: ListJoin | StoredLists, sizes: np.ndarray):
         self.join = join
         self.centroids = join.centroids
         self.members = join.members
@@ -55,14 +54,6 @@ class IvfIndex:
             members = materialize(members)
         return cls(ListJoin(members, trained.vectors, base.n_bytes, limits), trained.sizes)
 
-    @classmethod
-    def of_members(
-        cls, centroids: np.ndarray, members: DataFrame, limits: SearchLimits = SearchLimits()
-    ) -> IvfIndex:
-        """An index whose members are filed already, such as a stored one."""
-        join = ListJoin(members, centroids, VectorSet(members).n_bytes, limits)
-        return cls(join, count_by(members, "list_id", len(centroids)))
-
     def probe(self, queries: DataFrame, n_probe: int, min_candidates: int = 0) -> DataFrame:
         """Add ``lists``, each query's best non-empty lists in order, and their ``n_candidates``.
 

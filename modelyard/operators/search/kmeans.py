@@ -14,16 +14,12 @@ from modelyard.functions.arrow import unit_rows
 from modelyard.operators.search.blocks import Block, finite_matrix
 from modelyard.operators.search.lists import VectorSet
 from modelyard.operators.sums import BatchSums
-from modelyard.workspace import materialize
 
 MAX_CENTROID_BYTES = 128 << 20
 """Every task gets all centroids, which bounds their number."""
 
-ROUGH_CLUSTERING = {"tolerance": 0.01, "max_passes": 3}
-"""Options for an index that serves one search, where finer lists would not repay their cost."""
-
-_WARM_UP_ROWS = 50_000
-_WARM_UP_ROWS_PER_LIST = 128
+ROUGH_TOLERANCE = 0.01
+"""For an index that serves one search, where finer lists would not repay their cost."""
 
 
 @dataclass(frozen=True)
@@ -59,13 +55,13 @@ def ivf_train_all(
     seed: int = 42,
     tolerance: float = 0.004,
     max_moved: float | None = None,
-    max_passes: int = 40,
+    max_passes: int = 500,
 ) -> list[Centroids]:
     """Cluster the base once for each list count in ``settings``, sharing the passes over it.
 
     The centroids returned are ones that a further iteration was seen to improve by less than
     ``tolerance`` in mean cosine and, if ``max_moved`` is given, while moving at most that share of
-    the rows. A large base first converges on a sample, so that few passes over all rows remain.
+    the rows. Every pass reads all rows. Not getting there in ``max_passes`` is an error.
     """
     base = VectorSet.of(base)
     settings = [min(n_lists, base.n_rows) for n_lists in settings]
@@ -76,14 +72,8 @@ def ivf_train_all(
             f"list counts must be positive and add up to {max_lists(base.width)} at most"
         )
 
-    current = _starting_points(base, settings, seed)
-    warm_up_rows = max(_WARM_UP_ROWS, _WARM_UP_ROWS_PER_LIST * max(settings))
-    if base.n_rows > 4 * warm_up_rows:
-        cores = base.rows.sparkSession.sparkContext.defaultParallelism
-        sample = base.sample(warm_up_rows, seed).select("vector")
-        sample = materialize(sample.repartition(min(cores, 1 + warm_up_rows // 4096)))
-        current = [c.vectors for c in _iterate(sample, current, tolerance / 4, None, max_passes)]
-    return _iterate(base.rows.select("vector"), current, tolerance, max_moved, max_passes)
+    starts = _starting_points(base, settings, seed)
+    return _iterate(base.rows.select("vector"), starts, tolerance, max_moved, max_passes)
 
 
 def _starting_points(base: VectorSet, settings: Sequence[int], seed: int) -> list[np.ndarray]:
@@ -107,8 +97,6 @@ def _iterate(
     accepted: dict[int, Centroids] = {}
     proposed = dict(enumerate(starts))
     for _ in range(max_passes):
-        if not proposed:
-            break
         earlier = [accepted[i].vectors if accepted and max_moved else None for i in proposed]
         outcomes = _assign_and_sum(sums, list(proposed.values()), earlier)
         for i, (totals, sizes, n_moved) in zip(list(proposed), outcomes, strict=True):
@@ -121,7 +109,9 @@ def _iterate(
             moved_points = np.where(totals.any(axis=1, keepdims=True), unit_rows(totals), points)
             if not np.allclose(moved_points, points, rtol=0, atol=1e-12):
                 proposed[i] = moved_points
-    return [accepted[i] for i in range(len(starts))]
+        if not proposed:
+            return [accepted[i] for i in range(len(starts))]
+    raise RuntimeError(f"the centroids were still moving after {max_passes} passes")
 
 
 def _assign_and_sum(

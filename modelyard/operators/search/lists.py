@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,10 +15,11 @@ from pyspark.sql.types import DoubleType
 from modelyard.functions.arrow import map_batches
 from modelyard.functions.hashing import hash_sample
 from modelyard.operators.ordering import top_k
-from modelyard.operators.search.blocks import Members, result_schema
+from modelyard.operators.search.blocks import Block, Members, result_schema
 from modelyard.operators.search.tiles import Shelves, packed_vector, search_tiles
 from modelyard.operators.skew import MAX_BROADCAST_BYTES
 from modelyard.operators.sums import count_by
+from modelyard.sources.stored import StoredTable
 from modelyard.workspace import materialize
 
 
@@ -41,6 +42,24 @@ class SearchLimits:
     few_queries: int = 2048
     """Up to this many exact queries scan a large base instead of clustering it."""
 
+    make_block: Callable[[np.ndarray], Block] = Block
+    """How a task screens the base vectors that it holds."""
+
+
+def _row_bytes(rows: DataFrame) -> str:
+    entry_bytes = 8 if rows.schema["vector"].dataType.elementType == DoubleType() else 4
+    others = (f"8 + coalesce(octet_length(string({c})), 0)" for c in rows.columns if c != "vector")
+    return f"{entry_bytes}L * size(vector) + {' + '.join(others)}"
+
+
+def measure_lists(members: DataFrame, n_lists: int) -> np.ndarray:
+    """Two rows: the number of members in each list, and their bytes."""
+    weighed = members.selectExpr("list_id", "1 AS n_rows", f"{_row_bytes(members)} AS n_bytes")
+    list_ids, *sums = weighed.groupBy("list_id").sum("n_rows", "n_bytes").toArrow().columns
+    measures = np.zeros((2, n_lists), np.int64)
+    measures[:, list_ids.to_numpy()] = [column.to_numpy() for column in sums]
+    return measures
+
 
 class VectorSet:
     """Rows of ``id``, ``vector`` and any other columns, measured at most once."""
@@ -54,13 +73,10 @@ class VectorSet:
 
     @cached_property
     def _measured(self) -> Row:
-        entry_bytes = 8 if self.rows.schema["vector"].dataType.elementType == DoubleType() else 4
-        others = [c for c in self.rows.columns if c != "vector"]
-        other_bytes = " + ".join(f"8 + coalesce(octet_length(string({c})), 0)" for c in others)
         return self.rows.selectExpr(
             "count(*) AS n_rows",
             "coalesce(max(size(vector)), 0) AS width",
-            f"coalesce(sum({entry_bytes}L * size(vector) + {other_bytes}), 0) AS n_bytes",
+            f"coalesce(sum({_row_bytes(self.rows)}), 0) AS n_bytes",
         ).collect()[0]
 
     @property
@@ -76,7 +92,7 @@ class VectorSet:
         return self._measured.n_bytes
 
     def sample(self, n: int, seed: int) -> DataFrame:
-        """About ``n`` rows chosen by id, for starting or tuning an index."""
+        """About ``n`` rows chosen by id, for starting an index."""
         return self.rows.where(hash_sample(n / max(1, self.n_rows), str(seed), "id"))
 
 
@@ -88,12 +104,18 @@ class ListJoin:
     """
 
     def __init__(
-        self, members: DataFrame, centroids: np.ndarray, n_bytes: int, limits: SearchLimits
+        self,
+        members: DataFrame,
+        centroids: np.ndarray,
+        n_bytes: int,
+        limits: SearchLimits,
+        sizes: np.ndarray | None = None,
     ):
         self.members = members
         self.centroids = centroids
         self.limits = limits
         self.fits_broadcast = n_bytes <= limits.broadcast_bytes
+        self._sizes = sizes
         self._shared: Broadcast | None = None
         self._thinned: dict[int, tuple[DataFrame, np.ndarray]] = {}
 
@@ -101,7 +123,7 @@ class ListJoin:
         if not self.fits_broadcast:
             members, sizes = self._without_surplus_copies(k + skip_self)
             shelves = Shelves(self.centroids, sizes, self.limits.tile_rows)
-            return search_tiles(queries, members, shelves, k, skip_self)
+            return search_tiles(queries, members, shelves, k, skip_self, self.limits.make_block)
         self.prepare(k)
         shared = self._shared
 
@@ -116,7 +138,8 @@ class ListJoin:
             self._without_surplus_copies(k)
         elif self._shared is None:
             context = self.members.sparkSession.sparkContext
-            self._shared = context.broadcast(Members(self.members.toArrow()))
+            members = Members(self.members.toArrow(), self.limits.make_block)
+            self._shared = context.broadcast(members)
 
     def _without_surplus_copies(self, k: int) -> tuple[DataFrame, np.ndarray]:
         """The members that can be among any query's best ``k``, and their number per list.
@@ -125,8 +148,9 @@ class ListJoin:
         Leaving out the others turns a list that copies made hot into an ordinary one.
         """
         if k not in self._thinned:
-            members, n_lists = self.members, len(self.centroids)
-            sizes = count_by(members, "list_id", n_lists)
+            if self._sizes is None:
+                self._sizes = count_by(self.members, "list_id", len(self.centroids))
+            members, sizes, n_lists = self.members, self._sizes.copy(), len(self._sizes)
             hot = np.flatnonzero(sizes > self.limits.tile_rows)
             if len(hot):
                 is_hot = f"list_id IN ({', '.join(map(str, hot))})"
@@ -137,3 +161,29 @@ class ListJoin:
                 sizes[hot] = count_by(needed, "list_id", n_lists)[hot]
             self._thinned[k] = members, sizes
         return self._thinned[k]
+
+
+@dataclass(frozen=True)
+class StoredLists:
+    """Like ``ListJoin`` for a table that is clustered by list: only the wanted lists are read."""
+
+    table: StoredTable
+    centroids: np.ndarray
+    sizes: np.ndarray
+    list_bytes: np.ndarray
+    limits: SearchLimits
+
+    @property
+    def members(self) -> DataFrame:
+        return self.table.read()
+
+    def join_for(self, queries: DataFrame) -> ListJoin:
+        asked = queries.selectExpr("explode(lists) AS list_id")
+        is_wanted = count_by(asked, "list_id", len(self.sizes)) > 0
+        members = self.table.read_clusters(np.flatnonzero(is_wanted).tolist())
+        n_bytes = self.list_bytes[is_wanted].sum()
+        return ListJoin(members, self.centroids, n_bytes, self.limits, self.sizes * is_wanted)
+
+    def search(self, queries: DataFrame, k: int, skip_self: bool = False) -> DataFrame:
+        queries = materialize(queries)
+        return self.join_for(queries).search(queries, k, skip_self)

@@ -8,6 +8,8 @@ are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,13 @@ from pyspark.sql.types import DoubleType
 from modelyard.functions.arrow import batch_udf, from_matrix, list_lengths, to_lists, to_struct
 from modelyard.functions.hashing import hash_bucket
 from modelyard.operators.ordering import top_k
-from modelyard.operators.search.blocks import ROUTING_COLUMNS, Members, finite_matrix, result_schema
+from modelyard.operators.search.blocks import (
+    ROUTING_COLUMNS,
+    Block,
+    Members,
+    finite_matrix,
+    result_schema,
+)
 from modelyard.operators.sums import count_by
 from modelyard.workspace import materialize
 
@@ -26,16 +34,21 @@ _MAX_TASKS_PER_CORE = 32
 
 
 class Shelves:
-    """Which shelf each list is on. A shelf has at most ``tile_rows`` members, or one list."""
+    """Which shelf each list is on. A shelf has at most ``tile_rows`` members, or one list.
+
+    Each centroid may have several consecutive lists, its rings. A shelf then holds one kind of
+    ring, so that a query which needs only outer rings is not sent to the inner ones.
+    """
 
     def __init__(self, centroids: np.ndarray, list_sizes: np.ndarray, tile_rows: int):
         self.tile_rows = tile_rows
-        self.of_list = np.empty(len(centroids), np.int32)
-        pending, n_shelves = [np.arange(len(centroids))], 0
+        self.of_list = np.empty(len(list_sizes), np.int32)
+        n_rings, n_shelves = len(list_sizes) // max(1, len(centroids)), 0
+        pending = [np.arange(ring, len(list_sizes), n_rings) for ring in range(n_rings)]
         while pending:
             lists = pending.pop()
             if len(lists) > 1 and list_sizes[lists].sum() > tile_rows:
-                pending += _halves(lists, centroids[lists], list_sizes[lists])
+                pending += _halves(lists, centroids[lists // n_rings], list_sizes[lists])
             else:
                 self.of_list[lists], n_shelves = n_shelves, n_shelves + 1
         self.sizes = np.bincount(self.of_list, list_sizes).astype(np.int64)
@@ -79,7 +92,12 @@ def _unpacked(tile: pa.Table, dtype: type) -> pa.Table:
 
 
 def search_tiles(
-    queries: DataFrame, members: DataFrame, shelves: Shelves, k: int, skip_self: bool
+    queries: DataFrame,
+    members: DataFrame,
+    shelves: Shelves,
+    k: int,
+    skip_self: bool,
+    make_block: Callable[[np.ndarray], Block],
 ) -> DataFrame:
     spark, cores = queries.sparkSession, queries.sparkSession.sparkContext.defaultParallelism
     query_type, member_type = (
@@ -110,7 +128,7 @@ def search_tiles(
         return placed.repartitionById(max(1, min(n_tiles, _MAX_TASKS_PER_CORE * cores)), "tile")
 
     def search_tile(asking: pa.Table, listed: pa.Table) -> pa.Table:
-        found = Members(_unpacked(listed, member_type))
+        found = Members(_unpacked(listed, member_type), make_block)
         return found.match(_unpacked(asking, query_type), k, skip_self)
 
     packed_members = members.withColumn("vector", packed_vector())

@@ -7,19 +7,18 @@ they are read, and shuffle only the hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.ordering import running
-from modelyard.operators.skew import lookup
+from modelyard.operators.ordering import running, top_k, with_position
+from modelyard.operators.skew import broadcast_if_few, keep_matching, lookup
 from modelyard.workspace import materialize
 
 IS_INTACT = "md5(content) <=> object_hash"
+VERSION = ("dataset", "version_no")
 HISTORY_KEY = ("dataset", "path", "from_version")
-STORES_PER_PASS = 1000
 
 _STATUS = """CASE WHEN old_hash IS NULL THEN 'added' WHEN new_hash IS NULL THEN 'removed'
     WHEN old_hash != new_hash THEN 'modified' ELSE 'unchanged' END AS status"""
@@ -41,6 +40,18 @@ def mark_current(manifests: DataFrame) -> DataFrame:
     return marked.selectExpr(*manifests.columns, "version_no = highest_no AS is_current")
 
 
+def nth_versions(files: DataFrame, n: int) -> DataFrame:
+    """``dataset, version_no`` of each dataset's n-th version, from 0 up or from -1 down."""
+    order, rank = ("version_no", n + 1) if n >= 0 else ("version_no DESC", -n)
+    ranked = top_k(files.select(*VERSION).distinct(), ["dataset"], [order], rank)
+    return materialize(ranked.where(f"rank = {rank}").drop("rank"))
+
+
+def files_of(files: DataFrame, versions: DataFrame) -> DataFrame:
+    """The files of these ``dataset, version_no`` rows."""
+    return files.join(broadcast_if_few(versions), list(VERSION), "left_semi")
+
+
 def diff_manifests(old: DataFrame, new: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
     """Each file's ``status`` between two manifests: added, removed, modified or unchanged."""
     both = old.selectExpr(*key, "object_hash AS old_hash").join(
@@ -121,47 +132,39 @@ def manifest_at(history: DataFrame, dataset: str, version_no: int) -> DataFrame:
     return history.where(F.col("dataset") == dataset).where(covers).select("path", "object_hash")
 
 
-def reconcile_objects(
-    manifests: DataFrame, listings: DataFrame, stores_per_pass: int = STORES_PER_PASS
-) -> DataFrame:
+def reconcile_objects(manifests: DataFrame, listings: DataFrame) -> DataFrame:
     """Per store, the hashes that are needed but ``missing``, and those that are ``unreferenced``.
 
-    ``n_files`` counts the manifest rows with the hash. Each hash is grouped once with the set of
-    stores that hold it, and what is missing is the complement of that set.
+    ``n_files`` counts the manifest rows with the hash. Stores are numbered, each hash is grouped
+    once with the numbers of those that hold it, and what is missing is the complement of that set.
     """
-    listings = listings.select("store_name", "object_hash")
-    uses = manifests.selectExpr("string(NULL) AS store_name", "object_hash")
-
-    def problems(stores: list[str]) -> DataFrame:
-        all_stores = F.lit(stores).cast("array<string>")
-        hashes = (
-            uses.unionByName(listings.where(F.col("store_name").isin(stores)))
-            .groupBy("object_hash")
-            .agg(
-                F.expr("count_if(store_name IS NULL) AS n_files"),
-                F.expr("collect_set(store_name) AS holders"),
-            )
-        )
-        at_fault = F.when(F.expr("n_files > 0"), F.array_except(all_stores, "holders"))
-        return hashes.select(
-            F.explode(at_fault.otherwise(F.col("holders"))).alias("store_name"),
-            "object_hash",
-            F.expr("IF(n_files > 0, 'missing', 'unreferenced') AS problem"),
-            "n_files",
-        )
+    names = materialize(listings.select("store_name").distinct())
+    stores = with_position(names, ["store_name"], name="store_no")
+    held = lookup(listings.select("store_name", "object_hash"), stores, ["store_name"])
+    hashes = (
+        manifests.selectExpr("object_hash", "bigint(NULL) AS store_no")
+        .unionByName(held.drop("store_name"))
+        .groupBy("object_hash")
+        .agg(F.expr("count_if(store_no IS NULL) n_files"), F.expr("collect_set(store_no) holders"))
+    )
+    lacking = f"array_except(sequence(0L, {names.count() - 1}), holders)"
+    problems = hashes.selectExpr(
+        f"explode(IF(n_files > 0, {lacking}, holders)) AS store_no",
+        "object_hash",
+        "IF(n_files > 0, 'missing', 'unreferenced') AS problem",
+        "n_files",
+    )
+    return lookup(problems, stores, ["store_no"]).select("store_name", *problems.columns[1:])
 
-    return reduce(DataFrame.union, map(problems, _store_names(listings, stores_per_pass)))
 
+def intact_copies(objects: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``objects`` that ``wanted`` names and whose content matches their hash.
 
-def _store_names(listings: DataFrame, page_size: int) -> Iterator[list[str]]:
-    """The distinct store names, a bounded page at a time. There is always a first page."""
-    remaining = names = listings.select("store_name").distinct()
-    while True:
-        page = [name for (name,) in remaining.orderBy("store_name").limit(page_size).collect()]
-        yield page
-        if len(page) < page_size:
-            return
-        remaining = names.where(F.col("store_name") > page[-1])
+    Only the wanted objects are hashed, once, and what is returned are the bytes that were checked.
+    """
+    found = keep_matching(objects, materialize(wanted.select("object_hash")), "object_hash")
+    checked = materialize(found.withColumn("is_intact", F.expr(IS_INTACT)))
+    return checked.where("is_intact").drop("is_intact")
 
 
 def verify_objects(listings: DataFrame) -> DataFrame:

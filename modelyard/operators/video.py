@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from modelyard.functions.arrays import bind
 from modelyard.functions.arrow import batch_udf, map_batches, skipping_nulls
 
 RAW_HEADER = struct.Struct(">4s4H")
@@ -141,15 +142,34 @@ def extract_frames(layout: DataFrame, decoder: VideoDecoder | None = None) -> Da
     Gives ``path, clip_no, position, frame_no, height, width, pixels``. A video that cannot be read
     gives a row with a ``problem`` instead, after any frames that came out before the failure.
     """
-    read = _raw_frames if decoder is None else decoder.frames
-    content = "content"
-    if decoder is None:
-        # Raw frames past the last one that any clip needs can stay in the JVM.
-        n_needed = "(n_clips - 1) * clip_step + (clip_length - 1) * stride + 1"
-        content = f"substr(content, 1, int({RAW_HEADER.size} + ({n_needed}) * width * height * 3))"
+    return _cut_raw_frames(layout) if decoder is None else _decode_frames(layout, decoder)
+
+
+def raw_clip(clip_no: str = "0") -> str:
+    """An expression on a ``clip_layout`` of raw videos: the pixels of each frame of one clip."""
+    frame_no, size = f"{clip_no} * clip_step + i * stride", "width * height * 3"
+    pixels = f"substr(bytes, int({RAW_HEADER.size + 1} + ({frame_no}) * {size}), {size})"
+    frames = bind("bytes", "content", f"transform(sequence(0, clip_length - 1), i -> {pixels})")
+    return f"IF({clip_no} < n_clips, {frames}, NULL)"
+
+
+def _cut_raw_frames(layout: DataFrame) -> DataFrame:
+    return (
+        layout.selectExpr("*", "explode(sequence(0, greatest(n_clips - 1, 0))) AS clip_no")
+        .selectExpr("*", f"posexplode_outer({raw_clip('clip_no')}) AS (position, pixels)")
+        .where("pixels IS NOT NULL OR status != 'ok'")
+        .selectExpr(
+            *("path", "IF(status = 'ok', clip_no, NULL) AS clip_no", "position"),
+            "int(clip_no * clip_step + position * stride) AS frame_no",
+            *("height", "width", "pixels", "nullif(status, 'ok') AS problem"),
+        )
+    )
+
+
+def _decode_frames(layout: DataFrame, decoder: VideoDecoder) -> DataFrame:
     videos = layout.selectExpr(
         "struct(path, status, height, width, n_clips, clip_length, clip_step, stride) AS video",
-        f"IF(n_clips > 0, {content}, NULL) AS content",
+        "IF(n_clips > 0, content, NULL) AS content",
     )
 
     def frames_of(video: dict, content: bytes) -> Iterator[dict]:
@@ -157,7 +177,7 @@ def extract_frames(layout: DataFrame, decoder: VideoDecoder | None = None) -> Da
         for clip_no in range(video["n_clips"]):
             first = clip_no * video["clip_step"]
             wanted = range(first, first + video["clip_length"] * video["stride"], video["stride"])
-            decoded = zip(wanted, read(content, wanted), strict=True)
+            decoded = zip(wanted, decoder.frames(content, wanted), strict=True)
             for position, (no, pixels) in enumerate(decoded):
                 if len(pixels) != size:
                     raise ValueError(f"frame {no} has {len(pixels)} bytes, not {size}")
@@ -184,11 +204,3 @@ def extract_frames(layout: DataFrame, decoder: VideoDecoder | None = None) -> Da
         yield pa.RecordBatch.from_pylist(rows, _FRAME)
 
     return map_batches(videos, decode, from_arrow_schema(_FRAME))
-
-
-def _raw_frames(content: bytes, frame_nos: Sequence[int]) -> Iterator[bytes]:
-    _, width, height, _, _ = RAW_HEADER.unpack_from(content)
-    size = width * height * 3
-    for frame_no in frame_nos:
-        start = RAW_HEADER.size + frame_no * size
-        yield content[start : start + size]

@@ -9,7 +9,7 @@ from time import perf_counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.datasets import Split, take_first, train_test_split
+from modelyard.operators.datasets import take_first, train_test_split
 from modelyard.operators.metrics import accuracy
 from modelyard.operators.search import (
     ExactSearch,
@@ -21,12 +21,17 @@ from modelyard.operators.search import (
     nn_classify,
     probe_depths,
 )
-from modelyard.operators.search.kmeans import ROUGH_CLUSTERING
+from modelyard.operators.search.kmeans import ROUGH_TOLERANCE
 from modelyard.operators.vectors import PROJECTION_WIDTHS, projection_name, random_project
-from modelyard.plans.inputs import VECTOR_WIDTH, searchable, vector_hold_out
-from modelyard.sources.corpus import read_embeddings
+from modelyard.plans.inputs import (
+    VECTOR_COLUMN,
+    VECTOR_KEY,
+    VECTOR_WIDTH,
+    hold_out,
+    search_vectors,
+)
 from modelyard.sources.outputs import Outputs
-from modelyard.sources.tables import Inputs, small_table, table_path
+from modelyard.sources.tables import Inputs, small_table
 from modelyard.workspace import materialize
 
 # How many queries the load test asks at each list count; 0 lists means exact search.
@@ -45,20 +50,13 @@ QUERY_BUDGETS = {
 }
 
 
-def _hold_out(
-    outputs: Outputs, data: Inputs, column: str, width: int, key: Sequence[str], test_size: float
-) -> Split:
-    rows = read_embeddings(outputs.spark, table_path(data, "intent_vectors"), column, key)
-    return train_test_split(searchable(rows.drop("intent"), width, outputs), ["id"], test_size)
-
-
 def nn_accuracy_benchmark(
     spark: SparkSession,
     data: Inputs,
     *,
-    column: str = "emb",
+    column: str = VECTOR_COLUMN,
     width: int = VECTOR_WIDTH,
-    key: Sequence[str] = ("vec_id",),
+    key: Sequence[str] = VECTOR_KEY,
     list_counts: Sequence[int] = (8, 16, 64, 128),
     out: str | None = None,
 ) -> DataFrame:
@@ -68,7 +66,7 @@ def nn_accuracy_benchmark(
     column's ``width`` and its ``key``. The report holds the queries per second of each setting.
     """
     outputs = Outputs(spark, out, "nn_accuracy_benchmark")
-    split = _hold_out(outputs, data, column, width, key, test_size=0.2)
+    split = hold_out(search_vectors(spark, data, column, width, key, outputs))
     base, rows, speeds = VectorSet(split.train), [], {}
 
     def record(n_lists: int, found: DataFrame, started: float) -> None:
@@ -105,9 +103,9 @@ def ann_load_benchmark(
     spark: SparkSession,
     data: Inputs,
     *,
-    column: str = "emb",
+    column: str = VECTOR_COLUMN,
     width: int = VECTOR_WIDTH,
-    key: Sequence[str] = ("vec_id",),
+    key: Sequence[str] = VECTOR_KEY,
     out: str | None = None,
 ) -> DataFrame:
     """Load-test exact search and indexes of up to 16,384 lists on a hold-out of a tenth.
@@ -116,7 +114,8 @@ def ann_load_benchmark(
     another so that the report's build times and queries per second do not disturb each other.
     """
     outputs = Outputs(spark, out, "ann_load_benchmark")
-    split = _hold_out(outputs, data, column, width, key, test_size=0.1)
+    vectors = search_vectors(spark, data, column, width, key, outputs)
+    split = train_test_split(vectors, ["id"], test_size=0.1)
     base, held_out = VectorSet(split.train.drop("target")), split.test.drop("target")
     settings = {n: min(b, split.n_test) for n, b in QUERY_BUDGETS.items() if n <= split.n_train}
     queries = {
@@ -130,7 +129,7 @@ def ann_load_benchmark(
         if n_lists == 0:
             index, n_candidates = ExactSearch(base), split.n_train
         else:
-            trained = ivf_train(base, n_lists, **ROUGH_CLUSTERING)
+            trained = ivf_train(base, n_lists, tolerance=ROUGH_TOLERANCE)
             index, n_candidates = IvfIndex.build(base, trained), "n_candidates"
             index.join.prepare(k=1)
         built = perf_counter()
@@ -148,18 +147,25 @@ def ann_load_benchmark(
     return small_table(spark, rows, schema)
 
 
-def projection_accuracy_sweep(spark: SparkSession, data: Inputs) -> DataFrame:
+def projection_accuracy_sweep(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+) -> DataFrame:
     """Show how much exact nearest-neighbour accuracy each random projection width gives up."""
-    rows = materialize(random_project(vector_hold_out(spark, data).rows, "vector"))
-    rows = rows.withColumnRenamed("vector", "emb")
+    split = hold_out(search_vectors(spark, data, column, width, key))
+    rows = materialize(random_project(split.rows, "vector")).withColumnRenamed("vector", "emb")
 
-    def classified(column: str) -> DataFrame:
+    def classified(name: str) -> DataFrame:
         queries, base = (
-            rows.where(side).selectExpr("id", f"{column} AS vector", "target")
+            rows.where(side).selectExpr("id", f"{name} AS vector", "target")
             for side in ("is_test", "NOT is_test")
         )
         answers = nn_classify(knn_join(queries, base, 1), "target")
-        return answers.withColumn("vector_column", F.lit(column))
+        return answers.withColumn("vector_column", F.lit(name))
 
     answers = map(classified, ["emb", *map(projection_name, PROJECTION_WIDTHS)])
     return accuracy(
@@ -171,6 +177,9 @@ def ivf_probe_sweep(
     spark: SparkSession,
     data: Inputs,
     *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
     n_lists: int = 64,
     probes: Sequence[int] = (1, 2, 4, 8, 16, 64),
     k: int = 10,
@@ -180,7 +189,7 @@ def ivf_probe_sweep(
     One exact search tells at which probe each true neighbour would turn up, which answers all
     settings at once.
     """
-    split = vector_hold_out(spark, data)
+    split = hold_out(search_vectors(spark, data, column, width, key))
     base = VectorSet(split.train.drop("target"))
     index = IvfIndex.build(base, ivf_train(base, n_lists))
     depths = probe_depths(index, split.test, k, max(probes))

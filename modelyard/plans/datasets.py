@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.operators.datasets import (
     assign_batches,
+    batch_in_id_order,
     check_scores,
     collate,
     epoch_shuffle,
@@ -20,7 +21,6 @@ from modelyard.sources.csv_files import write_scored_csv
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
 from modelyard.sources.tables import MEASURES, Inputs, read_table
-from modelyard.workspace import materialize
 
 
 def read_essay_csv(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
@@ -89,11 +89,7 @@ def collate_embedding_batches(
     spark: SparkSession, data: Inputs, *, batch_size: int = 512
 ) -> DataFrame:
     """Stack the finite vectors, in id order, into batches that a model can take."""
-    vectors = finite_vectors(spark, data)
-    # Only the ids are sorted; the vectors move once they know their batch.
-    places = with_position(materialize(vectors.select("vec_id")), ["vec_id"])
-    batch_nos = places.selectExpr("vec_id", f"position DIV {batch_size} AS batch_no")
-    batched = vectors.join(batch_nos, "vec_id")
+    batched = batch_in_id_order(finite_vectors(spark, data), "vec_id", batch_size)
     batches = collate(batched, ["batch_no"], "vec_id", ["vec_id", "target", "emb"])
     return batches.selectExpr(
         "batch_no", "n_rows", "vec_id AS vec_ids", "target AS targets", "flatten(emb) AS stacked"

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import vector_problem
 from modelyard.operators.inference import embed_texts
-from modelyard.operators.skew import deal_out, spread
+from modelyard.operators.skew import broadcast_if_few, deal_out, lookup, spread
 from modelyard.operators.tensors import half_precision_errors
 from modelyard.operators.vectors import (
     PROJECTION_WIDTHS,
@@ -15,11 +18,17 @@ from modelyard.operators.vectors import (
     pairwise_distances,
     random_project,
 )
-from modelyard.plans.inputs import UTTERANCE_TOKENS, VECTOR_WIDTH, corpus_pairs, finite_vectors
+from modelyard.plans.inputs import (
+    UTTERANCE_TOKENS,
+    VECTOR_WIDTH,
+    chosen_files,
+    corpus_pairs,
+    finite_vectors,
+)
 from modelyard.sources.corpus import read_split_json, synthetic_corpus, write_embeddings
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import Inputs, read_table, table_path
+from modelyard.sources.tables import Inputs, fingerprint, read_table, table_path
 from modelyard.workspace import materialize
 
 
@@ -78,6 +87,54 @@ def embed_synthetic_corpus(
     return write_embeddings(embedded, outputs.folder("embeddings"))
 
 
+def embed_dataset_files(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    versions: Mapping[str, int] | None = None,
+    steps_back: int = 0,
+    model: str = "text_encoder",
+    out: str | None = None,
+) -> DataFrame:
+    """Bring the file embeddings at ``out`` up to the versions, encoding only unseen contents.
+
+    Without ``versions``, each dataset is taken ``steps_back`` from its newest. Embeddings are kept
+    by content and model, so a file that was moved, copied or restored is ``reused``. One that is
+    not valid UTF-8 is ``rejected`` and quarantined.
+    """
+    outputs = Outputs(spark, out, "embed_dataset_files")
+    model_version = fingerprint(spark, data, "model_registry", settings=model)
+    schema = "object_hash string, embedding array<float>"
+    vectors = outputs.table(f"vectors/{model_version}", schema=schema)
+    known = broadcast_if_few(vectors.read().selectExpr("object_hash", "true AS is_known"))
+    status = """CASE WHEN NOT is_valid_utf8(string(content)) THEN 'rejected'
+        WHEN is_known THEN 'reused' ELSE 'computed' END AS status"""
+    files = materialize(
+        chosen_files(spark, data, versions, -1 - steps_back)
+        .selectExpr("dataset", "path", "md5(content) AS object_hash", "content")
+        .join(known, "object_hash", "left")
+        .selectExpr("dataset", "path", "object_hash", status, "content")
+        .withColumn("content", F.expr("IF(status = 'computed', string(content), NULL)"))
+    )
+    new = files.where("status = 'computed'").dropDuplicates(["object_hash"])
+    new, encoder = deal_out(new, "object_hash"), load_text_encoder(spark, data, model)
+    encoded = embed_texts(new, "content", encoder, UTTERANCE_TOKENS, normalize=True)
+    vectors.append(encoded.select("object_hash", "embedding"))
+
+    listed = outputs.table("files").replace(files.drop("content")).read()
+    outputs.quarantine(listed.where("status = 'rejected'").drop("status"), "files")
+    return lookup(listed, vectors.read(), ["object_hash"], "left")
+
+
+def reembed_changed_files(
+    spark: SparkSession, data: Inputs, *, model: str = "text_encoder", out: str | None = None
+) -> DataFrame:
+    """Embed each dataset's previous version, then update the embeddings to its newest."""
+    path = Outputs(spark, out, "reembed_changed_files").path
+    embed_dataset_files(spark, data, steps_back=1, model=model, out=path)
+    return embed_dataset_files(spark, data, model=model, out=path)
+
+
 def normalize_embeddings(spark: SparkSession, data: Inputs) -> DataFrame:
     """Say of every stored vector whether it is sound, and scale the sound ones to length 1."""
     judged = read_table(spark, data, "intent_vectors").selectExpr(

@@ -21,7 +21,7 @@ from modelyard.operators.tensors import (
 )
 from modelyard.operators.vectors import pool_first_token
 from modelyard.operators.video import clip_layout, extract_frames, probe_videos
-from modelyard.plans.inputs import REQUEST_TOKENS, STATE_WIDTH
+from modelyard.plans.inputs import REQUEST_TOKENS, STATE_WIDTH, distinct_videos
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_image_classifier, load_registered, load_text_encoder
 from modelyard.sources.tables import Inputs, read_table
@@ -91,12 +91,10 @@ def verify_image_model_export(
     spark: SparkSession, data: Inputs, *, out: str | None = None
 ) -> DataFrame:
     """Run the image model's exported file and its layers on every frame, and compare them."""
-    videos = probe_videos(spread(read_table(spark, data, "videos")))
+    videos = probe_videos(spread(distinct_videos(spark, data)))
     frames = extract_frames(clip_layout(videos, length="n_frames", step=1)).where("problem IS NULL")
     checks = check_image_export(frames, load_image_classifier(spark, data))
-    # Repeated listings are dropped after the model has run, so that no pixels are shuffled.
     checks = checks.select("path", "frame_no", "logits", "max_abs_diff", "is_close")
-    checks = checks.dropDuplicates(["path", "frame_no"])
     return Outputs(spark, out, "verify_image_model_export").verdict(checks, "is_close")
 
 

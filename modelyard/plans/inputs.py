@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,24 @@ from modelyard.functions.arrays import is_finite_vector, vector_problem
 from modelyard.operators.corpus import parse_splits
 from modelyard.operators.datasets import Split, score_problem, train_test_split
 from modelyard.operators.requests import decode_texts
-from modelyard.operators.skew import spread
+from modelyard.operators.skew import first_listings, spread
+from modelyard.operators.versions import files_of, nth_versions
+from modelyard.sources.corpus import read_embeddings
+from modelyard.sources.folders import read_listed
 from modelyard.sources.outputs import Outputs
-from modelyard.sources.tables import MEASURES, Inputs, read_table
+from modelyard.sources.tables import (
+    MEASURES,
+    Inputs,
+    read_parquet,
+    read_table,
+    small_table,
+    table_path,
+)
 from modelyard.workspace import materialize
 
+VECTOR_COLUMN = "emb"
 VECTOR_WIDTH = 128
+VECTOR_KEY = ("vec_id",)
 STATE_WIDTH = 32
 HEAD_PARAMS = len(MEASURES) * (STATE_WIDTH + 1)
 
@@ -23,38 +37,46 @@ ESSAY_TOKENS = 512
 UTTERANCE_TOKENS = 77
 REQUEST_TOKENS = 16
 
-VECTOR_COLUMNS = ("vec_id AS id", "emb AS vector", "target")
-
 
 def finite_vectors(spark: SparkSession, data: Inputs) -> DataFrame:
     """The rows of ``intent_vectors`` whose ``emb`` is complete and finite; it may be zero."""
     return read_table(spark, data, "intent_vectors").where(is_finite_vector("emb", VECTOR_WIDTH))
 
 
-def searchable(scan: DataFrame, width: int, outputs: Outputs | None = None) -> DataFrame:
-    """The rows whose ``vector`` has a direction. With ``outputs``, the others are quarantined."""
+def search_vectors(
+    spark: SparkSession,
+    data: Inputs,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    outputs: Outputs | None = None,
+) -> DataFrame:
+    """The rows of ``intent_vectors`` whose ``column`` has a direction, as ``id, vector, target``.
+
+    With ``outputs``, the others are quarantined. It is an error if there are only such others.
+    """
+    scan = read_embeddings(spark, table_path(data, "intent_vectors"), column, key).drop("intent")
     problem = vector_problem("vector", width, allow_zero=False)
     judged = spread(scan.selectExpr("*", f"{problem} AS problem"), keep=True)
     if outputs is not None:
         outputs.quarantine(judged.where("problem IS NOT NULL"), "vectors")
-    return judged.where("problem IS NULL").drop("problem")
+    usable = judged.where("problem IS NULL").drop("problem")
+    if usable.isEmpty() and (rejected := judged.select("problem").first()):
+        raise ValueError(f"{column} holds no usable vector of width {width}: {rejected.problem}")
+    return usable
 
 
-def search_vectors(spark: SparkSession, data: Inputs, outputs: Outputs | None = None) -> DataFrame:
-    """The searchable rows of ``intent_vectors`` as ``id, vector, target``."""
-    rows = read_table(spark, data, "intent_vectors").selectExpr(*VECTOR_COLUMNS)
-    return searchable(rows, VECTOR_WIDTH, outputs)
+def hold_out(vectors: DataFrame) -> Split:
+    """A fifth of the vectors as queries, and the rest as the base."""
+    return train_test_split(vectors, ["id"])
 
 
-def vector_hold_out(spark: SparkSession, data: Inputs, outputs: Outputs | None = None) -> Split:
-    """A fifth of the searchable vectors as queries, and the rest as the base."""
-    return train_test_split(search_vectors(spark, data, outputs), ["id"])
-
-
-def graded_essays(essays: DataFrame, outputs: Outputs | None = None) -> DataFrame:
-    """The essays with a text and six valid scores. With ``outputs``, the others are quarantined."""
+def graded_essays(
+    essays: DataFrame, outputs: Outputs | None = None, labels: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The essays with a text and valid ``labels``. With ``outputs``, the others are quarantined."""
     no_text = "IF(full_text != '', NULL, 'no_text')"
-    bad_scores = (f"concat('{measure}_', {score_problem(measure)})" for measure in MEASURES)
+    bad_scores = (f"concat('{measure}_', {score_problem(measure)})" for measure in labels)
     problem = f"coalesce({no_text}, {', '.join(bad_scores)})"
     if outputs is not None:
         judged = essays.selectExpr("*", f"{problem} AS problem")
@@ -70,6 +92,35 @@ def corpus_pairs(files: DataFrame, outputs: Outputs) -> DataFrame:
     return entries.where("problem IS NULL").drop("path", "problem")
 
 
+def chosen_files(
+    spark: SparkSession, data: Inputs, versions: Mapping[str, int] | None, default: int = -1
+) -> DataFrame:
+    """The files of one version of each named dataset, or else of every dataset's n-th version.
+
+    ``default`` is that n, counted from 0 up or from -1 down. An unknown version is an error.
+    """
+    files = read_table(spark, data, "dataset_files").drop("modified_at")
+    if versions is None:
+        return files_of(files, nth_versions(files, default))
+    named = small_table(spark, list(versions.items()), "dataset string, version_no int")
+    if unknown := named.subtract(files.select(*named.columns).distinct()).first():
+        raise LookupError(f"dataset {unknown.dataset!r} has no version {unknown.version_no}")
+    return files_of(files, named)
+
+
+def listed_videos(spark: SparkSession, data: Inputs, locations: str | None = None) -> DataFrame:
+    """``path, content`` from ``videos``, or from the files that the table ``locations`` names."""
+    if locations is None:
+        return read_table(spark, data, "videos")
+    return read_listed(read_parquet(spark, locations, "path string, location string"))
+
+
+def distinct_videos(spark: SparkSession, data: Inputs, locations: str | None = None) -> DataFrame:
+    """Like ``listed_videos``, with each path once."""
+    videos = listed_videos(spark, data, locations)
+    return videos if locations else first_listings(videos, "path")
+
+
 def requests_to(requests: DataFrame, endpoint: str, payload: str) -> DataFrame:
     """``request_id`` and the ``payload`` column of one endpoint's requests, repeats included."""
     return requests.where(F.col("endpoint") == endpoint).select("request_id", payload)

@@ -1,12 +1,17 @@
-"""Nearest-neighbour search and classification, and the inverted-file index behind them."""
+"""Nearest-neighbour search and classification, and the inverted-file index behind them.
+
+Any embedding table can stand in for ``intent_vectors``, such as one that ``embed_intent_corpus``
+has stored: name its vector ``column``, that column's ``width`` and its ``key``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import to_matrix, unit_rows
-from modelyard.operators.datasets import train_test_split
 from modelyard.operators.inference import embed_texts
 from modelyard.operators.metrics import accuracy, accuracy_by_class
 from modelyard.operators.search import (
@@ -26,17 +31,27 @@ from modelyard.operators.vectors import mean_directions
 from modelyard.plans.embeddings import embed_intent_corpus
 from modelyard.plans.inputs import (
     REQUEST_TOKENS,
-    VECTOR_COLUMNS,
+    VECTOR_COLUMN,
+    VECTOR_KEY,
     VECTOR_WIDTH,
     corpus_pairs,
+    hold_out,
     search_vectors,
     texts_to_embed,
-    vector_hold_out,
 )
+from modelyard.sources.corpus import as_embeddings
 from modelyard.sources.index_store import IndexStore
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import Inputs, read_table, small_table, stream_table
+from modelyard.sources.tables import (
+    Inputs,
+    fingerprint,
+    read_parquet,
+    read_table,
+    small_table,
+    stream_table,
+    table_path,
+)
 from modelyard.streaming.vectors import append_to_index, classify_arrivals
 from modelyard.workspace import materialize
 
@@ -46,42 +61,79 @@ def _neighbor_list(found: DataFrame, id_name: str) -> DataFrame:
 
 
 def knn_exact_top_k(
-    spark: SparkSession, data: Inputs, *, k: int = 10, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    k: int = 10,
+    out: str | None = None,
 ) -> DataFrame:
     """Find each held-out vector's exact nearest neighbours. Unusable vectors are quarantined."""
-    split = vector_hold_out(spark, data, Outputs(spark, out, "knn_exact_top_k"))
+    outputs = Outputs(spark, out, "knn_exact_top_k")
+    split = hold_out(search_vectors(spark, data, column, width, key, outputs))
     found = knn_join(split.test.drop("target"), split.train.drop("target"), k)
     return _neighbor_list(found, "query_id")
 
 
-def nn_accuracy_by_class(spark: SparkSession, data: Inputs) -> DataFrame:
+def nn_accuracy_by_class(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+) -> DataFrame:
     """Show how well the nearest neighbour predicts each class, and what it confuses it with."""
-    split = vector_hold_out(spark, data)
+    split = hold_out(search_vectors(spark, data, column, width, key))
     neighbors = knn_join(split.test.where("target IS NOT NULL"), split.train, 1)
     return accuracy_by_class(nn_classify(neighbors, "target"), "predicted", "target")
 
 
 def projected_search_rerank(
-    spark: SparkSession, data: Inputs, *, k: int = 10, width: int = 32, shortlist: int = 30
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    k: int = 10,
+    narrow_width: int = 32,
 ) -> DataFrame:
     """Shortlist neighbours on a narrow projection, then rank them by their full vectors."""
-    split = vector_hold_out(spark, data)
-    found = projected_knn(split.test, split.train, k, width=width, shortlist=shortlist)
+    split = hold_out(search_vectors(spark, data, column, width, key))
+    found = projected_knn(split.test, split.train, k, width=narrow_width)
     return _neighbor_list(found, "query_id")
 
 
 def approximate_neighbor_graph(
-    spark: SparkSession, data: Inputs, *, k: int = 10, recall: float = 0.96
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    k: int = 10,
+    reach: float = 0.4,
 ) -> DataFrame:
     """Link every vector to about its nearest other vectors, without comparing all pairs."""
-    vectors = VectorSet(search_vectors(spark, data).drop("target"))
-    found = approximate_knn(vectors, vectors, k, recall=recall, skip_self=True)
+    vectors = VectorSet(search_vectors(spark, data, column, width, key).drop("target"))
+    found = approximate_knn(vectors, vectors, k, reach=reach, skip_self=True)
     return _neighbor_list(found, "vec_id")
 
 
-def ivf_train_centroids(spark: SparkSession, data: Inputs, *, n_lists: int = 64) -> DataFrame:
+def ivf_train_centroids(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    n_lists: int = 64,
+) -> DataFrame:
     """Learn the centroids of an inverted file, with the size and tightness of each list."""
-    trained = ivf_train(search_vectors(spark, data), n_lists)
+    trained = ivf_train(search_vectors(spark, data, column, width, key), n_lists)
     lists = zip(trained.vectors, trained.sizes, trained.cosine_sums, strict=True)
     rows = [(i, vector, n, total / n if n else None) for i, (vector, n, total) in enumerate(lists)]
     schema = "list_id int, centroid array<double>, n_vectors bigint, mean_cosine double"
@@ -89,11 +141,18 @@ def ivf_train_centroids(spark: SparkSession, data: Inputs, *, n_lists: int = 64)
 
 
 def ivf_build_index(
-    spark: SparkSession, data: Inputs, *, n_lists: int = 64, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    n_lists: int = 64,
+    out: str | None = None,
 ) -> DataFrame:
     """Train centroids, file every vector under its nearest one, and store both as an index."""
     outputs = Outputs(spark, out, "ivf_build_index")
-    vectors = search_vectors(spark, data, outputs)
+    vectors = search_vectors(spark, data, column, width, key, outputs)
     centroids = ivf_train(vectors, n_lists, max_moved=0.04).vectors
     index = IndexStore(spark, outputs.folder("index"))
     index.rebuild(centroids, index_members(vectors, centroids))
@@ -101,9 +160,17 @@ def ivf_build_index(
     return members.selectExpr("id AS vec_id", "list_id", "centroid_cosine", "vector AS unit_emb")
 
 
-def ivf_search_one_probe(spark: SparkSession, data: Inputs, *, n_lists: int = 64) -> DataFrame:
+def ivf_search_one_probe(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    n_lists: int = 64,
+) -> DataFrame:
     """Give every vector's list, and for the held-out ones their nearest neighbour in that list."""
-    split = vector_hold_out(spark, data)
+    split = hold_out(search_vectors(spark, data, column, width, key))
     base = VectorSet(split.train.drop("target"))
     index = IvfIndex.build(base, ivf_train(base, n_lists))
     queries = ivf_add(split.test, index.centroids).selectExpr("id", "vector", "list_id AS own_list")
@@ -118,8 +185,11 @@ def search_stored_index(
     spark: SparkSession,
     data: Inputs,
     *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
     k: int = 10,
-    n_probe: int = 4,
+    n_probe: int = 8,
     index_path: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
@@ -129,14 +199,54 @@ def search_stored_index(
     """
     if index_path is None:
         outputs = Outputs(spark, out, "search_stored_index")
-        ivf_build_index(spark, data, out=outputs.path)
+        ivf_build_index(spark, data, column=column, width=width, key=key, out=outputs.path)
         index_path = outputs.folder("index")
-    store = IndexStore(spark, index_path)
-    index = IvfIndex.of_members(store.centroids(), store.members().read())
-    found = index.search(search_vectors(spark, data).drop("target"), k, n_probe, min_candidates=k)
+    queries = search_vectors(spark, data, column, width, key).drop("target")
+    found = IndexStore(spark, index_path).open().search(queries, k, n_probe, min_candidates=k)
     return _neighbor_list(found, "query_id")
 
 
+def index_and_search_corpus(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = "proj32",
+    width: int = 32,
+    n_lists: int = 64,
+    out: str | None = None,
+) -> DataFrame:
+    """Embed the corpus, store an index of four fifths of it, and classify the rest through that.
+
+    Every utterance is listed with its vector and its list, and a held-out one with its neighbour.
+    """
+    outputs, key = Outputs(spark, out, "index_and_search_corpus"), ("file_id", "row_no")
+    embed_intent_corpus(spark, data, out=outputs.path)
+    stored = {"intent_vectors": outputs.folder("embeddings")}
+    split = hold_out(search_vectors(spark, stored, column, width, key, outputs))
+    centroids = ivf_train(split.train, n_lists, max_moved=0.04).vectors
+    store = IndexStore(spark, outputs.folder("index"))
+    store.rebuild(centroids, index_members(split.train, centroids))
+
+    def key_parts(prefix: str) -> list[str]:
+        parts = f"split({prefix}id, ':')"
+        return [f"bigint({parts}[0]) AS {prefix}file_id", f"int({parts}[1]) AS {prefix}row_no"]
+
+    rows = split.rows.withColumn("list_id", F.lit(None).cast("int"))
+    if split.n_train:
+        rows = materialize(ivf_add(rows, centroids))
+    own_list = "array_compact(array(list_id)) AS lists"
+    queries = rows.where("is_test").selectExpr("id", "vector", own_list)
+    classes = split.train.selectExpr("id AS neighbor_id", "target AS predicted")
+    found = lookup(store.open().join.search(queries, 1), classes, ["neighbor_id"], "left")
+    answers = rows.join(found, "id", "left").selectExpr(
+        *(*key_parts(""), "target", "is_test AS is_query", "vector", "list_id"),
+        *(*key_parts("neighbor_"), "score", "predicted"),
+    )
+    answers = outputs.table("predictions").replace(answers).read()
+    outputs.report(**accuracy(answers.where("is_query"), "predicted", "target").first().asDict())
+    return answers
+
+
 def embed_and_classify_corpus(
     spark: SparkSession, data: Inputs, *, out: str | None = None
 ) -> DataFrame:
@@ -148,7 +258,7 @@ def embed_and_classify_corpus(
     stored = embed_intent_corpus(spark, data, out=outputs.path).selectExpr(
         "concat(file_id, ':', row_no) AS id", "emb AS vector", "file_id", "row_no", "target"
     )
-    split = train_test_split(stored, ["id"])
+    split = hold_out(stored)
     neighbors = knn_join(split.test, split.train.drop("file_id", "row_no"), 1)
     answers = nn_classify(neighbors, "target").select(
         "file_id", "row_no", "target", "predicted", "score"
@@ -179,14 +289,23 @@ def classify_request_intents(
     )
 
 
-def _vector_stream(spark: SparkSession, data: Inputs, files_per_batch: int | None) -> DataFrame:
-    return stream_table(spark, data, "intent_vectors", files_per_batch).selectExpr(*VECTOR_COLUMNS)
+def _vector_stream(
+    spark: SparkSession, data: Inputs, column: str, key: Sequence[str], files_per_batch: int | None
+) -> DataFrame:
+    """Other columns than the usual ones are declared as the files that have come so far say."""
+    is_usual = (column, tuple(key)) == (VECTOR_COLUMN, VECTOR_KEY)
+    schema = None if is_usual else read_parquet(spark, table_path(data, "intent_vectors")).schema
+    arriving = stream_table(spark, data, "intent_vectors", files_per_batch, schema)
+    return as_embeddings(arriving, column, key).drop("intent")
 
 
 def stream_index_append(
     spark: SparkSession,
     data: Inputs,
     *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
     files_per_batch: int | None = None,
     interval: str | None = None,
     out: str | None = None,
@@ -198,17 +317,18 @@ def stream_index_append(
     outputs = Outputs(spark, out, "stream_index_append")
     index = IndexStore(spark, outputs.folder("index"))
     if not index.exists():
-        labelled = search_vectors(spark, data).where("target IS NOT NULL")
-        classes = mean_directions(labelled, ["target"], "vector", VECTOR_WIDTH)
-        classes, limit = classes.where("exists(mean, x -> x != 0)"), max_lists(VECTOR_WIDTH)
+        labelled = search_vectors(spark, data, column, width, key).where("target IS NOT NULL")
+        classes = mean_directions(labelled, ["target"], "vector", width)
+        classes, limit = classes.where("exists(mean, x -> x != 0)"), max_lists(width)
         means = classes.orderBy("target").limit(limit + 1).toArrow()
         if len(means) > limit:
             raise ValueError(f"over {limit} classes: build the index with ivf_build_index first")
-        index.rebuild(unit_rows(to_matrix(means["mean"])))
+        centroids = unit_rows(to_matrix(means["mean"]))
+        index.rebuild(centroids, index_members(labelled.limit(0), centroids))
 
-    arriving = _vector_stream(spark, data, files_per_batch)
+    arriving = _vector_stream(spark, data, column, key, files_per_batch)
     quarantine, checkpoint = outputs.table("quarantine/arrivals"), outputs.folder("checkpoint")
-    query = append_to_index(arriving, VECTOR_WIDTH, index, quarantine, checkpoint, interval)
+    query = append_to_index(arriving, width, index, quarantine, checkpoint, interval)
     query.awaitTermination()
     return index.members().read().selectExpr("id AS vec_id", "list_id", "centroid_cosine")
 
@@ -217,20 +337,32 @@ def stream_nn_classify(
     spark: SparkSession,
     data: Inputs,
     *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    base: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Label arriving vectors with the class of their exact nearest neighbour in a stored base.
 
-    The first start stores the hold-out's base, and restarts keep it.
+    ``base`` is the location of the labelled vectors. The first start stores them, and every usable
+    arrival is a query. Without it, the table's own hold-out is replayed against the rest. More
+    files change that split, so they start the replay anew. Either way, how the rows were delivered
+    does not affect the answers.
     """
-    outputs = Outputs(spark, out, "stream_nn_classify")
-    base, answers = outputs.table("base"), outputs.table("answers")
-    if not base.exists():
-        base.replace(vector_hold_out(spark, data).train)
-    arriving = _vector_stream(spark, data, files_per_batch)
-    checkpoint = outputs.folder("checkpoint")
-    query = classify_arrivals(arriving, VECTOR_WIDTH, base.read(), answers, checkpoint, interval)
+    outputs, is_query = Outputs(spark, out, "stream_nn_classify"), "true"
+    if base is None:
+        version = fingerprint(spark, data, "intent_vectors", settings=(column, width, tuple(key)))
+        outputs = Outputs(spark, outputs.folder(f"hold_out_{version}"))
+        split = hold_out(search_vectors(spark, data, column, width, key))
+        stored, is_query = outputs.table("base").replace(split.train, version), split.rule
+    elif not (stored := outputs.table("base")).exists():
+        stored.replace(search_vectors(spark, {"intent_vectors": base}, column, width, key))
+
+    queries = _vector_stream(spark, data, column, key, files_per_batch).where(is_query)
+    answers, checkpoint = outputs.table("answers"), outputs.folder("checkpoint")
+    query = classify_arrivals(queries, width, stored.read(), answers, checkpoint, interval)
     query.awaitTermination()
     return answers.read().withColumnRenamed("id", "vec_id")

@@ -11,6 +11,7 @@ from modelyard.operators.inference import embed_texts, onnx_predict, predict, te
 from modelyard.operators.requests import answer_records, decode_texts, parse_records
 from modelyard.operators.skew import deal_out, spread
 from modelyard.operators.vectors import pairwise_distances
+from modelyard.plans.grading import grade_with_stored_model
 from modelyard.plans.inputs import ESSAY_TOKENS, REQUEST_TOKENS, requests_to, texts_to_embed
 from modelyard.sources.csv_files import NUMBERS_CSV
 from modelyard.sources.outputs import Outputs
@@ -47,14 +48,22 @@ def _serve(
     return outputs.spark.read.schema(respond(requests).schema).parquet(sink)
 
 
-def score_essays(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
-    """Grade every essay with the registry's encoder and head, and write the scores as CSV."""
+def score_essays(
+    spark: SparkSession, data: Inputs, *, model: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Grade every essay with the registry's encoder and head, and write the scores as CSV.
+
+    ``model`` names the ``best_model`` table of a training run to use instead of that head.
+    """
+    outputs = Outputs(spark, out, "score_essays")
+    if model is not None:
+        return grade_with_stored_model(outputs, data, model)
     essays = spread(read_table(spark, data, "essays").select("essay_id", "full_text"))
     states = text_states(essays, "full_text", load_text_encoder(spark, data), ESSAY_TOKENS)
     head = load_registered(spark, data, "essay_head").exported
     scored = onnx_predict(states, head, {"STATE": "state"}, "SCORES", "scores")
     columns = [f"double(scores[{i}]) AS {measure}" for i, measure in enumerate(MEASURES)]
-    submission = Outputs(spark, out, "score_essays").table("submission", file_format=NUMBERS_CSV)
+    submission = outputs.table("submission", file_format=NUMBERS_CSV)
     return submission.replace(scored.selectExpr("essay_id", *columns)).read()
 
 

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.models.text import TextEncoder
 from modelyard.operators.datasets import Split, to_examples, train_test_split
 from modelyard.operators.inference import text_states, tokenize
 from modelyard.operators.metrics import accuracy
 from modelyard.operators.skew import spread
-from modelyard.plans.inputs import ESSAY_TOKENS, VECTOR_WIDTH, graded_essays, vector_hold_out
+from modelyard.plans.grading import grade_with_stored_model
+from modelyard.plans.inputs import (
+    VECTOR_COLUMN,
+    VECTOR_KEY,
+    VECTOR_WIDTH,
+    graded_essays,
+    hold_out,
+    search_vectors,
+)
 from modelyard.sources.csv_files import read_scored_csv, write_scored_csv
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import MEASURES, SCHEMAS, Inputs, read_table, small_table, table_path
+from modelyard.sources.tables import SCHEMAS, Inputs, read_table, small_table, table_path
 from modelyard.training.classifier import classify, fit_classifier
 from modelyard.training.config import TrainConfig
 from modelyard.training.full_batch import fit_full_batch
-from modelyard.training.run_folder import RunFolder, best_first, layers_table
+from modelyard.training.graders import Grader
+from modelyard.training.run_folder import RunFolder, best_first
 from modelyard.training.scorers import EncoderScorer, LinearScorer
 from modelyard.training.trainer import fit
 from modelyard.workspace import materialize
@@ -30,23 +41,30 @@ MIDDLE_SCORE = 3.0
 COSINE_RUN = TrainConfig(epochs=4)
 LINEAR_RUN = TrainConfig(lr_schedule="linear", clip_norm=None)
 FULL_BATCH_RUN = TrainConfig(
-    epochs=20,
-    steps_per_epoch=1,
-    least_squares_start=False,
-    learning_rate=0.05,
-    warmup_steps=2,
-    dropout=0.0,
+    epochs=20, batches_per_epoch=1, learning_rate=0.05, warmup_steps=2, dropout=0.0
 )
+GRADERS = {
+    "default": COSINE_RUN,
+    "short": replace(
+        COSINE_RUN,
+        labels=("grammar", "cohesion", "vocabulary"),
+        validation_share=0.25,
+        max_tokens=256,
+        seed=7,
+    ),
+}
 
 
 class _EssayTraining:
     """What the essay jobs share: the encoder, the examples and the folder of their runs."""
 
-    def __init__(self, outputs: Outputs, data: Inputs, essays_csv: str | None = None):
+    def __init__(
+        self, outputs: Outputs, data: Inputs, config: TrainConfig, essays_csv: str | None = None
+    ):
         self.spark, self.outputs, self.data = outputs.spark, outputs, data
-        self.essays_csv = essays_csv
+        self.config, self.essays_csv = config, essays_csv
         self.encoder: TextEncoder = load_text_encoder(self.spark, data).from_layers()
-        self.head = LinearScorer(self.encoder.layers["mix"].n_out, len(MEASURES), MIDDLE_SCORE)
+        self.head = LinearScorer(self.encoder.layers["mix"].n_out, len(config.labels), MIDDLE_SCORE)
         sources = {
             "essays": essays_csv or table_path(data, "essays"),
             "model": table_path(data, "model_registry"),
@@ -65,19 +83,25 @@ class _EssayTraining:
 
     def frozen_examples(self, essays: DataFrame) -> Split:
         """The encoder does not change, so each text is encoded once for all epochs."""
-        states = text_states(self._examples(essays), "text", self.encoder, ESSAY_TOKENS)
-        return train_test_split(materialize(states.drop("text")), ["id"])
+        states = text_states(self._examples(essays), "text", self.encoder, self.config.max_tokens)
+        return self._split(states.drop("text"))
 
     def token_examples(self, essays: DataFrame) -> Split:
-        framed = tokenize(self._examples(essays), "text", self.encoder.tokenizer, ESSAY_TOKENS)
+        examples, length = self._examples(essays), self.config.max_tokens
+        framed = tokenize(examples, "text", self.encoder.tokenizer, length)
         unpadded = "CAST(slice(input_ids, 1, n_pieces + 2) AS array<int>) AS tokens"
-        return train_test_split(materialize(framed.selectExpr("id", unpadded, "labels")), ["id"])
+        return self._split(framed.selectExpr("id", unpadded, "labels"))
 
     def run(self, config: TrainConfig, parent: str = "runs") -> RunFolder:
         return RunFolder(self.spark, self.outputs.folder(parent), config, self.label)
 
     def _examples(self, essays: DataFrame) -> DataFrame:
-        return to_examples(graded_essays(essays, self.outputs), "essay_id", "full_text", MEASURES)
+        graded = graded_essays(essays, self.outputs, self.config.labels)
+        return to_examples(graded, "essay_id", "full_text", self.config.labels)
+
+    def _split(self, examples: DataFrame) -> Split:
+        share, seed = self.config.validation_share, self.config.seed
+        return train_test_split(materialize(examples), ["id"], share, seed)
 
 
 def _best_predictions(
@@ -103,7 +127,7 @@ def train_essay_scorer(
 
     The run logs every step and keeps its three best checkpoints.
     """
-    job = _EssayTraining(Outputs(spark, out, "train_essay_scorer"), data, essays_csv)
+    job = _EssayTraining(Outputs(spark, out, "train_essay_scorer"), data, config, essays_csv)
     examples = job.frozen_examples(job.from_csv())
     return _best_predictions(job.outputs, examples, job.head, job.run(config), "scores")
 
@@ -117,7 +141,8 @@ def train_essay_scorer_keep_best(
     out: str | None = None,
 ) -> DataFrame:
     """Train the head, saving it at each new best, and list each epoch's weights and losses."""
-    job = _EssayTraining(Outputs(spark, out, "train_essay_scorer_keep_best"), data, essays_csv)
+    outputs = Outputs(spark, out, "train_essay_scorer_keep_best")
+    job = _EssayTraining(outputs, data, config, essays_csv)
     run = job.run(config)
     history = fit(job.frozen_examples(job.from_csv()), job.head, run)
     job.outputs.report(run=run.path, best_epoch=best_first(history)[0].number)
@@ -126,6 +151,36 @@ def train_essay_scorer_keep_best(
     return small_table(spark, rows, schema)
 
 
+def train_and_grade_from_config(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    configs: Mapping[str, TrainConfig] = GRADERS,
+    out: str | None = None,
+) -> DataFrame:
+    """Train a grader for each named configuration, and grade all essays with its stored best model.
+
+    ``side`` says whether an essay was used to ``train``, for ``validation``, or is ``unused``.
+    """
+    outputs = Outputs(spark, out, "train_and_grade_from_config")
+
+    def train_and_grade(name: str, config: TrainConfig) -> DataFrame:
+        job = _EssayTraining(Outputs(spark, outputs.folder(name), outputs.job), data, config)
+        examples, run = job.frozen_examples(job.from_table()), job.run(config)
+        best = best_first(fit(examples, job.head, run))[0]
+        job.outputs.report(run=run.path, best_epoch=best.number, val_loss=best.val_loss)
+        graded = grade_with_stored_model(job.outputs, data, run.best_model.path)
+        sides = examples.rows.selectExpr("id essay_id", "IF(is_test, 'validation', 'train') side")
+        return graded.join(sides, "essay_id", "left").select(
+            F.lit(name).alias("config_name"),
+            "essay_id",
+            F.coalesce("side", F.lit("unused")).alias("side"),
+            F.when(F.col(config.labels[0]).isNotNull(), F.array(*config.labels)).alias("scores"),
+        )
+
+    return reduce(DataFrame.union, map(train_and_grade, configs, configs.values()))
+
+
 def resume_essay_training(
     spark: SparkSession,
     data: Inputs,
@@ -135,7 +190,7 @@ def resume_essay_training(
     out: str | None = None,
 ) -> DataFrame:
     """Rehearse a restart: train straight through, and again with a stop, and list both runs."""
-    job = _EssayTraining(Outputs(spark, out, "resume_essay_training"), data)
+    job = _EssayTraining(Outputs(spark, out, "resume_essay_training"), data, config)
     examples = job.frozen_examples(job.from_table())
     fit(examples, job.head, job.run(config, "resumed"), stop_after)
     rows = [
@@ -155,8 +210,8 @@ def finetune_essay_encoder(
     out: str | None = None,
 ) -> DataFrame:
     """Train the encoder along with the head, and give each essay's new state and scores."""
-    job = _EssayTraining(Outputs(spark, out, "finetune_essay_encoder"), data)
-    scorer = EncoderScorer(job.encoder.layers, len(MEASURES), MIDDLE_SCORE, encoder_rate)
+    job = _EssayTraining(Outputs(spark, out, "finetune_essay_encoder"), data, config)
+    scorer = EncoderScorer(job.encoder.layers, len(config.labels), MIDDLE_SCORE, encoder_rate)
     run = job.run(config, f"runs/encoder_rate_{encoder_rate}")
     examples = job.token_examples(job.from_table())
     return _best_predictions(job.outputs, examples, scorer, run, "state", "scores")
@@ -170,7 +225,7 @@ def fit_head_full_batch(
     out: str | None = None,
 ) -> DataFrame:
     """Fit the head on whole-data gradients, which gives the same log on any cluster."""
-    job = _EssayTraining(Outputs(spark, out, "fit_head_full_batch"), data)
+    job = _EssayTraining(Outputs(spark, out, "fit_head_full_batch"), data, config)
     examples = job.frozen_examples(job.from_table())
     (fitted,) = fit_full_batch(examples, job.head, [job.run(config)], config.epochs)
     job.outputs.report(run=fitted.run.path, val_loss=fitted.steps[-1].val_loss)
@@ -189,13 +244,14 @@ def head_learning_rate_sweep(
     out: str | None = None,
 ) -> DataFrame:
     """Fit the head under every learning rate and schedule, in shared passes, and keep the best."""
-    job = _EssayTraining(Outputs(spark, out, "head_learning_rate_sweep"), data)
+    job = _EssayTraining(Outputs(spark, out, "head_learning_rate_sweep"), data, config)
     settings = sorted(product(peak_rates, schedules))
     runs = [job.run(replace(config, learning_rate=r, lr_schedule=s)) for r, s in settings]
     fits = fit_full_batch(job.frozen_examples(job.from_table()), job.head, runs, config.epochs)
 
     best = min(fits, key=lambda fitted: fitted.steps[-1].val_loss)
-    job.outputs.table("best_model").replace_small(layers_table(job.head.layers(best.state.params)))
+    grader = Grader(job.head.layers(best.state.params), config.labels, config.max_tokens)
+    grader.save(job.outputs.table("best_model"))
     job.outputs.report(best_run=best.run.path, runs=[run.path for run in runs])
     rows = [
         (*setting, fitted.steps[-1].val_loss, fitted.steps[-1].val_mcrmse, fitted is best)
@@ -206,11 +262,19 @@ def head_learning_rate_sweep(
     return small_table(spark, rows, schema)
 
 
-def fit_intent_head(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
+def fit_intent_head(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    out: str | None = None,
+) -> DataFrame:
     """Fit a linear classifier on the base vectors, a cheap alternative to searching them."""
     outputs = Outputs(spark, out, "fit_intent_head")
-    split = vector_hold_out(spark, data)
-    head = fit_classifier(split.train.where("target IS NOT NULL"), "target", VECTOR_WIDTH)
+    split = hold_out(search_vectors(spark, data, column, width, key))
+    head = fit_classifier(split.train.where("target IS NOT NULL"), "target", width)
     head = outputs.table("head").replace(head).read()
     answers = classify(split.test, head).selectExpr("id AS vec_id", "target", "predicted")
     answers = outputs.table("predictions").replace(answers).read()

@@ -1,27 +1,32 @@
 """Version control for datasets: tracking, comparing, pushing, pulling and cleaning up.
 
 No job changes ``store_objects``. Those that add objects keep a working copy under ``out``.
+``versions`` names datasets and one version of each; the default is every dataset's newest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.skew import keep_matching, lookup
+from modelyard.operators.skew import broadcast_if_few, keep_matching, lookup
 from modelyard.operators.versions import (
     HISTORY_KEY,
-    IS_INTACT,
+    VERSION,
     diff_manifests,
     diff_versions,
     file_manifest,
     history_updates,
+    intact_copies,
     mark_current,
     reconcile_objects,
     verify_objects,
 )
+from modelyard.plans.inputs import chosen_files
 from modelyard.sources.folders import read_folder
-from modelyard.sources.object_store import WorkingStore
+from modelyard.sources.object_store import WorkingStore, Workspace
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.stored import GroupedTable
 from modelyard.sources.tables import Inputs, read_table
@@ -62,59 +67,62 @@ def track_dataset_versions(
         version = {"dataset": F.lit(dataset), "version_no": F.lit(version_no)}
         files, label = read_folder(spark, folder).withColumns(version), ""
 
-    cache, hashed = _store(outputs, data, "cache"), materialize(file_manifest(files))
-    new = hashed.select("object_hash").distinct().join(cache.copies(), "object_hash", "left_anti")
-    contents = files.selectExpr("md5(content) AS object_hash", "content")
+    cache = _store(outputs, data, "cache")
+    known = cache.copies().selectExpr("object_hash", "true AS is_known").distinct()
+    # A file is read once, for both its hash and its content, so an edit cannot come between them.
+    read = materialize(
+        file_manifest(files.selectExpr("*", "content AS bytes"))
+        .join(broadcast_if_few(materialize(known)), "object_hash", "left")
+        .selectExpr(*_FILE, "size_bytes", "object_hash", "IF(is_known, NULL, bytes) AS content")
+    )
     # Contents go in first, so that a manifest never names an object that is not there.
-    cache.add(keep_matching(contents, materialize(new), "object_hash"))
+    cache.add(read.where("content IS NOT NULL"))
 
     listed = cache.listed.selectExpr("object_hash", "true AS was_cached").distinct()
-    tracked = lookup(hashed, listed, ["object_hash"], "left").selectExpr(
+    tracked = lookup(read.drop("content"), listed, ["object_hash"], "left").selectExpr(
         *_FILE, "size_bytes", "object_hash", "was_cached IS NOT NULL AS was_cached"
     )
     manifests = GroupedTable(spark, outputs.folder("manifests"), ["dataset", "version_no"])
     return manifests.append(tracked, label).read()
 
 
-def push_dataset_objects(
-    spark: SparkSession, data: Inputs, *, remote: str = "remote", out: str | None = None
-) -> DataFrame:
-    """Send a remote the intact cached objects that current versions need and that it lacks."""
-    outputs = Outputs(spark, out, "push_dataset_objects")
-    cache, target = _store(outputs, data, "cache"), _store(outputs, data, remote)
-    sendable = cache.copies().where(IS_INTACT)
-
-    needed = mark_current(_manifests(spark, data)).where("is_current")
-    needed = needed.groupBy("object_hash").agg(F.count("*").alias("n_files"))
+def _push(manifests: DataFrame, cache: WorkingStore, target: WorkingStore) -> DataFrame:
+    needed = manifests.groupBy("object_hash").agg(F.count("*").alias("n_files"))
     present = target.copies().groupBy("object_hash").agg(F.lit(True).alias("is_present"))
-    sizes = sendable.groupBy("object_hash").agg(F.expr("max(octet_length(content)) AS size"))
+    needed = materialize(needed.join(present, "object_hash", "left"))
+    sent = intact_copies(cache.copies(), needed.where("is_present IS NULL"))
+    target.add(sent)
+
+    sizes = sent.groupBy("object_hash").agg(F.expr("max(octet_length(content)) AS size"))
     outcome = """CASE WHEN is_present THEN 'present'
         WHEN size IS NOT NULL THEN 'pushed' ELSE 'unavailable' END AS outcome"""
-    plan = materialize(
-        needed.join(present, "object_hash", "left")
-        .join(sizes, "object_hash", "left")
-        .selectExpr("object_hash", "n_files", outcome, "size")
+    return needed.join(sizes, "object_hash", "left").selectExpr(
+        "object_hash", "n_files", outcome, "coalesce(size, 0L) AS bytes_sent"
     )
 
-    target.add(keep_matching(sendable, plan.where("outcome = 'pushed'"), "object_hash"))
-    return plan.selectExpr("* EXCEPT (size)", "IF(outcome = 'pushed', size, 0L) AS bytes_sent")
 
-
-def pull_and_checkout_datasets(
-    spark: SparkSession, data: Inputs, *, remote: str = "remote", out: str | None = None
+def push_dataset_objects(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    versions: Mapping[str, int] | None = None,
+    remote: str = "remote",
+    out: str | None = None,
 ) -> DataFrame:
-    """Restore every dataset's current version, fetching what the cache lacks or has damaged.
+    """Send a remote the intact cached objects that the versions need and that it lacks."""
+    outputs = Outputs(spark, out, "push_dataset_objects")
+    manifests = file_manifest(chosen_files(spark, data, versions))
+    return _push(manifests, _store(outputs, data, "cache"), _store(outputs, data, remote))
 
-    Every object is verified against its hash. Files that no store can supply are reported.
-    """
-    outputs = Outputs(spark, out, "pull_and_checkout_datasets")
-    cache, source = _store(outputs, data, "cache"), _store(outputs, data, remote)
-    wanted = materialize(mark_current(_manifests(spark, data)).where("is_current"))
+
+def _pull(
+    wanted: DataFrame, cache: WorkingStore, source: WorkingStore, outputs: Outputs
+) -> DataFrame:
     cached = cache.copies().selectExpr("*", "true AS in_cache")
     copies = cached.unionByName(source.copies().selectExpr("*", "false AS in_cache"))
     # All intact copies of an object have the same bytes, so any of them will do.
     intact = (
-        keep_matching(copies.where(IS_INTACT), wanted, "object_hash")
+        intact_copies(copies, wanted)
         .groupBy("object_hash")
         .agg(F.expr("bool_or(in_cache) AS in_cache"), F.expr("any_value(content) AS content"))
     )
@@ -130,6 +138,93 @@ def pull_and_checkout_datasets(
     return workspace
 
 
+def pull_and_checkout_datasets(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    versions: Mapping[str, int] | None = None,
+    remote: str = "remote",
+    out: str | None = None,
+) -> DataFrame:
+    """Restore the versions into a new workspace, fetching what the cache lacks or has damaged.
+
+    Every object is verified against its hash. Files that no store can supply are reported.
+    """
+    outputs = Outputs(spark, out, "pull_and_checkout_datasets")
+    wanted = materialize(file_manifest(chosen_files(spark, data, versions)))
+    return _pull(wanted, _store(outputs, data, "cache"), _store(outputs, data, remote), outputs)
+
+
+def share_dataset_versions(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    versions: Mapping[str, int] | None = None,
+    remote: str = "backup",
+    out: str | None = None,
+) -> DataFrame:
+    """Push versions, by default the first ones, and pull them as a user with an empty cache would.
+
+    A file's ``status`` is ``restored``, or else says whether its object is ``corrupt`` on the
+    remote or ``missing`` there. The other user's cache and workspace are in ``<out>/recipient``.
+    """
+    outputs = Outputs(spark, out, "share_dataset_versions")
+    recipient, shared = Outputs(spark, outputs.folder("recipient")), _store(outputs, data, remote)
+    wanted = materialize(file_manifest(chosen_files(spark, data, versions, default=0)))
+    pushed = _push(wanted, _store(outputs, data, "cache"), shared)
+    no_objects = read_table(spark, data, "store_objects").limit(0)
+    new_cache = WorkingStore(no_objects, "cache", recipient.folder("stores/cache"))
+    workspace = _pull(wanted, new_cache, shared, recipient)
+
+    outcomes = lookup(wanted, pushed, ["object_hash"]).select(*_FILE, "outcome")
+    status = """CASE WHEN restored_from != 'missing' THEN 'restored'
+        WHEN outcome = 'present' THEN 'corrupt' ELSE 'missing' END AS status"""
+    files = workspace.join(materialize(outcomes), ["dataset", "path"]).selectExpr(
+        *_FILE, "object_hash", "outcome = 'pushed' AS pushed", status, "content"
+    )
+    failed = files.where("status != 'restored'").select("object_hash", "status").distinct()
+    outputs.table("failed_objects").replace(failed)
+    return files
+
+
+def checkout_dataset_versions(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    versions: Mapping[str, int] | None = None,
+    steps_back: int = 0,
+    workspace: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Bring a workspace to the versions, restoring and deleting only the files that differ.
+
+    Without ``versions``, each dataset goes ``steps_back`` from its newest, if it has that many.
+    Other datasets stay as they are. Each path's ``action`` is ``keep``, ``restore``, ``delete``, or
+    ``missing`` if the cache has no intact copy, which leaves no file there.
+    """
+    outputs = Outputs(spark, out, "checkout_dataset_versions")
+    stored = Workspace(spark, workspace or outputs.folder("workspace"))
+    wanted = materialize(file_manifest(chosen_files(spark, data, versions, -1 - steps_back)))
+    chosen, key = materialize(wanted.select(*VERSION).distinct()), ["dataset", "path"]
+    present = file_manifest(keep_matching(stored.files(), chosen, "dataset"))
+    changes = diff_manifests(present, wanted, key).withColumnRenamed("new_hash", "object_hash")
+    changes = materialize(lookup(changes, chosen, ["dataset"]))
+
+    differing = changes.where("status != 'unchanged'")
+    objects = intact_copies(_store(outputs, data, "cache").copies(), differing)
+    contents = objects.dropDuplicates(["object_hash"])
+    stored.update(lookup(differing, contents, ["object_hash"], "left"))
+
+    action = """CASE WHEN status = 'removed' THEN 'delete' WHEN status = 'unchanged' THEN 'keep'
+        WHEN is_cached THEN 'restore' ELSE 'missing' END AS action"""
+    cached = objects.selectExpr("object_hash", "true AS is_cached").distinct()
+    actions = lookup(changes, cached, ["object_hash"], "left").selectExpr(
+        *key, "version_no", "object_hash", action
+    )
+    outputs.table("missing").replace(actions.where("action = 'missing'").drop("action"))
+    return actions.join(stored.files(), key, "left")
+
+
 def collect_cache_garbage(
     spark: SparkSession, data: Inputs, *, out: str | None = None
 ) -> DataFrame:

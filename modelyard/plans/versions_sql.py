@@ -115,3 +115,24 @@ SELECT store_name, object_hash, md5(content) AS actual_hash, (
 FROM objects damaged
 WHERE NOT is_intact
 """
+
+SHARE_DATASET_VERSIONS = f"""
+WITH {_TABLES},
+backup AS (SELECT * FROM objects WHERE store_name = 'backup')
+SELECT dataset, version_no, path, object_hash,
+    backup.store_name IS NULL AND coalesce(cache.is_intact, false) AS pushed,
+    CASE WHEN pushed OR backup.is_intact THEN 'restored'
+        WHEN backup.store_name IS NOT NULL THEN 'corrupt' ELSE 'missing' END AS status,
+    CASE WHEN status = 'restored' THEN coalesce(backup.content, cache.content) END AS content
+FROM files LEFT JOIN backup USING (object_hash) LEFT JOIN cache USING (object_hash)
+WHERE place = 1
+"""
+
+CHECKOUT_DATASET_VERSIONS = f"""
+WITH {_TABLES}
+SELECT dataset, path, version_no, object_hash,
+    CASE WHEN is_intact THEN 'restore' ELSE 'missing' END AS action,
+    CASE WHEN is_intact THEN content END AS content
+FROM files LEFT JOIN cache USING (object_hash)
+WHERE is_current
+"""

@@ -1,7 +1,8 @@
 """Video jobs: metadata, clips, sampled frames and labels.
 
-A path may be listed more than once. Repeats are removed from each job's results, which are far
-smaller than the videos, so a large table of videos is never shuffled.
+Videos are the rows of ``videos``, or with ``locations`` the files that a Parquet table of
+``path, location`` names. A path may be listed more than once. It is read and decoded once, and no
+pixels are shuffled.
 """
 
 from __future__ import annotations
@@ -10,24 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax
+from modelyard.models.packed_video import PackedVideoDecoder
 from modelyard.operators import video
 from modelyard.operators.inference import classify_frames
-from modelyard.operators.skew import spread
+from modelyard.operators.skew import first_listings, spread
 from modelyard.operators.vectors import average_vectors
+from modelyard.plans.inputs import distinct_videos, listed_videos
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_image_classifier
 from modelyard.sources.tables import Inputs, read_table
-from modelyard.workspace import materialize
 
 _FRAME = ("frame_no", "height", "width", "pixels")
 
 
-def _without_problems(frames: DataFrame, outputs: Outputs) -> DataFrame:
-    """Quarantine the videos that failed and keep each other frame once, from a single decoding."""
-    frames = materialize(frames)
-    failed = frames.where("problem IS NOT NULL").select("path", "problem").distinct()
-    outputs.quarantine(failed, "videos")
-    return frames.where("problem IS NULL").dropDuplicates(["path", "frame_no"])
+def _store_frames(frames: DataFrame, outputs: Outputs, table: str = "frames") -> DataFrame:
+    """Write what one decoding gives, quarantine the videos that failed, and read the frames."""
+    stored = outputs.table(table).replace(frames).read()
+    outputs.quarantine(stored.where("problem IS NOT NULL").select("path", "problem"), "videos")
+    return stored.where("problem IS NULL").drop("problem")
 
 
 def _frame_each_second(videos: DataFrame, decoder: video.VideoDecoder | None) -> DataFrame:
@@ -39,17 +40,21 @@ def _frame_each_second(videos: DataFrame, decoder: video.VideoDecoder | None) ->
 def store_first_clips(
     videos: DataFrame, outputs: Outputs, decoder: video.VideoDecoder | None = None
 ) -> DataFrame:
-    """Decode the first clip of each ``path, content`` row into the ``frames`` table."""
+    """Decode the first clip of each distinct ``path, content`` row into the ``frames`` table."""
     layout = video.clip_layout(video.probe_videos(videos, decoder), max_clips=1)
-    frames = _without_problems(video.extract_frames(layout, decoder), outputs)
-    return outputs.table("frames").replace(frames.select("path", *_FRAME)).read()
+    frames = video.extract_frames(layout, decoder).select("path", *_FRAME, "problem")
+    return _store_frames(frames, outputs)
 
 
 def probe_videos(
-    spark: SparkSession, data: Inputs, *, decoder: video.VideoDecoder | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    locations: str | None = None,
+    decoder: video.VideoDecoder | None = None,
 ) -> DataFrame:
     """Read every video's size, frame count and rate, and flag the missing and unreadable ones."""
-    probed = video.probe_videos(read_table(spark, data, "videos"), decoder).drop("content")
+    probed = video.probe_videos(listed_videos(spark, data, locations), decoder).drop("content")
     return probed.distinct().selectExpr(
         "path",
         "status",
@@ -62,10 +67,14 @@ def probe_videos(
 
 
 def plan_video_clips(
-    spark: SparkSession, data: Inputs, *, decoder: video.VideoDecoder | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    locations: str | None = None,
+    decoder: video.VideoDecoder | None = None,
 ) -> DataFrame:
     """Plan every video's clips, one starting each second, without decoding a pixel."""
-    probed = video.probe_videos(read_table(spark, data, "videos"), decoder).drop("content")
+    probed = video.probe_videos(listed_videos(spark, data, locations), decoder).drop("content")
     return video.plan_clips(video.clip_layout(probed.dropDuplicates(["path"])))
 
 
@@ -73,39 +82,73 @@ def decode_video_clips(
     spark: SparkSession,
     data: Inputs,
     *,
+    locations: str | None = None,
     decoder: video.VideoDecoder | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Store every video's first clip as RGB frames. Compressed videos need a ``decoder``."""
     outputs = Outputs(spark, out, "decode_video_clips")
-    return store_first_clips(read_table(spark, data, "videos"), outputs, decoder)
+    return store_first_clips(distinct_videos(spark, data, locations), outputs, decoder)
+
+
+def decode_packed_videos(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
+    """Store the first clip of every gzip or Zstandard file in ``compressed_videos``."""
+    listed = first_listings(read_table(spark, data, "compressed_videos"), "video_id")
+    videos = spread(listed.selectExpr("string(video_id) AS path", "content"))
+    outputs = Outputs(spark, out, "decode_packed_videos")
+    frames = store_first_clips(videos, outputs, PackedVideoDecoder())
+    return frames.selectExpr("bigint(path) AS video_id", *_FRAME)
+
+
+def stack_first_clips(
+    spark: SparkSession, data: Inputs, *, locations: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Store every raw video's first clip as one tensor of bytes, with the outcome for each path.
+
+    ``status`` is ``ok``, ``missing``, ``unreadable`` or, for a video that is too short or too slow,
+    ``no_clip``. ``shape`` is 1, frames, height, width, 3.
+    """
+    outputs = Outputs(spark, out, "stack_first_clips")
+    probed = video.probe_videos(distinct_videos(spark, data, locations))
+    clips = video.clip_layout(probed, max_clips=1).selectExpr(
+        "path",
+        "IF(status = 'ok' AND n_clips = 0, 'no_clip', status) AS status",
+        "IF(n_clips > 0, array(1, int(clip_length), height, width, 3), NULL) AS shape",
+        f"binary(array_join(CAST({video.raw_clip()} AS array<string>), '')) AS clip",
+    )
+    clips = outputs.table("clips").replace(clips).read()
+    outputs.report(**dict(clips.groupBy("status").count().collect()))
+    return clips
 
 
 def sample_frames_each_second(
     spark: SparkSession,
     data: Inputs,
     *,
+    locations: str | None = None,
     decoder: video.VideoDecoder | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Extract about one RGB frame per second from every video."""
-    frames = _frame_each_second(read_table(spark, data, "videos"), decoder)
-    frames = _without_problems(frames, Outputs(spark, out, "sample_frames_each_second"))
-    return frames.selectExpr("path", "position AS sample_no", *_FRAME)
+    frames = _frame_each_second(distinct_videos(spark, data, locations), decoder)
+    frames = frames.selectExpr("path", "position AS sample_no", *_FRAME, "problem")
+    return _store_frames(frames, Outputs(spark, out, "sample_frames_each_second"))
 
 
 def classify_videos(
     spark: SparkSession,
     data: Inputs,
     *,
+    locations: str | None = None,
     decoder: video.VideoDecoder | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Label every video by the image model's mean class scores over one frame per second."""
     classifier = load_image_classifier(spark, data)
-    frames = _frame_each_second(spread(read_table(spark, data, "videos")), decoder)
+    videos = distinct_videos(spark, data, locations)
+    frames = _frame_each_second(videos if locations else spread(videos), decoder)
     scored = classify_frames(frames, classifier).select("path", "frame_no", "logits", "problem")
-    scored = _without_problems(scored, Outputs(spark, out, "classify_videos"))
+    scored = _store_frames(scored, Outputs(spark, out, "classify_videos"), "frame_scores")
     means = average_vectors(scored, ["path"], "logits", len(classifier.classes))
     predicted = F.get(F.lit(list(classifier.classes)), F.expr(argmax("mean")))
     return means.withColumn("predicted", predicted).selectExpr(

@@ -46,3 +46,13 @@ SELECT path, i::INT AS sample_no, (i * whole_fps)::INT AS frame_no, height, widt
 FROM readable, unnest(range(seconds)) AS samples(i)
 WHERE whole_fps > 0
 """
+
+STACK_FIRST_CLIPS = f"""
+WITH {_VIDEOS}
+SELECT path,
+    CASE WHEN headers.content IS NULL THEN 'missing' WHEN width IS NULL THEN 'unreadable'
+        WHEN whole_fps = 0 OR seconds = 0 THEN 'no_clip' ELSE 'ok' END AS status,
+    CASE WHEN status = 'ok' THEN [1, seconds::INT, height, width, 3] END AS shape,
+    CASE WHEN status = 'ok' THEN headers.content[13 : 12 + seconds * frame_bytes] END AS clip
+FROM headers LEFT JOIN readable USING (path)
+"""

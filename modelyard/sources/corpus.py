@@ -42,6 +42,9 @@ def read_embeddings(
     ``path`` is plain Parquet or a table from ``write_embeddings``. The parts of a composite key
     are joined with colons.
     """
-    table = read_parquet(spark, path)
+    return as_embeddings(read_parquet(spark, path), column, key)
+
+
+def as_embeddings(table: DataFrame, column: str, key: Sequence[str]) -> DataFrame:
     identity = key[0] if len(key) == 1 else f"concat_ws(':', {', '.join(key)})"
     return table.selectExpr(f"{identity} AS id", f"{column} AS vector", "intent", "target")

@@ -1,4 +1,4 @@
-"""Every file under a folder, as rows.
+"""Files as rows: every file under a folder, or those that a table names.
 
 Spark's own ``binaryFile`` source passes over empty files and names that start with a dot or an
 underscore, which version control must not do. Here tasks list one level of folders at a time.
@@ -13,6 +13,7 @@ from functools import reduce
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import map_batches
 from modelyard.operators.skew import deal_out
@@ -20,9 +21,43 @@ from modelyard.sources.tables import small_table
 from modelyard.workspace import materialize
 
 
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared path or URI, and the path within it."""
+    if ":/" in location:
+        return fs.FileSystem.from_uri(location)
+    return fs.LocalFileSystem(), os.path.abspath(location)
+
+
+def read_listed(listing: DataFrame) -> DataFrame:
+    """``path, content`` for each distinct ``path`` of a table that says its ``location``.
+
+    The content is null where there is no file, and empty where reading it is not permitted.
+    """
+
+    def content_at(location: str | None) -> bytes | None:
+        if not location:
+            return None
+        system, path = locate(location)
+        if not system.get_file_info(path).is_file:
+            return None
+        try:
+            with system.open_input_stream(path, compression=None) as stream:
+                return stream.read()
+        except PermissionError:
+            return b""
+
+    def read_files(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for i, location in enumerate(batch["location"].to_pylist()):
+            content = pa.array([content_at(location)], pa.binary())
+            yield pa.record_batch({"path": batch["path"][i : i + 1], "content": content})
+
+    distinct = listing.groupBy("path").agg(F.min("location").alias("location"))
+    return map_batches(deal_out(distinct, "path"), read_files, "path string, content binary")
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``path, content`` of all files under a shared path or URI, with paths relative to it."""
-    system, root = fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    system, root = locate(folder)
     root = root.rstrip("/")
 
     def list_folders(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -9,40 +9,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.functions.arrow import from_matrix, to_matrix
+from modelyard.operators.search import IvfIndex, SearchLimits
+from modelyard.operators.search.lists import StoredLists, measure_lists
 from modelyard.sources.stored import StoredTable
 
+_MEMBERS = "id {}, list_id int, centroid_cosine double, vector array<float>"
+
 
 class IndexStore:
-    """A ``centroids`` table, and a table of the members that were filed under them.
+    """A ``centroids`` table, a table of the members filed under them, and the sizes of the lists.
 
     Each build writes its members to a new folder and then commits centroids that name it, so a
     rebuild replaces both at once and a broken one replaces neither.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.centroid_table = StoredTable(spark, f"{path}/centroids")
-        self._schema = f"id {id_type}, list_id int, centroid_cosine double, vector array<float>"
 
     def exists(self) -> bool:
         return self.centroid_table.exists()
 
-    def rebuild(self, centroids: np.ndarray, members: DataFrame | None = None) -> None:
-        build = uuid.uuid4().hex
-        if members is not None:
-            self._members(build).replace(members)
+    def rebuild(self, centroids: np.ndarray, members: DataFrame) -> None:
+        build, id_type = uuid.uuid4().hex, members.schema["id"].dataType.simpleString()
+        stored = self._members(build).replace(members).read()
+        self._save_sizes(build, measure_lists(stored, len(centroids)))
         list_ids = np.arange(len(centroids), dtype=np.int32)
-        table = pa.table({"list_id": list_ids, "centroid": from_matrix(centroids)})
-        self.centroid_table.replace_small(table, label=build)
+        columns = {"list_id": list_ids, "centroid": from_matrix(centroids)}
+        self.centroid_table.replace_small(pa.table(columns, metadata={"id_type": id_type}), build)
+
+    def append(self, members: DataFrame, label: str) -> None:
+        """Add filed rows, once for each ``label``. They are read twice."""
+        build = self.centroid_table.newest().label
+        self._members(build).append(members, label)
+        if not self._sizes(build).has_label(label):
+            sizes = self.sizes()
+            self._save_sizes(build, sizes + measure_lists(members, sizes.shape[1]), label)
+
+    def open(self, limits: SearchLimits = SearchLimits()) -> IvfIndex:
+        """The index, ready for searches that each read only the lists which they probe."""
+        n_rows, n_bytes = self.sizes()
+        lists = StoredLists(self.members(), self.centroids(), n_rows, n_bytes, limits)
+        return IvfIndex(lists, n_rows)
+
+    def sizes(self) -> np.ndarray:
+        """Two rows: the number of members in each list, and their bytes."""
+        stored = self._sizes(self.centroid_table.newest().label).read_small()
+        return np.array([column.to_numpy() for column in stored.columns])
 
     def centroids(self) -> np.ndarray:
         return to_matrix(self.centroid_table.read_small()["centroid"])
 
     def members(self) -> StoredTable:
         """The current build's members; ``read_cluster(list_id)`` reads one list alone."""
-        return self._members(self.centroid_table.newest().label)
+        members = self._members(self.centroid_table.newest().label)
+        id_type = self.centroid_table.read_small().schema.metadata[b"id_type"].decode()
+        members.declare(_MEMBERS.format(id_type))
+        return members
 
     def _members(self, build: str) -> StoredTable:
-        path = f"{self.path}/members/{build}"
-        return StoredTable(self.spark, path, schema=self._schema, cluster_by="list_id")
+        return StoredTable(self.spark, f"{self.path}/members/{build}", cluster_by="list_id")
+
+    def _sizes(self, build: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/sizes/{build}")
+
+    def _save_sizes(self, build: str, sizes: np.ndarray, label: str = "") -> None:
+        self._sizes(build).replace_small(pa.table(list(sizes), ["n_rows", "n_bytes"]), label)

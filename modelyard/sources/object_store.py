@@ -1,11 +1,12 @@
-"""Working copies of content-addressed stores."""
+"""Working copies of content-addressed stores, and the workspaces that are filled from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.sources.stored import StoredTable
+from modelyard.sources.stored import KeyedTable, StoredTable
+from modelyard.workspace import materialize
 
 _OBJECT = ("object_hash", "content")
 
@@ -35,3 +36,22 @@ class WorkingStore:
     def add(self, objects: DataFrame) -> None:
         """Store each of these objects once; either all of them go in or none."""
         self.added.append(objects.select(*_OBJECT).dropDuplicates(["object_hash"]))
+
+
+class Workspace:
+    """Checked-out files as ``dataset, path, content``. A change writes only its own rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "dataset string, path string, content binary"
+        self.table = KeyedTable(spark, path, ["dataset", "path"], schema=schema)
+
+    def files(self) -> DataFrame:
+        return self.table.read().where("content IS NOT NULL")
+
+    def update(self, files: DataFrame) -> None:
+        """Write these files, and delete those whose content is null, all or none."""
+        files = materialize(files.select(*self.table.key, "content"))
+        deleted = files.where("content IS NULL").join(self.files(), self.table.key, "left_semi")
+        changes = materialize(deleted).unionByName(files.where("content IS NOT NULL"))
+        if not changes.isEmpty():
+            self.table.upsert(changes)

@@ -10,9 +10,10 @@ from modelyard.operators.search import ExactSearch, index_members, nn_classify
 from modelyard.operators.skew import deal_out, spread
 from modelyard.sources.index_store import IndexStore
 from modelyard.sources.stored import StoredTable
-from modelyard.streaming.sinks import for_each_batch
+from modelyard.streaming.sinks import compact_now_and_then, for_each_batch
+from modelyard.workspace import materialize
 
-ANSWER_SCHEMA = "id bigint, neighbor_id bigint, score double, predicted string, is_correct boolean"
+_ANSWER = "id {0}, neighbor_id {0}, score double, predicted string, is_correct boolean"
 
 
 def append_to_index(
@@ -24,13 +25,14 @@ def append_to_index(
     interval: str | None = None,
 ) -> StreamingQuery:
     """File arriving ``id, vector`` rows under the index's centroids, which stay as they are."""
-    centroids, members = index.centroids(), index.members()
+    centroids = index.centroids()
     problem = vector_problem("vector", width, allow_zero=False)
 
     def write(batch: DataFrame, label: str) -> None:
         judged = spread(batch.selectExpr("id", "vector", f"{problem} AS problem"))
         quarantine.append(judged.where("problem IS NOT NULL"), label)
-        members.append(index_members(judged.where("problem IS NULL"), centroids), label)
+        index.append(materialize(index_members(judged.where("problem IS NULL"), centroids)), label)
+        compact_now_and_then(index.members())
 
     return for_each_batch(vectors, write, checkpoint, interval)
 
@@ -43,17 +45,16 @@ def classify_arrivals(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Answer each arriving ``id, vector, target`` that is not in ``base`` with its nearest class.
+    """Answer each arriving ``id, vector, target`` with the class of its nearest in ``base``.
 
-    The base is prepared for searching once and serves all micro-batches.
+    The base is prepared once. Of a large one, a micro-batch reads only the lists in its reach.
     """
-    search = ExactSearch(base)
-    answers.declare(ANSWER_SCHEMA)
+    search = ExactSearch(base, many_searches=True)
+    answers.declare(_ANSWER.format(base.schema["id"].dataType.simpleString()))
     usable = vectors.where(f"{vector_problem('vector', width, allow_zero=False)} IS NULL")
 
     def write(batch: DataFrame, label: str) -> None:
-        queries = deal_out(batch.join(base.select("id"), "id", "left_anti"), "id")
-        classified = nn_classify(search.search(queries), "target")
+        classified = nn_classify(search.search(deal_out(batch, "id")), "target")
         columns = ("id", "neighbor_id", "score", "predicted", "is_correct")
         answers.append(classified.select(*columns), label)
 

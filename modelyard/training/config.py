@@ -8,22 +8,28 @@ import tomllib
 from dataclasses import dataclass, replace
 from pathlib import Path
 
+from modelyard.sources.tables import MEASURES
+
 
 @dataclass(frozen=True)
 class TrainConfig:
+    labels: tuple[str, ...] = MEASURES
+    validation_share: float = 0.2
+    max_tokens: int = 512
     seed: int = 42
+    """Fixes the split, each epoch's batches and the dropout masks."""
+
     epochs: int = 3
-    steps_per_epoch: int = 3
-    """Each step is a Spark job, so by default batches grow with the data and steps stay few."""
+    batches_per_epoch: int = 8
+    """Each step is a Spark job, so by default batches grow with the data, not their number."""
 
     batch_size: int | None = None
-    """If set, a step covers about ``batch_size * accum_steps`` rows instead."""
+    """If set, an epoch has as many batches as it takes for them to hold about this many rows."""
 
     accum_steps: int = 1
-    least_squares_start: bool = True
-    """Start the head at its closed-form fit, which costs one pass and saves many steps."""
+    """So many batches make one optimizer step."""
 
-    learning_rate: float = 0.005
+    learning_rate: float = 0.03
     lr_schedule: str = "cosine"
     warmup_steps: int = 1
     weight_decay: float = 0.01
@@ -38,8 +44,11 @@ class TrainConfig:
             raise ValueError(f"lr_schedule must be cosine or linear, not {self.lr_schedule!r}")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
-        if min(self.epochs, self.steps_per_epoch, self.accum_steps, self.keep_checkpoints) < 1:
+        if min(self.epochs, self.batches_per_epoch, self.accum_steps, self.keep_checkpoints) < 1:
             raise ValueError("epoch, step and checkpoint counts must be positive")
+        if not self.labels or len(set(self.labels)) < len(self.labels):
+            raise ValueError(f"labels must name one or more different columns, not {self.labels}")
+        object.__setattr__(self, "labels", tuple(self.labels))
 
     def updated_from(self, path: str) -> TrainConfig:
         """These settings with those of a TOML or JSON file on top. An unknown name is an error."""
@@ -47,9 +56,8 @@ class TrainConfig:
         return replace(self, **parse(Path(path).read_text()))
 
     def steps_in_epoch(self, n_rows: int) -> int:
-        if self.batch_size is None:
-            return self.steps_per_epoch
-        return max(1, math.ceil(n_rows / (self.batch_size * self.accum_steps)))
+        n_batches = n_rows / self.batch_size if self.batch_size else self.batches_per_epoch
+        return max(1, math.ceil(n_batches / self.accum_steps))
 
     def rate_at(self, step: int, total_steps: int) -> float:
         """Linear warm-up to the learning rate, then decay to zero at ``total_steps``."""

@@ -11,26 +11,16 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from modelyard.models.layers import Linear
 from modelyard.sources.stored import CommitFolder, StoredTable, parquet_bytes
+from modelyard.sources.tables import SCHEMAS, arrow_table
 from modelyard.training.config import TrainConfig
+from modelyard.training.graders import Grader, layers_table
 from modelyard.training.optimizer import OptimizerState
 
-_LOG = pa.schema(
-    [
-        ("run_id", pa.int64()),
-        ("metric", pa.string()),
-        ("epoch", pa.int32()),
-        ("step", pa.int64()),
-        ("value", pa.float64()),
-        ("weight", pa.int64()),
-        ("logged_at", pa.timestamp("us")),
-    ]
-)
-
 
 class Metric(NamedTuple):
     metric: str
@@ -60,18 +50,6 @@ def best_first(history: Sequence[Epoch]) -> list[Epoch]:
     return sorted(history, key=lambda epoch: (np.isnan(epoch.val_loss), epoch.val_loss))
 
 
-def layers_table(layers: Mapping[str, Linear]) -> pa.Table:
-    """One row of ``layer, weight, bias`` per layer, as the model registry lists them."""
-    vector = pa.list_(pa.float64())
-    return pa.table(
-        {
-            "layer": list(layers),
-            "weight": pa.array([x.weight.tolist() for x in layers.values()], pa.list_(vector)),
-            "bias": pa.array([x.bias for x in layers.values()], vector),
-        }
-    )
-
-
 class RunFolder:
     """The run of one configuration on one input, in a folder of its own under ``parent``.
 
@@ -94,16 +72,16 @@ class RunFolder:
 
     def log(self, metrics: Sequence[Metric], label: str) -> None:
         """Append to the metric log, once per ``label`` however often the run is restarted."""
-        stamp = {"run_id": self.run_id, "logged_at": datetime.now(UTC).replace(tzinfo=None)}
-        rows = [metric._asdict() | stamp for metric in metrics]
-        self._log.append_small(pa.Table.from_pylist(rows, _LOG), label)
+        now, layout = datetime.now(UTC).replace(tzinfo=None), SCHEMAS["metric_logs"]
+        rows = [(self.run_id, *metric, now) for metric in metrics]
+        self._log.append_small(arrow_table(rows, StructType.fromDDL(layout)), label)
 
     def metrics(self) -> DataFrame:
-        """The log, in the layout that the operators in ``operators.runs`` take."""
+        """The log, which can stand in for ``metric_logs`` in any job."""
         return self._log.read()
 
     def save_best(self, layers: Mapping[str, Linear]) -> None:
-        self.best_model.replace_small(layers_table(layers))
+        Grader(layers, self.config.labels, self.config.max_tokens).save(self.best_model)
 
     def save_checkpoints(self, models: Mapping[str, Mapping[str, Linear]]) -> None:
         """Make these models, by file name, the set of kept checkpoints."""

@@ -12,7 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelyard.functions.arrow import batch_udf, list_lengths, to_matrix, to_struct, with_fields
+from modelyard.functions.arrow import (
+    batch_udf,
+    list_lengths,
+    skipping_nulls,
+    to_matrix,
+    to_struct,
+    with_fields,
+)
 from modelyard.models.layers import Linear
 from modelyard.models.text import mean_token_vectors
 
@@ -81,7 +88,7 @@ class LinearScorer:
             scores = (state[:, None, :] * head.weight).sum(axis=2) + head.bias
             return to_struct(state=state, scores=scores)
 
-        scored = batch_udf(score, "struct<state: array<double>, scores: array<double>>")
+        scored = batch_udf(skipping_nulls(score), "state array<double>, scores array<double>")
         return with_fields(examples, scored(self.input_column))
 
 

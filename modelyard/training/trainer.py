@@ -9,15 +9,17 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from modelyard.functions.arrow import to_matrix
 from modelyard.functions.hashing import hash_bucket
 from modelyard.operators.datasets import Split
 from modelyard.operators.sums import BatchSums
+from modelyard.sources.files import Files
 from modelyard.training.config import TrainConfig
 from modelyard.training.optimizer import OptimizerState
 from modelyard.training.run_folder import Epoch, Metric, RunFolder, best_first
 from modelyard.training.scorers import LinearScorer, smooth_l1_sum
+from modelyard.workspace import shared_folder
 
 _MIN_ROWS_PER_TASK = 2000
 
@@ -49,17 +51,16 @@ def fit(
     config, history = run.config, run.history()
     end = config.epochs if stop_after is None else min(config.epochs, stop_after + 1)
     columns = ("id", scorer.input_column, "labels")
-    with (
-        cached_passes(examples.train.select(*columns), examples.n_train) as training,
-        cached_passes(examples.test.select(*columns), examples.n_test) as validation,
-    ):
+    training = examples.train.select(*columns)
+    with cached_passes(examples.test.select(*columns), examples.n_test) as validation:
         while len(history) < end and not _out_of_patience(history, config.patience):
             number, n_steps = len(history), config.steps_in_epoch(examples.n_train)
-            state = history[-1].state if history else _first_state(training, scorer, config)
+            state = history[-1].state if history else OptimizerState.start(scorer.initial_params())
             first_step = history[-1].next_step if history else 0
             steps = range(first_step, first_step + n_steps)
 
-            state, metrics = _train_epoch(training, scorer, run, state, number, steps)
+            with epoch_batches(training, examples.n_train, steps, config.seed) as batches:
+                state, metrics = _train_epoch(batches, scorer, config, state, number, n_steps)
             val_loss = _loss_sum(validation, scorer, state.params) / examples.n_test
             train_loss = float(np.mean([m.value for m in metrics if m.metric == "train_loss"]))
             improved = not history or val_loss < best_first(history)[0].val_loss
@@ -71,42 +72,39 @@ def fit(
     return history
 
 
-def _first_state(training: BatchSums, scorer: LinearScorer, config: TrainConfig) -> OptimizerState:
-    params, n_inputs = scorer.initial_params(), scorer.n_features + 1
-    if not config.least_squares_start:
-        return OptimizerState.start(params)
-
-    def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        features = scorer.features(params, batch[scorer.input_column])
-        inputs = np.column_stack([features, np.ones(batch.num_rows)])
-        return inputs.T @ np.column_stack([inputs, to_matrix(batch["labels"])])
+@contextmanager
+def epoch_batches(
+    examples: DataFrame, n_rows: int, steps: range, seed: int
+) -> Iterator[Iterator[tuple[int, DataFrame]]]:
+    """Each step that gets any rows, with its rows. Other ``steps`` give another shuffle.
 
-    sums = training.total(normal_equations, (n_inputs, n_inputs + scorer.n_targets))
-    products, with_labels = sums[:, :n_inputs], sums[:, n_inputs:]
-    # On average, dropout acts on a squared loss as this ridge penalty (Wager et al., 2013).
-    penalty = np.append(products.diagonal()[:-1] * config.dropout / (1 - config.dropout), 0)
-    head = np.linalg.lstsq(products + np.diag(penalty), with_labels)[0].T.ravel()
-    return OptimizerState.start(np.concatenate([head, params[len(head) :]]))
+    The epoch is laid out once in the shared workspace, a folder to a step, so that a step reads
+    only its own batch and an epoch costs one pass however many steps it has.
+    """
+    spark, files = examples.sparkSession, Files(examples.sparkSession)
+    step = f"{steps.start} + {hash_bucket(len(steps), str(seed), str(steps.start), 'id')}"
+    dealt = examples.withColumn("step", F.expr(step)).hint("rebalance", "step")
+    n_tasks = math.ceil(n_rows / len(steps) / _MIN_ROWS_PER_TASK)
+    with files.scratch(shared_folder(spark)) as folder:
+        dealt.write.partitionBy("step").parquet(folder, mode="append")
+        paths = {int(path.rpartition("=")[2]): path for path in files.glob(folder, "step=*")}
+        reader = spark.read.schema(examples.schema)
+        yield ((no, reader.parquet(paths[no]).coalesce(n_tasks)) for no in sorted(paths))
 
 
 def _train_epoch(
-    training: BatchSums,
+    batches: Iterator[tuple[int, DataFrame]],
     scorer: LinearScorer,
-    run: RunFolder,
+    config: TrainConfig,
     state: OptimizerState,
     epoch: int,
-    steps: range,
+    steps_per_epoch: int,
 ) -> tuple[OptimizerState, list[Metric]]:
-    config, metrics = run.config, []
-    # Dealing rows out by a hash that includes the epoch shuffles them without moving any.
-    batch_no = hash_bucket(len(steps), str(config.seed), str(epoch), "id")
-    for step in steps:
-        in_batch = f"{batch_no} = {step - steps.start}"
+    metrics = []
+    for step, batch in batches:
         noise = (config.dropout, config.seed, step)
-        n_rows, loss, gradient = _gradient_sums(training, scorer, state.params, in_batch, noise)
-        if n_rows == 0:
-            continue
-        rate = config.rate_at(step, config.epochs * len(steps))
+        n_rows, loss, gradient = _gradient_sums(batch, scorer, state.params, noise)
+        rate = config.rate_at(step, config.epochs * steps_per_epoch)
         state = state.update(gradient / n_rows, rate, scorer, config)
         metrics += [
             Metric("train_loss", epoch, step, loss / n_rows, n_rows),
@@ -117,18 +115,14 @@ def _train_epoch(
 
 
 def _gradient_sums(
-    training: BatchSums,
-    scorer: LinearScorer,
-    params: np.ndarray,
-    where: str,
-    noise: tuple[float, int, int],
+    rows: DataFrame, scorer: LinearScorer, params: np.ndarray, noise: tuple[float, int, int]
 ) -> tuple[int, float, np.ndarray]:
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
         kept = dropout_factors(np.asarray(batch["id"]), scorer.n_features, *noise)
         loss, gradient = scorer.loss_and_gradient(params, batch, kept)
         return np.concatenate([[batch.num_rows, loss], gradient])
 
-    total = training.total(contribution, 2 + len(params), where)
+    total = BatchSums(rows).total(contribution, 2 + len(params))
     return round(total[0]), total[1], total[2:]
 
 
