@@ -85,9 +85,11 @@ def is_finite_list(values: list | None, length: int) -> bool:
     return present and all(map(math.isfinite, values))
 
 
-def hold_out(rows: list[dict], *key: str, parts: int = 5) -> tuple[list[dict], list[dict]]:
+def hold_out(
+    rows: list[dict], *key: str, parts: int = 5, seed: int = 42
+) -> tuple[list[dict], list[dict]]:
     def draw(row: dict) -> str:
-        return hashlib.md5(":".join(["42", *(str(row[k]) for k in key)]).encode()).hexdigest()
+        return hashlib.md5(":".join([str(seed), *(str(row[k]) for k in key)]).encode()).hexdigest()
 
     shuffled, n = sorted(rows, key=draw), -(-len(rows) // parts)
     return shuffled[:n], shuffled[n:]

@@ -24,7 +24,7 @@ def test_locations_and_options_reach_the_job(spark, tiny_dir, out):
 
 
 def test_training_is_driven_by_a_configuration_file(spark, tiny_dir, tmp_path, out):
-    (tmp_path / "run.toml").write_text("epochs = 2\nsteps_per_epoch = 1")
+    (tmp_path / "run.toml").write_text("epochs = 2\nbatches_per_epoch = 1")
     options = ["--data", tiny_dir, "--config", str(tmp_path / "run.toml"), "--result", out]
     assert main(["train_essay_scorer_keep_best", *options]) == 0
     assert tuples(StoredTable(spark, out).read().select("epoch")) == [(0,), (1,)]
@@ -37,3 +37,8 @@ def test_a_failed_verdict_is_the_exit_code(spark, awkward_dir):
 def test_a_missing_location_is_named(spark):
     with pytest.raises(SystemExit, match="essays=PATH"):
         main(["check_essay_scores"])
+
+
+def test_named_values_reach_the_job(spark, tiny_dir):
+    with pytest.raises(LookupError, match="'a=b' has no version 3"):
+        main(["checkout_dataset_versions", "--data", tiny_dir, "--versions", "a=b=3"])

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
-from modelyard.operators import skew
+from modelyard.operators import datasets, skew
+from modelyard.operators.video import clip_layout, extract_frames, probe_videos
 from modelyard.plans import embeddings, evaluation, runs, serving, versions, video
+from modelyard.plans.inputs import distinct_videos
+from modelyard.sources.tables import read_table
 from tests.support import executed_plan, tuples
 
 
@@ -99,3 +102,29 @@ def test_keys_are_broadcast_only_if_they_measure_small(
     kept = skew.keep_matching(rows, wanted, "key")
     assert tuples(kept) == [("0",), ("1",)]
     assert ("Broadcast" in executed_plan(kept)) == is_broadcast
+
+
+@pytest.mark.parametrize(("split_bytes", "is_shuffled"), [(1 << 40, True), (1, False)])
+def test_a_scan_for_many_passes_is_kept_at_any_size(
+    spark, tiny_dir, monkeypatch, split_bytes, is_shuffled
+):
+    monkeypatch.setattr(skew, "_SPLIT_BYTES", split_bytes)
+    kept = skew.spread(read_table(spark, tiny_dir, "essays"), keep=True, min_tasks=3)
+    assert "FileScan" not in executed_plan(kept)
+    assert kept.rdd.getNumPartitions() == (3 if is_shuffled else 1)
+
+
+def test_raw_frames_need_no_python_and_cross_no_exchange(spark, awkward_dir, nothing_is_small):
+    probed = probe_videos(distinct_videos(spark, awkward_dir))
+    plan = executed_plan(extract_frames(clip_layout(probed, max_clips=1)))
+    assert plan.count("FileScan") == 1 and not re.search(r"Arrow|Python|\bExchange", plan)
+
+
+@pytest.mark.parametrize(("limit", "n_shuffles"), [(1000, 0), (0, 2)])
+def test_rows_find_their_batch_without_moving(
+    spark, nothing_is_small, monkeypatch, limit, n_shuffles
+):
+    monkeypatch.setattr(datasets, "MAX_BROADCAST_BYTES", limit)
+    batched = datasets.batch_in_id_order(spark.range(-8, 20, 4), "id", 3)
+    assert [batch_no for _, batch_no in tuples(batched)] == [0, 0, 0, 1, 1, 1, 2]
+    assert executed_plan(batched).count("Exchange") == n_shuffles

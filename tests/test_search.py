@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,15 +15,19 @@ from modelyard.operators.search import (
     ExactSearch,
     IvfIndex,
     SearchLimits,
+    VectorSet,
     approximate_knn,
+    index_members,
     ivf_add,
     ivf_train,
     knn_join,
     nn_classify,
+    projected_knn,
 )
-from modelyard.operators.search.blocks import Block
-from modelyard.operators.search.exact import best_possible_cosines
+from modelyard.operators.search.blocks import Block, ProjectedBlock
+from modelyard.operators.search.rings import N_RINGS, RING_COSINES, RingIndex, least_angles
 from modelyard.operators.search.tiles import Shelves
+from modelyard.sources.index_store import IndexStore
 from tests.brute_force import unit
 from tests.support import assert_same_rows, executed_plan, keyed, tuples
 
@@ -144,15 +150,63 @@ def test_single_precision_screening_never_changes_the_result(seed, n, k, spread)
     assert list(found.ravel()) == [row[1] for row in true_neighbours(queries, base, k)]
 
 
-def test_cluster_bounds_hold_and_rule_out_most_clusters():
+@settings(max_examples=25, deadline=None)
+@given(st.integers(0, 999), st.integers(1, 900), st.integers(1, 20), st.sampled_from([0, 0.02, 1]))
+def test_narrow_screening_never_changes_the_result(seed, n, k, left_over):
+    random, scale = np.random.default_rng(seed), np.repeat([1, left_over], 4)
+    base, queries = (scale * random.normal(size=(m, 8)) for m in (n, 5))
+    found, _ = ProjectedBlock(base, np.eye(8)[:4]).nearest(unit(queries), k)
+    assert list(found.ravel()) == [row[1] for row in true_neighbours(queries, base, k)]
+
+
+def test_projected_search_is_right_on_full_rank_vectors(spark):
+    random = np.random.default_rng(5)
+    centres = unit(random.normal(size=(150, 128)))[random.integers(0, 150, 20_000)]
+    points = (centres + random.normal(0, 0.06, centres.shape)).astype(np.float32)
+    asked, base = points[:200], points[200:]
+    found = projected_knn(frame(spark, asked), frame(spark, base), 10)
+    assert_same_rows(tuples(found), true_neighbours(asked, base, 10))
+
+
+def test_ring_bounds_hold_and_rule_out_most_rings():
     points, centroids = unit(clustered_points(2000)), np.eye(16)[:10]
-    lists = (points @ centroids.T).argmax(axis=1)
-    rims = np.array([(points[lists == i] @ centroids[i]).min() for i in range(10)])
-    reached = np.column_stack([(points @ points[lists == i].T).max(axis=1) for i in range(10)])
-    bounds = best_possible_cosines(points, centroids, rims)
-    assert (bounds >= reached - 1e-9).all()
-    in_a_cluster = (points @ centroids.T).max(axis=1) > 0.9
-    assert (bounds[in_a_cluster] < 0.9).mean() > 0.85
+    cosines = (points @ centroids.T).max(axis=1)
+    rings = N_RINGS * (points @ centroids.T).argmax(axis=1) + sum(cosines < c for c in RING_COSINES)
+    edges, nearest = np.full((2, 10 * N_RINGS), np.inf), np.full((2000, 10 * N_RINGS), np.inf)
+    for ring in set(rings):
+        edges[:, ring] = np.arccos([cosines[rings == ring].max(), cosines[rings == ring].min()])
+        nearest[:, ring] = np.arccos((points @ points[rings == ring].T).max(axis=1).clip(-1, 1))
+    bounds = least_angles(points, centroids, *edges.reshape(2, 10, N_RINGS), reach=1)
+    assert (bounds <= nearest + 1e-7).all()
+    assert (bounds[cosines > 0.9][:, np.unique(rings)] > np.arccos(0.9)).mean() > 0.85
+
+
+def test_scattered_vectors_do_not_spoil_the_pruning(spark):
+    random = np.random.default_rng(6)
+    points = unit(random.normal(size=(40, 32)))[np.arange(8000) // 200]
+    points += random.normal(0, 0.04, points.shape)
+    points[::10] = random.normal(size=(800, 32))
+    asked = points[::41] + 0.001
+    index = RingIndex(VectorSet(frame(spark, points)), 160, SearchLimits(broadcast_bytes=0))
+    sizes = dict(index.members.groupBy("list_id").count().collect())
+    reached = index.lists_in_reach(frame(spark, asked), 10).select("lists").collect()
+    assert np.mean([sum(map(sizes.get, row.lists)) for row in reached]) < 0.2 * len(points)
+    found = index.search(frame(spark, asked), 10)
+    assert_same_rows(tuples(found), true_neighbours(asked, points, 10))
+
+
+def test_a_stored_search_reads_only_the_probed_lists(spark, out, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    store, centroids = IndexStore(spark, out), np.eye(16)[:10]
+    store.rebuild(centroids, index_members(frame(spark, clustered_points(600)), centroids))
+    found = store.open(SearchLimits(broadcast_bytes=0)).search(frame(spark, centroids[[2, 5]]))
+    (scan,) = re.findall(r"FileScan parquet.*", executed_plan(found))
+    assert "In(list_id, [2,5])" in scan and re.search(r"PartitionFilters: \[[^]]*bucket", scan)
+
+
+def test_unfinished_clustering_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="still moving"):
+        ivf_train(frame(spark, clustered_points(300)), 12, tolerance=1e-9, max_passes=2)
 
 
 def test_shelves_are_bounded_unless_they_hold_a_single_list():

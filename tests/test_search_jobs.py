@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from modelyard.operators.search import IvfIndex
 from modelyard.plans import benchmarks, embeddings, search
 from modelyard.sources.index_store import IndexStore
 from modelyard.sources.outputs import Outputs
@@ -95,7 +94,7 @@ def test_stored_index_files_each_vector_under_its_nearest_centroid(spark, data_d
 
     one_list = store.members().read_cluster(int(used[0]))
     assert set(keyed(one_list, "id")) == {m["vec_id"] for m in members if m["list_id"] == used[0]}
-    index = IvfIndex.of_members(store.centroids(), store.members().read())
+    index = store.open()
     found = records(index.search(one_list.select("id", "vector")))
     assert [row["score"] for row in found] == pytest.approx([1] * len(found))
 
@@ -103,7 +102,7 @@ def test_stored_index_files_each_vector_under_its_nearest_centroid(spark, data_d
 def test_a_stored_index_answers_with_most_true_neighbours(spark, data_dir):
     rows = brute_force.usable_vectors(data_dir)
     cosines = brute_force.directions(rows) @ brute_force.directions(rows).T
-    result = keyed(search.search_stored_index(spark, data_dir, n_probe=8), "query_id", "rank")
+    result = keyed(search.search_stored_index(spark, data_dir), "query_id", "rank")
     assert share_of_true_neighbours(result, rows, rows, cosines) >= 0.9
 
 

@@ -6,6 +6,7 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from modelyard.plans import runs, runs_sql, search, serving, serving_sql
@@ -26,12 +27,12 @@ def deliver(source: str, target: Path, table: str, *parts: int) -> str:
     return str(target)
 
 
-def run_with_a_stop(spark, job, source: str, table: str, target: Path, out: str):
+def run_with_a_stop(spark, job, source: str, table: str, target: Path, out: str, **options):
     """Process one file, stop before that batch is acknowledged, and go on with two more."""
-    job(spark, deliver(source, target, table, 0), out=out)
+    job(spark, deliver(source, target, table, 0), out=out, **options)
     for acknowledgement in Path(out, "checkpoint", "commits").iterdir():
         acknowledgement.unlink()
-    return job(spark, deliver(source, target, table, 1, 2), files_per_batch=1, out=out)
+    return job(spark, deliver(source, target, table, 1, 2), files_per_batch=1, out=out, **options)
 
 
 @pytest.mark.parametrize(
@@ -63,23 +64,29 @@ def test_index_keeps_its_centroids_and_gets_each_vector_once(spark, awkward_dir,
     assert tuples(members.select("vec_id", "list_id")) == [
         (r["vec_id"], i) for r, i in zip(rows, lists)
     ]
+    assert list(index.sizes()[0]) == list(np.bincount(lists, minlength=len(index.centroids())))
     rejected = keyed(Outputs(spark, out).quarantined("arrivals"), "id")
     assert len(rejected) == len(table_rows(awkward_dir, "intent_vectors")) - len(rows)
 
 
-def test_later_arrivals_are_classified_against_the_first_base(spark, awkward_dir, tmp_path, out):
+def test_arrivals_are_classified_against_a_given_base(spark, awkward_dir, tiny_dir, tmp_path, out):
+    labelled = {"base": f"{tiny_dir}/intent_vectors.parquet"}
     answers = run_with_a_stop(
-        spark, search.stream_nn_classify, awkward_dir, "intent_vectors", tmp_path, out
+        spark, search.stream_nn_classify, awkward_dir, "intent_vectors", tmp_path, out, **labelled
     )
-    stored, rows = keyed(
-        Outputs(spark, out).table("base").read(), "id"
-    ), brute_force.usable_vectors(awkward_dir)
-    base, queries = ([r for r in rows if (r["vec_id"] in stored) == side] for side in (True, False))
+    base, queries = map(brute_force.usable_vectors, (tiny_dir, awkward_dir))
     nearest = (brute_force.directions(queries) @ brute_force.directions(base).T).round(9).argmax(1)
     expected = [(query["vec_id"], base[i]["vec_id"]) for query, i in zip(queries, nearest)]
     assert tuples(answers.select("vec_id", "neighbor_id")) == expected
 
 
+def test_deliveries_do_not_change_the_answers_to_a_hold_out(spark, awkward_dir, tmp_path, out):
+    for parts in ([0], [1, 2]):
+        delivered = deliver(awkward_dir, tmp_path, "intent_vectors", *parts)
+        answers = search.stream_nn_classify(spark, delivered, files_per_batch=2, out=out)
+    assert tuples(answers) == tuples(search.stream_nn_classify(spark, awkward_dir))
+
+
 def test_a_revised_loss_withdraws_a_former_best(spark, tmp_path, out):
     def after(day: int, *losses: tuple[int, float]) -> list[tuple]:
         rows = [(1, "val_loss", e, e, loss, 8, datetime(2024, 1, day)) for e, loss in losses]
@@ -93,8 +100,12 @@ def test_a_revised_loss_withdraws_a_former_best(spark, tmp_path, out):
     assert after(4, (0, float("nan")), (1, None)) == []
 
 
-def test_a_horizon_that_nothing_exceeds_changes_no_count(spark, tiny_dir, out):
+def test_state_is_on_disk_in_any_session(spark, tiny_dir, out):
+    setting = "spark.sql.streaming.stateStore.providerClass"
     hours = KeyedTable(spark, f"{out}/hours", ["endpoint", "hour_start"])
     requests = stream_table(spark, tiny_dir, "serving_requests")
-    count_requests(requests, hours, f"{out}/checkpoint", horizon="3 days").awaitTermination()
+    query = count_requests(requests, hours, f"{out}/checkpoint")
+    query.awaitTermination()
     assert_matches_sql(hours.read(), tiny_dir, serving_sql.STREAM_REQUEST_COUNTS)
+    assert "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
+    assert "RocksDB" not in spark.conf.get(setting)

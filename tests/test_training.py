@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
@@ -51,7 +52,7 @@ def test_dropout_is_unbiased_and_differs_by_step():
 
 def test_a_crash_while_saving_loses_and_repeats_nothing(spark, out, monkeypatch):
     monkeypatch.setattr(trainer, "_MIN_ROWS_PER_TASK", 1)
-    config = TrainConfig(steps_per_epoch=2)
+    config = TrainConfig(batches_per_epoch=4, accum_steps=2)
     straight = trainer.fit(examples(spark), SCORER, RunFolder(spark, f"{out}/a", config))
 
     run = RunFolder(spark, f"{out}/b", config)
@@ -77,14 +78,22 @@ def test_a_crash_while_saving_loses_and_repeats_nothing(spark, out, monkeypatch)
     assert sorted(step for metric, step in logged if metric == "train_loss") == list(range(6))
 
 
-def test_gradient_steps_alone_learn_what_the_closed_form_finds(spark, out):
-    exact = TrainConfig(epochs=1, steps_per_epoch=1, dropout=0.0)
-    stepped = TrainConfig(
-        steps_per_epoch=8, dropout=0.0, least_squares_start=False, learning_rate=0.2
-    )
-    for config, tolerance in ((exact, 1e-9), (stepped, 0.3)):
-        history = trainer.fit(examples(spark), SCORER, RunFolder(spark, out, config))
-        assert_allclose(history[-1].state.params, [2, 0, 1], atol=tolerance)
+def test_gradient_steps_find_the_true_head(spark, out):
+    config = TrainConfig(dropout=0.0, learning_rate=0.2)
+    history = trainer.fit(examples(spark), SCORER, RunFolder(spark, out, config))
+    assert_allclose(history[-1].state.params, [2, 0, 1], atol=0.3)
+
+
+def test_a_step_reads_only_its_batch_and_each_epoch_is_shuffled_anew(spark):
+    def batch_ids(steps: range) -> list[set[int]]:
+        with trainer.epoch_batches(spark.range(60), 60, steps, seed=1) as batches:
+            files = [[url.removeprefix("file://") for url in df.inputFiles()] for _, df in batches]
+            ids = [set(pq.read_table(paths)["id"].to_pylist()) for paths in files]
+        assert not Path(files[0][0]).exists()
+        return ids
+
+    first, second = batch_ids(range(3)), batch_ids(range(3, 6))
+    assert first != second and sorted(i for batch in first for i in batch) == list(range(60))
 
 
 def test_patience_ends_a_run_that_does_not_improve(spark, out):

@@ -9,7 +9,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from modelyard.operators.runs import epoch_losses, top_checkpoints
-from modelyard.plans import evaluation, training
+from modelyard.plans import evaluation, serving, training
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.stored import CommitFolder, StoredTable
 from tests import brute_force
@@ -54,6 +54,13 @@ def test_scorer_learns_and_keeps_its_three_best_checkpoints(spark, data_dir, out
     assert {file.name for file in kept.glob("epoch=*")} == {r["file_name"] for r in best.values()}
 
 
+def test_the_quality_comes_from_the_optimizer_steps(spark, sample_dir):
+    idle = replace(training.COSINE_RUN, learning_rate=0.0, epochs=1, batches_per_epoch=2)
+    result = keyed(training.train_essay_scorer(spark, sample_dir, config=idle), "essay_id")
+    with pytest.raises(AssertionError, match="0.75"):
+        check_predictions(result, brute_force.essays(sample_dir))
+
+
 def test_best_model_is_saved_only_on_improvement(spark, data_dir, out):
     essays = brute_force.essays(data_dir)
     epochs = records(training.train_essay_scorer_keep_best(spark, data_dir, out=out))
@@ -102,6 +109,11 @@ def test_finetuning_changes_the_encoder_and_stores_it(spark, data_dir, out):
     assert_allclose(states, [tuned.state(e["full_text"]) for e in essays.validation], atol=1e-6)
     assert_allclose(scores, tuned.apply("head", states), atol=1e-9)
 
+    model = f"{Outputs(spark, out).last_report()['run']}/best_model"
+    graded = keyed(serving.score_essays(spark, data_dir, model=model), "essay_id")
+    again = [list(graded[essay["essay_id"]].values())[1:] for essay in essays.validation]
+    assert_allclose(again, scores, atol=1e-6)
+
 
 def test_full_batch_log_matches_plain_adamw(spark, data_dir):
     expected = brute_force.full_batch_log(brute_force.essays(data_dir), 0.05, "cosine")
@@ -126,7 +138,7 @@ def test_sweep_settings_do_not_affect_each_other(spark, sample_dir, out):
 
 
 def test_other_settings_start_a_new_run_in_the_same_folder(spark, tiny_dir, out):
-    config = replace(training.LINEAR_RUN, epochs=1, steps_per_epoch=2)
+    config = replace(training.LINEAR_RUN, epochs=1, batches_per_epoch=2)
 
     def train(seed: int) -> list[dict]:
         settings = replace(config, seed=seed)

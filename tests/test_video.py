@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import gzip
 import zlib
+from contextlib import suppress
 
 import pytest
+import zstandard
 
 from modelyard.operators.video import (
     WHOLE_FPS,
@@ -12,10 +15,11 @@ from modelyard.operators.video import (
     plan_clips,
     probe_videos,
 )
-from modelyard.plans.video import store_first_clips
+from modelyard.plans.video import decode_packed_videos, stack_first_clips, store_first_clips
+from modelyard.plans.video_sql import DECODE_VIDEO_CLIPS
 from modelyard.sources.outputs import Outputs
 from tests.awkward_tables import raw_video
-from tests.support import keyed, tuples
+from tests.support import assert_matches_sql, keyed, table_rows, tuples, write_tables
 
 CONTENT = raw_video(1, 1, 30000, 1001, 300)
 
@@ -73,3 +77,40 @@ def test_a_users_decoder_may_fail_on_some_videos(spark, out):
         for p, row in keyed(outputs.quarantined("videos"), "path").items()
     }
     assert problems == {"junk": "unreadable", "gone": "missing", "cut": "undecodable"}
+
+
+def test_packed_videos_equal_their_unpacked_forms(spark, sample_dir, tmp_path, out):
+    def unpack(content: bytes | None) -> bytes | None:
+        for unpacker in (zlib.decompressobj(31), zstandard.ZstdDecompressor().decompressobj()):
+            with suppress(zlib.error, zstandard.ZstdError):
+                raw = unpacker.decompress(content or b"")
+                return raw if unpacker.eof and not unpacker.unused_data else None
+        return None
+
+    # Two streams in one file and a cut-off one, made up for the test.
+    long = raw_video(40, 40, 3, 1, 60)
+    made = [gzip.compress(long), zstandard.compress(long) * 2, gzip.compress(long)[:-1]]
+    listed = [tuple(row.values()) for row in table_rows(sample_dir, "compressed_videos")]
+    listed += [(-i, "made", content) for i, content in enumerate(made, 1)]
+    raw = [(str(video_id), unpack(content)) for video_id, _, content in listed]
+    data = write_tables(tmp_path, compressed_videos=listed, videos=raw)
+    frames = decode_packed_videos(spark, data, out=out)
+    by_path = frames.selectExpr("string(video_id) AS path", "* EXCEPT (video_id)")
+    assert_matches_sql(by_path, data, DECODE_VIDEO_CLIPS)
+    assert {"-2", "-3"} <= set(keyed(Outputs(spark, out).quarantined("videos"), "path"))
+
+
+def test_videos_are_read_from_the_files_that_a_table_names(spark, tmp_path):
+    contents = {"ok ü%.rgb8": CONTENT, "empty": b"", "short": raw_video(1, 1, 30, 1, 29)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    listed = [(name, str(tmp_path / name)) for name in [*contents, "gone"] * 2]
+    listed.append(("nowhere", None))
+    spark.createDataFrame(listed, "path string, location string").write.parquet(f"{tmp_path}/list")
+    assert tuples(stack_first_clips(spark, {}, locations=f"{tmp_path}/list")) == [
+        ("empty", "unreadable", None, None),
+        ("gone", "missing", None, None),
+        ("nowhere", "missing", None, None),
+        ("ok ü%.rgb8", "ok", [1, 10, 1, 1, 3], CONTENT[12:42]),
+        ("short", "no_clip", None, None),
+    ]
