@@ -99,7 +99,8 @@ class RepeatAutomaton:
         while len(places):
             wanted = states * np.int64(len(self.vocabulary)) + symbols[places]
             slots = np.searchsorted(self.edges, wanted)
-            has_edge, at_root, shorter = self.edges[slots] == wanted, states == 0, self.links[states]
+            has_edge, at_root = self.edges[slots] == wanted, states == 0
+            shorter = self.links[states]
             states = np.where(has_edge, self.targets[slots], shorter)
             statistics = np.where(has_edge, statistics + 1, self.depths[shorter])
             ends_match[places[has_edge & (statistics >= length)]] = True
@@ -114,7 +115,8 @@ def _lanes(is_known: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     """Short overlapping stretches that hold every ``length`` consecutive known words of a text."""
     unknown = np.flatnonzero(~is_known)
     bounds = np.sort(np.concatenate([offsets, unknown, unknown + 1]))
-    n_windows = np.maximum(np.diff(bounds) - length + 1, 0) * np.append(is_known, False)[bounds[:-1]]
+    starts_known = np.append(is_known, False)[bounds[:-1]]
+    n_windows = np.maximum(np.diff(bounds) - length + 1, 0) * starts_known
     n_lanes = -(-n_windows // _LANE_WINDOWS)
     starts = np.repeat(bounds[:-1], n_lanes) + positions_within(n_lanes) * _LANE_WINDOWS
     return starts, np.minimum(starts + _LANE_WINDOWS + length - 1, np.repeat(bounds[1:], n_lanes))

@@ -34,9 +34,8 @@ def hypergeometric(good: Column, total: Column, n_draws: Column, seed: Column) -
 
     def visit(so_far: Column, k: Column) -> Column:
         step = (good - k) / (k + 1) * (n_draws - k) / (total - good - n_draws + k + 1)
-        here = state(
-            so_far["log_odds"] + F.log(step), so_far["log_odds"] - F.log(-F.log(uniform(seed, k))), k
-        )
+        noise = -F.log(-F.log(uniform(seed, k)))
+        here = state(so_far["log_odds"] + F.log(step), so_far["log_odds"] + noise, k)
         return here.withField("best", F.greatest(so_far["best"], here["best"]))
 
     start = state(F.lit(0.0), F.lit(float("-inf")), low)

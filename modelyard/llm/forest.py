@@ -39,7 +39,7 @@ class Forest:
                 a, b = rows[random.integers(bounds[:-1], bounds[1:], (2, first))]
                 fallback = random.standard_normal((first, width))
                 lines = np.where((a == b).all(axis=1)[:, None], fallback, a - b)
-                normals[tree, first : 2 * first] = unit_rows(lines / abs(lines).max(axis=1)[:, None])
+                normals[tree, first : 2 * first] = unit_rows(lines)
                 nodes = np.repeat(np.arange(first, 2 * first), np.diff(bounds))
                 heights = np.einsum("ij,ij->i", rows, normals[tree, nodes])
                 order = np.lexsort([heights, nodes])

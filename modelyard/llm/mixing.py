@@ -47,7 +47,7 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """A row per document: its ``size``, its source's size and target, and the words ``taken``."""
+        """Each document's ``size``, its source's size and target, and the words ``taken``."""
         identity = [*KEY, "source", "size"]
         untaken = self.sizes.select(*identity, F.lit(0).alias("n_words"))
         taken = self.pieces.select(*identity, "n_words").unionByName(untaken).groupBy(*identity)

@@ -5,8 +5,9 @@ each tree. A query takes leaves from the priority queue that the trees share, an
 *shelves* of neighbouring leaves that hold them. There its candidates are ranked by exact distance.
 A shelf with too many rows or queries, as under a very common vector, is cut into blocks.
 
-Tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. A row takes no part
-if its id is null, or its vector is null, zero, not finite throughout, or not of the commonest width.
+Tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. A row takes no
+part if its id is null, or if its vector is null, empty, zero, not finite throughout, or not of the
+commonest width.
 """
 
 from __future__ import annotations
@@ -150,8 +151,10 @@ class ForestIndex:
             ids, matrix = np.asarray(batch["vec_id"]), to_matrix(batch["embedding"], np.float64)
             for query_id, query in asked.items():
                 rows, scores = _nearest(query_id, query, ids, matrix, k)
-                found = [np.full(len(rows), query_id), ids[rows], scores, batch["leaves"].take(rows)]
-                yield pa.record_batch(found, ["query_id", "vec_id", "score", "leaves"])
+                yield pa.record_batch(
+                    [np.full(len(rows), query_id), ids[rows], scores, batch["leaves"].take(rows)],
+                    ["query_id", "vec_id", "score", "leaves"],
+                )
 
         def count_visits(truth: pa.Table) -> pa.Table:
             unfound, visits = [set(leaves) for leaves in truth["leaves"].to_pylist()], []
@@ -195,7 +198,8 @@ class ForestIndex:
         found = asking.cogroup(stored).applyInArrow(rerank, _FOUND)
         # A row that several trees find has the same score each time, and so the same dense rank.
         rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
-        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}").distinct()
+        ranked = found.selectExpr("query_id", rank, "vec_id", "score")
+        return ranked.where(f"rank <= {k}").distinct()
 
     def _probes(self, queries: DataFrame, k: int, n_leaves: int) -> DataFrame:
         """A row for each query and ``shelf``, with the ``leaves`` that it visits there."""
@@ -220,7 +224,7 @@ class ForestIndex:
         return routed.selectExpr("vec_id AS query_id", "embedding", "inline(probes)")
 
     def _in_blocks(self, probes: DataFrame, members: DataFrame) -> tuple:
-        """Both sides grouped so that each block of a shelf's queries meets each block of its rows."""
+        """Both sides, grouped so that in a shelf each block of queries meets each of rows."""
 
         def n_blocks(side: DataFrame, name: str) -> DataFrame:
             return side.groupBy("shelf").agg(F.ceil(F.count("*") / self.block_rows).alias(name))

@@ -33,7 +33,8 @@ class PieceCache:
     """Encodes texts through a function that gives the ids of one new piece.
 
     Entries lie in two Arrow arrays, and a table of slots leads from a piece's hash to its entry.
-    The stored piece confirms each hit, so a shared slot costs only a miss. A full cache starts anew.
+    The stored piece confirms each hit, so a shared slot costs only a miss. A full cache is
+    emptied.
     """
 
     def __init__(self, encode_piece: Callable[[bytes], list[int]]):

@@ -5,8 +5,9 @@ that into reference shards of bounded size, each of which gets an ``automaton``.
 through the automata for its matching statistics, and the maximal spans of long matches go.
 
 A reference within the broadcast bound is sent to every executor, and whole documents stream through
-it where they lie. Beyond the bound that would cost corpus times reference. Each automaton then stays
-in the task that built it, and streams the only stretches that can match it. The result is the same.
+it where they lie. Beyond the bound that would cost corpus times reference. Each automaton then
+stays in the task that built it, and streams the only stretches that can match it. The result is the
+same.
 """
 
 from __future__ import annotations

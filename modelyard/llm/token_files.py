@@ -200,4 +200,5 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             yield pa.record_batch({"start": [begin], "ids": pa.array([ids], pa.list_(pa.int32()))})
 
     shards = _read_shards(spark, path).where(f"start < {stop} AND start + n_tokens > {start}")
-    return map_batches(shards.select("start", "grammar"), expand_range, "start long, ids array<int>")
+    schema = "start long, ids array<int>"
+    return map_batches(shards.select("start", "grammar"), expand_range, schema)

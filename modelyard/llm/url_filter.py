@@ -65,9 +65,10 @@ def index_rules(rules: DataFrame, file_bytes: int = FILE_BYTES) -> RuleIndex:
     path = F.coalesce(F.col("path").cast("string"), F.lit(""))
     value = F.array_position(F.lit(list(VERDICTS)), F.col("verdict"))
     is_valid = host.rlike(r"\A[^/?#]+\z") & path.rlike(r"\A(/[^?#]*)?\z") & (value > 0)
+    keys = F.array(F.concat(host, path), F.concat(host, F.lit(_HAS_RULES)))
     entries = (
         rules.select(
-            F.explode(F.array(F.concat(host, path), F.concat(host, F.lit(_HAS_RULES)))).alias("key"),
+            F.explode(keys).alias("key"),
             F.when(is_valid, value).otherwise(len(VERDICTS) + 1).alias("value"),
             F.octet_length(path).alias("path_length"),
         )

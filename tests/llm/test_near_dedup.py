@@ -3,7 +3,6 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 

@@ -49,7 +49,8 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, tiny_dir):
     good = {row["doc_id"] for row in table_rows(tiny_dir, "labels") if row["quality"]}
     rows = [tuple(row.values()) for row in table_rows(tiny_dir, "documents")]
     clean = next(row for row in rows if row[0] in good and len(row[1]) > 1000)
-    odd = [clean, clean, (None,) * 5, (-1, "", None, None, None), (-2, "ab " * 30_000, "en", "x", 0)]
+    blank, very_long = (-1, "", None, None, None), (-2, "ab " * 30_000, "en", "x", 0)
+    odd = [clean, clean, (None,) * 5, blank, very_long]
     docs = corpora.with_clashes(small_table(spark, odd, SCHEMA))
     survivors = {
         "quality_rules": [clean[0]] * 2,

@@ -10,10 +10,10 @@ import xxhash
 
 from modelyard.llm import queries
 from modelyard.llm.quality import fit_log_ratios, judge
-from modelyard.sources.tables import small_table
+from modelyard.sources.tables import read_table, small_table
 from tests.llm import corpora
 from tests.llm.corpora import prose, table, words_of
-from tests.support import executed_plan, keyed, records, table_rows
+from tests.support import executed_plan, keyed, records, table_rows, tuples
 
 
 def counts_of(text: str | None) -> dict:
@@ -46,7 +46,8 @@ def buckets_of(text: str | None, n_buckets: int) -> list[int]:
 
 def test_counts_and_ratios_equal_brute_force(spark):
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
-    made = [prose(3, 49), prose(4, 50), half_repeated, half_repeated + " x" * 4, prose(5, 20_000, 30)]
+    made = [prose(3, 49), prose(4, 50), half_repeated, half_repeated + " x" * 4]
+    made.append(prose(5, 20_000, vocabulary=30))
     rows = [*corpora.with_odd_texts([*made, "<a> #1 | 5% $&*"]).items(), (None, made[1])]
     rows += rows[-4:]
     trusted_ids = [row[0] for row in rows[-9:-6]] + [None, 12345]
@@ -69,7 +70,7 @@ def test_counts_and_ratios_equal_brute_force(spark):
 def test_without_trusted_text_only_the_counting_rules_act(spark):
     docs = table(spark, {1: prose(1, 80), 2: "short"})
     judged = judge(docs, fit_log_ratios(docs, docs.limit(0)))
-    assert {(r.doc_id, r.log_ratio, r.kept) for r in judged.collect()} == {(1, 0, True), (2, 0, False)}
+    assert tuples(judged.select("doc_id", "log_ratio", "kept")) == [(1, 0, True), (2, 0, False)]
 
 
 def test_empty_table(spark):
@@ -78,10 +79,11 @@ def test_empty_table(spark):
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     judged = judge(docs, fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 3 > 0")))
     held_out = judged.join(labels.where("doc_id % 3 = 0"), "doc_id").where("NOT base_failed")
-    kept_share = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    verdicts = held_out.selectExpr("quality", "int(kept)")
+    kept_share = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept_share[1] >= 0.97 and kept_share[0] <= 0.05
 
 

@@ -140,8 +140,8 @@ def test_unique_text_stays_in_its_scan_and_a_hot_phrase_is_spread(spark):
     unique = table(spark, {i: prose(i, 200) for i in range(50)})
     assert candidate_segments(unique, spans.WORDS, 12, 1000).n_units == 0
 
-    hot = table(spark, {i: f"{prose(i, 6)} {prose(999, 11)} {prose(i + 500, 6)}" for i in range(400)})
-    segments = candidate_segments(hot, spans.WORDS, 12, 1000, hot_segments=50)
+    hot = {i: f"{prose(i, 6)} {prose(999, 11)} {prose(i + 500, 6)}" for i in range(400)}
+    segments = candidate_segments(table(spark, hot), spans.WORDS, 12, 1000, hot_segments=50)
     loads = [row["count"] for row in segments.rows.groupBy("shard").count().collect()]
     assert max(loads) < 100 < 400 < sum(loads)
 

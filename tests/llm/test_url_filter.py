@@ -22,7 +22,7 @@ JUDGED = {
     "HTTP://M.Example.COM/en/a#b?c": ("m.example.com", "/en/a", "example.com/en/", "block"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
-    "x://a.www.example.com/en/?u=y://z": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+    "x://a.www.example.com/en/?://z": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     "http://example.com:80/en/": ("example.com:80", "/en/", None, "allow"),
     "://É.net/fr/é\n": ("É.net", "/fr/é\n", "net/fr/", "block"),
     "file:///es/": ("", "/es/", None, "allow"),
