@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from modelyard.functions.arrow import map_batches, positions_within, to_lists
 from modelyard.llm import documents
@@ -189,7 +190,7 @@ def candidate_segments(
 
     mark_schema = from_arrow_schema(_MARK)
     lists = ", ".join(f"{f.name} array<{f.dataType.simpleString()}>" for f in mark_schema)
-    dealt = map_batches(documents.keyed_texts(docs), mark_segments, f"group long, {lists}")
+    dealt = _map_in_order(documents.keyed_texts(docs), mark_segments, f"group long, {lists}")
     marks = stage(dealt.groupBy("group").applyInArrow(_keep_repeated, mark_schema), "segments")
 
     hot = marks.where(F.col("copies") > hot_segments).select("minimizer", F.lit(True).alias("hot"))
@@ -207,7 +208,12 @@ def candidate_segments(
     rows, found = documents.attach(docs, marks.groupBy(*KEY).agg(listed))
     marked = documents.keyed_texts(rows.where(rows[found].isNotNull()), F.col(f"{found}.marks"))
     marked = marked.withColumn("text", F.col("text").cast("binary"))
-    return Segments(map_batches(marked, cut_segments, from_arrow_schema(_SEGMENT)), n_units)
+    return Segments(_map_in_order(marked, cut_segments, from_arrow_schema(_SEGMENT)), n_units)
+
+
+def _map_in_order(texts: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """Where a row is sent depends on its batch, so a task that runs again must form the same."""
+    return map_batches(texts.sortWithinPartitions(*KEY), function, schema)
 
 
 def _enough_groups(df: DataFrame, total: int, each: int) -> int:

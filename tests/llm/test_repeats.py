@@ -19,9 +19,10 @@ from modelyard.llm.substring_dedup import remove_repeated_passages
 from modelyard.llm.suffix_dedup import remove_earlier_repeats
 from modelyard.llm.suffix_levels import SuffixLevels
 from modelyard.llm.text_arrays import split_words
+from modelyard.sources.tables import small_table
 from tests.llm import corpora
 from tests.llm.corpora import Texts, prose, table, words_of
-from tests.support import assert_matches_sql, executed_plan, keyed, records, table_rows
+from tests.support import assert_matches_sql, executed_plan, keyed, records, table_rows, tuples
 
 PASSAGE = prose(1, 60)
 TEXTS = corpora.with_odd_texts(
@@ -146,6 +147,16 @@ def test_unique_text_stays_in_its_scan_and_a_hot_phrase_is_spread(spark):
     assert max(loads) < 100 < 400 < sum(loads)
 
 
+def test_a_task_sends_the_same_rows_whatever_order_its_input_comes_in(spark, configure):
+    def sent(rows: list[tuple]) -> list[tuple]:
+        docs = small_table(spark, rows, "doc_id long, text string").coalesce(1)
+        return tuples(candidate_segments(docs, spans.WORDS, 12, 1000).rows)
+
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "2000"})
+    rows = [(i, prose(i % 3, 60)) for i in range(30)]
+    assert sent(rows) == sent(rows[1::2] + rows[::2])
+
+
 @settings(deadline=None)
 @given(st.text("ab\x00", max_size=80), st.integers(1, 6), st.integers(1, 5))
 def test_levels_count_in_binary_and_stay_sorted(text, depth, batch_size):
