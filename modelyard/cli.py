@@ -11,6 +11,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,11 +54,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data)`` in ``plans``, by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
+    """Every public function of ``(spark, data)`` in ``modules``, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -104,7 +105,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, **option)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", help="folder that holds <table>.parquet for each input table")
     shared.add_argument(
@@ -115,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="modelyard")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in available.items():
         text, hints = inspect.getdoc(job), typing.get_type_hints(job)
         command = commands.add_parser(
             name, parents=[shared], help=text.splitlines()[0], description=text, allow_abbrev=False
@@ -125,10 +126,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
     """Run one job. The exit code is 1 if it reports a failed verdict."""
-    options = vars(_parser().parse_args(argv))
-    job, result, master = jobs()[options.pop("job")], options.pop("result"), options.pop("master")
+    options = vars(_parser(jobs(modules)).parse_args(argv))
+    job = jobs(modules)[options.pop("job")]
+    result, master = options.pop("result"), options.pop("master")
     data = _Locations(options.pop("data"), options.pop("input"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("modelyard").setLevel(logging.INFO)
