@@ -1,10 +1,11 @@
 """Grouping near copies, by banded min-max signatures and exact checks on the full shingle sets.
 
 1. Documents with equal sets become one *node*, however many there are.
-2. Nodes that agree on a band share a *bucket*. Each is checked against its bucket's leader only, so
-   a large group of near copies costs a number of checks in proportion to its size.
-3. A bucket whose other members still lie in different components is *open*. Members of large open
-   buckets that share too little with other components to reach any are set aside.
+2. Nodes that agree on a band share a *bucket*, led by the lowest of them. All buckets of one leader
+   are its *circle*. Each member is checked against the leader only, so a large group of near copies
+   costs a number of checks in proportion to its size.
+3. A circle whose members still lie in different components is *open*. Members of large open circles
+   that share too little with other components to reach any are set aside.
 4. The rest is compared in tiles of bounded size, which send back only what joins components.
 
 No bucket is capped, so any two linked documents that share a band end up in one component.
@@ -58,12 +59,12 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(sketches.withColumn("row_no", F.monotonically_increasing_id()), "sketches")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Every ``node`` of a ``bucket`` but its ``leader``."""
+def _circles(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` once with each other node that is the ``leader`` of one of its buckets."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    spans = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = spans.where("leader < last").drop("last")
-    return stage(lookup(members, leaders, ["bucket"]).where("node != leader"), "buckets")
+    ends = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    led = lookup(members, ends.where("leader < last").drop("last"), ["bucket"])
+    return stage(led.where("node != leader").select("node", "leader").distinct(), "circles")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similari
             yield batch[part].select(["node", "leader"]).filter(list(map(similarity.holds, *sets)))
 
     bodies = texts.select("node", "text")
-    pairs = members.select("node", "leader").distinct().join(bodies, "node")
+    pairs = members.join(bodies, "node")
     pairs = lookup(pairs, bodies.toDF("leader", "leader_text"), ["leader"])
     return materialize(map_batches(pairs, confirm_pairs, "node long, leader long"))
 
@@ -91,24 +92,20 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span several components. Those with the same members become one."""
-    buckets = members.groupBy("bucket").agg(
-        F.expr("min(root) < max(root) AS is_open"), F.expr("bit_xor(xxhash64(node)) AS lineup")
-    )
-    still_open = lookup(members, buckets.where("is_open").drop("is_open"), ["bucket"])
-    return materialize(still_open.withColumn("bucket", F.col("lineup")).drop("lineup").distinct())
+def _open_circles(members: DataFrame) -> DataFrame:
+    circles = members.groupBy("leader").agg(F.expr("min(root) < max(root) AS is_open"))
+    return materialize(lookup(members, circles.where("is_open").select("leader"), ["leader"]))
 
 
 def _set_aside_hopeless(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """Drop the members of large buckets that have too few shingles in any other component there.
+    """Drop the members of large circles that have too few shingles in any other component there.
 
     This leaves nothing to compare among the many documents that merely share boilerplate.
     """
-    loads = members.groupBy("bucket").agg(F.sum("weight").alias("load"))
-    large = materialize(loads.where(F.col("load") > block_shingles).select("bucket"))
+    loads = members.groupBy("leader").agg(F.sum("weight").alias("load"))
+    large = materialize(loads.where(F.col("load") > block_shingles).select("leader"))
     if large.isEmpty():
         return members
 
@@ -117,7 +114,7 @@ def _set_aside_hopeless(
         sets = shingle_sets(column, similarity.shingle_words)
         return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
 
-    crowded = lookup(members, large, ["bucket"])
+    crowded = lookup(members, large, ["leader"])
     sets = crowded.select("node", "root").distinct().join(texts, "node")
     sets = sets.withColumn("text", batch_udf(list_shingles, "array<long>")("text"))
     held = materialize(sets).selectExpr("node", "root", "n_shingles", "explode(text) AS shingle")
@@ -128,37 +125,37 @@ def _set_aside_hopeless(
         .count()
         .where(f"100 * count >= {similarity.min_percent} * n_shingles")
     )
-    roomy = lookup(members, large, ["bucket"], "left_anti")
-    return _open_buckets(roomy.unionByName(crowded.join(hopeful, "node", "left_semi")))
+    roomy = lookup(members, large, ["leader"], "left_anti")
+    return _open_circles(roomy.unionByName(crowded.join(hopeful, "node", "left_semi")))
 
 
 def _deal_to_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair up the blocks of each bucket.
+    """Pair up the blocks of each circle.
 
-    The largest component of a large bucket has blocks of its own, numbered last, which need not
+    The largest component of a large circle has blocks of its own, numbered last, which need not
     meet each other.
     """
-    shares = members.groupBy("bucket", "root").agg(F.sum("weight").alias("load"))
+    shares = members.groupBy("leader", "root").agg(F.sum("weight").alias("load"))
     layout = (
-        shares.groupBy("bucket")
+        shares.groupBy("leader")
         .agg(F.sum("load").alias("load"), F.max(F.struct("load", "root")).alias("largest"))
         .selectExpr(
-            "bucket",
+            "leader",
             f"if(load > {block_shingles}, largest, NULL) AS core",
             f"ceil((load - coalesce(core.load, 0)) / {block_shingles}) AS n_outer",
             f"coalesce(ceil(core.load / {block_shingles}), 0) AS n_core",
         )
     )
     return (
-        lookup(members, layout, ["bucket"])
+        lookup(members, layout, ["leader"])
         .withColumn("in_core", F.expr("root <=> core.root"))
         .selectExpr(
-            *("bucket", "node", "root"),
+            *("leader", "node", "root"),
             "pmod(xxhash64(node), if(in_core, n_core, n_outer)) + if(in_core, n_outer, 0) AS block",
             "explode(sequence(0, n_outer + if(in_core, 0, n_core) - 1)) AS other",
         )
         .selectExpr(
-            "node", "root", "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile"
+            "node", "root", "xxhash64(leader, least(block, other), greatest(block, other)) AS tile"
         )
     )
 
@@ -181,12 +178,12 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
 def _link_nodes(
     docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    members = _shared_buckets(nodes)
+    members = _circles(nodes)
     texts = _texts_of(docs, nodes, members)
     roots = find_roots(_links_to_leaders(members, texts, similarity))
 
     weights = texts.selectExpr("node", f"greatest(n_shingles, {_NODE_SHINGLES}) AS weight")
-    undecided = _open_buckets(_with_root(members.drop("leader").join(weights, "node"), roots))
+    undecided = _open_circles(_with_root(members.join(weights, "node"), roots))
     undecided = _set_aside_hopeless(undecided, texts, similarity, block_shingles)
     tiles = _deal_to_tiles(undecided, block_shingles)
     more = materialize(_links_in_tiles(tiles, texts, similarity))
