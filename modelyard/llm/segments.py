@@ -16,9 +16,9 @@ common, its segments are taken apart and each window is dealt by its own hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ HOT_SEGMENTS = 1 << 12
 _MAX_SEGMENT_WINDOWS = 1 << 10
 _COUNTED_BYTES_PER_GROUP = 8 << 20
 _HASHED_BYTES = 128 << 10
+_CUT_BYTES = 8 << 20
 
 _MARK = pa.schema(
     {
@@ -113,7 +114,8 @@ def _deal_marks(marks: pa.RecordBatch, n_groups: int) -> pa.RecordBatch:
     to repeat, and pass through any group.
     """
     totals, firsts = _totals(marks)
-    groups, copies = np.asarray(marks["variant"], np.int64) % n_groups, np.full_like(totals, 2)
+    groups = np.bitwise_xor(marks["doc"], marks["variant"]) % n_groups
+    copies = np.full_like(totals, 2)
     groups[firsts] = np.asarray(marks["minimizer"])[firsts] % n_groups
     copies[firsts] = totals[firsts]
     marks = marks.drop_columns("copies").append_column("copies", pa.array(copies))
@@ -129,34 +131,46 @@ def _keep_repeated(group: pa.Table) -> pa.Table:
     return marks.drop_columns("copies").append_column("copies", [totals]).filter(totals > 1)
 
 
-def _cut_segments(
-    texts: pa.RecordBatch, unit: Unit, window: int, n_shards: int
-) -> Iterator[tuple]:
-    """The rows of ``Segments`` for one batch of marked documents."""
-    earliest: dict[bytes, tuple] = {}
-    copied: set[tuple] = set()
+def _marked_segments(texts: pa.RecordBatch, unit: Unit, window: int) -> Iterator[tuple]:
+    """The marked segments of a batch in corpus order, as rows. A hot one is in shard -1."""
     rows = dict(zip(zip(*(texts[part].to_pylist() for part in KEY)), range(len(texts))))
     for (doc, variant), row in sorted(rows.items()):
         units = unit.split(texts["text"][row].as_py())
         marks = (np.asarray(field).tolist() for field in texts["marks"][row].values.flatten())
         for start, n_windows, shard in sorted(set(zip(*marks))):
             stop = start + n_windows + window - 1
-            place = (shard, doc, variant, start, stop)
-            first = earliest.setdefault(unit.join(units[start:stop]), place)
-            if first is not place:
-                copied.add(first)
-                yield variant % n_shards, doc, variant, start, stop, None, True
-
-    for content, place in earliest.items():
-        shard, doc, variant, start, stop = place
+            yield shard, doc, variant, start, stop, unit.join(units[start:stop]), False
+
+
+def _with_hot_ones_split(
+    segments: Iterable[tuple], unit: Unit, window: int, n_shards: int
+) -> Iterator[tuple]:
+    for segment in segments:
+        shard, doc, variant, start, stop, content, has_copies = segment
         if shard >= 0:
-            yield *place, content, place in copied
+            yield segment
             continue
         units = unit.split(content)
         for i in range(stop - start - window + 1):
             single = unit.join(units[i : i + window])
             shard = xxhash.xxh3_64_intdigest(single) % n_shards
-            yield shard, doc, variant, start + i, start + i + window, single, place in copied
+            yield shard, doc, variant, start + i, start + i + window, single, has_copies
+
+
+def _set_copies_apart(segments: Iterable[tuple], n_shards: int) -> tuple[list[tuple], list[tuple]]:
+    """The first segment with each content, and a row without content for each run of copies."""
+    firsts, runs = {}, []
+    for segment in segments:
+        _, doc, variant, start, stop, content, _ = segment
+        first = firsts.setdefault(content, segment)
+        if first is segment:
+            continue
+        firsts[content] = (*first[:-1], True)
+        if runs and runs[-1][:2] == [doc, variant] and start <= runs[-1][-1]:
+            runs[-1][-1] = stop
+        else:
+            runs.append([doc, variant, start, stop])
+    return list(firsts.values()), [((r[0] ^ r[1]) % n_shards, *r, None, True) for r in runs]
 
 
 @dataclass(frozen=True)
@@ -164,7 +178,7 @@ class Segments:
     """The segments that may hold a repeated window, and an upper bound on their units.
 
     ``rows`` has each one's ``shard``, document key, ``start``, ``stop`` and ``content``. A row
-    without content is a copy of an earlier segment, whose ``has_copies`` is then set.
+    without content is a copy of earlier segments, whose ``has_copies`` is then set.
     """
 
     rows: DataFrame
@@ -202,8 +216,12 @@ def candidate_segments(
     listed = F.collect_list(F.struct("start", "n_windows", shard)).alias("marks")
 
     def cut_segments(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for rows in batched(_cut_segments(batch, unit, window, n_shards), 1 << 14):
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=_SEGMENT)
+        for part in slices(byte_lengths(batch["text"]), _CUT_BYTES):
+            segments = _marked_segments(batch[part], unit, window)
+            distinct, copies = _set_copies_apart(segments, n_shards)
+            split = _with_hot_ones_split(distinct, unit, window, n_shards)
+            for rows in batched(chain(copies, *_set_copies_apart(split, n_shards)), 1 << 14):
+                yield pa.record_batch([list(column) for column in zip(*rows)], schema=_SEGMENT)
 
     rows, found = documents.attach(docs, marks.groupBy(*KEY).agg(listed))
     marked = documents.keyed_texts(rows.where(rows[found].isNotNull()), F.col(f"{found}.marks"))
