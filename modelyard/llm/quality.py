@@ -10,7 +10,7 @@ Fitting is one scan whose tasks each send one row per bucket, and scoring is one
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,7 @@ MAX_BUCKETS = 1 << 20
 
 SYMBOLS = "#*$%&|<>"
 
-_PUNCTUATION = r"!-/:-@\[-`{-~"
-TOKEN = f"[^{documents.SPACE}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
+TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 """Punctuation is a token of its own, so that markup counts alike whatever word it clings to."""
 
 
@@ -86,28 +85,38 @@ def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     return let(_features(text, len(log_ratios)), mean_weight)
 
 
-def _count_repeat_words(words: Column) -> Column:
-    """The words inside three-word windows that occur twice or more. Sorting pairs those up."""
-
-    def window(word: Column, i: Column) -> Column:
-        return F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
+def _twins(entries: Column, kind: Callable[[Column], Column]) -> Column:
+    """The entries whose ``kind`` occurs twice or more. They must sort by it."""
 
-    def count_covered(ordered: Column) -> Column:
+    def keep_twins(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"]
-            return entry["hash"].eqNullSafe(before) | entry["hash"].eqNullSafe(after)
+            return kind(entry).isin(kind(F.get(ordered, i - 1)), kind(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), keep_twins)
+
+
+def _count_repeat_words(words: Column) -> Column:
+    """The words inside three-word windows that occur twice or more.
+
+    Sorting numbers, each a window's hash above its start, rules out most windows. Only the rest
+    are sorted by their words.
+    """
 
-        starts = F.filter(ordered, has_twin)["start"]
-        covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-        return F.size(F.array_distinct(covered))
+    def hashed(word: Column, i: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)), 32) + i
 
-    def count_in(hashes: Column) -> Column:
-        entries = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(entries), count_covered))
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND((1 << 32) - 1).cast("int")
+        window = F.array_join(F.slice(words, start + 1, 3), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.transform(first_words, window), count_in)
+    suspects = _twins(F.transform(first_words, hashed), lambda entry: F.shiftright(entry, 32))
+    starts = _twins(F.transform(suspects, spelled), lambda entry: entry["window"])["start"]
+    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.size(F.array_distinct(covered))
 
 
 def _count_repeat_lines(text: Column) -> Column:
