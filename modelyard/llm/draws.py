@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.documents import let
 
-_SHUFFLE_ROUNDS = 32
+_SHUFFLE_PASSES = 32
 _TAIL_DEVIATIONS = 12
 
 
@@ -64,10 +64,10 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012).
     """
 
-    def swap_or_not(place: Column, round_no: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(seed, round_no), size) - place, size)
-        swaps = F.xxhash64(seed, round_no, F.greatest(place, partner)) < 0
+    def swap_or_not(place: Column, pass_no: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(seed, pass_no), size) - place, size)
+        swaps = F.xxhash64(seed, pass_no, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    rounds = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
-    return F.aggregate(rounds, index.cast("long"), swap_or_not)
+    passes = F.sequence(F.lit(1), F.lit(_SHUFFLE_PASSES))
+    return F.aggregate(passes, index.cast("long"), swap_or_not)

@@ -137,7 +137,7 @@ def _marked_segments(texts: pa.RecordBatch, unit: Unit, window: int) -> Iterator
     for (doc, variant), row in sorted(rows.items()):
         units = unit.split(texts["text"][row].as_py())
         marks = (np.asarray(field).tolist() for field in texts["marks"][row].values.flatten())
-        for start, n_windows, shard in sorted(set(zip(*marks))):
+        for start, n_windows, shard in sorted(zip(*marks)):
             stop = start + n_windows + window - 1
             yield shard, doc, variant, start, stop, unit.join(units[start:stop]), False
 
@@ -213,7 +213,7 @@ def candidate_segments(
     n_units = marks.select(F.sum(size)).first()[0] or 0
     n_shards = _enough_groups(docs, n_units, shard_units)
     shard = F.expr(f"if(hot, -1, pmod(minimizer, {n_shards})) AS shard")
-    listed = F.collect_list(F.struct("start", "n_windows", shard)).alias("marks")
+    listed = F.collect_set(F.struct("start", "n_windows", shard)).alias("marks")
 
     def cut_segments(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(byte_lengths(batch["text"]), _CUT_BYTES):

@@ -78,7 +78,7 @@ def spans_in_documents(
 
 def attach_spans(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, str]:
     """Put beside each row the list of its document's spans. Also returns that column's name."""
-    listed = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    listed = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     rows, name = documents.attach(docs, listed)
     return rows.withColumn(name, rows[name]["spans"]), name
 

@@ -115,8 +115,8 @@ def write_tokens(
 
     A shard closes once it holds ``shard_tokens`` ids, so a very long text fills one of its own.
     A null or empty text is just the end id. Every row is written, repeated or not: equal ids go in
-    the order of their texts, and null ids last. Other columns are ignored. An empty table gives a
-    folder that reads back as empty.
+    the order of their texts' checksums, and null ids last. Other columns are ignored. An empty
+    table gives a folder that reads back as empty.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -146,8 +146,8 @@ def write_tokens(
     n_bytes = docs.select(F.sum(F.octet_length(documents.text()))).first()[0] or 0
     busy_cores = min(spark.sparkContext.defaultParallelism, n_bytes // shard_tokens + 1)
     n_parts = min(max(math.ceil(n_bytes / PART_TEXT_BYTES), busy_cores), MAX_PARTS)
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(n_parts, by_id).sortWithinPartitions(by_id, "text")
+    order = F.asc_nulls_last("doc_id"), F.crc32("text")
+    ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order, "text")
     # Rows are large, so the writer has to check its buffers after each of them.
     layout = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
     ordered.mapInArrow(compress_part, _SHARDS).write.options(**layout).parquet(

@@ -133,7 +133,8 @@ def test_odd_rows_are_stored_in_order(spark, out, name):
     docs = corpora.with_clashes(table(spark, ODD_ROWS))
     write_tokens(docs, out, vocabulary_path(name), end_id=2, shard_tokens=64)
     tokenizer, stream = Tokenizer.from_file(str(vocabulary_file(name))), []
-    in_order = sorted(ODD_ROWS, key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
+    in_order = sorted(ODD_ROWS, key=lambda row: zlib.crc32((row[1] or "").encode()))
+    in_order.sort(key=lambda row: (row[0] is None, row[0] or 0))
     stored = records(read_tokens(spark, out).orderBy("start"))
     for (doc_id, text), row in zip(in_order, stored, strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
