@@ -5,8 +5,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Sequence
 
-import zstandard
-
 from modelyard.operators.video import RAW_HEADER, VideoInfo
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -18,6 +16,8 @@ def _unpacked_chunks(content: bytes) -> Iterator[bytes]:
     if content.startswith(_GZIP_MAGIC):
         unpacker = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
     else:
+        import zstandard
+
         unpacker = zstandard.ZstdDecompressor().decompressobj()
     for start in range(0, len(content), _CHUNK_BYTES):
         yield unpacker.decompress(content[start : start + _CHUNK_BYTES])
@@ -26,7 +26,7 @@ def _unpacked_chunks(content: bytes) -> Iterator[bytes]:
 
 
 class PackedVideoDecoder:
-    """Holds one chunk and one frame of a video at a time."""
+    """Holds one chunk and one frame of a video at a time. Zstandard needs ``zstandard``."""
 
     def probe(self, content: bytes) -> VideoInfo:
         """Unpacks the whole file, which verifies its checksum and needs no stated size."""
