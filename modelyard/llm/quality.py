@@ -29,19 +29,14 @@ TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 """Punctuation is a token of its own, so that markup counts alike whatever word it clings to."""
 
 
-def _features(text: Column, n_buckets: int) -> Column:
-    """The bucket of each token, and of each token with the one before it or the text's start."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
-    def bucket(*gram: Column) -> Column:
-        return F.pmod(F.xxhash64(*gram), F.lit(n_buckets)).cast("int")
 
-    def hash_all(tokens: Column) -> Column:
-        def bigram(token: Column, i: Column) -> Column:
-            return bucket(F.coalesce(F.get(tokens, i - 1), F.lit("")), token)
-
-        return F.concat(F.transform(tokens, lambda t: bucket(t)), F.transform(tokens, bigram))
-
-    return let(F.regexp_extract_all(text, F.lit(TOKEN), 0), hash_all)
+def _buckets(tokens: Column, token: Column, i: Column, n_buckets: int) -> list[Column]:
+    """The bucket of the i-th ``token``, and of that with the one before it or the text's start."""
+    grams = [token], [F.coalesce(F.get(tokens, i - 1), F.lit("")), token]
+    return [F.pmod(F.xxhash64(*gram), F.lit(n_buckets)).cast("int") for gram in grams]
 
 
 def fit_log_ratios(
@@ -56,17 +51,19 @@ def fit_log_ratios(
     if not 1 <= n_buckets <= MAX_BUCKETS or smoothing <= 0:
         raise ValueError(f"need 1 to {MAX_BUCKETS} buckets and a positive smoothing")
     ids = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
-    # For a plain explode, Spark would compute the features a second time to skip empty lists.
+    buckets = _buckets(F.col("tokens"), F.col("token"), F.col("i"), n_buckets)
+    # For a plain explode, Spark would find the tokens a second time to skip empty lists.
     counts = (
         docs.select("doc_id", documents.text().alias("text"))
         .join(broadcast_if_small(ids), "doc_id", "left")
-        .select("is_trusted", _features(F.col("text"), n_buckets).alias("buckets"))
-        .select("is_trusted", F.explode_outer("buckets").alias("bucket"))
+        .select("is_trusted", _tokens(F.col("text")).alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("i", "token"))
+        .where("token IS NOT NULL")
+        .select("is_trusted", F.stack(F.lit(2), *buckets).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target"))
         .collect()
     )
-    counts = [row for row in counts if row.bucket is not None]
     n_raw, n_target = sum(row.raw for row in counts), sum(row.target for row in counts)
     prior, ratios = smoothing * n_buckets, [0.0] * n_buckets
     for bucket, raw, target in counts:
@@ -78,11 +75,15 @@ def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     # One string that folds to a constant array keeps the plan small.
     weights = F.split(F.lit(",".join(map(repr, log_ratios))), ",").cast("array<double>")
 
-    def mean_weight(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, i: so_far + F.get(weights, i))
-        return total / F.greatest(F.size(buckets), F.lit(1))
+    def mean_weight(tokens: Column) -> Column:
+        def weigh(token: Column, i: Column) -> Column:
+            unigram, bigram = _buckets(tokens, token, i, len(log_ratios))
+            return F.get(weights, unigram) + F.get(weights, bigram)
+
+        total = F.aggregate(F.transform(tokens, weigh), F.lit(0.0), lambda a, b: a + b)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
-    return let(_features(text, len(log_ratios)), mean_weight)
+    return let(_tokens(text), mean_weight)
 
 
 def _twins(entries: Column, kind: Callable[[Column], Column]) -> Column:
