@@ -217,14 +217,15 @@ def group_near_copies(
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     by_digest = lookup(rooted.select("digest", "root"), firsts, ["root"])
     found = lookup(sketches.select(*KEY, "n_shingles", "digest"), by_digest, ["digest"])
-    found = found.groupBy(*KEY).agg(F.max("n_shingles").alias("n"), F.min("first").alias("first"))
+    found = found.selectExpr(
+        *KEY, "n_shingles", "first.doc AS first_doc", "first = struct(doc, variant) AS is_first"
+    )
 
-    rows, name = documents.attach(docs, found, once=once)
-    own = F.struct(*documents.key_columns())
-    first = F.coalesce(rows[name]["first"], own)
+    rows, name = documents.attach(docs, found.dropDuplicates(list(KEY)), once=once)
+    first_doc = F.coalesce(rows[name]["first_doc"], F.col("doc_id"))
     results = {
-        "n_shingles": F.coalesce(rows[name]["n"], F.lit(0)),
-        "component_id": F.nullif(first["doc"], F.lit(documents.NULL_ID)),
-        "kept": first == own,
+        "n_shingles": F.coalesce(rows[name]["n_shingles"], F.lit(0)),
+        "component_id": F.nullif(first_doc, F.lit(documents.NULL_ID)),
+        "kept": F.coalesce(rows[name]["is_first"], F.lit(True)),
     }
     return rows.withColumns(results).drop(name)
