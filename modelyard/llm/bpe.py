@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrow import batch_udf, to_lists, to_struct
+from modelyard.functions.arrow import batch_udf, map_batches, to_lists, to_struct
 from modelyard.llm import documents
 from modelyard.llm.piece_cache import (
     TEXT_BYTES_PER_CALL,
@@ -27,7 +27,7 @@ from modelyard.llm.piece_cache import (
     pack_ids,
     unpack_ids,
 )
-from modelyard.llm.text_arrays import byte_lengths, in_slices, to_binaries, to_flat
+from modelyard.llm.text_arrays import byte_lengths, in_slices, slices, to_binaries, to_flat
 from modelyard.sources.files import Files
 
 MAX_RANK_FILE_BYTES = 64 << 20
@@ -142,3 +142,26 @@ def decode(rows: DataFrame, rank_file: str) -> DataFrame:
         return in_slices(vocabulary.value.decode)(packed)
 
     return rows.withColumn("decoded", batch_udf(decode_ids, "binary")("ids"))
+
+
+def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, packed ``ids`` and ``decoded``, as from ``encode`` and ``decode``.
+
+    One Python worker does both and hands on each slice as it is done, which takes far less memory.
+    """
+    vocabulary = _broadcast_vocabulary(docs.sparkSession, rank_file)
+
+    def encode_and_decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(byte_lengths(batch["text"]), TEXT_BYTES_PER_CALL):
+            ids = vocabulary.value.encode(batch["text"][part])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][part],
+                    "n_tokens": byte_lengths(ids) // TOKEN_ID.itemsize,
+                    "ids": ids,
+                    "decoded": vocabulary.value.decode(ids),
+                }
+            )
+
+    schema = "doc_id long, n_tokens long, ids binary, decoded binary"
+    return map_batches(documents.valid_texts(docs), encode_and_decode, schema)

@@ -60,6 +60,11 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*key_columns(), text().alias("text"), *more)
 
 
+def valid_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, with U+FFFD in place of invalid UTF-8."""
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text()).alias("text"))
+
+
 def spare_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that ``df`` does not use."""
     taken = {name.lower() for name in df.columns}

@@ -111,8 +111,7 @@ def token_file_index(
 def bpe_round_trip(spark: SparkSession, data: Inputs, vocabularies: str | None = None) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again."""
     ranks = vocabulary_path(RANK_FILE, vocabularies)
-    encoded = bpe.encode(_texts(spark, data), ranks, packed=True, with_offsets=False)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.round_trip(_texts(spark, data), ranks).select(
         "doc_id", "n_tokens", _sha256("ids", "ids_sha256"), _sha256("decoded", "decoded_sha256")
     )
 

@@ -140,9 +140,7 @@ def write_tokens(
             )
             start += len(ids)
 
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.make_valid_utf8(documents.text()).alias("text")
-    )
+    texts = documents.valid_texts(docs)
     n_bytes = docs.select(F.sum(F.octet_length(documents.text()))).first()[0] or 0
     busy_cores = min(spark.sparkContext.defaultParallelism, n_bytes // shard_tokens + 1)
     n_parts = min(max(math.ceil(n_bytes / PART_TEXT_BYTES), busy_cores), MAX_PARTS)

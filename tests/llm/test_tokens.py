@@ -26,7 +26,7 @@ from modelyard.llm.pretokenize import split_pieces
 from modelyard.llm.token_files import read_token_range, read_tokens, write_tokens
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
-from tests.support import keyed, records, table_rows, tuples
+from tests.support import assert_same_rows, keyed, records, table_rows, tuples
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = st.text("  '''strvelmdaSé1٣.-\n\t\x1c\x85\xa0\u2028中😀\u0301", max_size=14)
@@ -86,7 +86,10 @@ def test_odd_rows_encode_and_decode(spark, encoding):
         offsets = list(accumulate(map(len, encoding.decode_tokens_bytes(ids)), initial=0))[:-1]
         assert (row["ids"], row["n_tokens"], row["offsets"]) == (ids, len(ids), offsets)
         assert row["decoded"] == (row["text"] or "").encode()
+    expected = [(r["doc_id"], r["n_tokens"], packed(r["ids"]), r["decoded"]) for r in rows]
+    assert_same_rows(tuples(bpe.round_trip(docs, ranks)), expected)
     assert bpe.decode(bpe.encode(table(spark, []), ranks), ranks).collect() == []
+    assert bpe.round_trip(table(spark, []), ranks).collect() == []
 
 
 def test_invalid_text_and_ids(spark):
