@@ -20,6 +20,7 @@ from modelyard.llm import documents
 from modelyard.llm.documents import KEY
 from modelyard.llm.draws import multivariate_hypergeometric, permuted
 from modelyard.llm.staging import stage
+from modelyard.operators.skew import deal_out
 from modelyard.workspace import materialize
 
 MAX_SOURCES = 1 << 16
@@ -230,8 +231,7 @@ def _draw_blocks(shares: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
         F.xxhash64(F.lit(seed), "shard", "source_no", "block"), "source_no", "block"
     )
     return (
-        shares.where("n_draws > 0")
-        .repartition("shard")
+        deal_out(shares.where("n_draws > 0"), "shard")
         .join(F.broadcast(sources.select("source_no", "quota")), "source_no")
         .withColumn("draw", F.expr("explode(sequence(first_draw, first_draw + n_draws - 1))"))
         .select("shard", "source_no", block.alias("block"))
