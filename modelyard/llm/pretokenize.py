@@ -13,7 +13,6 @@ follows from its state and those of its two neighbours.
 from __future__ import annotations
 
 import sys
-import unicodedata
 from enum import IntEnum
 from functools import cache
 from itertools import product
@@ -21,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from modelyard.llm.text_arrays import to_binaries, to_flat
 
@@ -35,10 +35,14 @@ State = IntEnum(
     start=0,
 )
 
-_BY_CATEGORY = {"L": Kind.LETTER, "N": Kind.NUMBER, "Z": Kind.SPACE}
+_BY_PROPERTY = {
+    pc.utf8_is_alpha: Kind.LETTER,
+    pc.utf8_is_numeric: Kind.NUMBER,
+    pc.utf8_is_space: Kind.SPACE,
+}
 _BY_CHARACTER = {
     " ": Kind.BLANK,
-    "\t\n\v\f\r\x85": Kind.SPACE,
+    "\x1c\x1d\x1e\x1f": Kind.OTHER,
     "'": Kind.APOSTROPHE,
     "stmd": Kind.STMD,
     "rv": Kind.RV,
@@ -88,13 +92,25 @@ class _Tables(NamedTuple):
     starts_piece: np.ndarray
 
 
-@cache
-def _tables() -> _Tables:
-    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-    kinds = np.frombuffer(bytearray(_BY_CATEGORY.get(c[0], 0) for c in categories), np.uint8)
+def _starts_character(utf8: np.ndarray) -> np.ndarray:
+    return (utf8 & 0xC0) != 0x80
+
+
+def _kinds() -> np.ndarray:
+    """The kind of every code point, from Arrow: Python's Unicode tables lag the tokenizers'."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    utf8 = np.frombuffer(str(points, "utf-32-le", "replace").encode(), np.uint8)
+    offsets = np.flatnonzero(np.append(_starts_character(utf8), True))
+    alphabet, kinds = to_binaries(utf8, offsets).cast(pa.string()), np.zeros(len(points), np.uint8)
+    for has_property, kind in _BY_PROPERTY.items():
+        kinds[np.asarray(has_property(alphabet))] = kind
     for characters, kind in _BY_CHARACTER.items():
         kinds[[ord(character) for character in characters]] = kind
+    return kinds
+
 
+@cache
+def _tables() -> _Tables:
     steps = [tuple(_step(state, kind) for state in State) for kind in Kind]
     functions = list(dict.fromkeys([(state,) * len(State) for state in State] + steps))
     for function in functions:
@@ -103,7 +119,7 @@ def _tables() -> _Tables:
     number = {function: i for i, function in enumerate(functions)}
     composed = [[number[tuple(g[state] for state in f)] for g in functions] for f in functions]
     return _Tables(
-        np.array([number[step] for step in steps], np.uint8)[kinds],
+        np.array([number[step] for step in steps], np.uint8)[_kinds()],
         np.array(composed, np.uint8),
         np.array([_starts_piece(*states) for states in product(State, repeat=3)]),
     )
@@ -123,7 +139,7 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     tables = _tables()
     content, text_offsets = to_flat(texts)
     points = np.frombuffer(str(content, "utf-8").encode("utf-32-le"), "<u4")
-    is_lead = (content & 0xC0) != 0x80
+    is_lead = _starts_character(content)
     edges = np.unique(text_offsets - np.searchsorted(np.flatnonzero(~is_lead), text_offsets))
     firsts, lasts = edges[:-1], edges[1:] - 1
 

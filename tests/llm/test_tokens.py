@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import sys
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -17,7 +18,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from modelyard.llm import bpe, piece_cache, queries
 from modelyard.llm.grammar import MIN_PAIR_COUNT, Grammar, compress
@@ -62,6 +63,17 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
         assert pieces[start:stop].cast(pa.string()).to_pylist() == regex.findall(PATTERN, text)
 
 
+def test_every_code_point_has_the_class_that_the_libraries_give_it(vocabulary, encoding):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    expected = pre_tokenizers.Split(Regex(PATTERN), "isolated").pre_tokenize_str(text)
+    pieces, _ = split_pieces(pa.array([text]))
+    assert pieces.cast(pa.string()).to_pylist() == [piece for piece, _ in expected]
+
+    # A letter and a digit that are new in Unicode 16, each before a contraction.
+    recent = "\u1c89's \U00010d40'll"
+    assert vocabulary.encode(pa.array([recent]))[0].as_py() == packed(encoding.encode(recent))
+
+
 @settings(deadline=None)
 @given(st.lists(TRICKY | st.text("ae ", max_size=200), max_size=4))
 def test_ids_equal_the_library(vocabulary, encoding, texts):
