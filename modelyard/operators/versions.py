@@ -126,10 +126,11 @@ def history_updates(manifests: DataFrame, history: DataFrame | None = None) -> D
     )
 
 
-def manifest_at(history: DataFrame, dataset: str, version_no: int) -> DataFrame:
-    """One version's ``path, object_hash`` rows, restored from the history."""
-    covers = f"from_version <= {version_no} AND (until_version <= {version_no}) IS NOT TRUE"
-    return history.where(F.col("dataset") == dataset).where(covers).select("path", "object_hash")
+def manifest_at(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``path, object_hash`` rows of a few ``versions`` per dataset, from the history."""
+    covers = "from_version <= version_no AND (until_version <= version_no) IS NOT TRUE"
+    rows = lookup(history, versions.select(*VERSION).distinct(), ["dataset"])
+    return rows.where(covers).select(*VERSION, "path", "object_hash")
 
 
 def reconcile_objects(manifests: DataFrame, listings: DataFrame) -> DataFrame:

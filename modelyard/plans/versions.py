@@ -20,6 +20,7 @@ from modelyard.operators.versions import (
     file_manifest,
     history_updates,
     intact_copies,
+    manifest_at,
     mark_current,
     reconcile_objects,
     verify_objects,
@@ -29,7 +30,7 @@ from modelyard.sources.folders import read_folder
 from modelyard.sources.object_store import WorkingStore, Workspace
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.stored import GroupedTable
-from modelyard.sources.tables import Inputs, read_table
+from modelyard.sources.tables import Inputs, read_parquet, read_table
 from modelyard.workspace import materialize
 
 _FILE = ("dataset", "version_no", "path")
@@ -295,6 +296,25 @@ def commit_manifest_history(
     return history.upsert(history_updates(manifests, history.read())).read()
 
 
+def restore_dataset_manifests(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    versions: Mapping[str, int] | None = None,
+    history: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Restore the manifests of chosen versions, by default the oldest, from the compact history.
+
+    ``history`` is the table that ``commit_manifest_history`` wrote, and no file content is then
+    read. Without it, a history is first committed under ``out``.
+    """
+    chosen = chosen_files(spark, data, versions, default=0)
+    if history is None:
+        return manifest_at(commit_manifest_history(spark, data, out=out), chosen)
+    return manifest_at(read_parquet(spark, history, _HISTORY), chosen)
+
+
 def reconcile_store_objects(spark: SparkSession, data: Inputs) -> DataFrame:
     """List for each store the objects that it lacks, and those that no version needs."""
     return reconcile_objects(_manifests(spark, data), read_table(spark, data, "store_objects"))

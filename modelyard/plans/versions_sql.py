@@ -95,6 +95,11 @@ SELECT dataset, path, from_version, version_no AS until_version, object_hash
 FROM stretches LEFT JOIN versions USING (dataset, place)
 """
 
+RESTORE_DATASET_MANIFESTS = f"""
+WITH {_TABLES}
+SELECT dataset, version_no, path, object_hash FROM files WHERE place = 1
+"""
+
 RECONCILE_STORE_OBJECTS = f"""
 WITH {_TABLES},
 wanted AS (
