@@ -24,14 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrow import (
-    batch_udf,
-    from_matrix,
-    map_batches,
-    positions_within,
-    to_matrix,
-)
+from modelyard.functions.arrow import batch_udf, from_matrix, map_batches, to_matrix
 from modelyard.llm.forest import Forest
+from modelyard.llm.reranking import Meeting, Points, nearest
 from modelyard.llm.staging import stage
 from modelyard.operators.ordering import top_k
 
@@ -56,26 +51,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of the ``size`` rows that come first in a seeded order."""
-    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding").limit(size).toArrow()
-    return np.asarray(drawn["vec_id"]), to_matrix(drawn["embedding"], np.float64)
+def _sample(rows: DataFrame, size: int, seed: int) -> Points:
+    """The ``size`` rows that come first in a seeded order."""
+    ordered = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding")
+    return Points(ordered.limit(size).toArrow())
 
 
-def _nearest(
-    query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and exact distances of the ``k`` nearest other ids, with ties to the smaller id."""
-    differences = vectors - query
-    distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-    best = {}
-    for row in np.lexsort([ids, distances]):
-        if ids[row] != query_id:
-            best.setdefault(ids[row], row)
-            if len(best) == k:
-                break
-    rows = np.fromiter(best.values(), np.intp)
-    return rows, distances[rows]
+def _by_id(queries: Points, stored: Points, pairs: np.ndarray) -> dict[str, np.ndarray]:
+    query_ids, ids = queries.ids[pairs["query"]], stored.ids[pairs["row"]]
+    return {"query_id": query_ids, "vec_id": ids, "score": pairs["score"]}
 
 
 @dataclass(frozen=True)
@@ -114,7 +98,7 @@ class ForestIndex:
         # Thinning out first keeps what the tasks send within a small multiple of the sample.
         size = max(sample_values // width, 1)
         thinned = usable.where(F.xxhash64("vec_id") % max(n_rows // (2 * size), 1) == 0)
-        sample = _sample(thinned.dropDuplicates(), size, seed)[1].reshape(-1, width)
+        sample = _sample(thinned.dropDuplicates(), size, seed).vectors.reshape(-1, width)
         n_leaves = max(min(2 * n_rows // leaf_rows, len(sample) // 4), 1)
         depth = n_leaves.bit_length() - 1
         fitted = Forest.fit(sample, n_trees, depth, seed)
@@ -144,17 +128,14 @@ class ForestIndex:
 
         Measured on ``n_queries`` of the queries, by brute force against all rows.
         """
-        forest, (query_ids, vectors) = self.forest, _sample(self._queries(queries), n_queries, 0)
-        asked = dict(zip(query_ids.tolist(), vectors, strict=True))
+        forest, drawn = self.forest, _sample(self._queries(queries), n_queries, 0)
+        asked = dict(zip(drawn.ids.tolist(), drawn.vectors, strict=True))
 
         def brute_force(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            ids, matrix = np.asarray(batch["vec_id"]), to_matrix(batch["embedding"], np.float64)
-            for query_id, query in asked.items():
-                rows, scores = _nearest(query_id, query, ids, matrix, k)
-                yield pa.record_batch(
-                    [np.full(len(rows), query_id), ids[rows], scores, batch["leaves"].take(rows)],
-                    ["query_id", "vec_id", "score", "leaves"],
-                )
+            stored = Points(batch)
+            pairs = nearest(drawn, stored, [(np.arange(len(asked)), slice(0, len(batch)))], k)
+            leaves = batch["leaves"].take(pairs["row"])
+            yield pa.record_batch({**_by_id(drawn, stored, pairs), "leaves": leaves})
 
         def count_visits(truth: pa.Table) -> pa.Table:
             unfound, visits = [set(leaves) for leaves in truth["leaves"].to_pylist()], []
@@ -246,23 +227,19 @@ class ForestIndex:
         return asking.groupBy(*tile), stored.groupBy(*tile)
 
 
+def _meetings(visited: pa.ListArray, leaf_of_row: np.ndarray) -> Iterator[Meeting]:
+    """For each leaf, the queries that visit it and its range of the rows, which sort by leaf."""
+    order = np.argsort(visited.flatten())
+    leaves = np.asarray(visited.flatten())[order]
+    visitors = np.asarray(visited.value_parent_indices())[order]
+    for leaf in np.intersect1d(leaves, leaf_of_row):
+        visits, rows = (slice(*of.searchsorted([leaf, leaf + 1])) for of in (leaves, leaf_of_row))
+        yield visitors[visits], rows
+
+
 def _rerank(asking: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest among the rows in the leaves that it visits."""
     stored = stored.sort_by("leaf")
-    ids, leaf_of = np.asarray(stored["vec_id"]), np.asarray(stored["leaf"])
-    vectors = to_matrix(stored["embedding"])
-    queries = zip(
-        asking["query_id"].to_pylist(),
-        to_matrix(asking["embedding"], np.float64),
-        asking["leaves"].to_numpy(),
-        strict=True,
-    )
-    found = [(ids[:0], ids[:0], np.empty(0))]
-    for query_id, query, leaves in queries:
-        starts = np.searchsorted(leaf_of, leaves)
-        sizes = np.searchsorted(leaf_of, leaves, "right") - starts
-        candidates = np.repeat(starts, sizes) + positions_within(sizes)
-        if len(candidates):
-            rows, scores = _nearest(query_id, query, ids[candidates], vectors[candidates], k)
-            found.append((np.full(len(rows), query_id), ids[candidates[rows]], scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    queries, rows = Points(asking, "query_id"), Points(stored)
+    meetings = _meetings(asking["leaves"].combine_chunks(), np.asarray(stored["leaf"]))
+    return pa.table(_by_id(queries, rows, nearest(queries, rows, meetings, k)))

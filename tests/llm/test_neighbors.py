@@ -3,11 +3,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from modelyard.llm import queries
 from modelyard.llm.forest import Forest
 from modelyard.llm.neighbors import ForestIndex
+from modelyard.llm.reranking import Points, nearest
 from modelyard.sources.tables import small_table
 from tests.llm import corpora
 from tests.support import assert_same_rows, table_rows, tuples
@@ -74,6 +78,26 @@ def test_the_queue_starts_at_the_own_leaves_and_reaches_all():
     assert set(np.bincount(forest.leaves(sample).ravel())) == {16}
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.integers(0, 12), st.integers(0, 3), st.integers(0, 3)), min_size=1),
+    st.sampled_from([0.0, 1e9]),
+    st.integers(1, 4),
+    st.integers(1, 20),
+)
+def test_reranking_is_exact_with_ties_repeated_ids_and_cancellation(rows, origin, k, leaf_rows):
+    ids, vectors = [i for i, _, _ in rows], [[origin + x, origin + y] for _, x, y in rows]
+    points, everyone = Points(pa.table({"vec_id": ids, "embedding": vectors})), np.arange(len(ids))
+    leaves = [slice(i, min(i + leaf_rows, len(ids))) for i in range(0, len(ids), leaf_rows)]
+    pairs = nearest(points, points, [(everyone, leaf) for leaf in leaves], k).tolist()
+    for query, vector in enumerate(vectors):
+        others = [(math.dist(vector, v), i) for i, v in zip(ids, vectors) if i != ids[query]]
+        closest = {i: distance for distance, i in sorted(others, reverse=True)}
+        expected = sorted(closest, key=lambda i: (closest[i], i))[:k]
+        found = [(ids[row], score) for asking, row, score in pairs if asking == query]
+        assert found == [(i, pytest.approx(closest[i], 1e-12)) for i in expected]
+
+
 def test_job_recall(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in table_rows(sample_dir, "embeddings")}
     found = queries.nearest_embeddings(spark, sample_dir)
