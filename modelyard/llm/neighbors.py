@@ -29,6 +29,7 @@ from modelyard.llm.forest import Forest
 from modelyard.llm.reranking import Meeting, Points, nearest
 from modelyard.llm.staging import stage
 from modelyard.operators.ordering import top_k
+from modelyard.operators.skew import deal_out
 
 log = logging.getLogger("modelyard")
 
@@ -201,7 +202,7 @@ class ForestIndex:
             return pa.array(map(route, to_matrix(column, np.float64)), pa.list_(probe))
 
         router = batch_udf(route_queries, "array<struct<shelf: int, leaves: array<int>>>")
-        routed = stage(queries.withColumn("probes", router("embedding")), "probes")
+        routed = stage(deal_out(queries).withColumn("probes", router("embedding")), "probes")
         return routed.selectExpr("vec_id AS query_id", "embedding", "inline(probes)")
 
     def _in_blocks(self, probes: DataFrame, members: DataFrame) -> tuple:
