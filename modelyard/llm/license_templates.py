@@ -75,7 +75,7 @@ _CREATIVE_COMMONS = {
 }
 
 
-def _standard_templates() -> Iterator[Template]:
+def _notices() -> Iterator[Template]:
     for identity, wordings in _WORDINGS.items():
         yield from (Template(*identity, wording) for wording in wordings)
     for identifier, (name, version) in _GNU_LICENSES.items():
@@ -87,4 +87,10 @@ def _standard_templates() -> Iterator[Template]:
                 yield Template(f"CC-{code}-{version}", "CC", terms, f"{title} {version}")
 
 
-STANDARD_TEMPLATES = tuple(_standard_templates())
+def _tags() -> Iterator[Template]:
+    """The line by which a source file names its licence in place of a notice."""
+    for identity in dict.fromkeys((t.license, t.family, t.terms) for t in _notices()):
+        yield Template(*identity, f"SPDX-License-Identifier: {identity[0]}")
+
+
+STANDARD_TEMPLATES = (*_notices(), *_tags())

@@ -55,6 +55,14 @@ def test_empty_table_and_bad_templates(spark):
         scan_licenses(table(spark, []), [Template("X", "X", "permissive", "one")])
 
 
+def test_an_identifier_tag_names_exactly_its_licence(spark):
+    expected = {template.license: [template.license] for template in STANDARD_TEMPLATES}
+    expected |= {"GPL-3.0-or-later": ["GPL-3.0"], "LGPL-2.1-only": ["LGPL-2.1"], "EPL-2.0": []}
+    texts = [f"// SPDX-License-Identifier: {tag}\n{prose(0, 30)}" for tag in expected]
+    result = keyed(scan_licenses(table(spark, dict(enumerate(texts)))), "doc_id")
+    assert {tag: result[i]["licenses"] for i, tag in enumerate(expected)} == expected
+
+
 @pytest.mark.parametrize("piece", [1, 2, 3])
 def test_bands_bound_the_chance_of_a_miss(piece):
     banding = Banding()
