@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Filtering: ``quality``, ``licenses``, ``url_filter``. Deduplication: ``near_dedup``,
-``substring_dedup``, ``suffix_dedup``. Assembly: ``mixing``, ``bpe``, ``token_files``. Search:
-``neighbors``. ``queries`` applies each of them to its whole table, and ``documents`` states the
-rules for odd rows that all of them share.
+``substring_dedup``, ``suffix_dedup``. Assembly: ``mixing``, ``fill_in_middle``. Tokens: ``bpe``,
+``token_files``, ``alignment``. Search: ``neighbors``, ``inner_products``. ``queries`` applies each
+of them to its whole table, and ``documents`` states the rules for odd rows that they share.
 """

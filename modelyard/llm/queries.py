@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import bpe, documents, quality, token_files, url_filter
+from modelyard.llm import bpe, documents, fill_in_middle, quality, token_files, url_filter
+from modelyard.llm.alignment import align
+from modelyard.llm.inner_products import NormIndex
 from modelyard.llm.licenses import scan_licenses
 from modelyard.llm.minmax import Similarity
 from modelyard.llm.mixing import Mixture, mix
@@ -25,6 +27,7 @@ from modelyard.workspace import work_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 # Host, path and verdict.
 URL_RULES = [
@@ -137,3 +140,31 @@ def repeated_passages(spark: SparkSession, data: Inputs, min_words: int = 35) ->
         "n_removed",
         _sha256(F.array_join("words", " "), "kept_sha256"),
     )
+
+
+def highest_inner_products(spark: SparkSession, data: Inputs, k: int = 5) -> DataFrame:
+    """Find exactly the best matches of each embedding whose id is divisible by 50."""
+    vectors = read_table(spark, data, "embeddings")
+    return NormIndex.build(vectors, scale=256).search(vectors.where("vec_id % 50 = 0"), k)
+
+
+def infilling_examples(spark: SparkSession, data: Inputs, seed: int = 7) -> DataFrame:
+    """Move some lines from the middle of each document to its end, and put them back again."""
+    how = fill_in_middle.Infilling(seed)
+    examples = fill_in_middle.rearrange(_texts(spark, data), how)
+    return fill_in_middle.restore(examples, how).select(
+        *("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"),
+        _sha256("output", "output_sha256"),
+        _sha256("restored", "restored_sha256"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data: Inputs, vocabularies: str | None = None
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and show how usual its links are."""
+    files = (vocabulary_path(name, vocabularies) for name in (TOKENIZER_FILE, PIECE_FILE))
+    aligned = align(read_table(spark, data, "documents"), *files)
+    groups = aligned.groups().where("groups != ''")
+    digests = groups.select("text_key", _sha256("groups", "groups_sha256"))
+    return aligned.per_document(aligned.measures().join(digests, "text_key", "left"))

@@ -55,3 +55,42 @@ SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed,
        sha256(coalesce(text, '')) AS kept_sha256
 FROM worded LEFT JOIN kept USING (doc_id)
 """
+
+HIGHEST_INNER_PRODUCTS = """
+WITH points AS (
+  SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v FROM embeddings
+  WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])),
+scored AS (
+  SELECT q.vec_id AS query_id, p.vec_id,
+         coalesce(list_sum([z[1] * z[2] FOR z IN list_zip(q.v, p.v)]), 0)::BIGINT AS score
+  FROM points q JOIN points p ON q.vec_id % 50 = 0 AND q.vec_id != p.vec_id)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+  SELECT doc_id, coalesce(text, '') AS body,
+         regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+         [('0x' || sha256('7:' || doc_id)[i:i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+  FROM documents),
+cut AS (
+  SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+         greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+         coalesce(array_to_string(lines[1:low], ''), '') AS head,
+         coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+         coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail,
+         CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+              WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+  FROM drawn)
+SELECT doc_id, n, form,
+       CASE WHEN form != 'plain' THEN length(head) END AS prefix_chars,
+       CASE WHEN form != 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""

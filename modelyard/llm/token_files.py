@@ -8,25 +8,21 @@ each part starts. It is written last, so a folder that has it is complete.
 
 from __future__ import annotations
 
-import codecs
-import json
 import math
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from modelyard.functions.arrow import map_batches
 from modelyard.llm import documents
+from modelyard.llm.encoders import Encoder, load_encoder
 from modelyard.llm.grammar import Grammar, compress
-from modelyard.llm.piece_cache import TEXT_BYTES_PER_CALL, TOKEN_ID, PieceCache, unpack_ids
-from modelyard.llm.text_arrays import byte_lengths, offsets_of, slices, to_binaries, to_flat
-from modelyard.sources.files import Files
+from modelyard.llm.piece_cache import TEXT_BYTES_PER_CALL, TOKEN_ID, unpack_ids
+from modelyard.llm.text_arrays import byte_lengths, offsets_of, slices, to_binaries
 from modelyard.workspace import ship_package
 
 SHARD_TOKENS = 1 << 18
@@ -34,60 +30,13 @@ PART_TEXT_BYTES = 64 << 20
 MAX_PARTS = 1 << 20
 """Bounds the table of parts, which readers broadcast. Beyond it, parts grow instead."""
 
-MAX_TOKENIZER_BYTES = 64 << 20
-
 _SHARDS = """part long, start_in_part long, n_tokens long,
     doc_ids array<long>, doc_tokens array<long>, grammar binary"""
 _PARTS = "part long, part_start long"
 
-# Byte-level models spell a visible byte as itself, and the others in turn from U+0100 on.
-_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_SPELLING = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
-
-
-class _Encoder:
-    """Packed ids from a ``tokenizers`` model, which sees each distinct piece once if it can."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
-        self._added = [token["content"].encode() for token in settings.get("added_tokens", [])]
-        self._is_piecewise = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-        )
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _cache(self) -> PieceCache:
-        tokenize = self._tokenizer.model.tokenize
-
-        def encode_piece(piece: bytes) -> list[int]:
-            spelled, _ = codecs.charmap_decode(piece, "strict", _SPELLING)
-            return [token.id for token in tokenize(spelled)]
-
-        return PieceCache(encode_piece)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        content = to_flat(texts)[0].tobytes()
-        # The string of an added token spans several pieces, so the library must see it in place.
-        if self._is_piecewise and not any(token in content for token in self._added):
-            return self._cache.encode(texts)
-        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-        return pa.array([np.array(e.ids, TOKEN_ID).tobytes() for e in encodings], pa.binary())
-
 
 def _tokenized(
-    batches: Iterable[pa.RecordBatch], encoder: _Encoder, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
 ) -> Iterator[tuple[int | None, bytes]]:
     end = np.array([end_id], TOKEN_ID).tobytes()
     for batch in batches:
@@ -120,8 +69,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    definition = Files(spark).read(tokenizer_file, MAX_TOKENIZER_BYTES).decode()
-    encoder = spark.sparkContext.broadcast(_Encoder(definition))
+    encoder = spark.sparkContext.broadcast(load_encoder(spark, tokenizer_file, match_special=True))
 
     def compress_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
