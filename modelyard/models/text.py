@@ -9,7 +9,7 @@ import numpy as np
 
 from modelyard.models.layers import Linear
 from modelyard.models.onnx import OnnxModel
-from modelyard.models.tokenizers import Tokenizer
+from modelyard.models.tokenizers import FileTokenizer, Tokenizer
 
 STATE = "STATE"
 EMBEDDINGS = "EMBEDDINGS"
@@ -32,6 +32,12 @@ class TextEncoder:
         """The same encoder, computed from its layers in double precision."""
         return replace(self, exported=None)
 
+    def with_tokenizer(self, own: FileTokenizer | None) -> TextEncoder:
+        """The same layers behind a model's ``own`` tokenizer, if there is one."""
+        if own and "tokens" in self.layers and own.n_ids() > self.layers["tokens"].n_out:
+            raise ValueError(f"the tokenizer has {own.n_ids()} ids, more than the encoder knows")
+        return replace(self, tokenizer=own or self.tokenizer)
+
     def require_signature(self) -> None:
         """Fail unless the exported file's tensors fit the layers and take any batch."""
         tokens = ("int64", (None, None))
@@ -56,11 +62,11 @@ class TextEncoder:
 
 
 def mean_token_vectors(table: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each text's mean row of ``table``. ``ids`` holds the texts' tokens end to end."""
-    if not len(counts):
-        return np.zeros((0, table.shape[1]))
-    starts = np.cumsum(counts) - counts
+    """Each text's mean row of ``table``, or zeros. ``ids`` holds the texts' tokens end to end."""
+    means, has_tokens = np.zeros((len(counts), table.shape[1])), counts > 0
+    starts = (np.cumsum(counts) - counts)[has_tokens]
     # One feature at a time, so that memory grows with the tokens and not also with the width.
     features = np.ascontiguousarray(table.T, dtype=np.float64)
     sums = [np.add.reduceat(feature[ids], starts) for feature in features]
-    return np.column_stack(sums) / counts[:, None]
+    means[has_tokens] = np.column_stack(sums) / counts[has_tokens, None]
+    return means

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import lru_cache
@@ -9,6 +10,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from modelyard.functions.arrow import list_lengths, to_lists
 
@@ -16,10 +18,16 @@ _PIECES = pa.list_(pa.int32())
 _MAX_WORD_LENGTH = 100
 _REMEMBERED_WORDS = 200_000
 
+# Unicode's punctuation, and the four ranges of ASCII's.
+_PUNCTUATION = r"[\p{P}!-/:-@\[-`{-~]"
+
 
 class Tokenizer(ABC):
     """Cuts texts into piece ids, and frames them as fixed-length model inputs."""
 
+    label = ""
+    """Tells the work that was done with this tokenizer from work done with the registry's."""
+
     def __init__(self, start_id: int | None, end_id: int | None, pad_id: int):
         self.start_id = start_id
         self.end_id = end_id
@@ -76,13 +84,66 @@ class WordPieceTokenizer(Tokenizer):
         counts = np.bincount(text_of_word, list_lengths(per_word), minlength=len(texts))
         return to_lists(counts.astype(np.int64), per_word.flatten())
 
+    def with_punctuation(self) -> FileTokenizer:
+        """A file over this vocabulary that splits at all white space and around punctuation."""
+        import tokenizers
+        from tokenizers.pre_tokenizers import Split, WhitespaceSplit
+        from tokenizers.processors import TemplateProcessing
+
+        saved = tokenizers.Tokenizer(_word_piece_model(self.vocab))
+        marks = Split(tokenizers.Regex(_PUNCTUATION), "isolated")
+        saved.pre_tokenizer = tokenizers.pre_tokenizers.Sequence([WhitespaceSplit(), marks])
+        special = [("[CLS]", self.start_id), ("[SEP]", self.end_id)]
+        saved.post_processor = TemplateProcessing("[CLS] $A [SEP]", special_tokens=special)
+        saved.enable_padding(pad_id=self.pad_id)
+        return FileTokenizer.parse(saved.to_str().encode())
 
-class JsonTokenizer(Tokenizer):
-    """Any tokenizer saved in the JSON format of the ``tokenizers`` package."""
 
-    def __init__(self, content: str, start_id: int | None, end_id: int | None, pad_id: int = 0):
+class FileTokenizer(Tokenizer):
+    """A tokenizer whose rules all come from one file, which can travel with a model."""
+
+    suffix: str
+
+    def __init__(
+        self, content: str | bytes, start_id: int | None, end_id: int | None, pad_id: int = 0
+    ):
         super().__init__(start_id, end_id, pad_id)
-        self.content = content
+        self.content = content.encode() if isinstance(content, str) else content
+        self.label = xxhash.xxh3_64_hexdigest(self.content)
+
+    @classmethod
+    def parse(cls, content: bytes) -> FileTokenizer:
+        """The tokenizer of a file in either format, with the special tokens that it names."""
+        kind = JsonTokenizer if content.lstrip().startswith(b"{") else SentencePieceTokenizer
+        return kind(content, *kind.special_ids(content))
+
+    @staticmethod
+    @abstractmethod
+    def special_ids(content: bytes) -> tuple[int | None, int | None, int]:
+        """The ids that start, end and pad an input."""
+
+    @abstractmethod
+    def n_ids(self) -> int:
+        """One more than the highest id."""
+
+
+class JsonTokenizer(FileTokenizer):
+    """Any tokenizer saved in the JSON format of the ``tokenizers`` package."""
+
+    suffix = ".json"
+
+    @staticmethod
+    def special_ids(content: bytes) -> tuple[int | None, int | None, int]:
+        framed = _json_tokenizer(content).encode("a")
+        own = [i for i, sequence in enumerate(framed.sequence_ids) if sequence is not None]
+        before, after = framed.ids[: own[0]], framed.ids[own[-1] + 1 :]
+        if max(len(before), len(after)) > 1:
+            raise ValueError("a tokenizer may add one special token at each end, and no more")
+        padding = json.loads(content).get("padding") or {}
+        return next(iter(before), None), next(iter(after), None), padding.get("pad_id", 0)
+
+    def n_ids(self) -> int:
+        return max(_json_tokenizer(self.content).get_vocab().values()) + 1
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
         encode = _json_tokenizer(self.content).encode
@@ -90,24 +151,35 @@ class JsonTokenizer(Tokenizer):
         return pa.array(ids, _PIECES)
 
 
-class SentencePieceTokenizer(Tokenizer):
+class SentencePieceTokenizer(FileTokenizer):
     """A model file of the optional ``sentencepiece`` package."""
 
-    def __init__(self, content: bytes, start_id: int | None, end_id: int | None, pad_id: int = 0):
-        super().__init__(start_id, end_id, pad_id)
-        self.content = content
+    suffix = ".model"
+
+    @staticmethod
+    def special_ids(content: bytes) -> tuple[int | None, int | None, int]:
+        model = _sentencepiece(content)
+        start, end = (i if i >= 0 else None for i in (model.bos_id(), model.eos_id()))
+        return start, end, max(model.pad_id(), 0)
+
+    def n_ids(self) -> int:
+        return _sentencepiece(self.content).get_piece_size()
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
         encode = _sentencepiece(self.content).encode
         return pa.array([encode(text) for text in texts.to_pylist()], _PIECES)
 
 
-@lru_cache(maxsize=2)
-def _word_cutter(vocab: tuple[str, ...]):
+def _word_piece_model(vocab: Sequence[str]):
     from tokenizers.models import WordPiece
 
     ids = {piece: position for position, piece in enumerate(vocab)}
-    model = WordPiece(ids, unk_token="[UNK]", max_input_chars_per_word=_MAX_WORD_LENGTH)
+    return WordPiece(ids, unk_token="[UNK]", max_input_chars_per_word=_MAX_WORD_LENGTH)
+
+
+@lru_cache(maxsize=2)
+def _word_cutter(vocab: tuple[str, ...]):
+    model = _word_piece_model(vocab)
 
     @lru_cache(maxsize=_REMEMBERED_WORDS)
     def cut(word: str) -> list[int]:
@@ -117,10 +189,10 @@ def _word_cutter(vocab: tuple[str, ...]):
 
 
 @lru_cache(maxsize=2)
-def _json_tokenizer(content: str):
+def _json_tokenizer(content: bytes):
     import tokenizers
 
-    tokenizer = tokenizers.Tokenizer.from_str(content)
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer

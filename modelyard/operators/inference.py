@@ -23,6 +23,7 @@ from modelyard.functions.arrow import (
     list_lengths,
     over_lists,
     skipping_nulls,
+    to_lists,
     to_matrix,
     to_struct,
     unit_rows,
@@ -80,14 +81,21 @@ def embed_texts(
     return _apply(df, column, _in_chunks(embed, max_length), fields)
 
 
-def text_states(df: DataFrame, column: str, encoder: TextEncoder, max_length: int) -> DataFrame:
-    """Add each text's pooled encoder ``state``, the features that scoring heads take."""
+def text_states(
+    df: DataFrame, column: str, encoder: TextEncoder, max_length: int, with_ids: bool = False
+) -> DataFrame:
+    """Add each text's pooled encoder ``state``, the features that scoring heads take.
+
+    ``with_ids`` also adds the ``input_ids`` that went into it, without padding.
+    """
 
     def encode(texts: pa.Array) -> pa.Array:
-        state = encoder.run(*encoder.tokenizer.encode(texts, max_length), STATE)
-        return to_struct(state=state.astype(np.float64))
+        ids, mask = encoder.tokenizer.encode(texts, max_length)
+        tokens = {"input_ids": to_lists(mask.sum(1), pa.array(ids[mask == 1]))} if with_ids else {}
+        return to_struct(**tokens, state=encoder.run(ids, mask, STATE).astype(np.float64))
 
-    return _apply(df, column, _in_chunks(encode, max_length), {"state": "array<double>"})
+    fields = ({"input_ids": "array<bigint>"} if with_ids else {}) | {"state": "array<double>"}
+    return _apply(df, column, _in_chunks(encode, max_length), fields)
 
 
 def classify_frames(frames: DataFrame, classifier: ImageClassifier) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Making embedding tables, and studying the vectors in them."""
+"""Making embedding tables, and studying the vectors in them.
+
+``tokenizer`` names a tokenizer file, or a stored model that has one, to use for all texts.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import vector_problem
+from modelyard.models.text import TextEncoder
 from modelyard.operators.inference import embed_texts
 from modelyard.operators.skew import broadcast_if_few, deal_out, lookup, spread
 from modelyard.operators.tensors import half_precision_errors
@@ -28,12 +32,12 @@ from modelyard.plans.inputs import (
 from modelyard.sources.corpus import read_split_json, synthetic_corpus, write_embeddings
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
+from modelyard.sources.stored import GroupedTable
 from modelyard.sources.tables import Inputs, fingerprint, read_table, table_path
 from modelyard.workspace import materialize
 
 
-def _embed_utterances(spark: SparkSession, data: Inputs, utterances: DataFrame) -> DataFrame:
-    encoder = load_text_encoder(spark, data)
+def _embed_utterances(utterances: DataFrame, encoder: TextEncoder) -> DataFrame:
     return embed_texts(
         utterances,
         "intent",
@@ -46,7 +50,12 @@ def _embed_utterances(spark: SparkSession, data: Inputs, utterances: DataFrame)
 
 
 def embed_intent_corpus(
-    spark: SparkSession, data: Inputs, *, json_files: str | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    json_files: str | None = None,
+    tokenizer: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Embed the corpus and store each utterance with its unit vector and five projections.
 
@@ -58,7 +67,9 @@ def embed_intent_corpus(
         "corpus": json_files or table_path(data, "intent_files"),
         "model": table_path(data, "model_registry"),
     }
-    stored, label = outputs.table("embeddings"), outputs.label(sources, *sources)
+    encoder = load_text_encoder(spark, data, tokenizer=tokenizer)
+    label = outputs.label(sources, *sources, settings=encoder.tokenizer.label)
+    stored = outputs.table("embeddings")
     if stored.holds(label):
         return stored.read()
 
@@ -69,12 +80,17 @@ def embed_intent_corpus(
     pairs = corpus_pairs(files, outputs).drop("split_name", "entry_no")
     # Files differ widely in size, so their pairs are dealt out evenly before the costly part.
     pairs = deal_out(pairs, "file_id", "row_no")
-    embedded = _embed_utterances(spark, data, pairs)
+    embedded = _embed_utterances(pairs, encoder)
     return write_embeddings(embedded, outputs.folder("embeddings"), label)
 
 
 def embed_synthetic_corpus(
-    spark: SparkSession, data: Inputs, *, n_rows: int | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    n_rows: int | None = None,
+    tokenizer: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Embed numerals for load tests, in the same vector spaces as the real corpus.
 
@@ -82,7 +98,8 @@ def embed_synthetic_corpus(
     """
     if n_rows is None:
         n_rows = read_table(spark, data, "intent_vectors").count()
-    embedded = _embed_utterances(spark, data, synthetic_corpus(spark, n_rows))
+    encoder = load_text_encoder(spark, data, tokenizer=tokenizer)
+    embedded = _embed_utterances(synthetic_corpus(spark, n_rows), encoder)
     outputs = Outputs(spark, out, "embed_synthetic_corpus")
     return write_embeddings(embedded, outputs.folder("embeddings"))
 
@@ -94,16 +111,19 @@ def embed_dataset_files(
     versions: Mapping[str, int] | None = None,
     steps_back: int = 0,
     model: str = "text_encoder",
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Bring the file embeddings at ``out`` up to the versions, encoding only unseen contents.
 
     Without ``versions``, each dataset is taken ``steps_back`` from its newest. Embeddings are kept
     by content and model, so a file that was moved, copied or restored is ``reused``. One that is
-    not valid UTF-8 is ``rejected`` and quarantined.
+    not valid UTF-8 is ``rejected`` and quarantined. The stored rows of other datasets stay.
     """
     outputs = Outputs(spark, out, "embed_dataset_files")
-    model_version = fingerprint(spark, data, "model_registry", settings=model)
+    encoder = load_text_encoder(spark, data, model, tokenizer)
+    settings = model + encoder.tokenizer.label
+    model_version = fingerprint(spark, data, "model_registry", settings=settings)
     schema = "object_hash string, embedding array<float>"
     vectors = outputs.table(f"vectors/{model_version}", schema=schema)
     known = broadcast_if_few(vectors.read().selectExpr("object_hash", "true AS is_known"))
@@ -117,22 +137,28 @@ def embed_dataset_files(
         .withColumn("content", F.expr("IF(status = 'computed', string(content), NULL)"))
     )
     new = files.where("status = 'computed'").dropDuplicates(["object_hash"])
-    new, encoder = deal_out(new, "object_hash"), load_text_encoder(spark, data, model)
+    new = deal_out(new, "object_hash")
     encoded = embed_texts(new, "content", encoder, UTTERANCE_TOKENS, normalize=True)
     vectors.append(encoded.select("object_hash", "embedding"))
 
-    listed = outputs.table("files").replace(files.drop("content")).read()
-    outputs.quarantine(listed.where("status = 'rejected'").drop("status"), "files")
+    listed = files.drop("content")
+    stored = GroupedTable(spark, outputs.folder("files"), ["dataset"]).append(listed).read()
+    outputs.quarantine(stored.where("status = 'rejected'").drop("status"), "files")
     return lookup(listed, vectors.read(), ["object_hash"], "left")
 
 
 def reembed_changed_files(
-    spark: SparkSession, data: Inputs, *, model: str = "text_encoder", out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    model: str = "text_encoder",
+    tokenizer: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Embed each dataset's previous version, then update the embeddings to its newest."""
     path = Outputs(spark, out, "reembed_changed_files").path
-    embed_dataset_files(spark, data, steps_back=1, model=model, out=path)
-    return embed_dataset_files(spark, data, model=model, out=path)
+    embed_dataset_files(spark, data, steps_back=1, model=model, tokenizer=tokenizer, out=path)
+    return embed_dataset_files(spark, data, model=model, tokenizer=tokenizer, out=path)
 
 
 def normalize_embeddings(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,27 +14,57 @@ from modelyard.operators.skew import spread
 from modelyard.plans.inputs import ESSAY_TOKENS, HEAD_PARAMS
 from modelyard.sources.csv_files import NUMBERS_CSV
 from modelyard.sources.outputs import Outputs
-from modelyard.sources.registry import load_text_encoder
+from modelyard.sources.registry import load_registered, load_text_encoder, load_tokenizer
 from modelyard.sources.stored import StoredTable
 from modelyard.sources.tables import MEASURES, Inputs, read_table, small_table
 from modelyard.training.graders import Grader
 
 
-def _graded(spark: SparkSession, data: Inputs, grader: Grader) -> DataFrame:
+def _graded(spark: SparkSession, data: Inputs, grader: Grader, with_ids: bool = False) -> DataFrame:
     essays = spread(read_table(spark, data, "essays").select("essay_id", "full_text"))
-    return grader.grade(essays, "full_text", load_text_encoder(spark, data)).drop("full_text")
+    return grader.grade(essays, "full_text", data, with_ids).drop("full_text")
+
+
+def _stored_grader(spark: SparkSession, model: str, tokenizer: str | None) -> Grader:
+    grader = Grader.load(StoredTable(spark, model))
+    return replace(grader, tokenizer=load_tokenizer(spark, tokenizer) or grader.tokenizer)
 
 
-def grade_with_stored_model(outputs: Outputs, data: Inputs, model: str) -> DataFrame:
-    """Grade every essay with the ``best_model`` table at ``model``, into a CSV of labels."""
-    grader = Grader.load(StoredTable(outputs.spark, model))
+def grade_with_stored_model(
+    outputs: Outputs, data: Inputs, model: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Grade every essay with a run's ``best_model`` or ``final_model``, into a CSV of labels."""
+    grader = _stored_grader(outputs.spark, model, tokenizer)
     columns = (F.col("scores")[i].alias(label) for i, label in enumerate(grader.labels))
     scores = _graded(outputs.spark, data, grader).select("essay_id", *columns)
     return outputs.table("submission", file_format=NUMBERS_CSV).replace(scores).read()
 
 
+def grade_with_model_tokenizer(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    model: str | None = None,
+    tokenizer: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Grade every essay with a saved model that brings its own tokenizer, and show the tokens.
+
+    Without ``model``, the registry's encoder and head are first saved as one. It gets the file
+    ``tokenizer``, by default one over the encoder's vocabulary that sets punctuation apart.
+    """
+    outputs = Outputs(spark, out, "grade_with_model_tokenizer")
+    if model is None:
+        encoder, model = load_text_encoder(spark, data), outputs.folder("model")
+        layers = {**encoder.layers, **load_registered(spark, data, "essay_head").layers}
+        own = load_tokenizer(spark, tokenizer) or encoder.tokenizer.with_punctuation()
+        Grader(layers, MEASURES, ESSAY_TOKENS, own).save(StoredTable(spark, model))
+    graded = _graded(spark, data, _stored_grader(spark, model, tokenizer), with_ids=True)
+    return outputs.table("predictions").replace(graded).read()
+
+
 def grade_with_best_checkpoint(
-    spark: SparkSession, data: Inputs, *, out: str | None = None
+    spark: SparkSession, data: Inputs, *, tokenizer: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Store the saved checkpoint with the lowest validation loss, and grade every essay with it.
 
@@ -52,7 +84,7 @@ def grade_with_best_checkpoint(
     if best is not None:
         params = saved.where(f"run_id = {best.run_id} AND epoch = {best.epoch}").first().params
         head, model = Linear.from_params(params, len(MEASURES)), outputs.table("best_model")
-        Grader({"head": head}, MEASURES, ESSAY_TOKENS).save(model)
+        Grader({"head": head}, MEASURES, ESSAY_TOKENS, load_tokenizer(spark, tokenizer)).save(model)
         origin = {name: F.lit(best[name]) for name in ("run_id", "epoch", "val_loss")}
         graded = _graded(spark, data, Grader.load(model)).withColumns(origin)
         predictions = graded.to(predictions.schema)

@@ -1,4 +1,7 @@
-"""Scoring tables and answering streams of requests with stored models."""
+"""Scoring tables and answering streams of requests with stored models.
+
+``tokenizer`` names a tokenizer file, or a stored model that has one, to use for all texts.
+"""
 
 from __future__ import annotations
 
@@ -49,17 +52,23 @@ def _serve(
 
 
 def score_essays(
-    spark: SparkSession, data: Inputs, *, model: str | None = None, out: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    model: str | None = None,
+    tokenizer: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Grade every essay with the registry's encoder and head, and write the scores as CSV.
 
-    ``model`` names the ``best_model`` table of a training run to use instead of that head.
+    ``model`` names a training run's ``best_model`` or ``final_model`` to use instead of that head.
     """
     outputs = Outputs(spark, out, "score_essays")
     if model is not None:
-        return grade_with_stored_model(outputs, data, model)
+        return grade_with_stored_model(outputs, data, model, tokenizer)
     essays = spread(read_table(spark, data, "essays").select("essay_id", "full_text"))
-    states = text_states(essays, "full_text", load_text_encoder(spark, data), ESSAY_TOKENS)
+    encoder = load_text_encoder(spark, data, tokenizer=tokenizer)
+    states = text_states(essays, "full_text", encoder, ESSAY_TOKENS)
     head = load_registered(spark, data, "essay_head").exported
     scored = onnx_predict(states, head, {"STATE": "state"}, "SCORES", "scores")
     columns = [f"double(scores[{i}]) AS {measure}" for i, measure in enumerate(MEASURES)]
@@ -93,13 +102,14 @@ def serve_embedding_requests(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Answer the stream of ``embed`` requests, and list the embedding of each accepted text.
 
     The ``responses`` table gets one row per request, with an error for a rejected one.
     """
-    encoder = load_text_encoder(spark, data)
+    encoder = load_text_encoder(spark, data, tokenizer=tokenizer)
 
     def respond(requests: DataFrame) -> DataFrame:
         embedded = embed_texts(
@@ -119,16 +129,17 @@ def serve_tokenizer_requests(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Answer the stream of ``tokenize`` requests, and list the ids and mask of each accepted text.
 
     The ``responses`` table gets one row per request, with an error for a rejected one.
     """
-    tokenizer = load_text_encoder(spark, data).tokenizer
+    encoder = load_text_encoder(spark, data, tokenizer=tokenizer)
 
     def respond(requests: DataFrame) -> DataFrame:
-        tokenized = tokenize(decode_texts(requests), "texts", tokenizer, REQUEST_TOKENS)
+        tokenized = tokenize(decode_texts(requests), "texts", encoder.tokenizer, REQUEST_TOKENS)
         return tokenized.selectExpr("request_id", _STATUS, "error", "input_ids", "attention_mask")
 
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
@@ -165,12 +176,13 @@ def parse_record_requests(spark: SparkSession, data: Inputs) -> DataFrame:
 
 
 def request_distance_matrices(
-    spark: SparkSession, data: Inputs, *, out: str | None = None
+    spark: SparkSession, data: Inputs, *, tokenizer: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Give the Euclidean distances between the embeddings of each request's texts."""
     texts = texts_to_embed(spark, data, Outputs(spark, out, "request_distance_matrices"))
     texts = deal_out(texts, "request_id", "text_no")
-    embedded = embed_texts(texts, "text", load_text_encoder(spark, data), REQUEST_TOKENS)
+    encoder = load_text_encoder(spark, data, tokenizer=tokenizer)
+    embedded = embed_texts(texts, "text", encoder, REQUEST_TOKENS)
     matrices = pairwise_distances(embedded, "text_no", "embedding", "n_texts", by=["request_id"])
     return matrices.withColumnsRenamed({"left": "left_no", "right": "right_no"})
 

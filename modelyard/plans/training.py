@@ -1,4 +1,8 @@
-"""Training essay scorers and intent classifiers."""
+"""Training essay scorers and intent classifiers.
+
+``tokenizer`` names a tokenizer file, or a stored model that has one. A run that is given one trains
+with it and stores it with its models. Started again with the same ``out``, a run resumes.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,6 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.text import TextEncoder
 from modelyard.operators.datasets import Split, to_examples, train_test_split
 from modelyard.operators.inference import text_states, tokenize
 from modelyard.operators.metrics import accuracy
@@ -26,23 +29,31 @@ from modelyard.plans.inputs import (
 )
 from modelyard.sources.csv_files import read_scored_csv, write_scored_csv
 from modelyard.sources.outputs import Outputs
-from modelyard.sources.registry import load_text_encoder
+from modelyard.sources.registry import load_text_encoder, load_tokenizer
 from modelyard.sources.tables import SCHEMAS, Inputs, read_table, small_table, table_path
 from modelyard.training.classifier import classify, fit_classifier
 from modelyard.training.config import TrainConfig
 from modelyard.training.full_batch import fit_full_batch
-from modelyard.training.graders import Grader
-from modelyard.training.run_folder import RunFolder, best_first
+from modelyard.training.run_folder import RunFolder
+from modelyard.training.schedule import Schedule
 from modelyard.training.scorers import EncoderScorer, LinearScorer
-from modelyard.training.trainer import fit
+from modelyard.training.trainer import History, fit
 from modelyard.workspace import materialize
 
 MIDDLE_SCORE = 3.0
 COSINE_RUN = TrainConfig(epochs=4)
 LINEAR_RUN = TrainConfig(lr_schedule="linear", clip_norm=None)
-FULL_BATCH_RUN = TrainConfig(
-    epochs=20, batches_per_epoch=1, learning_rate=0.05, warmup_steps=2, dropout=0.0
+FULL_BATCH_RUN = TrainConfig(epochs=20, learning_rate=0.05, warmup_steps=2, dropout=0.0)
+STEP_BUDGET_RUN = TrainConfig(
+    max_steps=1100,
+    accum_steps=4,
+    sync_steps=50,
+    warmup_steps=100,
+    decay_steps=1000,
+    validate_every=100,
+    checkpoint_every=100,
 )
+AVERAGING_RUN = TrainConfig(epochs=10, accum_steps=2, average_weights=True, monitor="val_mcrmse")
 GRADERS = {
     "default": COSINE_RUN,
     "short": replace(
@@ -59,11 +70,18 @@ class _EssayTraining:
     """What the essay jobs share: the encoder, the examples and the folder of their runs."""
 
     def __init__(
-        self, outputs: Outputs, data: Inputs, config: TrainConfig, essays_csv: str | None = None
+        self,
+        outputs: Outputs,
+        data: Inputs,
+        config: TrainConfig,
+        tokenizer: str | None,
+        essays_csv: str | None = None,
     ):
         self.spark, self.outputs, self.data = outputs.spark, outputs, data
         self.config, self.essays_csv = config, essays_csv
-        self.encoder: TextEncoder = load_text_encoder(self.spark, data).from_layers()
+        self.tokenizer = load_tokenizer(self.spark, tokenizer)
+        registered = load_text_encoder(self.spark, data)
+        self.encoder = registered.from_layers().with_tokenizer(self.tokenizer)
         self.head = LinearScorer(self.encoder.layers["mix"].n_out, len(config.labels), MIDDLE_SCORE)
         sources = {
             "essays": essays_csv or table_path(data, "essays"),
@@ -89,11 +107,20 @@ class _EssayTraining:
     def token_examples(self, essays: DataFrame) -> Split:
         examples, length = self._examples(essays), self.config.max_tokens
         framed = tokenize(examples, "text", self.encoder.tokenizer, length)
-        unpadded = "CAST(slice(input_ids, 1, n_pieces + 2) AS array<int>) AS tokens"
+        n_tokens = "size(array_remove(attention_mask, 0L))"
+        unpadded = f"CAST(slice(input_ids, 1, {n_tokens}) AS array<int>) AS tokens"
         return self._split(framed.selectExpr("id", unpadded, "labels"))
 
     def run(self, config: TrainConfig, parent: str = "runs") -> RunFolder:
-        return RunFolder(self.spark, self.outputs.folder(parent), config, self.label)
+        folder = self.outputs.folder(parent)
+        return RunFolder(self.spark, folder, config, self.label, self.tokenizer)
+
+    def train_head(self) -> History:
+        """Train on the given CSV files or the table. Without training essays, nothing happens."""
+        examples = self.frozen_examples(self.from_csv() if self.essays_csv else self.from_table())
+        if not examples.n_train:
+            return History(self.config, [])
+        return _fit_and_report(self.outputs, examples, self.head, self.run(self.config))
 
     def _examples(self, essays: DataFrame) -> DataFrame:
         graded = graded_essays(essays, self.outputs, self.config.labels)
@@ -104,12 +131,20 @@ class _EssayTraining:
         return train_test_split(materialize(examples), ["id"], share, seed)
 
 
+def _fit_and_report(
+    outputs: Outputs, examples: Split, scorer: LinearScorer, run: RunFolder
+) -> History:
+    history = fit(examples, scorer, run)
+    best = history.best
+    outputs.report(run=run.path, best_epoch=best.epoch, best_step=best.step, val_loss=best.val_loss)
+    return history
+
+
 def _best_predictions(
     outputs: Outputs, examples: Split, scorer: LinearScorer, run: RunFolder, *columns: str
 ) -> DataFrame:
-    best = best_first(fit(examples, scorer, run))[0]
-    outputs.report(run=run.path, best_epoch=best.number, val_loss=best.val_loss)
-    predictions = scorer.predict(examples.rows, best.state.params).selectExpr(
+    best = _fit_and_report(outputs, examples, scorer, run).best
+    predictions = scorer.predict(examples.rows, best.params).selectExpr(
         "id AS essay_id", "is_test AS is_validation", *columns
     )
     return outputs.table("predictions").replace(predictions).read()
@@ -121,13 +156,15 @@ def train_essay_scorer(
     *,
     config: TrainConfig = COSINE_RUN,
     essays_csv: str | None = None,
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Train a six-score head on the frozen encoder, and predict with its best epoch.
 
     The run logs every step and keeps its three best checkpoints.
     """
-    job = _EssayTraining(Outputs(spark, out, "train_essay_scorer"), data, config, essays_csv)
+    outputs = Outputs(spark, out, "train_essay_scorer")
+    job = _EssayTraining(outputs, data, config, tokenizer, essays_csv)
     examples = job.frozen_examples(job.from_csv())
     return _best_predictions(job.outputs, examples, job.head, job.run(config), "scores")
 
@@ -138,24 +175,72 @@ def train_essay_scorer_keep_best(
     *,
     config: TrainConfig = LINEAR_RUN,
     essays_csv: str | None = None,
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Train the head, saving it at each new best, and list each epoch's weights and losses."""
     outputs = Outputs(spark, out, "train_essay_scorer_keep_best")
-    job = _EssayTraining(outputs, data, config, essays_csv)
-    run = job.run(config)
-    history = fit(job.frozen_examples(job.from_csv()), job.head, run)
-    job.outputs.report(run=run.path, best_epoch=best_first(history)[0].number)
-    rows = [(e.number, e.state.params, e.train_loss, e.val_loss, e.improved) for e in history]
+    job = _EssayTraining(outputs, data, config, tokenizer, essays_csv)
+    examples = job.frozen_examples(job.from_csv())
+    history = _fit_and_report(outputs, examples, job.head, job.run(config))
+    rows = [
+        (c.epoch, c.params, c.train_loss, c.val_loss, saved)
+        for c, saved in zip(history.checkpoints, history.improved(), strict=True)
+    ]
     schema = "epoch int, params array<double>, train_loss double, val_loss double, saved boolean"
     return small_table(spark, rows, schema)
 
 
+def train_by_step_budget(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    config: TrainConfig = STEP_BUDGET_RUN,
+    essays_csv: str | None = None,
+    tokenizer: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Train the head for a budget of steps, validating and saving inside epochs.
+
+    A stop loses only the steps since the last checkpoint. ``kept`` marks the best checkpoints.
+    """
+    outputs = Outputs(spark, out, "train_by_step_budget")
+    history = _EssayTraining(outputs, data, config, tokenizer, essays_csv).train_head()
+    rows = [(c.step, c.epoch, c.params, c.val_loss, c in history.kept) for c in history.checkpoints]
+    schema = "step int, epoch int, params array<double>, val_loss double, kept boolean"
+    return small_table(spark, rows, schema)
+
+
+def train_with_weight_averaging(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    config: TrainConfig = AVERAGING_RUN,
+    essays_csv: str | None = None,
+    tokenizer: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Train the head, keep checkpoints by a chosen metric, and store the last epochs' mean weights.
+
+    That mean is the row of kind ``averaged`` and the run's ``final_model``.
+    """
+    outputs = Outputs(spark, out, "train_with_weight_averaging")
+    history = _EssayTraining(outputs, data, config, tokenizer, essays_csv).train_head()
+    models = [("checkpoint", checkpoint) for checkpoint in history.checkpoints]
+    if history.final not in (None, *history.checkpoints):
+        models.append(("averaged", history.final))
+    rows = [(k, c.epoch, c.params, c.val_loss, c.val_mcrmse, c in history.kept) for k, c in models]
+    schema = """kind string, epoch int, params array<double>,
+        val_loss double, val_mcrmse double, kept boolean"""
+    return small_table(spark, rows, schema)
+
+
 def train_and_grade_from_config(
     spark: SparkSession,
     data: Inputs,
     *,
     configs: Mapping[str, TrainConfig] = GRADERS,
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Train a grader for each named configuration, and grade all essays with its stored best model.
@@ -165,10 +250,10 @@ def train_and_grade_from_config(
     outputs = Outputs(spark, out, "train_and_grade_from_config")
 
     def train_and_grade(name: str, config: TrainConfig) -> DataFrame:
-        job = _EssayTraining(Outputs(spark, outputs.folder(name), outputs.job), data, config)
+        folder = Outputs(spark, outputs.folder(name), outputs.job)
+        job = _EssayTraining(folder, data, config, tokenizer)
         examples, run = job.frozen_examples(job.from_table()), job.run(config)
-        best = best_first(fit(examples, job.head, run))[0]
-        job.outputs.report(run=run.path, best_epoch=best.number, val_loss=best.val_loss)
+        _fit_and_report(job.outputs, examples, job.head, run)
         graded = grade_with_stored_model(job.outputs, data, run.best_model.path)
         sides = examples.rows.selectExpr("id essay_id", "IF(is_test, 'validation', 'train') side")
         return graded.join(sides, "essay_id", "left").select(
@@ -187,16 +272,18 @@ def resume_essay_training(
     *,
     config: TrainConfig = LINEAR_RUN,
     stop_after: int = 0,
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Rehearse a restart: train straight through, and again with a stop, and list both runs."""
-    job = _EssayTraining(Outputs(spark, out, "resume_essay_training"), data, config)
+    job = _EssayTraining(Outputs(spark, out, "resume_essay_training"), data, config, tokenizer)
     examples = job.frozen_examples(job.from_table())
-    fit(examples, job.head, job.run(config, "resumed"), stop_after)
+    epoch_steps = Schedule(config, max(examples.n_train, 1)).epoch_steps
+    fit(examples, job.head, job.run(config, "resumed"), (stop_after + 1) * epoch_steps)
     rows = [
-        (mode, epoch.number, epoch.state.params, epoch.val_loss)
+        (mode, checkpoint.epoch, checkpoint.params, checkpoint.val_loss)
         for mode in ("straight", "resumed")
-        for epoch in fit(examples, job.head, job.run(config, mode))
+        for checkpoint in fit(examples, job.head, job.run(config, mode)).checkpoints
     ]
     return small_table(spark, rows, "mode string, epoch int, params array<double>, val_loss double")
 
@@ -207,10 +294,11 @@ def finetune_essay_encoder(
     *,
     config: TrainConfig = COSINE_RUN,
     encoder_rate: float = 0.05,
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Train the encoder along with the head, and give each essay's new state and scores."""
-    job = _EssayTraining(Outputs(spark, out, "finetune_essay_encoder"), data, config)
+    job = _EssayTraining(Outputs(spark, out, "finetune_essay_encoder"), data, config, tokenizer)
     scorer = EncoderScorer(job.encoder.layers, len(config.labels), MIDDLE_SCORE, encoder_rate)
     run = job.run(config, f"runs/encoder_rate_{encoder_rate}")
     examples = job.token_examples(job.from_table())
@@ -222,10 +310,11 @@ def fit_head_full_batch(
     data: Inputs,
     *,
     config: TrainConfig = FULL_BATCH_RUN,
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Fit the head on whole-data gradients, which gives the same log on any cluster."""
-    job = _EssayTraining(Outputs(spark, out, "fit_head_full_batch"), data, config)
+    job = _EssayTraining(Outputs(spark, out, "fit_head_full_batch"), data, config, tokenizer)
     examples = job.frozen_examples(job.from_table())
     (fitted,) = fit_full_batch(examples, job.head, [job.run(config)], config.epochs)
     job.outputs.report(run=fitted.run.path, val_loss=fitted.steps[-1].val_loss)
@@ -241,17 +330,17 @@ def head_learning_rate_sweep(
     config: TrainConfig = FULL_BATCH_RUN,
     peak_rates: Sequence[float] = (0.00002, 0.0002, 0.002, 0.02, 0.2),
     schedules: Sequence[str] = ("cosine", "linear"),
+    tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Fit the head under every learning rate and schedule, in shared passes, and keep the best."""
-    job = _EssayTraining(Outputs(spark, out, "head_learning_rate_sweep"), data, config)
+    job = _EssayTraining(Outputs(spark, out, "head_learning_rate_sweep"), data, config, tokenizer)
     settings = sorted(product(peak_rates, schedules))
     runs = [job.run(replace(config, learning_rate=r, lr_schedule=s)) for r, s in settings]
     fits = fit_full_batch(job.frozen_examples(job.from_table()), job.head, runs, config.epochs)
 
     best = min(fits, key=lambda fitted: fitted.steps[-1].val_loss)
-    grader = Grader(job.head.layers(best.state.params), config.labels, config.max_tokens)
-    grader.save(job.outputs.table("best_model"))
+    best.run.grader(job.head.layers(best.state.params)).save(job.outputs.table("best_model"))
     job.outputs.report(best_run=best.run.path, runs=[run.path for run in runs])
     rows = [
         (*setting, fitted.steps[-1].val_loss, fitted.steps[-1].val_mcrmse, fitted is best)

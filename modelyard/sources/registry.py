@@ -16,13 +16,19 @@ from modelyard.models.image import ImageClassifier
 from modelyard.models.layers import Linear
 from modelyard.models.onnx import OnnxModel
 from modelyard.models.text import TextEncoder
-from modelyard.models.tokenizers import WordPieceTokenizer
+from modelyard.models.tokenizers import FileTokenizer, WordPieceTokenizer
+from modelyard.sources.files import Files
 from modelyard.sources.stored import CommitFolder
 from modelyard.sources.tables import Inputs, read_table
 
 MAX_MODEL_BYTES = 1 << 30
 """Every task gets a copy of the model, so a larger one is refused before it is fetched."""
 
+MAX_TOKENIZER_BYTES = 64 << 20
+
+TOKENIZER_FILE = "_tokenizer"
+"""The stem of the file beside a stored model's layers, which table readers skip by this name."""
+
 _MODEL_BYTES = """octet_length(exported) + octet_length(array_join(vocab, ' '))
     + 4 * aggregate(layers, 0L, (n, layer) -> n + size(flatten(layer.weight)))"""
 
@@ -56,9 +62,23 @@ def load_registered(spark: SparkSession, data: Inputs, name: str) -> RegisteredM
     return RegisteredModel(model["vocab"].as_py(), layers, OnnxModel(model["exported"].as_py()))
 
 
-def load_text_encoder(spark: SparkSession, data: Inputs, name: str = "text_encoder") -> TextEncoder:
+def load_text_encoder(
+    spark: SparkSession, data: Inputs, name: str = "text_encoder", tokenizer: str | None = None
+) -> TextEncoder:
+    """A registered encoder, behind its plain vocabulary or else behind ``load_tokenizer``'s."""
     model = load_registered(spark, data, name)
-    return TextEncoder(WordPieceTokenizer(model.vocab), model.layers, model.exported)
+    encoder = TextEncoder(WordPieceTokenizer(model.vocab), model.layers, model.exported)
+    return encoder.with_tokenizer(load_tokenizer(spark, tokenizer))
+
+
+def load_tokenizer(spark: SparkSession, path: str | None) -> FileTokenizer | None:
+    """A ``tokenizers`` or SentencePiece file, or the one that a stored model has, if it has one."""
+    if path is None:
+        return None
+    files, found = Files(spark), [path]
+    if not files.is_file(path):
+        found = files.glob(CommitFolder(spark, path).newest().path, f"{TOKENIZER_FILE}.*")
+    return FileTokenizer.parse(files.read(found[0], MAX_TOKENIZER_BYTES)) if found else None
 
 
 def load_image_classifier(

@@ -24,8 +24,8 @@ from modelyard.sources.files import Files
 MARKER = "_SUCCESS"
 BUCKETS = 16
 MAX_LISTED_CLUSTERS = 1024
+SMALL_FILE = "part-0.parquet"
 _LAYOUT = "layout.json"
-_SMALL_FILE = "part-0.parquet"
 _COMMIT = re.compile(r"/commit=(\d+)-(full|part)-(\w*)$")
 
 
@@ -170,18 +170,18 @@ class StoredTable(CommitFolder):
 
     def replace_small(self, table: pa.Table, label: str = "") -> StoredTable:
         """Like ``replace``, for a few rows that are already in memory."""
-        self.put({_SMALL_FILE: parquet_bytes(table)}, label=label)
+        self.put({SMALL_FILE: parquet_bytes(table)}, label=label)
         return self
 
     def append_small(self, table: pa.Table, label: str = "") -> StoredTable:
         """Like ``append``, for a few rows that are already in memory."""
         if not self.has_label(label):
-            self.put({_SMALL_FILE: parquet_bytes(table)}, is_full=False, label=label)
+            self.put({SMALL_FILE: parquet_bytes(table)}, is_full=False, label=label)
         return self
 
     def read_small(self) -> pa.Table:
         """What ``replace_small`` wrote last."""
-        return pq.read_table(pa.BufferReader(self.get(_SMALL_FILE)))
+        return pq.read_table(pa.BufferReader(self.get(SMALL_FILE)))
 
     def read(self) -> DataFrame:
         live = self.live()
@@ -224,7 +224,7 @@ class StoredTable(CommitFolder):
 
     def _scan(self, live: list[Commit]) -> DataFrame:
         if not live and self.schema:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         live = live or self._require_live()
         reader = self.spark.read.format(self.file_format.name)
         reader = reader.options(basePath=self.path, **self.file_format.read_options)

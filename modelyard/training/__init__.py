@@ -1,5 +1,6 @@
 """Data-parallel training.
 
-Tasks compute gradient sums over their rows and Spark adds them up. Only the parameters and the
-optimizer's state, whose size does not depend on the data, are ever held in one place.
+Tasks step or compute gradients on their own rows, and Spark adds up what they give. Only the
+parameters and the optimizer's state, whose size does not depend on the data, are ever held in one
+place.
 """

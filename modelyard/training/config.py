@@ -10,6 +10,12 @@ from pathlib import Path
 
 from modelyard.sources.tables import MEASURES
 
+MONITORS = ("val_loss", "val_mcrmse")
+
+_COUNTS = """epochs max_steps batch_size accum_steps max_epoch_steps replicas replica_rows
+    sync_steps decay_steps validate_every checkpoint_every keep_checkpoints
+    averaged_epochs""".split()
+
 
 @dataclass(frozen=True)
 class TrainConfig:
@@ -20,32 +26,57 @@ class TrainConfig:
     """Fixes the split, each epoch's batches and the dropout masks."""
 
     epochs: int = 3
-    batches_per_epoch: int = 8
-    """Each step is a Spark job, so by default batches grow with the data, not their number."""
-
-    batch_size: int | None = None
-    """If set, an epoch has as many batches as it takes for them to hold about this many rows."""
+    max_steps: int | None = None
+    """If set, the run takes exactly so many optimizer steps, however many epochs that makes."""
 
+    batch_size: int = 8
     accum_steps: int = 1
     """So many batches make one optimizer step."""
 
+    max_epoch_steps: int = 1000
+    """On more data, a step takes the least multiple of its rows that keeps an epoch this short."""
+
+    replicas: int = 4
+    replica_rows: int = 32_000
+    """So many tasks share each step, or more if one would otherwise hold over this many rows."""
+
+    sync_steps: int = 100
+    """The replicas' weights are averaged after at most so many steps, which are one Spark job."""
+
     learning_rate: float = 0.03
     lr_schedule: str = "cosine"
     warmup_steps: int = 1
+    decay_steps: int | None = None
+    """The step at which the rate reaches zero. By default that is just after the last one."""
+
     weight_decay: float = 0.01
     dropout: float = 0.5
     clip_norm: float | None = 1.0
+
+    validate_every: int | None = None
+    checkpoint_every: int | None = None
+    """Both count steps. By default a run validates after each epoch. A validation always saves."""
+
+    monitor: str = "val_loss"
     keep_checkpoints: int = 3
     patience: int | None = None
-    """If set, the run ends after this many epochs in a row without a new best."""
+    """If set, the run ends after this many validations in a row without a new best."""
+
+    average_weights: bool = False
+    averaged_epochs: int = 3
+    averaging_rate: float = 0.001
+    """With averaging, the last epochs run at this rate, and their mean weights are the result."""
 
     def __post_init__(self) -> None:
         if self.lr_schedule not in ("cosine", "linear"):
             raise ValueError(f"lr_schedule must be cosine or linear, not {self.lr_schedule!r}")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"dropout must be at least 0 and below 1, not {self.dropout}")
-        if min(self.epochs, self.batches_per_epoch, self.accum_steps, self.keep_checkpoints) < 1:
-            raise ValueError("epoch, step and checkpoint counts must be positive")
+        if self.monitor not in MONITORS:
+            raise ValueError(f"monitor must be one of {MONITORS}, not {self.monitor!r}")
+        for name in _COUNTS:
+            if (count := getattr(self, name)) is not None and count < 1:
+                raise ValueError(f"{name} must be positive, not {count}")
         if not self.labels or len(set(self.labels)) < len(self.labels):
             raise ValueError(f"labels must name one or more different columns, not {self.labels}")
         object.__setattr__(self, "labels", tuple(self.labels))
@@ -55,10 +86,6 @@ class TrainConfig:
         parse = json.loads if path.endswith(".json") else tomllib.loads
         return replace(self, **parse(Path(path).read_text()))
 
-    def steps_in_epoch(self, n_rows: int) -> int:
-        n_batches = n_rows / self.batch_size if self.batch_size else self.batches_per_epoch
-        return max(1, math.ceil(n_batches / self.accum_steps))
-
     def rate_at(self, step: int, total_steps: int) -> float:
         """Linear warm-up to the learning rate, then decay to zero at ``total_steps``."""
         if step < self.warmup_steps:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.models.layers import Linear
 from modelyard.models.text import TextEncoder
+from modelyard.models.tokenizers import FileTokenizer
 from modelyard.operators.inference import text_states
-from modelyard.sources.stored import StoredTable
+from modelyard.sources.registry import TOKENIZER_FILE, load_text_encoder, load_tokenizer
+from modelyard.sources.stored import SMALL_FILE, StoredTable, parquet_bytes
+from modelyard.sources.tables import Inputs
 from modelyard.training.scorers import LinearScorer
 
 
@@ -31,15 +34,24 @@ def layers_table(layers: Mapping[str, Linear]) -> pa.Table:
 
 @dataclass(frozen=True)
 class Grader:
-    """A ``head`` layer with one output for each label, and any encoder layers trained with it."""
+    """A ``head`` layer with one output for each label, and what it does not take from the registry.
+
+    That is any encoder layers that were trained with it, and its own ``tokenizer``.
+    """
 
     layers: Mapping[str, Linear]
     labels: Sequence[str]
     max_tokens: int
+    tokenizer: FileTokenizer | None = None
 
     def save(self, table: StoredTable) -> None:
+        """Store the layers and the tokenizer's file in one commit."""
         usage = json.dumps({"labels": self.labels, "max_tokens": self.max_tokens})
-        table.replace_small(layers_table(self.layers).replace_schema_metadata({"usage": usage}))
+        layers = layers_table(self.layers).replace_schema_metadata({"usage": usage})
+        files = {SMALL_FILE: parquet_bytes(layers)}
+        if self.tokenizer:
+            files[TOKENIZER_FILE + self.tokenizer.suffix] = self.tokenizer.content
+        table.put(files)
 
     @classmethod
     def load(cls, table: StoredTable) -> Grader:
@@ -48,11 +60,19 @@ class Grader:
             row["layer"]: Linear(np.array(row["weight"]), np.array(row["bias"]))
             for row in stored.to_pylist()
         }
-        return cls(layers, **json.loads(stored.schema.metadata[b"usage"]))
+        usage = json.loads(stored.schema.metadata[b"usage"])
+        return cls(layers, tokenizer=load_tokenizer(table.spark, table.path), **usage)
+
+    def encoder(self, spark: SparkSession, data: Inputs) -> TextEncoder:
+        """Its own layers and tokenizer. The registry is read only for what it lacks."""
+        if self.tokenizer and {"tokens", "mix"} <= set(self.layers):
+            return TextEncoder(self.tokenizer, self.layers).with_tokenizer(self.tokenizer)
+        registered = load_text_encoder(spark, data)
+        layers = {**registered.layers, **self.layers}
+        return TextEncoder(registered.tokenizer, layers).with_tokenizer(self.tokenizer)
 
-    def grade(self, rows: DataFrame, text: str, encoder: TextEncoder) -> DataFrame:
+    def grade(self, rows: DataFrame, text: str, data: Inputs, with_ids: bool = False) -> DataFrame:
         """Add the ``scores`` of each row's ``text``, which are null for a null text."""
-        head = self.layers["head"]
-        tuned = replace(encoder.from_layers(), layers={**encoder.layers, **self.layers})
-        states = text_states(rows, text, tuned, self.max_tokens)
+        head, encoder = self.layers["head"], self.encoder(rows.sparkSession, data)
+        states = text_states(rows, text, encoder, self.max_tokens, with_ids)
         return LinearScorer(head.n_in, head.n_out).predict(states, head.params).drop("state")

@@ -24,6 +24,9 @@ class OptimizerState:
     def start(cls, params: np.ndarray) -> OptimizerState:
         return cls(params, np.zeros_like(params), np.zeros_like(params))
 
+    def stacked(self) -> np.ndarray:
+        return np.stack([self.params, self.mean, self.mean_square])
+
     def update(
         self, gradient: np.ndarray, rate: float, scorer: LinearScorer, config: TrainConfig
     ) -> OptimizerState:

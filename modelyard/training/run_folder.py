@@ -1,4 +1,4 @@
-"""What a training run keeps in storage: settings, metric log, checkpoints and best model."""
+"""What a training run keeps in storage: settings, metric log, checkpoints and models."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import hashlib
 import io
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from modelyard.models.layers import Linear
-from modelyard.sources.stored import CommitFolder, StoredTable, parquet_bytes
+from modelyard.models.tokenizers import FileTokenizer
+from modelyard.sources.stored import Commit, CommitFolder, StoredTable, parquet_bytes
 from modelyard.sources.tables import SCHEMAS, arrow_table
 from modelyard.training.config import TrainConfig
 from modelyard.training.graders import Grader, layers_table
 from modelyard.training.optimizer import OptimizerState
 
+_ARRAYS = "state.npz"
+
 
 class Metric(NamedTuple):
     metric: str
@@ -30,42 +33,83 @@ class Metric(NamedTuple):
     weight: int | None = None
 
 
-@dataclass(frozen=True)
-class Epoch:
-    """A finished epoch: all that is needed to report it and to go on from it."""
+@dataclass(frozen=True, eq=False)
+class Checkpoint:
+    """The validated weights after a step. ``train_loss`` is the mean since the last validation."""
 
-    number: int
-    next_step: int
+    step: int
+    epoch: int
+    params: np.ndarray
     train_loss: float
     val_loss: float
-    improved: bool
+    val_mcrmse: float
+
+
+@dataclass(frozen=True)
+class Progress:
+    """All that a run needs to go on after a step."""
+
     state: OptimizerState
+    losses: np.ndarray
+    """Those of the steps since the last validation."""
+
+    weight_sum: np.ndarray
+    n_averaged: int
+
+    @classmethod
+    def start(cls, params: np.ndarray) -> Progress:
+        return cls(OptimizerState.start(params), np.zeros(0), np.zeros_like(params), 0)
 
     @property
-    def file_name(self) -> str:
-        return f"epoch={self.number:02d}-val_loss={self.val_loss:.4f}.ckpt"
+    def step(self) -> int:
+        return self.state.n_updates
+
+    def advanced(
+        self, state: OptimizerState, metrics: Sequence[Metric], averaged: bool
+    ) -> Progress:
+        losses = np.append(self.losses, [m.value for m in metrics if m.metric == "train_loss"])
+        weight_sum = self.weight_sum + state.params if averaged else self.weight_sum
+        return Progress(state, losses, weight_sum, self.n_averaged + averaged)
 
+    def recent_loss(self) -> tuple[float, Progress]:
+        """The mean of the ``losses``, and the progress without them."""
+        return self.losses.mean(), replace(self, losses=np.zeros(0))
 
-def best_first(history: Sequence[Epoch]) -> list[Epoch]:
-    return sorted(history, key=lambda epoch: (np.isnan(epoch.val_loss), epoch.val_loss))
+
+def _array_file(**fields: object) -> dict[str, bytes]:
+    content = io.BytesIO()
+    np.savez(content, **fields)
+    return {_ARRAYS: content.getvalue()}
 
 
 class RunFolder:
     """The run of one configuration on one input, in a folder of its own under ``parent``.
 
     The run's id follows from both. Starting the same run again therefore finds its checkpoints,
-    and a change to either starts afresh.
+    and a change to either starts afresh. ``checkpoints`` holds the best few and ``latest`` the one
+    to resume from. ``best_model`` and ``final_model`` are graders, each with the run's own
+    ``tokenizer`` if it has one.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, config: TrainConfig, data_label: str = ""):
-        self.config = config
-        settings = json.dumps({"data": data_label, **asdict(config)}, indent=2).encode()
+    def __init__(
+        self,
+        spark: SparkSession,
+        parent: str,
+        config: TrainConfig,
+        data_label: str = "",
+        tokenizer: FileTokenizer | None = None,
+    ):
+        self.config, self.tokenizer = config, tokenizer
+        inputs = {"data": data_label, "tokenizer": tokenizer and tokenizer.label}
+        settings = json.dumps(inputs | asdict(config), indent=2).encode()
         self.run_id = int(hashlib.sha256(settings).hexdigest()[:15], 16)
         self.path = f"{parent}/run-{self.run_id}"
         self.settings = CommitFolder(spark, f"{self.path}/config")
-        self.epochs = CommitFolder(spark, f"{self.path}/epochs")
         self.checkpoints = CommitFolder(spark, f"{self.path}/checkpoints")
         self.best_model = StoredTable(spark, f"{self.path}/best_model")
+        self.final_model = StoredTable(spark, f"{self.path}/final_model")
+        self._latest = CommitFolder(spark, f"{self.path}/latest")
+        self._validations = CommitFolder(spark, f"{self.path}/validations")
         self._log = StoredTable(spark, f"{self.path}/metrics")
         if not self.settings.exists():
             self.settings.put({"config.json": settings})
@@ -80,25 +124,41 @@ class RunFolder:
         """The log, which can stand in for ``metric_logs`` in any job."""
         return self._log.read()
 
+    def grader(self, layers: Mapping[str, Linear]) -> Grader:
+        return Grader(layers, self.config.labels, self.config.max_tokens, self.tokenizer)
+
     def save_best(self, layers: Mapping[str, Linear]) -> None:
-        Grader(layers, self.config.labels, self.config.max_tokens).save(self.best_model)
+        self.grader(layers).save(self.best_model)
+
+    def file_name(self, checkpoint: Checkpoint) -> str:
+        step = f"-step={checkpoint.step}" if self.config.validate_every else ""
+        value = getattr(checkpoint, self.config.monitor)
+        return f"epoch={checkpoint.epoch:02d}{step}-{self.config.monitor}={value:.4f}.ckpt"
 
     def save_checkpoints(self, models: Mapping[str, Mapping[str, Linear]]) -> None:
         """Make these models, by file name, the set of kept checkpoints."""
         self.checkpoints.put({name: parquet_bytes(layers_table(m)) for name, m in models.items()})
 
-    def save_epoch(self, epoch: Epoch) -> None:
-        fields = asdict(epoch)
-        content = io.BytesIO()
-        np.savez(content, **fields.pop("state"), progress=json.dumps(fields))
-        self.epochs.put({"state.npz": content.getvalue()}, is_full=False)
-
-    def history(self) -> list[Epoch]:
-        """The epochs that were saved completely. A half-written one is not among them."""
-        epochs = []
-        for commit in self.epochs.live():
-            saved = np.load(io.BytesIO(self.epochs.files.read(f"{commit.path}/state.npz")))
-            moments = saved["params"], saved["mean"], saved["mean_square"]
-            state = OptimizerState(*moments, int(saved["n_updates"]))
-            epochs.append(Epoch(**json.loads(saved["progress"].item()), state=state))
-        return epochs
+    def save_validated(self, checkpoint: Checkpoint) -> None:
+        if not self._validations.has_label(label := str(checkpoint.step)):
+            self._validations.put(_array_file(**asdict(checkpoint)), is_full=False, label=label)
+
+    def validated(self, last_step: int) -> list[Checkpoint]:
+        commits = (c for c in self._validations.live() if int(c.label) <= last_step)
+        return [Checkpoint(**self._fields(commit)) for commit in commits]
+
+    def save_latest(self, progress: Progress) -> None:
+        fields = asdict(progress) | {"state": progress.state.stacked()}
+        self._latest.put(_array_file(**fields), label=str(progress.step))
+
+    def latest(self) -> Progress | None:
+        """The last progress that was saved completely. A half-written one does not count."""
+        if not self._latest.exists():
+            return None
+        commit = self._latest.newest()
+        fields = self._fields(commit)
+        return Progress(OptimizerState(*fields.pop("state"), int(commit.label)), **fields)
+
+    def _fields(self, commit: Commit) -> dict:
+        saved = np.load(io.BytesIO(self._latest.files.read(f"{commit.path}/{_ARRAYS}")))
+        return {name: value if value.ndim else value.item() for name, value in saved.items()}

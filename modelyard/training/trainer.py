@@ -1,25 +1,23 @@
-"""Mini-batch training by epochs, with validation, checkpoints and resuming."""
+"""Mini-batch training by epochs or steps, with validation, checkpoints, averaging and resuming."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from modelyard.functions.hashing import hash_bucket
 from modelyard.operators.datasets import Split
 from modelyard.operators.sums import BatchSums
-from modelyard.sources.files import Files
 from modelyard.training.config import TrainConfig
-from modelyard.training.optimizer import OptimizerState
-from modelyard.training.run_folder import Epoch, Metric, RunFolder, best_first
+from modelyard.training.replicas import Replicas
+from modelyard.training.run_folder import Checkpoint, Metric, Progress, RunFolder
+from modelyard.training.schedule import Schedule
 from modelyard.training.scorers import LinearScorer, smooth_l1_sum
-from modelyard.workspace import shared_folder
 
 _MIN_ROWS_PER_TASK = 2000
 
@@ -39,118 +37,104 @@ def require_both_sides(examples: Split) -> None:
         raise ValueError("training needs at least one training and one validation example")
 
 
-def fit(
-    examples: Split, scorer: LinearScorer, run: RunFolder, stop_after: int | None = None
-) -> list[Epoch]:
-    """Train until the configured end, or until epoch ``stop_after`` is saved; return all epochs.
+@dataclass
+class History:
+    """A run's validated ``checkpoints`` in order, and its ``final`` model once it has ended."""
 
-    A run whose folder holds checkpoints goes on from the last. Batches and dropout masks are
-    hashes of the seed, the step and the row's id, so a resumed run equals an unbroken one.
-    """
-    require_both_sides(examples)
-    config, history = run.config, run.history()
-    end = config.epochs if stop_after is None else min(config.epochs, stop_after + 1)
-    columns = ("id", scorer.input_column, "labels")
-    training = examples.train.select(*columns)
-    with cached_passes(examples.test.select(*columns), examples.n_test) as validation:
-        while len(history) < end and not _out_of_patience(history, config.patience):
-            number, n_steps = len(history), config.steps_in_epoch(examples.n_train)
-            state = history[-1].state if history else OptimizerState.start(scorer.initial_params())
-            first_step = history[-1].next_step if history else 0
-            steps = range(first_step, first_step + n_steps)
-
-            with epoch_batches(training, examples.n_train, steps, config.seed) as batches:
-                state, metrics = _train_epoch(batches, scorer, config, state, number, n_steps)
-            val_loss = _loss_sum(validation, scorer, state.params) / examples.n_test
-            train_loss = float(np.mean([m.value for m in metrics if m.metric == "train_loss"]))
-            improved = not history or val_loss < best_first(history)[0].val_loss
-            history.append(Epoch(number, steps.stop, train_loss, val_loss, improved, state))
-
-            metrics.append(Metric("val_loss", number, number, val_loss, examples.n_test))
-            run.log(metrics, f"epoch{number}")
-            _save(history, scorer, run)
-    return history
+    config: TrainConfig
+    checkpoints: list[Checkpoint]
+    final: Checkpoint | None = None
 
+    @property
+    def kept(self) -> list[Checkpoint]:
+        """The best by the monitored metric, best first. Earlier ones win ties, and NaN is last."""
 
-@contextmanager
-def epoch_batches(
-    examples: DataFrame, n_rows: int, steps: range, seed: int
-) -> Iterator[Iterator[tuple[int, DataFrame]]]:
-    """Each step that gets any rows, with its rows. Other ``steps`` give another shuffle.
+        def badness(checkpoint: Checkpoint) -> tuple[bool, float]:
+            value = getattr(checkpoint, self.config.monitor)
+            return math.isnan(value), value
 
-    The epoch is laid out once in the shared workspace, a folder to a step, so that a step reads
-    only its own batch and an epoch costs one pass however many steps it has.
-    """
-    spark, files = examples.sparkSession, Files(examples.sparkSession)
-    step = f"{steps.start} + {hash_bucket(len(steps), str(seed), str(steps.start), 'id')}"
-    dealt = examples.withColumn("step", F.expr(step)).hint("rebalance", "step")
-    n_tasks = math.ceil(n_rows / len(steps) / _MIN_ROWS_PER_TASK)
-    with files.scratch(shared_folder(spark)) as folder:
-        dealt.write.partitionBy("step").parquet(folder, mode="append")
-        paths = {int(path.rpartition("=")[2]): path for path in files.glob(folder, "step=*")}
-        reader = spark.read.schema(examples.schema)
-        yield ((no, reader.parquet(paths[no]).coalesce(n_tasks)) for no in sorted(paths))
-
-
-def _train_epoch(
-    batches: Iterator[tuple[int, DataFrame]],
-    scorer: LinearScorer,
-    config: TrainConfig,
-    state: OptimizerState,
-    epoch: int,
-    steps_per_epoch: int,
-) -> tuple[OptimizerState, list[Metric]]:
-    metrics = []
-    for step, batch in batches:
-        noise = (config.dropout, config.seed, step)
-        n_rows, loss, gradient = _gradient_sums(batch, scorer, state.params, noise)
-        rate = config.rate_at(step, config.epochs * steps_per_epoch)
-        state = state.update(gradient / n_rows, rate, scorer, config)
-        metrics += [
-            Metric("train_loss", epoch, step, loss / n_rows, n_rows),
-            Metric("lr", epoch, step, rate),
-            Metric("grad_norm", epoch, step, np.linalg.norm(gradient) / n_rows),
-        ]
-    return state, metrics
+        return sorted(self.checkpoints, key=badness)[: self.config.keep_checkpoints]
 
+    @property
+    def best(self) -> Checkpoint:
+        return self.kept[0]
 
-def _gradient_sums(
-    rows: DataFrame, scorer: LinearScorer, params: np.ndarray, noise: tuple[float, int, int]
-) -> tuple[int, float, np.ndarray]:
-    def contribution(batch: pa.RecordBatch) -> np.ndarray:
-        kept = dropout_factors(np.asarray(batch["id"]), scorer.n_features, *noise)
-        loss, gradient = scorer.loss_and_gradient(params, batch, kept)
-        return np.concatenate([[batch.num_rows, loss], gradient])
+    def improved(self) -> list[bool]:
+        """For each checkpoint, whether it was strictly better than all before it."""
+        return [
+            History(self.config, self.checkpoints[:n]).best is checkpoint
+            for n, checkpoint in enumerate(self.checkpoints, 1)
+        ]
 
-    total = BatchSums(rows).total(contribution, 2 + len(params))
-    return round(total[0]), total[1], total[2:]
+    def is_out_of_patience(self) -> bool:
+        patience = self.config.patience
+        return bool(patience and self.checkpoints) and self.best not in self.checkpoints[-patience:]
 
 
-def _loss_sum(validation: BatchSums, scorer: LinearScorer, params: np.ndarray) -> float:
-    return validation.total(lambda batch: smooth_l1_sum(scorer.errors(params, batch)), 1).item()
+def fit(
+    examples: Split, scorer: LinearScorer, run: RunFolder, stop_after: float = math.inf
+) -> History:
+    """Train until the configured end, or break off once ``stop_after`` steps have been taken.
 
+    A run goes on from the latest complete checkpoint in its folder, also inside an epoch. Batches
+    and dropout masks are hashes of the seed, the step and the row's id, so a resumed run equals an
+    unbroken one, on any cluster.
+    """
+    require_both_sides(examples)
+    schedule = Schedule(run.config, examples.n_train)
+    progress = run.latest() or Progress.start(scorer.initial_params())
+    history, unlogged = History(run.config, run.validated(progress.step)), []
+    columns = ("id", scorer.input_column, "labels")
+    replicas = Replicas(examples.train.select(*columns), schedule)
+
+    with cached_passes(examples.test.select(*columns), examples.n_test) as held_out:
+        while progress.step < schedule.n_steps and not history.is_out_of_patience():
+            if progress.step >= stop_after:
+                return history
+            steps = schedule.next_round(progress.step)
+            state, metrics = replicas.run_round(scorer, progress.state, steps)
+            step, epoch = steps[-1], schedule.epoch_of(steps[-1])
+            progress = progress.advanced(state, metrics, schedule.joins_average(step))
+            unlogged += metrics
+
+            if schedule.validates(step):
+                figures = _validate(held_out, scorer, state.params)
+                unlogged += [Metric(m, epoch, step, x, examples.n_test) for m, x in figures.items()]
+                train_loss, progress = progress.recent_loss()
+                _keep(
+                    Checkpoint(step, epoch, state.params, train_loss, **figures),
+                    history,
+                    scorer,
+                    run,
+                )
+            if schedule.saves(step):
+                # The progress goes last, so that a step counts only once all about it is written.
+                run.log(unlogged, f"step{step}")
+                run.save_latest(progress)
+                unlogged = []
+
+        history.final = history.checkpoints[-1]
+        if progress.n_averaged:
+            mean = progress.weight_sum / progress.n_averaged
+            history.final = replace(history.final, params=mean, **_validate(held_out, scorer, mean))
+    if not run.final_model.exists():
+        run.grader(scorer.layers(history.final.params)).save(run.final_model)
+    return history
 
-def dropout_factors(ids: np.ndarray, width: int, share: float, seed: int, step: int) -> np.ndarray:
-    """0 for the dropped features and 1 / (1 - share) for the kept, fixed by seed, step and id."""
-    salts = np.random.PCG64([seed, step]).random_raw(width)
-    bits = ids.astype(np.uint64)[:, None] + salts
-    # The shifts and multipliers of the SplitMix64 finalizer.
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        bits = (bits ^ (bits >> np.uint64(shift))) * np.uint64(factor)
-    return (bits / 2.0**64 >= share) / (1 - share)
 
+def _validate(held_out: BatchSums, scorer: LinearScorer, params: np.ndarray) -> dict[str, float]:
+    def error_sums(batch: pa.RecordBatch) -> np.ndarray:
+        errors = scorer.errors(params, batch)
+        return np.append([len(errors), smooth_l1_sum(errors)], (errors**2).sum(axis=0))
 
-def _out_of_patience(history: list[Epoch], patience: int | None) -> bool:
-    if not patience or len(history) <= patience:
-        return False
-    return not any(epoch.improved for epoch in history[-patience:])
+    total = held_out.total(error_sums, 2 + scorer.n_targets)
+    return {"val_loss": total[1] / total[0], "val_mcrmse": np.sqrt(total[2:] / total[0]).mean()}
 
 
-def _save(history: list[Epoch], scorer: LinearScorer, run: RunFolder) -> None:
-    """Store the newest epoch. Its state goes last, so an epoch counts only once all is written."""
-    newest, kept = history[-1], best_first(history)[: run.config.keep_checkpoints]
-    if newest.improved:
-        run.save_best(scorer.layers(newest.state.params))
-    if any(epoch is newest for epoch in kept):
-        run.save_checkpoints({e.file_name: scorer.layers(e.state.params) for e in kept})
-    run.save_epoch(newest)
+def _keep(checkpoint: Checkpoint, history: History, scorer: LinearScorer, run: RunFolder) -> None:
+    history.checkpoints.append(checkpoint)
+    run.save_validated(checkpoint)
+    if checkpoint is history.best:
+        run.save_best(scorer.layers(checkpoint.params))
+    if checkpoint in history.kept:
+        run.save_checkpoints({run.file_name(c): scorer.layers(c.params) for c in history.kept})

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +79,59 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def _job_group(spark: SparkSession) -> Iterator[Callable[[], list[int]]]:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def job_ids() -> list[int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return context.statusTracker().getJobIdsForGroup(group)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield job_ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that says how many Spark jobs the block has run."""
+    with _job_group(spark) as job_ids:
+        yield lambda: len(job_ids())
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that says how many bytes the block's jobs have written to shuffles."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+
+    def total() -> int:
+        stages = {stage for job in job_ids() for stage in tracker.getJobInfo(job).stageIds}
+        known = filter(tracker.getStageInfo, stages)
+        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+    with _job_group(spark) as job_ids:
+        yield total
+
+
+def bytes_read_by_workers() -> int:
+    """How much this process's Python workers have read from files so far, as Linux counts it."""
+    if not Path("/proc/self/io").exists():
+        pytest.skip("this system does not count the bytes that processes read")
+    parents, counts = {}, {}
+    for process in Path("/proc").glob("[0-9]*"):
+        with suppress(OSError):
+            parents[process.name] = re.search(r"PPid:\s*(\d+)", (process / "status").read_text())[1]
+            if (process / "comm").read_text().startswith("python"):
+                counts[process.name] = int((process / "io").read_text().split()[1])
+
+    def is_descendant(pid: str) -> bool:
+        return pid in parents and (parents[pid] == str(os.getpid()) or is_descendant(parents[pid]))
+
+    return sum(count for pid, count in counts.items() if is_descendant(pid))
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(0, 0) if v is None else (1, v) for v in row if not isinstance(v, float | list)]
     floats = [f"{v:.6g}" for v in row if isinstance(v, float)]

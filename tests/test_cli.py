@@ -24,7 +24,7 @@ def test_locations_and_options_reach_the_job(spark, tiny_dir, out):
 
 
 def test_training_is_driven_by_a_configuration_file(spark, tiny_dir, tmp_path, out):
-    (tmp_path / "run.toml").write_text("epochs = 2\nbatches_per_epoch = 1")
+    (tmp_path / "run.toml").write_text("epochs = 2\nbatch_size = 64")
     options = ["--data", tiny_dir, "--config", str(tmp_path / "run.toml"), "--result", out]
     assert main(["train_essay_scorer_keep_best", *options]) == 0
     assert tuples(StoredTable(spark, out).read().select("epoch")) == [(0,), (1,)]

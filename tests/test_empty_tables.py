@@ -7,10 +7,10 @@ import pytest
 from modelyard.cli import jobs
 from modelyard.plans import training
 
-NEEDS_EXAMPLES = {
-    name
-    for name, job in jobs().items()
-    if job.__module__ == training.__name__ and job is not training.fit_intent_head
+NEEDS_EXAMPLES = set(jobs([training])) - {
+    "fit_intent_head",
+    "train_by_step_budget",
+    "train_with_weight_averaging",
 }
 
 

@@ -12,6 +12,7 @@ from numpy.testing import assert_allclose
 
 from modelyard.plans import benchmarks, embeddings, grading, runs, search, training
 from modelyard.sources.outputs import Outputs
+from modelyard.sources.stored import open_table
 from tests import brute_force
 from tests.support import keyed, records, table_rows, write_tables
 
@@ -84,7 +85,8 @@ def test_a_configured_grader_is_trained_stored_and_used(spark, sample_dir, out):
     log = {"metric_logs": f"{run}/metrics"}
     best = keyed(runs.top_checkpoints(spark, log), "rank")[1]
     assert best["val_loss"] == pytest.approx(brute_force.smooth_l1(scores - truth))
-    assert keyed(runs.epoch_metrics(spark, log), "metric", "epoch")["train_loss", 3]["n_steps"] == 8
+    last_epoch = keyed(runs.epoch_metrics(spark, log), "metric", "epoch")["train_loss", 3]
+    assert last_epoch["n_steps"] == -(-len(train) // short.batch_size)
 
 
 def test_the_best_usable_checkpoint_grades_the_essays(spark, tiny_dir, tmp_path):
@@ -135,3 +137,12 @@ def test_only_unseen_contents_are_embedded(spark, tiny_dir, tmp_path, out):
         assert_allclose(row["embedding"], expected[0], atol=1e-5)
     again = embeddings.embed_dataset_files(spark, folder, out=out)
     assert again.where("status = 'computed'").isEmpty()
+
+
+def test_embedding_one_dataset_leaves_the_stored_rows_of_the_others(spark, tiny_dir, tmp_path, out):
+    files = [("a", 1, "old", b"one"), ("a", 2, "new", b"two"), ("b", 1, "other", b"three")]
+    folder = write_tables(tmp_path, dataset_files=files)
+    (tmp_path / "model_registry.parquet").symlink_to(f"{tiny_dir}/model_registry.parquet")
+    for versions in ({"a": 1}, {"b": 1}, {"a": 2}):
+        embeddings.embed_dataset_files(spark, folder, versions=versions, out=out)
+    assert set(keyed(open_table(spark, f"{out}/files").read(), "path")) == {"new", "other"}

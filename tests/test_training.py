@@ -1,20 +1,21 @@
 from __future__ import annotations
 
+from dataclasses import astuple
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from modelyard.models.layers import Linear
 from modelyard.operators.datasets import train_test_split
-from modelyard.training import trainer
+from modelyard.training import replicas, trainer
 from modelyard.training.config import TrainConfig
-from modelyard.training.run_folder import RunFolder
+from modelyard.training.run_folder import Checkpoint, RunFolder
+from modelyard.training.schedule import Schedule
 from modelyard.training.scorers import EncoderScorer, LinearScorer
-from tests.support import keyed
+from tests.support import assert_same_rows, counted_jobs, keyed, tuples
 
 SCORER = LinearScorer(n_features=2, n_targets=1)
 
@@ -44,68 +45,128 @@ def test_encoder_gradient_matches_finite_differences():
 
 
 def test_dropout_is_unbiased_and_differs_by_step():
-    first, second = (trainer.dropout_factors(np.arange(-500, 500), 32, 0.25, 42, s) for s in (0, 1))
+    first, second = (
+        replicas.dropout_factors(np.arange(-500, 500), 32, 0.25, 42, s) for s in (0, 1)
+    )
     assert np.mean(first == 0) == pytest.approx(0.25, abs=0.01)
     assert first.mean() == pytest.approx(1, abs=0.02)
     assert abs(np.corrcoef(first.ravel(), second.ravel())[0, 1]) < 0.03
 
 
-def test_a_crash_while_saving_loses_and_repeats_nothing(spark, out, monkeypatch):
-    monkeypatch.setattr(trainer, "_MIN_ROWS_PER_TASK", 1)
-    config = TrainConfig(batches_per_epoch=4, accum_steps=2)
-    straight = trainer.fit(examples(spark), SCORER, RunFolder(spark, f"{out}/a", config))
+def all_replicas(rows, schedule: Schedule) -> list[replicas.Replica]:
+    return list(replicas.unpack(replicas.Replicas(rows, schedule).packed.toArrow(), schedule))
+
+
+def test_a_crash_inside_an_epoch_loses_and_repeats_nothing(spark, out, monkeypatch):
+    intervals = {"sync_steps": 3, "checkpoint_every": 4, "validate_every": 7}
+    config = TrainConfig(max_steps=16, average_weights=True, **intervals)
+    unbroken = RunFolder(spark, f"{out}/a", config)
+    straight = trainer.fit(examples(spark), SCORER, unbroken)
 
     run = RunFolder(spark, f"{out}/b", config)
-    trainer.fit(examples(spark), SCORER, run, stop_after=0)
+    stopped = trainer.fit(examples(spark), SCORER, run, stop_after=10)
+    assert stopped.final is None and run.latest().step == 8 and not run.final_model.exists()
 
-    def crash(epoch) -> None:
+    def crash_at_validation(progress) -> None:
+        if progress.step < 14:
+            return RunFolder.save_latest(run, progress)
         # A cut-off checkpoint, made up for the test.
-        folder = Path(run.epochs.path, "commit=000000002-part-")
+        folder = Path(run.path, "latest", "commit=000000005-full-14")
         folder.mkdir()
         (folder / "state.npz").write_bytes(b"PK")
         raise OSError("disk lost")
 
-    monkeypatch.setattr(run, "save_epoch", crash)
+    monkeypatch.setattr(run, "save_latest", crash_at_validation)
     with pytest.raises(OSError):
         trainer.fit(examples(spark), SCORER, run)
 
     restarted = RunFolder(spark, f"{out}/b", config)
+    assert restarted.latest().step == 12
     resumed = trainer.fit(examples(spark, partitions=5), SCORER, restarted)
-    assert_allclose(
-        [e.state.params for e in resumed], [e.state.params for e in straight], atol=1e-12
-    )
+    assert [(c.step, c.epoch) for c in resumed.checkpoints] == [(7, 1), (14, 2), (16, 2)]
+    for a, b in zip(*([*h.checkpoints, h.final] for h in (resumed, straight)), strict=True):
+        assert_allclose(np.hstack(astuple(a)), np.hstack(astuple(b)), atol=1e-12)
+    assert_same_rows(*(tuples(r.metrics().drop("logged_at")) for r in (restarted, unbroken)))
     logged = keyed(restarted.metrics(), "metric", "step")
-    assert sorted(step for metric, step in logged if metric == "train_loss") == list(range(6))
+    assert sorted(step for metric, step in logged if metric == "train_loss") == list(range(1, 17))
+
+
+@pytest.mark.parametrize("n_replicas", [1, 3])
+def test_rounds_equal_plain_adamw_with_averaging(spark, out, n_replicas):
+    config = TrainConfig(epochs=2, batch_size=23, replicas=n_replicas, sync_steps=2, dropout=0.0)
+    split, run = examples(spark), RunFolder(spark, out, config)
+    history = trainer.fit(split, SCORER, run)
+
+    def local_steps(replica: replicas.Replica, state: np.ndarray, steps: range) -> tuple:
+        (head, mean, square), n_rows = state, 0
+        for t, batch in zip(steps, replica.batches(steps)):
+            if rows := batch.to_pylist():
+                x = np.array([[*row["state"], 1] for row in rows])
+                errors = x @ head - [row["labels"][0] for row in rows]
+                gradient = errors.clip(-1, 1) @ x / len(x)
+                gradient /= max(1, np.linalg.norm(gradient))
+                mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+                step = mean / (1 - 0.9**t) / (np.sqrt(square / (1 - 0.999**t)) + 1e-8)
+                rate = 0.03 * (1 + np.cos(np.pi * (t - 1) / 6)) / 2
+                head, n_rows = head - rate * (step + [0.01, 0.01, 0] * head), n_rows + len(x)
+        return (head, mean, square), n_rows
+
+    shares, state = all_replicas(split.train, Schedule(config, 48)), np.zeros((3, 3))
+    for steps in (range(1, 3), range(3, 4), range(4, 6), range(6, 7)):
+        ends, n_rows = zip(*(local_steps(replica, state, steps) for replica in shares))
+        state = np.average(ends, axis=0, weights=n_rows)
+    assert_allclose(history.final.params, state[0], atol=1e-12)
+    losses = run.metrics().where("metric = 'train_loss'").select("step", "weight")
+    assert tuples(losses) == list(enumerate([23, 23, 2] * 2, 1))
 
 
 def test_gradient_steps_find_the_true_head(spark, out):
-    config = TrainConfig(dropout=0.0, learning_rate=0.2)
+    config = TrainConfig(batch_size=6, dropout=0.0, learning_rate=0.2)
     history = trainer.fit(examples(spark), SCORER, RunFolder(spark, out, config))
-    assert_allclose(history[-1].state.params, [2, 0, 1], atol=0.3)
+    assert_allclose(history.final.params, [2, 0, 1], atol=0.3)
+
 
+def test_a_thousand_steps_take_a_few_dozen_jobs(spark, out):
+    split, config = examples(spark), TrainConfig(max_steps=1100, sync_steps=50, validate_every=100)
+    with counted_jobs(spark) as n_jobs:
+        history = trainer.fit(split, SCORER, RunFolder(spark, out, config))
+    assert history.final.step == 1100 and n_jobs() <= 22 + 11 + 9
+
+
+def test_replicas_are_bounded_and_each_epoch_takes_every_row_once_in_a_new_order(spark):
+    schedule = Schedule(TrainConfig(max_epoch_steps=10, replica_rows=40), n_rows=250)
+    shares = all_replicas(spark.range(250), schedule)
+    assert sorted(len(replica.rows) for replica in shares) == [35] * 2 + [36] * 5
 
-def test_a_step_reads_only_its_batch_and_each_epoch_is_shuffled_anew(spark):
     def batch_ids(steps: range) -> list[set[int]]:
-        with trainer.epoch_batches(spark.range(60), 60, steps, seed=1) as batches:
-            files = [[url.removeprefix("file://") for url in df.inputFiles()] for _, df in batches]
-            ids = [set(pq.read_table(paths)["id"].to_pylist()) for paths in files]
-        assert not Path(files[0][0]).exists()
-        return ids
+        batches = zip(*(replica.batches(steps) for replica in shares))
+        return [{i for share in batch for i in share["id"].to_pylist()} for batch in batches]
 
-    first, second = batch_ids(range(3)), batch_ids(range(3, 6))
-    assert first != second and sorted(i for batch in first for i in batch) == list(range(60))
+    first, second = batch_ids(range(1, 9)), batch_ids(range(9, 17))
+    assert first != second and [len(batch) for batch in first] == [32] * 7 + [26]
+    assert set.union(*first) == set.union(*second) == set(range(250))
 
 
 def test_patience_ends_a_run_that_does_not_improve(spark, out):
     run = RunFolder(spark, out, TrainConfig(epochs=9, batch_size=64, learning_rate=0.0, patience=2))
-    assert [e.improved for e in trainer.fit(examples(spark), SCORER, run)] == [True, False, False]
+    assert trainer.fit(examples(spark), SCORER, run).improved() == [True, False, False]
     assert len(run.best_model.commits()) == 1
 
 
+def test_checkpoints_are_kept_by_the_monitored_metric():
+    figures = [(1.0, np.nan), (2.0, 5.0), (3.0, 4.0), (4.0, 4.0)]
+    checkpoints = [Checkpoint(step, 0, None, 0.0, *f) for step, f in enumerate(figures)]
+    for monitor, steps in (("val_loss", [0, 1]), ("val_mcrmse", [2, 3])):
+        history = trainer.History(TrainConfig(monitor=monitor, keep_checkpoints=2), checkpoints)
+        assert [checkpoint.step for checkpoint in history.kept] == steps
+
+
 def test_schedule_warms_up_decays_and_stays_at_zero():
     config = TrainConfig(learning_rate=1.0, warmup_steps=2)
     assert [config.rate_at(step, 4) for step in range(6)] == pytest.approx([0, 0.5, 1, 0.5, 0, 0])
-    assert TrainConfig(batch_size=8, accum_steps=4).steps_in_epoch(42) == 2
+    by_32 = TrainConfig(batch_size=8, accum_steps=4)
+    assert Schedule(by_32, 42).epoch_steps == 2
+    assert [Schedule(by_32, n).step_rows for n in (1, 32_000, 32_001)] == [32, 32, 64]
 
 
 def test_settings_come_from_a_file_and_are_checked(tmp_path):

@@ -21,6 +21,19 @@ def saved_layers(spark, run: str) -> dict:
     return {row["layer"]: (np.array(row["weight"]), np.array(row["bias"])) for row in rows}
 
 
+def kept_files(spark, run: str) -> set[str]:
+    kept = Path(CommitFolder(spark, f"{run}/checkpoints").newest().path.removeprefix("file:"))
+    return {file.name for file in kept.glob("epoch=*")}
+
+
+def logged_values(spark, run: str) -> dict[str, dict[int, dict]]:
+    by_metric = defaultdict(dict)
+    log = StoredTable(spark, f"{run}/metrics").read()
+    for (metric, step), row in sorted(keyed(log, "metric", "step").items()):
+        by_metric[metric][step] = row
+    return by_metric
+
+
 def check_predictions(result: dict, essays: brute_force.Essays) -> np.ndarray:
     """Check sides, equal texts and held-out error; return the validation scores."""
     assert len(result) == len(essays.validation) + len(essays.training)
@@ -46,16 +59,15 @@ def test_scorer_learns_and_keeps_its_three_best_checkpoints(spark, data_dir, out
     run = outputs.last_report()["run"]
     log = StoredTable(spark, f"{run}/metrics").read()
     assert {key[0] for key in keyed(log, "metric", "step")} == {
-        "train_loss", "lr", "grad_norm", "val_loss"
+        "train_loss", "lr", "grad_norm", "val_loss", "val_mcrmse"
     }
     best = keyed(top_checkpoints(epoch_losses(log.where("metric = 'val_loss'"))), "rank")
     assert brute_force.smooth_l1(scores - essays.val_y) == pytest.approx(best[1]["val_loss"])
-    kept = Path(CommitFolder(spark, f"{run}/checkpoints").newest().path.removeprefix("file:"))
-    assert {file.name for file in kept.glob("epoch=*")} == {r["file_name"] for r in best.values()}
+    assert kept_files(spark, run) == {row["file_name"] for row in best.values()}
 
 
 def test_the_quality_comes_from_the_optimizer_steps(spark, sample_dir):
-    idle = replace(training.COSINE_RUN, learning_rate=0.0, epochs=1, batches_per_epoch=2)
+    idle = replace(training.COSINE_RUN, learning_rate=0.0, epochs=1)
     result = keyed(training.train_essay_scorer(spark, sample_dir, config=idle), "essay_id")
     with pytest.raises(AssertionError, match="0.75"):
         check_predictions(result, brute_force.essays(sample_dir))
@@ -93,6 +105,54 @@ def test_resumed_run_equals_the_unbroken_one(spark, sample_dir):
         assert resumed["val_loss"] == pytest.approx(brute_force.smooth_l1(errors))
 
 
+def test_a_step_budget_is_spent_exactly_and_validated_inside_epochs(spark, data_dir, out):
+    essays = brute_force.essays(data_dir)
+    rows = records(training.train_by_step_budget(spark, data_dir, out=out))
+    batches = [len(essays.training[i : i + 32]) for i in range(0, len(essays.training), 32)]
+    assert [row["step"] for row in rows] == list(range(100, 1101, 100))
+    best = sorted(rows, key=lambda row: row["val_loss"])[:3]
+    for row in rows:
+        assert (row["epoch"], row["kept"]) == ((row["step"] - 1) // len(batches), row in best)
+        errors = essays.val_errors(row["params"])
+        assert row["val_loss"] == pytest.approx(brute_force.smooth_l1(errors))
+    if essays.is_large:
+        assert best[0]["val_loss"] <= 0.6 * brute_force.smooth_l1(essays.errors_of_means)
+
+    run = Outputs(spark, out).last_report()["run"]
+    name = "epoch={epoch:02d}-step={step}-val_loss={val_loss:.4f}.ckpt"
+    assert kept_files(spark, run) == {name.format(**row) for row in best}
+    log = logged_values(spark, run)
+    assert list(log["lr"]) == list(log["grad_norm"]) == list(range(1, 1101))
+    assert [row["weight"] for row in log["train_loss"].values()] == (batches * 1100)[:1100]
+    rates = [log["lr"][step]["value"] / 0.03 for step in (50, 100, 550, 1000, 1100)]
+    assert rates == pytest.approx([0.5, 1, 0.5, 0, 0])
+
+
+def test_the_averaged_head_is_the_final_model(spark, data_dir, out):
+    essays = brute_force.essays(data_dir)
+    *epochs, averaged = records(training.train_with_weight_averaging(spark, data_dir, out=out))
+    assert [(row["kind"], row["epoch"]) for row in epochs] == [("checkpoint", e) for e in range(10)]
+    assert (averaged["kind"], averaged["epoch"]) == ("averaged", 9)
+    assert len({tuple(row["params"]) for row in epochs}) == 10
+    assert_allclose(averaged["params"], np.mean([row["params"] for row in epochs[7:]], axis=0))
+    best = sorted(epochs, key=lambda row: row["val_mcrmse"])[:3]
+    for row in (*epochs, averaged):
+        errors = essays.val_errors(row["params"])
+        expected = [brute_force.smooth_l1(errors), brute_force.mcrmse(errors), row in best]
+        assert [row["val_loss"], row["val_mcrmse"], row["kept"]] == pytest.approx(expected)
+    if essays.is_large:
+        assert averaged["val_mcrmse"] <= 0.75 * brute_force.mcrmse(essays.errors_of_means)
+
+    run = Outputs(spark, out).last_report()["run"]
+    name = "epoch={epoch:02d}-val_mcrmse={val_mcrmse:.4f}.ckpt"
+    assert kept_files(spark, run) == {name.format(**row) for row in best}
+    rates = logged_values(spark, run)["lr"].values()
+    assert all((row["value"] == 0.001) == (row["epoch"] >= 7) for row in rates)
+    graded = keyed(serving.score_essays(spark, data_dir, model=f"{run}/final_model"), "essay_id")
+    scores = [list(graded[essay["essay_id"]].values())[1:] for essay in essays.validation]
+    assert_allclose(scores - essays.val_y, essays.val_errors(averaged["params"]), atol=1e-6)
+
+
 def test_finetuning_changes_the_encoder_and_stores_it(spark, data_dir, out):
     essays = brute_force.essays(data_dir)
     result = keyed(training.finetune_essay_encoder(spark, data_dir, out=out), "essay_id")
@@ -138,7 +198,7 @@ def test_sweep_settings_do_not_affect_each_other(spark, sample_dir, out):
 
 
 def test_other_settings_start_a_new_run_in_the_same_folder(spark, tiny_dir, out):
-    config = replace(training.LINEAR_RUN, epochs=1, batches_per_epoch=2)
+    config = replace(training.LINEAR_RUN, epochs=1)
 
     def train(seed: int) -> list[dict]:
         settings = replace(config, seed=seed)
