@@ -29,6 +29,7 @@ from modelyard.plans import (
     training,
     versions,
     video,
+    workspaces,
 )
 from modelyard.session import build_session
 from modelyard.sources.outputs import Outputs
@@ -51,6 +52,7 @@ _MODULES = (
     exports,
     versions,
     video,
+    workspaces,
 )
 
 
@@ -98,6 +100,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
         kind = typing.get_args(hint)[1]
         parse = TrainConfig().updated_from if kind is TrainConfig else kind
         option = {"action": _Named, "const": parse, "nargs": "+", "metavar": "NAME=VALUE"}
+    elif hint is bool:
+        option = {"action": argparse.BooleanOptionalAction}
     elif hint is TrainConfig:
         option = {"type": default.updated_from, "help": f"TOML or JSON file that amends {default}"}
     elif hint is VideoDecoder:

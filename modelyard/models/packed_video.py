@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 from modelyard.operators.video import RAW_HEADER, VideoInfo
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_ZSTANDARD_MAGIC = b"\x28\xb5\x2f\xfd"
 _CHUNK_BYTES = 1 << 14
 
 
-def _unpacked_chunks(content: bytes) -> Iterator[bytes]:
+def _unpacked_chunks(file: BinaryIO) -> Iterator[bytes]:
     """Unpack exactly one gzip member or Zstandard frame, a little at a time."""
-    if content.startswith(_GZIP_MAGIC):
-        unpacker = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
-    else:
+    packed = file.read(_CHUNK_BYTES)
+    if packed.startswith(_ZSTANDARD_MAGIC):
         import zstandard
 
         unpacker = zstandard.ZstdDecompressor().decompressobj()
-    for start in range(0, len(content), _CHUNK_BYTES):
-        yield unpacker.decompress(content[start : start + _CHUNK_BYTES])
+    else:
+        unpacker = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+    while packed:
+        yield unpacker.decompress(packed)
+        packed = file.read(_CHUNK_BYTES)
     if not unpacker.eof or unpacker.unused_data:
         raise ValueError("the file is not exactly one compressed stream")
 
@@ -28,10 +31,10 @@ def _unpacked_chunks(content: bytes) -> Iterator[bytes]:
 class PackedVideoDecoder:
     """Holds one chunk and one frame of a video at a time. Zstandard needs ``zstandard``."""
 
-    def probe(self, content: bytes) -> VideoInfo:
+    def probe(self, file: BinaryIO) -> VideoInfo:
         """Unpacks the whole file, which verifies its checksum and needs no stated size."""
         header, n_bytes = b"", 0
-        for chunk in _unpacked_chunks(content):
+        for chunk in _unpacked_chunks(file):
             header += chunk[: RAW_HEADER.size - len(header)]
             n_bytes += len(chunk)
         magic, width, height, fps_num, fps_den = RAW_HEADER.unpack(header)
@@ -40,8 +43,8 @@ class PackedVideoDecoder:
         n_frames = (n_bytes - RAW_HEADER.size) // (width * height * 3)
         return VideoInfo(width, height, fps_num, fps_den, n_frames)
 
-    def frames(self, content: bytes, frame_nos: Sequence[int]) -> Iterator[bytes]:
-        chunks, held, n_passed = _unpacked_chunks(content), bytearray(), 0
+    def frames(self, file: BinaryIO, frame_nos: Sequence[int]) -> Iterator[bytes]:
+        chunks, held, n_passed = _unpacked_chunks(file), bytearray(), 0
 
         def read(start: int, size: int) -> bytes:
             nonlocal n_passed

@@ -1,4 +1,7 @@
-"""Videos as rows of ``path, content``: probing them, planning clips and extracting frames.
+"""Probing videos, planning clips and extracting frames.
+
+A video is a ``path`` with either its ``content`` or the ``location`` of a file. Such a file may
+have any size, because only its header and the planned frames are read.
 
 Without a decoder, content is raw: ``RGB8``, then width, height and the frame rate's numerator and
 denominator as big-endian 16-bit numbers, then the frames. Rates stay exact fractions throughout,
@@ -7,27 +10,36 @@ since 30000/1001 frames per second rounds differently as a float.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import struct
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple, Protocol
+from itertools import groupby
+from typing import BinaryIO, NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from modelyard.functions.arrays import bind
-from modelyard.functions.arrow import batch_udf, map_batches, skipping_nulls
+from modelyard.functions.arrow import batch_udf, map_batches, with_fields
+from modelyard.operators.skew import deal_out
+from modelyard.sources.folders import open_file
+from modelyard.sources.ranges import read_ranges
+from modelyard.workspace import materialize
 
 RAW_HEADER = struct.Struct(">4s4H")
 WHOLE_SECONDS = "bigint(n_frames) * fps_den DIV fps_num"
 WHOLE_FPS = "fps_num DIV fps_den"
 
+RUN_BYTES = 4 << 20
+
+_FRAME_BYTES = "3L * width * height"
 _BYTES_PER_BATCH = 16 << 20
 _FRAMES_PER_BATCH = 10_000
 _FRAME = pa.schema(
     [
-        ("path", pa.string()),
         *((name, pa.int32()) for name in ("clip_no", "position", "frame_no", "height", "width")),
         ("pixels", pa.binary()),
         ("problem", pa.string()),
@@ -44,55 +56,84 @@ class VideoInfo(NamedTuple):
 
 
 class VideoDecoder(Protocol):
-    """A picklable codec. A video on which it raises is reported and does not stop the job."""
+    """A picklable codec, which gets a video as a file that it may read and seek in.
+
+    A video on which it raises is reported and does not stop the job.
+    """
 
-    def probe(self, content: bytes) -> VideoInfo: ...
+    def probe(self, file: BinaryIO) -> VideoInfo: ...
 
-    def frames(self, content: bytes, frame_nos: Sequence[int]) -> Iterable[bytes]:
+    def frames(self, file: BinaryIO, frame_nos: Sequence[int]) -> Iterable[bytes]:
         """The RGB bytes of these frames, whose numbers ascend."""
 
 
+def _source(videos: DataFrame) -> str:
+    return "content" if "content" in videos.columns else "location"
+
+
+def _open(source: bytes | str | None) -> BinaryIO | None:
+    return io.BytesIO(source) if isinstance(source, bytes) else open_file(source)
+
+
+def _fetch(ranges: DataFrame) -> DataFrame:
+    """Add ``file_size``, and the ``bytes`` that each row's ``start, length`` name in its video."""
+    if _source(ranges) == "location":
+        return read_ranges(ranges)
+    part = "substr(content, int(start + 1), int(length)) AS bytes"
+    return ranges.selectExpr("*", "bigint(octet_length(content)) AS file_size", part)
+
+
 def probe_videos(videos: DataFrame, decoder: VideoDecoder | None = None) -> DataFrame:
-    """Add ``status`` (ok, missing or unreadable) and, where it is ok, the ``VideoInfo`` fields."""
+    """Add ``size_bytes``, ``status`` (ok, missing or unreadable) and, if ok, the ``VideoInfo``."""
     info = _raw_info(videos) if decoder is None else _decoded_info(videos, decoder)
     valid = "least(info.width, info.height, info.fps_num, info.fps_den) > 0 AND info.n_frames >= 0"
-    return info.selectExpr(
+    probed = info.selectExpr(
         *videos.columns,
-        f"CASE WHEN content IS NULL THEN 'missing' WHEN {valid} THEN 'ok' ELSE 'unreadable' END"
+        "file_size AS size_bytes",
+        f"CASE WHEN file_size IS NULL THEN 'missing' WHEN {valid} THEN 'ok' ELSE 'unreadable' END"
         " AS status",
         *(f"IF({valid}, info.{name}, NULL) AS {name}" for name in VideoInfo._fields),
     )
+    return materialize(probed) if _source(videos) == "location" else probed
 
 
 def _raw_info(videos: DataFrame) -> DataFrame:
-    has_header = f"""octet_length(content) >= {RAW_HEADER.size}
-        AND substr(content, 1, 4) = binary('RGB8')"""
-    header = videos.selectExpr("*", f"IF({has_header}, hex(substr(content, 5, 8)), NULL) AS header")
+    heads = _fetch(videos.selectExpr("*", "0L AS start", f"{RAW_HEADER.size}L AS length"))
+    has_header = f"file_size >= {RAW_HEADER.size} AND substr(bytes, 1, 4) = binary('RGB8')"
+    header = heads.selectExpr("*", f"IF({has_header}, hex(substr(bytes, 5, 8)), NULL) AS header")
     width, height, fps_num, fps_den = (
         f"int(conv(substr(header, {1 + 4 * i}, 4), 16, 10))" for i in range(4)
     )
-    n_frames = f"(octet_length(content) - {RAW_HEADER.size}) DIV nullif(3L * {width} * {height}, 0)"
+    n_frames = f"(file_size - {RAW_HEADER.size}) DIV nullif(3L * {width} * {height}, 0)"
     return header.selectExpr(
         "*",
         f"""struct({width} AS width, {height} AS height, {fps_num} AS fps_num,
-            {fps_den} AS fps_den, int({n_frames}) AS n_frames) AS info""",
+            {fps_den} AS fps_den, {n_frames} AS n_frames) AS info""",
     )
 
 
 def _decoded_info(videos: DataFrame, decoder: VideoDecoder) -> DataFrame:
-    info_type = pa.struct([(name, pa.int32()) for name in VideoInfo._fields])
+    info_type = pa.struct(dict.fromkeys(VideoInfo._fields, pa.int32()) | {"n_frames": pa.int64()})
+    result_type = pa.struct({"file_size": pa.int64(), "info": info_type})
 
-    def probe_one(content: pa.Scalar) -> pa.Scalar:
+    def probe_one(source: pa.Scalar) -> pa.Scalar:
+        size = 0
         try:
-            return pa.scalar(tuple(decoder.probe(content.as_py())), info_type)
+            if (file := _open(source.as_py())) is None:
+                return pa.scalar(None, result_type)
+            with file:
+                size = file.seek(0, io.SEEK_END)
+                file.seek(0)
+                return pa.scalar((size, tuple(decoder.probe(file))), result_type)
         except Exception:
-            return pa.scalar(None, info_type)
+            return pa.scalar((size, None), result_type)
 
-    def probe(contents: pa.Array) -> pa.Array:
-        return pa.array([probe_one(content) for content in contents], info_type)
+    def probe(sources: pa.Array) -> pa.Array:
+        return pa.array([probe_one(source) for source in sources], result_type)
 
-    returns = from_arrow_schema(pa.schema(info_type))
-    return videos.withColumn("info", batch_udf(skipping_nulls(probe), returns)("content"))
+    returns = from_arrow_schema(pa.schema(result_type))
+    dealt = deal_out(videos, "location") if _source(videos) == "location" else videos
+    return with_fields(dealt, batch_udf(probe, returns)(_source(videos)))
 
 
 def clip_layout(
@@ -136,62 +177,119 @@ def plan_clips(layout: DataFrame) -> DataFrame:
     )
 
 
-def extract_frames(layout: DataFrame, decoder: VideoDecoder | None = None) -> DataFrame:
-    """Decode the clips of a ``clip_layout``, where each video was read and with no shuffle.
+def extract_frames(
+    layout: DataFrame, decoder: VideoDecoder | None = None, key: Sequence[str] = ("path",)
+) -> DataFrame:
+    """Decode the clips of a ``clip_layout``, without shuffling any pixels.
 
-    Gives ``path, clip_no, position, frame_no, height, width, pixels``. A video that cannot be read
-    gives a row with a ``problem`` instead, after any frames that came out before the failure.
+    Gives the ``key`` and ``clip_no, position, frame_no, height, width, pixels``. A video that
+    cannot be read gives a row with a ``problem`` instead, after any frames that came out before the
+    failure.
     """
-    return _cut_raw_frames(layout) if decoder is None else _decode_frames(layout, decoder)
-
+    if decoder is not None:
+        return _decode_frames(layout, decoder, key)
+    frame = f"substr(run, int(1 + i * {_FRAME_BYTES}), int({_FRAME_BYTES}))"
+    frames = bind("run", "pixels", f"transform(sequence(0, run_length - 1), i -> {frame})")
+    return (
+        read_runs(layout, key)
+        .selectExpr("* EXCEPT (pixels)", f"posexplode_outer({frames}) AS (i, pixels)")
+        .selectExpr(
+            *(*key, "clip_no", "int(position + i) AS position", "int(frame_no + i) AS frame_no"),
+            *("height", "width", "pixels", "problem"),
+        )
+    )
 
-def raw_clip(clip_no: str = "0") -> str:
-    """An expression on a ``clip_layout`` of raw videos: the pixels of each frame of one clip."""
-    frame_no, size = f"{clip_no} * clip_step + i * stride", "width * height * 3"
-    pixels = f"substr(bytes, int({RAW_HEADER.size + 1} + ({frame_no}) * {size}), {size})"
-    frames = bind("bytes", "content", f"transform(sequence(0, clip_length - 1), i -> {pixels})")
-    return f"IF({clip_no} < n_clips, {frames}, NULL)"
 
+def read_runs(layout: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
+    """The clips of a ``clip_layout`` of raw videos as *runs* of consecutive frames.
 
-def _cut_raw_frames(layout: DataFrame) -> DataFrame:
-    return (
-        layout.selectExpr("*", "explode(sequence(0, greatest(n_clips - 1, 0))) AS clip_no")
-        .selectExpr("*", f"posexplode_outer({raw_clip('clip_no')}) AS (position, pixels)")
-        .where("pixels IS NOT NULL OR status != 'ok'")
+    A run has the columns of its first frame in ``extract_frames``, its ``run_length``, its clip's
+    ``clip_length``, and the ``pixels`` of all its frames. It has as many frames as fit in
+    ``RUN_BYTES``, but one at least, so that many tasks share a long clip.
+    """
+    longest = f"IF(stride = 1, greatest({RUN_BYTES} DIV ({_FRAME_BYTES}), 1), 1)"
+    last = "IF(n_clips > 0, clip_length - 1, NULL)"
+    planned = (
+        layout.where("n_clips > 0 OR status != 'ok'")
+        .selectExpr("*", "explode_outer(IF(n_clips > 0, sequence(0, n_clips - 1), NULL)) clip_no")
+        .selectExpr("*", f"explode_outer(sequence(0, {last}, {longest})) AS position")
         .selectExpr(
-            *("path", "IF(status = 'ok', clip_no, NULL) AS clip_no", "position"),
-            "int(clip_no * clip_step + position * stride) AS frame_no",
-            *("height", "width", "pixels", "nullif(status, 'ok') AS problem"),
+            *(*key, _source(layout), "status", "clip_no", "clip_length", "height", "width"),
+            *("position", "clip_no * clip_step + position * stride AS frame_no"),
+            f"IF(status = 'ok', int(least({longest}, clip_length - position)), NULL) AS run_length",
         )
+        .withColumn("start", F.expr(f"{RAW_HEADER.size} + frame_no * {_FRAME_BYTES}"))
+        .withColumn("length", F.expr(f"run_length * {_FRAME_BYTES}"))
     )
+    is_whole = "octet_length(bytes) = length"
+    return _fetch(planned).selectExpr(
+        *(*key, "clip_no", "clip_length", "position", "frame_no", "height", "width"),
+        f"IF({is_whole}, run_length, NULL) AS run_length",
+        f"IF({is_whole}, bytes, NULL) AS pixels",
+        f"IF({is_whole}, NULL, IF(status = 'ok', 'changed', status)) AS problem",
+    )
+
+
+def first_clip_bytes(layout: DataFrame) -> DataFrame:
+    """Add ``bytes``, all frames of the first clip, to a layout of raw videos with a stride of 1."""
+    length = f"IF(n_clips > 0, clip_length * {_FRAME_BYTES}, NULL) AS length"
+    return _fetch(layout.selectExpr("*", f"{RAW_HEADER.size}L AS start", length))
 
 
-def _decode_frames(layout: DataFrame, decoder: VideoDecoder) -> DataFrame:
-    videos = layout.selectExpr(
-        "struct(path, status, height, width, n_clips, clip_length, clip_step, stride) AS video",
-        "IF(n_clips > 0, content, NULL) AS content",
+def hash_clips(runs: DataFrame) -> DataFrame:
+    """Each ``path, clip_no`` of stored runs with its ``clip_hash``, the MD5 of all its pixels.
+
+    Only clips of several runs are shuffled, and those stream through their task a run at a time.
+    """
+
+    def hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for (path, clip_no), clip in groupby(rows, lambda row: row[:2]):
+            digest = hashlib.md5()
+            for *_, pixels in clip:
+                digest.update(pixels.as_buffer())
+            row = {"path": [path], "clip_no": [clip_no], "clip_hash": [digest.hexdigest()]}
+            yield pa.record_batch(row)
+
+    short = runs.where("run_length = clip_length").select("path", "clip_no", F.md5("pixels"))
+    long = runs.where("run_length < clip_length").repartition("path", "clip_no")
+    ordered = long.sortWithinPartitions("path", "clip_no", "position")
+    schema = "path string, clip_no int, clip_hash string"
+    hashed = ordered.select("path", "clip_no", "pixels").mapInArrow(hash_in_order, schema)
+    return hashed.union(short)
+
+
+def _decode_frames(layout: DataFrame, decoder: VideoDecoder, key: Sequence[str]) -> DataFrame:
+    videos = layout.where("n_clips > 0 OR status != 'ok'").selectExpr(
+        f"""struct({", ".join(key)}, status, height, width,
+            n_clips, clip_length, clip_step, stride) AS video""",
+        f"IF(n_clips > 0, {_source(layout)}, NULL) AS source",
     )
+    schema = pa.schema([*to_arrow_schema(layout.select(*key).schema), *_FRAME])
 
-    def frames_of(video: dict, content: bytes) -> Iterator[dict]:
+    def frames_of(video: dict, file: BinaryIO) -> Iterator[dict]:
         size = video["height"] * video["width"] * 3
         for clip_no in range(video["n_clips"]):
             first = clip_no * video["clip_step"]
             wanted = range(first, first + video["clip_length"] * video["stride"], video["stride"])
-            decoded = zip(wanted, decoder.frames(content, wanted), strict=True)
+            file.seek(0)
+            decoded = zip(wanted, decoder.frames(file, wanted), strict=True)
             for position, (no, pixels) in enumerate(decoded):
                 if len(pixels) != size:
                     raise ValueError(f"frame {no} has {len(pixels)} bytes, not {size}")
                 yield dict(video, clip_no=clip_no, position=position, frame_no=no, pixels=pixels)
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
-        for video, content in zip(batch["video"].to_pylist(), batch["content"], strict=True):
+        for video, source in zip(batch["video"].to_pylist(), batch["source"], strict=True):
+            named = {column: video[column] for column in key}
             if video["status"] != "ok":
-                yield {"path": video["path"], "problem": video["status"]}
+                yield named | {"problem": video["status"]}
                 continue
             try:
-                yield from frames_of(video, content.as_py())
+                with _open(source.as_py()) as file:
+                    yield from frames_of(video, file)
             except Exception as error:
-                yield {"path": video["path"], "problem": f"undecodable: {error!r}"}
+                yield named | {"problem": f"undecodable: {error!r}"}
 
     def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
@@ -199,8 +297,8 @@ def _decode_frames(layout: DataFrame, decoder: VideoDecoder) -> DataFrame:
             rows.append(row)
             n_bytes += len(row.get("pixels", b""))
             if n_bytes >= _BYTES_PER_BATCH or len(rows) >= _FRAMES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, _FRAME)
+                yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _FRAME)
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return map_batches(videos, decode, from_arrow_schema(_FRAME))
+    return map_batches(videos, decode, from_arrow_schema(schema))

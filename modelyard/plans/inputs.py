@@ -12,9 +12,8 @@ from modelyard.operators.corpus import parse_splits
 from modelyard.operators.datasets import Split, score_problem, train_test_split
 from modelyard.operators.requests import decode_texts
 from modelyard.operators.skew import first_listings, spread
-from modelyard.operators.versions import files_of, nth_versions
+from modelyard.operators.versions import file_manifest, files_of, nth_versions
 from modelyard.sources.corpus import read_embeddings
-from modelyard.sources.folders import read_listed
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.tables import (
     MEASURES,
@@ -93,13 +92,19 @@ def corpus_pairs(files: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def chosen_files(
-    spark: SparkSession, data: Inputs, versions: Mapping[str, int] | None, default: int = -1
+    spark: SparkSession,
+    data: Inputs,
+    versions: Mapping[str, int] | None,
+    default: int = -1,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """The files of one version of each named dataset, or else of every dataset's n-th version.
 
     ``default`` is that n, counted from 0 up or from -1 down. An unknown version is an error.
+    The choice is made among ``files``, by default those of ``dataset_files``.
     """
-    files = read_table(spark, data, "dataset_files").drop("modified_at")
+    if files is None:
+        files = read_table(spark, data, "dataset_files").drop("modified_at")
     if versions is None:
         return files_of(files, nth_versions(files, default))
     named = small_table(spark, list(versions.items()), "dataset string, version_no int")
@@ -108,11 +113,25 @@ def chosen_files(
     return files_of(files, named)
 
 
+def chosen_manifests(
+    spark: SparkSession,
+    data: Inputs,
+    versions: Mapping[str, int] | None,
+    manifests: str | None,
+    default: int = -1,
+) -> DataFrame:
+    """The manifests of ``chosen_files``, or the same choice from a stored table of manifests."""
+    if manifests is None:
+        return file_manifest(chosen_files(spark, data, versions, default))
+    return chosen_files(spark, data, versions, default, read_parquet(spark, manifests))
+
+
 def listed_videos(spark: SparkSession, data: Inputs, locations: str | None = None) -> DataFrame:
-    """``path, content`` from ``videos``, or from the files that the table ``locations`` names."""
+    """``path, content`` from ``videos``, or each ``path, location`` of the table ``locations``."""
     if locations is None:
         return read_table(spark, data, "videos")
-    return read_listed(read_parquet(spark, locations, "path string, location string"))
+    listed = read_parquet(spark, locations, "path string, location string")
+    return listed.groupBy("path").agg(F.min("location").alias("location"))
 
 
 def distinct_videos(spark: SparkSession, data: Inputs, locations: str | None = None) -> DataFrame:

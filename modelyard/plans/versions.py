@@ -6,12 +6,14 @@ No job changes ``store_objects``. Those that add objects keep a working copy und
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.skew import broadcast_if_few, keep_matching, lookup
+from modelyard.operators.skew import keep_matching, lookup
+from modelyard.operators.tracking import FILE_STATE, ListedFiles, TableFiles, changes_since
 from modelyard.operators.versions import (
     HISTORY_KEY,
     VERSION,
@@ -25,8 +27,8 @@ from modelyard.operators.versions import (
     reconcile_objects,
     verify_objects,
 )
-from modelyard.plans.inputs import chosen_files
-from modelyard.sources.folders import read_folder
+from modelyard.plans.inputs import chosen_files, chosen_manifests
+from modelyard.sources.folders import absolute, list_folder
 from modelyard.sources.object_store import WorkingStore, Workspace
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.stored import GroupedTable
@@ -53,48 +55,57 @@ def track_dataset_versions(
     folder: str | None = None,
     dataset: str = "dataset",
     version_no: int = 1,
+    rehash: bool = False,
     out: str | None = None,
 ) -> DataFrame:
     """Hash every file, write the manifests and add each new content to the cache once.
 
-    The files are the ``dataset_files`` table, or those under ``folder`` as one version of
-    ``dataset``. ``was_cached`` says that the cache's listing held a file's content before.
+    The files are the ``dataset_files`` table, or those of any size under ``folder`` as one version
+    of ``dataset``. When a folder is tracked again, files whose size and time are unchanged are not
+    read unless ``rehash`` is set. ``was_cached`` says that the cache's listing held a file's
+    content before.
     """
     outputs = Outputs(spark, out, "track_dataset_versions")
+    cache = _store(outputs, data, "cache")
+    # Contents go in first, so that a manifest never names an object that is not there.
     if folder is None:
-        files = read_table(spark, data, "dataset_files").select(*_FILE, "content")
-        label = outputs.label(data, "dataset_files", "store_objects")
+        files = TableFiles(read_table(spark, data, "dataset_files"), _FILE)
+        files.store_in(cache)
+        manifest, label = files.manifest, outputs.label(data, "dataset_files", "store_objects")
     else:
         version = {"dataset": F.lit(dataset), "version_no": F.lit(version_no)}
-        files, label = read_folder(spark, folder).withColumns(version), ""
-
-    cache = _store(outputs, data, "cache")
-    known = cache.copies().selectExpr("object_hash", "true AS is_known").distinct()
-    # A file is read once, for both its hash and its content, so an edit cannot come between them.
-    read = materialize(
-        file_manifest(files.selectExpr("*", "content AS bytes"))
-        .join(broadcast_if_few(materialize(known)), "object_hash", "left")
-        .selectExpr(*_FILE, "size_bytes", "object_hash", "IF(is_known, NULL, bytes) AS content")
-    )
-    # Contents go in first, so that a manifest never names an object that is not there.
-    cache.add(read.where("content IS NOT NULL"))
+        manifest, label = _track_folder(outputs, folder, cache, rehash).withColumns(version), ""
 
     listed = cache.listed.selectExpr("object_hash", "true AS was_cached").distinct()
-    tracked = lookup(read.drop("content"), listed, ["object_hash"], "left").selectExpr(
+    tracked = lookup(manifest, listed, ["object_hash"], "left").selectExpr(
         *_FILE, "size_bytes", "object_hash", "was_cached IS NOT NULL AS was_cached"
     )
     manifests = GroupedTable(spark, outputs.folder("manifests"), ["dataset", "version_no"])
     return manifests.append(tracked, label).read()
 
 
+def _track_folder(outputs: Outputs, folder: str, cache: WorkingStore, rehash: bool) -> DataFrame:
+    """Cache the folder's new contents, and bring the index of its files up to date."""
+    name = hashlib.md5(absolute(folder).encode()).hexdigest()
+    index = outputs.table(f"indexes/{name}", schema=f"path string, {FILE_STATE}")
+    files = ListedFiles(list_folder(outputs.spark, folder), ["path"])
+    changes = changes_since(files, index.read(), rehash=rehash)
+    changes.read.store_in(cache)
+    return index.replace(changes.manifest()).read()
+
+
 def _push(manifests: DataFrame, cache: WorkingStore, target: WorkingStore) -> DataFrame:
     needed = manifests.groupBy("object_hash").agg(F.count("*").alias("n_files"))
-    present = target.copies().groupBy("object_hash").agg(F.lit(True).alias("is_present"))
+    present = target.names().withColumn("is_present", F.lit(True))
     needed = materialize(needed.join(present, "object_hash", "left"))
-    sent = intact_copies(cache.copies(), needed.where("is_present IS NULL"))
+    lacking = needed.where("is_present IS NULL")
+    sent = intact_copies(cache.copies(), lacking)
     target.add(sent)
 
     sizes = sent.groupBy("object_hash").agg(F.expr("max(octet_length(content)) AS size"))
+    if cache.chunked.exists():
+        large = cache.chunked.pieces(lacking.join(sizes, "object_hash", "left_anti"))
+        sizes = sizes.union(target.chunked.add(large))
     outcome = """CASE WHEN is_present THEN 'present'
         WHEN size IS NOT NULL THEN 'pushed' ELSE 'unavailable' END AS outcome"""
     return needed.join(sizes, "object_hash", "left").selectExpr(
@@ -107,13 +118,18 @@ def push_dataset_objects(
     data: Inputs,
     *,
     versions: Mapping[str, int] | None = None,
+    manifests: str | None = None,
     remote: str = "remote",
     out: str | None = None,
 ) -> DataFrame:
-    """Send a remote the intact cached objects that the versions need and that it lacks."""
+    """Send a remote the intact cached objects that the versions need and that it lacks.
+
+    ``manifests`` names a table that tracking wrote, to use in place of ``dataset_files``. Of a
+    large object, only the chunks that the remote lacks are sent.
+    """
     outputs = Outputs(spark, out, "push_dataset_objects")
-    manifests = file_manifest(chosen_files(spark, data, versions))
-    return _push(manifests, _store(outputs, data, "cache"), _store(outputs, data, remote))
+    wanted = chosen_manifests(spark, data, versions, manifests)
+    return _push(wanted, _store(outputs, data, "cache"), _store(outputs, data, remote))
 
 
 def _pull(

@@ -1,8 +1,7 @@
 """Video jobs: metadata, clips, sampled frames and labels.
 
 Videos are the rows of ``videos``, or with ``locations`` the files that a Parquet table of
-``path, location`` names. A path may be listed more than once. It is read and decoded once, and no
-pixels are shuffled.
+``path, location`` names. A path may be listed more than once, and is read and decoded once.
 """
 
 from __future__ import annotations
@@ -14,19 +13,27 @@ from modelyard.functions.arrays import argmax
 from modelyard.models.packed_video import PackedVideoDecoder
 from modelyard.operators import video
 from modelyard.operators.inference import classify_frames
-from modelyard.operators.skew import first_listings, spread
+from modelyard.operators.skew import broadcast_if_few, first_listings, spread
+from modelyard.operators.tracking import ListedFiles, TableFiles
 from modelyard.operators.vectors import average_vectors
 from modelyard.plans.inputs import distinct_videos, listed_videos
+from modelyard.sources.object_store import WorkingStore
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_image_classifier
+from modelyard.sources.stored import FileFormat
 from modelyard.sources.tables import Inputs, read_table
 
 _FRAME = ("frame_no", "height", "width", "pixels")
 
+# Rows are large, so the writer has to check its buffers after each of them.
+_LARGE_ROWS = FileFormat("parquet", write_options={"parquet.page.size.row.check.min": "1"})
 
-def _store_frames(frames: DataFrame, outputs: Outputs, table: str = "frames") -> DataFrame:
+
+def _store_frames(
+    frames: DataFrame, outputs: Outputs, table: str = "frames", **layout
+) -> DataFrame:
     """Write what one decoding gives, quarantine the videos that failed, and read the frames."""
-    stored = outputs.table(table).replace(frames).read()
+    stored = outputs.table(table, **layout).replace(frames).read()
     outputs.quarantine(stored.where("problem IS NOT NULL").select("path", "problem"), "videos")
     return stored.where("problem IS NULL").drop("problem")
 
@@ -60,7 +67,7 @@ def probe_videos(
         "status",
         "width",
         "height",
-        "n_frames",
+        "try_cast(n_frames AS int) AS n_frames",
         "fps_num / fps_den AS fps",
         "bigint(n_frames) * fps_den / fps_num AS duration_s",
     )
@@ -91,13 +98,60 @@ def decode_video_clips(
     return store_first_clips(distinct_videos(spark, data, locations), outputs, decoder)
 
 
-def decode_packed_videos(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
-    """Store the first clip of every gzip or Zstandard file in ``compressed_videos``."""
+def decode_compressed_videos(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    decoder: video.VideoDecoder | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Store the first clip of every file in ``compressed_videos``, through the user's ``decoder``.
+
+    By default the files are gzip or Zstandard. A video on which the decoder fails is quarantined
+    and gives no frames.
+    """
+    outputs = Outputs(spark, out, "decode_compressed_videos")
+    decoder = decoder or PackedVideoDecoder()
     listed = first_listings(read_table(spark, data, "compressed_videos"), "video_id")
-    videos = spread(listed.selectExpr("string(video_id) AS path", "content"))
-    outputs = Outputs(spark, out, "decode_packed_videos")
-    frames = store_first_clips(videos, outputs, PackedVideoDecoder())
-    return frames.selectExpr("bigint(path) AS video_id", *_FRAME)
+    layout = video.clip_layout(video.probe_videos(spread(listed), decoder), max_clips=1)
+    frames = video.extract_frames(layout, decoder, key=["video_id", "path"])
+    stored = outputs.table("frames").replace(frames.drop("clip_no", "position")).read()
+    outputs.quarantine(stored.where("problem IS NOT NULL").drop(*_FRAME), "videos")
+    failed = broadcast_if_few(outputs.quarantined("videos").select("video_id"))
+    return stored.join(failed, "video_id", "left_anti").drop("problem")
+
+
+def decode_packed_videos(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
+    """Store the first clip of every gzip or Zstandard file in ``compressed_videos``, by its id."""
+    return decode_compressed_videos(spark, data, out=out).drop("path")
+
+
+def ingest_large_videos(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    locations: str | None = None,
+    cache: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Put video files of any size under version control, and store the first clip of each.
+
+    Each distinct content, video or not, goes into ``cache`` once. The table ``manifest`` lists the
+    files as version 1 of the dataset ``videos``, so ``checkout_into_folder`` can restore them.
+    ``clips`` holds runs of frames. Missing and unreadable videos are quarantined.
+    """
+    outputs = Outputs(spark, out, "ingest_large_videos")
+    probed = video.probe_videos(distinct_videos(spark, data, locations))
+    files = ListedFiles(probed, ["path"]) if locations else TableFiles(probed, ["path"])
+    files.store_in(WorkingStore.at(spark, cache or outputs.folder("stores/cache")))
+    versioned = files.manifest.selectExpr("'videos' AS dataset", "1 AS version_no", "*")
+    manifest = outputs.table("manifest").replace(versioned).read().drop("dataset", "version_no")
+
+    layout = video.clip_layout(probed, max_clips=1)
+    clips = _store_frames(video.read_runs(layout), outputs, "clips", file_format=_LARGE_ROWS)
+    clip_length = "IF(status = 'ok', n_clips * clip_length, NULL) AS clip_length"
+    described = manifest.join(layout.selectExpr("path", "n_frames", clip_length), "path")
+    return described.join(video.hash_clips(clips).drop("clip_no"), "path", "left")
 
 
 def stack_first_clips(
@@ -110,11 +164,11 @@ def stack_first_clips(
     """
     outputs = Outputs(spark, out, "stack_first_clips")
     probed = video.probe_videos(distinct_videos(spark, data, locations))
-    clips = video.clip_layout(probed, max_clips=1).selectExpr(
+    clips = video.first_clip_bytes(video.clip_layout(probed, max_clips=1)).selectExpr(
         "path",
         "IF(status = 'ok' AND n_clips = 0, 'no_clip', status) AS status",
         "IF(n_clips > 0, array(1, int(clip_length), height, width, 3), NULL) AS shape",
-        f"binary(array_join(CAST({video.raw_clip()} AS array<string>), '')) AS clip",
+        "bytes AS clip",
     )
     clips = outputs.table("clips").replace(clips).read()
     outputs.report(**dict(clips.groupBy("status").count().collect()))

@@ -56,3 +56,12 @@ SELECT path,
     CASE WHEN status = 'ok' THEN headers.content[13 : 12 + seconds * frame_bytes] END AS clip
 FROM headers LEFT JOIN readable USING (path)
 """
+
+INGEST_LARGE_VIDEOS = f"""
+WITH {_VIDEOS}
+SELECT path, octet_length(headers.content) AS size_bytes, md5(headers.content) AS object_hash,
+    n_frames, CASE WHEN whole_fps = 0 THEN 0 ELSE seconds END AS clip_length,
+    CASE WHEN clip_length > 0 THEN md5(headers.content[13 : 12 + seconds * frame_bytes]) END
+        AS clip_hash
+FROM headers LEFT JOIN readable USING (path) WHERE headers.content IS NOT NULL
+"""

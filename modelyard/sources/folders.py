@@ -1,14 +1,16 @@
-"""Files as rows: every file under a folder, or those that a table names.
+"""Files that tasks open themselves, by a shared path or URI, and listings of whole folders.
 
-Spark's own ``binaryFile`` source passes over empty files and names that start with a dot or an
-underscore, which version control must not do. Here tasks list one level of folders at a time.
+Spark's own ``binaryFile`` source reads a file whole, up to 2 GB. It also passes over empty files
+and names that start with a dot or an underscore, which version control must not do.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import reduce
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,66 +22,74 @@ from modelyard.operators.skew import deal_out
 from modelyard.sources.tables import small_table
 from modelyard.workspace import materialize
 
+ENTRY = "path string, is_file boolean, size_bytes bigint, modified_at timestamp_ntz"
+
+_URI = re.compile(r"([a-z][a-z0-9+.-]*:(?://[^/]*)?)(/.*)", re.DOTALL)
+_FOLDERS_PER_DESCENT = 256
+
+
+@lru_cache
+def _file_system(authority: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{authority}/")
+
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a shared path or URI, and the path within it."""
-    if ":/" in location:
-        return fs.FileSystem.from_uri(location)
+    """The file system of a path or URI, and the path within it. As in Spark, ``%`` is literal."""
+    if uri := _URI.fullmatch(location):
+        system, root = _file_system(uri[1])
+        return system, root.rstrip("/") + uri[2]
     return fs.LocalFileSystem(), os.path.abspath(location)
 
 
-def read_listed(listing: DataFrame) -> DataFrame:
-    """``path, content`` for each distinct ``path`` of a table that says its ``location``.
+def absolute(folder: str) -> str:
+    """``folder`` in a form that means the same in every process, with no slash at its end."""
+    return (folder if _URI.fullmatch(folder) else os.path.abspath(folder)).rstrip("/")
 
-    The content is null where there is no file, and empty where reading it is not permitted.
-    """
 
-    def content_at(location: str | None) -> bytes | None:
-        if not location:
-            return None
-        system, path = locate(location)
-        if not system.get_file_info(path).is_file:
-            return None
-        try:
-            with system.open_input_stream(path, compression=None) as stream:
-                return stream.read()
-        except PermissionError:
-            return b""
-
-    def read_files(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for i, location in enumerate(batch["location"].to_pylist()):
-            content = pa.array([content_at(location)], pa.binary())
-            yield pa.record_batch({"path": batch["path"][i : i + 1], "content": content})
-
-    distinct = listing.groupBy("path").agg(F.min("location").alias("location"))
-    return map_batches(deal_out(distinct, "path"), read_files, "path string, content binary")
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, content`` of all files under a shared path or URI, with paths relative to it."""
-    system, root = locate(folder)
-    root = root.rstrip("/")
-
-    def list_folders(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for location in batch["location"].to_pylist():
-            entries = system.get_file_info(fs.FileSelector(location))
-            if entries:
-                kinds = [entry.type.name for entry in entries]
-                yield pa.record_batch({"location": [e.path for e in entries], "kind": kinds})
-
-    def read_files(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for location in batch["location"].to_pylist():
-            with system.open_input_stream(location, compression=None) as stream:
-                content = stream.read()
-            yield pa.record_batch({"path": [location[len(root) + 1 :]], "content": [content]})
-
-    folders, levels = small_table(spark, [(root,)], "location string"), []
+def open_file(location: str | None) -> pa.NativeFile | None:
+    """The file at ``location``, open for reading at any position, or None if there is none."""
+    if not location or "\0" in location:
+        return None
+    system, path = locate(location)
+    return system.open_input_file(path) if system.get_file_info(path).is_file else None
+
+
+def to_entries(infos: Iterable[fs.FileInfo], root: str) -> pa.RecordBatch:
+    """Files and folders as ``ENTRY`` rows, with paths relative to ``root``."""
+    infos = [info for info in infos if info.type in (fs.FileType.File, fs.FileType.Directory)]
+    times = [info.mtime_ns and info.mtime_ns // 1000 for info in infos]
+    return pa.record_batch(
+        {
+            "path": pa.array([info.path[len(root) + 1 :] for info in infos], pa.string()),
+            "is_file": pa.array([info.is_file for info in infos], pa.bool_()),
+            "size_bytes": pa.array([info.size for info in infos], pa.int64()),
+            "modified_at": pa.array(times, pa.timestamp("us")),
+        }
+    )
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, location, size_bytes, modified_at`` of all files under ``folder``; none is opened.
+
+    A task descends through a bounded number of folders, and leaves the rest to be dealt out anew.
+    """
+    folder, n_folders = absolute(folder), _FOLDERS_PER_DESCENT
+
+    def descend(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        system, root = locate(folder)
+        for start in batch["path"].to_pylist():
+            waiting = deque([fs.FileInfo(f"{root}/{start}".rstrip("/"), fs.FileType.Directory)])
+            for _ in range(n_folders):
+                if waiting:
+                    found = system.get_file_info(fs.FileSelector(waiting.popleft().path))
+                    waiting += (info for info in found if info.type == fs.FileType.Directory)
+                    yield to_entries((info for info in found if info.is_file), root)
+            yield to_entries(waiting, root)
+
+    folders, passes = small_table(spark, [("",)], "path string"), []
     while not folders.isEmpty():
-        listed = map_batches(
-            deal_out(folders, "location"), list_folders, "location string, kind string"
-        )
-        entries = materialize(listed)
-        levels.append(entries.where("kind = 'File'"))
-        folders = entries.where("kind = 'Directory'")
-    files = deal_out(reduce(DataFrame.union, levels), "location")
-    return map_batches(files, read_files, "path string, content binary")
+        dealt = deal_out(folders.select("path"), "path") if passes else folders
+        passes.append(materialize(map_batches(dealt, descend, ENTRY)))
+        folders = passes[-1].where("NOT is_file")
+    files = reduce(DataFrame.union, passes).where("is_file").drop("is_file")
+    return files.withColumn("location", F.concat(F.lit(f"{folder}/"), "path"))

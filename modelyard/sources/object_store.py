@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.sources.chunk_store import ChunkStore
 from modelyard.sources.stored import KeyedTable, StoredTable
+from modelyard.sources.tables import SCHEMAS, small_table
 from modelyard.workspace import materialize
 
 _OBJECT = ("object_hash", "content")
@@ -15,11 +17,23 @@ class WorkingStore:
     """A store that can be added to without touching, or copying, its listing.
 
     New objects go to a table of their own, and the store is that table laid over the listing.
+    Those too large for a row are kept in ``chunked``.
     """
 
     def __init__(self, listings: DataFrame, store_name: str, path: str):
         self.listed = listings.where(F.col("store_name") == store_name).select(*_OBJECT)
         self.added = StoredTable(listings.sparkSession, path, schema=self.listed.schema)
+        self.chunked = ChunkStore(listings.sparkSession, f"{path}/_chunked")
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> WorkingStore:
+        """The store that has no listing, and so holds only what was added at ``path``."""
+        return cls(small_table(spark, [], SCHEMAS["store_objects"]), "", path)
+
+    def names(self) -> DataFrame:
+        """Each ``object_hash`` that the store holds in any form, intact or not."""
+        names = self.copies().select("object_hash")
+        return (names.union(self.chunked.names()) if self.chunked.exists() else names).distinct()
 
     def copies(self) -> DataFrame:
         """All listed and added ``object_hash, content`` rows, with repeats and damaged copies."""
@@ -35,7 +49,11 @@ class WorkingStore:
 
     def add(self, objects: DataFrame) -> None:
         """Store each of these objects once; either all of them go in or none."""
-        self.added.append(objects.select(*_OBJECT).dropDuplicates(["object_hash"]))
+        self.add_distinct(objects.dropDuplicates(["object_hash"]))
+
+    def add_distinct(self, objects: DataFrame) -> None:
+        """Like ``add`` for objects without repeats, which are written where they are."""
+        self.added.append(objects.select(*_OBJECT))
 
 
 class Workspace:

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import zlib
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 import zstandard
 
+from modelyard.operators import video as operators
 from modelyard.operators.video import (
     WHOLE_FPS,
     VideoInfo,
@@ -15,17 +18,44 @@ from modelyard.operators.video import (
     plan_clips,
     probe_videos,
 )
+from modelyard.plans import video as jobs
+from modelyard.plans import video_sql
 from modelyard.plans.video import decode_packed_videos, stack_first_clips, store_first_clips
-from modelyard.plans.video_sql import DECODE_VIDEO_CLIPS
+from modelyard.plans.workspaces import checkout_into_folder
 from modelyard.sources.outputs import Outputs
+from modelyard.sources.ranges import read_ranges
+from modelyard.sources.tables import small_table
 from tests.awkward_tables import raw_video
-from tests.support import assert_matches_sql, keyed, table_rows, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bytes_read_by_workers,
+    keyed,
+    table_rows,
+    tuples,
+    write_tables,
+)
 
 CONTENT = raw_video(1, 1, 30000, 1001, 300)
 
 
-def videos(spark, **contents: bytes | None):
-    return spark.createDataFrame(list(contents.items()), "path string, content binary")
+def as_files(spark, folder: Path, contents: dict[str, bytes | None]):
+    for number, content in enumerate(contents.values()):
+        if content is not None:
+            (folder / str(number)).write_bytes(content)
+    listed = [(path, str(folder / str(number))) for number, path in enumerate(contents)]
+    return small_table(spark, listed, "path string, location string")
+
+
+@pytest.fixture(params=["content", "location"])
+def videos(request, tmp_path):
+    """Makes a table of videos that holds their bytes, or else the locations of their files."""
+
+    def table(spark, **contents: bytes | None):
+        if request.param == "location":
+            return as_files(spark, tmp_path, contents)
+        return small_table(spark, list(contents.items()), "path string, content binary")
+
+    return table
 
 
 @pytest.mark.parametrize(
@@ -38,7 +68,7 @@ def videos(spark, **contents: bytes | None):
         ({"step": 0}, []),
     ],
 )
-def test_planned_clips_are_the_ones_extracted(spark, layout, clips):
+def test_planned_clips_are_the_ones_extracted(spark, videos, layout, clips):
     laid_out = clip_layout(probe_videos(videos(spark, a=CONTENT)), **layout)
     assert tuples(plan_clips(laid_out)) == [
         ("a", c, len(f), f[0], f[-1]) for c, f in enumerate(clips)
@@ -50,15 +80,15 @@ def test_planned_clips_are_the_ones_extracted(spark, layout, clips):
     ]
 
 
-def test_a_users_decoder_may_fail_on_some_videos(spark, out):
+def test_a_users_decoder_may_fail_on_some_videos(spark, videos, out):
     class Deflated:
         """One-pixel frames at two per second, compressed together."""
 
-        def probe(self, content):
-            return VideoInfo(1, 1, 2, 1, len(zlib.decompress(content)) // 3)
+        def probe(self, file):
+            return VideoInfo(1, 1, 2, 1, len(zlib.decompress(file.read())) // 3)
 
-        def frames(self, content, frame_nos):
-            pixels = zlib.decompress(content).strip(b"-")
+        def frames(self, file, frame_nos):
+            pixels = zlib.decompress(file.read()).strip(b"-")
             return (pixels[3 * no : 3 * no + 3] for no in frame_nos)
 
     # The last three are damaged on purpose.
@@ -96,8 +126,25 @@ def test_packed_videos_equal_their_unpacked_forms(spark, sample_dir, tmp_path, o
     data = write_tables(tmp_path, compressed_videos=listed, videos=raw)
     frames = decode_packed_videos(spark, data, out=out)
     by_path = frames.selectExpr("string(video_id) AS path", "* EXCEPT (video_id)")
-    assert_matches_sql(by_path, data, DECODE_VIDEO_CLIPS)
-    assert {"-2", "-3"} <= set(keyed(Outputs(spark, out).quarantined("videos"), "path"))
+    assert_matches_sql(by_path, data, video_sql.DECODE_VIDEO_CLIPS)
+    assert {-2, -3} <= set(keyed(Outputs(spark, out).quarantined("videos"), "video_id"))
+
+    paths = {video_id: path for video_id, path, _ in listed}
+    with_paths = [(video_id, paths[video_id], *frame) for video_id, *frame in tuples(frames)]
+    assert tuples(jobs.decode_compressed_videos(spark, data)) == with_paths
+
+
+def test_a_compressed_video_on_which_the_decoder_fails_midway_gives_no_frames(spark, tmp_path):
+    class TwoFrames:
+        def probe(self, file):
+            return VideoInfo(1, 1, 1, 1, 2)
+
+        def frames(self, file, frame_nos):
+            return (file.read(3) for _ in frame_nos)
+
+    data = write_tables(tmp_path, compressed_videos=[(1, "p", b"abcdef"), (2, "p", b"abcd")] * 2)
+    frames = jobs.decode_compressed_videos(spark, data, decoder=TwoFrames())
+    assert tuples(frames) == [(1, "p", 0, 1, 1, b"abc"), (1, "p", 1, 1, 1, b"def")]
 
 
 def test_videos_are_read_from_the_files_that_a_table_names(spark, tmp_path):
@@ -114,3 +161,60 @@ def test_videos_are_read_from_the_files_that_a_table_names(spark, tmp_path):
         ("ok ü%.rgb8", "ok", [1, 10, 1, 1, 3], CONTENT[12:42]),
         ("short", "no_clip", None, None),
     ]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["probe_videos", "sample_frames_each_second", "decode_video_clips", "ingest_large_videos"],
+)
+def test_files_give_the_same_rows_as_the_table(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(operators, "RUN_BYTES", 200)
+    contents = {row["path"]: row["content"] for row in table_rows(awkward_dir, "videos")}
+    as_files(spark, tmp_path, contents).write.parquet(f"{tmp_path}/list")
+    result = getattr(jobs, name)(spark, {}, locations=f"{tmp_path}/list")
+    assert_matches_sql(result, awkward_dir, getattr(video_sql, name.upper()))
+
+
+def test_a_three_gigabyte_file_gives_its_first_clip_from_the_header_and_that_clip(
+    spark, tmp_path, monkeypatch
+):
+    start = raw_video(10, 10, 6000, 1, 50)
+    listed = as_files(spark, tmp_path, {"huge": start})
+    listed.write.parquet(f"{tmp_path}/list")
+    with open(tmp_path / "0", "r+b") as file:
+        file.truncate(3 << 30)
+    n_frames, n_read = ((3 << 30) - 12) // 300 // 6000, []
+
+    def counting(plan):
+        ranges = read_ranges(plan)
+        n_read.append(ranges.selectExpr("sum(octet_length(bytes))").first()[0])
+        return ranges
+
+    monkeypatch.setattr(operators, "read_ranges", counting)
+    before = bytes_read_by_workers()
+    clips = tuples(stack_first_clips(spark, {}, locations=f"{tmp_path}/list"))
+    assert clips == [
+        ("huge", "ok", [1, n_frames, 10, 10, 3], start[12:].ljust(n_frames * 300, b"\0"))
+    ]
+    assert n_read == [12, n_frames * 300]
+    # The system's count also covers the modules that new workers import.
+    assert bytes_read_by_workers() - before < 200 << 20
+
+
+def test_ingested_files_are_cached_once_and_can_be_restored(spark, tmp_path, out):
+    long = raw_video(100, 100, 1, 1, 300)
+    contents = {"a/long": long, "b/copy": long, "notes": b"no video", "empty": b"", "gone": None}
+    as_files(spark, tmp_path, contents).write.parquet(f"{tmp_path}/list")
+    for _ in range(2):
+        result = jobs.ingest_large_videos(spark, {}, locations=f"{tmp_path}/list", out=out)
+    assert keyed(result, "path")["b/copy"]["clip_hash"] == hashlib.md5(long[12:]).hexdigest()
+    problems = [("empty", "unreadable"), ("gone", "missing"), ("notes", "unreadable")]
+    assert tuples(Outputs(spark, out).quarantined("videos")) == problems
+    packs = Path(out, "stores/cache/_chunked/packs").iterdir()
+    assert sum(pack.stat().st_size for pack in packs) == len(long)
+
+    files = checkout_into_folder(
+        spark, {}, manifests=f"{out}/manifest", cache=f"{out}/stores/cache"
+    )
+    restored = {row.path: Path(row.location).read_bytes() for row in files.collect()}
+    assert restored | {"gone": None} == contents
