@@ -1,6 +1,7 @@
 """Scoring tables and answering streams of requests with stored models.
 
 ``tokenizer`` names a tokenizer file, or a stored model that has one, to use for all texts.
+Set ``scattered_ids`` from a stream's first run on if its request ids are random, not counted up.
 """
 
 from __future__ import annotations
@@ -44,10 +45,11 @@ def _serve(
     requests: DataFrame,
     respond: Callable[[DataFrame], DataFrame],
     interval: str | None,
+    scattered_ids: bool,
 ) -> DataFrame:
     """Answer the requests that have arrived since the last call, and return all responses."""
-    sink = outputs.folder("responses")
-    score_stream(requests, respond, sink, outputs.folder("checkpoint"), interval).awaitTermination()
+    sink, checkpoint = outputs.folder("responses"), outputs.folder("checkpoint")
+    score_stream(requests, respond, sink, checkpoint, interval, scattered_ids).awaitTermination()
     return outputs.spark.read.schema(respond(requests).schema).parquet(sink)
 
 
@@ -102,6 +104,7 @@ def serve_embedding_requests(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    scattered_ids: bool = False,
     tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
@@ -119,7 +122,9 @@ def serve_embedding_requests(
 
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
     outputs = Outputs(spark, out, "serve_embedding_requests")
-    responses = _serve(outputs, requests_to(requests, "embed", "texts"), respond, interval)
+    responses = _serve(
+        outputs, requests_to(requests, "embed", "texts"), respond, interval, scattered_ids
+    )
     return responses.selectExpr("request_id", "posexplode(embeddings) AS (text_no, embedding)")
 
 
@@ -129,6 +134,7 @@ def serve_tokenizer_requests(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    scattered_ids: bool = False,
     tokenizer: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
@@ -144,7 +150,9 @@ def serve_tokenizer_requests(
 
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
     outputs = Outputs(spark, out, "serve_tokenizer_requests")
-    responses = _serve(outputs, requests_to(requests, "tokenize", "texts"), respond, interval)
+    responses = _serve(
+        outputs, requests_to(requests, "tokenize", "texts"), respond, interval, scattered_ids
+    )
     texts = "posexplode(arrays_zip(input_ids, attention_mask)) AS (text_no, tokens)"
     return responses.selectExpr("request_id", texts).select("request_id", "text_no", "tokens.*")
 
@@ -156,6 +164,7 @@ def serve_record_requests(
     model_path: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    scattered_ids: bool = False,
     out: str | None = None,
 ) -> DataFrame:
     """Score the stream of JSON record requests with a saved user model, one response each."""
@@ -166,7 +175,9 @@ def serve_record_requests(
         return answer_records(requests, model, RECORD_FIELDS, "bigint")
 
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
-    return _serve(outputs, requests_to(requests, "invocations", "body"), respond, interval)
+    return _serve(
+        outputs, requests_to(requests, "invocations", "body"), respond, interval, scattered_ids
+    )
 
 
 def parse_record_requests(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -193,11 +204,13 @@ def stream_request_counts(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    scattered_ids: bool = False,
     out: str | None = None,
 ) -> DataFrame:
     """Keep the hourly load on each endpoint current, revising an hour when late requests come."""
     outputs = Outputs(spark, out, "stream_request_counts")
     hours = outputs.keyed_table("hours", ["endpoint", "hour_start"])
     requests = stream_table(spark, data, "serving_requests", files_per_batch)
-    count_requests(requests, hours, outputs.folder("checkpoint"), interval).awaitTermination()
+    checkpoint = outputs.folder("checkpoint")
+    count_requests(requests, hours, checkpoint, interval, scattered_ids).awaitTermination()
     return hours.read()

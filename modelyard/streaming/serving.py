@@ -12,13 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.functions.arrow import map_batches
 from modelyard.sources.stored import KeyedTable
+from modelyard.streaming.seen_ids import unseen_requests
 from modelyard.streaming.sinks import start, upsert_stream
 
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each ``request_id`` once. No request is too late, so the state store keeps every id."""
+def first_deliveries(requests: DataFrame, scattered_ids: bool = False) -> DataFrame:
+    """Each ``request_id`` once. No request is too late, so the state covers every id so far.
+
+    Ids are taken to come from counters, and are kept as the runs of ``seen_ids``. Random ones form
+    no runs, so with ``scattered_ids`` each gets an entry of its own, which is faster for them.
+    """
     # The state store has no map-side step, so a flood of one request would all go to one task.
-    return map_batches(requests, _without_repeats, requests.schema).dropDuplicates(["request_id"])
+    thinned = map_batches(requests, _without_repeats, requests.schema)
+    return thinned.dropDuplicates(["request_id"]) if scattered_ids else unseen_requests(thinned)
 
 
 def _without_repeats(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
@@ -31,24 +37,29 @@ def score_stream(
     sink: str,
     checkpoint: str,
     interval: str | None = None,
+    scattered_ids: bool = False,
 ) -> StreamingQuery:
     """Append one response per request to the Parquet table ``sink``.
 
     ``respond`` is any row-by-row transformation, the same one that would score a batch.
     """
-    responses = respond(first_deliveries(requests))
+    responses = respond(first_deliveries(requests, scattered_ids))
     return start(responses, lambda w: w.format("parquet").options(path=sink), checkpoint, interval)
 
 
 def count_requests(
-    requests: DataFrame, hours: KeyedTable, checkpoint: str, interval: str | None = None
+    requests: DataFrame,
+    hours: KeyedTable,
+    checkpoint: str,
+    interval: str | None = None,
+    scattered_ids: bool = False,
 ) -> StreamingQuery:
     """Keep ``n_requests`` and ``n_texts`` per ``endpoint`` and ``hour_start`` in ``hours``."""
     sized = requests.where("endpoint IS NOT NULL").selectExpr(
         "request_id", "endpoint", "received_at", "coalesce(array_size(texts), 0) AS n_texts"
     )
     counts = (
-        first_deliveries(sized)
+        first_deliveries(sized, scattered_ids)
         .groupBy("endpoint", F.window("received_at", "1 hour"))
         .agg(F.count("*").alias("n_requests"), F.sum("n_texts").alias("n_texts"))
         .selectExpr("endpoint", "window.start AS hour_start", "n_requests", "n_texts")

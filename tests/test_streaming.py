@@ -8,6 +8,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from modelyard.plans import runs, runs_sql, search, serving, serving_sql
 from modelyard.sources.index_store import IndexStore
@@ -15,7 +17,8 @@ from modelyard.sources.outputs import Outputs
 from modelyard.sources.stored import KeyedTable
 from modelyard.sources.tables import SCHEMAS, stream_table
 from modelyard.streaming import sinks
-from modelyard.streaming.serving import count_requests
+from modelyard.streaming.seen_ids import BLOCK_IDS, decode_block, encode_block
+from modelyard.streaming.serving import count_requests, score_stream
 from tests import brute_force
 from tests.support import assert_matches_sql, keyed, table_rows, tuples
 
@@ -109,3 +112,41 @@ def test_state_is_on_disk_in_any_session(spark, tiny_dir, out):
     assert_matches_sql(hours.read(), tiny_dir, serving_sql.STREAM_REQUEST_COUNTS)
     assert "rocksdb" in str(query.lastProgress.stateOperators[0].customMetrics)
     assert "RocksDB" not in spark.conf.get(setting)
+
+
+@given(st.integers(0, BLOCK_IDS), st.randoms())
+def test_a_block_takes_two_bytes_per_edge_and_at_most_a_bit_per_id(n_edges, draw):
+    is_seen = np.zeros(BLOCK_IDS, bool)
+    for edge in np.random.default_rng(draw.getrandbits(32)).permutation(BLOCK_IDS)[:n_edges]:
+        is_seen[edge:] ^= True
+    entry = encode_block(is_seen)
+    assert len(entry) == min(2 * n_edges, BLOCK_IDS // 8) and (decode_block(entry) == is_seen).all()
+
+
+@pytest.mark.parametrize("scattered_ids", [False, True])
+def test_a_late_repeat_is_answered_once_and_state_grows_with_the_gaps(
+    spark, tmp_path, out, scattered_ids
+):
+    # The body is invalid UTF-8 on purpose.
+    body, gaps, ends = "string(X'61FF') AS body", [7, 5000, 5002], [-(2**63), 2**63 - 1]
+
+    def deliver_and_serve(ids) -> list[int]:
+        requests = ids.selectExpr("id AS request_id", body)
+        requests.write.mode("append").parquet(f"{tmp_path}/requests")
+        stream = spark.readStream.schema(requests.schema).parquet(f"{tmp_path}/requests")
+        places = f"{out}/responses", f"{out}/checkpoint"
+        score_stream(stream, lambda rows: rows, *places, None, scattered_ids).awaitTermination()
+        answered = spark.read.parquet(places[0]).where("hex(body) = '61FF'")
+        return sorted(answered.select("request_id").toArrow()[0].to_pylist())
+
+    def entries_and_bytes() -> tuple[int, int]:
+        entries = spark.read.format("statestore").load(f"{out}/checkpoint")
+        return tuple(entries.selectExpr("count(*)", "sum(length(value.groupState.seen))").first())
+
+    counted = range(-BLOCK_IDS, 9 * BLOCK_IDS)
+    on_time = spark.range(counted.start, counted.stop).where(f"id NOT IN {tuple(gaps)}")
+    assert deliver_and_serve(on_time) == sorted({*counted} - {*gaps})
+    assert scattered_ids or entries_and_bytes() == (10, 10 * 2 + len(gaps) * 4)
+    late = spark.createDataFrame([(i,) for i in [*gaps, *ends, -1, 0, 4096] * 2], "id long")
+    assert deliver_and_serve(late) == sorted([*counted, *ends])
+    assert scattered_ids or entries_and_bytes() == (12, 10 * 2 + 4 + 2)
