@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import unit_rows
 from modelyard.operators.search.blocks import ProjectedBlock
@@ -16,6 +17,10 @@ from modelyard.operators.search.ivf import IvfIndex
 from modelyard.operators.search.lists import SearchLimits, VectorSet
 from modelyard.operators.search.rings import RingIndex
 from modelyard.operators.sums import second_moments
+from modelyard.workspace import materialize
+
+RECALL_QUERIES = 512
+"""Recall is measured on about this many queries, which are answered exactly for it."""
 
 
 def probe_depths(
@@ -32,6 +37,28 @@ def probe_depths(
     return found.selectExpr("id", "rank", "probe_order", depth)
 
 
+def probes_for_recall(index: IvfIndex, k: int, recall: float, seed: int = 42) -> int:
+    """How many probes find that share of the true neighbours of some sampled members."""
+    queries = VectorSet(index.members.select("id", "vector")).sample(RECALL_QUERIES, seed)
+    found = probe_depths(index, queries, k, len(index.sizes), skip_self=True)
+    return found.selectExpr(f"int(ceil(percentile(depth, {recall})))").first()[0] or 1
+
+
+def measured_recall(
+    found: DataFrame, queries: VectorSet, base: VectorSet, k: int, seed: int = 42
+) -> float | None:
+    """The share of the true best ``k`` of some sampled queries that was ``found``.
+
+    A neighbour that is as near as the true k-th counts too.
+    """
+    truth = knn_join(queries.sample(RECALL_QUERIES, seed), base, k).where("rank > 0")
+    floors = materialize(
+        truth.groupBy("id").agg(F.min("score").alias("floor"), F.count("*").alias("n"))
+    )
+    n_hits = found.join(F.broadcast(floors), "id").where("score >= floor - 1e-6").count()
+    return floors.selectExpr(f"try_divide({n_hits}, sum(n))").first()[0]
+
+
 def approximate_knn(
     queries: DataFrame | VectorSet,
     base: DataFrame | VectorSet,

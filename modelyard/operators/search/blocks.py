@@ -79,6 +79,11 @@ class Block:
             rows[part], scores[part] = self._rank(queries[part], contends, k)
         return rows, scores
 
+    def closest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``nearest`` for the single best row."""
+        rows, scores = self.nearest(queries, 1)
+        return rows[:, 0], scores[:, 0]
+
     def _contenders(self, queries: np.ndarray, k: int) -> np.ndarray:
         """For each query and row, whether the row can be among the query's best ``k``."""
         rough = queries.astype(np.float32) @ self._single_precision.T

@@ -8,36 +8,41 @@ from pyspark.sql import DataFrame
 
 from modelyard.functions.arrow import batch_udf, to_lists, to_struct, unit_rows, with_fields
 from modelyard.operators.search.blocks import Block, finite_matrix
+from modelyard.operators.search.compressed import CompressedLists
+from modelyard.operators.search.hierarchy import filing_block
 from modelyard.operators.search.kmeans import Centroids
 from modelyard.operators.search.lists import ListJoin, SearchLimits, StoredLists, VectorSet
 from modelyard.operators.vectors import l2_normalize
 from modelyard.workspace import materialize
 
 
-def ivf_add(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """Add the ``list_id`` of each vector's nearest centroid, and that ``centroid_cosine``."""
-    block = Block(centroids)
+def ivf_add(rows: DataFrame, centroids: np.ndarray, two_levels: bool = False) -> DataFrame:
+    """Add the ``list_id`` of each vector's nearest centroid, and that ``centroid_cosine``.
+
+    With ``two_levels`` it is the nearest among those that ``TwoLevels`` compares the vector with.
+    """
+    block = filing_block(centroids, two_levels)
 
     def assign(vectors: pa.Array) -> pa.Array:
         if not len(block.vectors):
             raise ValueError("there are no centroids to file vectors under")
-        lists, cosines = block.nearest(unit_rows(finite_matrix(vectors)), 1)
-        return to_struct(list_id=lists[:, 0].astype(np.int32), centroid_cosine=cosines[:, 0])
+        lists, cosines = block.closest(unit_rows(finite_matrix(vectors)))
+        return to_struct(list_id=lists.astype(np.int32), centroid_cosine=cosines)
 
     assigned = batch_udf(assign, "struct<list_id: int, centroid_cosine: double>")("vector")
     return with_fields(rows, assigned)
 
 
-def index_members(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
+def index_members(rows: DataFrame, centroids: np.ndarray, two_levels: bool = False) -> DataFrame:
     """Rows as a stored index holds them: filed by ``ivf_add``, with unit-length vectors."""
-    filed = l2_normalize(ivf_add(rows.select("id", "vector"), centroids), "vector")
+    filed = l2_normalize(ivf_add(rows.select("id", "vector"), centroids, two_levels), "vector")
     return filed.selectExpr("id", "list_id", "centroid_cosine", "unit AS vector")
 
 
 class IvfIndex:
     """Centroids, which every task holds, and members, which stay a DataFrame."""
 
-    def __init__(self, join: ListJoin | StoredLists, sizes: np.ndarray):
+    def __init__(self, join: ListJoin | StoredLists | CompressedLists, sizes: np.ndarray):
         self.join = join
         self.centroids = join.centroids
         self.members = join.members
@@ -49,7 +54,7 @@ class IvfIndex:
     ) -> IvfIndex:
         """File the base under the centroids that were trained on it. Empty lists are left out."""
         base, trained = VectorSet.of(base), trained.without_empty()
-        members = ivf_add(base.rows, trained.vectors)
+        members = ivf_add(base.rows, trained.vectors, trained.two_levels)
         if base.n_bytes > limits.broadcast_bytes:
             members = materialize(members)
         return cls(ListJoin(members, trained.vectors, base.n_bytes, limits), trained.sizes)

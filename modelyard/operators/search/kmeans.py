@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import unit_rows
-from modelyard.operators.search.blocks import Block, finite_matrix
+from modelyard.operators.search.blocks import finite_matrix
+from modelyard.operators.search.hierarchy import filing_block
 from modelyard.operators.search.lists import VectorSet
-from modelyard.operators.sums import BatchSums
+from modelyard.operators.sums import BatchSums, Rows, sum_by
 
 MAX_CENTROID_BYTES = 128 << 20
 """Every task gets all centroids, which bounds their number."""
@@ -29,14 +30,18 @@ class Centroids:
     vectors: np.ndarray
     sizes: np.ndarray
     cosine_sums: np.ndarray
+    two_levels: bool = False
 
     @property
     def mean_cosine(self) -> float:
         return self.cosine_sums.sum() / max(1, self.sizes.sum())
 
     def without_empty(self) -> Centroids:
-        used = self.sizes > 0
-        return Centroids(self.vectors[used], self.sizes[used], self.cosine_sums[used])
+        """With two levels all centroids stay, because the upper level follows from them all."""
+        used = (self.sizes > 0) | self.two_levels
+        return Centroids(
+            self.vectors[used], self.sizes[used], self.cosine_sums[used], self.two_levels
+        )
 
 
 def max_lists(width: int) -> int:
@@ -56,12 +61,14 @@ def ivf_train_all(
     tolerance: float = 0.004,
     max_moved: float | None = None,
     max_passes: int = 500,
+    two_levels: bool = False,
 ) -> list[Centroids]:
     """Cluster the base once for each list count in ``settings``, sharing the passes over it.
 
     The centroids returned are ones that a further iteration was seen to improve by less than
     ``tolerance`` in mean cosine and, if ``max_moved`` is given, while moving at most that share of
     the rows. Every pass reads all rows. Not getting there in ``max_passes`` is an error.
+    With ``two_levels``, a row meets about the square root of the centroids; see ``hierarchy``.
     """
     base = VectorSet.of(base)
     settings = [min(n_lists, base.n_rows) for n_lists in settings]
@@ -73,7 +80,8 @@ def ivf_train_all(
         )
 
     starts = _starting_points(base, settings, seed)
-    return _iterate(base.rows.select("vector"), starts, tolerance, max_moved, max_passes)
+    vectors = base.rows.select("vector")
+    return _iterate(vectors, starts, tolerance, max_moved, max_passes, two_levels)
 
 
 def _starting_points(base: VectorSet, settings: Sequence[int], seed: int) -> list[np.ndarray]:
@@ -91,6 +99,7 @@ def _iterate(
     tolerance: float,
     max_moved: float | None,
     max_passes: int,
+    two_levels: bool,
 ) -> list[Centroids]:
     """Measure each setting's proposed centroids, and accept them until they bring too little."""
     sums = BatchSums(vectors)
@@ -98,10 +107,10 @@ def _iterate(
     proposed = dict(enumerate(starts))
     for _ in range(max_passes):
         earlier = [accepted[i].vectors if accepted and max_moved else None for i in proposed]
-        outcomes = _assign_and_sum(sums, list(proposed.values()), earlier)
+        outcomes = _assign_and_sum(sums, list(proposed.values()), earlier, two_levels)
         for i, (totals, sizes, n_moved) in zip(list(proposed), outcomes, strict=True):
             points = proposed.pop(i)
-            measured = Centroids(points, sizes, (totals * points).sum(axis=1))
+            measured = Centroids(points, sizes, (totals * points).sum(axis=1), two_levels)
             gain = measured.mean_cosine - accepted[i].mean_cosine if i in accepted else np.inf
             if gain < tolerance and (not max_moved or n_moved <= max_moved * sizes.sum()):
                 continue
@@ -115,32 +124,25 @@ def _iterate(
 
 
 def _assign_and_sum(
-    sums: BatchSums, current: list[np.ndarray], earlier: list[np.ndarray | None]
+    sums: BatchSums, current: list[np.ndarray], earlier: list[np.ndarray | None], two_levels: bool
 ) -> list[tuple[np.ndarray, np.ndarray, float]]:
     """One pass. Per setting: each list's vector sum and size, and the rows that changed lists."""
-    width = current[0].shape[1]
+    width, starts = current[0].shape[1], np.cumsum([0, *map(len, current)])
     blocks = [
-        (Block(now), None if before is None else Block(before))
-        for now, before in zip(current, earlier, strict=True)
+        [filing_block(points, two_levels) for points in both if points is not None]
+        for both in zip(current, earlier, strict=True)
     ]
 
-    def list_sums(batch: pa.RecordBatch) -> np.ndarray:
-        units = unit_rows(finite_matrix(batch["vector"]))
-        parts = []
-        for now, before in blocks:
-            lists = now.nearest(units, 1)[0][:, 0]
-            by_list = np.argsort(lists, stable=True)
-            used, starts, sizes = np.unique(lists[by_list], return_index=True, return_counts=True)
-            part = np.zeros((len(now.vectors), width + 2))
-            part[used, :width], part[used, width] = np.add.reduceat(units[by_list], starts), sizes
-            if before is not None:
-                part[0, width + 1] = np.count_nonzero(before.nearest(units, 1)[0][:, 0] != lists)
-            parts.append(part)
-        return np.concatenate(parts)
-
-    ends = np.cumsum([len(points) for points in current])
-    total = sums.total(list_sums, (ends[-1], width + 2))
+    def list_sums(batch: pa.RecordBatch) -> Rows:
+        units, parts = unit_rows(finite_matrix(batch["vector"])), []
+        for start, both in zip(starts, blocks):
+            lists = [block.closest(units)[0] for block in both]
+            counted = np.column_stack([units, np.ones(len(units)), lists[0] != lists[-1]])
+            parts.append(sum_by(start + lists[0], counted))
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    total = sums.row_totals(list_sums, (starts[-1], width + 2))
     return [
-        (part[:, :width], part[:, width].astype(np.int64), part[0, width + 1])
-        for part in np.split(total, ends[:-1])
+        (part[:, :width], part[:, width].astype(np.int64), part[:, width + 1].sum())
+        for part in np.split(total, starts[1:-1])
     ]

@@ -16,7 +16,7 @@ from modelyard.functions.arrow import map_batches
 from modelyard.functions.hashing import hash_sample
 from modelyard.operators.ordering import top_k
 from modelyard.operators.search.blocks import Block, Members, result_schema
-from modelyard.operators.search.tiles import Shelves, packed_vector, search_tiles
+from modelyard.operators.search.tiles import Shelves, packed_vector, search_tiles, unpacker
 from modelyard.operators.skew import MAX_BROADCAST_BYTES
 from modelyard.operators.sums import count_by
 from modelyard.sources.stored import StoredTable
@@ -123,7 +123,11 @@ class ListJoin:
         if not self.fits_broadcast:
             members, sizes = self._without_surplus_copies(k + skip_self)
             shelves = Shelves(self.centroids, sizes, self.limits.tile_rows)
-            return search_tiles(queries, members, shelves, k, skip_self, self.limits.make_block)
+            unpack, make_block = unpacker(members), self.limits.make_block
+            packed = members.withColumn("vector", packed_vector())
+            return search_tiles(
+                queries, packed, shelves, k, skip_self, lambda t: Members(unpack(t), make_block)
+            )
         self.prepare(k)
         shared = self._shared
 

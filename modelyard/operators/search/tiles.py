@@ -19,13 +19,7 @@ from pyspark.sql.types import DoubleType
 from modelyard.functions.arrow import batch_udf, from_matrix, list_lengths, to_lists, to_struct
 from modelyard.functions.hashing import hash_bucket
 from modelyard.operators.ordering import top_k
-from modelyard.operators.search.blocks import (
-    ROUTING_COLUMNS,
-    Block,
-    Members,
-    finite_matrix,
-    result_schema,
-)
+from modelyard.operators.search.blocks import ROUTING_COLUMNS, Members, finite_matrix, result_schema
 from modelyard.operators.sums import count_by
 from modelyard.workspace import materialize
 
@@ -74,21 +68,36 @@ def _halves(lists: np.ndarray, centroids: np.ndarray, sizes: np.ndarray) -> list
     return np.split(lists[order], [np.clip(middle, 1, len(lists) - 1)])
 
 
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row."""
+    rows = from_matrix(np.ascontiguousarray(matrix).view(np.uint8))
+    buffers = [None, rows.offsets.buffers()[1], rows.values.buffers()[1]]
+    return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+
+
+def unpack_rows(packed: pa.ChunkedArray, dtype: np.typing.DTypeLike) -> np.ndarray:
+    values = np.frombuffer(b"".join(packed.to_numpy()), dtype)
+    return values.reshape(len(packed), len(values) // max(1, len(packed)))
+
+
 def packed_vector() -> Column:
     """``vector`` as bytes, which Spark copies and compares far faster than an array."""
 
     def pack(vectors: pa.Array) -> pa.Array:
-        rows = from_matrix(np.ascontiguousarray(finite_matrix(vectors)).view(np.uint8))
-        buffers = [None, rows.offsets.buffers()[1], rows.values.buffers()[1]]
-        return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+        return pack_rows(finite_matrix(vectors))
 
     return batch_udf(pack, "binary")("vector")
 
 
-def _unpacked(tile: pa.Table, dtype: type) -> pa.Table:
-    values = np.frombuffer(b"".join(tile["vector"].to_numpy()), dtype)
-    vectors = from_matrix(values.reshape(len(tile), len(values) // max(1, len(tile))))
-    return tile.drop_columns(["tile", "vector"]).append_column("vector", vectors)
+def unpacker(rows: DataFrame) -> Callable[[pa.Table], pa.Table]:
+    """Undoes ``packed_vector`` on a table of these rows."""
+    is_double = rows.schema["vector"].dataType.elementType == DoubleType()
+
+    def unpack(table: pa.Table) -> pa.Table:
+        vectors = unpack_rows(table["vector"], np.float64 if is_double else np.float32)
+        return table.drop_columns("vector").append_column("vector", from_matrix(vectors))
+
+    return unpack
 
 
 def search_tiles(
@@ -97,13 +106,11 @@ def search_tiles(
     shelves: Shelves,
     k: int,
     skip_self: bool,
-    make_block: Callable[[np.ndarray], Block],
+    open_members: Callable[[pa.Table], Members],
 ) -> DataFrame:
+    """Each query's best ``k`` of ``members``, whose ``vector`` is bytes for ``open_members``."""
     spark, cores = queries.sparkSession, queries.sparkSession.sparkContext.defaultParallelism
-    query_type, member_type = (
-        np.float64 if side.schema["vector"].dataType.elementType == DoubleType() else np.float32
-        for side in (queries, members)
-    )
+    unpack_queries = unpacker(queries)
     by_shelf = batch_udf(shelves.visits, "array<struct<shelf: int, lists: array<int>>>")("lists")
     queries = materialize(queries.withColumns({"vector": packed_vector(), "lists": by_shelf}))
     routed = [column for column in ("id", "vector", "floor") if column in queries.columns]
@@ -128,14 +135,13 @@ def search_tiles(
         return placed.repartitionById(max(1, min(n_tiles, _MAX_TASKS_PER_CORE * cores)), "tile")
 
     def search_tile(asking: pa.Table, listed: pa.Table) -> pa.Table:
-        found = Members(_unpacked(listed, member_type), make_block)
-        return found.match(_unpacked(asking, query_type), k, skip_self)
+        found = open_members(listed.drop_columns("tile"))
+        return found.match(unpack_queries(asking.drop_columns("tile")), k, skip_self)
 
-    packed_members = members.withColumn("vector", packed_vector())
     partial = (
         place(visits, grids, "shelf", "query", "member")
         .groupBy("tile")
-        .cogroup(place(packed_members, grids_by_list, "list_id", "member", "query").groupBy("tile"))
+        .cogroup(place(members, grids_by_list, "list_id", "member", "query").groupBy("tile"))
         .applyInArrow(search_tile, result_schema(queries.select("id"), members))
     )
     return merge_partial_results(queries, partial, k)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,9 @@ from modelyard.workspace import ship_package
 MAX_FAN_IN = 64
 MAX_GATHERED_BYTES = 256 << 20
 
+Rows = tuple[np.ndarray, np.ndarray]
+"""The distinct numbers of some rows of a matrix, and those rows."""
+
 
 class BatchSums:
     """Repeated passes over one table, each of which adds up an array per Arrow batch.
@@ -36,18 +39,37 @@ class BatchSums:
         where: str | None = None,
     ) -> np.ndarray:
         """The sum of ``function``, an array of ``shape``, over the rows that meet ``where``."""
+
+        def as_one_row(batch: pa.RecordBatch) -> Rows:
+            return np.zeros(1, np.int64), np.reshape(function(batch), (1, -1))
+
+        rows = BatchSums(self.df.where(where), self.max_fan_in) if where else self
+        return rows.row_totals(as_one_row, (1, int(np.prod(shape)))).reshape(shape)
+
+    def row_totals(
+        self, function: Callable[[pa.RecordBatch], Rows], shape: tuple[int, int]
+    ) -> np.ndarray:
+        """Like ``total`` for a matrix to which a batch adds only some rows. Only those are sent."""
         result = np.zeros(shape)
         n_gathered = min(self.max_fan_in, 1 + MAX_GATHERED_BYTES // max(1, result.nbytes))
-        rows = self.df.where(where) if where else self.df
-        sums, count = _sum_partitions(rows, function), self.partitions
+        sums = _sum_partitions(self.df, lambda batch: [function(batch)], shape)
+        count = self.partitions
         while count > n_gathered:
             count = math.ceil(count / self.max_fan_in)
-            sums = _sum_partitions(sums.repartition(count), _add_partial_sums)
-        for (partial,) in sums.collect():
-            result += np.frombuffer(partial).reshape(result.shape)
+            sums = _sum_partitions(sums.repartition(count), _partial_sums, shape)
+        for partial in sums.collect():
+            numbers, values = _unpack(*partial)
+            result[numbers] += values
         return result
 
 
+def sum_by(numbers: np.ndarray, values: np.ndarray) -> Rows:
+    """The distinct ``numbers``, and for each the sum of its rows of ``values``."""
+    order = np.argsort(numbers, stable=True)
+    distinct, starts = np.unique(numbers[order], return_index=True)
+    return distinct, np.add.reduceat(values[order], starts)
+
+
 def count_by(df: DataFrame, number: str, n: int) -> np.ndarray:
     """How many rows have each ``number`` below ``n``, such as each list id."""
     counted = df.groupBy(number).count().toArrow()
@@ -68,17 +90,24 @@ def second_moments(
     return BatchSums(df.selectExpr(f"{vector} AS x")).total(outer_products, (width, width))
 
 
-def _sum_partitions(df: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+def _sum_partitions(
+    df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Rows]], shape: tuple[int, int]
+) -> DataFrame:
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                total = function(batch) if total is None else total + function(batch)
-        if total is not None:
-            yield pa.record_batch({"partial": [np.asarray(total, np.float64).tobytes()]})
+        total = np.zeros(shape)
+        for batch in filter(len, batches):
+            for numbers, values in function(batch):
+                total[numbers] += values
+        if len(used := np.flatnonzero(total.any(axis=1))):
+            yield pa.record_batch({"numbers": [used.tobytes()], "sums": [total[used].tobytes()]})
+
+    return df.mapInArrow(sum_partition, "numbers binary, sums binary")
+
 
-    return df.mapInArrow(sum_partition, "partial binary")
+def _unpack(numbers: bytes, sums: bytes) -> Rows:
+    rows = np.frombuffer(numbers, np.int64)
+    return rows, np.frombuffer(sums).reshape(len(rows), -1)
 
 
-def _add_partial_sums(batch: pa.RecordBatch) -> np.ndarray:
-    return sum(np.frombuffer(partial.as_buffer()) for partial in batch["partial"])
+def _partial_sums(batch: pa.RecordBatch) -> Iterator[Rows]:
+    return (_unpack(*(value.as_buffer() for value in row)) for row in zip(*batch.columns))

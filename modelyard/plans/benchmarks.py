@@ -106,12 +106,14 @@ def ann_load_benchmark(
     column: str = VECTOR_COLUMN,
     width: int = VECTOR_WIDTH,
     key: Sequence[str] = VECTOR_KEY,
+    two_level_lists: int = 2048,
     out: str | None = None,
 ) -> DataFrame:
     """Load-test exact search and indexes of up to 16,384 lists on a hold-out of a tenth.
 
     Each setting builds its own index and answers its own budget of queries, one setting after
-    another so that the report's build times and queries per second do not disturb each other.
+    another so that the report's build times and queries per second do not disturb each other. An
+    index of ``two_level_lists`` or more is built through two levels of centroids.
     """
     outputs = Outputs(spark, out, "ann_load_benchmark")
     vectors = search_vectors(spark, data, column, width, key, outputs)
@@ -129,7 +131,8 @@ def ann_load_benchmark(
         if n_lists == 0:
             index, n_candidates = ExactSearch(base), split.n_train
         else:
-            trained = ivf_train(base, n_lists, tolerance=ROUGH_TOLERANCE)
+            two_levels = n_lists >= two_level_lists
+            trained = ivf_train(base, n_lists, tolerance=ROUGH_TOLERANCE, two_levels=two_levels)
             index, n_candidates = IvfIndex.build(base, trained), "n_candidates"
             index.join.prepare(k=1)
         built = perf_counter()
