@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import bind
 from modelyard.functions.json import as_list, as_string, json_members
+from modelyard.operators.skew import broadcast_if_few
+from modelyard.workspace import materialize
 
 
 def parse_splits(files: DataFrame) -> DataFrame:
@@ -36,10 +41,59 @@ def parse_splits(files: DataFrame) -> DataFrame:
         f"flatten(transform({splits}, {per_split}))",
         f"concat(filter(entries, e -> {is_pair}), filter(entries, e -> NOT ({is_pair})))",
     )
-    rows = files.selectExpr(
-        "file_id", "path", f"posexplode(coalesce({pairs_first}, array(NULL))) AS (place, e)"
-    )
+    key = files.drop("body").columns
+    rows = files.selectExpr(*key, f"posexplode(coalesce({pairs_first}, array(NULL))) AS (place, e)")
     problem = f"IF(e IS NULL, 'unreadable_file', IF({is_pair}, NULL, 'bad_entry'))"
     return rows.selectExpr(
-        "file_id", "path", f"IF({is_pair}, place, NULL) AS row_no", "e.*", f"{problem} AS problem"
+        *key, f"IF({is_pair}, place, NULL) AS row_no", "e.*", f"{problem} AS problem"
+    )
+
+
+def parse_pieces(pieces: DataFrame) -> DataFrame:
+    """Like ``parse_splits`` for files that were cut at commas between entries; see ``LargeFiles``.
+
+    Each piece is completed to a file of its own, with a marker pair where it was cut. It is valid
+    exactly if that part of the whole is. The closing marker's numbers say how many entries and
+    pairs the piece holds, and a scan over those gives each piece its split's name and its offsets.
+    """
+    mark = uuid.uuid4().hex
+    opening = F.when(F.col("start") > 0, f'{{"{mark}":[["{mark}","opening"],').otherwise("")
+    closing = F.when(~F.col("is_last"), f',["{mark}","closing"]]}}').otherwise("")
+    bodies = pieces.select(
+        "file_id", "path", "start", F.concat(opening, "text", closing).alias("body")
+    )
+    entries = materialize(parse_splits(bodies))
+
+    in_order = "PARTITION BY file_id ORDER BY start"
+    is_closing = f"intent = '{mark}' AND target = 'closing'"
+    carried = (
+        entries.where(f"intent = '{mark}'")
+        .groupBy("file_id", "start")
+        .agg(F.expr(f"max(IF({is_closing}, struct(split_name, entry_no, row_no), NULL)) AS last"))
+        .selectExpr(
+            *("file_id", "start", f"nullif(last.split_name, '{mark}') AS opened"),
+            "last.entry_no - int(opened IS NULL) AS n_entries",
+            "last.row_no - int(start > 0) AS n_pairs",
+        )
+        .selectExpr("*", f"count(opened) OVER ({in_order}) AS split_no")
+        .selectExpr(
+            *("file_id", "start", f"last(opened, true) OVER ({in_order}) AS open_split"),
+            "sum(n_entries) OVER (PARTITION BY file_id, split_no ORDER BY start) AS n_entries",
+            f"sum(n_pairs) OVER ({in_order}) AS n_pairs",
+        )
+        .selectExpr(
+            *("file_id", "start"),
+            *(f"lag({c}) OVER ({in_order}) AS {c}" for c in ("open_split", "n_entries", "n_pairs")),
+        )
+    )
+    unreadable = materialize(entries.where("problem = 'unreadable_file'").drop("start").distinct())
+    goes_on = f"split_name = '{mark}'"
+    readable = (
+        entries.where(f"NOT intent <=> '{mark}'")
+        .join(broadcast_if_few(unreadable.select("file_id")), "file_id", "left_anti")
+        .join(broadcast_if_few(materialize(carried)), ["file_id", "start"], "left")
+        .withColumn("row_no", F.expr("int(row_no + coalesce(n_pairs - 1, 0))"))
+        .withColumn("entry_no", F.expr(f"int(entry_no + IF({goes_on}, n_entries - 1, 0))"))
+        .withColumn("split_name", F.expr(f"IF({goes_on}, open_split, split_name)"))
     )
+    return readable.select(unreadable.columns).union(unreadable)

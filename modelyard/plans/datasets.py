@@ -17,28 +17,42 @@ from modelyard.operators.inference import tokenize
 from modelyard.operators.ordering import with_position
 from modelyard.operators.skew import spread
 from modelyard.plans.inputs import ESSAY_TOKENS, corpus_pairs, finite_vectors, graded_essays
-from modelyard.sources.csv_files import write_scored_csv
+from modelyard.sources.csv_files import read_scored_csv, write_scored_csv
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
-from modelyard.sources.tables import MEASURES, Inputs, read_table
+from modelyard.sources.tables import MEASURES, SCHEMAS, Inputs, read_table
 
 
-def read_essay_csv(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
+def read_essay_csv(
+    spark: SparkSession, data: Inputs, *, split_bytes: int | None = None, out: str | None = None
+) -> DataFrame:
     """Export the essays as headed CSV files and load them again with every text intact.
 
-    Quotes, line ends and outer spaces survive. Only an empty text comes back as null.
+    Quotes, line ends and outer spaces survive. Only an empty text comes back as null. A file of
+    over ``split_bytes``, by default its share of the cores, is read by several tasks.
     """
     outputs = Outputs(spark, out, "read_essay_csv")
-    return write_scored_csv(read_table(spark, data, "essays"), outputs.folder("essays_csv"))
+    write_scored_csv(read_table(spark, data, "essays"), outputs.folder("essays_csv"))
+    files = outputs.table("essays_csv").newest().path
+    return read_scored_csv(spark, files, SCHEMAS["essays"], split_bytes)
 
 
-def read_intent_splits(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
+def read_intent_splits(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    json_files: str | None = None,
+    split_bytes: int | None = None,
+    out: str | None = None,
+) -> DataFrame:
     """Flatten the JSON corpus files into one table of texts and classes, numbered from 0.
 
     Rows follow the files by id and each file's written order. What cannot be read is quarantined.
+    The corpus is the ``intent_files`` table, or the files under ``json_files``, of which one of
+    over ``split_bytes`` is parsed by several tasks.
     """
     outputs = Outputs(spark, out, "read_intent_splits")
-    pairs = corpus_pairs(read_table(spark, data, "intent_files"), outputs)
+    pairs = corpus_pairs(outputs, data, json_files, split_bytes)
     numbered = with_position(pairs, ["file_id", "row_no"], name="row_id")
     return numbered.select("row_id", "file_id", "split_name", "entry_no", "intent", "target")
 

@@ -29,7 +29,7 @@ from modelyard.plans.inputs import (
     corpus_pairs,
     finite_vectors,
 )
-from modelyard.sources.corpus import read_split_json, synthetic_corpus, write_embeddings
+from modelyard.sources.corpus import synthetic_corpus, write_embeddings
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.registry import load_text_encoder
 from modelyard.sources.stored import GroupedTable
@@ -73,11 +73,7 @@ def embed_intent_corpus(
     if stored.holds(label):
         return stored.read()
 
-    if json_files:
-        files = read_split_json(spark, json_files)
-    else:
-        files = read_table(spark, data, "intent_files")
-    pairs = corpus_pairs(files, outputs).drop("split_name", "entry_no")
+    pairs = corpus_pairs(outputs, data, json_files).drop("split_name", "entry_no")
     # Files differ widely in size, so their pairs are dealt out evenly before the costly part.
     pairs = deal_out(pairs, "file_id", "row_no")
     embedded = _embed_utterances(pairs, encoder)

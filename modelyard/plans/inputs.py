@@ -13,7 +13,7 @@ from modelyard.operators.datasets import Split, score_problem, train_test_split
 from modelyard.operators.requests import decode_texts
 from modelyard.operators.skew import first_listings, spread
 from modelyard.operators.versions import file_manifest, files_of, nth_versions
-from modelyard.sources.corpus import read_embeddings
+from modelyard.sources.corpus import read_embeddings, read_split_json
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.tables import (
     MEASURES,
@@ -83,9 +83,17 @@ def graded_essays(
     return essays.where(f"{problem} IS NULL")
 
 
-def corpus_pairs(files: DataFrame, outputs: Outputs) -> DataFrame:
-    """The proper pairs of the corpus files. One parse yields these and the quarantined rest."""
-    entries = materialize(parse_splits(spread(files)))
+def corpus_pairs(
+    outputs: Outputs, data: Inputs, json_files: str | None = None, split_bytes: int | None = None
+) -> DataFrame:
+    """The proper pairs of ``intent_files``, or of the files under ``json_files``.
+
+    One parse yields these and the quarantined rest.
+    """
+    if json_files:
+        entries = materialize(read_split_json(outputs.spark, json_files, split_bytes))
+    else:
+        entries = materialize(parse_splits(spread(read_table(outputs.spark, data, "intent_files"))))
     rejected = entries.where("problem IS NOT NULL").drop("row_no", "intent", "target")
     outputs.quarantine(rejected, "corpus")
     return entries.where("problem IS NULL").drop("path", "problem")

@@ -6,6 +6,7 @@ has stored: name its vector ``column``, that column's ``width`` and its ``key``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from modelyard.operators.search import (
     nn_classify,
     projected_knn,
 )
+from modelyard.operators.search.approximate import measured_recall, probes_for_recall
 from modelyard.operators.search.kmeans import max_lists
 from modelyard.operators.skew import deal_out, lookup
 from modelyard.operators.vectors import mean_directions
@@ -39,6 +41,7 @@ from modelyard.plans.inputs import (
     search_vectors,
     texts_to_embed,
 )
+from modelyard.sources.compressed_store import CompressedStore
 from modelyard.sources.corpus import as_embeddings
 from modelyard.sources.index_store import IndexStore
 from modelyard.sources.outputs import Outputs
@@ -47,7 +50,6 @@ from modelyard.sources.tables import (
     Inputs,
     fingerprint,
     read_parquet,
-    read_table,
     small_table,
     stream_table,
     table_path,
@@ -148,14 +150,18 @@ def ivf_build_index(
     width: int = VECTOR_WIDTH,
     key: Sequence[str] = VECTOR_KEY,
     n_lists: int = 64,
+    two_levels: bool = False,
     out: str | None = None,
 ) -> DataFrame:
-    """Train centroids, file every vector under its nearest one, and store both as an index."""
+    """Train centroids, file every vector under its nearest one, and store both as an index.
+
+    For thousands of lists, ``two_levels`` is far faster and now and then picks a close second.
+    """
     outputs = Outputs(spark, out, "ivf_build_index")
     vectors = search_vectors(spark, data, column, width, key, outputs)
-    centroids = ivf_train(vectors, n_lists, max_moved=0.04).vectors
+    centroids = ivf_train(vectors, n_lists, max_moved=0.04, two_levels=two_levels).vectors
     index = IndexStore(spark, outputs.folder("index"))
-    index.rebuild(centroids, index_members(vectors, centroids))
+    index.rebuild(centroids, index_members(vectors, centroids, two_levels))
     members = index.members().read()
     return members.selectExpr("id AS vec_id", "list_id", "centroid_cosine", "vector AS unit_emb")
 
@@ -206,6 +212,45 @@ def search_stored_index(
     return _neighbor_list(found, "query_id")
 
 
+def search_compressed_index(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    k: int = 10,
+    code_bytes: int = 32,
+    min_recall: float = 0.9,
+    index_path: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Find the hold-out's neighbours through an index of short codes, and rank them exactly.
+
+    Unless there is one at ``index_path``, the index is built from the base, with about sqrt(n)
+    lists and as many probes as ``min_recall`` calls for. The report gives the recall on sampled
+    queries, and a failed verdict if it is lower.
+    """
+    outputs = Outputs(spark, out, "search_compressed_index")
+    split = hold_out(search_vectors(spark, data, column, width, key, outputs).drop("target"))
+    base, queries = VectorSet(split.train), VectorSet(split.test)
+    if not base.n_rows:
+        return _neighbor_list(knn_join(queries, base, k), "query_id")
+    store = CompressedStore(spark, index_path or outputs.folder("index"))
+    if not (index_path and store.exists()):
+        n_lists = min(math.isqrt(base.n_rows), max_lists(width))
+        index = IvfIndex.build(base, ivf_train(base, n_lists, two_levels=True))
+        # Probing may use up half of the misses that are allowed, and the codes the other half.
+        store.rebuild(index, code_bytes, probes_for_recall(index, k, (1 + min_recall) / 2))
+
+    found = store.open().search(queries.rows, k, store.n_probe(), min_candidates=k)
+    found = outputs.table("neighbors").replace(_neighbor_list(found, "id")).read()
+    recall = measured_recall(found, queries, base, k)
+    verdict = "pass" if recall >= min_recall else "fail"
+    outputs.report(verdict=verdict, recall=recall, n_probe=store.n_probe())
+    return _neighbor_list(found, "query_id")
+
+
 def index_and_search_corpus(
     spark: SparkSession,
     data: Inputs,
@@ -274,7 +319,7 @@ def classify_request_intents(
     """Give each served text the most similar utterance of the corpus, and that one's class."""
     outputs = Outputs(spark, out, "classify_request_intents")
     encoder = load_text_encoder(spark, data)
-    pairs = corpus_pairs(read_table(spark, data, "intent_files"), outputs)
+    pairs = corpus_pairs(outputs, data)
 
     def embedded(distinct_texts: DataFrame) -> DataFrame:
         dealt = deal_out(distinct_texts, "id")

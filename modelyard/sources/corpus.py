@@ -6,16 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.operators.corpus import parse_pieces, parse_splits
+from modelyard.sources.splits import LargeFiles, Syntax
 from modelyard.sources.stored import StoredTable
 from modelyard.sources.tables import read_parquet
 
+_BETWEEN_ENTRIES = Syntax(b",", 2, opening=b"[{", closing=b"]}", has_backslash_escapes=True)
 
-def read_split_json(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_id, path, body`` per JSON corpus file, ready for ``parse_splits``."""
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS path", "value AS body"
-    )
+
+def read_split_json(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+    """The entries of all JSON corpus files under ``path``, as ``parse_splits`` gives them.
+
+    A file of over ``split_bytes`` is parsed by many tasks.
+    """
+    named = ("xxhash64(file_path) AS file_id", "file_path AS path")
+    large = LargeFiles(spark, path, split_bytes, recursiveFileLookup="true")
+    others = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(large.is_other())
+    whole = others.select("_metadata.file_path", "value").selectExpr(*named, "value AS body")
+    if not large.exist:
+        return parse_splits(whole)
+    pieces = large.pieces(_BETWEEN_ENTRIES).selectExpr(*named, "start", "is_last", "text")
+    return parse_splits(whole).unionByName(parse_pieces(pieces))
 
 
 def synthetic_corpus(spark: SparkSession, n: int, label: str = "synt") -> DataFrame:

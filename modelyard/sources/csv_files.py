@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.operators.skew import spread
+from modelyard.sources.splits import LargeFiles, Syntax
 from modelyard.sources.stored import FileFormat, StoredTable
 
-_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
+_FIELDS = {"escape": '"'}
+_DIALECT = _FIELDS | {"header": "true", "encoding": "UTF-8"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
@@ -20,17 +25,41 @@ TEXT_CSV = FileFormat(
     _DIALECT | _KEEP_SPACES | _STRICT | {"multiLine": "true", "lineSep": "\n"},
     _DIALECT | _KEEP_SPACES | {"quoteAll": "true", "maxRecordsPerFile": "50000"},
 )
-"""Fields may span lines. Such a file is read by one task, so the writer keeps files short."""
+"""Fields may span lines. Spark reads such a file in one task, so the writer keeps files short."""
 
 
-def read_scored_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_scored_csv(
+    spark: SparkSession, path: str, schema: str, split_bytes: int | None = None
+) -> DataFrame:
     """Load CSV files of multi-line texts and scores; a wrong header or record is an error.
 
-    Records end with LF or CRLF, as the first header does. An empty text comes back as null.
+    Records end with LF or CRLF, as the first header does. An empty text comes back as null. A file
+    of over ``split_bytes`` is read by many tasks, for which its quotes must be those of RFC 4180.
     """
     header = spark.read.text(path, lineSep="\n").first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    return spark.read.options(**TEXT_CSV.read_options).csv(path, schema=schema, lineSep=line_end)
+    rows = spark.read.options(**TEXT_CSV.read_options).csv(path, schema=schema, lineSep=line_end)
+    large = LargeFiles(spark, path, split_bytes)
+    if not large.exist:
+        return rows
+    parsed = _parse_pieces(large.pieces(Syntax(b"\n")), StructType.fromDDL(schema))
+    return rows.where(large.is_other()).select(parsed.columns).union(parsed)
+
+
+def _parse_pieces(pieces: DataFrame, schema: StructType) -> DataFrame:
+    listed = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_RECORD), 0))
+    records = pieces.select(
+        "start", F.isnull("text").alias("is_endless"), listed.alias("no", "record")
+    )
+    written = F.lower(F.translate("record", '"\ufeff', ""))
+    is_data = (
+        F.when(F.col("is_endless"), F.raise_error("a quote is never closed"))
+        .when((F.col("start") > 0) | (F.col("no") > 0), F.col("record").isNotNull())
+        .when(written != ",".join(schema.names).lower(), F.raise_error("the CSV header is wrong"))
+    )
+    row = F.from_csv("record", schema.toDDL(), _FIELDS | _KEEP_SPACES | {"mode": "FAILFAST"})
+    # A generator keeps Spark from parsing the record again for each of its fields.
+    return records.where(is_data).select(F.inline(F.array(row)))
 
 
 def write_scored_csv(scan: DataFrame, path: str) -> DataFrame:
