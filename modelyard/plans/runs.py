@@ -47,7 +47,7 @@ def store_metric_logs(
     store = MetricStore(spark, outputs.folder("metrics"))
     periods = enumerate(logs.split_by_time(log, n_deliveries))
     store.load({f"{label}_{number}": delivery for number, delivery in periods}, runs)
-    store.compact()
+    store.compact_when_doubled()
     return store.read()
 
 

@@ -47,16 +47,12 @@ def read_scored_csv(
 
 
 def _parse_pieces(pieces: DataFrame, schema: StructType) -> DataFrame:
-    listed = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    records = pieces.select(
-        "start", F.isnull("text").alias("is_endless"), listed.alias("no", "record")
-    )
-    written = F.lower(F.translate("record", '"\ufeff', ""))
-    is_data = (
-        F.when(F.col("is_endless"), F.raise_error("a quote is never closed"))
-        .when((F.col("start") > 0) | (F.col("no") > 0), F.col("record").isNotNull())
-        .when(written != ",".join(schema.names).lower(), F.raise_error("the CSV header is wrong"))
-    )
+    text = F.coalesce("text", F.raise_error("a quote is never closed"))
+    listed = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    records = pieces.select("start", listed.alias("no", "record"))
+    is_wrong = F.lower(F.translate("record", '"\ufeff', "")) != ",".join(schema.names).lower()
+    is_data = F.when((F.col("start") > 0) | (F.col("no") > 0), True)
+    is_data = is_data.when(is_wrong, F.raise_error("the CSV header does not match the schema"))
     row = F.from_csv("record", schema.toDDL(), _FIELDS | _KEEP_SPACES | {"mode": "FAILFAST"})
     # A generator keeps Spark from parsing the record again for each of its fields.
     return records.where(is_data).select(F.inline(F.array(row)))

@@ -49,6 +49,11 @@ class MetricStore:
         if len(self.table.live()) > 1:
             self.table.compact()
 
+    def compact_when_doubled(self) -> None:
+        """Compact once the deliveries have doubled, so that a row is rewritten only a few times."""
+        if (live := self.table.live()) and len(live) > live[0].number:
+            self.compact()
+
     def read(self) -> DataFrame:
         return self.table.read()
 
