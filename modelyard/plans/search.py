@@ -27,6 +27,7 @@ from modelyard.operators.search import (
     projected_knn,
 )
 from modelyard.operators.search.approximate import measured_recall, probes_for_recall
+from modelyard.operators.search.descent import refined_graph
 from modelyard.operators.search.kmeans import max_lists
 from modelyard.operators.skew import deal_out, lookup
 from modelyard.operators.vectors import mean_directions
@@ -125,6 +126,25 @@ def approximate_neighbor_graph(
     return _neighbor_list(found, "vec_id")
 
 
+def refined_neighbor_graph(
+    spark: SparkSession,
+    data: Inputs,
+    *,
+    column: str = VECTOR_COLUMN,
+    width: int = VECTOR_WIDTH,
+    key: Sequence[str] = VECTOR_KEY,
+    k: int = 10,
+    min_change: float = 0.01,
+) -> DataFrame:
+    """Link every vector to about its nearest others, by trying its neighbours' neighbours.
+
+    Its cost grows only in proportion to the table, so it is the graph for the largest ones.
+    ``approximate_neighbor_graph`` is faster below that.
+    """
+    vectors = search_vectors(spark, data, column, width, key).drop("target")
+    return _neighbor_list(refined_graph(vectors, k, min_change=min_change), "vec_id")
+
+
 def ivf_train_centroids(
     spark: SparkSession,
     data: Inputs,

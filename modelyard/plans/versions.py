@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.operators.inventories import Inventory, reconcile_inventories
 from modelyard.operators.skew import keep_matching, lookup
 from modelyard.operators.tracking import FILE_STATE, ListedFiles, TableFiles, changes_since
 from modelyard.operators.versions import (
@@ -336,6 +337,25 @@ def reconcile_store_objects(spark: SparkSession, data: Inputs) -> DataFrame:
     return reconcile_objects(_manifests(spark, data), read_table(spark, data, "store_objects"))
 
 
+def reconcile_by_digests(spark: SparkSession, data: Inputs, *, out: str | None = None) -> DataFrame:
+    """Reconcile the stores through stored trees of digests, comparing only the ranges that differ.
+
+    The rows are those of ``reconcile_store_objects``. Run again with the same ``out``, it does not
+    read a table whose files are unchanged.
+    """
+    outputs = Outputs(spark, out, "reconcile_by_digests")
+    objects = read_table(spark, data, "store_objects")
+    listings = {
+        "dataset_files": _manifests(spark, data).withColumn("holder", F.lit("manifests")),
+        "store_objects": objects.withColumnRenamed("store_name", "holder"),
+    }
+    needed, stores = (
+        Inventory(spark, outputs.folder(table)).refresh(listing, outputs.label(data, table))
+        for table, listing in listings.items()
+    )
+    return reconcile_inventories(needed, stores)
+
+
 def verify_store_objects(spark: SparkSession, data: Inputs) -> DataFrame:
     """Find the stored objects that no longer match their hash, and a store that can repair each."""
     return verify_objects(read_table(spark, data, "store_objects"))

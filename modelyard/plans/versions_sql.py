@@ -112,6 +112,8 @@ FROM wanted FULL JOIN objects USING (store_name, object_hash)
 WHERE wanted.n_files IS NULL OR is_intact IS NULL
 """
 
+RECONCILE_BY_DIGESTS = RECONCILE_STORE_OBJECTS
+
 VERIFY_STORE_OBJECTS = f"""
 WITH {_TABLES}
 SELECT store_name, object_hash, md5(content) AS actual_hash, (

@@ -1,4 +1,4 @@
-"""Two-level centroids and compressed lists, compared with full score matrices."""
+"""Two-level centroids, compressed lists and the refined graph, against full score matrices."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose
 
 from modelyard.operators.search import IvfIndex, SearchLimits, ivf_train
 from modelyard.operators.search.compressed import CodedMembers
+from modelyard.operators.search.descent import refined_graph
 from modelyard.operators.search.hierarchy import BEAM, TwoLevels
 from modelyard.plans import benchmarks, search
 from modelyard.sources.compressed_store import CompressedStore
@@ -126,3 +127,26 @@ def test_the_job_reaches_its_recall_and_can_reuse_its_index(spark, data_dir, out
     again = search.search_compressed_index(spark, data_dir, index_path=f"{out}/index")
     assert keyed(again, "query_id", "rank") == found
     assert len(CompressedStore(spark, f"{out}/index").model.commits()) == 1
+
+
+def graph_recall(graph: pa.Table, points: np.ndarray) -> float:
+    cosines = unit(points) @ unit(points).T
+    np.fill_diagonal(cosines, -np.inf)
+    assert len(
+        graph.group_by(["id", "neighbor_id"]).aggregate([])
+    ) == len(graph) == 10 * len(points)
+    assert_allclose(graph["score"], cosines[graph["id"], graph["neighbor_id"]], atol=1e-6)
+    return np.mean(graph["score"] >= np.partition(cosines, -10)[graph["id"], -10] - 1e-6)
+
+
+def test_refining_lifts_a_poor_graph_and_its_shuffle_grows_in_proportion(spark):
+    points, shuffled = np.random.default_rng(0).normal(size=(6000, 10)), []
+    points[::3] = points[0]
+    for some in (points[:1500], points):
+        rows = materialize(frame(spark, some))
+        with shuffled_bytes(spark) as n_bytes:
+            graph = refined_graph(rows, 10, tile_rows=50).toArrow()
+        assert graph_recall(graph, some) >= 0.98
+        shuffled.append(n_bytes())
+    assert shuffled[1] < 5 * shuffled[0]
+    assert graph_recall(refined_graph(rows, 10, tile_rows=50, min_change=1).toArrow(), points) < 0.8

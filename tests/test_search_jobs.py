@@ -47,11 +47,12 @@ def test_reranked_shortlists_hold_the_true_neighbours(spark, data_dir):
     assert share_of_true_neighbours(result, *brute_force.vector_hold_out(data_dir)) >= 0.9
 
 
-def test_neighbour_graph_holds_most_true_neighbours(spark, data_dir):
+@pytest.mark.parametrize("job", [search.approximate_neighbor_graph, search.refined_neighbor_graph])
+def test_neighbour_graph_holds_most_true_neighbours(spark, data_dir, job):
     rows = brute_force.usable_vectors(data_dir)
     cosines = brute_force.directions(rows) @ brute_force.directions(rows).T
     np.fill_diagonal(cosines, -np.inf)
-    result = keyed(search.approximate_neighbor_graph(spark, data_dir), "vec_id", "rank")
+    result = keyed(job(spark, data_dir), "vec_id", "rank")
     assert share_of_true_neighbours(result, rows, rows, cosines) >= 0.9
 
 
