@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.chunking import Chunking, scan_files
 from modelyard.operators.skew import broadcast_if_few
-from modelyard.operators.versions import IS_INTACT, file_manifest
+from modelyard.operators.versions import IS_INTACT, file_manifest, intact_copies
 from modelyard.sources.object_store import WorkingStore
 from modelyard.sources.ranges import read_ranges
 from modelyard.workspace import materialize
@@ -167,3 +167,27 @@ def changes_since(files: FileSet, manifest: DataFrame, *, rehash: bool = False)
         "NOT (is_skipped OR (object_hash <=> old_hash AND modified_at <=> old_time)) AS differs",
     )
     return Changes(materialize(rows), read)
+
+
+def send_objects(manifests: DataFrame, source: WorkingStore, target: WorkingStore) -> DataFrame:
+    """Copy the intact objects that the manifests name and that ``target`` lacks.
+
+    Each ``object_hash`` gets its ``n_files``, ``bytes_sent`` and an ``outcome``: ``present``,
+    ``pushed`` or ``unavailable``. Of a large object, only the chunks that are lacking are sent.
+    """
+    needed = manifests.groupBy("object_hash").agg(F.count("*").alias("n_files"))
+    present = target.names().withColumn("is_present", F.lit(True))
+    needed = materialize(needed.join(present, "object_hash", "left"))
+    lacking = needed.where("is_present IS NULL")
+    sent = intact_copies(source.copies(), lacking)
+    target.add(sent)
+
+    sizes = sent.groupBy("object_hash").agg(F.expr("max(octet_length(content)) AS size"))
+    if source.chunked.exists():
+        large = source.chunked.pieces(lacking.join(sizes, "object_hash", "left_anti"))
+        sizes = sizes.union(target.chunked.add(large))
+    outcome = """CASE WHEN is_present THEN 'present'
+        WHEN size IS NOT NULL THEN 'pushed' ELSE 'unavailable' END AS outcome"""
+    return needed.join(sizes, "object_hash", "left").selectExpr(
+        "object_hash", "n_files", outcome, "coalesce(size, 0L) AS bytes_sent"
+    )

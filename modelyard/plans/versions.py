@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.inventories import Inventory, reconcile_inventories
 from modelyard.operators.skew import keep_matching, lookup
-from modelyard.operators.tracking import FILE_STATE, ListedFiles, TableFiles, changes_since
+from modelyard.operators.tracking import (
+    FILE_STATE,
+    ListedFiles,
+    TableFiles,
+    changes_since,
+    send_objects,
+)
 from modelyard.operators.versions import (
     HISTORY_KEY,
     VERSION,
@@ -95,25 +101,6 @@ def _track_folder(outputs: Outputs, folder: str, cache: WorkingStore, rehash: bo
     return index.replace(changes.manifest()).read()
 
 
-def _push(manifests: DataFrame, cache: WorkingStore, target: WorkingStore) -> DataFrame:
-    needed = manifests.groupBy("object_hash").agg(F.count("*").alias("n_files"))
-    present = target.names().withColumn("is_present", F.lit(True))
-    needed = materialize(needed.join(present, "object_hash", "left"))
-    lacking = needed.where("is_present IS NULL")
-    sent = intact_copies(cache.copies(), lacking)
-    target.add(sent)
-
-    sizes = sent.groupBy("object_hash").agg(F.expr("max(octet_length(content)) AS size"))
-    if cache.chunked.exists():
-        large = cache.chunked.pieces(lacking.join(sizes, "object_hash", "left_anti"))
-        sizes = sizes.union(target.chunked.add(large))
-    outcome = """CASE WHEN is_present THEN 'present'
-        WHEN size IS NOT NULL THEN 'pushed' ELSE 'unavailable' END AS outcome"""
-    return needed.join(sizes, "object_hash", "left").selectExpr(
-        "object_hash", "n_files", outcome, "coalesce(size, 0L) AS bytes_sent"
-    )
-
-
 def push_dataset_objects(
     spark: SparkSession,
     data: Inputs,
@@ -130,7 +117,7 @@ def push_dataset_objects(
     """
     outputs = Outputs(spark, out, "push_dataset_objects")
     wanted = chosen_manifests(spark, data, versions, manifests)
-    return _push(wanted, _store(outputs, data, "cache"), _store(outputs, data, remote))
+    return send_objects(wanted, _store(outputs, data, "cache"), _store(outputs, data, remote))
 
 
 def _pull(
@@ -189,7 +176,7 @@ def share_dataset_versions(
     outputs = Outputs(spark, out, "share_dataset_versions")
     recipient, shared = Outputs(spark, outputs.folder("recipient")), _store(outputs, data, remote)
     wanted = materialize(file_manifest(chosen_files(spark, data, versions, default=0)))
-    pushed = _push(wanted, _store(outputs, data, "cache"), shared)
+    pushed = send_objects(wanted, _store(outputs, data, "cache"), shared)
     no_objects = read_table(spark, data, "store_objects").limit(0)
     new_cache = WorkingStore(no_objects, "cache", recipient.folder("stores/cache"))
     workspace = _pull(wanted, new_cache, shared, recipient)

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.checkout import CheckoutFolder
 from modelyard.operators.skew import lookup
-from modelyard.operators.tracking import FILE_STATE, FileSet, ListedFiles, TableFiles, changes_since
+from modelyard.operators.tracking import (
+    FILE_STATE,
+    FileSet,
+    ListedFiles,
+    TableFiles,
+    changes_since,
+    send_objects,
+)
 from modelyard.plans.inputs import chosen_files, chosen_manifests
 from modelyard.sources.folders import list_folder
 from modelyard.sources.object_store import WorkingStore
@@ -102,6 +109,7 @@ def checkout_into_folder(
     nth_version: int = -1,
     manifests: str | None = None,
     cache: str | None = None,
+    remote: str | None = None,
     folder: str | None = None,
     rehash: bool = False,
     out: str | None = None,
@@ -110,8 +118,9 @@ def checkout_into_folder(
 
     Without ``versions``, each dataset gets its ``nth_version``, from 0 up or from -1 down.
     ``manifests`` and ``cache`` name what tracking, committing or pushing wrote, to use in place of
-    ``dataset_files`` and the cache in ``store_objects``. The report names the tree of ``folder``
-    that now holds the files; see ``operators.checkout``.
+    ``dataset_files`` and the cache in ``store_objects``. What that cache lacks is first fetched
+    from the store at ``remote``, if one is given. The report names the tree of ``folder`` that now
+    holds the files; see ``operators.checkout``.
     """
     outputs = Outputs(spark, out, "checkout_into_folder")
     if cache is None:
@@ -121,6 +130,8 @@ def checkout_into_folder(
         store = WorkingStore.at(spark, cache)
     target = CheckoutFolder(spark, folder or outputs.folder("files"))
     wanted = chosen_manifests(spark, data, versions, manifests, nth_version)
+    if remote is not None:
+        send_objects(wanted, WorkingStore.at(spark, remote), store)
     actions = target.switch(wanted, store, rehash=rehash)
 
     failed = actions.where("action IN ('missing', 'refused')").drop("location")

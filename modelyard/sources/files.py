@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +13,7 @@ def escape_glob(path: str) -> str:
 
 
 class Files:
-    """The session's Hadoop file systems. No file is overwritten, and only scratch is deleted."""
+    """The session's Hadoop file systems. No file is overwritten or deleted."""
 
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -49,17 +46,6 @@ class Files:
         finally:
             stream.close()
 
-    @contextmanager
-    def scratch(self, parent: str) -> Iterator[str]:
-        """A new folder in ``parent`` that is removed again, with its content, after the block."""
-        path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        system, location = self._locate(path)
-        system.mkdirs(location)
-        try:
-            yield path
-        finally:
-            system.delete(location, True)
-
     def read(self, path: str, max_bytes: int = 1 << 30) -> bytes:
         """The content of one file, refused if it is longer than ``max_bytes``."""
         system, location = self._locate(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,14 +93,22 @@ class Replicas:
     """The training rows, laid out in the shared folder as one packed row and task per replica."""
 
     def __init__(self, examples: DataFrame, schedule: Schedule):
-        ship_package(examples.sparkSession)
-        drawn = examples.withColumn("_draw", F.xxhash64(F.lit(schedule.config.seed), "id"))
-        dealt = with_position(drawn, ["_draw", "id"]).selectExpr(
-            *examples.columns, f"int(position % {schedule.n_replicas}) AS replica"
+        self.examples, self.schedule = examples, schedule
+
+    @cached_property
+    def packed(self) -> DataFrame:
+        ship_package(self.examples.sparkSession)
+        seed, n_replicas = F.lit(self.schedule.config.seed), self.schedule.n_replicas
+        drawn = with_position(
+            self.examples.withColumn("_draw", F.xxhash64(seed, "id")), ["_draw", "id"]
         )
-        grouped = dealt.repartitionById(schedule.n_replicas, "replica").groupBy("replica")
-        self.packed = materialize(grouped.applyInArrow(_pack, "replica int, rows binary"))
-        self.schedule, self._sums = schedule, BatchSums(self.packed)
+        dealt = drawn.selectExpr(*self.examples.columns, f"int(position % {n_replicas}) AS replica")
+        grouped = dealt.repartitionById(n_replicas, "replica").groupBy("replica")
+        return materialize(grouped.applyInArrow(_pack, "replica int, rows binary"))
+
+    @cached_property
+    def _sums(self) -> BatchSums:
+        return BatchSums(self.packed)
 
     def run_round(
         self, scorer: LinearScorer, state: OptimizerState, steps: range

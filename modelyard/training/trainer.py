@@ -101,12 +101,8 @@ def fit(
                 figures = _validate(held_out, scorer, state.params)
                 unlogged += [Metric(m, epoch, step, x, examples.n_test) for m, x in figures.items()]
                 train_loss, progress = progress.recent_loss()
-                _keep(
-                    Checkpoint(step, epoch, state.params, train_loss, **figures),
-                    history,
-                    scorer,
-                    run,
-                )
+                checkpoint = Checkpoint(step, epoch, state.params, train_loss, **figures)
+                _keep(checkpoint, history, scorer, run)
             if schedule.saves(step):
                 # The progress goes last, so that a step counts only once all about it is written.
                 run.log(unlogged, f"step{step}")

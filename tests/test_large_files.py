@@ -136,14 +136,16 @@ def test_an_edit_to_a_large_file_is_stored_pushed_and_restored_by_its_new_chunks
     assert sent[1] == 24 * MB and 0 < sent[2] < 5 * MB
     assert bytes_under(f"{out}/stores/cache/_chunked/packs") == sent[1] + sent[2]
 
-    stored = {"manifests": f"{out}/manifests", "cache": f"{out}/stores/remote"}
+    stored = {"manifests": f"{out}/manifests", "cache": f"{out}/other/cache"}
+    stored["remote"] = f"{out}/stores/remote"
     for version_no, content in contents.items():
         chosen = {"dataset": version_no}
         files = records(workspaces.checkout_into_folder(spark, {}, versions=chosen, **stored))
         assert [md5(Path(row["location"]).read_bytes()) for row in files] == [md5(content)] * 2
+    assert bytes_under(f"{out}/other/cache/_chunked/packs") == sent[1] + sent[2]
 
-    # The remote's packs are damaged on purpose.
-    for pack in Path(out, "stores/remote/_chunked/packs").iterdir():
+    # The packs are damaged on purpose.
+    for pack in Path(out, "other/cache/_chunked/packs").iterdir():
         pack.write_bytes(pack.read_bytes()[::-1])
     damaged = workspaces.checkout_into_folder(spark, {}, folder=f"{out}/damaged", **stored)
     assert tuples(damaged.select("action", "location")) == [("missing", None)] * 2
