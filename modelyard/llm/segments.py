@@ -10,21 +10,23 @@ same one. Equal windows have equal minimizers, which has two consequences:
 
 Hashes only decide where text goes. What matches is left to the shard, which sees the text itself.
 
-Hot text is met in two ways. Equal segments of one batch travel as one. If a minimizer is still very
-common, its segments are taken apart and each window is dealt by its own hash.
+Hot text is met in two ways. Equal segments of one batch travel as one. The other segments of a very
+common minimizer are joined into *stretches* again, and those are the texts of the next *level*,
+which uses longer grams. There the boilerplate that made a minimizer common takes in what sets its
+pages apart, so most of it is found to be unique, and runs of windows stay whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,19 +37,25 @@ from modelyard.llm.documents import KEY
 from modelyard.llm.spans import Unit
 from modelyard.llm.staging import broadcast_if_small, shuffle_partitions, stage
 from modelyard.llm.text_arrays import byte_lengths, hash_grams, run_starts, slices
+from modelyard.workspace import materialize
 
 HOT_SEGMENTS = 1 << 12
 """A minimizer with more segments than this is hot."""
 
+_HOT_FALL = 8
+"""Each level's segments are shorter and so dearer to send, so fewer make a minimizer hot there."""
+
 _MAX_SEGMENT_WINDOWS = 1 << 10
-_COUNTED_BYTES_PER_GROUP = 8 << 20
+_COUNTED_BYTES_PER_GROUP = 12 << 20
 _HASHED_BYTES = 128 << 10
-_CUT_BYTES = 8 << 20
+_MERGED_SEGMENTS = 1 << 17
+_PLACE = (*KEY, "origin")
 
 _MARK = pa.schema(
     {
         "doc": pa.int64(),
         "variant": pa.int32(),
+        "origin": pa.int32(),
         "start": pa.int32(),
         "n_windows": pa.int16(),
         "minimizer": pa.int64(),
@@ -75,10 +83,9 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _mark_segments(texts: pa.RecordBatch, unit: Unit, window: int) -> pa.RecordBatch:
-    """Every segment's place. One that meets its minimizer again counts as two ``copies``."""
+def _mark_segments(texts: pa.RecordBatch, unit: Unit, window: int, gram: int) -> pa.RecordBatch:
+    """Every segment's place. It counts twice if it has copies or meets its minimizer again."""
     hashes, offsets = unit.hashes(texts["text"])
-    gram = -(-window // 3)
     grams = hash_grams(hashes, gram)
     minima = _sliding_min(grams, window - gram + 1)
 
@@ -96,8 +103,9 @@ def _mark_segments(texts: pa.RecordBatch, unit: Unit, window: int) -> pa.RecordB
     runs = np.repeat(np.arange(len(rows)), n_parts)
     starts, rows = bounds[runs] + positions_within(n_parts) * _MAX_SEGMENT_WINDOWS, rows[runs]
     n_windows = np.minimum(bounds[runs + 1] - starts, _MAX_SEGMENT_WINDOWS)
-    places = [starts - offsets[rows], n_windows, minima[starts].view(np.int64), copies[runs]]
-    return pa.record_batch([*(texts[part].take(rows) for part in KEY), *places], schema=_MARK)
+    copies = np.where(np.asarray(texts["has_copies"])[rows], 2, copies[runs])
+    places = [starts - offsets[rows], n_windows, minima[starts].view(np.int64), copies]
+    return pa.record_batch([*(texts[part].take(rows) for part in _PLACE), *places], schema=_MARK)
 
 
 def _totals(marks: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -132,29 +140,28 @@ def _keep_repeated(group: pa.Table) -> pa.Table:
 
 
 def _marked_segments(texts: pa.RecordBatch, unit: Unit, window: int) -> Iterator[tuple]:
-    """The marked segments of a batch in corpus order, as rows. A hot one is in shard -1."""
-    rows = dict(zip(zip(*(texts[part].to_pylist() for part in KEY)), range(len(texts))))
-    for (doc, variant), row in sorted(rows.items()):
+    """The marked segments of a batch in corpus order, as rows. A repeated row counts once."""
+    places = zip(*(texts[column].to_pylist() for column in (*_PLACE, "has_copies")))
+    for (doc, variant, origin, has_copies), row in dict(zip(places, range(len(texts)))).items():
         units = unit.split(texts["text"][row].as_py())
         marks = (np.asarray(field).tolist() for field in texts["marks"][row].values.flatten())
         for start, n_windows, shard in sorted(zip(*marks)):
             stop = start + n_windows + window - 1
-            yield shard, doc, variant, start, stop, unit.join(units[start:stop]), False
+            content = unit.join(units[start:stop])
+            yield shard, doc, variant, origin + start, origin + stop, content, has_copies
 
 
-def _with_hot_ones_split(
-    segments: Iterable[tuple], unit: Unit, window: int, n_shards: int
-) -> Iterator[tuple]:
-    for segment in segments:
-        shard, doc, variant, start, stop, content, has_copies = segment
-        if shard >= 0:
-            yield segment
-            continue
-        units = unit.split(content)
-        for i in range(stop - start - window + 1):
-            single = unit.join(units[i : i + window])
-            shard = xxhash.xxh3_64_intdigest(single) % n_shards
-            yield shard, doc, variant, start + i, start + i + window, single, has_copies
+def _rejoined(segments: Iterable[tuple], unit: Unit, window: int) -> Iterator[tuple]:
+    """Segments whose windows follow each other as one, if they agree on having copies."""
+    stretches = []
+    for shard, doc, variant, start, stop, content, has_copies in segments:
+        place = (doc, variant, has_copies)
+        if not stretches or stretches[-1][:2] != [place, start + window - 1]:
+            stretches.append([place, stop, start, shard, [unit.split(content)[: window - 1]]])
+        stretches[-1][1] = stop
+        stretches[-1][-1].append(unit.split(content)[window - 1 :])
+    for (doc, variant, has_copies), stop, start, shard, parts in stretches:
+        yield shard, doc, variant, start, stop, unit.join(list(chain(*parts))), has_copies
 
 
 def _set_copies_apart(segments: Iterable[tuple], n_shards: int) -> tuple[list[tuple], list[tuple]]:
@@ -188,50 +195,108 @@ class Segments:
         return self.rows.groupBy("shard").applyInArrow(function, schema)
 
 
+class _Level:
+    """Texts with the ``marks`` of those segments whose minimizer of ``gram`` units repeats.
+
+    A text is a document, or a stretch that starts at its ``origin`` in one.
+    """
+
+    def __init__(self, texts: DataFrame, unit: Unit, window: int, gram: int, hot_segments: int):
+        self.texts, self.unit, self.window = texts, unit, window
+        n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+        # Segments get shorter with the span of their minimizer, so a byte then has more marks.
+        weight = n_bytes * window // (window - gram + 1)
+        n_groups = _enough_groups(texts, weight, _COUNTED_BYTES_PER_GROUP)
+
+        def mark_segments(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            parts = slices(byte_lengths(batch["text"]), _HASHED_BYTES)
+            marks = (_mark_segments(batch[part], unit, window, gram) for part in parts)
+            for some in batched(marks, 8 * (window - gram + 1)):
+                yield _deal_marks(pa.concat_batches(some), n_groups)
+
+        schema = from_arrow_schema(_MARK)
+        lists = ", ".join(f"{f.name} array<{f.dataType.simpleString()}>" for f in schema)
+        dealt = _map_in_order(texts, mark_segments, f"group long, {lists}")
+        marks = stage(dealt.groupBy("group").applyInArrow(_keep_repeated, schema), "segments")
+        # Whole windows cannot be split further, so the last level has no hot minimizers.
+        hot = marks.where(f"copies > {hot_segments} AND {gram < window}").select("minimizer")
+        hot = broadcast_if_small(hot.distinct().withColumn("is_hot", F.lit(True)))
+        self.marks = marks.join(hot, "minimizer", "left").fillna(False)
+
+    def cold_segments(self, n_shards: int, docs: DataFrame | None = None) -> DataFrame:
+        """The rows of ``Segments`` for the minimizers that are not hot.
+
+        If the texts are ``docs``, they move in the same shuffle that later brings them their spans.
+        """
+        cold = self.marks.where("NOT is_hot")
+        listed = F.collect_set(_mark(n_shards)).alias("marks")
+        if docs is None:
+            marked = self.texts.join(cold.groupBy(*_PLACE).agg(listed), list(_PLACE))
+        else:
+            rows, found = documents.attach(docs, cold.groupBy(*KEY).agg(listed))
+            marked = _whole_texts(rows.where(rows[found].isNotNull()), F.col(f"{found}.marks"))
+        return self._cut(marked, n_shards, rejoin=False)
+
+    def hot_stretches(self) -> DataFrame:
+        """Such rows for the others, joined again. If few texts have any, only those are moved."""
+        listed = F.collect_set(F.when(F.col("is_hot"), _mark(1))).alias("marks")
+        hot = materialize(self.marks.groupBy(*_PLACE).agg(listed).where("size(marks) > 0"))
+        texts = self.texts.join(broadcast_if_small(hot.drop("marks")), list(_PLACE), "left_semi")
+        return self._cut(texts.dropDuplicates(_PLACE).join(hot, list(_PLACE)), 1, rejoin=True)
+
+    def _cut(self, marked: DataFrame, n_shards: int, rejoin: bool) -> DataFrame:
+        unit, window = self.unit, self.window
+
+        def cut_segments(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for segments in batched(_marked_segments(batch, unit, window), _MERGED_SEGMENTS):
+                distinct, copies = _set_copies_apart(segments, n_shards)
+                sent = chain(copies, _rejoined(distinct, unit, window) if rejoin else distinct)
+                for rows in batched(sent, 1 << 14):
+                    yield pa.record_batch([list(column) for column in zip(*rows)], schema=_SEGMENT)
+
+        return _map_in_order(marked, cut_segments, from_arrow_schema(_SEGMENT))
+
+
+def _mark(n_shards: int) -> Column:
+    return F.struct("start", "n_windows", F.pmod("minimizer", F.lit(n_shards)).alias("shard"))
+
+
+def _whole_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    whole = {"text": F.col("text").cast("binary"), "origin": F.lit(0), "has_copies": F.lit(False)}
+    return documents.keyed_texts(docs, *more).withColumns(whole)
+
+
 def candidate_segments(
     docs: DataFrame, unit: Unit, window: int, shard_units: int, hot_segments: int = HOT_SEGMENTS
 ) -> Segments:
     """Count all minimizers, and deal the segments of repeated ones to shards of ``shard_units``."""
     if window < 1:
         raise ValueError("a window needs at least one unit")
-    n_bytes = docs.select(F.sum(F.octet_length(documents.text()))).first()[0] or 0
-    n_groups = _enough_groups(docs, n_bytes, _COUNTED_BYTES_PER_GROUP)
-
-    def mark_segments(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        parts = slices(byte_lengths(batch["text"]), _HASHED_BYTES)
-        marks = pa.concat_batches([_mark_segments(batch[part], unit, window) for part in parts])
-        yield _deal_marks(marks, n_groups)
-
-    mark_schema = from_arrow_schema(_MARK)
-    lists = ", ".join(f"{f.name} array<{f.dataType.simpleString()}>" for f in mark_schema)
-    dealt = _map_in_order(documents.keyed_texts(docs), mark_segments, f"group long, {lists}")
-    marks = stage(dealt.groupBy("group").applyInArrow(_keep_repeated, mark_schema), "segments")
-
-    hot = marks.where(F.col("copies") > hot_segments).select("minimizer", F.lit(True).alias("hot"))
-    marks = marks.join(broadcast_if_small(hot.distinct()), "minimizer", "left")
-    size = F.expr(f"if(hot, n_windows * {window}L, n_windows + {window - 1}L)")
-    n_units = marks.select(F.sum(size)).first()[0] or 0
-    n_shards = _enough_groups(docs, n_units, shard_units)
-    shard = F.expr(f"if(hot, -1, pmod(minimizer, {n_shards})) AS shard")
-    listed = F.collect_set(F.struct("start", "n_windows", shard)).alias("marks")
+    texts, levels, copies, n_units = _whole_texts(docs), [], [], 0
+    for gram in sorted({-(-window // 3), window - window // 3, window - window // 9, window}):
+        level = _Level(texts, unit, window, gram, hot_segments // _HOT_FALL ** len(levels) + 1)
+        size = f"if(is_hot, 0, n_windows + {window - 1})"
+        n_cold, n_hot = level.marks.selectExpr(f"sum({size})", "count_if(is_hot)").first()
+        levels.append(level)
+        n_units += n_cold or 0
+        if not n_hot:
+            break
+        passed_on = stage(level.hot_stretches(), "stretches")
+        copies.append(passed_on.where("content IS NULL"))
+        stretches = passed_on.where("content IS NOT NULL")
+        texts = stretches.selectExpr(*KEY, "content AS text", "start AS origin", "has_copies")
 
-    def cut_segments(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in slices(byte_lengths(batch["text"]), _CUT_BYTES):
-            segments = _marked_segments(batch[part], unit, window)
-            distinct, copies = _set_copies_apart(segments, n_shards)
-            split = _with_hot_ones_split(distinct, unit, window, n_shards)
-            for rows in batched(chain(copies, *_set_copies_apart(split, n_shards)), 1 << 14):
-                yield pa.record_batch([list(column) for column in zip(*rows)], schema=_SEGMENT)
-
-    rows, found = documents.attach(docs, marks.groupBy(*KEY).agg(listed))
-    marked = documents.keyed_texts(rows.where(rows[found].isNotNull()), F.col(f"{found}.marks"))
-    marked = marked.withColumn("text", F.col("text").cast("binary"))
-    return Segments(_map_in_order(marked, cut_segments, from_arrow_schema(_SEGMENT)), n_units)
+    n_shards = _enough_groups(docs, n_units, shard_units)
+    any_shard = F.pmod(F.xxhash64(*KEY), F.lit(n_shards))
+    rows = [levels[0].cold_segments(n_shards, docs)]
+    rows += [level.cold_segments(n_shards) for level in levels[1:]]
+    rows += [part.withColumn("shard", any_shard) for part in copies]
+    return Segments(reduce(DataFrame.union, rows), n_units)
 
 
 def _map_in_order(texts: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """Where a row is sent depends on its batch, so a task that runs again must form the same."""
-    return map_batches(texts.sortWithinPartitions(*KEY), function, schema)
+    return map_batches(texts.sortWithinPartitions(*_PLACE), function, schema)
 
 
 def _enough_groups(df: DataFrame, total: int, each: int) -> int:

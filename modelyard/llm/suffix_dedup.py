@@ -17,7 +17,7 @@ from modelyard.functions.arrow import positions_within
 from modelyard.llm import documents, spans
 from modelyard.llm.segments import HOT_SEGMENTS, candidate_segments
 from modelyard.llm.suffix_levels import SuffixLevels
-from modelyard.llm.text_arrays import to_flat
+from modelyard.llm.text_arrays import run_starts, to_flat
 
 SHARD_BYTES = 1 << 20
 BATCH_SUFFIXES = 1 << 14
@@ -25,6 +25,8 @@ BATCH_SUFFIXES = 1 << 14
 
 def _repeats_in_shard(shard: pa.Table, min_bytes: int, batch_suffixes: int) -> pa.Table:
     shard = shard.sort_by([(column, "ascending") for column in spans.SPAN_COLUMNS])
+    # A repeated row may have sent its segments from several batches.
+    shard = shard.filter(np.any([run_starts(np.asarray(shard[c])) for c in spans.SPAN_COLUMNS], 0))
     # A copy of an earlier segment is removed whole, and would add no suffix to the index.
     codes = np.asarray(shard["content"].combine_chunks().dictionary_encode().indices.fill_null(-1))
     is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0

@@ -137,14 +137,47 @@ def test_a_small_reference_is_broadcast_and_texts_are_not_joined(spark):
     assert "Join" not in executed_plan(remove_repeated_passages(table(spark, TEXTS)))
 
 
-def test_unique_text_stays_in_its_scan_and_a_hot_phrase_is_spread(spark):
+def test_unique_text_stays_in_its_scan_also_around_a_hot_phrase(spark):
     unique = table(spark, {i: prose(i, 200) for i in range(50)})
     assert candidate_segments(unique, spans.WORDS, 12, 1000).n_units == 0
 
     hot = {i: f"{prose(i, 6)} {prose(999, 11)} {prose(i + 500, 6)}" for i in range(400)}
     segments = candidate_segments(table(spark, hot), spans.WORDS, 12, 1000, hot_segments=50)
-    loads = [row["count"] for row in segments.rows.groupBy("shard").count().collect()]
-    assert max(loads) < 100 < 400 < sum(loads)
+    assert segments.rows.count() < 20
+
+
+def templated_pages(n_pages: int) -> Texts:
+    """One template of 300 words, in which every 20th word is each page's own."""
+    words = prose(0, 300, vocabulary=1000).split()
+    return {
+        page: " ".join(word if i % 20 else f"u{page}x{i}" for i, word in enumerate(words))
+        for page in range(n_pages)
+    }
+
+
+@pytest.mark.parametrize(
+    ("unit", "size", "operator", "brute_force"),
+    [
+        (spans.BYTES, 100, remove_earlier_repeats, bytes_seen_before),
+        (spans.WORDS, 35, remove_repeated_passages, words_seen_twice),
+    ],
+)
+def test_thousands_of_templated_pages_send_little_text(spark, unit, size, operator, brute_force):
+    texts = templated_pages(4400)
+    texts[4400] = texts[7][200:900]
+    sent = candidate_segments(table(spark, texts), unit, size, 1 << 17).rows
+    n_bytes = sent.selectExpr("sum(octet_length(content))").first()[0]
+    assert n_bytes < 4 * sum(map(len, texts.values()))
+    expected = {doc_id: runs_of(removed) for doc_id, removed in brute_force(texts, size).items()}
+    result = keyed(operator(table(spark, texts), size).select("doc_id", "spans"), "doc_id")
+    assert {doc_id: row["spans"] for doc_id, row in result.items()} == expected
+
+
+@pytest.mark.parametrize(("operator", "division"), OPERATORS)
+def test_a_row_that_fills_many_batches_is_no_repeat_of_itself(spark, configure, operator, division):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "2000"})
+    rows = operator(table(spark, [(1, PASSAGE)] * 40), hot_segments=3, **division)
+    assert tuples(rows.select("n_removed")) == [(0,)] * 40
 
 
 def test_a_task_sends_the_same_rows_whatever_order_its_input_comes_in(spark, configure):
@@ -204,3 +237,9 @@ def test_earlier_repeats_job(spark, tiny_dir):
 def test_repeated_passages_job(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir)
     assert_matches_sql(result, sample_dir, queries_sql.REPEATED_PASSAGES)
+
+    texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
+    rows = keyed(result, "doc_id")
+    for doc_id, removed in words_seen_twice(texts, 35).items():
+        digest = hashlib.sha256(" ".join(left_of(words_of(texts[doc_id]), removed)).encode())
+        assert [*rows[doc_id].values()] == [doc_id, len(removed), sum(removed), digest.hexdigest()]
