@@ -4,7 +4,8 @@ A table of documents has an integer ``doc_id`` and a string ``text``. In every o
 
 - A null text is an empty one. Texts of any length are processed whole.
 - Rows that are equal in id and text are one document, and each of them gets its result. Rows that
-  share only the id are different documents, in the order of their texts' checksums.
+  share only the id are different documents, in the order of their texts' checksums. Only counts of
+  n-grams and token pairs, and stored token streams, take each row by itself.
 - A null id comes after all others.
 - Other columns pass through, except that a result column replaces a column of its name.
 - An empty table gives an empty result with the usual columns.
@@ -25,7 +26,7 @@ KEY = ("doc", "variant")
 """The columns that identify a document in intermediate tables. They are never null."""
 
 NULL_ID = (1 << 63) - 1
-"""What stands for a null id in the ``doc`` column."""
+"""What stands for a null id in ``doc``. The sign of ``variant`` tells it from this very id."""
 
 
 def text() -> Column:
@@ -51,8 +52,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def key_columns() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
-    variant = (F.crc32(text().cast("binary")) - (1 << 31)).cast("int")
-    return [doc.alias("doc"), variant.alias("variant")]
+    checksum = F.crc32(text().cast("binary"))
+    variant = (
+        F.when(doc < NULL_ID, checksum - (1 << 31))
+        .when(F.isnull("doc_id"), F.shiftright(checksum, 1))
+        .otherwise(F.shiftright(checksum, 1) - (1 << 31))
+    )
+    return [doc.alias("doc"), variant.cast("int").alias("variant")]
+
+
+def id_of(key: Column) -> Column:
+    """The ``doc_id`` that a struct of the key columns stands for."""
+    return F.when((key["doc"] < NULL_ID) | (key["variant"] < 0), key["doc"])
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:

@@ -8,7 +8,7 @@ similarity, so a signature takes half the hashing of plain MinHash and has sligh
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 
 from modelyard.llm.text_arrays import hash_grams, hash_words, offsets_of, run_starts, scramble
 
-_OVERLAP_COLUMNS = 1 << 11
+_MAX_BITS = 1 << 22
+_SETS_PER_PRODUCT = 256
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -84,21 +85,28 @@ class Similarity:
         overlap = np.count_nonzero(a.take(np.searchsorted(a, b), mode="clip") == b)
         return bool(self._suffices(overlap, len(a) + len(b)))
 
-    def matrix(self, sets: Sequence[np.ndarray]) -> np.ndarray:
-        """``holds`` for every two of a few hundred sets, by products of their incidence matrix."""
-        sizes = np.fromiter(map(len, sets), np.int64)
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        is_first = run_starts(shingles[order])
-        is_shared = ~(is_first & np.append(is_first[1:], True))
-        owners = np.repeat(np.arange(len(sets)), sizes)[order][is_shared]
-        columns = np.cumsum(is_first[is_shared]) - 1
-
-        overlaps = np.zeros((len(sets), len(sets)))
-        cuts = np.flatnonzero(run_starts(columns // _OVERLAP_COLUMNS))
-        for start, stop in pairwise([*cuts.tolist(), len(columns)]):
-            incidence = np.zeros((len(sets), columns[stop - 1] - columns[start] + 1), np.float32)
-            incidence[owners[start:stop], columns[start:stop] - columns[start]] = 1
-            overlaps += incidence @ incidence.T
-        np.fill_diagonal(overlaps, sizes)
-        return self._suffices(overlaps, sizes[:, None] + sizes)
+    def possible_partners(self, sets: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of a few thousand sets with the larger ones that no exact bound rules out for it.
+
+        Sizes must be near enough. And each set is folded into a bitmap of parities, in which two
+        sets differ in no more bits than they have shingles apart (Sandes et al., 2020).
+        """
+        order = np.argsort([len(shingles) for shingles in sets], stable=True)
+        sizes = np.array([len(sets[i]) for i in order])
+        widths = np.minimum(2 << np.ceil(np.log2(sizes)).astype(int), _MAX_BITS)
+        for first, stop in pairwise([*np.flatnonzero(run_starts(widths)), len(sets)]):
+            reach = np.searchsorted(sizes, sizes[stop - 1] * 100 // self.min_percent, "right")
+            signs = np.array([_parities(sets[i], widths[first]) for i in order[first:reach]])
+            for start in range(first, stop, _SETS_PER_PRODUCT):
+                rows = np.arange(start, min(start + _SETS_PER_PRODUCT, stop))
+                apart = (widths[first] - signs[rows - first] @ signs[start - first :].T) / 2
+                summed = sizes[rows, None] + sizes[start:reach]
+                may_hold = np.triu(self._suffices((summed - apart) / 2, summed), 1)
+                for i in np.flatnonzero(may_hold.any(axis=1)):
+                    yield order[start + i], order[start:reach][may_hold[i]]
+
+
+def _parities(shingles: np.ndarray, width: int) -> np.ndarray:
+    """For each bit, -1 if an odd number of the shingles fall on it, and else 1."""
+    counts = np.bincount(shingles.view(np.int64) & (width - 1), minlength=width)
+    return 1 - 2 * (counts & 1).astype(np.float32)

@@ -2,17 +2,22 @@
 
 1. Documents with equal sets become one *node*, however many there are.
 2. Nodes that agree on a band share a *bucket*, led by the lowest of them. All buckets of one leader
-   are its *circle*. Each member is checked against the leader only, so a large group of near copies
-   costs a number of checks in proportion to its size.
+   are its *circle*. Each node is checked against the leader with whom it shares most bands, so a
+   large group of near copies costs one check for each member.
 3. A circle whose members still lie in different components is *open*. Members of large open circles
    that share too little with other components to reach any are set aside.
-4. The rest is compared in tiles of bounded size, which send back only what joins components.
+4. Each remaining node gets one *block* of bounded size, however many circles it is in. Pages from
+   one template fill many blocks. While that merges many components, such blocks are drawn at random
+   and compared only within themselves, which moves each text once.
+5. At last, blocks meet in *tiles* wherever they share an open circle, so a pair meets in one tile.
+   Blocks that lie wholly in their circle's largest component need not meet each other.
 
 No bucket is capped, so any two linked documents that share a band end up in one component.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,16 +31,19 @@ from modelyard.llm import documents
 from modelyard.llm.components import find_roots
 from modelyard.llm.documents import KEY
 from modelyard.llm.minmax import Similarity, shingle_sets
-from modelyard.llm.staging import broadcast_if_small, stage
+from modelyard.llm.staging import broadcast_if_small, shuffle_partitions, stage
 from modelyard.llm.text_arrays import byte_lengths, in_slices, slices
 from modelyard.operators.skew import lookup
 from modelyard.workspace import materialize
 
-BLOCK_SHINGLES = 1 << 16
+BLOCK_SHINGLES = 1 << 19
 """A tile is two blocks of about this many shingles. Each node counts as at least 256."""
 
 _NODE_SHINGLES = 256
 
+_LARGE_SHARE = 8
+"""A circle or component is large if so many like it would overfill a block."""
+
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set size, the ``digest`` of its set, its band keys and a unique ``row_no``."""
@@ -60,16 +68,16 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _circles(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` once with each other node that is the ``leader`` of one of its buckets."""
+    """Each ``node`` with each ``leader`` of its shared buckets, and the ``count`` of those."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     led = lookup(members, ends.where("leader < last").drop("last"), ["bucket"])
-    return stage(led.where("node != leader").select("node", "leader").distinct(), "circles")
+    return stage(led.groupBy("node", "leader").count(), "circles")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The text of each node that shares a bucket. All other texts stay in their scan."""
-    involved = members.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+    involved = members.select("node").distinct()
     wanted = materialize(nodes.select("node", *KEY, "n_shingles").join(involved, "node"))
     texts = documents.keyed_texts(docs).join(broadcast_if_small(wanted), list(KEY))
     return stage(texts.select("node", "n_shingles", "text").dropDuplicates(["node"]), "texts")
@@ -83,7 +91,8 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similari
             yield batch[part].select(["node", "leader"]).filter(list(map(similarity.holds, *sets)))
 
     bodies = texts.select("node", "text")
-    pairs = members.join(bodies, "node")
+    likeliest = F.expr("min(struct(-count, leader)).leader AS leader")
+    pairs = members.where("node != leader").groupBy("node").agg(likeliest).join(bodies, "node")
     pairs = lookup(pairs, bodies.toDF("leader", "leader_text"), ["leader"])
     return materialize(map_batches(pairs, confirm_pairs, "node long, leader long"))
 
@@ -129,50 +138,64 @@ def _set_aside_hopeless(
     return _open_circles(roomy.unionByName(crowded.join(hopeful, "node", "left_semi")))
 
 
-def _deal_to_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair up the blocks of each circle.
+def _blocks(members: DataFrame, block_shingles: int, draw: int | None) -> DataFrame:
+    """The ``block`` of each ``node, root``: a part of those whose heaviest circle is the same.
 
-    The largest component of a large circle has blocks of its own, numbered last, which need not
-    meet each other.
+    Each ``draw`` gives other parts. Without one, a large component gets blocks of its own.
     """
-    shares = members.groupBy("leader", "root").agg(F.sum("weight").alias("load"))
-    layout = (
-        shares.groupBy("leader")
-        .agg(F.sum("load").alias("load"), F.max(F.struct("load", "root")).alias("largest"))
-        .selectExpr(
-            "leader",
-            f"if(load > {block_shingles}, largest, NULL) AS core",
-            f"ceil((load - coalesce(core.load, 0)) / {block_shingles}) AS n_outer",
-            f"coalesce(ceil(core.load / {block_shingles}), 0) AS n_core",
-        )
+
+    def with_load(rows: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, rows.groupBy(key).agg(F.sum("weight").alias("load")), [key])
+
+    heaviest = F.expr("max(struct(load, leader)).leader AS home")
+    homes = materialize(
+        with_load(members, "leader").groupBy("node", "root", "weight").agg(heaviest)
     )
-    return (
-        lookup(members, layout, ["leader"])
-        .withColumn("in_core", F.expr("root <=> core.root"))
-        .selectExpr(
-            *("leader", "node", "root"),
-            "pmod(xxhash64(node), if(in_core, n_core, n_outer)) + if(in_core, n_outer, 0) AS block",
-            "explode(sequence(0, n_outer + if(in_core, 0, n_core) - 1)) AS other",
-        )
-        .selectExpr(
-            "node", "root", "xxhash64(leader, least(block, other), greatest(block, other)) AS tile"
-        )
+    if draw is None:
+        home = F.expr(f"if(load > {block_shingles // _LARGE_SHARE}, ~root, home)")
+        homes = with_load(homes, "root").withColumn("home", home).drop("load")
+    part = f"pmod(xxhash64(node, {draw or 0}), ceil(load / {block_shingles}))"
+    return with_load(homes, "home").selectExpr("node", "root", f"xxhash64(home, {part}) AS block")
+
+
+def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``node, root`` with the ``tile`` of its block and each block that may hold a partner."""
+    shares = members.groupBy("leader", "root").agg(F.sum("weight").alias("load"))
+    cores = shares.groupBy("leader").agg(F.expr("max(struct(load, root)).root AS core"))
+    placed = lookup(members.join(blocks.drop("root"), "node"), cores, ["leader"])
+    placed = materialize(placed.withColumn("in_core", F.expr("root = core")))
+    hosts = (
+        placed.groupBy("leader", F.col("block").alias("other"))
+        .agg(F.expr("if(bool_and(in_core), array(false), array(false, true)) AS guests"))
+        .selectExpr("leader", "other", "explode(guests) AS in_core")
     )
+    tile = "xxhash64(least(block, other), greatest(block, other)) AS tile"
+    return lookup(placed, hosts, ["leader", "in_core"]).selectExpr("node", "root", tile).distinct()
 
 
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def join_components(tile: pa.Table) -> pa.Table:
         sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-        roots, component = np.unique(tile["root"], return_inverse=True)
+        roots = np.asarray(tile["root"])
         merged = roots.copy()
-        for linked in similarity.matrix(sets):
-            reached = merged[component[linked]]
-            if reached.min() < reached.max():
-                merged[np.isin(merged, reached)] = reached.min()
-        return pa.table({"node": roots, "root": merged}).filter(merged < roots)
+        for i, partners in similarity.possible_partners(sets):
+            for j in partners[merged[partners] != merged[i]]:
+                if merged[i] != merged[j] and similarity.holds(sets[i], sets[j]):
+                    merged[merged == max(merged[i], merged[j])] = min(merged[i], merged[j])
+        links = pa.table({"node": roots, "root": merged}).filter(merged < roots)
+        return links.group_by(links.column_names).aggregate([])
 
     filled = lookup(tiles, texts.select("node", "text"), ["node"])
-    return filled.groupBy("tile").applyInArrow(join_components, "node long, root long")
+    # A fixed count, because adaptive coalescing weighs bytes and a tile's cost is quadratic.
+    dealt = filled.repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    return materialize(dealt.groupBy("tile").applyInArrow(join_components, "node long, root long"))
+
+
+def _scattered_load(members: DataFrame) -> int:
+    """The most shingles that any circle has outside its largest component."""
+    shares = members.groupBy("leader", "root").agg(F.sum("weight").alias("load"))
+    outside = shares.groupBy("leader").agg(F.expr("sum(load) - max(load) AS load"))
+    return outside.agg(F.max("load")).first()[0] or 0
 
 
 def _link_nodes(
@@ -182,12 +205,22 @@ def _link_nodes(
     texts = _texts_of(docs, nodes, members)
     roots = find_roots(_links_to_leaders(members, texts, similarity))
 
+    def with_links_in(tiles: DataFrame) -> DataFrame:
+        more = _links_in_tiles(tiles, texts, similarity)
+        return roots if more.isEmpty() else find_roots(roots.unionByName(more))
+
     weights = texts.selectExpr("node", f"greatest(n_shingles, {_NODE_SHINGLES}) AS weight")
-    undecided = _open_circles(_with_root(members.join(weights, "node"), roots))
-    undecided = _set_aside_hopeless(undecided, texts, similarity, block_shingles)
-    tiles = _deal_to_tiles(undecided, block_shingles)
-    more = materialize(_links_in_tiles(tiles, texts, similarity))
-    return roots if more.isEmpty() else find_roots(roots.unionByName(more))
+    undecided = _open_circles(_with_root(members.drop("count").join(weights, "node"), roots))
+    undecided = _set_aside_hopeless(undecided, texts, similarity, block_shingles // _LARGE_SHARE)
+    loads = [math.inf]
+    while 2 * block_shingles < (load := _scattered_load(undecided)) < 0.75 * loads[-1]:
+        loads.append(load)
+        blocks = _blocks(undecided, block_shingles, draw=len(loads))
+        roots = with_links_in(blocks.withColumnRenamed("block", "tile"))
+        undecided = _open_circles(_with_root(undecided.drop("root"), roots))
+    if not load:
+        return roots
+    return with_links_in(_tiles(undecided, _blocks(undecided, block_shingles, draw=None)))
 
 
 def group_near_copies(
@@ -217,15 +250,13 @@ def group_near_copies(
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     by_digest = lookup(rooted.select("digest", "root"), firsts, ["root"])
     found = lookup(sketches.select(*KEY, "n_shingles", "digest"), by_digest, ["digest"])
-    found = found.selectExpr(
-        *KEY, "n_shingles", "first.doc AS first_doc", "first = struct(doc, variant) AS is_first"
-    )
+    found = found.selectExpr(*KEY, "n_shingles", "first", "first = struct(doc, variant) is_first")
 
     rows, name = documents.attach(docs, found.dropDuplicates(list(KEY)), once=once)
-    first_doc = F.coalesce(rows[name]["first_doc"], F.col("doc_id"))
+    own_id, first_id = F.col("doc_id").cast("long"), documents.id_of(rows[name]["first"])
     results = {
         "n_shingles": F.coalesce(rows[name]["n_shingles"], F.lit(0)),
-        "component_id": F.nullif(first_doc, F.lit(documents.NULL_ID)),
+        "component_id": F.when(rows[name].isNull(), own_id).otherwise(first_id),
         "kept": F.coalesce(rows[name]["is_first"], F.lit(True)),
     }
     return rows.withColumns(results).drop(name)

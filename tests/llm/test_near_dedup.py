@@ -3,17 +3,22 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from modelyard.llm import queries, queries_sql
 from modelyard.llm.components import find_roots
 from modelyard.llm.minmax import Similarity, shingle_sets, signatures
 from modelyard.llm.near_dedup import group_near_copies
+from modelyard.llm.text_arrays import scramble
 from modelyard.sources.tables import small_table
+from modelyard.workspace import materialize
 from tests.llm import corpora
 from tests.llm.corpora import Texts, prose, table
-from tests.support import assert_matches_sql, records, tuples
+from tests.support import assert_matches_sql, records, shuffled_bytes, tuples
 
 
 def smallest_reached(nodes, links) -> dict:
@@ -60,11 +65,56 @@ def corpus() -> Texts:
     return corpora.with_odd_texts(texts)
 
 
-@pytest.mark.parametrize("division", [{}, {"block_shingles": 1500}])
-def test_components_equal_brute_force(spark, division):
+@pytest.mark.parametrize(("size", "division"), [(5, {}), (4, {}), (5, {"block_shingles": 1500})])
+def test_components_equal_brute_force(spark, size, division):
     texts = corpus()
-    grouped = group_near_copies(table(spark, texts), **division).drop("text")
-    assert tuples(grouped) == brute_force(texts, 5)
+    grouped = group_near_copies(table(spark, texts), Similarity(size), **division).drop("text")
+    assert tuples(grouped) == brute_force(texts, size)
+
+
+def test_templated_pages_lose_no_link_and_their_shuffle_grows_in_proportion(spark):
+    words, shuffled = prose(0, 400).split(), []
+    for n_pages in (2000, 8000):
+        # Every tenth word has one of two values, and each lies in four shingles of its own.
+        choices = np.random.default_rng(0).integers(0, 2**40, n_pages)
+        pages = [
+            " ".join(
+                w if i % 10 != 5 else f"{w}_{bits >> i // 10 & 1}" for i, w in enumerate(words)
+            )
+            for bits in choices.tolist()
+        ]
+        changed = (
+            4 * np.bitwise_count(choices[:a] ^ choices[a]).astype(int) for a in range(n_pages)
+        )
+        linked = (np.flatnonzero(100 * (397 - n) >= 80 * (397 + n)) for n in changed)
+        links = [(a, b) for a, partners in enumerate(linked) for b in partners.tolist()]
+        docs = materialize(table(spark, dict(enumerate(pages))))
+        with shuffled_bytes(spark) as n_bytes:
+            found = tuples(group_near_copies(docs, Similarity(4)).select("doc_id", "component_id"))
+        assert dict(found) == smallest_reached(range(n_pages), links)
+        shuffled.append(n_bytes())
+    assert shuffled[1] < 5 * shuffled[0]
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 24), min_size=1), min_size=1), st.integers(1, 100))
+def test_the_bounds_rule_out_no_pair_that_is_alike(members, percent):
+    similarity = Similarity(min_percent=percent)
+    sets = [np.sort(scramble(np.array(list(numbers), np.uint64))) for numbers in members]
+    possible = {frozenset((i, j)) for i, js in similarity.possible_partners(sets) for j in js}
+    for (i, a), (j, b) in combinations(enumerate(members), 2):
+        assert {i, j} in possible or 100 * len(a & b) < percent * len(a | b)
+
+
+def test_the_largest_id_is_not_taken_for_null(spark):
+    largest = 2**63 - 1
+    rows = [(largest, "same words"), (None, "same words"), (None, "other words"), (largest, "")]
+    grouped = group_near_copies(table(spark, rows))
+    assert tuples(grouped.select("doc_id", "component_id", "kept")) == [
+        (None, None, True),
+        (None, largest, False),
+        *[(largest, largest, True)] * 2,
+    ]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
