@@ -1,11 +1,12 @@
 """Mixing sources to target weights, in built-in Spark functions only.
 
-Each source's documents are laid end to end in a random order. That *stream* is repeated or cut to
-the source's target and divided into blocks. A binary tree over the output shards splits the exact
-block quotas: each node deals its blocks to its two halves by one multivariate hypergeometric draw.
-A leaf so gets its own range of each source's permuted blocks, and shuffles them locally. The result
-is distributed like one shuffle of all blocks (Sanders et al., "Efficient Parallel Random Sampling",
-2018), yet no step sorts or gathers a whole source, and only the last one touches the texts.
+Each source's documents are laid end to end in a random order, and that *stream* is divided into
+blocks. The source's target becomes an exact quota of *draws*. A binary tree over the output shards
+splits the quotas: each node deals its draws to its two halves by one multivariate hypergeometric
+draw (Sanders et al., "Efficient Parallel Random Sampling", 2018). A leaf so gets its own range of
+each source's draws. A permutation of all the source's blocks, new in each epoch, turns those into
+disjoint blocks, which the leaf shuffles locally. No step sorts or gathers a whole source, and only
+the last one touches the texts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 """Weights by source name, with 0 for the rest; or a list that repeats over the sorted sources."""
 
 _LEVELS_PER_STAGE = 6
+_WORDS_PER_PARTITION = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -46,20 +48,26 @@ class Mixture:
     sources: DataFrame
     sizes: DataFrame
     pieces: DataFrame
+    n_shards: int
+    n_words: int
 
     def usage(self) -> DataFrame:
-        """Each document's ``size``, its source's size and target, and the words ``taken``."""
+        """Each document's ``size``, its source's size and target, the words ``taken`` and where."""
         identity = [*KEY, "source", "size"]
+        place = F.struct("shard", "position", "block_offset", "first_word", "n_words")
+        placed = self.pieces.select(*identity, "n_words", place.alias("place"))
         untaken = self.sizes.select(*identity, F.lit(0).alias("n_words"))
-        taken = self.pieces.select(*identity, "n_words").unionByName(untaken).groupBy(*identity)
-        rows = _with_source(taken.agg(F.sum("n_words").alias("taken")), self.sources)
-        doc_id = F.nullif("doc", F.lit(documents.NULL_ID)).alias("doc_id")
-        return rows.select(doc_id, "size", "source_size", "target", "taken", "source")
+        taken = placed.unionByName(untaken, allowMissingColumns=True).groupBy(*identity)
+        places = F.sort_array(F.collect_list("place")).alias("places")
+        rows = _with_source(taken.agg(F.sum("n_words").alias("taken"), places), self.sources)
+        doc_id = documents.id_of(F.struct(*KEY)).alias("doc_id")
+        return rows.select(doc_id, "size", "source_size", "target", "taken", "source", "places")
 
     def whole_documents(self) -> DataFrame:
-        """The input rows, once for each time that they are taken, in the order of their shard.
+        """The input rows in the order of the mix, which runs from each partition into the next.
 
-        A document goes where its middle word does, so the one that a target cuts is rounded.
+        A document goes wherever its middle word does. A source so meets its target on average, and
+        the closer the more documents it has.
         """
         middles = self.pieces.where("size div 2 BETWEEN first_word AND first_word + n_words - 1")
         place = F.struct("shard", "position", "block_offset", "source")
@@ -67,7 +75,10 @@ class Mixture:
         rows, found = documents.attach(self.docs, places, once=True)
         rows = rows.withColumn(found, F.explode(rows[found]["places"]))
         rows = rows.withColumn("source", rows[found]["source"])
-        return rows.repartition(rows[found]["shard"]).sortWithinPartitions(found).drop(found)
+        cores = self.docs.sparkSession.sparkContext.defaultParallelism
+        n_parts = min(self.n_shards, max(cores, self.n_words // _WORDS_PER_PARTITION))
+        part = F.floor(rows[found]["shard"] * n_parts / self.n_shards).cast("int")
+        return rows.repartitionById(n_parts, part).sortWithinPartitions(found).drop(found)
 
 
 def mix(
@@ -95,7 +106,11 @@ def mix(
     size = documents.count_words(documents.text()).alias("size")
     sizes = stage(docs.select(*documents.key_columns(), "source", size).distinct(), "sizes")
     sources = _share_out(sizes, weights, budget, max_epochs).selectExpr(
-        "*", f"(stream_words + {block_words - 1}) div {block_words} AS quota"
+        "*",
+        f"(source_size + {block_words - 1}) div {block_words} AS n_blocks",
+        f"""stream_words div greatest(source_size, 1) * n_blocks
+            + (stream_words % greatest(source_size, 1) + {block_words - 1}) div {block_words}
+            AS quota""",
     )
     sources = materialize(sources)
     n_sources, n_docs, n_blocks = sources.selectExpr(
@@ -105,9 +120,14 @@ def mix(
         raise ValueError(f"{n_sources} sources are more than {MAX_SOURCES}; group them first")
 
     n_shards = max(-(-n_blocks // shard_blocks), 1)
-    blocks = _draw_blocks(split_quotas(sources, n_blocks, n_shards, seed), sources, seed)
-    pieces = _cut_streams(_lay_out(sizes, sources, n_docs, seed), block_words)
-    return Mixture(docs, sources, sizes, pieces.join(blocks, ["source_no", "block"]))
+    shares = split_quotas(sources, n_blocks, n_shards, seed)
+    pieces = (
+        _cut_streams(_lay_out(sizes, sources, n_docs, seed), block_words)
+        .join(_draw_blocks(shares, sources, block_words, seed), ["source_no", "block"])
+        .where("block_offset < n_allowed")
+        .withColumn("n_words", F.expr("least(n_words, n_allowed - block_offset)"))
+    )
+    return Mixture(docs, sources, sizes, pieces.drop("n_allowed"), n_shards, n_blocks * block_words)
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -161,7 +181,7 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, n_docs: int, seed: int) -> Da
     """
     bits = n_docs.bit_length() // 2 + 1
     rows = _with_source(sizes.where("size > 0"), sources).selectExpr(
-        *(*KEY, "source", "source_no", "size", "source_size", "stream_words"),
+        *(*KEY, "source", "source_no", "size"),
         f"xxhash64({seed}L, doc, variant) AS draw",
         f"shiftright(draw, {64 - bits}) AS stretch",
     )
@@ -175,21 +195,15 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, n_docs: int, seed: int) -> Da
 
 def _cut_streams(laid_out: DataFrame, block_words: int) -> DataFrame:
     """A row for each stretch of a document that lies in one block of its source's stream."""
-    last_epoch = "(stream_words - 1 - offset) div source_size"
+    blocks = f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})"
     return (
-        laid_out.where("offset < stream_words")
-        .withColumn("epoch", F.expr(f"explode(sequence(0, {last_epoch}))"))
-        .withColumn("head", F.expr("epoch * source_size + offset"))
-        .withColumn("tail", F.expr("least(head + size, stream_words)"))
-        .selectExpr(
-            "*", f"explode(sequence(head div {block_words}, (tail - 1) div {block_words})) AS block"
-        )
-        .withColumn("first", F.expr(f"greatest(head, block * {block_words})"))
+        laid_out.selectExpr("*", f"explode({blocks}) AS block")
+        .withColumn("first", F.expr(f"greatest(offset, block * {block_words})"))
         .selectExpr(
-            *(*KEY, "source", "size", "epoch", "source_no", "block"),
+            *(*KEY, "source", "size", "source_no", "block"),
             f"first % {block_words} AS block_offset",
-            "first - head AS first_word",
-            f"least(tail, (block + 1) * {block_words}) - first AS n_words",
+            "first - offset AS first_word",
+            f"least(offset + size, (block + 1) * {block_words}) - first AS n_words",
         )
     )
 
@@ -224,16 +238,26 @@ def split_quotas(sources: DataFrame, n_blocks: int, n_shards: int, seed: int) ->
     ).selectExpr("shard", "source_no", "draws.firsts AS first_draw", "draws.counts AS n_draws")
 
 
-def _draw_blocks(shares: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """The ``shard`` and ``position`` of each ``block`` of each source."""
-    block = permuted(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(seed), "source_no"))
+def _draw_blocks(shares: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """The ``block`` that each draw picks among all of its source, and its place in a shard.
+
+    A stream's short last block is the last draw of an epoch, so the words before any draw are
+    known. ``n_allowed`` is what they leave of the target, which cuts the source's very last draw.
+    """
+    n_full, turn = F.expr(f"source_size div {block_words}"), F.col("turn")
+    picked = permuted(turn, n_full, F.xxhash64(F.lit(seed), "source_no", "epoch"))
     shuffled = Window.partitionBy("shard").orderBy(
-        F.xxhash64(F.lit(seed), "shard", "source_no", "block"), "source_no", "block"
+        F.xxhash64(F.lit(seed), "shard", "source_no", "draw"), "source_no", "draw"
     )
     return (
         deal_out(shares.where("n_draws > 0"), "shard")
-        .join(F.broadcast(sources.select("source_no", "quota")), "source_no")
+        .join(F.broadcast(sources), "source_no")
         .withColumn("draw", F.expr("explode(sequence(first_draw, first_draw + n_draws - 1))"))
-        .select("shard", "source_no", block.alias("block"))
-        .withColumn("position", F.row_number().over(shuffled) - 1)
+        .selectExpr("*", "draw div n_blocks AS epoch", "draw % n_blocks AS turn")
+        .select(
+            *("shard", "source_no", "epoch"),
+            F.when(turn < n_full, picked).otherwise(turn).alias("block"),
+            (F.row_number().over(shuffled) - 1).alias("position"),
+            F.expr(f"stream_words - epoch * source_size - turn * {block_words} AS n_allowed"),
+        )
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.skew import MAX_BROADCAST_BYTES
@@ -20,6 +21,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_place(df: DataFrame) -> Column:
+    """A struct of ``file`` and ``row`` that sorts the rows of a scan as they were written.
+
+    Rows that come from no file sort as they lie in their partitions.
+    """
+    try:
+        metadata = df.metadataColumn("_metadata")
+        file, row = metadata["file_name"], metadata["row_index"]
+    except AnalysisException:
+        file, row = F.lit(""), F.monotonically_increasing_id()
+    number = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("int")
+    return F.struct(number.alias("file"), row.alias("row"))
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Count a table of fixed-width keys, and have it broadcast if it is small enough.
 

@@ -21,6 +21,7 @@ ROWS = [
     (200, prose(200, 20_000), "hot"),
     (201, None, "empty"),
     (None, "no id", ""),
+    (2**63 - 1, "no id", ""),
 ]
 
 
@@ -59,8 +60,9 @@ def test_odd_rows_meet_their_targets_in_even_shards(spark):
 
     pieces, shards, words = records(mixture.pieces), defaultdict(dict), set()
     for p in pieces:
-        shards[p["shard"]][p["position"]] = (p["source"], p["block"])
-        words |= {(p["doc"], p["epoch"], p["first_word"] + i) for i in range(p["n_words"])}
+        shards[p["shard"]][p["position"]] = (p["source"], p["epoch"], p["block"])
+        copy = p["doc"], p["variant"], p["epoch"]
+        words |= {(*copy, p["first_word"] + i) for i in range(p["n_words"])}
     blocks = [block for shard in shards.values() for block in shard.values()]
     assert len(shards) > 64 and {len(shard) for shard in shards.values()} <= {15, 16}
     assert all(sorted(shard) == list(range(len(shard))) for shard in shards.values())
@@ -68,9 +70,30 @@ def test_odd_rows_meet_their_targets_in_even_shards(spark):
 
     mixed = records(mixture.whole_documents())
     corpora.assert_passed_through(mixed)
-    copies = Counter(row["doc_id"] for row in mixed)
     assert {(row["doc_id"], row["text"], row["source"]) for row in mixed} <= set(ROWS)
-    assert all(abs(copies[r["doc_id"]] * r["size"] - r["taken"]) <= r["size"] / 2 for r in usage)
+    middles = sorted(
+        (place["shard"], place["position"], place["block_offset"], row["doc_id"])
+        for row in usage
+        for place in row["places"]
+        if 0 <= row["size"] // 2 - place["first_word"] < place["n_words"]
+    )
+    assert [row["doc_id"] for row in mixed] == [doc_id for *_, doc_id in middles]
+
+
+def test_the_drawn_blocks_decide_what_is_taken_and_the_places_rebuild_the_stream(spark):
+    rows = [(i, " ".join(f"{i}:{j}" for j in range(50)), "web") for i in range(40)]
+    mixture = mix(small_table(spark, rows, SCHEMA), [1], 0.5, block_words=16, shard_blocks=8)
+    drawn = {row.block for row in mixture.pieces.collect()}
+    assert len(drawn) == 63 and max(drawn) > 100
+
+    blocks = defaultdict(lambda: [None] * 16)
+    for row in records(mixture.usage()):
+        assert row["taken"] == sum(place["n_words"] for place in row["places"])
+        for shard, position, offset, first, n in map(dict.values, row["places"]):
+            words = rows[row["doc_id"]][1].split()[first : first + n]
+            blocks[shard, position][offset : offset + n] = words
+    stream = [word for _, block in sorted(blocks.items()) for word in block]
+    assert len(set(stream) - {None}) == 1000 and stream.count(None) == 8
 
 
 def test_the_plan_depends_on_the_seed_and_not_on_partitions(spark):
