@@ -14,7 +14,7 @@ from modelyard.llm import bpe, documents
 from modelyard.llm.near_dedup import group_near_copies
 from modelyard.llm.piece_cache import vocabulary_path
 from modelyard.llm.queries import RANK_FILE, judge_by_labels, standard_mix
-from modelyard.llm.staging import stage
+from modelyard.llm.staging import stage, stored_place
 from modelyard.llm.substring_dedup import remove_repeated_passages
 from modelyard.sources.tables import read_table
 
@@ -52,9 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by its token ids; a null text has none."""
-    encoded = bpe.encode(docs.select(*COLUMNS), vocabulary_path(RANK_FILE), with_offsets=False)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "ids")
+    """Replace the text of every row by its token ids; a null text has none.
+
+    Sorting by ``place`` gives the rows in the order in which they were stored, that of the mix.
+    """
+    rows = docs.select(*COLUMNS, stored_place(docs).alias("place"))
+    encoded = bpe.encode(rows, vocabulary_path(RANK_FILE), with_offsets=False)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", "place")
 
 
 STAGES = [
