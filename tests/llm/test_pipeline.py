@@ -45,6 +45,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert sorted(row.decoded.decode() for row in decoded) == sorted(row["text"] for row in mixed)
 
 
+def test_the_encoded_rows_can_be_put_back_in_the_order_of_the_mix(spark, tiny_dir):
+    rows = [(i, prose(i, 900), "en", "abc"[i % 3], 0) for i in range(200)]
+    mixed = corpus_pipeline.mix_sources(spark, small_table(spark, rows, SCHEMA), tiny_dir)
+    stored = stage(mixed, "mixed")
+    encoded = corpus_pipeline.encode_texts(spark, stored, tiny_dir).orderBy("place")
+    assert len(stored.inputFiles()) > 1
+    assert encoded.select("doc_id").collect() == mixed.select("doc_id").collect()
+
+
 def test_each_stage_takes_odd_rows_and_no_rows(spark, tiny_dir):
     good = {row["doc_id"] for row in table_rows(tiny_dir, "labels") if row["quality"]}
     rows = [tuple(row.values()) for row in table_rows(tiny_dir, "documents")]
