@@ -175,9 +175,8 @@ def _is_reachable(location: str) -> bool:
 
 def _read_piece(scanner: _Scanner, split: dict) -> Iterator[pa.RecordBatch]:
     start, stop, size = split["start"], split["stop"], split["file_size"]
-    before = scanner.next_separator(
-        start, stop, split["is_quoted"], split["depth"]
-    ) if start else -1
+    at_start = split["is_quoted"], split["depth"]
+    before = scanner.next_separator(start, stop, *at_start) if start else -1
     if before is not None:
         at_stop = split["is_quoted"] != bool(split["flips"]), split["depth"] + split["change"]
         after = scanner.next_separator(stop, min(size, before + MAX_PIECE_BYTES), *at_stop)

@@ -71,9 +71,8 @@ class Replica:
                 kept = dropout_factors(np.asarray(batch["id"]), *noise)
                 loss, gradient = scorer.loss_and_gradient(state.params, batch, kept)
                 row[:] = len(batch), loss, np.linalg.norm(gradient)
-                state = state.update(
-                    gradient / len(batch), self.schedule.rate(step), scorer, config
-                )
+                rate = self.schedule.rate(step)
+                state = state.update(gradient / len(batch), rate, scorer, config)
         return np.append(figures, (state.stacked() - start.stacked()) * figures[:, 0].sum())
 
 
@@ -99,10 +98,10 @@ class Replicas:
     def packed(self) -> DataFrame:
         ship_package(self.examples.sparkSession)
         seed, n_replicas = F.lit(self.schedule.config.seed), self.schedule.n_replicas
-        drawn = with_position(
-            self.examples.withColumn("_draw", F.xxhash64(seed, "id")), ["_draw", "id"]
+        drawn = self.examples.withColumn("_draw", F.xxhash64(seed, "id"))
+        dealt = with_position(drawn, ["_draw", "id"]).selectExpr(
+            *self.examples.columns, f"int(position % {n_replicas}) AS replica"
         )
-        dealt = drawn.selectExpr(*self.examples.columns, f"int(position % {n_replicas}) AS replica")
         grouped = dealt.repartitionById(n_replicas, "replica").groupBy("replica")
         return materialize(grouped.applyInArrow(_pack, "replica int, rows binary"))
 

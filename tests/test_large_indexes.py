@@ -132,9 +132,8 @@ def test_the_job_reaches_its_recall_and_can_reuse_its_index(spark, data_dir, out
 def graph_recall(graph: pa.Table, points: np.ndarray) -> float:
     cosines = unit(points) @ unit(points).T
     np.fill_diagonal(cosines, -np.inf)
-    assert len(
-        graph.group_by(["id", "neighbor_id"]).aggregate([])
-    ) == len(graph) == 10 * len(points)
+    distinct = graph.group_by(["id", "neighbor_id"]).aggregate([])
+    assert len(distinct) == len(graph) == 10 * len(points)
     assert_allclose(graph["score"], cosines[graph["id"], graph["neighbor_id"]], atol=1e-6)
     return np.mean(graph["score"] >= np.partition(cosines, -10)[graph["id"], -10] - 1e-6)
 

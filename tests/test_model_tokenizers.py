@@ -97,9 +97,8 @@ def test_embedding_and_serving_take_a_tokenizer(spark, tiny_dir, word_file, out)
         return models.embed_state(models.state_of(word_ids(text, length)))
 
     embeddings.embed_intent_corpus(spark, tiny_dir, out=out)
-    for row in records(
-        embeddings.embed_intent_corpus(spark, tiny_dir, tokenizer=word_file, out=out)
-    ):
+    embedded_again = embeddings.embed_intent_corpus(spark, tiny_dir, tokenizer=word_file, out=out)
+    for row in records(embedded_again):
         assert_allclose(row["emb"], brute_force.unit(embedding(row["intent"], 77)), atol=1e-5)
 
     requests = brute_force.request_texts(tiny_dir, "embed")

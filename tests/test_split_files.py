@@ -78,10 +78,9 @@ def test_corpus_entries_are_the_same_wherever_a_file_is_cut(spark, tmp_path, spl
             continue
         for name, entries in parsed.items():
             for entry_no, entry in enumerate(entries):
-                is_pair = isinstance(entry, list) and list(map(type, entry)) == [str, str]
-                facts = (next(row_nos), None, *entry) if is_pair else (
-                    None, "bad_entry", None, None
-                )
+                facts = (None, "bad_entry", None, None)
+                if isinstance(entry, list) and list(map(type, entry)) == [str, str]:
+                    facts = (next(row_nos), None, *entry)
                 expected.append((number, name, entry_no, *facts))
 
     entries = read_split_json(spark, str(tmp_path), split_bytes).selectExpr(
