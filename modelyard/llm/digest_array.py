@@ -6,26 +6,15 @@ The layout is little-endian: the 64-bit number of entries; their sorted 64-bit x
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from modelyard.llm.text_arrays import to_flat
 
 ABSENT = 0
 """What a lookup gives for a key that is not stored. Stored values are 1 to 255."""
 
-_SPARK_SEED = 42
-
-
-def digests_of(keys: Sequence[bytes]) -> np.ndarray:
-    """The same bits as Spark's ``xxhash64`` gives for each key."""
-    digests = (xxhash.xxh64_intdigest(key, _SPARK_SEED) for key in keys)
-    return np.fromiter(digests, np.uint64, len(keys))
-
 
 def pack(digests: np.ndarray, keys: pa.Array, values: np.ndarray) -> bytes:
     """The layout for these distinct keys. Their digests need not be distinct."""

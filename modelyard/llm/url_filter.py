@@ -2,7 +2,7 @@
 
 Spark packs the rules into ``digest_array`` files, which every machine fetches once and maps into
 memory. Judging is then map-only: pages are not shuffled, so a host with a third of them is no
-hotter than any other, and only the ``url`` column leaves the JVM.
+hotter than any other, and only the keys to probe and their digests leave the JVM.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import batch_udf, to_struct
 from modelyard.llm import digest_array, documents
-from modelyard.llm.digest_array import ABSENT, DigestArray, digests_of
+from modelyard.llm.digest_array import ABSENT, DigestArray
 from modelyard.llm.staging import stage
+from modelyard.llm.text_arrays import byte_lengths
 from modelyard.sources.files import Files
 from modelyard.workspace import ship_package, work_folder
 
@@ -30,8 +31,6 @@ MAX_INDEX_BYTES = 16 << 30
 
 FILE_BYTES = 32 << 20
 
-# No host holds this byte, so a host followed by it is a key that no rule can have.
-_HAS_RULES = "?"
 _ENTRY_BYTES = 17
 
 
@@ -44,12 +43,11 @@ class RuleIndex:
     path_lengths: tuple[int, ...]
     max_key_length: int
 
-    def lookup(self, keys: list[bytes]) -> np.ndarray:
-        digests, column = digests_of(keys), pa.array(keys, pa.large_binary())
+    def lookup(self, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
         parts, values = digests.view(np.int64) % self.n_parts, np.full(len(keys), ABSENT, np.uint8)
         for part in self.files.keys() & set(parts.tolist()):
             asking, stored = parts == part, DigestArray(SparkFiles.get(self.files[part]))
-            values[asking] = stored.lookup(digests[asking], column.filter(asking))
+            values[asking] = stored.lookup(digests[asking], keys.filter(asking))
         return values
 
 
@@ -65,12 +63,11 @@ def index_rules(rules: DataFrame, file_bytes: int = FILE_BYTES) -> RuleIndex:
     path = F.coalesce(F.col("path").cast("string"), F.lit(""))
     value = F.array_position(F.lit(list(VERDICTS)), F.col("verdict"))
     is_valid = host.rlike(r"\A[^/?#]+\z") & path.rlike(r"\A(/[^?#]*)?\z") & (value > 0)
-    keys = F.array(F.concat(host, path), F.concat(host, F.lit(_HAS_RULES)))
     entries = (
         rules.select(
-            F.explode(keys).alias("key"),
+            F.concat(host, path).alias("key"),
             F.when(is_valid, value).otherwise(len(VERDICTS) + 1).alias("value"),
-            F.octet_length(path).alias("path_length"),
+            F.length(path).alias("path_length"),
         )
         .groupBy("key")
         .agg(F.max("value").alias("value"), F.max("path_length").alias("path_length"))
@@ -122,37 +119,37 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return documents.lower_ascii(host), path
 
 
-def _domains(host: bytes, max_length: int) -> Iterator[bytes]:
-    """The host and each domain above it, as far as they are short enough to have a rule."""
-    if len(host) <= max_length:
-        yield host
-    dot = host.find(b".", max(len(host) - max_length - 1, 0))
-    while dot >= 0:
-        yield host[dot + 1 :]
-        dot = host.find(b".", dot + 1)
-
-
-def _longest_rules(index: RuleIndex, hosts: list[bytes], paths: list[bytes]) -> pa.Array:
-    """Probe first for the domains that have any rule, and then for their paths."""
-    above = {host: list(_domains(host, index.max_key_length)) for host in set(hosts)}
-    domains = list({domain for chain in above.values() for domain in chain})
-    has_rules = index.lookup([domain + _HAS_RULES.encode() for domain in domains])
-    listed = {domain for domain, value in zip(domains, has_rules, strict=True) if value != ABSENT}
-    probes = [
-        (row, domain + path[:length])
-        for row, (host, path) in enumerate(zip(hosts, paths, strict=True))
-        for domain in above[host]
-        if domain in listed
-        for length in index.path_lengths
-        if length <= len(path)
-    ]
-    values = index.lookup([key for _, key in probes])
-    rules, verdicts = [None] * len(hosts), [None] * len(hosts)
-    for hit in np.flatnonzero(values != ABSENT):
-        row, key = probes[hit]
-        if len(key) > len(rules[row] or b""):
-            rules[row], verdicts[row] = key, VERDICTS[values[hit] - 1]
-    return to_struct(rule=pa.array(rules, pa.string()), verdict=pa.array(verdicts, pa.string()))
+def _keys(index: RuleIndex) -> Column:
+    """The keys that a rule for ``host`` and ``path`` could have, by falling length of host."""
+
+    def domains(host: Column) -> Column:
+        n_labels = F.size(F.split(host, r"\."))
+        return F.transform(F.sequence(-n_labels, F.lit(-1)), lambda n: _last_labels(host, n))
+
+    lengths = F.lit(list(index.path_lengths)).cast("array<int>")
+    starts = F.transform(
+        F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.left("path", n)
+    )
+    above = documents.let(F.right("host", F.lit(index.max_key_length + 1)), domains)
+    return F.flatten(F.transform(above, lambda d: F.transform(starts, lambda s: F.concat(d, s))))
+
+
+def _last_labels(host: Column, negated_count: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), negated_count)
+
+
+def _longest_rules(index: RuleIndex, probes: pa.ListArray) -> pa.Array:
+    """Of each row's ``key, digest`` probes, the first of the longest that the index holds."""
+    keys, digests = probes.flatten().flatten()
+    values = index.lookup(np.asarray(digests).view(np.uint64), keys.cast(pa.large_binary()))
+    hits = np.flatnonzero(values != ABSENT)
+    hits = hits[np.argsort(-byte_lengths(keys)[hits], stable=True)]
+    rows, firsts = np.unique(np.asarray(probes.value_parent_indices())[hits], return_index=True)
+    best = np.full(len(probes), -1)
+    best[rows] = hits[firsts]
+    chosen = pa.array(best, mask=best < 0)
+    verdicts = pa.array([None, *VERDICTS]).take(pa.array(values).take(chosen))
+    return to_struct(rule=keys.take(chosen), verdict=verdicts)
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
@@ -167,12 +164,15 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
 
-    def longest_rules(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return _longest_rules(index, hosts.to_pylist(), paths.to_pylist())
+    def longest_rules(probes: pa.Array) -> pa.Array:
+        return _longest_rules(index, probes)
 
     host, path = split_url(F.col("url"))
-    match = batch_udf(longest_rules, "rule string, verdict string")
+    probes = F.transform(_keys(index), lambda key: F.struct(key, F.xxhash64(key)))
+    name = documents.spare_name(pages, "probes")
     rows = pages.withColumns({"host": host, "path": path})
-    found = match(F.col("host").cast("binary"), F.col("path").cast("binary"))
-    rows = documents.with_results(rows, found)
+    # A Python function cannot take a lambda's result directly, so a generator stands between them.
+    rows = rows.withColumn(name, F.explode(F.array(probes)))
+    found = batch_udf(longest_rules, "rule string, verdict string")(name)
+    rows = documents.with_results(rows, found).drop(name)
     return rows.withColumn("verdict", F.coalesce("verdict", F.lit(default)))

@@ -161,7 +161,6 @@ def test_job_reports_the_digest_of_each_documents_groups(spark, tiny_dir):
         for *measures, groups in plain_version(rows)[0]
     ]
     result = queries.tokenizer_alignment(spark, tiny_dir)
-    assert result.dtypes == [(n, "bigint") for n in ("doc_id", *MEASURES)] + [
-        ("groups_sha256", "string")
-    ]
+    numbers = [(name, "bigint") for name in ("doc_id", *MEASURES)]
+    assert result.dtypes == [*numbers, ("groups_sha256", "string")]
     assert_same_rows(tuples(result), expected)

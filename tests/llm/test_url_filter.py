@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,13 +48,38 @@ def test_odd_addresses(spark):
 def test_a_long_list_in_many_files_with_ties_and_conflicts(spark):
     rules = [(f"site{i}.org", None, "allow") for i in range(0, 3000, 2)]
     rules += [("SITE2.org", "", "block"), ("a.tie.org", "/", "allow"), ("tie.org", "/xy", "block")]
-    index = index_rules(small_table(spark, rules, RULES), file_bytes=20_000)
+    index = index_rules(small_table(spark, rules, RULES), file_bytes=10_000)
     assert len(index.files) > 3
     urls = [*(f"http://www.site{i}.org/p" for i in range(3000)), "http://a.tie.org/xy"]
     allowed = [row["verdict"] == "allow" for row in verdicts(spark, urls, index, default="block")]
     assert allowed == [*(i % 2 == 0 and i != 2 for i in range(3000)), True]
 
 
+def test_the_job_with_a_table_of_rules_equals_trying_every_rule(spark, tmp_path):
+    draw = random.Random(0)
+
+    def address() -> tuple[str, str]:
+        host = ".".join(draw.choices(["a", "b", "ab", "é", "B"], k=draw.randint(1, 4)))
+        return host, "".join(draw.choices(["/", "/x", "/é", "/xy"], k=draw.randint(0, 3)))
+
+    rules = [(*address(), draw.choice(["allow", "block"])) for _ in range(300)]
+    pages = [address() for _ in range(2000)]
+    small_table(spark, rules, RULES).write.parquet(f"{tmp_path}/rules")
+    urls = [(i, f"http://{host}{path}?q=/x") for i, (host, path) in enumerate(pages)]
+    small_table(spark, urls, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+
+    def best_rule(host: str, path: str) -> tuple:
+        fitting = [
+            (len(f"{domain}{start}".encode()), len(domain), verdict, domain.lower() + start)
+            for domain, start, verdict in rules
+            if f".{host.lower()}".endswith(f".{domain.lower()}") and path.startswith(start)
+        ]
+        return max(fitting, default=(0, 0, "allow", None))[2:]
+
+    judged = queries.page_verdicts(spark, str(tmp_path), f"{tmp_path}/rules").orderBy("page_id")
+    assert [(r["verdict"], r["rule"]) for r in records(judged)] == [best_rule(*p) for p in pages]
+
+
 def test_no_rules_and_bad_rules(spark):
     index = index_rules(small_table(spark, [], RULES))
     assert verdicts(spark, ["http://a.com/"], index)[0]["verdict"] == "allow"
