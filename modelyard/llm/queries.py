@@ -22,7 +22,7 @@ from modelyard.llm.piece_cache import vocabulary_path
 from modelyard.llm.substring_dedup import remove_repeated_passages
 from modelyard.llm.suffix_dedup import remove_earlier_repeats
 from modelyard.operators.skew import spread
-from modelyard.sources.tables import Inputs, read_table, small_table
+from modelyard.sources.tables import Inputs, read_parquet, read_table, small_table
 from modelyard.workspace import work_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -124,10 +124,14 @@ def document_licenses(spark: SparkSession, data: Inputs) -> DataFrame:
     return scan_licenses(_texts(spark, data)).drop("text")
 
 
-def page_verdicts(spark: SparkSession, data: Inputs) -> DataFrame:
-    """Allow or block each page by the longest rule that fits its address."""
-    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
-    judged = url_filter.judge_urls(read_table(spark, data, "pages"), url_filter.index_rules(rules))
+def page_verdicts(spark: SparkSession, data: Inputs, rules: str | None = None) -> DataFrame:
+    """Allow or block each page by the longest rule that fits its address.
+
+    ``rules`` names a Parquet table of ``host, path, verdict`` to use in place of ``URL_RULES``.
+    """
+    schema = "host string, path string, verdict string"
+    listed = read_parquet(spark, rules, schema) if rules else small_table(spark, URL_RULES, schema)
+    judged = url_filter.judge_urls(read_table(spark, data, "pages"), url_filter.index_rules(listed))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
