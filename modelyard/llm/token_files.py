@@ -1,9 +1,10 @@
 """A corpus as one stream of token ids, in grammar-compressed shards that allow random access.
 
-A token folder holds two Parquet tables. ``shards`` has a row for each run of whole documents: their
-ids and token counts, and their tokens in the binary layout of ``grammar``. Shards are grouped into
-*parts*, each written by one task for one range of document ids. ``parts`` says where in the stream
-each part starts. It is written last, so a folder that has it is complete.
+Each commit of a token folder holds two Parquet tables. ``shards`` has a row for each run of whole
+documents: their ids and token counts, and their tokens in the binary layout of ``grammar``. Shards
+are grouped into *parts*, each written by one task for one range of document ids. ``parts`` says
+where in the stream each part starts. Readers take the newest finished commit, so a stopped write
+can be run again.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from modelyard.llm.encoders import Encoder, load_encoder
 from modelyard.llm.grammar import Grammar, compress
 from modelyard.llm.piece_cache import TEXT_BYTES_PER_CALL, TOKEN_ID, unpack_ids
 from modelyard.llm.text_arrays import byte_lengths, offsets_of, slices, to_binaries
+from modelyard.sources.files import Files
+from modelyard.sources.stored import MARKER, CommitFolder
 from modelyard.workspace import ship_package
 
 SHARD_TOKENS = 1 << 18
@@ -60,7 +63,7 @@ def _gather(docs: Iterable[tuple[int | None, bytes]], shard_tokens: int) -> Iter
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = SHARD_TOKENS
 ) -> None:
-    """Encode each text, append ``end_id`` and store all ids in a new folder, by ascending id.
+    """Encode each text, append ``end_id`` and store all ids at ``path``, by ascending id.
 
     A shard closes once it holds ``shard_tokens`` ids, so a very long text fills one of its own.
     A null or empty text is just the end id. Every row is written, repeated or not: equal ids go in
@@ -96,17 +99,21 @@ def write_tokens(
     ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order, "text")
     # Rows are large, so the writer has to check its buffers after each of them.
     layout = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-    ordered.mapInArrow(compress_part, _SHARDS).write.options(**layout).parquet(
-        f"{path}/shards", compression="none"
-    )
 
-    totals = spark.read.schema(_SHARDS).parquet(f"{path}/shards").groupBy("part")
-    totals.agg(F.sum("n_tokens").alias("n")).selectExpr(
-        "part", "sum(n) OVER (ORDER BY part) - n AS part_start"
-    ).write.parquet(f"{path}/parts")
+    def write(folder: str) -> None:
+        shards = ordered.mapInArrow(compress_part, _SHARDS)
+        shards.write.options(**layout).parquet(f"{folder}/shards", compression="none")
+        totals = spark.read.schema(_SHARDS).parquet(f"{folder}/shards").groupBy("part")
+        totals.agg(F.sum("n_tokens").alias("n")).selectExpr(
+            "part", "sum(n) OVER (ORDER BY part) - n AS part_start"
+        ).write.parquet(f"{folder}/parts")
+        Files(spark).create(f"{folder}/{MARKER}", b"")
 
+    CommitFolder(spark, path).commit(write, is_full=True)
 
-def _read_shards(spark: SparkSession, path: str) -> DataFrame:
+
+def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    path = CommitFolder(spark, folder).newest().path
     parts = spark.read.schema(_PARTS).parquet(f"{path}/parts")
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards").join(F.broadcast(parts), "part")
     return shards.withColumn("start", F.col("part_start") + F.col("start_in_part"))

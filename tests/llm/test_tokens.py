@@ -164,6 +164,18 @@ def test_an_empty_table_reads_back_empty(spark, out):
     assert read_tokens(spark, out).collect() == []
 
 
+def test_a_write_can_be_run_again_after_a_stop_and_after_its_end(spark, out):
+    def write(docs) -> None:
+        write_tokens(docs, out, vocabulary_path(queries.TOKENIZER_FILE), end_id=2)
+
+    write(table(spark, {1: "first"}))
+    # An unfinished write, made up for the test.
+    Path(out, "commit=000000002-full-", "shards").mkdir(parents=True)
+    assert tuples(read_tokens(spark, out).select("doc_id")) == [(1,)]
+    write(table(spark, {2: "second"}))
+    assert tuples(read_tokens(spark, out).select("doc_id")) == [(2,)]
+
+
 def test_token_file_job(spark, sample_dir):
     tokenizer = Tokenizer.from_file(str(vocabulary_file(queries.TOKENIZER_FILE)))
     expected, start = [], 0
