@@ -4,67 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
+from pathlib import Path
 
 TERMS = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 """What a licence allows, from the most to the least."""
 
+KINDS = ("text", "label", "name")
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
+SYSTEM_TEXTS = "/usr/share/common-licenses"
+"""Where Debian and its relatives keep the full texts of the long licences."""
+
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. Licences of one ``family`` read alike, and the best fit wins."""
+    """One wording of a licence.
+
+    A ``text`` grants the licence, even with some words changed. A ``label`` does so word for word.
+    A ``name`` must be word for word too, and is a mere mention unless its sentence grants it.
+    """
 
     license: str
-    family: str
     terms: str
     text: str
+    kind: str = "text"
 
 
-# The standard notices and opening sentences of public licences, by SPDX identifier.
-_WORDINGS = {
-    ("MIT", "MIT", "permissive"): (
-        "under the MIT License",
-        "under the terms of the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
-    ),
-    ("Apache-2.0", "Apache", "permissive"): (
-        "Apache License, Version 2.0",
-        "under the Apache License 2.0",
-        "www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("BSD-2-Clause", "BSD", "permissive"): (
-        "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
+# Public licences by SPDX identifier: their terms, their versions, and their names in prose.
+_LICENSES = {
+    "CC0": ("public_domain", ["1.0"], ["Creative Commons Zero"]),
+    "Unlicense": ("public_domain", [], []),
+    "MIT": ("permissive", [], ["MIT License"]),
+    "ISC": ("permissive", [], ["ISC License"]),
+    "Zlib": ("permissive", [], ["zlib License"]),
+    "BSD-2-Clause": ("permissive", [], ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"]),
+    "BSD-3-Clause": ("permissive", [], ["BSD 3-Clause", "3-Clause BSD", "New BSD License"]),
+    "BSL": ("permissive", ["1.0"], ["Boost Software License"]),
+    "Apache": ("permissive", ["1.1", "2.0"], ["Apache License", "Apache Software License"]),
+    "Artistic": ("permissive", ["1.0", "2.0"], ["Artistic License"]),
+    "MPL": ("copyleft", ["1.0", "1.1", "2.0"], ["Mozilla Public License"]),
+    "EPL": ("copyleft", ["1.0", "2.0"], ["Eclipse Public License"]),
+    "CDDL": ("copyleft", ["1.0", "1.1"], ["Common Development and Distribution License"]),
+    "EUPL": ("copyleft", ["1.1", "1.2"], ["European Union Public License"]),
+    "GPL": ("copyleft", ["1.0", "2.0", "3.0"], ["GNU General Public License"]),
+    "LGPL": (
+        "copyleft",
+        ["2.0", "2.1", "3.0"],
+        ["GNU Lesser General Public License", "GNU Library General Public License"],
     ),
-    ("BSD-3-Clause", "BSD", "permissive"): (
-        "BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived "
-        "from this software without specific prior written permission",
-    ),
-    ("ISC", "ISC", "permissive"): (
-        "under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with "
-        "or without fee is hereby granted",
-    ),
-    ("MPL-2.0", "MPL", "copyleft"): (
-        "Mozilla Public License, Version 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    ),
-    ("Unlicense", "Unlicense", "public_domain"): (
-        "This is free and unencumbered software released into the public domain",
-    ),
-    ("CC0-1.0", "CC0", "public_domain"): ("CC0 1.0 Universal", "under CC0 1.0"),
-    ("LicenseRef-All-Rights-Reserved", "Reserved", "proprietary"): ("All rights reserved",),
-}
-_GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "AGPL": ("copyleft", ["3.0"], ["GNU Affero General Public License"]),
+    "GFDL": ("copyleft", ["1.1", "1.2", "1.3"], ["GNU Free Documentation License"]),
 }
+_PUBLISHER = "as published by the Free Software Foundation;"
+_WORDS_BEFORE = ("the", "an", "or", "under", "license:")
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _CREATIVE_COMMONS = {
     "BY": ("Attribution", "permissive"),
     "BY-SA": ("Attribution-ShareAlike", "copyleft"),
@@ -74,23 +68,99 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "restricted"),
 }
 
+# The grants and conditions of the short licences. Their disclaimers vary and decide nothing.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without
+restriction"""
+_MIT_CONDITIONS = """including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software."""
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met:"""
+_BSD_CONDITIONS = """1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce
+the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution."""
+_BSD_THIRD_CONDITION = """3. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific
+prior written permission."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted"""
+_TEXTS = (
+    ("MIT", _MIT_GRANT),
+    ("MIT", f"{_MIT_GRANT}, {_MIT_CONDITIONS}"),
+    ("BSD-2-Clause", _BSD_GRANT),
+    ("BSD-2-Clause", f"{_BSD_GRANT} {_BSD_CONDITIONS}"),
+    ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}"),
+    ("ISC", _ISC_GRANT),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+)
 
-def _notices() -> Iterator[Template]:
-    for identity, wordings in _WORDINGS.items():
-        yield from (Template(*identity, wording) for wording in wordings)
-    for identifier, (name, version) in _GNU_LICENSES.items():
-        for between in ("", "as published by the Free Software Foundation, either"):
-            yield Template(identifier, "GNU", "copyleft", f"{name}, {between} version {version}")
+# Addresses and titles that state a licence by themselves.
+_LABELS = {
+    "Apache-2.0": "www.apache.org/licenses/LICENSE-2.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    RESERVED: "All rights reserved",
+}
+
+
+def _spellings(code: str, version: str, titles: list[str]) -> Iterator[str]:
+    yield f"{code} {version}"
+    yield from (f"{title} {version}" for title in titles)
+    for number in dict.fromkeys([version, version.removesuffix(".0")] if version else []):
+        yield from (f"{title} version {number}" for title in [code, *titles])
+        for title in (title for title in titles if title.startswith("GNU")):
+            yield from (f"{title} {_PUBLISHER} {word} version {number}" for word in ("", "either"))
+
+
+def _names() -> Iterator[Template]:
+    for code, (terms, versions, titles) in _LICENSES.items():
+        for version in versions or [""]:
+            identifier = f"{code}-{version}".rstrip("-")
+            yield Template(identifier, terms, f"SPDX-License-Identifier: {identifier}", "label")
+            for name in _spellings(code, version, titles):
+                # A template needs three words, so a shorter name is taken with the word before it.
+                n_words = len(name.replace("-", " ").split())
+                for word in {1: (), 2: _WORDS_BEFORE}.get(n_words, [""]):
+                    yield Template(identifier, terms, f"{word} {name}".strip(), "name")
+
+
+def _creative_commons() -> Iterator[Template]:
     for code, (name, terms) in _CREATIVE_COMMONS.items():
-        for version in ("3.0", "4.0"):
-            for title in (f"CC {code}", f"Creative Commons {name}"):
-                yield Template(f"CC-{code}-{version}", "CC", terms, f"{title} {version}")
+        older = name.replace("NoDerivatives", "NoDerivs").replace("ShareAlike", "Share Alike")
+        titles = [f"CC {code}", f"Creative Commons {name}", f"Creative Commons {older}"]
+        for title, version in product(dict.fromkeys(titles), _CREATIVE_COMMONS_VERSIONS):
+            yield Template(f"CC-{code}-{version}", terms, f"{title} {version}", "label")
+
+
+_NAMES = (*_names(), *_creative_commons())
+_TERMS_OF = {template.license: template.terms for template in _NAMES} | {RESERVED: "proprietary"}
 
+STANDARD_TEMPLATES = (
+    *_NAMES,
+    *(Template(name, _TERMS_OF[name], text) for name, text in _TEXTS),
+    *(Template(name, _TERMS_OF[name], label, "label") for name, label in _LABELS.items()),
+)
 
-def _tags() -> Iterator[Template]:
-    """The line by which a source file names its licence in place of a notice."""
-    for identity in dict.fromkeys((t.license, t.family, t.terms) for t in _notices()):
-        yield Template(*identity, f"SPDX-License-Identifier: {identity[0]}")
 
+def full_texts(folder: str = SYSTEM_TEXTS) -> tuple[Template, ...]:
+    """Templates from the files of a local folder that are named like ``GPL-3`` or ``MIT.txt``.
 
-STANDARD_TEMPLATES = (*_notices(), *_tags())
+    A name without a version means the first. Links and other files are passed over, and a folder
+    that does not exist gives none.
+    """
+    files = (file for file in sorted(Path(folder).glob("*")) if not file.is_symlink())
+    return tuple(
+        Template(name, _TERMS_OF[name], file.read_text(errors="replace"))
+        for file in files
+        for ending in ("", ".0", "-1.0")
+        if (name := file.name.removesuffix(".txt") + ending) in _TERMS_OF
+    )

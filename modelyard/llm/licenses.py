@@ -1,8 +1,11 @@
 """Finding licence notices anywhere in a text, in built-in Spark functions only.
 
 Texts and templates become lower-case word shingles, so case, punctuation and line breaks do not
-matter. Overlapping windows of a text get MinHash band keys, which retrieve templates from a small
-broadcast index. The text around a hit must then contain enough of that template's shingles.
+matter. A long template is cut into *passages*. Overlapping windows of a text get MinHash band keys,
+which retrieve passages from a broadcast index. The text around a hit must then contain enough of
+that passage's shingles. Passages that are found in step with each other make up one *match* of
+their template. Of matches in the same place the best stands, so a licence's body outranks both its
+sibling versions and the names that it cites.
 
 Everything up to the verified matches runs in the scan's own tasks, so no text is shuffled.
 """
@@ -12,18 +15,37 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import documents
-from modelyard.llm.documents import KEY, let
-from modelyard.llm.license_templates import STANDARD_TEMPLATES, TERMS, Template
+from modelyard.llm.documents import KEY
+from modelyard.llm.license_templates import KINDS, RESERVED, STANDARD_TEMPLATES, TERMS, Template
+from modelyard.sources.tables import small_table
+from modelyard.workspace import materialize
 
 MAX_TEMPLATE_CHARS = 1 << 20
 """Bounds all templates together, and with them the index that is broadcast."""
 
+PASSAGE_SHINGLES = 24
+MIN_COVERAGE = 0.5
+"""A match needs this share of its template's shingles, so an appendix may be missing."""
+
+_BITMAP_WORDS = 1 << 14
+_PASSAGE = ("template_no", "first")
+
+# The wordings that grant a licence, among the words before its name and the first of that name.
+_CUE_WORDS = 10
+_GRANT = (
+    r"\b(licensed|released|distributed|published|provided|offered|available|modify it|document)"
+    r"( \w+){0,4} under\b|\bunder the terms\b|\b(subject to|governed by|covered by)\b"
+    r"|\blicense( (?!the$|an$|or$)\w+)?$"
+)
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -33,7 +55,7 @@ class Banding:
     window: int = 4
     stride: int = 2
     rows: int = 2
-    max_miss: float = 1e-4
+    max_miss: float = 1e-6
 
     @property
     def piece(self) -> int:
@@ -47,18 +69,22 @@ class Banding:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """``GPLv3`` reads as ``gpl version 3``, and ``2.1`` is one word, so that it is not ``2``."""
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    spelled = F.regexp_replace(spelled, r"v(?:(?=\d)|(?<=\bv)\.? ?(?=\d))", " version ")
+    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]++(?:(?<=\d)\.\d++)?"), 0)
 
 
-def _shingles(text: Column, size: int) -> Column:
-    def hash_all(words: Column) -> Column:
+def _with_shingles(rows: DataFrame, text: Column, size: int) -> DataFrame:
+    def with_hashes(words: Column) -> Column:
         def shingle(word: Column, i: Column) -> Column:
             return F.xxhash64(word, *(F.get(words, i + j) for j in range(1, size)))
 
         n_shingles = F.greatest(F.size(words) - size + 1, F.lit(0))
-        return F.transform(F.slice(words, 1, n_shingles), shingle)
+        shingles = F.transform(F.slice(words, 1, n_shingles), shingle)
+        return F.struct(words.alias("words"), shingles.alias("shingles"))
 
-    return let(_words(text), hash_all)
+    return rows.select("*", F.inline(F.transform(F.array(_words(text)), with_hashes))).drop("text")
 
 
 def _with_band_keys(windows: DataFrame, size: int, rows: int, n_bands: int) -> DataFrame:
@@ -79,93 +105,153 @@ def _with_band_keys(windows: DataFrame, size: int, rows: int, n_bands: int) -> D
     return banded.withColumn("band_key", F.xxhash64(*map(minimum, range(rows))))
 
 
-def _template_table(
+def _passages(
     spark: SparkSession, templates: Sequence[Template], banding: Banding, min_containment: float
 ) -> DataFrame:
+    """A row for each passage, which starts at the ``first`` of its template's ``n_shingles``."""
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates must have 1 to {MAX_TEMPLATE_CHARS} characters in all")
-    if any(template.terms not in TERMS for template in templates):
-        raise ValueError(f"the terms of a template must be one of {TERMS}")
-    listing = F.from_json(
-        F.lit(json.dumps([asdict(template) for template in templates])),
-        "array<struct<license: string, family: string, terms: string, text: string>>",
-    )
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.posexplode(listing).alias("template_no", "template"))
-        .select("template_no", "template.*")
-        .withColumn("shingles", _shingles(F.col("text"), banding.shingle_words))
+    if any(template.terms not in TERMS or template.kind not in KINDS for template in templates):
+        raise ValueError(f"a template's terms must be one of {TERMS}, and its kind one of {KINDS}")
+    rows = [(number, *astuple(template)) for number, template in enumerate(templates)]
+    schema = "template_no int, license string, terms string, text string, kind string"
+    listed = _with_shingles(small_table(spark, rows, schema), F.col("text"), banding.shingle_words)
+    if not listed.where("size(shingles) = 0").isEmpty():
+        raise ValueError(f"a template needs at least {banding.shingle_words} words")
+    may_lack = f"IF(kind = 'text', int(size(wanted) * {1 - min_containment + 1e-9}D), 0)"
+    passages = (
+        listed.selectExpr("*", "size(shingles) AS n_shingles")
+        .selectExpr(
+            "*", f"IF(kind = 'text', greatest(n_shingles DIV {PASSAGE_SHINGLES}, 1), 1) AS n"
+        )
+        .selectExpr("*", "explode(sequence(0, n - 1)) AS no")
+        .selectExpr(
+            "*", "int(no * n_shingles DIV n) first", "int((no + 1) * n_shingles DIV n) stop"
+        )
+        .withColumn("shingles", F.expr("slice(shingles, first + 1, stop - first)"))
+        .withColumn("words", F.expr("slice(words, first + 1, stop - first + 1)"))
         .withColumn("wanted", F.array_distinct("shingles"))
-        .withColumn("may_lack", F.floor(F.size("wanted") * (1 - min_containment) + 1e-9))
+        .selectExpr("*", "sum(size(wanted)) OVER (PARTITION BY template_no) AS n_wanted")
     )
+    return materialize(passages.withColumn("may_lack", F.expr(may_lack)))
 
 
-def _pieces(table: DataFrame, size: int) -> DataFrame:
-    """Disjoint pieces of each template, of which a match must leave at least one intact.
+def _pieces(passages: DataFrame, size: int) -> DataFrame:
+    """Disjoint pieces of each passage, of which a match must leave at least one intact.
 
     That takes one piece more than the shingles that a match may lack, plus one for each shingle
-    that the template repeats. Those with the longest words are least likely in ordinary prose.
+    that the passage repeats. Those with the longest words are least likely in ordinary prose.
     """
-    n_pieces = F.col("may_lack") + 1 + F.size("shingles") - F.size("wanted")
-    length = F.least(F.lit(size), F.floor(F.size("shingles") / n_pieces)).cast("int")
-    pieces = (
-        table.withColumns({"n_pieces": n_pieces, "length": length, "words": _words(F.col("text"))})
-        .withColumn("offset", F.expr("explode(sequence(0, size(shingles) - length, length))"))
+    longest_first = "PARTITION BY template_no, first ORDER BY n_letters DESC, offset"
+    return (
+        passages.selectExpr("*", "may_lack + 1 + size(shingles) - size(wanted) AS n_pieces")
+        .selectExpr("*", "greatest(size(shingles) DIV n_pieces, least(size(shingles), 2)) AS room")
+        .selectExpr("*", f"int(least({size}, room)) AS length")
+        .selectExpr("*", "explode(sequence(0, size(shingles) - length, length)) AS offset")
         .selectExpr(
-            *("template_no", "offset", "n_pieces"),
-            "0 AS start",
+            *(*_PASSAGE, "offset", "length", "n_pieces", "0 AS start"),
             "slice(shingles, offset + 1, length) AS shingles",
             "length(array_join(slice(words, offset + 1, length + 1), '')) AS n_letters",
         )
+        .selectExpr("*", f"row_number() OVER ({longest_first}) AS rank")
+        .where("rank <= n_pieces")
+        .selectExpr("*", "shingles[0] AS head", "shingles[length - 1] AS tail")
     )
-    rank = F.expr("row_number() OVER (PARTITION BY template_no ORDER BY n_letters DESC, offset)")
-    return pieces.withColumn("rank", rank).where("rank <= n_pieces")
 
 
-def find_notices(
-    docs: DataFrame,
-    templates: Sequence[Template] = STANDARD_TEMPLATES,
-    min_containment: float = 0.8,
-    banding: Banding = Banding(),
-) -> DataFrame:
-    """Each document's licences, with the best ``containment`` and the ``word`` where it starts."""
-    if not 0 < min_containment <= 1 or not 1 <= banding.stride <= banding.window:
-        raise ValueError("need a containment above 0 and up to 1, and a stride within the window")
-    table = _template_table(docs.sparkSession, templates, banding, min_containment)
-    if not table.where("size(shingles) = 0").isEmpty():
-        raise ValueError(f"a template needs at least {banding.shingle_words} words")
-    pieces = _pieces(table, banding.piece)
+def _may_collide(pieces: DataFrame, window: int) -> Column:
+    """False for most windows that share no shingle with any piece, and so can share no band.
+
+    The test is a bitmap, which fits in a processor's cache as the index does not.
+    """
+
+    def slot_and_bit(shingle: str) -> tuple[Column, Column]:
+        slot = f"int(shiftright({shingle}, 6) & {_BITMAP_WORDS - 1})"
+        return F.expr(slot), F.expr(f"shiftleft(1L, int({shingle} & 63))")
+
+    slot, bit = slot_and_bit("shingle")
+    shingles = pieces.selectExpr("explode(shingles) AS shingle")
+    words = dict(shingles.groupBy(slot).agg(F.bit_or(bit)).collect())
+    listed = json.dumps([words.get(i, 0) for i in range(_BITMAP_WORDS)])
+    bitmap = F.from_json(F.lit(listed), "array<bigint>")
+    members = (slot_and_bit(f"get(shingles, start + {i})") for i in range(window))
+    return reduce(or_, (F.get(bitmap, slot).bitwiseAND(bit) != 0 for slot, bit in members))
+
+
+def _found_passages(docs: DataFrame, passages: DataFrame, banding: Banding) -> DataFrame:
+    """For each passage and the ``word`` of a document at which it starts: ``n_found`` shingles."""
+    pieces = materialize(_pieces(passages, banding.piece))
     n_bands = banding.n_bands(pieces.selectExpr("min(size(array_distinct(shingles)))").first()[0])
     index = _with_band_keys(pieces, banding.piece, banding.rows, n_bands)
-
-    shingles = _shingles(documents.text(), banding.shingle_words).alias("shingles")
-    windows = docs.select(*documents.key_columns(), shingles).selectExpr(
-        "*", f"explode(sequence(0, greatest(size(shingles) - 1, 0), {banding.stride})) AS start"
-    )
-    details = table.selectExpr(
-        *("template_no", "license", "family", "terms", "wanted", "may_lack"),
-        "size(shingles) AS span",
+    needed = F.lit([banding.n_bands(n) for n in range(1, banding.piece + 1)])
+    index = index.where(F.col("band") < F.element_at(needed, F.size(F.array_distinct("shingles"))))
+    index = index.select("band_key", *_PASSAGE, "offset", "length", "head", "tail")
+    details = passages.selectExpr(*_PASSAGE, "kind", "wanted", "may_lack", "shingles AS wording")
+
+    windows = _with_shingles(documents.keyed_texts(docs), F.col("text"), banding.shingle_words)
+    starts = f"explode(sequence(0, greatest(size(shingles) - 1, 0), {banding.stride})) AS start"
+    windows = windows.selectExpr("*", starts).where(_may_collide(pieces, banding.window))
+    places = (
+        f"""WHEN get(shingles, start + {shift}) = head
+            AND get(shingles, start + {shift} + length - 1) = tail THEN start + {shift} - offset"""
+        for shift in range(banding.stride)
     )
+    n_words = f"size(wording) + {banding.shingle_words - 1}"
+    before = f"slice(words, greatest(word - {_CUE_WORDS}, 0) + 1, least(word, {_CUE_WORDS}) + 1)"
+    is_granted = f"""kind != 'name' OR size(words) = {n_words}
+        OR get(words, word + {n_words}) <=> 'licensed'
+        OR array_join({before}, ' ') RLIKE r'{_GRANT}'"""
     # Words may have been put in or left out, so the stretch reaches a little past either end.
-    hits = (
+    return (
         _with_band_keys(windows, banding.window, banding.rows, n_bands)
-        .join(F.broadcast(index.select("band_key", "template_no", "offset")), "band_key")
-        .join(F.broadcast(details), "template_no")
+        .join(F.broadcast(index), "band_key")
+        .selectExpr("*", f"CASE {' '.join(places)} END AS word")
+        .where("word IS NOT NULL")
+        .join(F.broadcast(details), list(_PASSAGE))
+        .selectExpr("*", "greatest(word - may_lack, 0) AS origin")
         .selectExpr(
-            *(*KEY, "license", "family", "terms", "may_lack"),
-            "size(wanted) AS n_wanted",
-            "int(greatest(start - offset - may_lack, 0)) AS origin",
-            f"slice(shingles, origin + 1, int(span + 2 * may_lack + {banding.window})) AS stretch",
-            "array_intersect(stretch, wanted) AS found",
+            "*", "slice(shingles, origin + 1, word + size(wording) + may_lack - origin) near"
         )
-        .where("n_wanted - size(found) <= may_lack")
-        .withColumn("word", F.expr("origin + array_position(stretch, get(found, 0)) - 1"))
+        .selectExpr("*", "size(array_intersect(near, wanted)) AS n_found")
+        .where("IF(kind = 'text', size(wanted) - n_found <= may_lack, near = wording)")
+        .groupBy(*KEY, *_PASSAGE, "word")
+        .agg(F.max("n_found").alias("n_found"), F.expr(f"bool_or({is_granted}) AS is_granted"))
     )
-    best = F.expr("min(struct(-size(found) / n_wanted AS lack, word)) AS best")
+
+
+def find_matches(
+    docs: DataFrame,
+    templates: Sequence[Template] = STANDARD_TEMPLATES,
+    min_containment: float = 0.8,
+    banding: Banding = Banding(),
+) -> DataFrame:
+    """Each match of a template: its ``containment``, and the words from ``word`` up to ``stop``.
+
+    ``score`` is the number of the template's shingles that are found, less those that are not.
+    """
+    if not 0 < min_containment <= 1 or not 1 <= banding.stride <= banding.window:
+        raise ValueError("need a containment above 0 and up to 1, and a stride within the window")
+    passages = _passages(docs.sparkSession, templates, banding, min_containment)
+    about = ("template_no", "license", "terms", "n_wanted")
+    layout = F.broadcast(passages.select(*about, "first", "stop", "n_shingles"))
+    in_step = "OVER (PARTITION BY doc, variant, template_no ORDER BY word - first)"
     return (
-        hits.groupBy(*KEY, "license", "family", "terms")
-        .agg(best)
-        .selectExpr(*KEY, "license", "family", "terms", "-best.lack AS containment", "best.word")
+        _found_passages(docs, passages, banding)
+        .join(layout, list(_PASSAGE))
+        .selectExpr("*", f"word - first - lag(word - first) {in_step} AS drift")
+        .selectExpr("*", f"count_if(4 * drift > n_shingles) {in_step} AS match_no")
+        .groupBy(*KEY, *about, "match_no", "first")
+        .agg(F.expr("max(struct(n_found, word, word + stop - first AS stop, is_granted)) AS best"))
+        .groupBy(*KEY, *about, "match_no")
+        .agg(
+            F.expr("sum(best.n_found) / n_wanted AS containment"),
+            F.expr("2 * sum(best.n_found) - n_wanted AS score"),
+            F.expr("greatest(min(best.word), 0) AS word"),
+            F.expr(f"max(best.stop) + {banding.shingle_words - 1} AS stop"),
+            F.expr("bool_or(best.is_granted) AS is_granted"),
+        )
+        .where(F.col("containment") >= min(MIN_COVERAGE, min_containment))
+        .drop("template_no", "n_wanted", "match_no")
     )
 
 
@@ -175,30 +261,34 @@ def scan_licenses(
     min_containment: float = 0.8,
     banding: Banding = Banding(),
 ) -> DataFrame:
-    """Add each document's sorted ``licenses``, their strictest ``terms`` and the ``notices`` found.
+    """Add the ``licenses`` that a document grants, their strictest ``terms``, and its ``mentions``.
 
-    A notice is a stretch of text that holds ``min_containment`` of a template's shingles. If it is
-    the template with some words changed, added or left out, it is missed with probability at most
-    ``banding.max_miss``. Within a family only the best fit counts; licences that tie all do.
+    Both lists are sorted. ``notices`` has the place and containment of each grant. A passage is
+    found where a stretch of text holds ``min_containment`` of its shingles. If that stretch is the
+    passage with some words changed, added or left out, it is missed with probability at most
+    ``banding.max_miss``. "All rights reserved" counts only in a document that grants nothing.
 
-    A text without a notice, null and empty ones included, has empty lists and null terms. See
-    ``documents`` for repeated rows, null ids, other columns and empty tables.
+    A text without a match, null and empty ones included, has empty lists and null terms. Matches
+    that tie all count. See ``documents`` for repeated rows, null ids, other columns and empty
+    tables.
     """
-    notice = F.struct("license", "family", "terms", "containment", "word")
+    match = F.struct("license", "word", "stop", "terms", "containment", "score", "is_granted")
+    is_outranked = """b.score > a.score
+        AND 2 * (least(a.stop, b.stop) - greatest(a.word, b.word)) > a.stop - a.word"""
     by_strictness = f"array({', '.join(map(repr, TERMS))})"
     found = (
-        find_notices(docs, templates, min_containment, banding)
+        find_matches(docs, templates, min_containment, banding)
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(notice)).alias("fits"))
+        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        .selectExpr(*KEY, f"filter(matches, a -> NOT exists(matches, b -> {is_outranked})) AS best")
+        .selectExpr("*", f"filter(best, m -> m.is_granted AND m.license != '{RESERVED}') AS grants")
+        .selectExpr("*", "IF(size(grants) > 0, grants, filter(best, m -> m.is_granted)) AS notices")
         .selectExpr(
-            *KEY,
-            """filter(fits, a -> NOT exists(
-                fits, b -> b.family = a.family AND b.containment > a.containment)) AS notices""",
-            f"element_at(array_intersect({by_strictness}, notices.terms), -1) AS terms",
+            *(*KEY, "notices", "array_distinct(notices.license) AS licenses"),
+            f"array_except(best.license, array_append(notices.license, '{RESERVED}')) AS mentions",
+            f"try_element_at(array_intersect({by_strictness}, notices.terms), -1) AS terms",
         )
     )
     rows, name = documents.attach(docs, found)
-    notices = F.coalesce(rows[name]["notices"], F.array())
-    return rows.withColumns(
-        {"licenses": notices["license"], "terms": rows[name]["terms"], "notices": notices}
-    ).drop(name)
+    lists = {c: F.coalesce(rows[name][c], F.array()) for c in ("licenses", "mentions", "notices")}
+    return rows.withColumns(lists | {"terms": rows[name]["terms"]}).drop(name)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.llm import bpe, documents, fill_in_middle, quality, token_files, url_filter
 from modelyard.llm.alignment import align
 from modelyard.llm.inner_products import NormIndex
+from modelyard.llm.license_templates import STANDARD_TEMPLATES, SYSTEM_TEXTS, full_texts
 from modelyard.llm.licenses import scan_licenses
 from modelyard.llm.minmax import Similarity
 from modelyard.llm.mixing import Mixture, mix
@@ -119,9 +120,15 @@ def bpe_round_trip(spark: SparkSession, data: Inputs, vocabularies: str | None =
     )
 
 
-def document_licenses(spark: SparkSession, data: Inputs) -> DataFrame:
-    """List the licences that each document states, and their strictest terms."""
-    return scan_licenses(_texts(spark, data)).drop("text")
+def document_licenses(
+    spark: SparkSession, data: Inputs, license_texts: str = SYSTEM_TEXTS
+) -> DataFrame:
+    """List the licences that each document grants or mentions, and their strictest terms.
+
+    The long licences are recognized by their bodies too if the folder ``license_texts`` has them.
+    """
+    templates = (*STANDARD_TEMPLATES, *full_texts(license_texts))
+    return scan_licenses(_texts(spark, data), templates).drop("text")
 
 
 def page_verdicts(spark: SparkSession, data: Inputs, rules: str | None = None) -> DataFrame:

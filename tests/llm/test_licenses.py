@@ -1,24 +1,136 @@
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from functools import cache
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 from modelyard.llm import queries
-from modelyard.llm.license_templates import STANDARD_TEMPLATES, Template
-from modelyard.llm.licenses import Banding, scan_licenses
+from modelyard.llm.license_templates import (
+    RESERVED,
+    STANDARD_TEMPLATES,
+    SYSTEM_TEXTS,
+    Template,
+    full_texts,
+)
+from modelyard.llm.licenses import Banding, find_matches, scan_licenses
 from tests.llm import corpora
 from tests.llm.corpora import prose, table
-from tests.support import executed_plan, keyed, records, table_rows
+from tests.support import executed_plan, keyed, records, table_rows, tuples
+
+TEMPLATES = (*STANDARD_TEMPLATES, *full_texts())
+BODIES = {template.license: template.text for template in full_texts()}
+needs_bodies = pytest.mark.skipif(len(BODIES) < 13, reason="this system has no licence texts")
+
+# Made-up notices, each with the licences that it grants and their terms.
+NOTICES = {
+    "Copyright 2020 A. All rights reserved. Licensed under the MIT License.": "MIT permissive",
+    "(c) 2020 A. All Rights Reserved.": f"{RESERVED} proprietary",
+    "Photo by A, CC BY-SA 2.0, via an archive": "CC-BY-SA-2.0 copyleft",
+    "Creative Commons Attribution-NonCommercial 2.5": "CC-BY-NC-2.5 restricted",
+    "GPLv3": "GPL-3.0 copyleft",
+    "Name: tool\nLicence: LGPLv2.1+\nSize: 3": "LGPL-2.1 copyleft",
+    "The tool is GPLv2 licensed and small": "GPL-2.0 copyleft",
+    "# SPDX-License-Identifier: EPL-2.0": "EPL-2.0 copyleft",
+    "This Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0 copyleft",
+    "you can modify it under the terms of the GNU Lesser General Public License as published by "
+    "the Free Software Foundation; either version 2.1 of the License": "LGPL-2.1 copyleft",
+    "Dual licensed under the MIT License or Apache-2.0": "Apache-2.0 MIT permissive",
+}
+MENTIONS = {
+    "Some prefer the MIT License, while others defend GPLv3 and its aims.": ["GPL-3.0", "MIT"],
+    "Released under the GNU General Public License, version 4, once it exists": [],
+    "Licensed under the Apache License, Version 2.5": [],
+}
+
+
+@cache
+def shingles_of(text: str) -> list[tuple[str, str]]:
+    spelled = re.sub(
+        r"v(?=\d)|\bv\.? ?(?=\d)", " version ", text.lower().replace("licenc", "licens")
+    )
+    return list(pairwise(re.findall(r"[^\W_]*\d\.\d+|[^\W_]+", spelled)))
+
+
+def coverage_by_full_scan(text: str, template: Template) -> float:
+    """Try each passage of the template at every place in the text."""
+    own, wording, places = shingles_of(text), shingles_of(template.text), defaultdict(list)
+    for place, shingle in enumerate(own):
+        places[shingle].append(place)
+    if template.kind != "text":
+        return float(any(own[i : i + len(wording)] == wording for i in places[wording[0]]))
+    n_passages, n_found, n_wanted = max(len(wording) // 24, 1), 0, 0
+    for a, b in pairwise(i * len(wording) // n_passages for i in range(n_passages + 1)):
+        wanted, held = set(wording[a:b]), np.zeros(len(own) + 100, int)
+        reach = b - a + 2 * (len(wanted) // 5)
+        for shingle in wanted:
+            held[np.add.outer(places[shingle], np.arange(reach)).astype(int)] += 1
+        n_found += held.max() * (5 * held.max() >= 4 * len(wanted))
+        n_wanted += len(wanted)
+    return n_found / n_wanted
+
+
+def edited(text: str, step: int) -> str:
+    """Every so often, a word is changed, left out or put in."""
+    changes = ["other", "", "{} more"]
+    words = enumerate(text.split(), 1)
+    return " ".join(word if i % step else changes[i // step % 3].format(word) for i, word in words)
 
 
 def test_every_template_is_found_at_every_alignment(spark):
     placed = [(template, n) for template in STANDARD_TEMPLATES for n in (0, 1, 2, 7)]
-    texts = {i: f"{prose(i, n)} {t.text.upper()} {prose(-i, n)}" for i, (t, n) in enumerate(placed)}
+    texts = {
+        i: f"{prose(i, n)} {'Released under' * (t.kind == 'name')} {t.text.upper()} {prose(-i, n)}"
+        for i, (t, n) in enumerate(placed)
+    }
     result = keyed(scan_licenses(table(spark, texts)), "doc_id")
     for i, (template, _) in enumerate(placed):
         assert (result[i]["licenses"], result[i]["terms"]) == ([template.license], template.terms)
         assert result[i]["notices"][0]["containment"] == 1
 
 
+def test_a_grant_needs_its_version_and_is_told_from_a_mention(spark):
+    texts = dict(enumerate([*NOTICES, *MENTIONS]))
+    result = keyed(scan_licenses(table(spark, texts), TEMPLATES), "text")
+    for text, verdict in NOTICES.items():
+        assert [*result[text]["licenses"], result[text]["terms"]] == verdict.split(), text
+    assert {text: result[text]["mentions"] for text in MENTIONS} == MENTIONS
+    assert not any(result[text]["licenses"] or result[text]["terms"] for text in MENTIONS)
+
+
+@needs_bodies
+def test_a_full_text_is_just_its_own_licence_even_when_edited(spark):
+    bodies = BODIES | {"BSD-3-Clause": Path(SYSTEM_TEXTS, "BSD").read_text()}
+    cases = [([name], text) for name, text in bodies.items()]
+    cases += [([name], f"{prose(1, 99)} {edited(text, 25)}") for name, text in bodies.items()]
+    for names in (["GPL-2.0", "LGPL-2.1"], ["GFDL-1.2", "GFDL-1.3"], ["Apache-2.0", "MPL-2.0"]):
+        cases.append((names, "\n".join(bodies[name] for name in names)))
+    texts = dict(enumerate(text for _, text in cases))
+    result = records(scan_licenses(table(spark, texts), TEMPLATES).orderBy("doc_id"))
+    assert [row["licenses"] for row in result] == [names for names, _ in cases]
+    assert not any(row["terms"] == "proprietary" for row in result)
+    assert not any(row["mentions"] for row in result[: len(bodies)])
+
+
+@needs_bodies
+def test_matches_equal_a_full_scan_over_all_templates(spark):
+    texts = [*NOTICES, *MENTIONS, BODIES["LGPL-3.0"], BODIES["GPL-2.0"][:12_000]]
+    texts += [edited(BODIES["GFDL-1.2"], 30), *(edited(BODIES["CC0-1.0"], n) for n in (6, 20))]
+    expected = {
+        (doc_id, template.license)
+        for doc_id, text in enumerate(texts)
+        for template in TEMPLATES
+        if 2 * len(shingles_of(text)) >= len(set(shingles_of(template.text)))
+        and coverage_by_full_scan(text, template) >= 0.5
+    }
+    found = find_matches(table(spark, dict(enumerate(texts))), TEMPLATES)
+    assert set(tuples(found.select("doc", "license"))) == expected
+
+
 def test_containment_of_edited_notices_equals_brute_force(spark):
     words, texts = prose(0, 41).split(), {}
     for step in range(3, 30):
@@ -29,7 +141,7 @@ def test_containment_of_edited_notices_equals_brute_force(spark):
             texts[len(texts)] = f"{prose(step, step)} {' '.join(notice)} {prose(99, 30)}"
     texts[-1] = f" {prose(7, 60)} ".join(" ".join(words[i : i + 11]) for i in range(0, 40, 10))
 
-    template = Template("Own", "Own", "restricted", " ".join(words))
+    template = Template("Own", "restricted", " ".join(words))
     result = keyed(scan_licenses(table(spark, texts), [template]), "doc_id")
     assert result.pop(-1)["licenses"] == []
     for doc_id, row in result.items():
@@ -39,25 +151,25 @@ def test_containment_of_edited_notices_equals_brute_force(spark):
 
 
 def test_odd_rows_and_several_licences(spark):
-    both = f"Released under the\nMIT license. {prose(0, 20_000)} All rights reserved"
+    both = f"Released under the\nMIT license. {prose(0, 20_000)} CC BY-ND 4.0 All rights reserved"
     rows = [*corpora.with_odd_texts([]).items(), (None, both), (100, both), (100, both), (100, "x")]
     result = records(scan_licenses(corpora.with_clashes(table(spark, rows))))
     corpora.assert_passed_through(result, "terms")
     assert len(result) == len(rows)
     for row in result:
-        found = (["LicenseRef-All-Rights-Reserved", "MIT"], "proprietary")
+        found = (["CC-BY-ND-4.0", "MIT"], "restricted")
         assert (row["licenses"], row["terms"]) == (found if row["text"] == both else ([], None))
 
 
 def test_empty_table_and_bad_templates(spark):
     assert scan_licenses(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least 2 words"):
-        scan_licenses(table(spark, []), [Template("X", "X", "permissive", "one")])
+        scan_licenses(table(spark, []), [Template("X", "permissive", "one")])
 
 
 def test_an_identifier_tag_names_exactly_its_licence(spark):
     expected = {template.license: [template.license] for template in STANDARD_TEMPLATES}
-    expected |= {"GPL-3.0-or-later": ["GPL-3.0"], "LGPL-2.1-only": ["LGPL-2.1"], "EPL-2.0": []}
+    expected |= {"GPL-3.0-or-later": ["GPL-3.0"], "LGPL-2.1-only": ["LGPL-2.1"], "EPL-9.0": []}
     texts = [f"// SPDX-License-Identifier: {tag}\n{prose(0, 30)}" for tag in expected]
     result = keyed(scan_licenses(table(spark, dict(enumerate(texts)))), "doc_id")
     assert {tag: result[i]["licenses"] for i, tag in enumerate(expected)} == expected
@@ -66,7 +178,7 @@ def test_an_identifier_tag_names_exactly_its_licence(spark):
 @pytest.mark.parametrize("piece", [1, 2, 3])
 def test_bands_bound_the_chance_of_a_miss(piece):
     banding = Banding()
-    assert (1 - (piece / banding.window) ** banding.rows) ** banding.n_bands(piece) <= 1e-4
+    assert (1 - (piece / banding.window) ** banding.rows) ** banding.n_bands(piece) <= 1e-6
 
 
 def test_job_finds_the_stated_licences_without_python(spark, sample_dir):
