@@ -7,7 +7,7 @@ A shelf with too many rows or queries, as under a very common vector, is cut int
 
 Tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. A row takes no
 part if its id is null, or if its vector is null, empty, zero, not finite throughout, or not of the
-commonest width.
+commonest width. The number of those of other widths is logged.
 """
 
 from __future__ import annotations
@@ -93,7 +93,11 @@ class ForestIndex:
             raise ValueError(f"need 1 to {MAX_TREES} trees and 1 to {SAMPLE_VALUES} sampled values")
         usable = _usable(vectors)
         widths = usable.groupBy(F.size("embedding").alias("width")).count()
-        width, n_rows = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
+        commonest = "min(struct(-count, width)).width"
+        counts = widths.selectExpr(commonest, "max(count)", "sum(count)").first()
+        width, n_rows, n_usable = counts if counts[0] else (1, 0, 0)
+        if n_rows < n_usable:
+            log.warning("%d vectors are not %d wide, and are left out", n_usable - n_rows, width)
         usable = usable.where(F.size("embedding") == width)
 
         # Thinning out first keeps what the tasks send within a small multiple of the sample.

@@ -56,12 +56,13 @@ def test_a_very_common_vector_is_split_and_ties_go_to_smaller_ids(spark):
     assert tuples(found) == brute_force(vectors, range(0, 600, 6), 10)
 
 
-def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
+def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark, caplog):
     usable = {-100: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [2.0**120, -(2.0**120)]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 5000]
     listed = [*usable.items(), (1, usable[1]), (None, [1.0, 1.0]), *enumerate(odd, 10)]
     rows = corpora.with_clashes(small_table(spark, listed, SCHEMA))
     assert_same_rows(tuples(ForestIndex.build(rows).search(rows)), brute_force(usable, usable, 10))
+    assert "1 vectors are not 2 wide" in caplog.text
 
 
 @pytest.mark.parametrize("listed", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
