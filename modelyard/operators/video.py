@@ -208,10 +208,11 @@ def read_runs(layout: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
     ``RUN_BYTES``, but one at least, so that many tasks share a long clip.
     """
     longest = f"IF(stride = 1, greatest({RUN_BYTES} DIV ({_FRAME_BYTES}), 1), 1)"
+    clip_nos = "IF(n_clips > 0, sequence(0, n_clips - 1), NULL)"
     last = "IF(n_clips > 0, clip_length - 1, NULL)"
     planned = (
-        layout.where("n_clips > 0 OR status != 'ok'")
-        .selectExpr("*", "explode_outer(IF(n_clips > 0, sequence(0, n_clips - 1), NULL)) clip_no")
+        layout.selectExpr("*", f"explode_outer({clip_nos}) AS clip_no")
+        .where("clip_no IS NOT NULL OR status != 'ok'")
         .selectExpr("*", f"explode_outer(sequence(0, {last}, {longest})) AS position")
         .selectExpr(
             *(*key, _source(layout), "status", "clip_no", "clip_length", "height", "width"),
@@ -260,7 +261,7 @@ def hash_clips(runs: DataFrame) -> DataFrame:
 
 
 def _decode_frames(layout: DataFrame, decoder: VideoDecoder, key: Sequence[str]) -> DataFrame:
-    videos = layout.where("n_clips > 0 OR status != 'ok'").selectExpr(
+    videos = layout.selectExpr(
         f"""struct({", ".join(key)}, status, height, width,
             n_clips, clip_length, clip_step, stride) AS video""",
         f"IF(n_clips > 0, {_source(layout)}, NULL) AS source",
@@ -284,6 +285,7 @@ def _decode_frames(layout: DataFrame, decoder: VideoDecoder, key: Sequence[str])
             named = {column: video[column] for column in key}
             if video["status"] != "ok":
                 yield named | {"problem": video["status"]}
+            if not video["n_clips"]:
                 continue
             try:
                 with _open(source.as_py()) as file:

@@ -138,8 +138,8 @@ def refined_neighbor_graph(
 ) -> DataFrame:
     """Link every vector to about its nearest others, by trying its neighbours' neighbours.
 
-    Its cost grows only in proportion to the table, so it is the graph for the largest ones.
-    ``approximate_neighbor_graph`` is faster below that.
+    Its cost grows about in proportion to the table, but it shuffles each vector many times. Unless
+    the table is very large, ``approximate_neighbor_graph`` is several times faster.
     """
     vectors = search_vectors(spark, data, column, width, key).drop("target")
     return _neighbor_list(refined_graph(vectors, k, min_change=min_change), "vec_id")
