@@ -115,8 +115,13 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
         yield total
 
 
-def bytes_read_by_workers() -> int:
-    """How much this process's Python workers have read from files so far, as Linux counts it."""
+def watch_worker_reads() -> Callable[[], int]:
+    """Gives a function that says how much the Python workers have read from files since now."""
+    before = _bytes_read_by_worker()
+    return lambda: sum(n - before.get(pid, 0) for pid, n in _bytes_read_by_worker().items())
+
+
+def _bytes_read_by_worker() -> dict[str, int]:
     if not Path("/proc/self/io").exists():
         pytest.skip("this system does not count the bytes that processes read")
     parents, counts = {}, {}
@@ -129,7 +134,7 @@ def bytes_read_by_workers() -> int:
     def is_descendant(pid: str) -> bool:
         return pid in parents and (parents[pid] == str(os.getpid()) or is_descendant(parents[pid]))
 
-    return sum(count for pid, count in counts.items() if is_descendant(pid))
+    return {pid: count for pid, count in counts.items() if is_descendant(pid)}
 
 
 def _sort_key(row: tuple) -> list:

@@ -21,7 +21,7 @@ from modelyard.sources.folders import list_folder
 from modelyard.sources.object_store import WorkingStore
 from modelyard.sources.ranges import ByteRanges, read_ranges
 from modelyard.sources.tables import small_table
-from tests.support import bytes_read_by_workers, keyed, records, shuffled_bytes, tuples
+from tests.support import keyed, records, shuffled_bytes, tuples, watch_worker_reads
 
 MB = 1 << 20
 
@@ -109,10 +109,10 @@ def test_a_file_over_two_gigabytes_is_tracked_and_then_not_read_again(
         expected = [("huge.bin", 2**31 + 3 * MB, hashlib.file_digest(file, "md5").hexdigest())]
 
     for limits in ((2**31, 2**31 + 200 * MB), (0, 100 * MB)):
-        before = bytes_read_by_workers()
+        n_read = watch_worker_reads()
         manifest = versions.track_dataset_versions(spark, tiny_dir, folder=str(folder), out=out)
         assert tuples(manifest.select("path", "size_bytes", "object_hash")) == expected
-        assert limits[0] <= bytes_read_by_workers() - before < limits[1]
+        assert limits[0] <= n_read() < limits[1]
     assert 6 * MB < bytes_under(f"{out}/stores/cache") < 20 * MB
 
 

@@ -28,10 +28,10 @@ from modelyard.sources.tables import small_table
 from tests.awkward_tables import raw_video
 from tests.support import (
     assert_matches_sql,
-    bytes_read_by_workers,
     keyed,
     table_rows,
     tuples,
+    watch_worker_reads,
     write_tables,
 )
 
@@ -191,14 +191,14 @@ def test_a_three_gigabyte_file_gives_its_first_clip_from_the_header_and_that_cli
         return ranges
 
     monkeypatch.setattr(operators, "read_ranges", counting)
-    before = bytes_read_by_workers()
+    read_by_workers = watch_worker_reads()
     clips = tuples(stack_first_clips(spark, {}, locations=f"{tmp_path}/list"))
     assert clips == [
         ("huge", "ok", [1, n_frames, 10, 10, 3], start[12:].ljust(n_frames * 300, b"\0"))
     ]
     assert n_read == [12, n_frames * 300]
     # The system's count also covers the modules that new workers import.
-    assert bytes_read_by_workers() - before < 200 << 20
+    assert read_by_workers() < 200 << 20
 
 
 def test_ingested_files_are_cached_once_and_can_be_restored(spark, tmp_path, out):
