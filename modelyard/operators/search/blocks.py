@@ -181,24 +181,7 @@ class Members:
         if "floor" in queries.column_names:
             wanted &= score >= np.asarray(queries["floor"])[query]
         query, member, score = query[wanted], member[wanted], score[wanted]
-
-        n_found = np.bincount(query, minlength=len(queries))
-        rank = positions_within(n_found) + 1
-        best = np.lexsort((self._id_order[member], -score, query))[rank <= k]
-        unanswered = np.flatnonzero(n_found == 0)
-
-        def then_nulls(values: np.ndarray) -> pa.Array:
-            values = pa.array(values)
-            return pa.concat_arrays([values, pa.nulls(len(unanswered), values.type)])
-
-        asked = _payload(queries).take(np.concatenate([query[best], unanswered]))
-        found = _payload(self.table).take(then_nulls(member[best]))
-        return pa.table(
-            dict(zip(asked.column_names, asked.columns))
-            | {f"neighbor_{name}": found[name] for name in found.column_names}
-            | {"rank": then_nulls(rank[rank <= k].astype(np.int32))}
-            | {"score": then_nulls(score[best])}
-        )
+        return ranked_answers(queries, self.table, self._id_order, query, member, score, k)
 
     def _candidates(self, queries: pa.Table, k: int) -> tuple[np.ndarray, ...]:
         """Query number, member number and score of the best ``k`` in each probed list."""
@@ -222,5 +205,34 @@ class Members:
         return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _payload(table: pa.Table) -> pa.Table:
+def ranked_answers(
+    queries: pa.Table,
+    members: pa.Table,
+    id_order: np.ndarray,
+    query: np.ndarray,
+    member: np.ndarray,
+    score: np.ndarray,
+    k: int,
+) -> pa.Table:
+    """The result rows for each query's best ``k`` of some scored pairs of row numbers."""
+    n_found = np.bincount(query, minlength=len(queries))
+    rank = positions_within(n_found) + 1
+    best = np.lexsort((id_order[member], -score, query))[rank <= k]
+    unanswered = np.flatnonzero(n_found == 0)
+
+    def then_nulls(values: np.ndarray) -> pa.Array:
+        values = pa.array(values)
+        return pa.concat_arrays([values, pa.nulls(len(unanswered), values.type)])
+
+    asked = payload(queries).take(np.concatenate([query[best], unanswered]))
+    found = payload(members).take(then_nulls(member[best]))
+    return pa.table(
+        dict(zip(asked.column_names, asked.columns))
+        | {f"neighbor_{name}": found[name] for name in found.column_names}
+        | {"rank": then_nulls(rank[rank <= k].astype(np.int32))}
+        | {"score": then_nulls(score[best])}
+    )
+
+
+def payload(table: pa.Table) -> pa.Table:
     return table.select([name for name in table.column_names if name not in ROUTING_COLUMNS])

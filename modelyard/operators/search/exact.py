@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelyard.functions.arrow import map_batches
-from modelyard.operators.search.blocks import Members, result_schema
 from modelyard.operators.search.kmeans import max_lists
 from modelyard.operators.search.lists import ListJoin, SearchLimits, VectorSet
 from modelyard.operators.search.rings import RingIndex
-from modelyard.operators.search.tiles import merge_partial_results
 
 
 def knn_join(
@@ -68,31 +63,16 @@ class ExactSearch:
         queries, limits = VectorSet.of(queries), self.limits
         if not self._flat.fits_broadcast and self.many_searches:
             return self._rings.search(queries.rows, k, skip_self=skip_self)
-        if not self._flat.fits_broadcast and self._are_few(queries):
-            return self._scan_base(queries.rows, k, skip_self)
         n_base = self.base.n_rows
-        if n_base <= limits.tile_rows or n_base * queries.n_rows <= limits.flat_pairs:
+        if (
+            n_base <= limits.tile_rows
+            or n_base * queries.n_rows <= limits.flat_pairs
+            or (not self._flat.fits_broadcast and queries.are_few(limits))
+        ):
             asking = queries.rows.selectExpr("*", "array(0) AS lists")
             return self._flat.search(asking, k, skip_self)
         return self._rings.search(queries.rows, k, skip_self=skip_self)
 
-    def _are_few(self, queries: VectorSet) -> bool:
-        limits = self.limits
-        return queries.n_rows <= limits.few_queries and queries.n_bytes <= limits.broadcast_bytes
-
-    def _scan_base(self, queries: DataFrame, k: int, skip_self: bool) -> DataFrame:
-        asking = queries.selectExpr("id", "vector", "array(0) AS lists")
-        shared = queries.sparkSession.sparkContext.broadcast(asking.toArrow())
-        make_block = self.limits.make_block
-
-        def search_batch(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
-            stored = Members(pa.table(batch), make_block)
-            return stored.match(shared.value, k, skip_self).to_batches()
-
-        members = self._flat.members
-        partial = map_batches(members, search_batch, result_schema(asking, members))
-        return merge_partial_results(queries, partial, k)
-
     @cached_property
     def _rings(self) -> RingIndex:
         # Fewer clusters prune less but find the same, so their number may stop at its bound.

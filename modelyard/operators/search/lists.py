@@ -10,17 +10,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from modelyard.functions.arrow import map_batches
 from modelyard.functions.hashing import hash_sample
 from modelyard.operators.ordering import top_k
 from modelyard.operators.search.blocks import Block, Members, result_schema
+from modelyard.operators.search.sweep import (
+    ListFiles,
+    Reach,
+    fills_blocks,
+    scan_members,
+    sweep_lists,
+)
 from modelyard.operators.search.tiles import Shelves, packed_vector, search_tiles, unpacker
-from modelyard.operators.skew import MAX_BROADCAST_BYTES
+from modelyard.operators.skew import MAX_BROADCAST_BYTES, broadcast_if_few
 from modelyard.operators.sums import count_by
+from modelyard.sources.folders import is_reachable
 from modelyard.sources.stored import StoredTable
-from modelyard.workspace import materialize
+from modelyard.workspace import materialize, shared_folder
+
+_MAX_TILE_COPIES = 1.25
+"""Tiles are given up once they would get each row more often than this, on average."""
 
 
 @dataclass(frozen=True)
@@ -40,7 +52,7 @@ class SearchLimits:
     """The mean size of the clusters by which an exact search prunes its base."""
 
     few_queries: int = 2048
-    """Up to this many exact queries scan a large base instead of clustering it."""
+    """Up to this many queries scan a large base where it lies, instead of rearranging it."""
 
     make_block: Callable[[np.ndarray], Block] = Block
     """How a task screens the base vectors that it holds."""
@@ -61,6 +73,11 @@ def measure_lists(members: DataFrame, n_lists: int) -> np.ndarray:
     return measures
 
 
+def _askers(queries: DataFrame, n_lists: int) -> np.ndarray:
+    """How many queries ask for each list."""
+    return count_by(queries.selectExpr("explode(lists) AS list_id"), "list_id", n_lists)
+
+
 class VectorSet:
     """Rows of ``id``, ``vector`` and any other columns, measured at most once."""
 
@@ -91,6 +108,10 @@ class VectorSet:
     def n_bytes(self) -> int:
         return self._measured.n_bytes
 
+    def are_few(self, limits: SearchLimits) -> bool:
+        """Whether these, as queries, may be sent to every task."""
+        return self.n_rows <= limits.few_queries and self.n_bytes <= limits.broadcast_bytes
+
     def sample(self, n: int, seed: int) -> DataFrame:
         """About ``n`` rows chosen by id, for starting an index."""
         return self.rows.where(hash_sample(n / max(1, self.n_rows), str(seed), "id"))
@@ -99,8 +120,10 @@ class VectorSet:
 class ListJoin:
     """Searches ``members``, which have a ``list_id``, for queries that have ``lists``.
 
-    Members that measure small are broadcast, and the queries stay where they are. Otherwise both
-    sides are shuffled into the bounded tiles of ``search_tiles``.
+    Members that measure small are broadcast, and the queries stay where they are. Otherwise a few
+    queries are broadcast, and many are dealt out once to tasks that read the lists they need; see
+    ``sweep``. Both sides are shuffled into the bounded tiles of ``search_tiles`` only where that
+    copies few rows, or if tasks cannot open the shared folder.
     """
 
     def __init__(
@@ -118,16 +141,15 @@ class ListJoin:
         self._sizes = sizes
         self._shared: Broadcast | None = None
         self._thinned: dict[int, tuple[DataFrame, np.ndarray]] = {}
+        self._files: dict[int, ListFiles] = {}
 
-    def search(self, queries: DataFrame, k: int, skip_self: bool = False) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, skip_self: bool = False, *, materialized: bool = False
+    ) -> DataFrame:
+        """Large members need several passes over the queries, which may be ``materialized``."""
         if not self.fits_broadcast:
-            members, sizes = self._without_surplus_copies(k + skip_self)
-            shelves = Shelves(self.centroids, sizes, self.limits.tile_rows)
-            unpack, make_block = unpacker(members), self.limits.make_block
-            packed = members.withColumn("vector", packed_vector())
-            return search_tiles(
-                queries, packed, shelves, k, skip_self, lambda t: Members(unpack(t), make_block)
-            )
+            asking = VectorSet(queries if materialized else materialize(queries))
+            return self._search_large(asking, k, skip_self)
         self.prepare(k)
         shared = self._shared
 
@@ -136,6 +158,37 @@ class ListJoin:
 
         return map_batches(queries, search_batch, result_schema(queries, self.members))
 
+    def _search_large(self, queries: VectorSet, k: int, skip_self: bool) -> DataFrame:
+        members, sizes = self._without_surplus_copies(k + skip_self)
+        tile_rows, make_block = self.limits.tile_rows, self.limits.make_block
+        has_few_lists = fills_blocks(sizes, tile_rows)
+        if has_few_lists and queries.are_few(self.limits):
+            return scan_members(queries.rows, members, k, skip_self, tile_rows, make_block)
+        shelves, unpack = Shelves(self.centroids, sizes, tile_rows), unpacker(members)
+        if sizes.sum() > tile_rows and is_reachable(shared_folder(members.sparkSession)):
+            allowed = _MAX_TILE_COPIES * (sizes.sum() + queries.n_rows)
+            if has_few_lists or shelves.rows_in_tiles(_askers(queries.rows, len(sizes))) > allowed:
+                return self.sweep(queries, k, skip_self)
+        packed = members.withColumn("vector", packed_vector())
+        return search_tiles(
+            queries.rows, packed, shelves, k, skip_self, lambda t: Members(unpack(t), make_block)
+        )
+
+    def sweep(
+        self, queries: VectorSet, k: int, skip_self: bool, reach: Reach | None = None
+    ) -> DataFrame:
+        """Search by ``sweep_lists``. The first search for ``k`` neighbours writes the files."""
+        limits, n_kept = self.limits, k + skip_self
+        members, sizes = self._without_surplus_copies(n_kept)
+        if n_kept not in self._files:
+            self._files[n_kept] = ListFiles(members, sizes, limits.tile_rows)
+        by_centroid = sizes.reshape(len(self.centroids), -1)
+        shelves = Shelves(self.centroids, by_centroid.sum(axis=1), limits.tile_rows)
+        shelf_of, files = np.repeat(shelves.of_list, by_centroid.shape[1]), self._files[n_kept]
+        return sweep_lists(
+            queries.rows, queries.n_rows, files, shelf_of, k, skip_self, limits.make_block, reach
+        )
+
     def prepare(self, k: int) -> None:
         """Do now the work on the members that all searches for ``k`` neighbours share."""
         if not self.fits_broadcast:
@@ -149,7 +202,8 @@ class ListJoin:
         """The members that can be among any query's best ``k``, and their number per list.
 
         Copies of one vector tie, so only those with the ``k`` lowest ids can ever be returned.
-        Leaving out the others turns a list that copies made hot into an ordinary one.
+        Leaving out the others turns a list that copies made hot into an ordinary one. Hashes are
+        counted first, so that only much repeated vectors are shuffled.
         """
         if k not in self._thinned:
             if self._sizes is None:
@@ -157,12 +211,18 @@ class ListJoin:
             members, sizes, n_lists = self.members, self._sizes.copy(), len(self._sizes)
             hot = np.flatnonzero(sizes > self.limits.tile_rows)
             if len(hot):
-                is_hot = f"list_id IN ({', '.join(map(str, hot))})"
-                copies = members.where(is_hot).withColumn("bytes", packed_vector())
-                needed = top_k(copies, ["xxhash64(bytes)", "bytes"], ["id"], k)
-                needed = materialize(needed.drop("bytes", "rank"))
-                members = members.where(f"NOT {is_hot}").unionByName(needed)
-                sizes[hot] = count_by(needed, "list_id", n_lists)[hot]
+                hashed = members.withColumn("_hash", F.xxhash64("list_id", "vector"))
+                counts = hashed.where(f"list_id IN ({', '.join(map(str, hot))})").groupBy("_hash")
+                common = counts.count().where(F.col("count") > max(k, self.limits.tile_rows // 64))
+                common = materialize(common.select("_hash"))
+                if not common.isEmpty():
+                    common = broadcast_if_few(common)
+                    copies, others = (hashed.join(common, "_hash", how) for how in ("semi", "anti"))
+                    copies = copies.withColumn("bytes", packed_vector())
+                    needed = top_k(copies, ["_hash", "list_id", "bytes"], ["id"], k)
+                    needed = materialize(needed.drop("bytes", "rank"))
+                    members = others.unionByName(needed).select(*members.columns)
+                    sizes = count_by(members, "list_id", n_lists)
             self._thinned[k] = members, sizes
         return self._thinned[k]
 
@@ -182,12 +242,11 @@ class StoredLists:
         return self.table.read()
 
     def join_for(self, queries: DataFrame) -> ListJoin:
-        asked = queries.selectExpr("explode(lists) AS list_id")
-        is_wanted = count_by(asked, "list_id", len(self.sizes)) > 0
+        is_wanted = _askers(queries, len(self.sizes)) > 0
         members = self.table.read_clusters(np.flatnonzero(is_wanted).tolist())
         n_bytes = self.list_bytes[is_wanted].sum()
         return ListJoin(members, self.centroids, n_bytes, self.limits, self.sizes * is_wanted)
 
     def search(self, queries: DataFrame, k: int, skip_self: bool = False) -> DataFrame:
         queries = materialize(queries)
-        return self.join_for(queries).search(queries, k, skip_self)
+        return self.join_for(queries).search(queries, k, skip_self, materialized=True)

@@ -24,8 +24,11 @@ from modelyard.operators.search.lists import (
     VectorSet,
     measure_lists,
 )
+from modelyard.operators.search.sweep import BOUNDS_PER_BATCH, Reach
+from modelyard.operators.sums import count_by
+from modelyard.sources.folders import is_reachable
 from modelyard.sources.stored import StoredTable
-from modelyard.workspace import materialize, work_folder
+from modelyard.workspace import materialize, shared_folder, work_folder
 
 RING_COSINES = (0.9, 0.7, 0.5)
 """Where one ring ends and the next begins."""
@@ -35,8 +38,6 @@ N_RINGS = len(RING_COSINES) + 1
 _ANGLE_SLACK = 2e-4
 """Covers what rounding cosines to nine decimals can do to the angles in a bound."""
 
-_BOUNDS_PER_BATCH = 1 << 20
-
 
 def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
@@ -69,8 +70,12 @@ class RingIndex:
         members = ivf_add(base.rows, trained.vectors)
         members = members.withColumn("list_id", F.expr(f"list_id * {N_RINGS} + {ring}"))
         n_lists, spark = N_RINGS * len(trained.vectors), members.sparkSession
-        if base.n_bytes <= limits.broadcast_bytes:
-            self._join = ListJoin(materialize(members), trained.vectors, base.n_bytes, limits)
+        is_small = base.n_bytes <= limits.broadcast_bytes
+        self._sweeps = not is_small and is_reachable(shared_folder(spark))
+        if is_small or self._sweeps:
+            members = materialize(members)
+            sizes = None if is_small else count_by(members, "list_id", n_lists)
+            self._join = ListJoin(members, trained.vectors, base.n_bytes, limits, sizes)
         else:
             table = StoredTable(spark, work_folder(spark, "rings"), cluster_by="list_id")
             measures = measure_lists(table.replace(members).read(), n_lists)
@@ -88,6 +93,11 @@ class RingIndex:
         self, queries: DataFrame, k: int, reach: float = 1.0, *, skip_self: bool = False
     ) -> DataFrame:
         """Each query's best ``k`` in the rings within ``reach``, which at 1 are the true best."""
+        if self._sweeps:
+            # The rings in a query's reach grow in number with the base, so they stay in its task.
+            in_reach = self._in_reach(reach)
+            own = VectorSet(materialize(self._with_own_rings(queries, k + skip_self)))
+            return self._join.sweep(own, k, skip_self, in_reach).drop("neighbor_centroid_cosine")
         asking = self.lists_in_reach(queries, k, reach, skip_self)
         if reach < 1:
             # The rows that set the floor must be found again, even if they lie out of reach.
@@ -101,27 +111,35 @@ class RingIndex:
         probed = self._clusters.probe(queries, 1, min_rows).drop("n_candidates")
         return probed.withColumn("lists", F.expr(rings))
 
+    def _in_reach(self, reach: float) -> Reach:
+        if not 0 < reach <= 1:
+            raise ValueError(f"reach must be above 0 and at most 1, not {reach}")
+        centroids, edges = self._join.centroids, self._edges.reshape(2, -1, N_RINGS)
+
+        def in_reach(units: np.ndarray, floors: np.ndarray) -> np.ndarray:
+            bounds = least_angles(units, centroids, *edges, reach)
+            return bounds <= _angles(floors)[:, None] + _ANGLE_SLACK
+
+        return in_reach
+
     def lists_in_reach(
         self, queries: DataFrame, k: int, reach: float = 1.0, skip_self: bool = False
     ) -> DataFrame:
         """Add ``floor``, the k-th score in the own cluster, and the ``lists`` that may match it."""
-        if not 0 < reach <= 1:
-            raise ValueError(f"reach must be above 0 and at most 1, not {reach}")
+        in_reach = self._in_reach(reach)
         own = self._with_own_rings(queries.select("id", "vector"), k + skip_self)
         nearby = self._join.search(own, k, skip_self)
         floors = nearby.where(f"rank = {k}").selectExpr("id", "score AS floor")
         bounded = queries.join(floors, "id", "left").fillna(-1.0, ["floor"])
 
-        centroids, edges = self._join.centroids, self._edges.reshape(2, -1, N_RINGS)
         # A query far from all others reaches every ring, so batches shrink as rings multiply.
-        step = max(1, _BOUNDS_PER_BATCH // edges[0].size)
+        step = max(1, BOUNDS_PER_BATCH // self._edges[0].size)
 
         def add_lists(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
             for start in range(0, batch.num_rows, step):
                 part = batch.slice(start, step)
                 units = unit_rows(finite_matrix(part["vector"]))
-                bounds = least_angles(units, centroids, *edges, reach)
-                reached = bounds <= _angles(np.asarray(part["floor"]))[:, None] + _ANGLE_SLACK
+                reached = in_reach(units, np.asarray(part["floor"]))
                 lists = to_lists(reached.sum(axis=1), pa.array(np.nonzero(reached)[1], pa.int32()))
                 yield part.append_column("lists", lists)
 

@@ -47,6 +47,12 @@ class Shelves:
                 self.of_list[lists], n_shelves = n_shelves, n_shelves + 1
         self.sizes = np.bincount(self.of_list, list_sizes).astype(np.int64)
 
+    def rows_in_tiles(self, n_askers: np.ndarray) -> float:
+        """About how many rows all tiles get together, if so many queries ask for each list."""
+        n_visits = np.bincount(self.of_list, n_askers)
+        member_parts, query_parts = np.ceil(np.array([self.sizes, n_visits]) / self.tile_rows)
+        return (n_visits * member_parts + self.sizes * query_parts).sum()
+
     def visits(self, lists: pa.Array) -> pa.Array:
         """Each query's lists, grouped by shelf."""
         list_ids = np.asarray(lists.flatten())

@@ -41,6 +41,15 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), os.path.abspath(location)
 
 
+def is_reachable(folder: str) -> bool:
+    """Whether PyArrow finds this existing folder. Some stores are open to Spark's readers alone."""
+    try:
+        system, path = locate(folder)
+        return system.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def absolute(folder: str) -> str:
     """``folder`` in a form that means the same in every process, with no slash at its end."""
     return (folder if _URI.fullmatch(folder) else os.path.abspath(folder)).rstrip("/")
