@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from modelyard.operators.search import SearchLimits, knn_join
+from modelyard.operators.search import SearchLimits, approximate_knn, knn_join
 from modelyard.operators.search.blocks import Block
 from modelyard.operators.search.sweep import RunningBest
 from modelyard.sources.folders import is_reachable
@@ -61,3 +61,10 @@ def test_tiles_answer_where_tasks_cannot_open_the_shared_folder(spark, monkeypat
     points = clustered_points(600)
     found = knn_join(frame(spark, points), frame(spark, points), 4, STRATEGIES["tiled clusters"])
     assert_same_rows(tuples(found), true_neighbours(points, points, 4))
+
+
+def test_a_large_approximate_graph_equals_the_broadcast_one(spark, base):
+    def graph(limits: SearchLimits = LARGE):
+        return approximate_knn(base, base, 5, reach=0.05, skip_self=True, limits=limits)
+
+    assert_same_rows(rows_of(spark, graph, 3 * BASE.nbytes), tuples(graph(SearchLimits())))
