@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
+from pyarrow import fs
 
 from modelyard.operators.search import IvfIndex, SearchLimits, ivf_train
 from modelyard.operators.search.compressed import CodedMembers
 from modelyard.operators.search.descent import refined_graph
 from modelyard.operators.search.hierarchy import BEAM, TwoLevels
+from modelyard.operators.search.records import Records
 from modelyard.plans import benchmarks, search
 from modelyard.sources.compressed_store import CompressedStore
 from modelyard.sources.outputs import Outputs
@@ -149,3 +151,29 @@ def test_refining_lifts_a_poor_graph_and_its_shuffle_grows_in_proportion(spark):
         shuffled.append(n_bytes())
     assert shuffled[1] < 5 * shuffled[0]
     assert graph_recall(refined_graph(rows, 10, tile_rows=50, min_change=1).toArrow(), points) < 0.8
+
+
+def test_refining_does_not_shuffle_the_vectors_again(spark):
+    random = np.random.default_rng(0)
+    points = (random.normal(size=(1500, 10)) @ random.normal(size=(10, 512))).astype(np.float32)
+    rows = materialize(frame(spark, points))
+    with shuffled_bytes(spark) as n_bytes:
+        graph = refined_graph(rows, 10, tile_rows=50).toArrow()
+    assert graph_recall(graph, points) >= 0.98
+    assert n_bytes() < 12 * points.nbytes
+
+
+@pytest.mark.parametrize("n", [1, 2, 7])
+def test_a_tiny_graph_links_every_vector_to_all_others(spark, n):
+    graph = refined_graph(frame(spark, clusters(n, 4)), 10).select("id", "neighbor_id")
+    assert tuples(graph) == [(i, j) for i in range(n) for j in range(n) if i != j]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_records_are_found_by_number_on_a_mount_and_in_other_stores(mounted, out, monkeypatch):
+    system = fs.LocalFileSystem() if mounted else fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+    monkeypatch.setattr("modelyard.operators.search.records.locate", lambda path: (system, path))
+    rows, stored = clusters(250, 1024), Records(out, np.dtype("<f4"), 1024, shard_rows=100)
+    stored = stored.with_shards(enumerate(map(stored.write, np.split(rows, [100, 200]))))
+    numbers = np.array([0, 1, 5, 99, 200, 249])
+    assert (stored.take(numbers) == rows[numbers]).all()
