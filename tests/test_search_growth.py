@@ -63,6 +63,14 @@ def test_tiles_answer_where_tasks_cannot_open_the_shared_folder(spark, monkeypat
     assert_same_rows(tuples(found), true_neighbours(points, points, 4))
 
 
+def test_narrow_vectors_do_not_travel_with_the_numbers_of_their_rings(spark):
+    points, asked = BASE[:, :16], ASKED[:, :16]
+    base, queries = (materialize(frame(spark, side)) for side in (points, asked))
+    max_bytes = 3 * (points.nbytes + asked.nbytes)
+    found = rows_of(spark, lambda: knn_join(queries, base, 1, LARGE), max_bytes)
+    assert_same_rows(found, true_neighbours(asked, points, 1))
+
+
 def test_a_large_approximate_graph_equals_the_broadcast_one(spark, base):
     def graph(limits: SearchLimits = LARGE):
         return approximate_knn(base, base, 5, reach=0.05, skip_self=True, limits=limits)
