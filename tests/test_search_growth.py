@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from modelyard.operators.search import SearchLimits, approximate_knn, knn_join
+from modelyard.operators.search import IvfIndex, SearchLimits, approximate_knn, ivf_train, knn_join
 from modelyard.operators.search.blocks import Block
 from modelyard.operators.search.sweep import RunningBest
 from modelyard.sources.folders import is_reachable
@@ -76,3 +76,10 @@ def test_a_large_approximate_graph_equals_the_broadcast_one(spark, base):
         return approximate_knn(base, base, 5, reach=0.05, skip_self=True, limits=limits)
 
     assert_same_rows(rows_of(spark, graph, 3 * BASE.nbytes), tuples(graph(SearchLimits())))
+
+
+def test_the_members_of_a_few_long_lists_are_not_shuffled(spark, base, queries):
+    trained, limits = ivf_train(base, 2), SearchLimits(broadcast_bytes=0, tile_rows=512)
+    index = IvfIndex.build(base, trained, limits)
+    found = rows_of(spark, lambda: index.search(queries), 1.5 * ASKED.nbytes)
+    assert_same_rows(found, tuples(IvfIndex.build(base, trained).search(queries)))
