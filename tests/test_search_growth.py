@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from modelyard.operators.search import IvfIndex, SearchLimits, approximate_knn, ivf_train, knn_join
+from modelyard.operators.search import (
+    IvfIndex,
+    SearchLimits,
+    approximate_knn,
+    ivf_train,
+    knn_join,
+    probe_depths,
+)
 from modelyard.operators.search.blocks import Block
 from modelyard.operators.search.sweep import RunningBest
 from modelyard.sources.folders import is_reachable
@@ -83,3 +90,10 @@ def test_the_members_of_a_few_long_lists_are_not_shuffled(spark, base, queries):
     index = IvfIndex.build(base, trained, limits)
     found = rows_of(spark, lambda: index.search(queries), 1.5 * ASKED.nbytes)
     assert_same_rows(found, tuples(IvfIndex.build(base, trained).search(queries)))
+
+
+def test_probe_depths_shuffle_each_vector_once(spark, base, queries):
+    trained = ivf_train(base, 8)
+    large, small = (IvfIndex.build(base, trained, limits) for limits in (LARGE, SearchLimits()))
+    found = rows_of(spark, lambda: probe_depths(large, queries, 10, 8))
+    assert found == tuples(probe_depths(small, queries, 10, 8))
