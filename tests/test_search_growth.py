@@ -13,6 +13,7 @@ from modelyard.operators.search import (
     ivf_train,
     knn_join,
     probe_depths,
+    projected_knn,
 )
 from modelyard.operators.search.blocks import Block
 from modelyard.operators.search.sweep import RunningBest
@@ -97,3 +98,8 @@ def test_probe_depths_shuffle_each_vector_once(spark, base, queries):
     large, small = (IvfIndex.build(base, trained, limits) for limits in (LARGE, SearchLimits()))
     found = rows_of(spark, lambda: probe_depths(large, queries, 10, 8))
     assert found == tuples(probe_depths(small, queries, 10, 8))
+
+
+def test_projected_search_shuffles_each_vector_once(spark, base, queries):
+    found = rows_of(spark, lambda: projected_knn(queries, base, 10, limits=LARGE))
+    assert_same_rows(found, true_neighbours(ASKED, BASE, 10))
