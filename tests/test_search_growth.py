@@ -103,3 +103,8 @@ def test_probe_depths_shuffle_each_vector_once(spark, base, queries):
 def test_projected_search_shuffles_each_vector_once(spark, base, queries):
     found = rows_of(spark, lambda: projected_knn(queries, base, 10, limits=LARGE))
     assert_same_rows(found, true_neighbours(ASKED, BASE, 10))
+
+
+def test_an_unpruned_search_shuffles_neither_the_base_nor_partial_results(spark, base, queries):
+    found = rows_of(spark, lambda: knn_join(queries, base, 10, STRATEGIES["tiles"]), BASE.nbytes)
+    assert_same_rows(found, true_neighbours(ASKED, BASE, 10))
