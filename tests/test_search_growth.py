@@ -10,6 +10,7 @@ from modelyard.operators.search import (
     IvfIndex,
     SearchLimits,
     approximate_knn,
+    index_members,
     ivf_train,
     knn_join,
     probe_depths,
@@ -18,6 +19,7 @@ from modelyard.operators.search import (
 from modelyard.operators.search.blocks import Block
 from modelyard.operators.search.sweep import RunningBest
 from modelyard.sources.folders import is_reachable
+from modelyard.sources.index_store import IndexStore
 from modelyard.workspace import materialize
 from tests.support import assert_same_rows, shuffled_bytes, tuples
 from tests.test_search import STRATEGIES, clustered_points, frame, true_neighbours
@@ -108,3 +110,12 @@ def test_projected_search_shuffles_each_vector_once(spark, base, queries):
 def test_an_unpruned_search_shuffles_neither_the_base_nor_partial_results(spark, base, queries):
     found = rows_of(spark, lambda: knn_join(queries, base, 10, STRATEGIES["tiles"]), BASE.nbytes)
     assert_same_rows(found, true_neighbours(ASKED, BASE, 10))
+
+
+def test_a_stored_index_gets_each_query_once_however_many_lists_it_probes(
+    spark, base, queries, out
+):
+    store, centroids = IndexStore(spark, out), np.eye(128)[:8]
+    store.rebuild(centroids, index_members(base, centroids))
+    found = rows_of(spark, lambda: store.open(LARGE).search(queries, 10, n_probe=4))
+    assert_same_rows(found, tuples(store.open().search(queries, 10, n_probe=4)))
