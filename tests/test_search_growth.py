@@ -119,3 +119,12 @@ def test_a_stored_index_gets_each_query_once_however_many_lists_it_probes(
     store.rebuild(centroids, index_members(base, centroids))
     found = rows_of(spark, lambda: store.open(LARGE).search(queries, 10, n_probe=4))
     assert_same_rows(found, tuples(store.open().search(queries, 10, n_probe=4)))
+
+
+def test_labels_reach_the_answers_without_a_further_shuffle(spark, base, queries):
+    def label(number: int) -> str | None:
+        return str(number % 3) if number % 3 else None
+
+    sides = [df.selectExpr("*", "string(nullif(id % 3, 0)) AS label") for df in (queries, base)]
+    wanted = [(i, label(i), j, label(j), *rest) for i, j, *rest in true_neighbours(ASKED, BASE, 1)]
+    assert_same_rows(rows_of(spark, lambda: knn_join(*sides, 1, LARGE)), wanted)
