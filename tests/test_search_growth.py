@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from modelyard.operators.search import (
+    ExactSearch,
     IvfIndex,
     SearchLimits,
     approximate_knn,
@@ -128,3 +129,10 @@ def test_labels_reach_the_answers_without_a_further_shuffle(spark, base, queries
     sides = [df.selectExpr("*", "string(nullif(id % 3, 0)) AS label") for df in (queries, base)]
     wanted = [(i, label(i), j, label(j), *rest) for i, j, *rest in true_neighbours(ASKED, BASE, 1)]
     assert_same_rows(rows_of(spark, lambda: knn_join(*sides, 1, LARGE)), wanted)
+
+
+def test_later_searches_of_a_prepared_base_shuffle_only_their_queries(spark, base, queries):
+    prepared = ExactSearch(base, LARGE, many_searches=True)
+    assert tuples(prepared.search(queries.where("id < 0"))) == []
+    found = rows_of(spark, lambda: prepared.search(queries), 1.5 * ASKED.nbytes)
+    assert_same_rows(found, true_neighbours(ASKED, BASE, 1))
