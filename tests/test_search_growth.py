@@ -136,3 +136,9 @@ def test_later_searches_of_a_prepared_base_shuffle_only_their_queries(spark, bas
     assert tuples(prepared.search(queries.where("id < 0"))) == []
     found = rows_of(spark, lambda: prepared.search(queries), 1.5 * ASKED.nbytes)
     assert_same_rows(found, true_neighbours(ASKED, BASE, 1))
+
+
+def test_vectors_with_text_ids_are_shuffled_once(spark, base, queries):
+    sides = [df.selectExpr("concat('1:', id) AS id", "vector") for df in (queries, base)]
+    wanted = [(f"1:{i}", f"1:{j}", *rest) for i, j, *rest in true_neighbours(ASKED, BASE, 1)]
+    assert_same_rows(rows_of(spark, lambda: knn_join(*sides, 1, LARGE)), wanted)
