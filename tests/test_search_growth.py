@@ -131,6 +131,14 @@ def test_labels_reach_the_answers_without_a_further_shuffle(spark, base, queries
     assert_same_rows(rows_of(spark, lambda: knn_join(*sides, 1, LARGE)), wanted)
 
 
+def test_a_few_queries_search_an_index_where_it_lies(spark, base, queries):
+    limits = SearchLimits(broadcast_bytes=100_000, tile_rows=1024)
+    index = IvfIndex.build(base, ivf_train(base, 2), limits)
+    few, columns = queries.where("id < 50"), ["id", "neighbor_id", "rank", "score"]
+    found = rows_of(spark, lambda: index.search(few, 1, 2).select(columns), BASE.nbytes / 10)
+    assert_same_rows(found, true_neighbours(ASKED[:50], BASE, 1))
+
+
 def test_later_searches_of_a_prepared_base_shuffle_only_their_queries(spark, base, queries):
     prepared = ExactSearch(base, LARGE, many_searches=True)
     assert tuples(prepared.search(queries.where("id < 0"))) == []
