@@ -22,6 +22,8 @@ MAX_CENTROID_BYTES = 128 << 20
 ROUGH_TOLERANCE = 0.01
 """For an index that serves one search, where finer lists would not repay their cost."""
 
+_MAX_TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Centroids:
@@ -80,7 +82,9 @@ def ivf_train_all(
         )
 
     starts = _starting_points(base, settings, seed)
-    vectors = base.rows.select("vector")
+    # Every task sends a sum per list, so tasks and lists must not both multiply with the base.
+    cores = base.rows.sparkSession.sparkContext.defaultParallelism
+    vectors = base.rows.select("vector").coalesce(_MAX_TASKS_PER_CORE * cores)
     return _iterate(vectors, starts, tolerance, max_moved, max_passes, two_levels)
 
 

@@ -11,6 +11,7 @@ from modelyard.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 _SPLIT_BYTES = 128 << 20
+_MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 512 << 10
 
 
@@ -79,6 +80,18 @@ def spread(scan: DataFrame, *, keep: bool = False, min_tasks: int = 1) -> DataFr
     return materialize(rows) if keep else rows
 
 
+def is_read_evenly(scan: DataFrame) -> bool:
+    """Whether a scan has a split for each core, and no task gets over twice a core's share of rows.
+
+    Rows are counted, which reads no column, because a large row group leaves other splits empty.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if _source_bytes(scan) < cores * _MIN_SPLIT_BYTES:
+        return False
+    by_task = scan.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return by_task.selectExpr(f"(max(count) * {cores} <= 2 * sum(count)) IS TRUE").first()[0]
+
+
 def _source_bytes(df: DataFrame) -> int:
     """The size of the first source that ``df`` reads, as Spark knows it without running a job."""
     source = df._jdf.queryExecution().analyzed().collectLeaves().head()

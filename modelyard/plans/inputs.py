@@ -11,7 +11,7 @@ from modelyard.functions.arrays import is_finite_vector, vector_problem
 from modelyard.operators.corpus import parse_splits
 from modelyard.operators.datasets import Split, score_problem, train_test_split
 from modelyard.operators.requests import decode_texts
-from modelyard.operators.skew import first_listings, spread
+from modelyard.operators.skew import first_listings, is_read_evenly, spread
 from modelyard.operators.versions import file_manifest, files_of, nth_versions
 from modelyard.sources.corpus import read_embeddings, read_split_json
 from modelyard.sources.outputs import Outputs
@@ -56,7 +56,8 @@ def search_vectors(
     """
     scan = read_embeddings(spark, table_path(data, "intent_vectors"), column, key).drop("intent")
     problem = vector_problem("vector", width, allow_zero=False)
-    judged = spread(scan.selectExpr("*", f"{problem} AS problem"), keep=True)
+    judged = scan.selectExpr("*", f"{problem} AS problem")
+    judged = materialize(judged) if is_read_evenly(scan) else spread(judged, keep=True)
     if outputs is not None:
         outputs.quarantine(judged.where("problem IS NOT NULL"), "vectors")
     usable = judged.where("problem IS NULL").drop("problem")

@@ -17,7 +17,7 @@ from modelyard.operators.search import (
     probe_depths,
     projected_knn,
 )
-from modelyard.operators.search.blocks import Block
+from modelyard.operators.search.blocks import Block, Members
 from modelyard.operators.search.sweep import RunningBest
 from modelyard.sources.folders import is_reachable
 from modelyard.sources.index_store import IndexStore
@@ -150,3 +150,16 @@ def test_vectors_with_text_ids_are_shuffled_once(spark, base, queries):
     sides = [df.selectExpr("concat('1:', id) AS id", "vector") for df in (queries, base)]
     wanted = [(f"1:{i}", f"1:{j}", *rest) for i, j, *rest in true_neighbours(ASKED, BASE, 1)]
     assert_same_rows(rows_of(spark, lambda: knn_join(*sides, 1, LARGE)), wanted)
+
+
+def test_the_centroid_sums_that_are_shuffled_do_not_multiply_with_the_splits(spark, base):
+    def trained(n_splits: int) -> tuple[np.ndarray, int]:
+        rows = materialize(base.repartition(n_splits))
+        with shuffled_bytes(spark) as n_bytes:
+            centroids = ivf_train(rows, 16, tolerance=1).vectors
+        return centroids, n_bytes()
+
+    n_splits = 4 * spark.sparkContext.defaultParallelism
+    (few, few_bytes), (many, many_bytes) = trained(n_splits), trained(n_splits + 64)
+    assert many_bytes < few_bytes + BASE.nbytes / 10
+    np.testing.assert_allclose(many, few, rtol=0, atol=1e-12)
