@@ -46,6 +46,7 @@ def test_splits_without_rows_do_not_make_a_scan_even(spark, stored_in, configure
         "projection_accuracy_sweep",
         "approximate_neighbor_graph",
         "nn_accuracy_benchmark",
+        "ivf_probe_sweep",
     ],
 )
 def test_vectors_that_all_cores_read_are_not_dealt_out_again(spark, stored_in, job):
