@@ -48,6 +48,7 @@ def test_splits_without_rows_do_not_make_a_scan_even(spark, stored_in, configure
         "nn_accuracy_benchmark",
         "ivf_probe_sweep",
         "projected_search_rerank",
+        "knn_exact_top_k",
     ],
 )
 def test_vectors_that_all_cores_read_are_not_dealt_out_again(spark, stored_in, job):
