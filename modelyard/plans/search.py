@@ -162,6 +162,15 @@ def ivf_train_centroids(
     return small_table(spark, rows, schema)
 
 
+def _build_index(
+    vectors: DataFrame, outputs: Outputs, n_lists: int = 64, two_levels: bool = False
+) -> IndexStore:
+    centroids = ivf_train(vectors, n_lists, max_moved=0.04, two_levels=two_levels).vectors
+    index = IndexStore(outputs.spark, outputs.folder("index"))
+    index.rebuild(centroids, index_members(vectors, centroids, two_levels))
+    return index
+
+
 def ivf_build_index(
     spark: SparkSession,
     data: Inputs,
@@ -179,10 +188,7 @@ def ivf_build_index(
     """
     outputs = Outputs(spark, out, "ivf_build_index")
     vectors = search_vectors(spark, data, column, width, key, outputs)
-    centroids = ivf_train(vectors, n_lists, max_moved=0.04, two_levels=two_levels).vectors
-    index = IndexStore(spark, outputs.folder("index"))
-    index.rebuild(centroids, index_members(vectors, centroids, two_levels))
-    members = index.members().read()
+    members = _build_index(vectors, outputs, n_lists, two_levels).members().read()
     return members.selectExpr("id AS vec_id", "list_id", "centroid_cosine", "vector AS unit_emb")
 
 
@@ -225,10 +231,12 @@ def search_stored_index(
     """
     if index_path is None:
         outputs = Outputs(spark, out, "search_stored_index")
-        ivf_build_index(spark, data, column=column, width=width, key=key, out=outputs.path)
-        index_path = outputs.folder("index")
-    queries = search_vectors(spark, data, column, width, key).drop("target")
-    found = IndexStore(spark, index_path).open().search(queries, k, n_probe, min_candidates=k)
+        vectors = search_vectors(spark, data, column, width, key, outputs)
+        index = _build_index(vectors, outputs)
+    else:
+        vectors = search_vectors(spark, data, column, width, key)
+        index = IndexStore(spark, index_path)
+    found = index.open().search(vectors.drop("target"), k, n_probe, min_candidates=k)
     return _neighbor_list(found, "query_id")
 
 

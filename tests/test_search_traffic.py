@@ -56,3 +56,12 @@ def test_vectors_that_all_cores_read_are_not_dealt_out_again(spark, stored_in, j
         found = tuples(jobs()[job](spark, stored_in(spark.sparkContext.defaultParallelism)))
     assert n_bytes() < POINTS.nbytes / 2
     assert_same_rows(found, tuples(jobs()[job](spark, stored_in(1))))
+
+
+def test_building_an_index_and_searching_it_share_one_read(spark, stored_in, out):
+    data = stored_in(1)
+    with shuffled_bytes(spark) as n_bytes:
+        found = tuples(jobs()["search_stored_index"](spark, data, out=out))
+    assert n_bytes() < 2.5 * POINTS.nbytes
+    again = jobs()["search_stored_index"](spark, data, index_path=f"{out}/index")
+    assert_same_rows(found, tuples(again))
