@@ -49,6 +49,7 @@ def test_splits_without_rows_do_not_make_a_scan_even(spark, stored_in, configure
         "ivf_probe_sweep",
         "projected_search_rerank",
         "knn_exact_top_k",
+        "nn_accuracy_by_class",
     ],
 )
 def test_vectors_that_all_cores_read_are_not_dealt_out_again(spark, stored_in, job):
