@@ -84,6 +84,11 @@ class Block:
         rows, scores = self.nearest(queries, 1)
         return rows[:, 0], scores[:, 0]
 
+    def cosines(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The rounded cosine of each unit-length query with its own one of ``rows``."""
+        products = np.einsum("ij,ij->i", queries, self.vectors[rows])
+        return np.rint(products / self._norms[rows] * SCORE_SCALE) / SCORE_SCALE
+
     def _contenders(self, queries: np.ndarray, k: int) -> np.ndarray:
         """For each query and row, whether the row can be among the query's best ``k``."""
         rough = queries.astype(np.float32) @ self._single_precision.T

@@ -34,6 +34,9 @@ from modelyard.workspace import materialize, shared_folder
 _MAX_TILE_COPIES = 1.25
 """Tiles are given up once they would get each row more often than this, on average."""
 
+_ANSWER_BYTES = 64
+"""About what it costs to shuffle one task's answer to a query and to join it back."""
+
 
 @dataclass(frozen=True)
 class SearchLimits:
@@ -122,8 +125,9 @@ class ListJoin:
 
     Members that measure small are broadcast, and the queries stay where they are. Otherwise a few
     queries are broadcast, and many are dealt out once to tasks that read the lists they need; see
-    ``sweep``. Both sides are shuffled into the bounded tiles of ``search_tiles`` only where that
-    copies few rows, or if tasks cannot open the shared folder.
+    ``sweep``. Many short lists would have to be shuffled for that, so they too are scanned where
+    they lie by as many queries as fit a broadcast. Both sides are shuffled into the bounded tiles
+    of ``search_tiles`` only where that copies few rows, or if tasks cannot open the shared folder.
     """
 
     def __init__(
@@ -137,6 +141,7 @@ class ListJoin:
         self.members = members
         self.centroids = centroids
         self.limits = limits
+        self.n_bytes = n_bytes
         self.fits_broadcast = n_bytes <= limits.broadcast_bytes
         self._sizes = sizes
         self._shared: Broadcast | None = None
@@ -162,7 +167,7 @@ class ListJoin:
         members, sizes = self._without_surplus_copies(k + skip_self)
         tile_rows, make_block = self.limits.tile_rows, self.limits.make_block
         has_few_lists = fills_blocks(sizes, tile_rows)
-        if has_few_lists and queries.are_few(self.limits):
+        if queries.are_few(self.limits) if has_few_lists else self._scan_moves_less(queries, k):
             return scan_members(queries.rows, members, k, skip_self, tile_rows, make_block)
         shelves, unpack = Shelves(self.centroids, sizes, tile_rows), unpacker(members)
         if sizes.sum() > tile_rows and is_reachable(shared_folder(members.sparkSession)):
@@ -174,6 +179,13 @@ class ListJoin:
             queries.rows, packed, shelves, k, skip_self, lambda t: Members(unpack(t), make_block)
         )
 
+    def _scan_moves_less(self, queries: VectorSet, k: int) -> bool:
+        """Whether the queries fit a broadcast, and all tasks' answers weigh less than members."""
+        if queries.n_bytes >= self.limits.broadcast_bytes:
+            return False
+        n_answers = self.members.rdd.getNumPartitions() * queries.n_rows * k
+        return n_answers * _ANSWER_BYTES < self.n_bytes
+
     def sweep(
         self, queries: VectorSet, k: int, skip_self: bool, reach: Reach | None = None
     ) -> DataFrame:

@@ -37,6 +37,8 @@ BOUNDS_PER_BATCH = 1 << 20
 
 _MIN_BLOCK_ROWS = 256
 _MAX_BLOCK_ROWS = 2048
+_MIN_BLOCK_PAIRS = 256
+_PAIRS_PER_STEP = 4096
 _MAX_REACH_BITS = 1 << 29
 _TASKS_PER_CORE = 2
 _NOBODY = np.empty(0, np.int64)
@@ -91,8 +93,42 @@ class RunningBest:
 
         kept = np.flatnonzero(scores >= best[:, :1])
         neighbors = payload(members).take(found.ravel()[kept])
-        self._found.append((query[kept], scores.ravel()[kept], neighbors))
-        self._n_found += len(kept)
+        self._keep(query[kept], scores.ravel()[kept], neighbors)
+
+    def meet_lists(self, members: pa.Table, askers: dict[int, np.ndarray]) -> None:
+        """Search members of any lists, in any order, for the queries that ask for each list.
+
+        Lists with too few pairs here to repay a block of their own are all scored together.
+        """
+        members = members.combine_chunks()
+        ids, list_of, sizes = np.unique(members["list_id"], return_inverse=True, return_counts=True)
+        asking = [askers.get(list_id, _NOBODY) for list_id in ids.tolist()]
+        n_asking = np.array([len(rows) for rows in asking])
+        in_blocks = (sizes * n_asking >= _MIN_BLOCK_PAIRS)[list_of]
+        for list_id, block in _blocks(members.filter(in_blocks)):
+            self.meet(block, askers[list_id])
+
+        n_pairs = np.where(in_blocks, 0, n_asking[list_of])
+        firsts, all_asking = (np.cumsum(n_asking) - n_asking)[list_of], np.concatenate(asking)
+        _, starts = np.unique(np.cumsum(n_pairs) // _PAIRS_PER_STEP, return_index=True)
+        for start, end in zip(starts, [*starts[1:], len(members)]):
+            member = np.repeat(np.arange(end - start), n_pairs[start:end])
+            if len(member):
+                query = all_asking[firsts[start + member] + positions_within(n_pairs[start:end])]
+                self._meet_pairs(members.slice(start, end - start), query, member)
+
+    def _meet_pairs(self, members: pa.Table, query: np.ndarray, member: np.ndarray) -> None:
+        block = self.make_block(finite_matrix(members["vector"]))
+        scores = block.cosines(unit_rows(self.vectors[query]), member)
+        kept = scores >= self.floors[query]
+        if self.skip_self:
+            others = pc.not_equal(self.queries["id"].take(query), members["id"].take(member))
+            kept &= np.asarray(others, bool)
+        self._keep(query[kept], scores[kept], payload(members).take(member[kept]))
+
+    def _keep(self, query: np.ndarray, scores: np.ndarray, neighbors: pa.Table) -> None:
+        self._found.append((query, scores, neighbors))
+        self._n_found += len(query)
         if self._n_found > 4 * self._scores.size:
             self._found = [self._best()]
             self._n_found = len(self._found[0][0])
@@ -154,9 +190,7 @@ def scan_members(
         best = RunningBest(shared.value, member_schema, k, skip_self, make_block)
         askers = best.named_lists()
         for part in _gathered(batches, tile_rows):
-            for list_id, block in _blocks(part):
-                if list_id in askers:
-                    best.meet(block, askers[list_id])
+            best.meet_lists(part, askers)
         yield from best.answers().to_batches()
 
     partial = members.mapInArrow(scan_partition, result_schema(asking, members))

@@ -163,3 +163,24 @@ def test_the_centroid_sums_that_are_shuffled_do_not_multiply_with_the_splits(spa
     (few, few_bytes), (many, many_bytes) = trained(n_splits), trained(n_splits + 64)
     assert many_bytes < few_bytes + BASE.nbytes / 10
     np.testing.assert_allclose(many, few, rtol=0, atol=1e-12)
+
+
+def test_queries_that_fit_a_broadcast_move_no_members_of_many_lists(spark, base, queries):
+    limits = SearchLimits(broadcast_bytes=500_000, tile_rows=256, few_queries=10)
+    trained = ivf_train(base, 200)
+    index = IvfIndex.build(base.coalesce(4), trained, limits)
+    found = rows_of(spark, lambda: index.search(queries), BASE.nbytes / 5)
+    assert found == tuples(IvfIndex.build(base, trained).search(queries))
+
+
+@pytest.mark.parametrize("skip_self", [False, True])
+def test_long_short_and_unasked_lists_may_arrive_mixed(skip_self):
+    rng = np.random.default_rng(2)
+    list_ids = np.maximum(rng.integers(-20, 100, 1500), 0)
+    rows = pa.table({"id": rng.permutation(1500), "vector": list(clustered_points(1500))})
+    members = rows.append_column("list_id", pa.array(list_ids))
+    asking = rows.append_column("lists", pa.array([[i % 90, i % 90 + 1] for i in list_ids]))
+    best = RunningBest(asking, members.schema, 3, skip_self, Block)
+    for start in range(0, 1500, 500):
+        best.meet_lists(members.slice(start, 500), best.named_lists())
+    assert best.answers().equals(Members(members).match(asking, 3, skip_self))
