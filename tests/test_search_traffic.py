@@ -50,6 +50,7 @@ def test_splits_without_rows_do_not_make_a_scan_even(spark, stored_in, configure
         "projected_search_rerank",
         "knn_exact_top_k",
         "nn_accuracy_by_class",
+        "stream_nn_classify",
     ],
 )
 def test_vectors_that_all_cores_read_are_not_dealt_out_again(spark, stored_in, job):
