@@ -77,11 +77,13 @@ def approximate_knn(
     there. A query in a tight cluster so stays in it, and a stray one looks as far as it needs. A
     neighbour within that share of the distance is never missed, and a ``reach`` of 1 is exact.
     """
-    base = VectorSet.of(base)
+    queries, base = VectorSet.of(queries), VectorSet.of(base)
     if not base.n_rows:
         return knn_join(queries, base, k, limits)
     index = RingIndex(base, n_clusters or 1 + math.isqrt(base.n_rows), limits, seed)
-    return index.search(VectorSet.of(queries).rows, k, reach, skip_self=skip_self)
+    if queries.rows is base.rows:
+        return index.search_base(k, reach, skip_self=skip_self)
+    return index.search(queries.rows, k, reach, skip_self=skip_self)
 
 
 def projected_knn(

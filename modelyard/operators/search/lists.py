@@ -20,6 +20,7 @@ from modelyard.operators.search.blocks import Block, Members, result_schema
 from modelyard.operators.search.sweep import (
     ListFiles,
     Reach,
+    deal_queries,
     fills_blocks,
     scan_members,
     sweep_lists,
@@ -120,6 +121,15 @@ class VectorSet:
         return self.rows.where(hash_sample(n / max(1, self.n_rows), str(seed), "id"))
 
 
+@dataclass(frozen=True)
+class Thinned:
+    """The ``members`` that a search needs, their ``sizes`` by list, and any ``surplus`` copies."""
+
+    members: DataFrame
+    sizes: np.ndarray
+    surplus: DataFrame | None
+
+
 class ListJoin:
     """Searches ``members``, which have a ``list_id``, for queries that have ``lists``.
 
@@ -145,7 +155,7 @@ class ListJoin:
         self.fits_broadcast = n_bytes <= limits.broadcast_bytes
         self._sizes = sizes
         self._shared: Broadcast | None = None
-        self._thinned: dict[int, tuple[DataFrame, np.ndarray]] = {}
+        self._thinned: dict[int, Thinned] = {}
         self._files: dict[int, ListFiles] = {}
 
     def search(
@@ -164,7 +174,8 @@ class ListJoin:
         return map_batches(queries, search_batch, result_schema(queries, self.members))
 
     def _search_large(self, queries: VectorSet, k: int, skip_self: bool) -> DataFrame:
-        members, sizes = self._without_surplus_copies(k + skip_self)
+        thinned = self.without_surplus_copies(k + skip_self)
+        members, sizes = thinned.members, thinned.sizes
         tile_rows, make_block = self.limits.tile_rows, self.limits.make_block
         has_few_lists = fills_blocks(sizes, tile_rows)
         if queries.are_few(self.limits) if has_few_lists else self._scan_moves_less(queries, k):
@@ -189,28 +200,31 @@ class ListJoin:
     def sweep(
         self, queries: VectorSet, k: int, skip_self: bool, reach: Reach | None = None
     ) -> DataFrame:
-        """Search by ``sweep_lists``. The first search for ``k`` neighbours writes the files."""
-        limits, n_kept = self.limits, k + skip_self
-        members, sizes = self._without_surplus_copies(n_kept)
-        if n_kept not in self._files:
-            self._files[n_kept] = ListFiles(members, sizes, limits.tile_rows)
-        by_centroid = sizes.reshape(len(self.centroids), -1)
-        shelves = Shelves(self.centroids, by_centroid.sum(axis=1), limits.tile_rows)
-        shelf_of, files = np.repeat(shelves.of_list, by_centroid.shape[1]), self._files[n_kept]
-        return sweep_lists(
-            queries.rows, queries.n_rows, files, shelf_of, k, skip_self, limits.make_block, reach
-        )
+        """Deal the queries out by nearness, and search by ``sweep_lists``."""
+        files = self.list_files(k + skip_self)
+        dealt = deal_queries(queries.rows, queries.n_rows, files)
+        return sweep_lists(dealt, files, k, skip_self, self.limits.make_block, reach)
+
+    def list_files(self, k: int) -> ListFiles:
+        """The files that searches for ``k`` neighbours read. The first call writes them."""
+        if k not in self._files:
+            thinned, tile_rows = self.without_surplus_copies(k), self.limits.tile_rows
+            by_centroid = thinned.sizes.reshape(len(self.centroids), -1)
+            shelves = Shelves(self.centroids, by_centroid.sum(axis=1), tile_rows)
+            shelf_of = np.repeat(shelves.of_list, by_centroid.shape[1])
+            self._files[k] = ListFiles(thinned.members, thinned.sizes, shelf_of, tile_rows)
+        return self._files[k]
 
     def prepare(self, k: int) -> None:
         """Do now the work on the members that all searches for ``k`` neighbours share."""
         if not self.fits_broadcast:
-            self._without_surplus_copies(k)
+            self.without_surplus_copies(k)
         elif self._shared is None:
             context = self.members.sparkSession.sparkContext
             members = Members(self.members.toArrow(), self.limits.make_block)
             self._shared = context.broadcast(members)
 
-    def _without_surplus_copies(self, k: int) -> tuple[DataFrame, np.ndarray]:
+    def without_surplus_copies(self, k: int) -> Thinned:
         """The members that can be among any query's best ``k``, and their number per list.
 
         Copies of one vector tie, so only those with the ``k`` lowest ids can ever be returned.
@@ -221,7 +235,7 @@ class ListJoin:
             if self._sizes is None:
                 self._sizes = count_by(self.members, "list_id", len(self.centroids))
             members, sizes, n_lists = self.members, self._sizes.copy(), len(self._sizes)
-            hot = np.flatnonzero(sizes > self.limits.tile_rows)
+            hot, surplus = np.flatnonzero(sizes > self.limits.tile_rows), None
             if len(hot):
                 hashed = members.withColumn("_hash", F.xxhash64("list_id", "vector"))
                 counts = hashed.where(f"list_id IN ({', '.join(map(str, hot))})").groupBy("_hash")
@@ -230,12 +244,13 @@ class ListJoin:
                 if not common.isEmpty():
                     common = broadcast_if_few(common)
                     copies, others = (hashed.join(common, "_hash", how) for how in ("semi", "anti"))
-                    copies = copies.withColumn("bytes", packed_vector())
-                    needed = top_k(copies, ["_hash", "list_id", "bytes"], ["id"], k)
-                    needed = materialize(needed.drop("bytes", "rank"))
+                    packed = copies.withColumn("bytes", packed_vector())
+                    needed = top_k(packed, ["_hash", "list_id", "bytes"], ["id"], k)
+                    needed = materialize(needed.select(*copies.columns))
+                    surplus = copies.exceptAll(needed).select(*members.columns)
                     members = others.unionByName(needed).select(*members.columns)
                     sizes = count_by(members, "list_id", n_lists)
-            self._thinned[k] = members, sizes
+            self._thinned[k] = Thinned(members, sizes, surplus)
         return self._thinned[k]
 
 

@@ -24,7 +24,7 @@ from modelyard.operators.search.lists import (
     VectorSet,
     measure_lists,
 )
-from modelyard.operators.search.sweep import BOUNDS_PER_BATCH, Reach
+from modelyard.operators.search.sweep import BOUNDS_PER_BATCH, Reach, sweep_lists
 from modelyard.operators.sums import count_by
 from modelyard.sources.folders import is_reachable
 from modelyard.sources.stored import StoredTable
@@ -81,7 +81,7 @@ class RingIndex:
             measures = measure_lists(table.replace(members).read(), n_lists)
             self._join = StoredLists(table, trained.vectors, *measures, limits)
         self._clusters = IvfIndex(self._join, trained.sizes)
-        self.members = self._clusters.members
+        self._base, self.members = base.rows, self._clusters.members
 
         edges = F.max("centroid_cosine"), F.min("centroid_cosine")
         list_ids, *cosines = self.members.groupBy("list_id").agg(*edges).toArrow().columns
@@ -105,6 +105,22 @@ class RingIndex:
             asking = asking.withColumn("lists", F.array_union("lists", "far")).drop("far")
         return self._join.search(asking, k, skip_self).drop("neighbor_centroid_cosine")
 
+    def search_base(self, k: int, reach: float = 1.0, *, skip_self: bool = False) -> DataFrame:
+        """Like ``search`` for the base's own rows, which are not stored or shuffled again."""
+        if not self._sweeps:
+            return self.search(self._base, k, reach, skip_self=skip_self)
+        in_reach, n_kept, columns = self._in_reach(reach), k + skip_self, self._base.columns
+        files = self._join.list_files(n_kept)
+        queries = files.as_queries(self._base.sparkSession).select(*columns)
+        asking = self._with_own_rings(queries, n_kept)
+        found = sweep_lists(asking, files, k, skip_self, self._join.limits.make_block, in_reach)
+        found = found.drop("neighbor_centroid_cosine")
+        if (surplus := self._join.without_surplus_copies(n_kept).surplus) is None:
+            return found
+        # Copies that can be nobody's neighbour are not in the files, but have neighbours too.
+        copies = materialize(surplus.select(*columns))
+        return found.unionByName(self.search(copies, k, reach, skip_self=skip_self))
+
     def _with_own_rings(self, queries: DataFrame, min_rows: int) -> DataFrame:
         """Add ``lists``: the rings of the nearest clusters that hold ``min_rows`` together."""
         rings = f"flatten(transform(lists, c -> sequence(c * {N_RINGS}, (c + 1) * {N_RINGS} - 1)))"

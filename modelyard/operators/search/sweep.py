@@ -14,11 +14,18 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from modelyard.functions.arrow import batch_udf, list_lengths, positions_within, unit_rows
+from modelyard.functions.arrow import (
+    batch_udf,
+    list_lengths,
+    map_batches,
+    positions_within,
+    unit_rows,
+)
+from modelyard.functions.hashing import hash_bucket
 from modelyard.operators.search.blocks import (
     Block,
     finite_matrix,
@@ -205,9 +212,9 @@ def fills_blocks(sizes: np.ndarray, tile_rows: int) -> bool:
 class ListFiles:
     """Members written once to Arrow files in the shared folder, a block of one list per batch."""
 
-    def __init__(self, members: DataFrame, sizes: np.ndarray, tile_rows: int):
+    def __init__(self, members: DataFrame, sizes: np.ndarray, shelf_of: np.ndarray, tile_rows: int):
         ship_package(members.sparkSession)
-        self.tile_rows, self.schema = tile_rows, members.schema
+        self.shelf_of, self.tile_rows, self.schema = shelf_of, tile_rows, members.schema
         self.folder = folder = work_folder(members.sparkSession, "lists")
 
         def write_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,31 +229,83 @@ class ListFiles:
                 ):
                     for block in blocks:
                         writer.write_batch(*block.to_batches())
-                yield pa.record_batch({"name": [name], "lists": [lists]})
+                lengths = [len(block) for block in blocks]
+                yield pa.record_batch({"name": [name], "lists": [lists], "lengths": [lengths]})
 
         if not fills_blocks(sizes, tile_rows):
-            n_tasks = math.ceil(sizes.sum() / tile_rows)
-            members = members.repartitionByRange(n_tasks, "list_id", "id")
-            members = members.sortWithinPartitions("list_id")
-        written = members.mapInArrow(write_lists, "name string, lists array<bigint>").collect()
-        self._lists_of = {name: np.array(lists, np.int32) for name, lists in written}
+            members = _by_shelf(members, sizes, shelf_of, tile_rows)
+        contents = "name string, lists array<bigint>, lengths array<bigint>"
+        names, lists, lengths = members.mapInArrow(write_lists, contents).toArrow().columns
+        self._names, self._ends = names.to_pylist(), np.cumsum(list_lengths(lists))
+        self._lists, self._lengths = (np.asarray(pc.list_flatten(c)) for c in (lists, lengths))
 
     def read(self, is_wanted: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
         """The blocks of the wanted lists, one at a time."""
+        return self._read_blocks(is_wanted[self._lists])
+
+    def _read_blocks(self, is_chosen: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
         system, path = locate(self.folder)
-        for name, lists in self._lists_of.items():
-            if numbers := np.flatnonzero(is_wanted[lists]).tolist():
+        for name, first, end in zip(self._names, [0, *self._ends], self._ends):
+            if numbers := np.flatnonzero(is_chosen[first:end]).tolist():
                 with system.open_input_file(f"{path}/{name}") as file:
-                    reader = pa.ipc.open_file(file)
+                    reader, lists = pa.ipc.open_file(file), self._lists[first:end]
                     for number in numbers:
                         yield int(lists[number]), pa.Table.from_batches([reader.get_batch(number)])
 
+    def as_queries(self, spark: SparkSession) -> DataFrame:
+        """All members in even shares for ``sweep_lists``. Those of a list lie together already."""
+        n_rows = int(self._lengths.sum())
+        n_tasks = _sweep_tasks(spark, n_rows, self)
+        share_of = (np.cumsum(self._lengths) - self._lengths) * n_tasks // n_rows
+
+        def read_share(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for _, block in self._read_blocks(np.isin(share_of, batch["id"])):
+                yield from block.to_batches()
+
+        return map_batches(spark.range(n_tasks, numPartitions=n_tasks), read_share, self.schema)
+
+
+def _by_shelf(
+    members: DataFrame, sizes: np.ndarray, shelf_of: np.ndarray, tile_rows: int
+) -> DataFrame:
+    """Lay the lists end to end, shelf by shelf, and cut them into tasks of about ``tile_rows``."""
+    n_rows, order = int(sizes.sum()), np.argsort(shelf_of, stable=True)
+    n_tasks, sizes = math.ceil(n_rows / tile_rows), sizes[order]
+    plan = {"list_id": order, "_start": np.cumsum(sizes) - sizes, "_size": np.maximum(sizes, 1)}
+    # The plan has one row per list, and the lists are as bounded as their centroids.
+    places = F.broadcast(members.sparkSession.createDataFrame(pa.table(plan)))
+    task = F.expr(f"int((_start + {hash_bucket('_size', 'id')}) * {n_tasks} DIV {n_rows})")
+    dealt = members.join(places, "list_id", "left").select(*members.columns, task.alias("_task"))
+    return dealt.repartitionById(n_tasks, "_task").drop("_task").sortWithinPartitions("list_id")
+
+
+def _group_rows(files: ListFiles) -> int:
+    return min(files.tile_rows, 1 + _MAX_REACH_BITS // len(files.shelf_of))
+
+
+def _sweep_tasks(spark: SparkSession, n_queries: int, files: ListFiles) -> int:
+    # A fixed count, because adaptive coalescing weighs bytes and not the work that they bring.
+    # Shares are only about even, so they are planned a fifth short of a full group.
+    cores, group_rows = spark.sparkContext.defaultParallelism, _group_rows(files)
+    n_waves = max(_TASKS_PER_CORE, math.ceil(1.25 * n_queries / (group_rows * cores)))
+    return min(n_waves * cores, 1 + 64 * n_queries // group_rows)
+
+
+def deal_queries(queries: DataFrame, n_queries: int, files: ListFiles) -> DataFrame:
+    """Queries whose first ``lists`` share a shelf share tasks. They are read twice."""
+    shelf_of, n_tasks = files.shelf_of, _sweep_tasks(queries.sparkSession, n_queries, files)
+
+    def shelves(lists: pa.Array) -> pa.Array:
+        return pa.array(shelf_of[np.asarray(lists)], pa.int32())
+
+    home = F.expr("coalesce(get(lists, 0), 0)")
+    placed = queries.withColumns({"_shelf": batch_udf(shelves, "int")(home), "_home": home})
+    return placed.repartitionByRange(n_tasks, "_shelf", "_home", "id").drop("_shelf", "_home")
+
 
 def sweep_lists(
     queries: DataFrame,
-    n_queries: int,
     files: ListFiles,
-    shelf_of: np.ndarray,
     k: int,
     skip_self: bool,
     make_block: Callable[[np.ndarray], Block],
@@ -254,13 +313,10 @@ def sweep_lists(
 ) -> DataFrame:
     """Each query's best ``k`` in its ``lists``, and in those that are then within its ``reach``.
 
-    Queries whose first lists share a shelf share tasks. They are read twice and shuffled once.
+    The queries stay in their tasks, which read the fewer lists the nearer their queries are.
     """
-    n_lists, member_schema = len(shelf_of), to_arrow_schema(files.schema)
-    group_rows = min(files.tile_rows, 1 + _MAX_REACH_BITS // n_lists)
-
-    def shelves(lists: pa.Array) -> pa.Array:
-        return pa.array(shelf_of[np.asarray(lists)], pa.int32())
+    n_lists, group_rows = len(files.shelf_of), _group_rows(files)
+    member_schema = to_arrow_schema(files.schema)
 
     def sweep_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _gathered(batches, group_rows):
@@ -274,16 +330,8 @@ def sweep_lists(
                     best.meet(block, np.flatnonzero(np.unpackbits(bits[list_id]).view(bool)))
             yield from best.answers().to_batches(files.tile_rows)
 
-    # A fixed count, because adaptive coalescing weighs bytes and not the work that they bring.
-    # Ranges come from a sample, so they are planned a fifth short of a full group.
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_waves = max(_TASKS_PER_CORE, math.ceil(1.25 * n_queries / (group_rows * cores)))
-    n_tasks = min(n_waves * cores, 1 + 64 * n_queries // group_rows)
-    home = F.expr("coalesce(get(lists, 0), 0)")
-    placed = queries.withColumns({"_shelf": batch_udf(shelves, "int")(home), "_home": home})
-    dealt = placed.repartitionByRange(n_tasks, "_shelf", "_home", "id").drop("_shelf", "_home")
     no_members = queries.sparkSession.createDataFrame([], files.schema)
-    return dealt.mapInArrow(sweep_partition, result_schema(queries, no_members))
+    return queries.mapInArrow(sweep_partition, result_schema(queries, no_members))
 
 
 def _further_lists(

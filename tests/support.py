@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelyard.sources.folders import locate
 from modelyard.sources.tables import SCHEMAS, arrow_table
+from modelyard.workspace import shared_folder, ship_package
 
 
 def table_rows(folder: str, name: str) -> list[dict]:
@@ -115,6 +117,23 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
         yield total
 
 
+@contextmanager
+def stored_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that says how many bytes the block has added to the shared folder."""
+    ship_package(spark)
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder, _, names in Path(locate(shared_folder(spark))[1]).walk():
+            for name in names:
+                with suppress(FileNotFoundError):
+                    found[folder / name] = (folder / name).stat().st_size
+        return found
+
+    before = sizes()
+    yield lambda: sum(size for path, size in sizes().items() if path not in before)
+
+
 def watch_worker_reads() -> Callable[[], int]:
     """Gives a function that says how much the Python workers have read from files since now."""
     before = _bytes_read_by_worker()

@@ -184,3 +184,11 @@ def test_long_short_and_unasked_lists_may_arrive_mixed(skip_self):
     for start in range(0, 1500, 500):
         best.meet_lists(members.slice(start, 500), best.named_lists())
     assert best.answers().equals(Members(members).match(asking, 3, skip_self))
+
+
+@pytest.mark.parametrize("skip_self", [False, True])
+def test_surplus_copies_keep_their_neighbours_in_a_large_graph(spark, skip_self):
+    points, limits = clustered_points(600), STRATEGIES["tiled clusters"]
+    rows = materialize(frame(spark, points))
+    found = approximate_knn(rows, rows, 4, reach=1, skip_self=skip_self, limits=limits)
+    assert_same_rows(tuples(found), true_neighbours(points, points, 4, skip_self))

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from modelyard.cli import jobs
+from modelyard.operators.search import SearchLimits
 from modelyard.operators.skew import is_read_evenly
-from tests.support import assert_same_rows, shuffled_bytes, tuples
+from tests.support import assert_same_rows, shuffled_bytes, stored_bytes, tuples
 
 POINTS = np.random.default_rng(1).normal(size=(2000, 128)).astype("f4")
 LABELS = [str(number % 3) for number in range(len(POINTS))]
@@ -32,6 +33,31 @@ def stored_in(tmp_path, monkeypatch):
     return store
 
 
+@pytest.fixture
+def copies_made(spark, stored_in, monkeypatch):
+    """Runs a job as on a table too large to broadcast, which must not change its rows.
+
+    Gives the bytes that it shuffles and those that it stores, as multiples of the vectors' bytes.
+    """
+    large = SearchLimits(
+        broadcast_bytes=0, tile_rows=512, flat_pairs=0, list_rows=400, few_queries=10
+    )
+
+    def run(job: str, data: dict[str, str] | None = None, **options) -> tuple[float, float]:
+        data = data or stored_in(spark.sparkContext.defaultParallelism)
+        wanted = tuples(jobs()[job](spark, data, **options))
+        for name, value in vars(large).items():
+            if isinstance(value, int):
+                fixed = property(lambda _, value=value: value, lambda *_: None)
+                monkeypatch.setattr(SearchLimits, name, fixed)
+        with shuffled_bytes(spark) as n_shuffled, stored_bytes(spark) as n_stored:
+            found = jobs()[job](spark, data, **options)
+            assert_same_rows(tuples(found), wanted)
+        return n_shuffled() / POINTS.nbytes, n_stored() / POINTS.nbytes
+
+    return run
+
+
 def test_splits_without_rows_do_not_make_a_scan_even(spark, stored_in, configure):
     configure({"spark.sql.files.maxPartitionBytes": "32k"})
     scan = spark.read.parquet(stored_in(1)["intent_vectors"])
@@ -67,3 +93,8 @@ def test_building_an_index_and_searching_it_share_one_read(spark, stored_in, out
     assert n_bytes() < 2.5 * POINTS.nbytes
     again = jobs()["search_stored_index"](spark, data, index_path=f"{out}/index")
     assert_same_rows(found, tuples(again))
+
+
+def test_a_graph_takes_its_queries_from_the_stored_lists(copies_made):
+    shuffled, stored = copies_made("approximate_neighbor_graph")
+    assert shuffled < 1.5 and stored < 3.7
