@@ -50,14 +50,23 @@ class IvfIndex:
 
     @classmethod
     def build(
-        cls, base: DataFrame | VectorSet, trained: Centroids, limits: SearchLimits = SearchLimits()
+        cls,
+        base: DataFrame | VectorSet,
+        trained: Centroids,
+        limits: SearchLimits = SearchLimits(),
+        *,
+        keep: bool = True,
     ) -> IvfIndex:
-        """File the base under the centroids that were trained on it. Empty lists are left out."""
+        """File the base under the centroids that were trained on it. Empty lists are left out.
+
+        Without ``keep`` a large base is not copied, but filed anew whenever the members are read.
+        """
         base, trained = VectorSet.of(base), trained.without_empty()
         members = ivf_add(base.rows, trained.vectors, trained.two_levels)
-        if base.n_bytes > limits.broadcast_bytes:
+        if keep and base.n_bytes > limits.broadcast_bytes:
             members = materialize(members)
-        return cls(ListJoin(members, trained.vectors, base.n_bytes, limits), trained.sizes)
+        sizes = None if keep else trained.sizes
+        return cls(ListJoin(members, trained.vectors, base.n_bytes, limits, sizes), trained.sizes)
 
     def probe(self, queries: DataFrame, n_probe: int, min_candidates: int = 0) -> DataFrame:
         """Add ``lists``, each query's best non-empty lists in order, and their ``n_candidates``.

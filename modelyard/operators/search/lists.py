@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -181,7 +181,7 @@ class ListJoin:
         if queries.are_few(self.limits) if has_few_lists else self._scan_moves_less(queries, k):
             return scan_members(queries.rows, members, k, skip_self, tile_rows, make_block)
         shelves, unpack = Shelves(self.centroids, sizes, tile_rows), unpacker(members)
-        if sizes.sum() > tile_rows and is_reachable(shared_folder(members.sparkSession)):
+        if self._may_sweep(sizes):
             allowed = _MAX_TILE_COPIES * (sizes.sum() + queries.n_rows)
             if has_few_lists or shelves.rows_in_tiles(_askers(queries.rows, len(sizes))) > allowed:
                 return self.sweep(queries, k, skip_self)
@@ -190,6 +190,10 @@ class ListJoin:
             queries.rows, packed, shelves, k, skip_self, lambda t: Members(unpack(t), make_block)
         )
 
+    def _may_sweep(self, sizes: np.ndarray) -> bool:
+        spark = self.members.sparkSession
+        return sizes.sum() > self.limits.tile_rows and is_reachable(shared_folder(spark))
+
     def _scan_moves_less(self, queries: VectorSet, k: int) -> bool:
         """Whether the queries fit a broadcast, and all tasks' answers weigh less than members."""
         if queries.n_bytes >= self.limits.broadcast_bytes:
@@ -224,22 +228,34 @@ class ListJoin:
             members = Members(self.members.toArrow(), self.limits.make_block)
             self._shared = context.broadcast(members)
 
+    def store(self, k: int, n_queries: int) -> None:
+        """Like ``prepare``, but write large members once, in the form that ``n_queries`` read."""
+        self.prepare(k)
+        if self.fits_broadcast:
+            return
+        thinned, limits = self.without_surplus_copies(k), self.limits
+        has_few_lists = fills_blocks(thinned.sizes, limits.tile_rows)
+        if n_queries > limits.few_queries and has_few_lists and self._may_sweep(thinned.sizes):
+            self.list_files(k)
+        else:
+            self._thinned[k] = replace(thinned, members=materialize(thinned.members))
+
     def without_surplus_copies(self, k: int) -> Thinned:
         """The members that can be among any query's best ``k``, and their number per list.
 
         Copies of one vector tie, so only those with the ``k`` lowest ids can ever be returned.
         Leaving out the others turns a list that copies made hot into an ordinary one. Hashes are
-        counted first, so that only much repeated vectors are shuffled.
+        counted first, so that only much repeated vectors are shuffled or need their lists.
         """
         if k not in self._thinned:
             if self._sizes is None:
                 self._sizes = count_by(self.members, "list_id", len(self.centroids))
             members, sizes, n_lists = self.members, self._sizes.copy(), len(self._sizes)
-            hot, surplus = np.flatnonzero(sizes > self.limits.tile_rows), None
-            if len(hot):
-                hashed = members.withColumn("_hash", F.xxhash64("list_id", "vector"))
-                counts = hashed.where(f"list_id IN ({', '.join(map(str, hot))})").groupBy("_hash")
-                common = counts.count().where(F.col("count") > max(k, self.limits.tile_rows // 64))
+            surplus = None
+            if (sizes > self.limits.tile_rows).any():
+                hashed = members.withColumn("_hash", F.xxhash64("vector"))
+                counts = hashed.groupBy("_hash").count()
+                common = counts.where(F.col("count") > max(k, self.limits.tile_rows // 64))
                 common = materialize(common.select("_hash"))
                 if not common.isEmpty():
                     common = broadcast_if_few(common)
@@ -249,7 +265,8 @@ class ListJoin:
                     needed = materialize(needed.select(*copies.columns))
                     surplus = copies.exceptAll(needed).select(*members.columns)
                     members = others.unionByName(needed).select(*members.columns)
-                    sizes = count_by(members, "list_id", n_lists)
+                    sizes -= count_by(copies, "list_id", n_lists)
+                    sizes += count_by(needed, "list_id", n_lists)
             self._thinned[k] = Thinned(members, sizes, surplus)
         return self._thinned[k]
 

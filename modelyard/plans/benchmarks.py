@@ -88,8 +88,8 @@ def nn_accuracy_benchmark(
 
     queries = truth.selectExpr("id", "query AS vector", "target", "best_score")
     for n_lists, trained in zip(list_counts, ivf_train_all(base, list_counts), strict=True):
-        index = IvfIndex.build(base, trained)
-        index.join.prepare(k=1)
+        index = IvfIndex.build(base, trained, keep=False)
+        index.join.store(k=1, n_queries=split.n_test)
         started = perf_counter()
         record(n_lists, index.search(queries), started)
 

@@ -192,3 +192,15 @@ def test_surplus_copies_keep_their_neighbours_in_a_large_graph(spark, skip_self)
     rows = materialize(frame(spark, points))
     found = approximate_knn(rows, rows, 4, reach=1, skip_self=skip_self, limits=limits)
     assert_same_rows(tuples(found), true_neighbours(points, points, 4, skip_self))
+
+
+@pytest.mark.parametrize("n_lists", [1, 12])
+def test_an_index_stored_for_its_queries_answers_like_a_broadcast_one(spark, n_lists):
+    rows = materialize(frame(spark, clustered_points(600)))
+    limits = SearchLimits(broadcast_bytes=0, tile_rows=150, few_queries=10)
+    trained = ivf_train(rows, n_lists, tolerance=1)
+    index = IvfIndex.build(rows, trained, limits, keep=False)
+    index.join.store(k=3, n_queries=600)
+    assert index.join.without_surplus_copies(3).sizes.sum() == 400 + 3
+    wanted = tuples(IvfIndex.build(rows, trained).search(rows, 3))
+    assert_same_rows(tuples(index.search(rows, 3)), wanted)

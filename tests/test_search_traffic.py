@@ -98,3 +98,8 @@ def test_building_an_index_and_searching_it_share_one_read(spark, stored_in, out
 def test_a_graph_takes_its_queries_from_the_stored_lists(copies_made):
     shuffled, stored = copies_made("approximate_neighbor_graph")
     assert shuffled < 1.5 and stored < 3.7
+
+
+def test_a_benchmark_stores_the_base_once_per_index(copies_made):
+    _, stored = copies_made("nn_accuracy_benchmark", list_counts=(1, 2))
+    assert stored < 6.3
