@@ -194,7 +194,7 @@ def ivf_probe_sweep(
     """
     split = hold_out(search_vectors(spark, data, column, width, key))
     base = VectorSet(split.train.drop("target"))
-    index = IvfIndex.build(base, ivf_train(base, n_lists))
+    index = IvfIndex.build(base, ivf_train(base, n_lists), keep=False)
     depths = probe_depths(index, split.test, k, max(probes))
 
     sizes = f"array({', '.join(f'{size}L' for size in [*index.sizes, 0])})"

@@ -103,3 +103,8 @@ def test_a_graph_takes_its_queries_from_the_stored_lists(copies_made):
 def test_a_benchmark_stores_the_base_once_per_index(copies_made):
     _, stored = copies_made("nn_accuracy_benchmark", list_counts=(1, 2))
     assert stored < 6.3
+
+
+def test_a_probe_sweep_does_not_store_the_index_that_it_never_searches(copies_made):
+    _, stored = copies_made("ivf_probe_sweep")
+    assert stored < 3.6
