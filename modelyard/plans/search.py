@@ -105,7 +105,7 @@ def projected_search_rerank(
     narrow_width: int = 32,
 ) -> DataFrame:
     """Shortlist neighbours on a narrow projection, then rank them by their full vectors."""
-    split = hold_out(search_vectors(spark, data, column, width, key))
+    split = hold_out(search_vectors(spark, data, column, width, key).drop("target"))
     found = projected_knn(split.test, split.train, k, width=narrow_width)
     return _neighbor_list(found, "query_id")
 

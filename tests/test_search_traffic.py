@@ -24,10 +24,10 @@ def stored_in(tmp_path, monkeypatch):
     """Gives the inputs of a job, with the vectors in so many files of one row group each."""
     monkeypatch.setattr("modelyard.operators.skew._MIN_SPLIT_BYTES", 0)
 
-    def store(n_files: int) -> dict[str, str]:
+    def store(n_files: int, table: pa.Table = TABLE) -> dict[str, str]:
         (folder := tmp_path / f"in_{n_files}_files").mkdir(exist_ok=True)
-        for number, rows in enumerate(np.array_split(np.arange(len(TABLE)), n_files)):
-            pq.write_table(TABLE.take(rows), folder / f"{number}.parquet")
+        for number, rows in enumerate(np.array_split(np.arange(len(table)), n_files)):
+            pq.write_table(table.take(rows), folder / f"{number}.parquet")
         return {"intent_vectors": str(folder)}
 
     return store
@@ -108,3 +108,11 @@ def test_a_benchmark_stores_the_base_once_per_index(copies_made):
 def test_a_probe_sweep_does_not_store_the_index_that_it_never_searches(copies_made):
     _, stored = copies_made("ivf_probe_sweep")
     assert stored < 3.6
+
+
+def test_a_projected_search_does_not_shuffle_the_labels(spark, stored_in, copies_made):
+    long_labels = [point.tobytes().hex() for point in POINTS]
+    table = TABLE.drop_columns("target").append_column("target", [long_labels])
+    data = stored_in(spark.sparkContext.defaultParallelism, table)
+    shuffled, _ = copies_made("projected_search_rerank", data)
+    assert shuffled < 1.5
