@@ -25,7 +25,6 @@ from modelyard.operators.search.lists import (
     measure_lists,
 )
 from modelyard.operators.search.sweep import BOUNDS_PER_BATCH, Reach, sweep_lists
-from modelyard.operators.sums import count_by
 from modelyard.sources.folders import is_reachable
 from modelyard.sources.stored import StoredTable
 from modelyard.workspace import materialize, shared_folder, work_folder
@@ -61,6 +60,17 @@ def least_angles(
     return np.maximum(to_ring, to_plane[..., None]).reshape(len(queries), inner.size)
 
 
+def _measure_rings(members: DataFrame, n_lists: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of members in each ring, and two rows with its inner and its outer angle."""
+    measures = F.count("*"), F.max("centroid_cosine"), F.min("centroid_cosine")
+    measured = members.groupBy("list_id").agg(*measures).toArrow()
+    list_ids, counts, *cosines = (column.to_numpy() for column in measured.columns)
+    # An empty ring is infinitely far from every query.
+    sizes, edges = np.zeros(n_lists, np.int64), np.full((2, n_lists), np.inf)
+    sizes[list_ids], edges[:, list_ids] = counts, _angles(cosines)
+    return sizes, edges
+
+
 class RingIndex:
     """A non-empty base filed by ring. A large one is stored, and read only where queries reach."""
 
@@ -73,22 +83,18 @@ class RingIndex:
         is_small = base.n_bytes <= limits.broadcast_bytes
         self._sweeps = not is_small and is_reachable(shared_folder(spark))
         if is_small or self._sweeps:
-            members = materialize(members)
-            sizes = None if is_small else count_by(members, "list_id", n_lists)
+            # A large base is filed a second time for its list files, which are its only copy.
+            members = materialize(members) if is_small else members
+            sizes, self._edges = _measure_rings(members, n_lists)
             self._join = ListJoin(members, trained.vectors, base.n_bytes, limits, sizes)
         else:
             table = StoredTable(spark, work_folder(spark, "rings"), cluster_by="list_id")
             measures = measure_lists(table.replace(members).read(), n_lists)
             self._join = StoredLists(table, trained.vectors, *measures, limits)
+            _, self._edges = _measure_rings(self._join.members, n_lists)
         self._clusters = IvfIndex(self._join, trained.sizes)
         self._base, self.members = base.rows, self._clusters.members
 
-        edges = F.max("centroid_cosine"), F.min("centroid_cosine")
-        list_ids, *cosines = self.members.groupBy("list_id").agg(*edges).toArrow().columns
-        # An empty ring is infinitely far from every query.
-        self._edges = np.full((2, n_lists), np.inf)
-        self._edges[:, list_ids.to_numpy()] = _angles([column.to_numpy() for column in cosines])
-
     def search(
         self, queries: DataFrame, k: int, reach: float = 1.0, *, skip_self: bool = False
     ) -> DataFrame:

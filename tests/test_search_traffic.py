@@ -116,3 +116,8 @@ def test_a_projected_search_does_not_shuffle_the_labels(spark, stored_in, copies
     data = stored_in(spark.sparkContext.defaultParallelism, table)
     shuffled, _ = copies_made("projected_search_rerank", data)
     assert shuffled < 1.5
+
+
+def test_the_list_files_are_the_only_copy_of_a_clustered_base(copies_made):
+    shuffled, stored = copies_made("knn_exact_top_k")
+    assert shuffled < 1.5 and stored < 2.6
