@@ -184,7 +184,7 @@ class ListJoin:
         if self._may_sweep(sizes):
             allowed = _MAX_TILE_COPIES * (sizes.sum() + queries.n_rows)
             if has_few_lists or shelves.rows_in_tiles(_askers(queries.rows, len(sizes))) > allowed:
-                return self.sweep(queries, k, skip_self)
+                return self.sweep(queries.rows, queries.n_rows, k, skip_self)
         packed = members.withColumn("vector", packed_vector())
         return search_tiles(
             queries.rows, packed, shelves, k, skip_self, lambda t: Members(unpack(t), make_block)
@@ -202,11 +202,16 @@ class ListJoin:
         return n_answers * _ANSWER_BYTES < self.n_bytes
 
     def sweep(
-        self, queries: VectorSet, k: int, skip_self: bool, reach: Reach | None = None
+        self,
+        queries: DataFrame,
+        n_queries: int,
+        k: int,
+        skip_self: bool,
+        reach: Reach | None = None,
     ) -> DataFrame:
         """Deal the queries out by nearness, and search by ``sweep_lists``."""
         files = self.list_files(k + skip_self)
-        dealt = deal_queries(queries.rows, queries.n_rows, files)
+        dealt = deal_queries(queries, n_queries, files)
         return sweep_lists(dealt, files, k, skip_self, self.limits.make_block, reach)
 
     def list_files(self, k: int) -> ListFiles:

@@ -101,9 +101,9 @@ class RingIndex:
         """Each query's best ``k`` in the rings within ``reach``, which at 1 are the true best."""
         if self._sweeps:
             # The rings in a query's reach grow in number with the base, so they stay in its task.
-            in_reach = self._in_reach(reach)
-            own = VectorSet(materialize(self._with_own_rings(queries, k + skip_self)))
-            return self._join.sweep(own, k, skip_self, in_reach).drop("neighbor_centroid_cosine")
+            in_reach, own = self._in_reach(reach), self._with_own_rings(queries, k + skip_self)
+            found = self._join.sweep(own, queries.count(), k, skip_self, in_reach)
+            return found.drop("neighbor_centroid_cosine")
         asking = self.lists_in_reach(queries, k, reach, skip_self)
         if reach < 1:
             # The rows that set the floor must be found again, even if they lie out of reach.

@@ -121,3 +121,8 @@ def test_a_projected_search_does_not_shuffle_the_labels(spark, stored_in, copies
 def test_the_list_files_are_the_only_copy_of_a_clustered_base(copies_made):
     shuffled, stored = copies_made("knn_exact_top_k")
     assert shuffled < 1.5 and stored < 2.6
+
+
+def test_classifying_stores_only_the_table_and_the_lists_of_its_base(copies_made):
+    shuffled, stored = copies_made("nn_accuracy_by_class")
+    assert shuffled < 1.5 and stored < 2.1
