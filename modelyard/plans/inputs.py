@@ -49,15 +49,21 @@ def search_vectors(
     width: int = VECTOR_WIDTH,
     key: Sequence[str] = VECTOR_KEY,
     outputs: Outputs | None = None,
+    *,
+    keep: bool = True,
 ) -> DataFrame:
     """The rows of ``intent_vectors`` whose ``column`` has a direction, as ``id, vector, target``.
 
     With ``outputs``, the others are quarantined. It is an error if there are only such others.
+    Without ``keep``, which is for jobs of many passes, a table that is read evenly is not copied.
     """
     scan = read_embeddings(spark, table_path(data, "intent_vectors"), column, key).drop("intent")
     problem = vector_problem("vector", width, allow_zero=False)
     judged = scan.selectExpr("*", f"{problem} AS problem")
-    judged = materialize(judged) if is_read_evenly(scan) else spread(judged, keep=True)
+    if not is_read_evenly(scan):
+        judged = spread(judged, keep=True)
+    elif keep:
+        judged = materialize(judged)
     if outputs is not None:
         outputs.quarantine(judged.where("problem IS NOT NULL"), "vectors")
     usable = judged.where("problem IS NULL").drop("problem")

@@ -429,7 +429,7 @@ def stream_nn_classify(
     if base is None:
         version = fingerprint(spark, data, "intent_vectors", settings=(column, width, tuple(key)))
         outputs = Outputs(spark, outputs.folder(f"hold_out_{version}"))
-        split = hold_out(search_vectors(spark, data, column, width, key))
+        split = hold_out(search_vectors(spark, data, column, width, key, keep=False))
         stored, is_query = outputs.table("base").replace(split.train, version), split.rule
     elif not (stored := outputs.table("base")).exists():
         stored.replace(search_vectors(spark, {"intent_vectors": base}, column, width, key))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.functions.arrays import vector_problem
 from modelyard.operators.search import ExactSearch, index_members, nn_classify
-from modelyard.operators.skew import deal_out, spread
+from modelyard.operators.skew import deal_out, is_read_evenly, spread
 from modelyard.sources.index_store import IndexStore
 from modelyard.sources.stored import StoredTable
 from modelyard.streaming.sinks import compact_now_and_then, for_each_batch
@@ -54,7 +54,8 @@ def classify_arrivals(
     usable = vectors.where(f"{vector_problem('vector', width, allow_zero=False)} IS NULL")
 
     def write(batch: DataFrame, label: str) -> None:
-        classified = nn_classify(search.search(deal_out(batch, "id")), "target")
+        queries = batch if is_read_evenly(batch) else deal_out(batch, "id")
+        classified = nn_classify(search.search(queries), "target")
         columns = ("id", "neighbor_id", "score", "predicted", "is_correct")
         answers.append(classified.select(*columns), label)
 

@@ -126,3 +126,10 @@ def test_the_list_files_are_the_only_copy_of_a_clustered_base(copies_made):
 def test_classifying_stores_only_the_table_and_the_lists_of_its_base(copies_made):
     shuffled, stored = copies_made("nn_accuracy_by_class")
     assert shuffled < 1.5 and stored < 2.1
+
+
+def test_a_stream_shuffles_even_arrivals_once_and_stores_only_its_base(copies_made, monkeypatch):
+    # A stream's own shuffles are not counted, so dealing out its arrivals is made to fail.
+    monkeypatch.delattr("modelyard.streaming.vectors.deal_out")
+    shuffled, stored = copies_made("stream_nn_classify")
+    assert shuffled < 1.25 and stored < 2.6
