Stop checkout_into_folder from rejoining its file list

Symptom: two checkouts from 7 MB of tables shuffled 77 MB, most of it the same file names and hashes again and again.
Evidence: the stage profile showed the join for files that stay running four times, results joined back in two steps, and the whole list shuffled for joins with nothing to match (refused names, untracked files, other datasets).
Fix: the plan carries the size and time of kept files, results and dropped files are joined once, and a join is planned away when its other side is empty. No broadcast hint is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 846 s, shuffle 0.78 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 168 -> 136 MB; at 6 GB of input CPU 4035 -> 3891 s, shuffle 5.66 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 138 -> 165 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 901 -> 884 s, shuffle 0.78 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 168 -> 136 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import bind
@@ -31,7 +31,9 @@ MAX_PATH_BYTES = 4095
 
 _TREE = "tree_{:06d}_{:016x}"
 _KEY = ["dataset", "path"]
-_NAME = "concat(dataset, '/', path) AS name"
+_FULL_PATH = "concat(dataset, '/', path)"
+_NAME = f"{_FULL_PATH} AS name"
+_FILE = ["name", "size_bytes", "modified_at"]
 _STATS = "size_bytes bigint, modified_at timestamp_ntz"
 _FOLDERS_ABOVE = bind(
     "parts",
@@ -42,6 +44,11 @@ _FOLDERS_ABOVE = bind(
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
+def _often_empty(rows: DataFrame) -> DataFrame:
+    """Tell Spark if there are no ``rows``, or it shuffles the other side of a join to find out."""
+    return rows.limit(0) if rows.isEmpty() else rows
+
+
 def unwritable_names(wanted: DataFrame, others: DataFrame, max_bytes: int) -> DataFrame:
     """The distinct ``name``s of ``wanted`` that no file can safely have beside the ``others``.
 
@@ -51,12 +58,13 @@ def unwritable_names(wanted: DataFrame, others: DataFrame, max_bytes: int) -> Da
     bad_part = f"part -> part IN ('', '.', '..') OR octet_length(part) > {MAX_NAME_BYTES}"
     is_malformed = f"""contains(name, char(0)) OR octet_length(name) > {max_bytes}
         OR exists(split(name, '/'), {bad_part})"""
-    names, others = wanted.select("name"), others.select("name")
+    names, others = wanted.select("name"), _often_empty(others.select("name"))
     nested = names.selectExpr("name", f"explode({_FOLDERS_ABOVE}) AS folder")
+    folders = names.union(others).selectExpr(f"explode({_FOLDERS_ABOVE}) AS name", "false")
+    uses = names.selectExpr("name", "true AS is_file").union(folders).groupBy("name")
     unwritable = [
         names.where(is_malformed),
-        names.groupBy("name").count().where("count > 1"),
-        names.union(others).selectExpr(f"explode({_FOLDERS_ABOVE}) AS name"),
+        uses.agg(F.expr("bool_or(is_file) AND count(*) > 1 AS is_shared")).where("is_shared"),
         lookup(nested, others.toDF("folder"), ["folder"]),
     ]
     return reduce(DataFrame.union, (found.select("name") for found in unwritable)).distinct()
@@ -91,29 +99,38 @@ class CheckoutFolder:
         are as recorded is taken to be unchanged, unless ``rehash`` is set.
         """
         wanted = materialize(manifest.selectExpr(*_KEY, "object_hash", _NAME))
-        chosen = wanted.selectExpr("dataset", "true AS is_chosen").distinct()
-        recorded = lookup(self.record.read().selectExpr("*", _NAME), chosen, ["dataset"], "left")
-        recorded = materialize(recorded.fillna(False))
+        recorded = self._recorded(wanted)
         present = self._present(wanted, recorded, rehash)
         plan = self._plan(wanted, present)
         tree, files = self._next_tree(plan, present, cache)
 
-        placed = plan.where("action != 'refused'").select(*_KEY, "name").join(files, "name")
-        outcome = materialize(plan.drop("name").join(placed, _KEY, "left"))
+        is_placed = F.expr(f"name = {_FULL_PATH} AND action != 'refused'")
+        planned = plan.select(*_KEY, "object_hash", "action")
+        outcome = materialize(planned.join(files, is_placed, "left"))
         record = _union(outcome, recorded.where("NOT is_chosen")).select(self.record.read().columns)
         self.record.commit(record.write.parquet, is_full=True, label=tree)
 
         action = "IF(action = 'restore' AND name IS NULL, 'missing', action) AS action"
-        location = F.concat(F.lit(f"{self.path}/{tree}/"), "name").alias("location")
-        dropped = recorded.where("is_chosen").select(*_KEY).join(wanted, _KEY, "left_anti")
+        location = _location(f"{self.path}/{tree}")
+        earlier = _often_empty(recorded.where("is_chosen").select(*_KEY))
+        dropped = materialize(earlier.join(wanted, _KEY, "left_anti"))
         actions = outcome.select(*_KEY, "object_hash", F.expr(action), location, "size_bytes")
         return _union(actions, dropped.withColumn("action", F.lit("delete")))
 
+    def _recorded(self, wanted: DataFrame) -> DataFrame:
+        """The record, in which ``is_chosen`` marks the files of the wanted datasets."""
+        record = self.record.read().selectExpr("*", _NAME)
+        held, chosen = (files.select("dataset").distinct() for files in (record, wanted))
+        others = _often_empty(materialize(held.join(chosen, "dataset", "left_anti")))
+        marked = lookup(record, others.withColumn("is_other", F.lit(True)), ["dataset"], "left")
+        is_chosen = "dataset IS NOT NULL AND is_other IS NULL AS is_chosen"
+        return materialize(marked.selectExpr(*record.columns, is_chosen))
+
     def _present(self, wanted: DataFrame, recorded: DataFrame, rehash: bool) -> DataFrame:
         """The current tree's files. Those with a wanted name have their ``present_hash``."""
         if (tree := self.current()) is None:
-            schema = f"name string, location string, {_STATS}"
-            return small_table(self.spark, [], f"{schema}, is_chosen boolean, present_hash string")
+            schema = f"name string, {_STATS}, is_chosen boolean, present_hash string"
+            return small_table(self.spark, [], schema)
         known = recorded.where("size_bytes IS NOT NULL").selectExpr(
             "name", "is_chosen", "object_hash", "size_bytes AS old_size", "modified_at AS old_time"
         )
@@ -121,53 +138,63 @@ class CheckoutFolder:
         listed = list_folder(self.spark, tree).withColumnRenamed("path", "name")
         files = materialize(
             listed.join(known, "name", "left").selectExpr(
-                *listed.columns,
+                *_FILE,
                 "is_chosen IS TRUE AS is_chosen",
                 f"IF({is_same}, object_hash, NULL) AS present_hash",
             )
         )
-        unknown = files.where("present_hash IS NULL").join(wanted, "name", "left_semi")
+        unhashed = _often_empty(files.where("present_hash IS NULL"))
+        unknown = unhashed.join(wanted, "name", "left_semi").select("*", _location(tree))
         if unknown.isEmpty():
             return files
         hashed = ListedFiles(unknown, ["name"]).manifest.drop("size_bytes")
         both = files.join(hashed, "name", "left")
         either = F.coalesce("present_hash", "object_hash")
-        return both.withColumn("present_hash", either).drop("object_hash")
+        return materialize(both.withColumn("present_hash", either).drop("object_hash"))
 
     def _plan(self, wanted: DataFrame, present: DataFrame) -> DataFrame:
-        """Give each wanted file the ``action`` ``refused``, ``keep`` or ``restore``."""
+        """Give each wanted file the ``action`` ``refused``, ``keep`` or ``restore``.
+
+        It also gets ``is_chosen``, size and time of the present file with its name, if any.
+        """
         room = MAX_PATH_BYTES - len(f"{self.path}/{_TREE.format(0, 0)}/".encode())
         unwritable = unwritable_names(wanted, present.where("NOT is_chosen"), room)
+        unwritable = _often_empty(materialize(unwritable))
         action = """CASE WHEN is_unwritable THEN 'refused'
             WHEN present_hash = object_hash THEN 'keep'
             WHEN NOT is_chosen THEN 'refused' ELSE 'restore' END AS action"""
         return materialize(
             wanted.join(unwritable.withColumn("is_unwritable", F.lit(True)), "name", "left")
             .join(present, "name", "left")
-            .selectExpr(*wanted.columns, action)
+            .selectExpr(*_KEY, "object_hash", action, "is_chosen", *_FILE)
         )
 
     def _next_tree(
         self, plan: DataFrame, present: DataFrame, cache: WorkingStore
     ) -> tuple[str, DataFrame]:
         """Fill a new tree, unless it would equal the current one. Gives its name and its files."""
-        kept = plan.where("action = 'keep'").selectExpr("name", "true AS is_kept")
-        old = present.join(kept, "name", "left").fillna(False)
-        staying = old.where("is_kept OR NOT is_chosen").select(present.columns)
+        kept = plan.where("action = 'keep' AND is_chosen").select(_FILE)
+        staying = kept.union(present.where("NOT is_chosen").select(_FILE))
         targets = plan.where("action = 'restore'").select("name", "object_hash")
         parts = _parts_to_restore(targets, cache)
         if self.record.exists() and staying.count() == present.count() and parts.isEmpty():
-            return self.record.newest().label, present
+            return self.record.newest().label, present.select(_FILE)
 
         # The name follows from the content, so a stopped checkout goes on in the tree it began.
-        content = _union(staying.select("name", "size_bytes", "modified_at"), targets)
+        content = _union(staying, targets)
         digest = content.selectExpr("coalesce(bit_xor(xxhash64(*)), 0L)").first()[0]
         tree = _TREE.format(len(self.record.commits()) + 1, digest % 2**64)
-        links = staying.select("name", "location").repartition(count_tasks(staying, "0"), "name")
+        links = staying.select("name").repartition(count_tasks(staying, "0"), "name")
+        links = links.select("name", _location(self.current()))
         staging = f"{self.path}/_staging"
         return tree, fill_tree(_union(parts, links), f"{self.path}/{tree}", staging)
 
 
+def _location(tree: str | None) -> Column:
+    """Where the file with each ``name`` lies in ``tree``."""
+    return F.concat(F.lit(tree), F.lit("/"), "name").alias("location")
+
+
 def _parts_to_restore(targets: DataFrame, cache: WorkingStore) -> DataFrame:
     """Rows for ``fill_tree``: a small object's content, or a large one's pieces in order."""
     intact = F.expr(f"any_value(IF({IS_INTACT}, content, NULL), true) AS content")

@@ -19,7 +19,7 @@ from modelyard.plans.workspaces import (
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.stored import StoredTable
 from modelyard.sources.tables import small_table
-from tests.support import keyed, tuples, write_tables
+from tests.support import keyed, shuffled_bytes, tuples, write_tables
 
 Files = dict[str, bytes]
 
@@ -109,6 +109,34 @@ def test_names_that_cannot_be_files_are_refused_and_nothing_is_written_outside(s
     assert written == {f"my files/{project.tree.name}/a/{path}" for path in good}
 
 
+def test_null_and_repeated_rows_of_a_manifest_get_an_action_each(spark, tmp_path):
+    same = [("kept", b"old"), ("twice", b"old"), ("twice", b"old"), (None, b"lost"), ("nil", None)]
+    listed = [("a", no, *file) for no in (1, 2) for file in same]
+    project = Project(spark, tmp_path, {1: {"gone": b"lost"}, 2: {}}, *listed)
+
+    def actions(nth_version: int) -> list[tuple]:
+        options = {"folder": project.folder.path, "nth_version": nth_version}
+        return tuples(checkout_into_folder(spark, project.data, **options).select("path", "action"))
+
+    odd = [("nil", "missing"), ("twice", "refused"), ("twice", "refused")]
+    assert actions(0) == [(None, "missing"), ("gone", "missing"), ("kept", "restore"), *odd]
+    unnamed = [(None, "delete"), (None, "missing")]
+    assert actions(-1) == [*unnamed, ("gone", "delete"), ("kept", "keep"), *odd]
+    assert files_under(project.tree) == {"a/kept": b"old"}
+
+
+def test_a_switch_shuffles_its_names_only_a_few_times(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    paths = [os.urandom(100).hex() for _ in range(1000)]
+    files = dict.fromkeys(paths, b"old")
+    project = Project(spark, tmp_path, {1: files, 2: files | {paths[0]: b"new"}})
+    for nth_version, most_copies in ((0, 5), (-1, 12)):
+        with shuffled_bytes(spark) as n_bytes:
+            actions = project.check_out(nth_version=nth_version)
+        assert n_bytes() < most_copies * len("".join(paths))
+    assert actions == {f"a/{path}": "keep" for path in paths} | {f"a/{paths[0]}": "restore"}
+
+
 def test_a_stopped_checkout_is_invisible_and_goes_on_where_it_stopped(spark, tmp_path, monkeypatch):
     project = Project(spark, tmp_path, {1: {"one": b"old"}, 2: {"one": b"new", "two": b"new"}})
     project.check_out(nth_version=0)
