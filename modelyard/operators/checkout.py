Shuffle file contents twice, not three times, in checkout_into_folder

Symptom: every restored byte crossed three shuffles, which is the main cost of a checkout once files are large.
Evidence: the first checkout wrote the same 4.0 MB of contents for grouping by hash, for a rebalance and for the join; the rebalance only served to let Spark split a common hash.
Fix: the join now uses a hash that only intact objects keep, so it has its own shuffle without the rebalance and a common hash is still split. lookup gets a rebalance option for this; its default is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 846 s, shuffle 0.78 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 168 -> 136 MB; at 6 GB of input CPU 4035 -> 3891 s, shuffle 5.66 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 138 -> 165 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 901 -> 884 s, shuffle 0.78 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 168 -> 136 MB.

@@ -199,7 +199,10 @@ def _parts_to_restore(targets: DataFrame, cache: WorkingStore) -> DataFrame:
     """Rows for ``fill_tree``: a small object's content, or a large one's pieces in order."""
     intact = F.expr(f"any_value(IF({IS_INTACT}, content, NULL), true) AS content")
     whole = keep_matching(cache.copies(), targets, "object_hash").groupBy("object_hash").agg(intact)
-    parts = lookup(targets, whole.where("content IS NOT NULL"), ["object_hash"])
+    # Only an intact object keeps its hash. Spark does not know how this new key is partitioned, so
+    # it can split a common hash without the contents being rebalanced first.
+    usable = whole.selectExpr("nvl2(content, object_hash, NULL) AS object_hash", "content")
+    parts = lookup(targets, usable, ["object_hash"], rebalance=False)
     pieces = lookup(targets, cache.chunked.pieces(targets), ["object_hash"])
     if cache.chunked.exists():
         pieces = materialize(pieces)

@@ -15,17 +15,26 @@ _MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 512 << 10
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    rebalance: bool = True,
+) -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a ``table`` with few rows per key.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise spreads a hot key
     over many tasks. It does the latter only if the join has shuffles of its own on both sides and
     no later step relies on them. So the table gives up its partitioning first, and the join runs
-    on copies of the keys that are then dropped.
+    on copies of the keys that are then dropped. Giving it up costs a shuffle, so turn ``rebalance``
+    off for a table that Spark does not know to be partitioned by the keys.
     """
     copies = {column: f"_key_{column}" for column in on}
     left = rows.selectExpr("*", *(f"{column} AS {copy}" for column, copy in copies.items()))
-    right = table.withColumnsRenamed(copies).hint("rebalance")
+    right = table.withColumnsRenamed(copies)
+    right = right.hint("rebalance") if rebalance else right
     return left.join(right, list(copies.values()), how).drop(*copies.values())
 
 

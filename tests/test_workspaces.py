@@ -9,17 +9,18 @@ from pathlib import Path
 
 import pytest
 
-from modelyard.operators import checkout
+from modelyard.operators import checkout, skew
 from modelyard.operators.checkout import CheckoutFolder
 from modelyard.plans.workspaces import (
     checkout_into_folder,
     commit_workspace_changes,
     workspace_status,
 )
+from modelyard.sources.object_store import WorkingStore
 from modelyard.sources.outputs import Outputs
 from modelyard.sources.stored import StoredTable
 from modelyard.sources.tables import small_table
-from tests.support import keyed, shuffled_bytes, tuples, write_tables
+from tests.support import executed_plan, keyed, shuffled_bytes, tuples, write_tables
 
 Files = dict[str, bytes]
 
@@ -137,6 +138,34 @@ def test_a_switch_shuffles_its_names_only_a_few_times(spark, tmp_path, configure
     assert actions == {f"a/{path}": "keep" for path in paths} | {f"a/{paths[0]}": "restore"}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_contents_are_shuffled_twice_and_a_common_one_is_split(
+    spark, out, configure, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    contents = [b"", *(os.urandom(50_000) for _ in range(40))]
+    # The content under the hash of b"lost" is damaged on purpose.
+    objects = [(md5(c), c) for c in contents] + [(md5(b"lost"), b"los"), (md5(b""), None)]
+    listings = small_table(spark, objects, "object_hash string, content binary")
+    cache = WorkingStore(listings.selectExpr("*", "'cache' AS store_name"), "cache", out)
+    wanted = [(str(i), md5(c)) for i, c in enumerate([b"lost", *contents, *[b""] * 5000])]
+    targets = small_table(spark, [*wanted, ("nil", None)], "name string, object_hash string")
+
+    with shuffled_bytes(spark) as n_bytes:
+        parts = checkout._parts_to_restore(targets, cache).select("name", "content")
+        assert "skew=true" in executed_plan(parts)
+    assert n_bytes() < 2.5 * sum(map(len, contents))
+    assert {name: md5(content) for name, content in tuples(parts)} == dict(wanted[1:])
+
+
 def test_a_stopped_checkout_is_invisible_and_goes_on_where_it_stopped(spark, tmp_path, monkeypatch):
     project = Project(spark, tmp_path, {1: {"one": b"old"}, 2: {"one": b"new", "two": b"new"}})
     project.check_out(nth_version=0)
