@@ -58,6 +58,9 @@ from modelyard.sources.tables import (
 from modelyard.streaming.vectors import append_to_index, classify_arrivals
 from modelyard.workspace import materialize
 
+_MAX_BROADCAST_ANSWERS = 50_000
+"""At about 200 bytes each, more answers than this exceed Spark's default broadcast limit."""
+
 
 def _neighbor_list(found: DataFrame, id_name: str) -> DataFrame:
     return found.where("rank > 0").selectExpr(f"id AS {id_name}", "rank", "neighbor_id", "score")
@@ -356,8 +359,13 @@ def classify_request_intents(
     # Both sides repeat texts a lot, so each distinct text is embedded and searched once.
     texts = texts_to_embed(spark, data, outputs).withColumnRenamed("text", "id")
     utterances = pairs.groupBy(F.expr("intent AS id")).agg(F.expr("min(target) AS target"))
-    nearest = knn_join(embedded(texts.select("id").distinct()), embedded(utterances), 1)
-    return lookup(texts, nearest, ["id"]).selectExpr(
+    queries = VectorSet(embedded(texts.select("id").distinct()))
+    nearest = knn_join(queries, embedded(utterances), 1)
+    # Spark far underestimates the answers' size. A rebalance lets it measure a few of them before
+    # it broadcasts any; many are never broadcast, and need only the join's own shuffle.
+    are_few = queries.n_rows <= _MAX_BROADCAST_ANSWERS
+    nearest = nearest if are_few else nearest.hint("merge")
+    return lookup(texts, nearest, ["id"], rebalance=are_few).selectExpr(
         "request_id", "text_no", "neighbor_id AS intent", "neighbor_target AS target", "score"
     )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import shutil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +13,14 @@ import pytest
 from modelyard.cli import jobs
 from modelyard.operators.search import SearchLimits
 from modelyard.operators.skew import is_read_evenly
-from tests.support import assert_same_rows, shuffled_bytes, stored_bytes, tuples
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    shuffled_bytes,
+    stored_bytes,
+    tuples,
+    write_tables,
+)
 
 POINTS = np.random.default_rng(1).normal(size=(2000, 128)).astype("f4")
 LABELS = [str(number % 3) for number in range(len(POINTS))]
@@ -58,6 +68,18 @@ def copies_made(spark, stored_in, monkeypatch):
     return run
 
 
+@pytest.fixture
+def corpus_of(tiny_dir, tmp_path):
+    """Gives a folder with the text encoder, one corpus file of these pairs, and other tables."""
+
+    def write(pairs: list[list], **tables: list[tuple]) -> str:
+        shutil.copy(f"{tiny_dir}/model_registry.parquet", tmp_path)
+        files = [(1, "corpus.json", json.dumps({"train": pairs}))]
+        return write_tables(tmp_path, intent_files=files, **tables)
+
+    return write
+
+
 def test_splits_without_rows_do_not_make_a_scan_even(spark, stored_in, configure):
     configure({"spark.sql.files.maxPartitionBytes": "32k"})
     scan = spark.read.parquet(stored_in(1)["intent_vectors"])
@@ -133,3 +155,31 @@ def test_a_stream_shuffles_even_arrivals_once_and_stores_only_its_base(copies_ma
     monkeypatch.delattr("modelyard.streaming.vectors.deal_out")
     shuffled, stored = copies_made("stream_nn_classify")
     assert shuffled < 1.25 and stored < 2.6
+
+
+def test_many_answers_are_shuffled_once_and_a_common_text_is_split(
+    spark, corpus_of, configure, monkeypatch
+):
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    # The requests are made up for the test: many alike, then repeated, empty and rejected ones.
+    asked = [*enumerate([[b"hello"]] * 5000), *[(-1, [b"", b"bye"])] * 2]
+    asked += [(-2, None), (-3, [b"hello", None]), (-4, [b"\xff"]), (-5, [])]
+    requests = [(request_id, None, "embed", None, texts) for request_id, texts in asked]
+    pairs = [["hello", "welcome"], ["hello", "greet"], ["bye", "leave"], ["", "none"], [None, "x"]]
+    job, data = jobs()["classify_request_intents"], corpus_of(pairs, serving_requests=requests)
+    as_few = job(spark, data)
+    assert "Broadcast" in executed_plan(as_few)
+
+    monkeypatch.setattr("modelyard.plans.search._MAX_BROADCAST_ANSWERS", 2, raising=False)
+    plan = executed_plan(found := job(spark, data))
+    assert plan.count("Exchange") == 2 and "skew=true" in plan and "Broadcast" not in plan
+    greetings = [(request_id, 0, "hello", "greet") for request_id in range(5000)]
+    others = [(-1, 0, "", "none"), (-1, 1, "bye", "leave")]
+    assert tuples(found.drop("score")) == others + greetings
+    assert tuples(found) == tuples(as_few)
