@@ -92,6 +92,13 @@ class VectorSet:
     def of(cls, rows: DataFrame | VectorSet) -> VectorSet:
         return rows if isinstance(rows, VectorSet) else cls(rows)
 
+    @classmethod
+    def of_known_size(cls, rows: DataFrame, n_rows: int, width: int, n_bytes: int) -> VectorSet:
+        """Rows that need no measuring. ``n_bytes`` may be an upper bound."""
+        known = cls(rows)
+        known._measured = Row(n_rows=n_rows, width=width, n_bytes=n_bytes)
+        return known
+
     @cached_property
     def _measured(self) -> Row:
         return self.rows.selectExpr(

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow import to_matrix, unit_rows
@@ -323,6 +323,28 @@ def index_and_search_corpus(
     return answers
 
 
+def _measured_hold_out(corpus: DataFrame) -> tuple[VectorSet, VectorSet]:
+    """The queries and the base of an embedded corpus, without a scan of each to measure it.
+
+    The split counts the rows and weighs their ids and classes, and all vectors have one width.
+    """
+    weighed = Observation()
+    text_bytes = F.expr("sum(octet_length(concat_ws('', id, target))) AS text_bytes")
+    split = hold_out(corpus.observe(weighed, text_bytes))
+    # The split's own rows would weigh themselves again in every later pass.
+    queries = corpus.where(split.rule)
+    base = corpus.where(f"NOT ({split.rule})").drop("file_id", "row_no")
+    if not split.n_train:
+        return VectorSet(queries), VectorSet(base)
+    width = corpus.select(F.size("vector")).first()[0]
+
+    def sized(rows: DataFrame, n_rows: int) -> VectorSet:
+        n_bytes = n_rows * (4 * width + 8 * len(rows.columns)) + weighed.get["text_bytes"]
+        return VectorSet.of_known_size(rows, n_rows, width, n_bytes)
+
+    return sized(queries, split.n_test), sized(base, split.n_train)
+
+
 def embed_and_classify_corpus(
     spark: SparkSession, data: Inputs, *, out: str | None = None
 ) -> DataFrame:
@@ -334,8 +356,8 @@ def embed_and_classify_corpus(
     stored = embed_intent_corpus(spark, data, out=outputs.path).selectExpr(
         "concat(file_id, ':', row_no) AS id", "emb AS vector", "file_id", "row_no", "target"
     )
-    split = hold_out(stored)
-    neighbors = knn_join(split.test, split.train.drop("file_id", "row_no"), 1)
+    queries, base = _measured_hold_out(stored)
+    neighbors = knn_join(queries, base, 1)
     answers = nn_classify(neighbors, "target").select(
         "file_id", "row_no", "target", "predicted", "score"
     )

@@ -7,7 +7,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -104,19 +104,28 @@ def counted_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
 
 
 @contextmanager
-def shuffled_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
-    """Gives a function that says how many bytes the block's jobs have written to shuffles."""
+def _stage_total(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]:
     tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
 
     def total() -> int:
         stages = {stage for job in job_ids() for stage in tracker.getJobInfo(job).stageIds}
         known = filter(tracker.getStageInfo, stages)
-        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+        return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in known)
 
     with _job_group(spark) as job_ids:
         yield total
 
 
+def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """Gives a function that says how many bytes the block's jobs have written to shuffles."""
+    return _stage_total(spark, "shuffleWriteBytes")
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """Gives a function that says how many rows the block's jobs have read from tables."""
+    return _stage_total(spark, "inputRecords")
+
+
 @contextmanager
 def stored_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
     """Gives a function that says how many bytes the block has added to the shared folder."""

@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from modelyard.cli import jobs
-from modelyard.operators.search import SearchLimits
+from modelyard.operators.search import SearchLimits, VectorSet
 from modelyard.operators.skew import is_read_evenly
+from modelyard.plans import search
 from tests.support import (
     assert_same_rows,
     executed_plan,
+    scanned_rows,
     shuffled_bytes,
     stored_bytes,
     tuples,
@@ -183,3 +185,37 @@ def test_many_answers_are_shuffled_once_and_a_common_text_is_split(
     others = [(-1, 0, "", "none"), (-1, 1, "bye", "leave")]
     assert tuples(found.drop("score")) == others + greetings
     assert tuples(found) == tuples(as_few)
+
+
+def test_stored_embeddings_are_not_scanned_just_to_measure_them(spark, corpus_of, configure, out):
+    configure({"spark.sql.parquet.columnarReaderBatchSize": "50"})
+    pairs = [[f"say {number % 700}", str(number % 7)] for number in range(1000)]
+    data = corpus_of([*pairs, [None, "x"], ["no class", None]])
+    first = tuples(search.embed_and_classify_corpus(spark, data, out=out))
+    with scanned_rows(spark) as n_rows:
+        again = search.embed_and_classify_corpus(spark, data, out=out)
+    assert n_rows() < 3.75 * len(pairs)
+    assert len(first) == 200 and tuples(again) == first
+
+
+@pytest.mark.parametrize("n_pairs", [0, 1, 6])
+def test_a_tiny_corpus_of_one_repeated_empty_text_is_classified(spark, corpus_of, n_pairs):
+    found = search.embed_and_classify_corpus(spark, corpus_of([["", "x"]] * n_pairs))
+    expected = {0: [], 1: [(None, None)], 6: [("x", 1.0)] * 2}
+    assert tuples(found.select("predicted", "score")) == expected[n_pairs]
+
+
+def test_a_base_with_long_classes_is_never_taken_to_be_smaller_than_it_is(spark):
+    corpus = spark.range(50).selectExpr(
+        *("concat('1:', id) AS id", "array(1F, 2F) AS vector", "1L AS file_id", "id AS row_no"),
+        "IF(id % 9 = 0, NULL, repeat('x', 100 * int(id))) AS target",
+    )
+    for side in search._measured_hold_out(corpus):
+        measured = VectorSet(side.rows)
+        assert (side.n_rows, side.width) == (measured.n_rows, measured.width)
+        assert side.n_bytes >= measured.n_bytes
+
+
+def test_a_corpus_too_large_to_broadcast_gets_the_same_classes(corpus_of, copies_made):
+    pairs = [[f"say {number % 700}", str(number % 7)] for number in range(1000)]
+    copies_made("embed_and_classify_corpus", corpus_of(pairs))
