@@ -386,7 +386,10 @@ def classify_request_intents(
     # Spark far underestimates the answers' size. A rebalance lets it measure a few of them before
     # it broadcasts any; many are never broadcast, and need only the join's own shuffle.
     are_few = queries.n_rows <= _MAX_BROADCAST_ANSWERS
-    nearest = nearest if are_few else nearest.hint("merge")
+    if not are_few:
+        # A tiled search leaves its answers partitioned by id. A common text can be split only if
+        # the join does not rely on that, so it gets a copy of the key.
+        nearest = nearest.withColumn("id", F.expr("string(binary(id))")).hint("merge")
     return lookup(texts, nearest, ["id"], rebalance=are_few).selectExpr(
         "request_id", "text_no", "neighbor_id AS intent", "neighbor_target AS target", "score"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from modelyard.cli import jobs
-from modelyard.operators.search import SearchLimits, VectorSet
+from modelyard.operators.search import SearchLimits, VectorSet, knn_join
 from modelyard.operators.skew import is_read_evenly
 from modelyard.plans import search
 from tests.support import (
@@ -186,6 +187,11 @@ def test_many_answers_are_shuffled_once_and_a_common_text_is_split(
     assert tuples(found.drop("score")) == others + greetings
     assert tuples(found) == tuples(as_few)
 
+    in_tiles = SearchLimits(broadcast_bytes=0, few_queries=0)
+    monkeypatch.setattr("modelyard.plans.search.knn_join", partial(knn_join, limits=in_tiles))
+    assert "skew=true" in executed_plan(tiled := job(spark, data))
+    assert tuples(tiled) == tuples(as_few)
+
 
 def test_stored_embeddings_are_not_scanned_just_to_measure_them(spark, corpus_of, configure, out):
     configure({"spark.sql.parquet.columnarReaderBatchSize": "50"})
